@@ -1,0 +1,24 @@
+"""Walking through a task's sorted Arrow batches, one output file at a time."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def runs_by(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[str, Iterator[pa.RecordBatch]]]:
+    """Each value of the sorted column ``key`` with its rows, never holding more than one batch."""
+
+    def pieces() -> Iterator[tuple[str, pa.RecordBatch]]:
+        for batch in batches:
+            runs, start = pc.run_end_encode(batch[key]), 0
+            for value, stop in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+                yield value, batch.slice(start, stop - start)
+                start = stop
+
+    for value, run in groupby(pieces(), itemgetter(0)):
+        yield value, map(itemgetter(1), run)
