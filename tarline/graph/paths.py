@@ -19,6 +19,7 @@ from tarline.runtime import materialize, ship_package
 # The search with this number ignores lengths, and so finds the routes of fewest roads.
 FEWEST_HOPS = -1
 
+_OFFER = ["block", "search", "junction", "distance", "hops", "previous"]
 _REACHED = pa.schema(
     {
         "search": pa.int32(),
@@ -91,8 +92,9 @@ def shortest_routes(links: DataFrame, starts: DataFrame) -> DataFrame:
     )
     searching, best, found = links, None, []
     for step in count():
-        offered = offers.select(F.col("block").alias("to_block"), "search", "junction", "distance", "hops", "previous")
-        paired = searching.groupBy("block").cogroup(offered.groupBy("to_block"))
+        # Both sides stem from the links; renaming gives this side columns of its own.
+        offered = offers.select(_OFFER).toDF(*_OFFER)
+        paired = searching.groupBy("block").cogroup(offered.groupBy("block"))
         reached = materialize(paired.applyInArrow(_search_block, from_arrow_schema(_REACHED)))
         found.append(reached.where(F.col("osm_id").isNotNull()))
         arrivals = reached.where(F.col("junction").isNotNull()).withColumn("step", F.lit(step))

@@ -39,6 +39,13 @@ def older(predictions: DataFrame, naming: Naming = DEFAULT_NAMING) -> DataFrame:
     return delivered(predictions, naming).where(~is_current)
 
 
+def split_off_last_delivery(predictions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows delivered before the last delivery, and the rows of that delivery."""
+    (last,) = predictions.agg(F.max("delivered_at").cast("string")).first()
+    is_last = F.col("delivered_at") == F.lit(last).cast("timestamp_ntz")
+    return predictions.where(~is_last), predictions.where(is_last)
+
+
 def serving(predictions: DataFrame, countries: Sequence[str]) -> DataFrame:
     """The rows whose alpha-3 codes include any of these upper-case countries."""
     return predictions.where(F.arrays_overlap(country_tokens(F.col("country_iso_a3")), F.lit(list(countries))))

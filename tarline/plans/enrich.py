@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarline import storage
-from tarline.functions import geometry
 from tarline.functions.measures import km
 from tarline.functions.surface import PAVED
 from tarline.operators.coverage import flag_predicted
 from tarline.operators.enrich import enrich_roads, extra_columns
 from tarline.operators.exports import chosen_files
 from tarline.operators.predictions import current
-from tarline.operators.scale import pin, spread
+from tarline.operators.scale import pin
+from tarline.operators.shapes import with_published_geometry
 from tarline.operators.stats import LABEL
 from tarline.plans.coverage import report_merge_coverage
 from tarline.reporting import warn_about
@@ -30,12 +30,6 @@ from tarline.versions import Table
 ZIPPED = FileLayout(zipped=True)
 
 
-def with_published_geometry(roads: DataFrame) -> DataFrame:
-    """Bring ``geometry`` to the published precision, and say in ``geometry_status`` what it was."""
-    wkt = F.col("geometry")
-    return spread(roads).withColumns({"geometry": geometry.normalized(wkt), "geometry_status": geometry.status(wkt)})
-
-
 def publish_enriched(
     exports: DataFrame,
     predictions: DataFrame,

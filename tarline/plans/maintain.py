@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarline.operators.enrich import ROAD_KEY, enrich_roads, numbered_predictions, numbered_roads, settle_surfaces
 from tarline.operators.predictions import RECENCY, latest, served_countries
 from tarline.operators.scale import left_join, lookup, narrow_to
-from tarline.plans.enrich import with_published_geometry
+from tarline.operators.shapes import with_published_geometry
 from tarline.runtime import materialize
 from tarline.schemas import PREDICTIONS
 from tarline.versions import Table

@@ -19,10 +19,10 @@ from tarline.operators.enrich import enrich_roads
 from tarline.operators.exports import chosen_files, chosen_roads
 from tarline.operators.predictions import current, from_files, serving
 from tarline.operators.scale import lookup, pin
+from tarline.operators.shapes import with_published_geometry
 from tarline.operators.stats import LABEL, METRICS, length_metrics
 from tarline.plans.backfill import configured_roads
 from tarline.plans.coverage import STATS_FILE, report_audit, report_merge_coverage
-from tarline.plans.enrich import with_published_geometry
 from tarline.runtime import run_together
 from tarline.settings import Backfill, Settings
 from tarline.sinks.reports import write_csv

@@ -29,7 +29,7 @@ def scan_export_archives(
     archives: DataFrame, formats: Sequence[str] = EXPORT_FORMATS, naming: Naming = DEFAULT_NAMING
 ) -> Scan:
     """Scan the export files at the top level of every readable archive."""
-    return scan_archives(archives, naming.export_prefix, formats)
+    return scan_archives(archives, formats, prefix=naming.export_prefix)
 
 
 def as_roads(features: DataFrame) -> DataFrame:

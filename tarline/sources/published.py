@@ -83,5 +83,6 @@ def measure_files(files: DataFrame, naming: Naming = DEFAULT_NAMING) -> DataFram
     Only the four measured columns are decoded, and they are summed in the same pass.
     """
     scan = scan_files(counted_files(files, naming), columns=MEASURED_COLUMNS, geometry=False)
-    measured = scan.files(*length_metrics(), **{name: _typed(name) for name in MEASURED_COLUMNS})
+    values = {name: _typed(name) for name in MEASURED_COLUMNS}
+    measured = scan.transform(lambda rows: rows.withColumns(values)).files(*length_metrics())
     return judge_files(measured.withColumns(identity(naming)))

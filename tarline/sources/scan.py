@@ -78,13 +78,14 @@ class Scan:
         """The keys of each unreadable file, with its ``error``."""
         return self.rows.select(*self.keys, "summary.error").where(F.col("error").isNotNull())
 
-    def files(self, *aggregates: Column, **inputs: Column) -> DataFrame:
-        """One row per file, in one pass: ``error``, ``crs``, ``columns`` and feature counts.
+    def transform(self, add_columns: Callable[[DataFrame], DataFrame]) -> Scan:
+        """The same scan with further columns, for the aggregates of ``files`` to use."""
+        return replace(self, rows=add_columns(self.rows))
 
-        ``aggregates`` are added to that row, and may use the further columns named in ``inputs``.
-        """
+    def files(self, *aggregates: Column) -> DataFrame:
+        """Per file, in one pass: ``error``, ``crs``, ``columns``, feature counts and ``aggregates``."""
         columns = F.when(F.col("summary").isNotNull(), F.struct("part", "summary.columns"))
-        return self.rows.withColumns(inputs).groupBy(*self.keys).agg(
+        return self.rows.groupBy(*self.keys).agg(
             F.min("summary.error").alias("error"),
             F.min("summary.crs").alias("crs"),
             F.array_distinct(F.flatten(F.sort_array(F.collect_list(columns))["columns"])).alias("columns"),
@@ -149,8 +150,19 @@ def scan_files(
     return Scan(rows, keys, is_stored=True)
 
 
-def scan_archives(archives: DataFrame, prefix: str, formats: Sequence[str]) -> Scan:
-    """Scan, without unpacking, the top-level members with this name prefix and these formats."""
+def scan_archives(
+    archives: DataFrame,
+    formats: Sequence[str],
+    *,
+    prefix: str = "",
+    key: str = "download_url",
+    columns: Sequence[str] | None = None,
+    geometry: bool = True,
+) -> Scan:
+    """Scan, without unpacking, the top-level members with these formats and this name prefix.
+
+    Files are identified by the archive's ``key`` column and by ``member``.
+    """
 
     def members(row: dict) -> Iterator[tuple[tuple, RoadFile]]:
         if not has_content(row):
@@ -163,10 +175,10 @@ def scan_archives(archives: DataFrame, prefix: str, formats: Sequence[str]) -> S
             for name in members_of(archive):
                 if name.startswith(prefix) and "/" not in name and _ending(name) in formats:
                     companion = partial(_companion_in_archive, archive, name)
-                    yield (row["download_url"], name), RoadFile(name, partial(archive.open, name), companion)
+                    yield (row[key], name), RoadFile(name, partial(archive.open, name), companion)
 
-    keys = ("download_url", "member")
-    return Scan(_decode(spread(archives), keys, members, columns=None, geometry=True), keys)
+    keys = (key, "member")
+    return Scan(_decode(spread(archives), keys, members, columns, geometry), keys)
 
 
 def _decode(
