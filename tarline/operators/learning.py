@@ -118,7 +118,7 @@ def cluster_towns(predictions: DataFrame, clusters: int = 5) -> DataFrame:
             *[(F.count_if(test) / F.count("*")).alias(name) for name, test in zip(TOWN_SHARES, tests)],
         )
     )
-    if towns.isEmpty():
+    if len(towns.select(*TOWN_SHARES).distinct().take(2)) < 2:
         return towns.withColumn("cluster", F.lit(0))
     points = VectorAssembler(inputCols=list(TOWN_SHARES), outputCol="features").transform(towns)
     model = KMeans(k=clusters, seed=0, maxIter=20, tol=1e-3, predictionCol="cluster").fit(points)

@@ -77,7 +77,7 @@ def _read_format(spark: SparkSession, data_dir: str, file_format: str) -> DataFr
         "start_y",
         "end_x",
         "end_y",
-        "geometry",
+        F.when(F.col("points") > 0, F.col("geometry")).alias("geometry"),
     )
 
 

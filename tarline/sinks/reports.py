@@ -16,9 +16,6 @@ from tarline.functions.times import iso_time
 from tarline.runtime import ship_package
 from tarline.sinks.batches import runs_by
 
-# RFC 4180 quoting, with text left exactly as it is.
-CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
 
 def _write_text_files(
     lines: DataFrame, paths: Sequence[str], opening: str, separator: str = "", closing: str = ""
@@ -44,10 +41,17 @@ def _write_text_files(
         write(path, [])
 
 
+def _csv_field(name: str) -> Column:
+    """Text as it is, quoted as RFC 4180 asks. Spark's ``to_csv`` fails on a row of one null."""
+    text = F.coalesce(F.col(name).cast("string"), F.lit(""))
+    in_quotes = F.format_string('"%s"', F.replace(text, F.lit('"'), F.lit('""')))
+    return F.when(text.rlike('[",\r\n]'), in_quotes).otherwise(text)
+
+
 def _csv_line(columns: Sequence[str]) -> Column:
-    # Readers skip blank lines, so a row that is one null is written as an empty quoted field.
-    line = F.nullif(F.to_csv(F.struct(*columns), CSV_OPTIONS), F.lit(""))
-    return F.concat(F.coalesce(line, F.lit('""')), F.lit("\n")).alias("line")
+    # Readers skip blank lines, so a row of one empty field is written in quotes.
+    line = F.concat_ws(",", *map(_csv_field, columns))
+    return F.concat(F.when(line == "", '""').otherwise(line), F.lit("\n")).alias("line")
 
 
 def write_csv(report: DataFrame, path: str) -> None:
