@@ -1,4 +1,4 @@
-"""Walking through a task's sorted Arrow batches, one output file at a time."""
+"""Walking through a task's Arrow batches without holding more than one of them."""
 
 from __future__ import annotations
 
@@ -10,8 +10,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows, copied to Python one at a time because each may hold a whole file."""
+    for batch in batches:
+        for index in range(batch.num_rows):
+            yield from batch.slice(index, 1).to_pylist()
+
+
 def runs_by(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[str, Iterator[pa.RecordBatch]]]:
-    """Each value of the sorted column ``key`` with its rows, never holding more than one batch."""
+    """Each value of the sorted column ``key`` with its rows."""
 
     def pieces() -> Iterator[tuple[str, pa.RecordBatch]]:
         for batch in batches:

@@ -31,6 +31,10 @@ def _shapes_pattern(dimensions: int, tag: str) -> str:
 
 _SHAPES = _shapes_pattern(2, "") + "|" + _shapes_pattern(3, r"Z?+\s*+")
 _READABLE = rf"(?i)\A\s*+(?:{_SHAPES})\s*+\z"
+# The spelling of nearly all roads: one flat line, single spaces, and numbers that are valid JSON.
+# Such text is taken apart with plain string functions, which are several times faster.
+_PLAIN_POINT = " ".join([r"-?+(?:0|[1-9]\d{0,9}+)(?:\.\d++)?+"] * 2)
+_PLAIN = rf"\ALINESTRING \({_PLAIN_POINT}(?:, {_PLAIN_POINT})++\)\z"
 _EMPTY = r"(?i)\A\s*(?:MULTI)?LINESTRING(?:\s*Z)?\s+EMPTY\s*\z"
 _THIRD_COORDINATE = r"\A[^(]*+[(\s]++[^\s,)]++\s++[^\s,)]++\s++[^\s,)]"
 _X = r"[(,]\s*+([^\s(]++)"
@@ -110,9 +114,18 @@ def _number_texts(line: Column) -> Column:
     return F.transform(F.regexp_extract_all(line, F.lit(r"\(([^()]++)\)"), 1), points)
 
 
-def coordinates(line: Column) -> Column:
-    """Nested arrays: lines, their points, and each point's two or three doubles."""
-    return _number_texts(line).cast("array<array<array<double>>>")
+def _plain_body(line: Column) -> Column:
+    return F.substring_index(F.substring_index(line, "(", -1), ")", 1)
+
+
+def _plain_points(line: Column) -> Column:
+    return F.transform(F.split(_plain_body(line), ","), lambda point: F.split(F.ltrim(point), " "))
+
+
+def coordinates(wkt: Column) -> Column:
+    """Nested arrays of lines, their points and each point's doubles; null unless readable."""
+    texts = F.when(wkt.rlike(_PLAIN), F.array(_plain_points(wkt))).when(wkt.rlike(_READABLE), _number_texts(wkt))
+    return texts.cast("array<array<array<double>>>")
 
 
 def _spell(geometry_type: Column, z: Column, lines: Column, point: Callable) -> Column:
@@ -140,33 +153,47 @@ def to_wkt(geometry_type: Column, lines: Column) -> Column:
     return F.when(geometry_type.isin(*LINE_TYPES), spelled)
 
 
-def to_geojson(geometry_type: Column, lines: Column) -> Column:
-    """The GeoJSON geometry object, as text, of nested coordinates."""
-    single = (geometry_type == "LineString") & (F.size(lines) > 0)
-    body = F.when(single, F.to_json(F.get(lines, 0))).otherwise(F.to_json(lines))
-    return F.concat(F.lit('{"type":"'), geometry_type, F.lit('","coordinates":'), body, F.lit("}"))
+def to_geojson(wkt: Column) -> Column:
+    """The GeoJSON geometry object, as text, of a readable or empty line; null for anything else."""
+    pairs = F.replace(F.replace(_plain_body(wkt), F.lit(", "), F.lit("],[")), F.lit(" "), F.lit(","))
+    lines = _number_texts(wkt).cast("array<array<array<double>>>")
+    kind = line_type(wkt)
+    body = (
+        F.when(wkt.rlike(_PLAIN), F.concat(F.lit("[["), pairs, F.lit("]]")))
+        .when(wkt.rlike(_EMPTY), "[]")
+        .when(wkt.rlike(_READABLE), F.when(kind == "LineString", F.to_json(lines[0])).otherwise(F.to_json(lines)))
+    )
+    return F.concat(F.lit('{"type":"'), kind, F.lit('","coordinates":'), body, F.lit("}"))
+
 
+def _rounded_plain(line: Column) -> Column:
+    """A decimal cast rounds ties up, so the ties that must go down are cut short first."""
+    ties_cut = F.regexp_replace(line, rf"(\.\d{{{PUBLISHED_DECIMALS - 1}}}[02468])50*+(?!\d)", "$1")
+    numbers = _plain_points(ties_cut).cast(f"array<array<decimal(18,{PUBLISHED_DECIMALS})>>")
+    points = F.transform(numbers.cast("array<array<string>>"), lambda point: F.array_join(point, " "))
+    return F.concat(F.lit("LINESTRING ("), F.array_join(points, ", "), F.lit(")"))
 
-def _rounded_text(number: Column, decimals: int) -> Column:
-    """Ties are judged on the decimal as written, not on the nearest double."""
-    exact = F.bround(number.try_cast("decimal(38,28)"), decimals).cast("string")
-    large = F.bround(number.try_cast("decimal(38,10)"), decimals).cast("string")
-    huge = F.format_string("%.1f", number.cast("double"))
-    return F.coalesce(exact, large, huge)
 
+def _rounded_number(number: Column) -> Column:
+    exact, large = (F.bround(number.try_cast(f"decimal(38,{scale})"), PUBLISHED_DECIMALS).cast("string") for scale in (28, 7))
+    return F.coalesce(exact, large, F.format_string("%.1f", number.cast("double")))
 
-def normalized(wkt: Column, decimals: int = PUBLISHED_DECIMALS) -> Column:
-    """Uniformly spelled WKT with coordinates rounded half to even; null unless readable or empty.
 
-    Numbers carry no exponent, plus sign, trailing zeros or negative zero, so normalizing the
-    result again changes nothing.
+def normalized(wkt: Column) -> Column:
+    """Uniformly spelled WKT at the published precision; null unless readable or empty.
+
+    Coordinates are rounded half to even on the decimal as written, not on the nearest double. They
+    carry no exponent, plus sign, trailing zeros or negative zero, so normalizing the result again
+    changes nothing.
     """
-    if not 0 <= decimals <= 6:
-        raise ValueError("decimals must be from 0 to 6")
 
     def point(numbers: Column) -> Column:
-        return F.array_join(F.transform(numbers, lambda n: _rounded_text(n, decimals)), " ")
+        return F.array_join(F.transform(numbers, _rounded_number), " ")
 
-    padded = _spell(line_type(wkt), has_z(wkt), _number_texts(wkt), point)
-    trimmed = F.regexp_replace(padded, r"\.0++(?!\d)|(\.\d*?[1-9])0++(?!\d)", "$1")
-    return F.when(wkt.rlike(_READABLE), trimmed).when(wkt.rlike(_EMPTY), _spell_empty(line_type(wkt)))
+    kind = line_type(wkt)
+    padded = (
+        F.when(wkt.rlike(_PLAIN), _rounded_plain(wkt))
+        .when(wkt.rlike(_READABLE), _spell(kind, has_z(wkt), _number_texts(wkt), point))
+        .when(wkt.rlike(_EMPTY), _spell_empty(kind))
+    )
+    return F.regexp_replace(padded, r"[.0]0*+(?=[ ,)])", "")

@@ -10,7 +10,7 @@ _SIGNED_DECIMAL = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+) *\z"
 
 def prediction_number(osm_id: Column) -> Column:
     """The digits after the last slash of an id such as ``way/123``; null if none or too many."""
-    return F.regexp_extract(osm_id, r"/([0-9]+)\z", 1).try_cast("long")
+    return F.when(osm_id.rlike(r"/[0-9]++\z"), F.substring_index(osm_id, "/", -1).try_cast("long"))
 
 
 def export_number(osm_id: Column) -> Column:

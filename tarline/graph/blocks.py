@@ -5,37 +5,62 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 200_000
+from tarline.runtime import ship_package
 
+BLOCK_ROWS = 100_000
 
-def in_blocks(frame: DataFrame, order: Sequence[Column | str], rows: int, block_rows: int) -> DataFrame:
-    """Set ``block`` so that about ``block_rows`` consecutive rows of the ``rows`` share one."""
-    blocks = math.ceil(rows / block_rows)
-    if blocks <= 1:
+
+def count_blocks(rows: int, block_rows: int) -> int:
+    """How many blocks so many rows need."""
+    return max(math.ceil(rows / block_rows), 1)
+
+
+def in_blocks(frame: DataFrame, order: Sequence[Column | str], blocks: int) -> DataFrame:
+    """Set ``block`` so that each holds an equal run of the rows in this order."""
+    if blocks == 1:
         return frame.withColumn("block", F.lit(0))
     return frame.repartitionByRange(blocks, *order).withColumn("block", F.spark_partition_id())
 
 
-def junction_links(roads: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """One row for each vertex that a road shares with another, with the road's other columns.
+def by_block(frame: DataFrame, blocks: int) -> GroupedData:
+    """Group the rows by ``block``, with a task for each block."""
+    ship_package(frame.sparkSession)
+    return frame.repartitionById(blocks, "block").groupBy("block")
+
 
-    ``roads`` has ``osm_id``, ``block`` and the vertex arrays ``xs`` and ``ys``. Only roads equal in
-    the ``within`` columns meet. Each row names its ``junction`` and gives that junction's
-    ``first_road``, its ``degree`` and whether it is ``on_edge``, between blocks.
+def junction_links(vertices: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The vertices that a road shares with another, as links from the ``road`` to a ``junction``.
 
-    Roads are linked to junctions, not to each other, so a junction of n roads takes n rows.
+    Only roads equal in the ``within`` columns meet. Each link also gives its junction's
+    ``first_road``, its ``degree`` and whether it is ``on_edge``, between blocks. Roads are linked
+    to junctions and not to each other, so a junction of n roads takes n rows.
     """
-    vertices = roads.select("*", F.inline(F.arrays_zip("xs", "ys")).alias("x", "y")).drop("xs", "ys")
     place = [*within, "x", "y"]
     junctions = vertices.groupBy(place).agg(
-        F.min("osm_id").alias("first_road"),
-        F.max("osm_id").alias("last_road"),
+        F.min("vertex").alias("junction"),
+        F.min("road").alias("first_road"),
+        F.max("road").alias("last_road"),
         F.count("*").alias("degree"),
         (F.min("block") < F.max("block")).alias("on_edge"),
     )
     shared = junctions.where(F.col("first_road") < F.col("last_road"))
-    named = shared.withColumn("junction", F.concat_ws(" ", *place)).drop("last_road")
-    return vertices.join(named, place).drop("x", "y")
+    of_road, of_junction = ("road", "block", "metres", "label"), ("junction", "first_road", "degree", "on_edge")
+    return vertices.join(shared, place).select(*of_road, *of_junction)
+
+
+class RowIndex:
+    """The rows of a block, looked up by a dense number from 0 to ``size`` - 1."""
+
+    def __init__(self, numbers: np.ndarray, size: int) -> None:
+        self.order = np.argsort(numbers, kind="stable")
+        self.starts = np.searchsorted(numbers[self.order], np.arange(size + 1))
+
+    def rows(self, wanted: np.ndarray) -> np.ndarray:
+        """The positions of all rows that have one of the wanted numbers."""
+        ends = self.starts[wanted + 1]
+        counts = ends - self.starts[wanted]
+        return self.order[np.repeat(ends - counts.cumsum(), counts) + np.arange(counts.sum())]

@@ -4,48 +4,48 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarline.graph.blocks import in_blocks
-from tarline.runtime import materialize, ship_package
+from tarline.graph.blocks import by_block, count_blocks, in_blocks
+from tarline.runtime import materialize
 
 
 def _contract(edges: pa.Table) -> pa.Table:
-    """Each node of one block with the least node that it reaches inside the block."""
-    nodes = pc.unique(pa.chunked_array(edges["a"].chunks + edges["b"].chunks)).sort()
-    a, b = (pc.index_in(edges[end], nodes).to_numpy() for end in "ab")
-    root = np.arange(len(nodes))
+    """Each road of one block with the least road that it reaches inside the block."""
+    roads, ends = np.unique([edges["road"].to_numpy(), edges["other"].to_numpy()], return_inverse=True)
+    a, b = ends.reshape(2, -1)
+    root = np.arange(len(roads))
     while len(a):
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(above := root[root], root):
             root = above
         apart = root[a] != root[b]
         a, b = root[a[apart]], root[b[apart]]
-    return pa.table({"node": nodes, "root": nodes.take(root), "block": pa.repeat(edges["block"][0], len(nodes))})
+    return pa.table({"road": roads, "root": roads[root], "block": pa.repeat(edges["block"][0], len(roads))})
 
 
-def connected_components(edges: DataFrame, block_rows: int) -> DataFrame:
-    """Each ``node`` of the edges ``a``–``b`` with its ``component``: the least node it is linked to.
+def connected_components(links: DataFrame, blocks: int, block_rows: int) -> DataFrame:
+    """Each linked ``road`` with its ``component``: the least road that it is connected to.
 
-    Every ``block`` of edges is contracted to its local roots. A node that has different roots in
-    two blocks links those roots, and these few links are the next, much smaller graph.
+    Every block is contracted to its local roots. A road that has different roots in two blocks
+    connects those roots, and these few connections are the next, much smaller graph.
     """
-    ship_package(edges.sparkSession)
+    edges = links.select("road", F.col("first_road").alias("other"), "block").where(F.col("road") != F.col("other"))
     levels = []
     while True:
-        roots = materialize(edges.groupBy("block").applyInArrow(_contract, "node string, root string, block int"))
-        least = roots.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("last"))
-        levels.append(least.drop("last"))
-        torn = roots.join(least.where(F.col("component") < F.col("last")), "node").where(F.col("root") > F.col("component"))
-        edges = materialize(torn.select(F.col("root").alias("a"), F.col("component").alias("b"), "block").distinct())
-        if (remaining := edges.count()) == 0:
+        roots = materialize(by_block(edges, blocks).applyInArrow(_contract, "road long, root long, block int"))
+        if blocks == 1:
             break
-        edges = in_blocks(edges, ["block", "a", "b"], remaining, block_rows)
+        least = roots.groupBy("road").agg(F.min("root").alias("component"), F.max("root").alias("last"))
+        levels.append(least.drop("last"))
+        torn = roots.join(least.where(F.col("component") < F.col("last")), "road").where(F.col("root") > F.col("component"))
+        edges = materialize(torn.select("root", "component", "block").toDF(*edges.columns).distinct())
+        blocks = count_blocks(edges.count(), block_rows)
+        edges = in_blocks(edges, ["block", "road", "other"], blocks)
 
-    labels = levels.pop()
+    labels = roots.select("road", F.col("root").alias("component"))
     for level in reversed(levels):
         joined = level.join(labels.toDF("component", "merged"), "component", "left")
-        labels = joined.select("node", F.coalesce("merged", "component").alias("component"))
+        labels = joined.select("road", F.coalesce("merged", "component").alias("component"))
     return labels

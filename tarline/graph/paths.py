@@ -2,111 +2,119 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
 from functools import reduce
-from heapq import heapify, heappop, heappush
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tarline.graph.blocks import RowIndex, by_block
 from tarline.operators.scale import first_per_group, lookup
-from tarline.runtime import materialize, ship_package
+from tarline.runtime import materialize
 
 # The search with this number ignores lengths, and so finds the routes of fewest roads.
 FEWEST_HOPS = -1
 
-_OFFER = ["block", "search", "junction", "distance", "hops", "previous"]
+_ROUTE = ["distance", "hops", "previous"]
+_OFFER = ["block", "search", "junction", *_ROUTE]
 _REACHED = pa.schema(
     {
-        "search": pa.int32(),
         "block": pa.int32(),
-        "osm_id": pa.string(),
-        "junction": pa.string(),
+        "search": pa.int32(),
+        "is_road": pa.bool_(),
+        "node": pa.int64(),
         "distance": pa.float64(),
         "hops": pa.int32(),
-        "previous": pa.string(),
+        "previous": pa.int64(),
     }
 )
 
 
-def _rows(table: pa.Table, *columns: str) -> Iterator[tuple]:
-    return zip(*(table[name].to_numpy().tolist() for name in columns))
+class _Routes:
+    """The best route found so far to each of a block's roads, or to each of its junctions."""
+
+    def __init__(self, nodes: np.ndarray) -> None:
+        self.nodes = nodes
+        self.distance = np.full(len(nodes), np.inf)
+        self.hops = np.full(len(nodes), np.iinfo(np.int32).max, np.int32)
+        self.previous = np.full(len(nodes), -1)
+
+    def improve(self, at: np.ndarray, distance: np.ndarray, hops: np.ndarray, previous: np.ndarray) -> np.ndarray:
+        """Keep those of the given routes that are better, and return where they lead."""
+        known = self.distance[at]
+        better = np.flatnonzero((distance < known) | (distance == known) & (hops < self.hops[at]))
+        better = better[np.lexsort((previous[better], hops[better], distance[better]))]
+        improved, first = np.unique(at[better], return_index=True)
+        for stored, offered in (self.distance, distance), (self.hops, hops), (self.previous, previous):
+            stored[improved] = offered[better[first]]
+        return improved
+
+    def rows(self, constants: tuple, among: np.ndarray | bool = True) -> pa.RecordBatch:
+        """The routes that exist, each led by the same block, search and kind of node."""
+        kept = (self.previous >= 0) & among
+        routes = [column[kept] for column in (self.nodes, self.distance, self.hops, self.previous)]
+        return pa.record_batch([*(np.full(kept.sum(), value) for value in constants), *routes], schema=_REACHED)
 
 
 def _search_block(key: tuple, links: pa.Table, offers: pa.Table) -> pa.Table:
-    """Dijkstra's algorithm from the offered junctions: every road and edge junction it reaches."""
-    roads_at, junctions_of, on_edge = defaultdict(list), defaultdict(list), set()
-    for road, metres, junction, is_on_edge in _rows(links, "osm_id", "metres", "junction", "on_edge"):
-        roads_at[junction].append((road, metres))
-        junctions_of[road].append(junction)
-        if is_on_edge:
-            on_edge.add(junction)
-    queues = defaultdict(list)
-    for search, *offer in _rows(offers, "search", "distance", "hops", "previous", "junction"):
-        queues[search].append(tuple(offer))
+    """Follow the offered routes to every road and edge junction of the block that they reach."""
+    road_ids, road = np.unique(links["road"].to_numpy(), return_inverse=True)
+    junction_ids, first_link, junction = np.unique(links["junction"].to_numpy(), True, True)
+    of_road, at_junction = RowIndex(road, len(road_ids)), RowIndex(junction, len(junction_ids))
+    lengths, on_edge = links["metres"].to_numpy(), links["on_edge"].to_numpy()[first_link]
+    searches = offers["search"].to_numpy()
+    offered = [np.searchsorted(junction_ids, offers["junction"].to_numpy()), *(offers[name].to_numpy() for name in _ROUTE)]
 
     block, batches = key[0].as_py(), []
-    for search, queue in queues.items():
-        heapify(queue)
-        passed, entered, reached = set(), set(), []
-        while queue:
-            distance, hops, previous, junction = heappop(queue)
-            if junction in passed:
-                continue
-            passed.add(junction)
-            if junction in on_edge:
-                reached.append((search, block, None, junction, distance, hops, previous))
-            for road, metres in roads_at[junction]:
-                if road not in entered:
-                    entered.add(road)
-                    further = distance if search == FEWEST_HOPS else distance + metres
-                    reached.append((search, block, road, None, further, hops + 1, previous))
-                    for onward in junctions_of[road]:
-                        if onward not in passed:
-                            heappush(queue, (further, hops + 1, road, onward))
-        if reached:
-            batches.append(pa.record_batch(list(map(list, zip(*reached))), schema=_REACHED))
+    for search in np.unique(searches):
+        roads, junctions = _Routes(road_ids), _Routes(junction_ids)
+        metres = lengths * (search != FEWEST_HOPS)
+        frontier = junctions.improve(*(column[searches == search] for column in offered))
+        while len(frontier):
+            link = at_junction.rows(frontier)
+            at = junction[link]
+            entered = roads.improve(road[link], junctions.distance[at] + metres[link], junctions.hops[at] + 1, junctions.previous[at])
+            link = of_road.rows(entered)
+            via = road[link]
+            frontier = junctions.improve(junction[link], roads.distance[via], roads.hops[via], road_ids[via])
+        batches += [roads.rows((block, search, True)), junctions.rows((block, search, False), on_edge)]
     return pa.Table.from_batches(batches, _REACHED)
 
 
-def shortest_routes(links: DataFrame, starts: DataFrame) -> DataFrame:
-    """For each ``search`` and every road it reaches: ``distance``, ``hops`` and the ``previous`` road.
+def shortest_routes(links: DataFrame, starts: DataFrame, blocks: int) -> DataFrame:
+    """For each ``search`` and every ``road`` it reaches: ``distance``, ``hops`` and ``previous``.
 
-    ``links`` are the junction links of the roads that may be used, with their ``metres``.
-    ``starts`` are those of the roads to start from, with a ``search`` number. A distance includes
-    the road reached but not the road started from; equal distances go to the fewer hops.
+    ``links`` are the junction links of the roads that may be used. ``starts`` are those of the
+    roads to start from, with a ``search`` number. A distance includes the road reached but not the
+    road started from; of two equally long routes, that of fewer hops wins.
 
     A block that finds a better route to a junction on its edge offers it to the other blocks at
     that junction. Only those search again, until no route improves.
     """
-    ship_package(links.sparkSession)
-    links = links.select("block", "osm_id", "metres", "junction", "on_edge")
+    links = links.select("block", "road", "metres", "junction", "on_edge")
     gates = links.where("on_edge").select("junction", "block").distinct()
-    origins = starts.groupBy("search", "junction").agg(F.min("osm_id").alias("previous"))
+    origins = starts.groupBy("search", "junction").agg(F.min("road").alias("previous"))
     offers = origins.join(links.select("junction", "block").distinct(), "junction").withColumns(
         {"distance": F.lit(0.0), "hops": F.lit(0)}
     )
     searching, best, found = links, None, []
     for step in count():
         # Both sides stem from the links; renaming gives this side columns of its own.
-        offered = offers.select(_OFFER).toDF(*_OFFER)
-        paired = searching.groupBy("block").cogroup(offered.groupBy("block"))
+        paired = by_block(searching, blocks).cogroup(by_block(offers.select(_OFFER).toDF(*_OFFER), blocks))
         reached = materialize(paired.applyInArrow(_search_block, from_arrow_schema(_REACHED)))
-        found.append(reached.where(F.col("osm_id").isNotNull()))
-        arrivals = reached.where(F.col("junction").isNotNull()).withColumn("step", F.lit(step))
-        if best is None and arrivals.isEmpty():
-            return found[0].drop("block", "junction")
-        known = arrivals if best is None else arrivals.union(best)
-        best = materialize(first_per_group(known, ["search", "junction"], ["distance", "hops", "step", "previous", "block"]))
+        found.append(reached.where("is_road").select("search", F.col("node").alias("road"), "block", *_ROUTE))
+        arrivals = reached.where(~F.col("is_road")).withColumn("step", F.lit(step))
+        if step == 0 and (blocks == 1 or arrivals.isEmpty()):
+            return found[0]
+        known = arrivals if best is None else arrivals.unionByName(best)
+        best = materialize(first_per_group(known, ["search", "node"], ["distance", "hops", "step", "previous", "block"]))
         improved = best.where((F.col("step") == step) & (F.col("hops") > 0))
         if improved.isEmpty():
             break
-        offers = improved.withColumnRenamed("block", "finder").join(gates, "junction").where(F.col("block") != F.col("finder"))
+        news = improved.withColumnsRenamed({"block": "finder", "node": "junction"})
+        offers = news.join(gates, "junction").where(F.col("block") != F.col("finder"))
         searching = links.join(lookup(offers.select("block").distinct()), "block", "left_semi")
-
-    routes = reduce(DataFrame.union, found).drop("block", "junction")
-    return first_per_group(routes, ["search", "osm_id"], ["distance", "hops", "previous"])
+    return materialize(first_per_group(reduce(DataFrame.union, found), ["search", "road"], _ROUTE))

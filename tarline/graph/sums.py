@@ -11,51 +11,44 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarline.graph.blocks import in_blocks
-from tarline.runtime import materialize, ship_package
+from tarline.graph.blocks import RowIndex, by_block, count_blocks, in_blocks
+from tarline.runtime import materialize
 
-Settle = Callable[[str, float], float]
+# Gives the values of some nodes from their ids and the sums of their terms.
+Settle = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def _settle_block(terms: pa.Table, settle: Settle) -> pa.Table:
     """The value of every node whose terms all lie, and can all be worked out, in this block."""
-    nodes = pc.unique(terms["node"])
-    node = pc.index_in(terms["node"], nodes).to_numpy()
-    source = pc.index_in(terms["source"], nodes).fill_null(len(nodes)).to_numpy()
-    is_known = terms["source"].is_null().to_numpy()
+    ids, first_term, node = np.unique(terms["node"].to_numpy(), True, True)
+    source = pc.index_in(terms["source"], pa.array(ids)).fill_null(len(ids)).to_numpy()
+    by_source = RowIndex(source, len(ids))
+    is_fixed = terms["source"].is_null().to_numpy()
+    waiting = terms["terms"].to_numpy()[first_term] - np.bincount(node[is_fixed], minlength=len(ids))
+    values = np.bincount(node, terms["amount"].fill_null(0).to_numpy())
 
-    waiting = np.zeros(len(nodes), np.int64)
-    waiting[node] = terms["terms"].to_numpy()
-    waiting -= np.bincount(node[is_known], minlength=len(nodes))
-    sums = np.bincount(node, terms["amount"].fill_null(0).to_numpy(), len(nodes)).tolist()
-    by_source = np.argsort(source, kind="stable")
-    users, starts = node[by_source].tolist(), np.searchsorted(source[by_source], np.arange(len(nodes) + 1)).tolist()
+    ready = np.flatnonzero(waiting == 0)
+    while len(ready):
+        values[ready] = settle(ids[ready], values[ready])
+        used = by_source.rows(ready)
+        np.add.at(values, node[used], values[source[used]])
+        np.subtract.at(waiting, node[used], 1)
+        ready = np.unique(node[used][waiting[node[used]] == 0])
+    return pa.table({"node": ids[waiting == 0], "value": values[waiting == 0]})
 
-    names, done, waiting = nodes.to_numpy(zero_copy_only=False), np.flatnonzero(waiting == 0).tolist(), waiting.tolist()
-    values = []
-    for index in done:
-        values.append(value := settle(names[index], sums[index]))
-        for user in users[starts[index] : starts[index + 1]]:
-            sums[user] += value
-            waiting[user] -= 1
-            if waiting[user] == 0:
-                done.append(user)
-    return pa.table({"node": nodes.take(pa.array(done, pa.int64())), "value": pa.array(values, pa.float64())})
 
-
-def settle_sums(terms: DataFrame, block_rows: int, settle: Settle = lambda node, total: total) -> DataFrame:
+def settle_sums(terms: DataFrame, blocks: int, block_rows: int, settle: Settle = lambda nodes, sums: sums) -> DataFrame:
     """Each ``node`` with its ``value``: ``settle`` applied to the sum of its terms.
 
     A term is a row of ``block``, ``node`` and either a fixed ``amount`` or the ``source`` node
     whose value it takes. Blocks settle what they can on their own. Spark then fills those values
     into the remaining terms and adds them up, so a node may have any number of terms.
     """
-    ship_package(terms.sparkSession)
-    settled, terms = [], materialize(terms)
+    settled = []
     while True:
         counted = terms.join(terms.groupBy("node").agg(F.count("*").alias("terms")), "node")
         values = materialize(
-            counted.groupBy("block").applyInArrow(lambda block: _settle_block(block, settle), "node string, value double")
+            by_block(counted, blocks).applyInArrow(lambda block: _settle_block(block, settle), "node long, value double")
         )
         settled.append(values)
         filled = terms.join(values, "node", "left_anti").join(values.toDF("source", "value"), "source", "left")
@@ -68,4 +61,5 @@ def settle_sums(terms: DataFrame, block_rows: int, settle: Settle = lambda node,
             return reduce(DataFrame.union, settled)
         if len(settled) > 1 and values.isEmpty():
             raise ValueError("The terms form a cycle or name a source that has no terms.")
-        terms = materialize(in_blocks(terms, ["block", "node", "source"], remaining, block_rows))
+        blocks = count_blocks(remaining, block_rows)
+        terms = materialize(in_blocks(terms, ["block", "node", "source"], blocks))

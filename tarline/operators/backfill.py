@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tarline.functions.ids import prediction_number, way_key
 from tarline.operators.predictions import published_columns
-from tarline.operators.scale import left_join, lookup, narrow_to
+from tarline.operators.scale import left_join, lookup
 from tarline.schemas import CORE_COLUMNS
 
 # The map tags that backfilled files publish.
@@ -65,7 +65,7 @@ def with_way_tags(predictions: DataFrame, elements: DataFrame) -> DataFrame:
     osm_id = F.col("osm_id")
     keyed = predictions.withColumn("way_id", F.when(osm_id == way_key(prediction_number(osm_id)), osm_id))
     ways = element_tags(elements.where(osm_id.startswith("way/"))).withColumnRenamed("osm_id", "way_id")
-    return left_join(keyed, narrow_to(ways, keyed.select("way_id")), ["way_id"]).drop("way_id")
+    return left_join(keyed, ways, ["way_id"], selective=True).drop("way_id")
 
 
 def backfill_roads(predictions: DataFrame, elements: DataFrame) -> DataFrame:

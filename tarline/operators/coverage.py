@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarline.functions.ids import country_tokens
 from tarline.functions.measures import total
 from tarline.operators.predictions import raw_codes, served_countries
-from tarline.operators.scale import lookup
 
 MERGE_LISTS = ("in_both", "export_only", "prediction_only")
 AUDIT_LISTS = ("without_predictions", "wo_info", "with_predictions_wo_info", "without_alpha3")
@@ -27,15 +27,24 @@ def merge_coverage(
     ``prediction_only`` shows codes as delivered, so it also exposes spellings such as ``ken`` and
     ``KEN,TZA`` for countries that are in both. With ``normalize`` it compares single codes.
     """
-    codes = lookup(raw_codes(predictions))
-    exported = flag_predicted(export_countries.select("export_country").distinct(), codes).select(
-        F.when(F.col("has_predictions"), "in_both").otherwise("export_only").alias("list_name"),
-        F.col("export_country").alias("country_iso_a3"),
+    code = F.col("country_iso_a3")
+    spellings = F.array_append(F.coalesce(country_tokens(code), F.array()), code)
+    # Every delivered value stands for itself and for each single code that it holds.
+    predicted = raw_codes(predictions).select(code.alias("raw"), F.explode(spellings).alias("value")).select(
+        "value",
+        F.col("value").eqNullSafe(F.col("raw")).alias("is_raw"),
+        F.col("value").rlike(r"\A[A-Z]+\z").alias("is_single"),
     )
-    candidates = served_countries(codes).toDF("country_iso_a3") if normalize else codes
-    in_both = exported.where(F.col("list_name") == "in_both")
-    unexported = candidates.join(in_both, "country_iso_a3", "left_anti")
-    return exported.unionByName(unexported.withColumn("list_name", F.lit("prediction_only")))
+    exported = export_countries.select(F.col("export_country").alias("value"), F.lit(True).alias("is_exported"))
+    is_raw, is_single, is_exported = (F.count_if(flag) > 0 for flag in ("is_raw", "is_single", "is_exported"))
+    in_both = is_exported & is_single
+    memberships = F.array(
+        F.when(in_both, "in_both"),
+        F.when(is_exported & ~in_both, "export_only"),
+        F.when((is_single if normalize else is_raw) & ~in_both, "prediction_only"),
+    )
+    values = predicted.unionByName(exported, allowMissingColumns=True).groupBy("value").agg(memberships.alias("lists"))
+    return values.select(F.explode(F.array_compact("lists")).alias("list_name"), F.col("value").alias("country_iso_a3"))
 
 
 def _depth() -> Column:

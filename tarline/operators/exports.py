@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarline.functions.names import DEFAULT_NAMING, Naming
-from tarline.operators.scale import lookup
+from tarline.operators.scale import lookup, unless_null
+
+
+def file_countries(files: DataFrame, naming: Naming = DEFAULT_NAMING) -> DataFrame:
+    """Every distinct ``file_name`` that has an ``export_country``; each name is parsed once."""
+    country = unless_null(naming.export_country(F.col("file_name")))
+    return files.select("file_name").distinct().withColumn("export_country", country)
 
 
 def chosen_files(files: DataFrame, naming: Naming = DEFAULT_NAMING) -> DataFrame:
     """Each ``export_country`` with its first ``file_name``, so that listing order never matters."""
-    names = files.select("file_name").distinct()
-    country = naming.export_country(F.col("file_name")).alias("export_country")
-    # Leaving strays out inside the aggregate keeps Spark from pushing the name patterns down into
-    # the scan, where they would run once per road and not once per file.
-    first = F.min(F.when(F.col("export_country").isNotNull(), F.col("file_name")))
-    chosen = names.select("file_name", country).groupBy("export_country").agg(first.alias("file_name"))
-    return chosen.where(F.col("file_name").isNotNull())
+    return file_countries(files, naming).groupBy("export_country").agg(F.min("file_name").alias("file_name"))
 
 
 def chosen_roads(exports: DataFrame, naming: Naming = DEFAULT_NAMING) -> DataFrame:

@@ -12,9 +12,11 @@ from tarline.functions import geometry, globe
 from tarline.functions.ids import country_tokens
 from tarline.functions.surface import PAVED, UNPAVED
 from tarline.operators.enrich import ROAD_KEY, numbered_predictions, numbered_roads
-from tarline.operators.scale import first_per_group, spread
+from tarline.operators.scale import first_per_group, semi_join, spread, unless_null
 from tarline.runtime import materialize
 
+_ENDS = ("x1", "y1", "x2", "y2")
+
 # Shapes are compared on the Mercator plane, which keeps angles. Its unit is a metre at the equator.
 _CELL = 80.0
 _PIXEL = 4.0
@@ -39,7 +41,8 @@ def _with_ends(lines: DataFrame) -> DataFrame:
     """The two end vertices in a fixed order, so that the direction of drawing does not matter."""
     wkt = F.col("geometry")
     ends = F.sort_array(F.array(geometry.first_vertex(wkt), geometry.last_vertex(wkt)))
-    return lines.where(geometry.is_readable_line(wkt)).withColumn("ends", ends)
+    corners = {name: F.col("ends")[index // 2][name[0]] for index, name in enumerate(_ENDS)}
+    return lines.withColumn("ends", unless_null(F.when(geometry.is_readable_line(wkt), ends))).withColumns(corners)
 
 
 def match_by_endpoints(roads: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -48,7 +51,7 @@ def match_by_endpoints(roads: DataFrame, predictions: DataFrame) -> DataFrame:
     Gives their number, the first id and that id's latest class. Predictions are reduced to one row
     per pair of ends before the join, so shared ends never multiply rows.
     """
-    place = ["export_country", "ends"]
+    place = ["export_country", *_ENDS]
     per_id = _with_ends(_candidates(predictions)).groupBy(*place, "osm_id").agg(
         F.max(F.struct("delivered_at", "pred_class"))["pred_class"].alias("pred_class")
     )
@@ -73,7 +76,7 @@ class ShapeTolerance:
 def _stretches(lines: DataFrame, stretch_m: float) -> DataFrame:
     """Cut lines into straight stretches: midpoint, unit direction, ``metres`` and local ``scale``."""
     wkt = F.col("geometry")
-    cut = F.when(geometry.is_readable_line(wkt), globe.segments(geometry.coordinates(wkt)))
+    cut = globe.segments(geometry.coordinates(wkt))
     kept = [name for name in lines.columns if name != "geometry"]
     x1, y1, x2, y2 = (F.col(f"ends.{name}") for name in ("x1", "y1", "x2", "y2"))
     drawable = (
@@ -127,7 +130,7 @@ def _prediction_raster(predictions: DataFrame, cells: DataFrame, stretch_m: floa
         "pixel_y": F.floor(F.col("y") / _PIXEL),
         "direction": F.pmod(F.floor(F.atan2("uy", "ux") / math.pi * _PIXEL_DIRECTIONS), F.lit(_PIXEL_DIRECTIONS)),
     }
-    nearby = stretches.join(cells, _CELL_KEY, "left_semi").withColumns(pixel)
+    nearby = semi_join(stretches, cells).withColumns(pixel)
     latest_first = [F.desc("delivered_at"), "osm_id", F.desc("pred_class"), "x", "y", "metres", "ux", "uy"]
     drawn = first_per_group(nearby, [*_CELL_KEY, *pixel], latest_first)
     return drawn.select(*_CELL_KEY, F.struct("osm_id", "pred_class", "x", "y", "ux", "uy", "metres").alias("other"))
@@ -147,7 +150,7 @@ def conflate_by_shape(roads: DataFrame, predictions: DataFrame, tolerance: Shape
     own = spread(unmatched_roads(roads, predictions).select("export_country", "feature_id", "geometry"))
     stretches = materialize(_stretches(own, tolerance.stretch_m))
     probes = _in_cells_around(stretches, tolerance.offset_m + tolerance.stretch_m / 2)
-    raster = _prediction_raster(predictions, probes.select(_CELL_KEY).distinct(), tolerance.stretch_m)
+    raster = _prediction_raster(predictions, materialize(probes.select(_CELL_KEY).distinct()), tolerance.stretch_m)
 
     other = F.col("other")
     east, north = ((F.col(axis) - other[axis]) * F.col("scale") for axis in "xy")

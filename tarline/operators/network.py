@@ -5,16 +5,16 @@ Two roads touch if they share a vertex, at an end or inside; merely crossing is
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarline.functions import geometry, globe
 from tarline.functions.measures import is_finite, km
 from tarline.functions.surface import PAVED, UNPAVED, is_classified, model_first_label
-from tarline.graph.blocks import BLOCK_ROWS, in_blocks, junction_links
+from tarline.graph.blocks import BLOCK_ROWS, count_blocks, in_blocks, junction_links
 from tarline.graph.components import connected_components
 from tarline.graph.paths import FEWEST_HOPS, shortest_routes
 from tarline.graph.sums import settle_sums
@@ -24,14 +24,14 @@ from tarline.runtime import materialize
 
 # At a junction with more links than this, neighbours vote in blocs and not road by road.
 BUSY_DEGREE = 16
-_ROAD, _BLOC = "road:", "bloc:"
 
 
 @dataclass(frozen=True)
 class RoadNetwork:
-    """Stored ``roads`` with ``osm_id``, ``country``, ``metres``, ``label``, vertices and ``block``."""
+    """A stored table of all ``vertices``, with their roads numbered and cut into spatial blocks."""
 
-    roads: DataFrame
+    vertices: DataFrame
+    blocks: int
     block_rows: int
 
     @classmethod
@@ -39,28 +39,31 @@ class RoadNetwork:
         """Each road's latest row, if it is a readable line. An unusable length counts as 0."""
         wkt, length = F.col("geometry"), F.col("length")
         rows = latest(predictions, ["osm_id", "country", "osm_surface_class", "pred_class", "length", "geometry"])
-        roads = rows.where(geometry.is_readable_line(wkt)).select(
+        blocks, start = count_blocks(predictions.count(), block_rows), F.col("start")
+        lines = rows.where(geometry.is_readable_line(wkt)).withColumn("start", geometry.first_vertex(wkt))
+        roads = in_blocks(lines, [globe.z_order(start.x, start.y), "osm_id"], blocks).select(
+            F.monotonically_increasing_id().alias("road"),
+            "block",
             "osm_id",
             "country",
             F.when(is_finite(length) & (length > 0), length).otherwise(0.0).alias("metres"),
             model_first_label().alias("label"),
-            geometry.xs(wkt).alias("xs"),
-            geometry.ys(wkt).alias("ys"),
+            F.arrays_zip(geometry.xs(wkt).alias("x"), geometry.ys(wkt).alias("y")).alias("points"),
+        )
+        vertices = roads.select("*", F.posexplode("points").alias("position", "point")).select(
+            "*", "point.x", "point.y", F.monotonically_increasing_id().alias("vertex")
         )
-        by_place = [globe.z_order(F.col("xs")[0], F.col("ys")[0]), "osm_id"]
-        return cls(materialize(in_blocks(roads, by_place, predictions.count(), block_rows)), block_rows)
+        return cls(materialize(vertices.drop("points", "point")), blocks, block_rows)
 
-    def components(self, where: Column | None = None, within: Sequence[str] = ()) -> DataFrame:
-        """The roads that pass ``where``, each with the first id of its ``component`` among them."""
-        roads = self.roads if where is None else self.roads.where(where)
-        return self.label_components(roads, junction_links(roads, within))
+    @property
+    def roads(self) -> DataFrame:
+        """One row per ``road``, with its ``osm_id``, ``country``, ``metres`` and ``label``."""
+        return self.vertices.where(F.col("position") == 0).select("road", "osm_id", "country", "metres", "label")
 
-    def label_components(self, roads: DataFrame, links: DataFrame) -> DataFrame:
-        """Like ``components``, for some roads whose junction links are already at hand."""
-        edges = links.select(F.col("osm_id").alias("a"), F.col("first_road").alias("b"), "block")
-        labels = connected_components(edges.where(F.col("a") != F.col("b")), self.block_rows)
-        labelled = roads.drop("xs", "ys").join(labels.withColumnRenamed("node", "osm_id"), "osm_id", "left")
-        return labelled.withColumn("component", F.coalesce("component", "osm_id"))
+    def with_components(self, roads: DataFrame, links: DataFrame) -> DataFrame:
+        """Add the ``component`` that these links put each road in; a lone road is its own."""
+        labels = connected_components(links, self.blocks, self.block_rows)
+        return roads.join(labels, "road", "left").withColumn("component", F.coalesce("component", "road"))
 
 
 def _is(label: str) -> Column:
@@ -68,15 +71,18 @@ def _is(label: str) -> Column:
 
 
 def road_components(network: RoadNetwork) -> DataFrame:
-    """Each road with its component, and that component's roads and kilometres."""
-    roads = network.components()
-    sizes = roads.groupBy("component").agg(F.count("*").alias("component_roads"), km("metres").alias("component_km"))
-    return roads.join(sizes, "component").select("osm_id", "component", "component_roads", "component_km")
+    """Each road with its component's first id, number of roads and kilometres."""
+    roads = network.with_components(network.roads, junction_links(network.vertices))
+    sizes = roads.groupBy("component").agg(
+        F.min("osm_id").alias("first_id"), F.count("*").alias("component_roads"), km("metres").alias("component_km")
+    )
+    return roads.join(sizes, "component").select("osm_id", F.col("first_id").alias("component"), "component_roads", "component_km")
 
 
 def paved_connectivity(network: RoadNetwork) -> DataFrame:
     """Per country, the islands that its paved roads fall into, and the share of the largest."""
-    roads = network.components(_is(PAVED) & F.col("country").isNotNull(), within=["country"])
+    kept = _is(PAVED) & F.col("country").isNotNull()
+    roads = network.with_components(network.roads.where(kept), junction_links(network.vertices.where(kept), ["country"]))
     islands = roads.groupBy("country", "component").agg(F.count("*").alias("roads"), F.sum("metres").alias("metres"))
     return islands.groupBy("country").agg(
         F.sum("roads").alias("paved_roads"),
@@ -90,32 +96,30 @@ def paved_connectivity(network: RoadNetwork) -> DataFrame:
 
 def paving_candidates(network: RoadNetwork) -> DataFrame:
     """Unpaved roads that touch several paved islands, and the kilometres that paving would join."""
-    links = materialize(junction_links(network.roads.where(is_classified(F.col("label")))))
-    paved_links = links.where(_is(PAVED)).drop("first_road")
-    # All paved roads at a junction are in one island, so its first paved road stands for them.
-    firsts = paved_links.groupBy("junction").agg(F.min("osm_id").alias("first_road"))
-    paved = network.label_components(network.roads.where(_is(PAVED)), paved_links.join(firsts, "junction"))
+    paved_vertices = network.vertices.where(_is(PAVED))
+    paved = network.with_components(network.roads.where(_is(PAVED)), junction_links(paved_vertices))
     islands = paved.groupBy("component").agg(F.sum("metres").alias("island_m"))
-    shores = firsts.join(paved.select(F.col("osm_id").alias("first_road"), "component"), "first_road")
-    road = ["osm_id", "country", "metres"]
-    touched = links.where(_is(UNPAVED)).select(*road, "junction").join(shores, "junction").select(*road, "component").distinct()
-    candidates = touched.join(islands, "component").groupBy(road).agg(
+    # All paved roads at a point are in one island, so any of them stands for it.
+    shores = paved_vertices.groupBy("x", "y").agg(F.min("road").alias("road")).join(paved.select("road", "component"), "road")
+    candidate = ["osm_id", "country", "metres"]
+    touched = network.vertices.where(_is(UNPAVED)).join(shores, ["x", "y"]).select(*candidate, "component").distinct()
+    gains = touched.join(islands, "component").groupBy(candidate).agg(
         F.count("*").alias("islands"),
         km("island_m").alias("joined_km"),
         ((F.sum("island_m") - F.max("island_m")) / 1000).alias("gained_km"),
     )
-    return candidates.where(F.col("islands") > 1).withColumnRenamed("metres", "road_m")
+    return gains.where(F.col("islands") > 1).withColumnRenamed("metres", "road_m")
 
 
 def distance_to_paved(network: RoadNetwork) -> DataFrame:
     """Each road's least ``distance_m`` and, separately, fewest ``hops`` to a paved road."""
-    links = materialize(junction_links(network.roads))
+    links = materialize(junction_links(network.vertices))
     starts = links.where(_is(PAVED)).withColumn("search", F.explode(F.lit([0, FEWEST_HOPS])))
     by_hops = F.col("search") == FEWEST_HOPS
-    routes = shortest_routes(links.where(~_is(PAVED)), starts).groupBy("osm_id").agg(
+    routes = shortest_routes(links.where(~_is(PAVED)), starts, network.blocks).groupBy("road").agg(
         F.min(F.when(~by_hops, F.col("distance"))).alias("distance"), F.min(F.when(by_hops, F.col("hops"))).alias("hops")
     )
-    return network.roads.join(routes, "osm_id", "left").select(
+    return network.roads.join(routes, "road", "left").select(
         "osm_id",
         F.when(_is(PAVED), 0.0).otherwise(F.col("distance")).alias("distance_m"),
         F.when(_is(PAVED), 0).otherwise(F.col("hops")).alias("hops"),
@@ -129,98 +133,101 @@ def propagate_surface(network: RoadNetwork, busy_degree: int = BUSY_DEGREE) -> D
     labelled road, so all waves are found first and the votes are then counted in one go.
     """
     labelled = is_classified(F.col("label"))
-    links = materialize(junction_links(network.roads))
+    links = materialize(junction_links(network.vertices))
     starts = links.where(labelled).withColumn("search", F.lit(FEWEST_HOPS))
-    hops = shortest_routes(links.where(~labelled), starts).select("osm_id", "hops")
+    hops = shortest_routes(links.where(~labelled), starts, network.blocks).select("road", "hops")
     wave = F.when(labelled, 0).otherwise(F.col("hops"))
 
-    def majority(node: str, votes: float) -> float:
-        return votes if node.startswith(_BLOC) else 1.0 if votes > 0 else -1.0
-
-    reached = links.join(hops, "osm_id", "left").withColumn("wave", wave).where(F.col("wave").isNotNull())
-    verdicts = settle_sums(_ballots(reached, busy_degree), network.block_rows, majority)
-    roads = network.roads.join(hops, "osm_id", "left").join(verdicts, F.col("node") == F.concat(F.lit(_ROAD), "osm_id"), "left")
-    label = F.when(labelled, F.col("label")).when(F.col("value") > 0, PAVED).when(F.col("value") < 0, UNPAVED)
+    reached = links.join(hops, "road", "left").withColumn("wave", wave).where(F.col("wave").isNotNull())
+    ballots = materialize(_ballots(reached.withColumn("is_busy", F.col("degree") > busy_degree)))
+    verdicts = settle_sums(ballots, network.blocks, network.block_rows, _majority).toDF("road", "vote")
+    label = F.when(labelled, F.col("label")).when(F.col("vote") > 0, PAVED).when(F.col("vote") < 0, UNPAVED)
+    roads = network.roads.join(hops, "road", "left").join(verdicts, "road", "left")
     return roads.select("osm_id", label.alias("surface_label"), wave.alias("filled_in_round"))
 
 
-def _ballots(links: DataFrame, busy_degree: int) -> DataFrame:
-    """Terms that give each road +1 per paved and -1 per unpaved neighbour of the wave before.
+def _majority(nodes: np.ndarray, votes: np.ndarray) -> np.ndarray:
+    """A road casts one vote, +1 for paved or -1. A bloc, with a negative id, passes on its sum."""
+    return np.where(nodes < 0, votes, np.where(votes > 0, 1.0, -1.0))
+
+
+def _ballots(links: DataFrame) -> DataFrame:
+    """Terms that give each road the votes of its neighbours in the wave before.
 
     Roads of one wave with the same busy junctions form a bloc. A road hears every bloc that shares
     a busy junction with it once, and hears the rest of its neighbours one by one.
     """
-    is_busy = F.col("degree") > busy_degree
-    hubs = links.where(is_busy).groupBy("osm_id").agg(F.sort_array(F.collect_set("junction")).alias("hubs"))
-    node = F.concat(F.lit(_ROAD), "osm_id")
-    seats = materialize(
-        links.join(hubs, "osm_id", "left").select(
-            "junction",
-            "wave",
-            "block",
-            "hubs",
-            is_busy.alias("is_busy"),
-            node.alias("node"),
-            F.concat(F.lit(_BLOC), "wave", F.lit(":"), F.sha2(F.array_join("hubs", ","), 256)).alias("bloc"),
-            F.when(F.col("wave") > 0, node).alias("source"),
-            F.when(_is(PAVED), 1.0).when(_is(UNPAVED), -1.0).alias("amount"),
-        )
-    )
-    term = ["block", "node", "source", "amount"]
+    hubs = links.where("is_busy").groupBy("road", "wave").agg(F.sort_array(F.collect_set("junction")).alias("hubs"))
+    bloc_ids = hubs.groupBy("wave", "hubs").agg((-1 - F.min("road")).alias("bloc"))
+    memberships = hubs.join(bloc_ids, ["wave", "hubs"]).drop("wave")
+    vote = {
+        "source": F.when(F.col("wave") > 0, F.col("road")),
+        "amount": F.when(_is(PAVED), 1.0).when(_is(UNPAVED), -1.0),
+    }
+    seats = materialize(links.join(memberships, "road", "left").withColumns(vote))
     meeting = ["junction", "wave"]
-    listeners = seats.where(F.col("wave") > 0).select("junction", (F.col("wave") - 1).alias("wave"), "block", "node", "hubs")
-
-    voters = seats.where(~F.col("is_busy")).select(*meeting, F.col("node").alias("voter"), F.col("hubs").alias("voter_hubs"), "source", "amount")
-    heard_in_bloc = F.arrays_overlap("hubs", "voter_hubs").eqNullSafe(True)
-    single = listeners.join(voters, meeting).where(~heard_in_bloc).select(*term, "voter").distinct().select(term)
+    listeners = seats.where(F.col("wave") > 0).select(
+        "junction", (F.col("wave") - 1).alias("wave"), "block", F.col("road").alias("node"), F.col("hubs").alias("own_hubs")
+    )
+    voters = seats.where(~F.col("is_busy")).select(*meeting, "road", "hubs", *vote)
+    heard_in_bloc = F.arrays_overlap("own_hubs", "hubs").eqNullSafe(True)
+    singly = listeners.join(voters, meeting).where(~heard_in_bloc).select("block", "node", "road", *vote)
 
     at_hubs = seats.where("is_busy")
-    members = at_hubs.select("bloc", *term).distinct().withColumn("node", F.col("bloc")).select(term)
+    into_blocs = at_hubs.select("block", F.col("bloc").alias("node"), "road", *vote)
     blocs = at_hubs.select(*meeting, F.col("bloc").alias("source")).distinct()
-    together = listeners.join(blocs, meeting).select("block", "node", "source").distinct()
-    return single.union(members).unionByName(together, allowMissingColumns=True)
+    from_blocs = listeners.join(blocs, meeting).select("block", "node", "source")
+    return singly.union(into_blocs).unionByName(from_blocs, allowMissingColumns=True).distinct().drop("road")
 
 
 def critical_unpaved_links(network: RoadNetwork, samples: int = 16) -> DataFrame:
     """Rank unpaved roads by the estimated share of all shortest trips that pass through them.
 
     A trip joins two roads of one component. Routes are found from ``samples`` roads of every
-    component to all its others, so a component of that size or less is counted exactly. A route
-    counts for a road in proportion to how far along it the road lies, which keeps the estimate
-    unbiased without favouring roads near the samples (Geisberger, Sanders and Schultes, 2008).
+    component to all its others, so a component of that size or less is counted exactly.
     """
-    links = materialize(junction_links(network.roads))
-    roads = materialize(network.label_components(network.roads, links))
-    sizes = roads.groupBy("component").agg(F.count("*").alias("component_roads"), F.bool_or(_is(UNPAVED)).alias("matters"))
+    links = materialize(junction_links(network.vertices))
+    labelled = network.with_components(network.roads, links)
+    sizes = labelled.groupBy("component").agg(F.count("*").alias("component_roads"), F.bool_or(_is(UNPAVED)).alias("has_unpaved"))
+    roads = materialize(labelled.join(sizes, "component"))
     size = F.col("component_roads").cast("double")
-    (all_trips,) = sizes.agg(F.sum(size * (size - 1) / 2)).first()
+    matters = F.col("has_unpaved") & (size > 2)
+    all_trips, searched = roads.agg(F.sum((size - 1) / 2), F.count_if(matters)).first()
 
-    searched = roads.join(sizes.where(F.col("matters") & (size > 2)), "component", "left_semi")
-    sampled = top_per_group(searched, ["component"], [F.xxhash64("osm_id"), "osm_id"], samples)
-    starts = links.join(sampled.select("osm_id", F.col("place").alias("search")), "osm_id")
-    routes = shortest_routes(links, starts).where(F.col("osm_id") != F.col("previous"))
-
-    def node(road: str) -> Column:
-        return F.concat_ws(":", "search", road)
-
-    hops = F.col("hops")
-    tree = materialize(
-        routes.join(roads.select("osm_id", "block", "label"), "osm_id").withColumns({"node": node("osm_id"), "parent": node("previous")})
-    )
-    own = tree.select("block", "node", (1 / hops).alias("amount"))
-    beyond = tree.where(hops > 1).select("block", F.col("parent").alias("node"), F.col("node").alias("source"))
-    weights = settle_sums(own.unionByName(beyond, allowMissingColumns=True), network.block_rows * samples)
-    passing = tree.where(_is(UNPAVED)).join(weights, "node").groupBy("osm_id").agg(F.sum(hops * F.col("value") - 1).alias("passing"))
-
-    estimate = F.coalesce("passing", F.lit(0.0)) * size / F.least(size, F.lit(samples))
+    passing = _sampled_passes(network, roads.where(matters), searched, links, samples)
+    estimate = F.coalesce("passes", F.lit(0.0)) * size / F.least(size, F.lit(samples))
     trips = F.round(F.least(F.greatest(estimate, F.lit(0.0)), (size - 1) * (size - 2) / 2), 3)
-    scored = roads.where(_is(UNPAVED)).join(sizes, "component").join(passing, "osm_id", "left").select(
+    scored = roads.where(_is(UNPAVED)).join(passing, "road", "left").select(
         "osm_id",
         "country",
         F.col("metres").alias("road_m"),
-        "component",
         "component_roads",
         trips.alias("trips"),
         F.coalesce(F.try_divide(trips, F.lit(all_trips)), F.lit(0.0)).alias("trip_share"),
     )
     return number_rows(scored, [], [F.desc("trips"), "osm_id"]).select("place", *scored.columns)
+
+
+def _sampled_passes(network: RoadNetwork, roads: DataFrame, count: int, links: DataFrame, samples: int) -> DataFrame:
+    """For each of these ``count`` roads, the weighted number of sampled routes that pass it.
+
+    A route counts in proportion to how far along it the road lies. That keeps the estimate unbiased
+    without favouring the roads next to a sample (Geisberger, Sanders and Schultes, 2008).
+    """
+    # Small components are dealt whole into blocks of their own, where they need no exchange.
+    is_small = F.col("component_roads") * samples <= network.block_rows
+    own_blocks = count_blocks(count * samples, network.block_rows)
+    own_block = network.blocks + F.pmod(F.hash("component"), F.lit(own_blocks))
+    placing = {"block": F.when(is_small, own_block).otherwise(F.col("block")), "on_edge": F.col("on_edge") & ~is_small}
+    links = materialize(links.join(roads.select("road", "component", "component_roads"), "road").withColumns(placing))
+    blocks = network.blocks + own_blocks
+
+    sampled = top_per_group(roads, ["component"], [F.xxhash64("osm_id"), "osm_id"], samples)
+    starts = links.join(sampled.select("road", (F.col("place") - 1).alias("search")), "road")
+    tree = shortest_routes(links, starts, blocks).where(F.col("road") != F.col("previous"))
+    node, parent = (F.col(name) * samples + F.col("search") for name in ("road", "previous"))
+    hops = F.col("hops")
+    own = tree.select("block", node.alias("node"), (1 / hops).alias("amount"))
+    beyond = tree.where(hops > 1).select("block", parent.alias("node"), node.alias("source"))
+    weights = settle_sums(own.unionByName(beyond, allowMissingColumns=True), blocks, network.block_rows * samples)
+    return tree.join(weights, node == F.col("node")).groupBy("road").agg(F.sum(hops * F.col("value") - 1).alias("passes"))

@@ -48,7 +48,7 @@ def flag_exports(roads: DataFrame) -> DataFrame:
         "bad_geometry": ~readable,
         "off_globe": F.when(readable, ~globe.on_globe(geometry.xs(wkt), geometry.ys(wkt))).otherwise(False),
     }
-    flagged = spread(numbered).join(counts.where(F.col("_namesakes") > 1), ROAD_KEY, "left").withColumns(flags)
+    flagged = spread(numbered).join(lookup(counts.where(F.col("_namesakes") > 1)), ROAD_KEY, "left").withColumns(flags)
     return flagged.where(F.greatest(*EXPORT_FLAGS)).drop("osm_number", "_namesakes")
 
 
@@ -215,7 +215,7 @@ def length_check(predictions: DataFrame, tolerance: float = LENGTH_TOLERANCE) ->
     shaped = spread(predictions.select("country", "length", "geometry")).select(
         "country",
         nan_to_null("length").alias("stored"),
-        F.when(geometry.is_readable_line(wkt), geometry.coordinates(wkt)).alias("lines"),
+        geometry.coordinates(wkt).alias("lines"),
     )
     stored, measured = F.col("stored"), F.col("measured")
     checked = measured.isNotNull()

@@ -52,18 +52,36 @@ def lookup(summary: DataFrame) -> DataFrame:
     return summary if _reads_little(summary) else pin(summary)
 
 
+def _are_few(keys: DataFrame, max_keys: int) -> bool:
+    return _reads_little(keys) or keys.count() <= max_keys
+
+
 def narrow_to(frame: DataFrame, keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Drop rows that a coming join with ``keys`` cannot use, if that is possible without a shuffle.
 
     With more than ``max_keys`` keys the frame is returned whole and the join does the work.
     """
-    if not _reads_little(keys) and keys.count() > max_keys:
+    if not _are_few(keys, max_keys):
         return frame
     return frame.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
 
 
+def semi_join(frame: DataFrame, keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """The rows that have one of the distinct ``keys``, which are broadcast only if they are few."""
+    return frame.join(F.broadcast(keys) if keys.count() <= max_keys else keys.hint("merge"), keys.columns, "left_semi")
+
+
+def _hot_keys(frame: DataFrame, keys: list[str], hot_rows: int) -> DataFrame | None:
+    if _reads_little(frame):
+        return None
+    share = min(1.0, _HOT_KEY_SIGHTINGS / hot_rows)
+    sightings = frame.select(keys).sample(share, seed=0).dropna().groupBy(keys).count()
+    hot = pin(sightings.where(F.col("count") >= hot_rows * share).select(keys))
+    return None if hot.isEmpty() else hot
+
+
 def left_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS
+    left: DataFrame, right: DataFrame, keys: Sequence[str], *, selective: bool = False, hot_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
     """A left equi-join in which a key may be hot on either side.
 
@@ -71,20 +89,30 @@ def left_join(
     join. A key that is hot on the right certainly has matches, so such keys take an inner join,
     which can be split on both sides. They are found in a sample, which decides only the route that
     a key takes, never the result.
+
+    ``selective`` says that the left side may need only a small part of the right; see
+    ``narrow_to``.
     """
     keys = list(keys)
-    if _reads_little(right):
-        return left.join(right, keys, "left")
-    share = min(1.0, _HOT_KEY_SIGHTINGS / hot_rows)
-    sightings = right.select(keys).sample(share, seed=0).dropna().groupBy(keys).count()
-    hot = pin(sightings.where(F.col("count") >= hot_rows * share).select(keys))
-    if hot.isEmpty():
+    hot = _hot_keys(right, keys, hot_rows)
+    if selective:
+        right = narrow_to(right, left.select(keys))
+    if hot is None:
         return left.join(right, keys, "left")
     usual = left.join(hot, keys, "left_anti").join(right.join(hot, keys, "left_anti"), keys, "left")
     heavy = left.join(hot, keys, "left_semi").join(right.join(hot, keys, "left_semi"), keys)
     return usual.unionByName(heavy)
 
 
+def unless_null(value: Column) -> Column:
+    """Select a costly value and drop the rows where it is null, computing it only once.
+
+    A filter would be pushed towards the scan with its own copy of the expression, and there even
+    run on rows that an aggregation was meant to fold first.
+    """
+    return F.explode(F.array_compact(F.array(value)))
+
+
 def top_per_group(
     frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

@@ -26,7 +26,7 @@ def describe_geometry(roads: DataFrame) -> DataFrame:
     parsed = (
         roads.withColumn("status", geometry.status(wkt))
         .withColumn("geometry_type", F.when(readable, geometry.line_type(wkt)))
-        .withColumn("_shape", F.when(readable, geometry.coordinates(wkt)))
+        .withColumn("_shape", geometry.coordinates(wkt))
         .withColumn("_vertices", F.flatten(shape))
     )
     described = {
@@ -34,7 +34,7 @@ def describe_geometry(roads: DataFrame) -> DataFrame:
         "lines": F.array_size(shape),
         "points": F.array_size(vertices),
         **_extent(F.transform(vertices, lambda v: v[0]), F.transform(vertices, lambda v: v[1])),
-        "geojson": geometry.to_geojson(F.col("geometry_type"), shape),
+        "geojson": F.when(readable, geometry.to_geojson(wkt)),
     }
     return parsed.withColumns(described).drop("_shape", "_vertices")
 

@@ -65,7 +65,8 @@ def frequent_tags(elements: DataFrame, share: float = 0.001) -> DataFrame:
     partial = items.groupBy("merge_group").agg(
         F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"), F.count("*").alias("tags")
     )
-    merged = partial.agg(
+    # Without any tags a constant group gives no row, where a plain aggregate would fail.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("tags").alias("total_tags")
     )
     top = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")), "total_tags")

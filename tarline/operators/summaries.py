@@ -15,7 +15,7 @@ from tarline.functions.ids import country_tokens
 from tarline.functions.measures import is_finite, km, nan_to_null, total
 from tarline.functions.surface import PAVED, UNPAVED, is_classified, model_first_label
 from tarline.operators.predictions import latest
-from tarline.operators.scale import top_per_group
+from tarline.operators.scale import top_per_group, unless_null
 from tarline.operators.stats import LABEL
 
 _CLASSES = ["osm_surface_class", "pred_class"]
@@ -60,9 +60,8 @@ def surface_tiles(predictions: DataFrame, zooms: Sequence[int] = (6, 10, 14)) ->
     )
     x, y = F.col("x"), F.col("y")
     on_map = (x >= -180) & (x < 180) & y.between(-85, 85)
-    # Unnesting drops the roads off the map. A filter would parse each geometry once per condition.
-    tile = F.when(on_map, F.array(F.struct(globe.tile_x(x, deepest), globe.tile_y(y, deepest))))
-    placed = roads.select("*", F.inline(tile).alias("column", "row"))
+    tile = F.struct(globe.tile_x(x, deepest).alias("column"), globe.tile_y(y, deepest).alias("row"))
+    placed = roads.withColumn("tile", unless_null(F.when(on_map, tile))).select("*", "tile.*")
     parents = F.array(
         *[
             F.struct(

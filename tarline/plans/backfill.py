@@ -15,11 +15,6 @@ from tarline.sinks.road_files import FileLayout, write_road_files
 from tarline.versions import Table
 
 
-def configured_roads(predictions: DataFrame, elements: DataFrame, backfill: Backfill) -> DataFrame:
-    """The published rows of one configured backfill."""
-    return backfill_roads(in_countries(from_files(predictions, backfill.files), backfill.countries), elements)
-
-
 def publish_backfill(
     predictions: DataFrame, elements: DataFrame, backfill: Backfill, folder: str, layout: FileLayout = FileLayout()
 ) -> DataFrame:
@@ -27,7 +22,8 @@ def publish_backfill(
 
     Several backfills can share the folder: each replaces only the files of its own countries.
     """
-    roads = materialize(configured_roads(predictions, elements, backfill))
+    selected = in_countries(from_files(predictions, backfill.files), backfill.countries)
+    roads = materialize(backfill_roads(selected, elements))
     written = write_road_files(roads, folder, BACKFILL_ATTRIBUTES, layout, country="output_country")
     published = {row.country for row in written.select("country").distinct().collect()}
     for country in sorted(set(backfill.countries.values()) - published):

@@ -61,7 +61,7 @@ def apply_delivery(
         .where(F.col("_predicted") | F.col("_new"))
         .drop("_predicted", "_new")
     )
-    predictions = narrow_to(numbered_predictions(earlier.unionByName(delivery)), touched.select(ROAD_KEY))
-    rows = settle_surfaces(left_join(touched, predictions, ROAD_KEY), countries, surface_classes)
+    pairs = left_join(touched, numbered_predictions(earlier.unionByName(delivery)), ROAD_KEY, selective=True)
+    rows = settle_surfaces(pairs, countries, surface_classes)
     table.upsert(with_published_geometry(rows), ["feature_id"])
     return touched.select("export_country", "feature_id")

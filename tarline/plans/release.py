@@ -13,15 +13,14 @@ from tarline.functions import geometry
 from tarline.functions.measures import km
 from tarline.functions.names import DEFAULT_NAMING, Naming
 from tarline.functions.surface import PAVED
-from tarline.operators.backfill import in_countries
+from tarline.operators.backfill import backfill_roads, in_countries
 from tarline.operators.coverage import flag_covered
 from tarline.operators.enrich import enrich_roads
-from tarline.operators.exports import chosen_files, chosen_roads
+from tarline.operators.exports import chosen_files
 from tarline.operators.predictions import current, from_files, serving
 from tarline.operators.scale import lookup, pin
 from tarline.operators.shapes import with_published_geometry
 from tarline.operators.stats import LABEL, METRICS, length_metrics
-from tarline.plans.backfill import configured_roads
 from tarline.plans.coverage import STATS_FILE, report_audit, report_merge_coverage
 from tarline.runtime import run_together
 from tarline.settings import Backfill, Settings
@@ -38,28 +37,18 @@ def release_roads(inputs: Inputs, backfills: Sequence[Backfill]) -> DataFrame:
     A country that has backfilled rows keeps only those.
     """
     predictions = inputs.predictions()
-    roads = chosen_roads(inputs.road_exports(), inputs.naming)
-    parts = []
-    for backfill in backfills:
-        covered = in_countries(from_files(predictions, backfill.files), backfill.countries)
-        countries = covered.select(F.upper("output_country").alias("export_country")).distinct()
-        roads = roads.join(lookup(countries), "export_country", "left_anti")
-        backfilled = configured_roads(predictions, inputs.osm_elements(), backfill)
-        marks = {
-            "origin": F.lit("backfill"),
-            "crs": F.lit(geometry.WGS84),
-            "geometry_status": geometry.status(F.col("geometry")),
-        }
-        renames = {"output_country": "country", "dl_mean_timestamp": "DL_mean_timestamp"}
-        parts.append(backfilled.withColumns(marks).withColumnsRenamed(renames))
-
+    selections = [in_countries(from_files(predictions, entry.files), entry.countries) for entry in backfills]
+    selected = reduce(DataFrame.union, selections or [in_countries(predictions, {})])
+    marks = {"origin": F.lit("backfill"), "crs": F.lit(geometry.WGS84), "geometry_status": geometry.status(F.col("geometry"))}
+    renames = {"output_country": "country", "dl_mean_timestamp": "DL_mean_timestamp"}
+    backfilled = backfill_roads(selected, inputs.osm_elements()).withColumns(marks).withColumnsRenamed(renames)
+
+    replaced = selected.select("output_country").distinct().select(F.upper("output_country").alias("export_country"))
+    files = chosen_files(inputs.road_exports(), inputs.naming).join(replaced, "export_country", "left_anti")
+    roads = inputs.road_exports().join(lookup(files), "file_name")
     enriched = enrich_roads(roads, current(predictions, inputs.naming), inputs.surface_classes())
     exported = with_published_geometry(enriched).withColumnRenamed("export_country", "country")
-    everything = reduce(
-        lambda rows, part: rows.unionByName(part, allowMissingColumns=True),
-        parts,
-        exported.withColumn("origin", F.lit("export")),
-    )
+    everything = exported.withColumn("origin", F.lit("export")).unionByName(backfilled, allowMissingColumns=True)
     return everything.withColumn("country", F.lower("country"))
 
 
@@ -120,7 +109,7 @@ class ResumablePublication:
         """Publish the pending countries, yielding those of each commit."""
         run = max(self.finished().values(), default=0) + 1
         names = pin(exports.select("file_name").distinct())
-        while group := self.pending(names).take(countries_per_commit):
+        while (group := self.pending(names).take(countries_per_commit)) or not self.table.exists():
             countries = [row.export_country for row in group]
             files = exports.where(F.col("file_name").isin([row.file_name for row in group]))
             roads = files.join(chosen_files(names, self.naming), "file_name")

@@ -36,7 +36,7 @@ PUBLISHED_NAME_SQL = f"SELECT export_country, {_STEM} AS published_name FROM {CH
 
 def _write_and_check(spark: SparkSession, data_dir: str, layout: FileLayout, *figures: Column) -> DataFrame:
     folder = new_folder(spark, "published")
-    replace_road_files(export_roads(spark, data_dir), folder, _ATTRIBUTES, layout, order_by="feature_id")
+    replace_road_files(export_roads(spark, data_dir), folder, _ATTRIBUTES, layout)
     scan = scan_files(list_files(spark, folder), columns=["name", "surface"])
     return scan.transform(with_outline).files(
         F.count_if(F.col("position").isNotNull() & (F.col("points") == 0)).alias("without_points"),

@@ -12,7 +12,7 @@ SHOWN_ROWS = 5
 
 def warn_about(rows: DataFrame, subject: str) -> None:
     """Log a few of these rows, if there are any. The job's status output lists all of them."""
-    shown = [" ".join(map(str, row)) for row in rows.take(SHOWN_ROWS + 1)]
+    shown = [" ".join(map(str, row)) for row in rows.orderBy(rows.columns).take(SHOWN_ROWS + 1)]
     if shown:
         more = "; and more" if len(shown) > SHOWN_ROWS else ""
         LOGGER.warning("%s: %s%s", subject, "; ".join(shown[:SHOWN_ROWS]), more)

@@ -3,28 +3,29 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from typing import BinaryIO
 
 import pyarrow as pa
 
 from tarline.functions.geometry import WGS84
 
+_SEPARATOR = b",\n"
 
-@contextmanager
-def feature_collection(stream: BinaryIO, name: str, crs: str | None) -> Iterator[Callable[[pa.RecordBatch], None]]:
-    """Yield a function that adds the ``feature`` column of a batch to the collection."""
+
+def pack(roads: pa.RecordBatch) -> bytes:
+    """The ``feature`` column as one fragment of a collection."""
+    return _SEPARATOR.join(roads["feature"].cast(pa.binary()).to_numpy(zero_copy_only=False))
+
+
+def assemble(fragments: Iterable[bytes], stream: BinaryIO, name: str, crs: str | None) -> None:
+    """Write a collection of these fragments. A system other than the default one is named."""
     members = {"type": "FeatureCollection", "name": name}
     if crs not in (None, WGS84):
-        members["crs"] = {"type": "name", "properties": {"name": "urn:ogc:def:crs:" + crs.replace(":", "::")}}
+        urn = "urn:ogc:def:crs:" + crs.replace(":", "::")
+        members["crs"] = {"type": "name", "properties": {"name": urn}}
     stream.write(json.dumps(members).removesuffix("}").encode() + b', "features": [')
-    separator = b"\n"
-
-    def add(batch: pa.RecordBatch) -> None:
-        nonlocal separator
-        stream.write(separator + b",\n".join(batch["feature"].cast(pa.binary()).to_numpy(zero_copy_only=False)))
-        separator = b",\n"
-
-    yield add
+    for index, fragment in enumerate(filter(None, fragments)):
+        stream.write(_SEPARATOR if index else b"\n")
+        stream.write(fragment)
     stream.write(b"\n]}\n")

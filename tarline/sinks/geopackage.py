@@ -1,12 +1,12 @@
-"""Inserting Arrow batches of roads into a GeoPackage (OGC 12-128) with one feature table."""
+"""Building a GeoPackage (OGC 12-128) with one feature table from separately encoded fragments."""
 
 from __future__ import annotations
 
 import shutil
 import sqlite3
 import struct
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import closing, contextmanager
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing
 from typing import BinaryIO
 
 import numpy as np
@@ -44,6 +44,7 @@ _REQUIRED_TABLES = """
          'GEOGCS["WGS 84",DATUM["WGS_1984",SPHEROID["WGS 84",6378137,298.257223563]],'
          || 'PRIMEM["Greenwich",0],UNIT["degree",0.0174532925199433],AUTHORITY["EPSG","4326"]]',
          NULL);
+    COMMIT;
 """
 
 
@@ -100,52 +101,70 @@ def _values(column: pa.Array) -> Sequence:
     return column.to_numpy(zero_copy_only=False) if pa.types.is_string(column.type) else column.to_pylist()
 
 
-@contextmanager
-def feature_table(
-    stream: BinaryIO,
-    name: str,
-    crs: str | None,
-    attributes: pa.StructType,
-    extra_columns: Sequence[str],
-    work_file: str | None,
-) -> Iterator[Callable[[pa.RecordBatch], None]]:
-    """Yield a function that inserts a batch; the finished GeoPackage is copied to ``stream``.
+def _srs_id(crs: str | None) -> int:
+    return int(crs.partition(":")[2]) if crs else UNDEFINED_SRS
 
-    Batches have ``attributes``, ``extra_values``, ``geometry_type`` and ``lines``. The database is
-    built in ``work_file``, or in memory if the output store cannot be mounted.
+
+def pack(roads: pa.RecordBatch, crs: str | None, extra_columns: Sequence[str]) -> bytes:
+    """A small database that holds these roads as finished rows, and their extent.
+
+    ``roads`` has ``attributes``, ``extra_values``, ``geometry_type`` and ``lines``.
     """
-    srs = int(crs.partition(":")[2]) if crs else UNDEFINED_SRS
-    types = [*(_sql_type(field.type) for field in attributes), *["TEXT"] * len(extra_columns)]
-    *names, row_id, geometry = _distinct_names([*attributes.names, *extra_columns, "fid", "geom"])
+    attributes = roads["attributes"]
+    types = [*(_sql_type(field.type) for field in attributes.type), *["TEXT"] * len(extra_columns)]
+    *names, row_id, geometry = _distinct_names([*attributes.type.names, *extra_columns, "fid", "geom"])
     declared = [
-        f"{sql_name(row_id)} INTEGER PRIMARY KEY AUTOINCREMENT NOT NULL",
+        f"{sql_name(row_id)} INTEGER PRIMARY KEY NOT NULL",
         f"{sql_name(geometry)} GEOMETRY",
         *(f"{sql_name(column)} {kind}" for column, kind in zip(names, types)),
     ]
-    insert = f"INSERT INTO {sql_name(name)} VALUES (NULL, ?{', ?' * len(names)})"
-    corners = []
-
-    def add(batch: pa.RecordBatch) -> None:
-        extras = _values(batch["extra_values"].flatten()).reshape(batch.num_rows, len(extra_columns))
-        columns = map(_values, batch["attributes"].flatten())
-        database.executemany(insert, zip(_geometry_blobs(batch, srs), *columns, *extras.T))
-        corners.extend(_corners(batch["lines"]))
-
+    extras = _values(roads["extra_values"].flatten()).reshape(roads.num_rows, len(extra_columns))
+    rows = zip(_geometry_blobs(roads, _srs_id(crs)), *map(_values, attributes.flatten()), *extras.T)
+    with closing(sqlite3.connect(":memory:")) as database:
+        database.execute(f"CREATE TABLE features ({', '.join(declared)})")
+        database.execute("CREATE TABLE corners (x, y)")
+        database.executemany(f"INSERT INTO features VALUES (NULL, ?{', ?' * len(names)})", rows)
+        database.executemany("INSERT INTO corners VALUES (?, ?)", _corners(roads["lines"]))
+        database.commit()
+        return database.serialize()
+
+
+def _copy_fragments(database: sqlite3.Connection, fragments: Iterable[bytes], name: str) -> tuple[str, list]:
+    """Fill the feature table inside SQLite; return its geometry column and its extent."""
+    database.execute("ATTACH ':memory:' AS fragment")
+    table, columns, corners = f"main.{sql_name(name)}", [], []
+    for fragment in fragments:
+        database.deserialize(fragment, name="fragment")
+        if not columns:
+            [(declaration,)] = database.execute("SELECT sql FROM fragment.sqlite_master WHERE name = 'features'")
+            database.execute(declaration.replace("features", table, 1))
+            columns = [row[1] for row in database.execute("PRAGMA fragment.table_info(features)")][1:]
+        database.execute(f"INSERT INTO {table} SELECT NULL, {', '.join(map(sql_name, columns))} FROM fragment.features")
+        corners += database.execute("SELECT x, y FROM fragment.corners")
+    return columns[0], [*np.min(corners, axis=0), *np.max(corners, axis=0)] if corners else [None] * 4
+
+
+def assemble(fragments: Iterable[bytes], stream: BinaryIO, name: str, crs: str | None, work_file: str | None) -> None:
+    """Write a GeoPackage of one or more fragments.
+
+    It is built in ``work_file``, or in memory if the output store cannot be mounted.
+    """
+    srs = _srs_id(crs)
     with closing(sqlite3.connect(work_file or ":memory:", autocommit=True)) as database:
         database.executescript(_REQUIRED_TABLES)
-        database.execute(f"CREATE TABLE {sql_name(name)} ({', '.join(declared)})")
-        yield add
-        extent = [*np.min(corners, axis=0), *np.max(corners, axis=0)] if corners else [None] * 4
+        geometry, extent = _copy_fragments(database, fragments, name)
         database.execute(
-            "INSERT OR IGNORE INTO gpkg_spatial_ref_sys VALUES (?, ?, 'EPSG', ?, 'undefined', NULL)", [crs, srs, srs]
+            "INSERT OR IGNORE INTO gpkg_spatial_ref_sys"
+            " VALUES (?, ?, 'EPSG', ?, 'undefined', NULL)",
+            [crs, srs, srs],
         )
         database.execute(
-            "INSERT INTO gpkg_contents (table_name, data_type, identifier, min_x, min_y, max_x, max_y, srs_id)"
+            "INSERT INTO gpkg_contents"
+            " (table_name, data_type, identifier, min_x, min_y, max_x, max_y, srs_id)"
             " VALUES (?, 'features', ?, ?, ?, ?, ?, ?)",
             [name, name, *extent, srs],
         )
         database.execute("INSERT INTO gpkg_geometry_columns VALUES (?, ?, 'GEOMETRY', ?, 2, 0)", [name, geometry, srs])
-        database.execute("COMMIT")
         if work_file is None:
             stream.write(database.serialize())
     if work_file is not None:

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarline import storage
+from tarline.batches import runs_by
 from tarline.functions.times import iso_time
 from tarline.runtime import ship_package
-from tarline.sinks.batches import runs_by
 
 
 def _write_text_files(

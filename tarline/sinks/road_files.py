@@ -1,8 +1,9 @@
 """Publishing roads as GeoJSON and GeoPackage files per country.
 
-One shuffle brings each file's rows together, whatever the number of formats. A country with more
-than ``rows_per_file`` roads is published in numbered pieces, so the work of a task is bounded.
-Spark renders the JSON and parses the geometry; Python only frames the files.
+Roads are encoded where they lie, by all tasks at once, into fragments of a few thousand features.
+Only the fragments are shuffled, and the task that owns a file merely strings them together. A
+country with more than ``rows_per_file`` roads is published in numbered pieces, which bounds that
+last step too. Spark renders the JSON and parses the geometry; Python only frames the files.
 """
 
 from __future__ import annotations
@@ -11,45 +12,38 @@ import math
 import time
 import zipfile
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import chain
 from typing import BinaryIO
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tarline import storage
+from tarline.batches import rows_of, runs_by
 from tarline.functions import geometry
-from tarline.functions.measures import nan_to_null
+from tarline.functions.measures import nan_to_null, total
 from tarline.functions.names import DEFAULT_NAMING, Naming, quoted
 from tarline.functions.times import iso_time
-from tarline.operators.scale import number_rows, pin
+from tarline.operators.scale import number_rows, pin, spread
 from tarline.reporting import warn_about
 from tarline.runtime import materialize, ship_package
-from tarline.sinks.batches import runs_by
-from tarline.sinks.geojson import feature_collection
-from tarline.sinks.geopackage import feature_table
+from tarline.sinks import geojson, geopackage
 from tarline.sources.folders import list_files
 from tarline.versions import VersionedFolder
 
 FORMATS = ("geojson", "gpkg")
-ROWS_PER_FILE = 2_000_000
-ROWS_PER_TASK = 250_000
+ROWS_PER_FILE = 4_000_000
+ROWS_PER_TASK = 100_000
 
-_WRITTEN = pa.schema(
-    {
-        "file_name": pa.string(),
-        "country": pa.string(),
-        "piece": pa.int32(),
-        "features": pa.int64(),
-        "rejected_geometries": pa.int64(),
-    }
-)
+_FILE = {"file_name": pa.string(), "country": pa.string(), "piece": pa.int32()}
+_COUNTS = {"features": pa.int64(), "rejected_geometries": pa.int64()}
+_WRITTEN = pa.schema(_FILE | _COUNTS)
+_FRAGMENTS = pa.schema(_FILE | _COUNTS | {"crs": pa.string(), "content": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -86,7 +80,7 @@ def write_road_files(
 
     ``roads`` has the ``country`` column, the ``attributes``, WKT ``geometry`` and, unless it is in
     EPSG:4326, a ``crs``. Geometry that is no line is written as null and counted in the list.
-    ``order_by`` orders a country's roads within and across its pieces.
+    Pieces are filled in the order of ``order_by``; within a file, roads have no defined order.
 
     Exports read from files differ in their columns. For these, ``headers`` gives each country's
     ``crs`` and ``extra_columns``, whose values come from the roads' ``extra_tags`` map. Every
@@ -101,29 +95,36 @@ def write_road_files(
         "geometry",
     )
     plan = pin(_plan_files(roads, country, headers, layout))
-    total_rows, most_pieces = plan.agg(F.sum("roads"), F.max("pieces")).first()
+    all_roads, all_pieces, countries = plan.coalesce(1).agg(total("roads"), total("pieces"), F.count("*")).first()
     _refuse_leftovers(plan, folder, layout.naming)
 
-    if (most_pieces or 1) > 1:
+    if all_pieces > countries:
         rows = number_rows(rows, ["country"], ["order"] if order_by else [])
         piece = (F.col("place") - 1) / layout.rows_per_file + 1
     else:
-        piece = F.lit(1)
+        rows, piece = spread(rows), F.lit(1)
     rows = rows.withColumn("piece", piece.cast("int")).join(plan, "country")
     if headers is not None:
         without_roads = plan.where(F.col("roads") == 0).withColumn("piece", F.lit(1))
         rows = rows.unionByName(without_roads, allowMissingColumns=True)
 
-    def write_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stem, run in runs_by(batches, "stem"):
-            yield pa.RecordBatch.from_pylist(_write_piece(run, folder, stem, layout), _WRITTEN)
+    def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, run in runs_by(batches, "stem"):
+            yield from (_pack(batch, layout) for batch in run)
+
+    def assemble_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, run in runs_by(batches, "file_name"):
+            yield _assemble(rows_of(run), folder, layout.zipped)
 
-    stem = layout.naming.published_stem(F.col("country"), F.when(F.col("pieces") > 1, F.col("piece")))
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil((total_rows or 0) / ROWS_PER_TASK))
-    arranged = rows.withColumn("stem", stem).repartition(tasks, "stem").sortWithinPartitions("stem", "order")
     ship_package(spark)
     storage.make_folder(folder)
-    written = materialize(_render(arranged, layout).mapInArrow(write_task, from_arrow_schema(_WRITTEN)))
+    stem = layout.naming.published_stem(F.col("country"), F.when(F.col("pieces") > 1, F.col("piece")))
+    rendered = _render(rows.sortWithinPartitions("country", "piece").withColumn("stem", stem), layout)
+    fragments = rendered.mapInArrow(pack_task, from_arrow_schema(_FRAGMENTS))
+    # Several tasks per piece make it rare that hashing gives one task two large files.
+    wanted_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(all_roads / ROWS_PER_TASK))
+    by_file = fragments.repartition(min(wanted_tasks, 8 * all_pieces + 1), "file_name").sortWithinPartitions("file_name")
+    written = materialize(by_file.mapInArrow(assemble_task, from_arrow_schema(_WRITTEN)))
     rejected = written.where(F.col("rejected_geometries") > 0).select("file_name", "rejected_geometries")
     warn_about(rejected, "Malformed or non-line geometries written as null")
     return written
@@ -183,13 +184,13 @@ def _refuse_leftovers(plan: DataFrame, folder: str, naming: Naming) -> None:
 
 
 def _render(rows: DataFrame, layout: FileLayout) -> DataFrame:
-    """Everything that the formats need, computed after the shuffle."""
+    """Everything that the formats need of each road."""
     wkt, state = F.col("geometry"), F.col("geometry_status")
     taken = rows.schema["attributes"].dataType.names
     shaped = rows.withColumn("geometry_status", geometry.status(wkt)).withColumns(
         {
             "geometry_type": F.when(state.isin("ok", "empty"), geometry.line_type(wkt)),
-            "lines": F.when(state == "ok", geometry.coordinates(wkt)).otherwise(F.array()),
+            "lines": F.coalesce(geometry.coordinates(wkt), F.array()),
             "extra_values": F.transform("extra_columns", lambda name: F.try_element_at("extra_tags", name)),
             "extra_columns": F.transform(
                 "extra_columns", lambda name: F.when(name.isin(taken), F.concat(name, F.lit("_1"))).otherwise(name)
@@ -216,41 +217,52 @@ def _feature_json() -> Column:
         F.lit('{"type":"Feature","properties":{'),
         F.concat_ws(",", members(F.col("attributes")), extras),
         F.lit('},"geometry":'),
-        F.coalesce(geometry.to_geojson(F.col("geometry_type"), F.col("lines")), F.lit("null")),
+        F.coalesce(geometry.to_geojson(F.col("geometry")), F.lit("null")),
         F.lit("}"),
     )
 
 
-def _create(files: ExitStack, folder: str, name: str, zipped: bool) -> BinaryIO:
-    stream = files.enter_context(storage.create_file(storage.join(folder, name + ".zip" * zipped)))
-    if not zipped:
-        return stream
-    member = zipfile.ZipInfo(name, time.gmtime()[:6])
-    member.compress_type, member.compress_level, member.external_attr = zipfile.ZIP_DEFLATED, 1, 0o644 << 16
-    archive = files.enter_context(zipfile.ZipFile(stream, "w"))
-    return files.enter_context(archive.open(member, "w", force_zip64=True))
-
-
-def _write_piece(batches: Iterator[pa.RecordBatch], folder: str, stem: str, layout: FileLayout) -> list[dict]:
-    """Stream one piece into all its formats at once."""
-    if "/" in stem:
-        raise ValueError(f"{stem!r} cannot be a file name.")
-    first = next(batches)
-    (head,) = first.slice(0, 1).to_pylist()
-    counts = {"country": head["country"], "piece": head["piece"], "features": 0, "rejected_geometries": 0}
-    with ExitStack() as files:
-        adders = []
-        for ending in layout.formats:
-            stream = _create(files, folder, f"{stem}.{ending}", layout.zipped)
-            if ending == "geojson":
-                writer = feature_collection(stream, stem, head["crs"])
-            else:
-                work_file = storage.mounted_path(files.enter_context(storage.draft_beside(storage.join(folder, stem))))
-                writer = feature_table(stream, stem, head["crs"], first["attributes"].type, head["extra_columns"], work_file)
-            adders.append(files.enter_context(writer))
-        for batch in chain([first], batches) if head["is_road"] else []:
-            counts["features"] += batch.num_rows
-            counts["rejected_geometries"] += pc.sum(batch["is_rejected"]).as_py()
-            for add in adders:
-                add(batch)
-    return [{"file_name": f"{stem}.{ending}" + ".zip" * layout.zipped, **counts} for ending in layout.formats]
+def _pack(batch: pa.RecordBatch, layout: FileLayout) -> pa.RecordBatch:
+    """One fragment per format, of roads that all belong to the same piece."""
+    (head,) = batch.slice(0, 1).to_pylist()
+    roads = batch if head["is_road"] else batch.slice(0, 0)
+    counts = {"features": roads.num_rows, "rejected_geometries": roads["is_rejected"].true_count}
+    fragments = []
+    for ending in layout.formats:
+        content = geojson.pack(roads) if ending == "geojson" else geopackage.pack(roads, head["crs"], head["extra_columns"])
+        name = f"{head['stem']}.{ending}.zip" if layout.zipped else f"{head['stem']}.{ending}"
+        fragments.append({**head, **counts, "file_name": name, "content": content})
+    return pa.RecordBatch.from_pylist(fragments, _FRAGMENTS)
+
+
+@contextmanager
+def _create_zipped(path: str, member_name: str) -> Iterator[BinaryIO]:
+    member = zipfile.ZipInfo(member_name, time.gmtime()[:6])
+    member.compress_type, member.compress_level = zipfile.ZIP_DEFLATED, 1
+    member.external_attr = 0o644 << 16
+    with storage.create_file(path) as stream, zipfile.ZipFile(stream, "w") as archive:
+        with archive.open(member, "w", force_zip64=True) as content:
+            yield content
+
+
+def _assemble(fragments: Iterator[dict], folder: str, zipped: bool) -> pa.RecordBatch:
+    """Stream the fragments of one file into it, and say what it holds."""
+    first = next(fragments)
+    written = {**first, **dict.fromkeys(_COUNTS, 0)}
+
+    def contents() -> Iterator[bytes]:
+        for fragment in chain([first], fragments):
+            written.update({name: written[name] + fragment[name] for name in _COUNTS})
+            yield fragment["content"]
+
+    if "/" in first["file_name"]:
+        raise ValueError(f"{first['file_name']!r} cannot be a file name.")
+    path, member = storage.join(folder, first["file_name"]), first["file_name"].removesuffix(".zip")
+    stem, _, ending = member.rpartition(".")
+    with _create_zipped(path, member) if zipped else storage.create_file(path) as stream:
+        if ending == "geojson":
+            geojson.assemble(contents(), stream, stem, first["crs"])
+        else:
+            with storage.draft_beside(path) as draft:
+                geopackage.assemble(contents(), stream, stem, first["crs"], storage.mounted_path(draft))
+    return pa.RecordBatch.from_pylist([written], _WRITTEN)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tarline import storage
+from tarline.batches import rows_of
 from tarline.operators.scale import first_per_group, lookup, spread
 from tarline.runtime import materialize, ship_package
 
@@ -43,13 +44,6 @@ _MEMBERS = pa.schema(
 )
 
 
-def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """The rows of Arrow batches, copied to Python one at a time because each may hold a file."""
-    for batch in batches:
-        for index in range(batch.num_rows):
-            yield from batch.slice(index, 1).to_pylist()
-
-
 def has_content(row: dict) -> bool:
     """Whether a row holds a file or points at one."""
     if row.get("path") is not None:
@@ -136,6 +130,7 @@ def unpack_together(archives: DataFrame, folder: str, skipped: Sequence[str] = S
 
     Where archives share a member name, that of the first URL is written.
     """
+    storage.make_folder(folder)
     members = materialize(_visit(archives, skipped, F.lit(None).cast("string")))
     intact = members.where(F.col("status") == "ok")
     winners = first_per_group(intact, ["relative_path"], ["download_url", "member"])

@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tarline import storage
+from tarline.batches import rows_of
 from tarline.functions.geometry import LINE_TYPES, to_wkt
 from tarline.operators.scale import lookup, spread
 from tarline.runtime import materialize, ship_package
 from tarline.sources import geojson, geopackage, kml, shapefile
-from tarline.sources.archives import ARCHIVE_ERRORS, has_content, members_of, open_content, rows_of
+from tarline.sources.archives import ARCHIVE_ERRORS, has_content, members_of, open_content
 from tarline.sources.road_file import Feature, RoadFile, UnreadableFile
 from tarline.sources.text_slices import read_slice
 

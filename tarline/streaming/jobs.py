@@ -17,8 +17,9 @@ from tarline.functions.surface import PAVED
 from tarline.functions.times import month_start
 from tarline.operators.catalog import newest_resources
 from tarline.operators.enrich import ROAD_KEY, numbered_predictions, numbered_roads, settle_surfaces
+from tarline.operators.exports import file_countries
 from tarline.operators.predictions import RECENCY, current, delivered, fingerprint, served_countries
-from tarline.operators.scale import first_per_group, left_join, narrow_to, pin
+from tarline.operators.scale import first_per_group, left_join, pin
 from tarline.operators.stats import length_metrics, sum_files
 from tarline.schemas import PREDICTIONS
 from tarline.sources.published import measure_files
@@ -43,13 +44,11 @@ def enrich_arrivals(
     predictions = current(predictions, naming)
     countries, numbered = pin(served_countries(predictions)), numbered_predictions(predictions)
 
-    def enrich(roads: DataFrame) -> DataFrame:
-        pairs = left_join(roads, narrow_to(numbered, roads.select(ROAD_KEY)), ROAD_KEY)
-        return settle_surfaces(pairs, countries, surface_classes)
+    def enrich(batch: DataFrame) -> DataFrame:
+        roads = numbered_roads(batch.join(pin(file_countries(batch, naming)), "file_name"))
+        return settle_surfaces(left_join(roads, numbered, ROAD_KEY, selective=True), countries, surface_classes)
 
-    placed = exports.withColumn("export_country", naming.export_country(F.col("file_name")))
-    roads = numbered_roads(placed.where(F.col("export_country").isNotNull()))
-    return keep_appended(roads, Table(exports.sparkSession, path, ["export_country"]), enrich, interval)
+    return keep_appended(exports, Table(exports.sparkSession, path, ["export_country"]), enrich, interval)
 
 
 def track_country_totals(predictions: DataFrame, path: str, naming: Naming = DEFAULT_NAMING, interval: str | None = None) -> StreamingQuery:

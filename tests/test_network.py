@@ -186,6 +186,6 @@ def test_sampled_critical_links_follow_the_exact_counts(spark):
 
 
 def test_cyclic_sums_are_refused(spark):
-    terms = spark.createDataFrame([(0, "a", "b", None), (0, "b", "a", None)], "block int, node string, source string, amount double")
+    terms = spark.createDataFrame([(0, 1, 2, None), (0, 2, 1, None)], "block int, node long, source long, amount double")
     with pytest.raises(ValueError, match="cycle"):
-        settle_sums(terms, block_rows=10)
+        settle_sums(terms, blocks=1, block_rows=10)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tarline import storage
 from tarline.operators.exports import chosen_roads
-from tarline.sinks.geopackage import feature_table
+from tarline.sinks import geopackage
 from tarline.sinks.reports import write_csv, write_lists
 from tarline.sinks.road_files import FileLayout, LeftoverPieces, replace_road_files, write_road_files
 from tarline.versions import VersionedFolder
@@ -51,28 +51,30 @@ def test_both_formats_hold_the_roads_exactly(spark, tmp_path, tiny_batches, zipp
         for number, (name, wkt) in enumerate(zip(NAMES, GEOMETRIES))
     ]
     roads = chosen_roads(exports(spark, *rows)).withColumn("when", F.lit("2024-03-10 02:30:00").cast("timestamp_ntz"))
-    written = write_road_files(roads, str(tmp_path), ["feature_id", "name", "when"], FileLayout(zipped=zipped), order_by="feature_id")
+    written = write_road_files(roads, str(tmp_path), ["feature_id", "name", "when"], FileLayout(zipped=zipped))
 
     files = contents(tmp_path)
     assert_rows(written.select("file_name", "features", "rejected_geometries"), [(name, 8, 2) for name in files])
     assert len(files) == 24
     expected = [
-        (number, {"feature_id": number, "name": name, "when": "2024-03-10T02:30:00"}, plain_readers.wkt_lines(wkt) if number in (0, 1, 6) else [])
+        ({"feature_id": number, "name": name, "when": "2024-03-10T02:30:00"}, plain_readers.wkt_lines(wkt) if number in (0, 1, 6) else [])
         for number, (name, wkt) in enumerate(zip(NAMES, GEOMETRIES))
     ]
     for name, data in files.items():
         crs, _, features = plain_readers.read(name, files)
-        assert (crs, features) == ("EPSG:4258", expected)
+        assert crs == "EPSG:4258"
+        assert_rows([feature[1:] for feature in features], expected)
         assert not zipped or list(plain_readers.unzip(data)) == [name.removesuffix(".zip")]
 
 
 def test_files_follow_their_standards(spark, tmp_path):
     roads = chosen_roads(exports(spark, *[road(number, None, geometry=wkt) for number, wkt in enumerate(GEOMETRIES)]))
-    write_road_files(roads, str(tmp_path), ["name"], order_by="feature_id")
+    write_road_files(roads, str(tmp_path), ["feature_id"])
 
     collection = json.loads((tmp_path / "pub_ken_roadsurface_lines.geojson").read_bytes())
     assert "crs" not in collection
-    shapes = [feature["geometry"] for feature in collection["features"][2:6]]
+    features = sorted(collection["features"], key=lambda feature: feature["properties"]["feature_id"])
+    shapes = [feature["geometry"] for feature in features[2:6]]
     assert shapes == [{"type": "LineString", "coordinates": []}, {"type": "MultiLineString", "coordinates": []}, None, None]
     answers = {
         "PRAGMA application_id": [(int.from_bytes(b"GPKG"),)],
@@ -91,8 +93,7 @@ def test_geopackage_in_memory_with_clashing_column_names():
         {"attributes": attributes, "extra_values": [["b"]], "geometry_type": ["LineString"], "lines": [[[[1.0, 2.0], [3.0, 4.0]]]]}
     )
     stream = io.BytesIO()
-    with feature_table(stream, "roads", None, batch["attributes"].type, ["Name"], work_file=None) as add:
-        add(batch)
+    geopackage.assemble([geopackage.pack(batch, None, ["Name"])], stream, "roads", None, work_file=None)
     feature = (0, {"name": "a", "fid": 7, "Name_1": "b"}, [[(1, 2), (3, 4)]])
     assert plain_readers.read("a.gpkg", {"a.gpkg": stream.getvalue()}) == (None, list(feature[1]), [feature])
 
@@ -129,7 +130,7 @@ def test_a_new_version_shows_no_piece_of_an_earlier_run(spark, tmp_path):
 def test_a_failed_write_fails_the_job_and_leaves_no_draft(spark, tmp_path):
     (tmp_path / "pub_ken_roadsurface_lines.gpkg" / "in the way").mkdir(parents=True)
     with pytest.raises(Exception, match="pub_ken_roadsurface_lines.gpkg"):
-        write_road_files(numbered_roads(spark, ken=1), str(tmp_path), ["feature_id"])
+        write_road_files(numbered_roads(spark, ken=1), str(tmp_path), ["feature_id"], FileLayout(("gpkg",)))
     assert [path.name for path in tmp_path.iterdir()] == ["pub_ken_roadsurface_lines.gpkg"]
 
 
