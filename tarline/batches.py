@@ -17,7 +17,9 @@ def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(index, 1).to_pylist()
 
 
-def runs_by(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[str, Iterator[pa.RecordBatch]]]:
+def runs_by(
+    batches: Iterator[pa.RecordBatch], key: str
+) -> Iterator[tuple[str, Iterator[pa.RecordBatch]]]:
     """Each value of the sorted column ``key`` with its rows."""
 
     def pieces() -> Iterator[tuple[str, pa.RecordBatch]]:

@@ -10,7 +10,12 @@ from pyspark.sql import SparkSession
 
 from tarline.operators.predictions import current
 from tarline.plans.backfill import publish_backfill
-from tarline.plans.coverage import STATS_FILE, audit_stats_file, report_country_stats, write_prediction_tree
+from tarline.plans.coverage import (
+    STATS_FILE,
+    audit_stats_file,
+    report_country_stats,
+    write_prediction_tree,
+)
 from tarline.plans.enrich import enrich_export_files, publish_enriched
 from tarline.plans.ingest import MANIFEST_FILE, ingest_catalog
 from tarline.plans.quarantine import validate_predictions
@@ -28,7 +33,13 @@ def ingest(spark: SparkSession, settings: Settings) -> None:
     """Unpack each country's newest export into downloads/."""
     inputs = settings.open_inputs(spark)
     manifest = settings.folder(settings.report_names.get("manifest", MANIFEST_FILE))
-    ingest_catalog(inputs.dataset_catalog(), inputs.export_archives(), settings.folder("downloads"), manifest, naming=settings.naming)
+    ingest_catalog(
+        inputs.dataset_catalog(),
+        inputs.export_archives(),
+        settings.folder("downloads"),
+        manifest,
+        naming=settings.naming,
+    )
 
 
 def validate(spark: SparkSession, settings: Settings) -> None:
@@ -49,8 +60,18 @@ def enrich(spark: SparkSession, settings: Settings) -> None:
     if "road_exports" in settings.inputs:
         job, exports = publish_enriched, inputs.road_exports()
     else:
-        job, exports = enrich_export_files, settings.inputs.get("export_folder", settings.folder("downloads"))
-    job(exports, inputs.predictions(), inputs.surface_classes(), settings.folder("enriched"), layout, settings.report_names)
+        job, exports = (
+            enrich_export_files,
+            settings.inputs.get("export_folder", settings.folder("downloads")),
+        )
+    job(
+        exports,
+        inputs.predictions(),
+        inputs.surface_classes(),
+        settings.folder("enriched"),
+        layout,
+        settings.report_names,
+    )
 
 
 def backfill(spark: SparkSession, settings: Settings) -> None:
@@ -58,18 +79,32 @@ def backfill(spark: SparkSession, settings: Settings) -> None:
     inputs = settings.open_inputs(spark)
     layout = FileLayout(rows_per_file=settings.rows_per_file, naming=settings.naming)
     for entry in settings.backfills:
-        publish_backfill(inputs.predictions(), inputs.osm_elements(), entry, settings.folder("backfilled"), layout)
+        publish_backfill(
+            inputs.predictions(),
+            inputs.osm_elements(),
+            entry,
+            settings.folder("backfilled"),
+            layout,
+        )
 
 
 def stats(spark: SparkSession, settings: Settings) -> None:
     """Write the kilometres per country of the published files."""
-    report_country_stats(settings.open_inputs(spark).published_files(), _stats_path(settings), settings.naming)
+    report_country_stats(
+        settings.open_inputs(spark).published_files(), _stats_path(settings), settings.naming
+    )
 
 
 def audit(spark: SparkSession, settings: Settings) -> None:
     """Compare the statistics with the prediction folders, into audit/."""
     inputs = settings.open_inputs(spark)
-    audit_stats_file(_stats_path(settings), inputs.folder_entries(), inputs.country_codes(), settings.folder("audit"), report_names=settings.report_names)
+    audit_stats_file(
+        _stats_path(settings),
+        inputs.folder_entries(),
+        inputs.country_codes(),
+        settings.folder("audit"),
+        report_names=settings.report_names,
+    )
 
 
 def release(spark: SparkSession, settings: Settings) -> None:

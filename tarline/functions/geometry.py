@@ -29,12 +29,14 @@ def _shapes_pattern(dimensions: int, tag: str) -> str:
     return rf"LINESTRING\s*+{tag}{line}|MULTILINESTRING\s*+{tag}{lines}"
 
 
-_SHAPES = _shapes_pattern(2, "") + "|" + _shapes_pattern(3, r"Z?+\s*+")
-_READABLE = rf"(?i)\A\s*+(?:{_SHAPES})\s*+\z"
 # The spelling of nearly all roads: one flat line, single spaces, and numbers that are valid JSON.
 # Such text is taken apart with plain string functions, which are several times faster.
 _PLAIN_POINT = " ".join([r"-?+(?:0|[1-9]\d{0,9}+)(?:\.\d++)?+"] * 2)
-_PLAIN = rf"\ALINESTRING \({_PLAIN_POINT}(?:, {_PLAIN_POINT})++\)\z"
+_PLAIN_SHAPE = rf"LINESTRING \({_PLAIN_POINT}(?:, {_PLAIN_POINT})++\)"
+_PLAIN = rf"\A{_PLAIN_SHAPE}\z"
+
+_SHAPES = "|".join([_PLAIN_SHAPE, _shapes_pattern(2, ""), _shapes_pattern(3, r"Z?+\s*+")])
+_READABLE = rf"(?i)\A\s*+(?:{_SHAPES})\s*+\z"
 _EMPTY = r"(?i)\A\s*(?:MULTI)?LINESTRING(?:\s*Z)?\s+EMPTY\s*\z"
 _THIRD_COORDINATE = r"\A[^(]*+[(\s]++[^\s,)]++\s++[^\s,)]++\s++[^\s,)]"
 _X = r"[(,]\s*+([^\s(]++)"
@@ -124,12 +126,16 @@ def _plain_points(line: Column) -> Column:
 
 def coordinates(wkt: Column) -> Column:
     """Nested arrays of lines, their points and each point's doubles; null unless readable."""
-    texts = F.when(wkt.rlike(_PLAIN), F.array(_plain_points(wkt))).when(wkt.rlike(_READABLE), _number_texts(wkt))
+    texts = F.when(wkt.rlike(_PLAIN), F.array(_plain_points(wkt))).when(
+        wkt.rlike(_READABLE), _number_texts(wkt)
+    )
     return texts.cast("array<array<array<double>>>")
 
 
 def _spell(geometry_type: Column, z: Column, lines: Column, point: Callable) -> Column:
-    body = F.array_join(F.transform(lines, lambda ps: F.array_join(F.transform(ps, point), ", ")), "), (")
+    body = F.array_join(
+        F.transform(lines, lambda ps: F.array_join(F.transform(ps, point), ", ")), "), ("
+    )
     tag = F.when(z, " Z (").otherwise(" (")
     multi = geometry_type == "MultiLineString"
     return F.concat(
@@ -155,13 +161,18 @@ def to_wkt(geometry_type: Column, lines: Column) -> Column:
 
 def to_geojson(wkt: Column) -> Column:
     """The GeoJSON geometry object, as text, of a readable or empty line; null for anything else."""
-    pairs = F.replace(F.replace(_plain_body(wkt), F.lit(", "), F.lit("],[")), F.lit(" "), F.lit(","))
+    pairs = F.replace(
+        F.replace(_plain_body(wkt), F.lit(", "), F.lit("],[")), F.lit(" "), F.lit(",")
+    )
     lines = _number_texts(wkt).cast("array<array<array<double>>>")
     kind = line_type(wkt)
     body = (
         F.when(wkt.rlike(_PLAIN), F.concat(F.lit("[["), pairs, F.lit("]]")))
         .when(wkt.rlike(_EMPTY), "[]")
-        .when(wkt.rlike(_READABLE), F.when(kind == "LineString", F.to_json(lines[0])).otherwise(F.to_json(lines)))
+        .when(
+            wkt.rlike(_READABLE),
+            F.when(kind == "LineString", F.to_json(lines[0])).otherwise(F.to_json(lines)),
+        )
     )
     return F.concat(F.lit('{"type":"'), kind, F.lit('","coordinates":'), body, F.lit("}"))
 
@@ -170,12 +181,17 @@ def _rounded_plain(line: Column) -> Column:
     """A decimal cast rounds ties up, so the ties that must go down are cut short first."""
     ties_cut = F.regexp_replace(line, rf"(\.\d{{{PUBLISHED_DECIMALS - 1}}}[02468])50*+(?!\d)", "$1")
     numbers = _plain_points(ties_cut).cast(f"array<array<decimal(18,{PUBLISHED_DECIMALS})>>")
-    points = F.transform(numbers.cast("array<array<string>>"), lambda point: F.array_join(point, " "))
+    points = F.transform(
+        numbers.cast("array<array<string>>"), lambda point: F.array_join(point, " ")
+    )
     return F.concat(F.lit("LINESTRING ("), F.array_join(points, ", "), F.lit(")"))
 
 
 def _rounded_number(number: Column) -> Column:
-    exact, large = (F.bround(number.try_cast(f"decimal(38,{scale})"), PUBLISHED_DECIMALS).cast("string") for scale in (28, 7))
+    exact, large = (
+        F.bround(number.try_cast(f"decimal(38,{scale})"), PUBLISHED_DECIMALS).cast("string")
+        for scale in (28, 7)
+    )
     return F.coalesce(exact, large, F.format_string("%.1f", number.cast("double")))
 
 

@@ -63,7 +63,7 @@ def _captured(text: Column, pattern: str, group: int) -> Column:
 
 
 def matches_glob(name: Column, glob: str) -> Column:
-    """Whether a name fits a glob of ``*`` and ``?``. Its fixed start is pushed into Parquet scans."""
+    """Whether a name fits a glob of ``*`` and ``?``. Its fixed start reaches Parquet scans."""
     start, *rest = re.split(r"[*?]", glob)
     if len(rest) == 1 and "*" in glob:
         long_enough = F.octet_length(name) >= len(glob.encode()) - 1

@@ -48,7 +48,10 @@ def junction_links(vertices: DataFrame, within: Sequence[str] = ()) -> DataFrame
         (F.min("block") < F.max("block")).alias("on_edge"),
     )
     shared = junctions.where(F.col("first_road") < F.col("last_road"))
-    of_road, of_junction = ("road", "block", "metres", "label"), ("junction", "first_road", "degree", "on_edge")
+    of_road, of_junction = (
+        ("road", "block", "metres", "label"),
+        ("junction", "first_road", "degree", "on_edge"),
+    )
     return vertices.join(shared, place).select(*of_road, *of_junction)
 
 

@@ -13,7 +13,9 @@ from tarline.runtime import materialize
 
 def _contract(edges: pa.Table) -> pa.Table:
     """Each road of one block with the least road that it reaches inside the block."""
-    roads, ends = np.unique([edges["road"].to_numpy(), edges["other"].to_numpy()], return_inverse=True)
+    roads, ends = np.unique(
+        [edges["road"].to_numpy(), edges["other"].to_numpy()], return_inverse=True
+    )
     a, b = ends.reshape(2, -1)
     root = np.arange(len(roads))
     while len(a):
@@ -22,7 +24,9 @@ def _contract(edges: pa.Table) -> pa.Table:
             root = above
         apart = root[a] != root[b]
         a, b = root[a[apart]], root[b[apart]]
-    return pa.table({"road": roads, "root": roads[root], "block": pa.repeat(edges["block"][0], len(roads))})
+    return pa.table(
+        {"road": roads, "root": roads[root], "block": pa.repeat(edges["block"][0], len(roads))}
+    )
 
 
 def connected_components(links: DataFrame, blocks: int, block_rows: int) -> DataFrame:
@@ -31,16 +35,26 @@ def connected_components(links: DataFrame, blocks: int, block_rows: int) -> Data
     Every block is contracted to its local roots. A road that has different roots in two blocks
     connects those roots, and these few connections are the next, much smaller graph.
     """
-    edges = links.select("road", F.col("first_road").alias("other"), "block").where(F.col("road") != F.col("other"))
+    edges = links.select("road", F.col("first_road").alias("other"), "block").where(
+        F.col("road") != F.col("other")
+    )
     levels = []
     while True:
-        roots = materialize(by_block(edges, blocks).applyInArrow(_contract, "road long, root long, block int"))
+        roots = materialize(
+            by_block(edges, blocks).applyInArrow(_contract, "road long, root long, block int")
+        )
         if blocks == 1:
             break
-        least = roots.groupBy("road").agg(F.min("root").alias("component"), F.max("root").alias("last"))
+        least = roots.groupBy("road").agg(
+            F.min("root").alias("component"), F.max("root").alias("last")
+        )
         levels.append(least.drop("last"))
-        torn = roots.join(least.where(F.col("component") < F.col("last")), "road").where(F.col("root") > F.col("component"))
-        edges = materialize(torn.select("root", "component", "block").toDF(*edges.columns).distinct())
+        torn = roots.join(least.where(F.col("component") < F.col("last")), "road").where(
+            F.col("root") > F.col("component")
+        )
+        edges = materialize(
+            torn.select("root", "component", "block").toDF(*edges.columns).distinct()
+        )
         blocks = count_blocks(edges.count(), block_rows)
         edges = in_blocks(edges, ["block", "road", "other"], blocks)
 

@@ -42,13 +42,19 @@ class _Routes:
         self.hops = np.full(len(nodes), np.iinfo(np.int32).max, np.int32)
         self.previous = np.full(len(nodes), -1)
 
-    def improve(self, at: np.ndarray, distance: np.ndarray, hops: np.ndarray, previous: np.ndarray) -> np.ndarray:
+    def improve(
+        self, at: np.ndarray, distance: np.ndarray, hops: np.ndarray, previous: np.ndarray
+    ) -> np.ndarray:
         """Keep those of the given routes that are better, and return where they lead."""
         known = self.distance[at]
         better = np.flatnonzero((distance < known) | (distance == known) & (hops < self.hops[at]))
         better = better[np.lexsort((previous[better], hops[better], distance[better]))]
         improved, first = np.unique(at[better], return_index=True)
-        for stored, offered in (self.distance, distance), (self.hops, hops), (self.previous, previous):
+        for stored, offered in (
+            (self.distance, distance),
+            (self.hops, hops),
+            (self.previous, previous),
+        ):
             stored[improved] = offered[better[first]]
         return improved
 
@@ -56,7 +62,9 @@ class _Routes:
         """The routes that exist, each led by the same block, search and kind of node."""
         kept = (self.previous >= 0) & among
         routes = [column[kept] for column in (self.nodes, self.distance, self.hops, self.previous)]
-        return pa.record_batch([*(np.full(kept.sum(), value) for value in constants), *routes], schema=_REACHED)
+        return pa.record_batch(
+            [*(np.full(kept.sum(), value) for value in constants), *routes], schema=_REACHED
+        )
 
 
 def _search_block(key: tuple, links: pa.Table, offers: pa.Table) -> pa.Table:
@@ -66,7 +74,10 @@ def _search_block(key: tuple, links: pa.Table, offers: pa.Table) -> pa.Table:
     of_road, at_junction = RowIndex(road, len(road_ids)), RowIndex(junction, len(junction_ids))
     lengths, on_edge = links["metres"].to_numpy(), links["on_edge"].to_numpy()[first_link]
     searches = offers["search"].to_numpy()
-    offered = [np.searchsorted(junction_ids, offers["junction"].to_numpy()), *(offers[name].to_numpy() for name in _ROUTE)]
+    offered = [
+        np.searchsorted(junction_ids, offers["junction"].to_numpy()),
+        *(offers[name].to_numpy() for name in _ROUTE),
+    ]
 
     block, batches = key[0].as_py(), []
     for search in np.unique(searches):
@@ -76,11 +87,21 @@ def _search_block(key: tuple, links: pa.Table, offers: pa.Table) -> pa.Table:
         while len(frontier):
             link = at_junction.rows(frontier)
             at = junction[link]
-            entered = roads.improve(road[link], junctions.distance[at] + metres[link], junctions.hops[at] + 1, junctions.previous[at])
+            entered = roads.improve(
+                road[link],
+                junctions.distance[at] + metres[link],
+                junctions.hops[at] + 1,
+                junctions.previous[at],
+            )
             link = of_road.rows(entered)
             via = road[link]
-            frontier = junctions.improve(junction[link], roads.distance[via], roads.hops[via], road_ids[via])
-        batches += [roads.rows((block, search, True)), junctions.rows((block, search, False), on_edge)]
+            frontier = junctions.improve(
+                junction[link], roads.distance[via], roads.hops[via], road_ids[via]
+            )
+        batches += [
+            roads.rows((block, search, True)),
+            junctions.rows((block, search, False), on_edge),
+        ]
     return pa.Table.from_batches(batches, _REACHED)
 
 
@@ -103,14 +124,22 @@ def shortest_routes(links: DataFrame, starts: DataFrame, blocks: int) -> DataFra
     searching, best, found = links, None, []
     for step in count():
         # Both sides stem from the links; renaming gives this side columns of its own.
-        paired = by_block(searching, blocks).cogroup(by_block(offers.select(_OFFER).toDF(*_OFFER), blocks))
+        paired = by_block(searching, blocks).cogroup(
+            by_block(offers.select(_OFFER).toDF(*_OFFER), blocks)
+        )
         reached = materialize(paired.applyInArrow(_search_block, from_arrow_schema(_REACHED)))
-        found.append(reached.where("is_road").select("search", F.col("node").alias("road"), "block", *_ROUTE))
+        found.append(
+            reached.where("is_road").select("search", F.col("node").alias("road"), "block", *_ROUTE)
+        )
         arrivals = reached.where(~F.col("is_road")).withColumn("step", F.lit(step))
         if step == 0 and (blocks == 1 or arrivals.isEmpty()):
             return found[0]
         known = arrivals if best is None else arrivals.unionByName(best)
-        best = materialize(first_per_group(known, ["search", "node"], ["distance", "hops", "step", "previous", "block"]))
+        best = materialize(
+            first_per_group(
+                known, ["search", "node"], ["distance", "hops", "step", "previous", "block"]
+            )
+        )
         improved = best.where((F.col("step") == step) & (F.col("hops") > 0))
         if improved.isEmpty():
             break

@@ -24,7 +24,9 @@ def _settle_block(terms: pa.Table, settle: Settle) -> pa.Table:
     source = pc.index_in(terms["source"], pa.array(ids)).fill_null(len(ids)).to_numpy()
     by_source = RowIndex(source, len(ids))
     is_fixed = terms["source"].is_null().to_numpy()
-    waiting = terms["terms"].to_numpy()[first_term] - np.bincount(node[is_fixed], minlength=len(ids))
+    waiting = (
+        terms["terms"].to_numpy()[first_term] - np.bincount(node[is_fixed], minlength=len(ids))
+    )
     values = np.bincount(node, terms["amount"].fill_null(0).to_numpy())
 
     ready = np.flatnonzero(waiting == 0)
@@ -37,7 +39,9 @@ def _settle_block(terms: pa.Table, settle: Settle) -> pa.Table:
     return pa.table({"node": ids[waiting == 0], "value": values[waiting == 0]})
 
 
-def settle_sums(terms: DataFrame, blocks: int, block_rows: int, settle: Settle = lambda nodes, sums: sums) -> DataFrame:
+def settle_sums(
+    terms: DataFrame, blocks: int, block_rows: int, settle: Settle = lambda nodes, sums: sums
+) -> DataFrame:
     """Each ``node`` with its ``value``: ``settle`` applied to the sum of its terms.
 
     A term is a row of ``block``, ``node`` and either a fixed ``amount`` or the ``source`` node
@@ -48,12 +52,16 @@ def settle_sums(terms: DataFrame, blocks: int, block_rows: int, settle: Settle =
     while True:
         counted = terms.join(terms.groupBy("node").agg(F.count("*").alias("terms")), "node")
         values = materialize(
-            by_block(counted, blocks).applyInArrow(lambda block: _settle_block(block, settle), "node long, value double")
+            by_block(counted, blocks)
+            .applyInArrow(lambda block: _settle_block(block, settle), "node long, value double")
         )
         settled.append(values)
-        filled = terms.join(values, "node", "left_anti").join(values.toDF("source", "value"), "source", "left")
+        filled = terms.join(values, "node", "left_anti").join(
+            values.toDF("source", "value"), "source", "left"
+        )
         terms = materialize(
-            filled.groupBy("node", F.when(F.col("value").isNull(), F.col("source")).alias("source")).agg(
+            filled.groupBy("node", F.when(F.col("value").isNull(), F.col("source")).alias("source"))
+            .agg(
                 F.sum(F.coalesce("value", "amount")).alias("amount"), F.min("block").alias("block")
             )
         )

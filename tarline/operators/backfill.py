@@ -38,13 +38,17 @@ def predicted_ways(elements: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def _as_map(codes: Mapping[str, str]) -> Column:
-    return F.create_map(*[F.lit(code) for pair in codes.items() for code in pair]).cast("map<string,string>")
+    return F.create_map(
+        *[F.lit(code) for pair in codes.items() for code in pair]
+    ).cast("map<string,string>")
 
 
 def in_countries(predictions: DataFrame, countries: Mapping[str, str]) -> DataFrame:
     """The predictions of the given alpha-2 codes, each with the ``output_country`` it maps to."""
     wanted = predictions.where(F.col("country").isin(list(countries)))
-    return wanted.withColumn("output_country", F.try_element_at(_as_map(countries), F.col("country")))
+    return wanted.withColumn(
+        "output_country", F.try_element_at(_as_map(countries), F.col("country"))
+    )
 
 
 def without_export(
@@ -63,8 +67,12 @@ def with_way_tags(predictions: DataFrame, elements: DataFrame) -> DataFrame:
     Only ways are looked up, under their plain ids, so relations and zero-padded ids find nothing.
     """
     osm_id = F.col("osm_id")
-    keyed = predictions.withColumn("way_id", F.when(osm_id == way_key(prediction_number(osm_id)), osm_id))
-    ways = element_tags(elements.where(osm_id.startswith("way/"))).withColumnRenamed("osm_id", "way_id")
+    keyed = predictions.withColumn(
+        "way_id", F.when(osm_id == way_key(prediction_number(osm_id)), osm_id)
+    )
+    ways = element_tags(
+        elements.where(osm_id.startswith("way/"))
+    ).withColumnRenamed("osm_id", "way_id")
     return left_join(keyed, ways, ["way_id"], selective=True).drop("way_id")
 
 
@@ -75,7 +83,9 @@ def backfill_roads(predictions: DataFrame, elements: DataFrame) -> DataFrame:
     map adds only the element type and the published tags.
     """
     tagged = with_way_tags(predictions, elements)
-    rows = tagged.select("output_country", *published_columns(), "osm_type", *PUBLISHED_TAGS, "geometry")
+    rows = tagged.select(
+        "output_country", *published_columns(), "osm_type", *PUBLISHED_TAGS, "geometry"
+    )
     renamed = rows.withColumnsRenamed(
         {
             "osm_tags_highway": "highway",

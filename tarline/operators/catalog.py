@@ -11,8 +11,12 @@ from tarline.functions.times import parse_catalog_time
 
 def flatten(catalog: DataFrame) -> DataFrame:
     """One row per resource, null entries included, with its 0-based ``resource_index``."""
-    entries = catalog.select("dataset_index", F.posexplode("resources").alias("resource_index", "entry"))
-    return entries.select("dataset_index", "resource_index", "entry.name", "entry.download_url", "entry.created")
+    entries = catalog.select(
+        "dataset_index", F.posexplode("resources").alias("resource_index", "entry")
+    )
+    return entries.select(
+        "dataset_index", "resource_index", "entry.name", "entry.download_url", "entry.created"
+    )
 
 
 def _is_blank(name: str) -> Column:
@@ -20,7 +24,7 @@ def _is_blank(name: str) -> Column:
 
 
 def resources(catalog: DataFrame, naming: Naming = DEFAULT_NAMING) -> DataFrame:
-    """Every resource with its ``country``, parsed time and ``status``: ok, or why it is unusable."""
+    """Every resource with ``country``, parsed time and ``status``: ok, or why it is unusable."""
     country = naming.resource_country(F.col("name"))
     created = parse_catalog_time(F.col("created"))
     status = (
@@ -68,10 +72,12 @@ def newest_resources(catalog: DataFrame, naming: Naming = DEFAULT_NAMING) -> Dat
         F.min(F.struct("dataset_index", "resource_index")).alias("first_seen"),
     )
     fields = ("dataset_index", "resource_index", "name", "download_url", "created")
-    return countries.select("country", *[f"newest.{name}" for name in fields], "resources_seen", "first_seen")
+    return countries.select(
+        "country", *[f"newest.{name}" for name in fields], "resources_seen", "first_seen"
+    )
 
 
 def first_countries(newest: DataFrame, count: int) -> DataFrame:
-    """The ``count`` countries that the catalog lists first, with their ``place``, for trial runs."""
+    """The ``count`` countries that the catalog lists first, with their ``place``."""
     first = newest.orderBy("first_seen").limit(count)
     return first.withColumn("place", F.row_number().over(Window.orderBy("first_seen")))

@@ -19,7 +19,11 @@ def prediction_changes(older: DataFrame, current: DataFrame) -> DataFrame:
         return roads.select("osm_id", F.struct("country", "pred_class", "length").alias(name))
 
     roads = side(older, "old").join(side(current, "new"), "osm_id", "full")
-    presence = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "dropped").otherwise("both")
+    presence = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "dropped")
+        .otherwise("both")
+    )
     newest = F.coalesce("new", "old")
     return roads.groupBy(
         newest["country"].alias("country"),
@@ -33,42 +37,38 @@ def prediction_history(predictions: DataFrame) -> DataFrame:
     """Each road's periods of one predicted class, as a slowly changing dimension.
 
     Rows of a road delivered at the same time are one delivery, unpaved if any of them says so.
-    Deliveries are first folded into runs within each day, so the window over a whole road holds
-    its runs, not its rows.
+    They are merged first, so a road's window holds no more rows than there were deliveries.
     """
     usable = predictions.where(F.col("osm_id").isNotNull() & is_classified(F.col("pred_class")))
-    deliveries = usable.groupBy("osm_id", F.col("delivered_at").alias("valid_from")).agg(
-        F.bool_or(F.col("pred_class") == UNPAVED).alias("unpaved"), F.lit(1).alias("deliveries")
-    )
-    daily = _fold_runs(deliveries.withColumn("day", F.col("valid_from").cast("date")), ["osm_id", "day"])
-    in_order = Window.partitionBy("osm_id").orderBy("valid_from")
-    return _fold_runs(daily, ["osm_id"]).select(
+    unpaved = F.bool_or(F.col("pred_class") == UNPAVED).alias("unpaved")
+    in_order = Window.partitionBy("osm_id").orderBy("delivered_at")
+    marks = {
+        "starts_period": ~F.col("unpaved").eqNullSafe(F.lag("unpaved").over(in_order)),
+        "number": F.row_number().over(in_order),
+        "past_last": F.count("*").over(Window.partitionBy("osm_id")) + 1,
+    }
+    deliveries = usable.groupBy("osm_id", "delivered_at").agg(unpaved).withColumns(marks)
+    next_start = F.coalesce(F.lead("number").over(in_order), "past_last")
+    return deliveries.where("starts_period").select(
         "osm_id",
         F.row_number().over(in_order).alias("version"),
         F.when(F.col("unpaved"), UNPAVED).otherwise(PAVED).alias("pred_class"),
-        "valid_from",
-        F.lead("valid_from").over(in_order).alias("valid_to"),
-        "deliveries",
-    )
-
-
-def _fold_runs(periods: DataFrame, keys: list[str]) -> DataFrame:
-    in_order = Window.partitionBy(*keys).orderBy("valid_from")
-    marked = periods.withColumn("starts", ~F.col("unpaved").eqNullSafe(F.lag("unpaved").over(in_order)))
-    runs = marked.withColumn("run", F.count_if("starts").over(in_order))
-    return runs.groupBy(*keys, "run", "unpaved").agg(
-        F.min("valid_from").alias("valid_from"), F.sum("deliveries").alias("deliveries")
+        F.col("delivered_at").alias("valid_from"),
+        F.lead("delivered_at").over(in_order).alias("valid_to"),
+        (next_start - F.col("number")).alias("deliveries"),
     )
 
 
 def release_diff(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Roads per country by their label in two releases: paved, unpaved, conflict, none or absent."""
+    """Roads per country by old and new label: paved, unpaved, conflict, none or absent."""
 
     def side(rows: DataFrame, is_new: bool) -> DataFrame:
         return rows.select("country", "osm_id", LABEL, F.lit(is_new).alias("is_new"))
 
     def label(on_side: Column) -> Column:
-        paved, unpaved = (F.bool_or(on_side & F.col(LABEL).eqNullSafe(value)) for value in (PAVED, UNPAVED))
+        paved, unpaved = (
+            F.bool_or(on_side & F.col(LABEL).eqNullSafe(value)) for value in (PAVED, UNPAVED)
+        )
         return (
             F.when(paved & unpaved, "conflict")
             .when(paved, PAVED)

@@ -30,21 +30,36 @@ def merge_coverage(
     code = F.col("country_iso_a3")
     spellings = F.array_append(F.coalesce(country_tokens(code), F.array()), code)
     # Every delivered value stands for itself and for each single code that it holds.
-    predicted = raw_codes(predictions).select(code.alias("raw"), F.explode(spellings).alias("value")).select(
-        "value",
-        F.col("value").eqNullSafe(F.col("raw")).alias("is_raw"),
-        F.col("value").rlike(r"\A[A-Z]+\z").alias("is_single"),
+    predicted = (
+        raw_codes(predictions)
+        .select(code.alias("raw"), F.explode(spellings).alias("value"))
+        .select(
+            "value",
+            F.col("value").eqNullSafe(F.col("raw")).alias("is_raw"),
+            F.col("value").rlike(r"\A[A-Z]+\z").alias("is_single"),
+        )
+    )
+    exported = export_countries.select(
+        F.col("export_country").alias("value"), F.lit(True).alias("is_exported")
+    )
+    is_raw, is_single, is_exported = (
+        F.count_if(flag) > 0 for flag in ("is_raw", "is_single", "is_exported")
     )
-    exported = export_countries.select(F.col("export_country").alias("value"), F.lit(True).alias("is_exported"))
-    is_raw, is_single, is_exported = (F.count_if(flag) > 0 for flag in ("is_raw", "is_single", "is_exported"))
     in_both = is_exported & is_single
     memberships = F.array(
         F.when(in_both, "in_both"),
         F.when(is_exported & ~in_both, "export_only"),
         F.when((is_single if normalize else is_raw) & ~in_both, "prediction_only"),
     )
-    values = predicted.unionByName(exported, allowMissingColumns=True).groupBy("value").agg(memberships.alias("lists"))
-    return values.select(F.explode(F.array_compact("lists")).alias("list_name"), F.col("value").alias("country_iso_a3"))
+    values = (
+        predicted.unionByName(exported, allowMissingColumns=True)
+        .groupBy("value")
+        .agg(memberships.alias("lists"))
+    )
+    return values.select(
+        F.explode(F.array_compact("lists")).alias("list_name"),
+        F.col("value").alias("country_iso_a3"),
+    )
 
 
 def _depth() -> Column:
@@ -95,7 +110,9 @@ def audit_coverage(stats: DataFrame, entries: DataFrame, country_codes: DataFram
     return listed.distinct().union(unknown.select(F.lit("without_alpha3"), F.lower("code")))
 
 
-def reconcile_folders(entries: DataFrame, predictions: DataFrame, country_codes: DataFrame) -> DataFrame:
+def reconcile_folders(
+    entries: DataFrame, predictions: DataFrame, country_codes: DataFrame
+) -> DataFrame:
     """Per upper-case ``code``: its folders, the files directly in them, and its prediction rows."""
     files = entries.where(~F.col("is_dir") & (_depth() == 3))
     parent = F.substring_index("entry_path", "/", 2).alias("entry_path")
@@ -108,4 +125,6 @@ def reconcile_folders(entries: DataFrame, predictions: DataFrame, country_codes:
         total("files").alias("files"),
         total("rows").alias("prediction_rows"),
     )
-    return with_alpha3(counts, country_codes).select("code", "alpha3", "folders", "files", "prediction_rows")
+    return with_alpha3(counts, country_codes).select(
+        "code", "alpha3", "folders", "files", "prediction_rows"
+    )

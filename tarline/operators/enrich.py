@@ -75,7 +75,9 @@ def settle_surfaces(
     rows = pairs.join(flagged, "export_country", "left").join(classes, "surface", "left")
 
     has_predictions = F.col("_has_predictions").isNotNull()
-    map_class = F.coalesce(predicted("osm_surface_class"), F.when(has_predictions, F.col("_tag_class")))
+    map_class = F.coalesce(
+        predicted("osm_surface_class"), F.when(has_predictions, F.col("_tag_class"))
+    )
     model_class = predicted("pred_class")
     matched_id = F.when(has_predictions, predicted("osm_id")).otherwise(F.col("osm_number"))
     settled = {
@@ -92,7 +94,10 @@ def settle_surfaces(
     }
     return rows.select(
         *[name for name in _LOADING_COLUMNS if name in pairs.columns],
-        *[(settled[name] if name in settled else predicted(name)).alias(name) for name in CORE_COLUMNS],
+        *[
+            (settled[name] if name in settled else predicted(name)).alias(name)
+            for name in CORE_COLUMNS
+        ],
         *[quoted(name).alias(published) for name, published in extra_columns(pairs).items()],
         *[name for name in pairs.columns if name == "geometry"],
     )

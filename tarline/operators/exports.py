@@ -17,7 +17,11 @@ def file_countries(files: DataFrame, naming: Naming = DEFAULT_NAMING) -> DataFra
 
 def chosen_files(files: DataFrame, naming: Naming = DEFAULT_NAMING) -> DataFrame:
     """Each ``export_country`` with its first ``file_name``, so that listing order never matters."""
-    return file_countries(files, naming).groupBy("export_country").agg(F.min("file_name").alias("file_name"))
+    return (
+        file_countries(files, naming)
+        .groupBy("export_country")
+        .agg(F.min("file_name").alias("file_name"))
+    )
 
 
 def chosen_roads(exports: DataFrame, naming: Naming = DEFAULT_NAMING) -> DataFrame:
@@ -39,4 +43,6 @@ def manifest(files: DataFrame, naming: Naming = DEFAULT_NAMING) -> DataFrame:
         .otherwise("superseded")
     )
     others = [column for column in files.columns if column != "file_name"]
-    return described.select("file_name", "format", "export_country", status.alias("status"), *others)
+    return described.select(
+        "file_name", "format", "export_country", status.alias("status"), *others
+    )

@@ -31,7 +31,11 @@ TOWN_SHARES = ("paved_share", "mapped_share", "seen_share")
 
 def _role() -> Column:
     held_out = F.col("osm_id").endswith("0") | F.col("osm_id").endswith("5")
-    return F.when(~is_classified(F.col("osm_surface_class")), "unlabelled").when(held_out, "test").otherwise("train")
+    return (
+        F.when(~is_classified(F.col("osm_surface_class")), "unlabelled")
+        .when(held_out, "test")
+        .otherwise("train")
+    )
 
 
 def _category(*values: Column | str) -> Column:
@@ -44,7 +48,9 @@ def _log_ratio(value: Column, typical: float) -> Column:
     return F.when(is_finite(value) & (value > 0), F.log(value / typical)).otherwise(0.0)
 
 
-def _with_probability(roads: DataFrame, kept: list[str], target: Column, features: Mapping[str, Column]) -> DataFrame:
+def _with_probability(
+    roads: DataFrame, kept: list[str], target: Column, features: Mapping[str, Column]
+) -> DataFrame:
     """``kept``, ``role`` and the probability ``p`` of ``target``, learned from the train roads."""
     role = _role()
     examples = materialize(
@@ -60,7 +66,9 @@ def _with_probability(roads: DataFrame, kept: list[str], target: Column, feature
     if mean in (None, 0.0, 1.0):
         return examples.select(*kept, "role", F.lit(0.5 if mean is None else mean).alias("p"))
 
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
+    )
     # A fixed prior on unscaled weights: it shrinks rare categories and fades as roads are added.
     regression = LogisticRegression(regParam=2 / count, standardization=False, maxIter=30, tol=1e-4)
     scored = regression.fit(hasher.transform(train)).transform(hasher.transform(examples))
@@ -69,9 +77,15 @@ def _with_probability(roads: DataFrame, kept: list[str], target: Column, feature
 
 def classify_surfaces(predictions: DataFrame, elements: DataFrame) -> DataFrame:
     """Each road's probability ``p_paved``, from its place, type, length and other map tags."""
-    roads = latest(predictions, ["osm_id", "country", "urban", "osm_tags_highway", "osm_surface_class", "length"])
+    roads = latest(
+        predictions,
+        ["osm_id", "country", "urban", "osm_tags_highway", "osm_surface_class", "length"],
+    )
     tags = elements.groupBy("osm_id").agg(
-        *[F.min(F.try_element_at("tags", F.lit(tag))).alias(tag) for tag in dict.fromkeys(VALUE_TAGS + PRESENCE_TAGS)]
+        *[
+            F.min(F.try_element_at("tags", F.lit(tag))).alias(tag)
+            for tag in dict.fromkeys(VALUE_TAGS + PRESENCE_TAGS)
+        ]
     )
     features = {
         "in_country": _category("country"),
@@ -81,7 +95,12 @@ def classify_surfaces(predictions: DataFrame, elements: DataFrame) -> DataFrame:
         **{f"tag_{tag}": _category(tag) for tag in VALUE_TAGS if tag != "highway"},
         **{f"has_{tag}": F.col(tag).isNotNull().cast("double") for tag in PRESENCE_TAGS},
     }
-    scored = _with_probability(roads.join(tags, "osm_id", "left"), ["osm_id"], F.col("osm_surface_class") == PAVED, features)
+    scored = _with_probability(
+        roads.join(tags, "osm_id", "left"),
+        ["osm_id"],
+        F.col("osm_surface_class") == PAVED,
+        features,
+    )
     guess = F.when(F.col("p") >= 0.5, PAVED).otherwise(UNPAVED)
     return scored.select("osm_id", "role", F.col("p").alias("p_paved"), guess.alias("guess"))
 
@@ -105,17 +124,26 @@ def prediction_reliability(predictions: DataFrame) -> DataFrame:
         "seen_share": F.when(seen_share.between(0, 1), seen_share - 0.5).otherwise(0.0),
     }
     agrees = F.col("pred_class") == F.col("osm_surface_class")
-    return _with_probability(roads, ["osm_id", "pred_class"], agrees, features).withColumnRenamed("p", "p_agree")
+    return _with_probability(
+        roads, ["osm_id", "pred_class"], agrees, features
+    ).withColumnRenamed("p", "p_agree")
 
 
 def cluster_towns(predictions: DataFrame, clusters: int = 5) -> DataFrame:
     """Group towns, with k-means, by the shares of their roads that are paved, tagged and imaged."""
-    tests = (model_first_label() == PAVED, F.col("osm_tags_surface").isNotNull(), F.col("pred_class").isNotNull())
+    tests = (
+        model_first_label() == PAVED,
+        F.col("osm_tags_surface").isNotNull(),
+        F.col("pred_class").isNotNull(),
+    )
     roads = town_roads(predictions, ["osm_tags_surface", "osm_surface_class", "pred_class"])
     towns = materialize(
         roads.groupBy("country", "urban_area").agg(
             F.count("*").alias("roads"),
-            *[(F.count_if(test) / F.count("*")).alias(name) for name, test in zip(TOWN_SHARES, tests)],
+            *[
+                (F.count_if(test) / F.count("*")).alias(name)
+                for name, test in zip(TOWN_SHARES, tests)
+            ],
         )
     )
     if len(towns.select(*TOWN_SHARES).distinct().take(2)) < 2:

@@ -42,7 +42,9 @@ def _with_ends(lines: DataFrame) -> DataFrame:
     wkt = F.col("geometry")
     ends = F.sort_array(F.array(geometry.first_vertex(wkt), geometry.last_vertex(wkt)))
     corners = {name: F.col("ends")[index // 2][name[0]] for index, name in enumerate(_ENDS)}
-    return lines.withColumn("ends", unless_null(F.when(geometry.is_readable_line(wkt), ends))).withColumns(corners)
+    return lines.withColumn(
+        "ends", unless_null(F.when(geometry.is_readable_line(wkt), ends))
+    ).withColumns(corners)
 
 
 def match_by_endpoints(roads: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -58,8 +60,16 @@ def match_by_endpoints(roads: DataFrame, predictions: DataFrame) -> DataFrame:
     fits = per_id.groupBy(place).agg(
         F.count("*").alias("candidates"), F.min(F.struct("osm_id", "pred_class")).alias("first")
     )
-    return _with_ends(spread(unmatched_roads(roads, predictions))).join(fits, place).select(
-        "feature_id", "export_country", "candidates", F.col("first.osm_id").alias("matched_osm_id"), "first.pred_class"
+    return (
+        _with_ends(spread(unmatched_roads(roads, predictions)))
+        .join(fits, place)
+        .select(
+            "feature_id",
+            "export_country",
+            "candidates",
+            F.col("first.osm_id").alias("matched_osm_id"),
+            "first.pred_class",
+        )
     )
 
 
@@ -74,7 +84,7 @@ class ShapeTolerance:
 
 
 def _stretches(lines: DataFrame, stretch_m: float) -> DataFrame:
-    """Cut lines into straight stretches: midpoint, unit direction, ``metres`` and local ``scale``."""
+    """Cut lines into straight stretches: midpoint, unit direction, ``metres`` and ``scale``."""
     wkt = F.col("geometry")
     cut = globe.segments(geometry.coordinates(wkt))
     kept = [name for name in lines.columns if name != "geometry"]
@@ -87,35 +97,45 @@ def _stretches(lines: DataFrame, stretch_m: float) -> DataFrame:
     def northing(y: Column) -> Column:
         return globe.EARTH_RADIUS_M * F.asinh(F.tan(F.radians(y)))
 
-    segments = lines.select(*kept, F.posexplode(cut).alias("segment", "ends")).where(drawable).select(
-        *kept,
-        "segment",
-        (x1 * globe.METRES_PER_DEGREE).alias("x"),
-        northing(y1).alias("y"),
-        ((x2 - x1) * globe.METRES_PER_DEGREE).alias("dx"),
-        (northing(y2) - northing(y1)).alias("dy"),
-        F.cos(F.radians((y1 + y2) / 2)).alias("scale"),
+    segments = (
+        lines.select(*kept, F.posexplode(cut).alias("segment", "ends"))
+        .where(drawable)
+        .select(
+            *kept,
+            "segment",
+            (x1 * globe.METRES_PER_DEGREE).alias("x"),
+            northing(y1).alias("y"),
+            ((x2 - x1) * globe.METRES_PER_DEGREE).alias("dx"),
+            (northing(y2) - northing(y1)).alias("dy"),
+            F.cos(F.radians((y1 + y2) / 2)).alias("scale"),
+        )
     )
     span = F.sqrt(F.col("dx") ** 2 + F.col("dy") ** 2)
     count = F.ceil(span * F.col("scale") / stretch_m).cast("int")
     along = (F.col("step") - 0.5) / count
-    return segments.where(span > 0).withColumn("step", F.explode(F.sequence(F.lit(1), count))).select(
-        *kept,
-        "segment",
-        "step",
-        "scale",
-        (F.col("x") + along * F.col("dx")).alias("x"),
-        (F.col("y") + along * F.col("dy")).alias("y"),
-        (F.col("dx") / span).alias("ux"),
-        (F.col("dy") / span).alias("uy"),
-        (span * F.col("scale") / count).alias("metres"),
+    return (
+        segments.where(span > 0)
+        .withColumn("step", F.explode(F.sequence(F.lit(1), count)))
+        .select(
+            *kept,
+            "segment",
+            "step",
+            "scale",
+            (F.col("x") + along * F.col("dx")).alias("x"),
+            (F.col("y") + along * F.col("dy")).alias("y"),
+            (F.col("dx") / span).alias("ux"),
+            (F.col("dy") / span).alias("uy"),
+            (span * F.col("scale") / count).alias("metres"),
+        )
     )
 
 
 def _in_cells_around(stretches: DataFrame, reach_m: float) -> DataFrame:
     reach = reach_m / F.col("scale")
     for axis in "xy":
-        cells = F.sequence(F.floor((F.col(axis) - reach) / _CELL), F.floor((F.col(axis) + reach) / _CELL))
+        cells = F.sequence(
+            F.floor((F.col(axis) - reach) / _CELL), F.floor((F.col(axis) + reach) / _CELL)
+        )
         stretches = stretches.withColumn(f"cell_{axis}", F.explode(cells))
     return stretches
 
@@ -128,15 +148,30 @@ def _prediction_raster(predictions: DataFrame, cells: DataFrame, stretch_m: floa
     pixel = {
         "pixel_x": F.floor(F.col("x") / _PIXEL),
         "pixel_y": F.floor(F.col("y") / _PIXEL),
-        "direction": F.pmod(F.floor(F.atan2("uy", "ux") / math.pi * _PIXEL_DIRECTIONS), F.lit(_PIXEL_DIRECTIONS)),
+        "direction": F.pmod(
+            F.floor(F.atan2("uy", "ux") / math.pi * _PIXEL_DIRECTIONS), F.lit(_PIXEL_DIRECTIONS)
+        ),
     }
     nearby = semi_join(stretches, cells).withColumns(pixel)
-    latest_first = [F.desc("delivered_at"), "osm_id", F.desc("pred_class"), "x", "y", "metres", "ux", "uy"]
+    latest_first = [
+        F.desc("delivered_at"),
+        "osm_id",
+        F.desc("pred_class"),
+        "x",
+        "y",
+        "metres",
+        "ux",
+        "uy",
+    ]
     drawn = first_per_group(nearby, [*_CELL_KEY, *pixel], latest_first)
-    return drawn.select(*_CELL_KEY, F.struct("osm_id", "pred_class", "x", "y", "ux", "uy", "metres").alias("other"))
+    return drawn.select(
+        *_CELL_KEY, F.struct("osm_id", "pred_class", "x", "y", "ux", "uy", "metres").alias("other")
+    )
 
 
-def conflate_by_shape(roads: DataFrame, predictions: DataFrame, tolerance: ShapeTolerance = ShapeTolerance()) -> DataFrame:
+def conflate_by_shape(
+    roads: DataFrame, predictions: DataFrame, tolerance: ShapeTolerance = ShapeTolerance()
+) -> DataFrame:
     """Carry predictions over to unmatched roads that run along predicted lines.
 
     Roads are cut into short stretches, and each stretch takes the nearest predicted stretch that
@@ -147,29 +182,53 @@ def conflate_by_shape(roads: DataFrame, predictions: DataFrame, tolerance: Shape
     One row per road that is covered enough: ``matched_osm_id`` covers the most of it,
     ``predictions`` counts all that take part, and ``pred_class`` is the class that covers more.
     """
-    own = spread(unmatched_roads(roads, predictions).select("export_country", "feature_id", "geometry"))
+    own = spread(
+        unmatched_roads(roads, predictions).select("export_country", "feature_id", "geometry")
+    )
     stretches = materialize(_stretches(own, tolerance.stretch_m))
     probes = _in_cells_around(stretches, tolerance.offset_m + tolerance.stretch_m / 2)
-    raster = _prediction_raster(predictions, materialize(probes.select(_CELL_KEY).distinct()), tolerance.stretch_m)
+    raster = _prediction_raster(
+        predictions, materialize(probes.select(_CELL_KEY).distinct()), tolerance.stretch_m
+    )
 
     other = F.col("other")
     east, north = ((F.col(axis) - other[axis]) * F.col("scale") for axis in "xy")
     across = east * other.uy - north * other.ux
-    beyond_end = F.greatest(F.abs(east * other.ux + north * other.uy) - other.metres / 2, F.lit(0.0))
-    parallel = F.abs(F.col("ux") * other.ux + F.col("uy") * other.uy) >= math.cos(math.radians(tolerance.angle_degrees))
+    beyond_end = F.greatest(
+        F.abs(east * other.ux + north * other.uy) - other.metres / 2, F.lit(0.0)
+    )
+    parallel = (
+        F.abs(F.col("ux") * other.ux + F.col("uy") * other.uy)
+        >= math.cos(math.radians(tolerance.angle_degrees))
+    )
     close = (
         probes.join(raster.hint("merge"), _CELL_KEY)
         .withColumn("offset", F.sqrt(across**2 + beyond_end**2))
         .where(parallel & (F.col("offset") <= tolerance.offset_m))
-        .select("feature_id", "segment", "step", "metres", "offset", "other.osm_id", "other.pred_class")
+        .select(
+            "feature_id", "segment", "step", "metres", "offset", "other.osm_id", "other.pred_class"
+        )
+    )
+    nearest = first_per_group(
+        close, ["feature_id", "segment", "step"], ["offset", "osm_id", "pred_class"]
     )
-    nearest = first_per_group(close, ["feature_id", "segment", "step"], ["offset", "osm_id", "pred_class"])
     lengths = stretches.groupBy("feature_id", "export_country").agg(F.sum("metres").alias("road_m"))
     return (
         lengths.join(_tally_cover(nearest), "feature_id")
-        .withColumn("covered_share", F.least(F.round(F.col("covered_m") / F.col("road_m"), 6), F.lit(1.0)))
+        .withColumn(
+            "covered_share", F.least(F.round(F.col("covered_m") / F.col("road_m"), 6), F.lit(1.0))
+        )
         .where(F.col("covered_share") >= tolerance.covered_share)
-        .select("feature_id", "export_country", "matched_osm_id", "predictions", "pred_class", "road_m", "covered_share", "mean_offset_m")
+        .select(
+            "feature_id",
+            "export_country",
+            "matched_osm_id",
+            "predictions",
+            "pred_class",
+            "road_m",
+            "covered_share",
+            "mean_offset_m",
+        )
     )
 
 
@@ -179,13 +238,18 @@ def _tally_cover(nearest: DataFrame) -> DataFrame:
     per_prediction = nearest.groupBy("feature_id", "osm_id").agg(
         F.sum("metres").alias("metres"),
         F.sum(millimetres).alias("millimetres"),
-        F.sum(F.when(F.col("pred_class") == PAVED, millimetres).when(F.col("pred_class") == UNPAVED, -millimetres)).alias("paved_lead"),
+        F.sum(
+            F.when(F.col("pred_class") == PAVED, millimetres)
+            .when(F.col("pred_class") == UNPAVED, -millimetres)
+        ).alias("paved_lead"),
         F.sum(F.col("offset") * F.col("metres")).alias("area"),
     )
     return per_prediction.groupBy("feature_id").agg(
         F.min(F.struct(-F.col("millimetres"), "osm_id"))["osm_id"].alias("matched_osm_id"),
         F.count("*").alias("predictions"),
-        F.when(F.sum("paved_lead") > 0, PAVED).when(F.sum("paved_lead") <= 0, UNPAVED).alias("pred_class"),
+        F.when(F.sum("paved_lead") > 0, PAVED)
+        .when(F.sum("paved_lead") <= 0, UNPAVED)
+        .alias("pred_class"),
         F.sum("metres").alias("covered_m"),
         (F.sum("area") / F.sum("metres")).alias("mean_offset_m"),
     )

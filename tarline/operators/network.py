@@ -38,9 +38,14 @@ class RoadNetwork:
     def from_predictions(cls, predictions: DataFrame, block_rows: int = BLOCK_ROWS) -> RoadNetwork:
         """Each road's latest row, if it is a readable line. An unusable length counts as 0."""
         wkt, length = F.col("geometry"), F.col("length")
-        rows = latest(predictions, ["osm_id", "country", "osm_surface_class", "pred_class", "length", "geometry"])
+        rows = latest(
+            predictions,
+            ["osm_id", "country", "osm_surface_class", "pred_class", "length", "geometry"],
+        )
         blocks, start = count_blocks(predictions.count(), block_rows), F.col("start")
-        lines = rows.where(geometry.is_readable_line(wkt)).withColumn("start", geometry.first_vertex(wkt))
+        lines = rows.where(geometry.is_readable_line(wkt)).withColumn(
+            "start", geometry.first_vertex(wkt)
+        )
         roads = in_blocks(lines, [globe.z_order(start.x, start.y), "osm_id"], blocks).select(
             F.monotonically_increasing_id().alias("road"),
             "block",
@@ -58,12 +63,16 @@ class RoadNetwork:
     @property
     def roads(self) -> DataFrame:
         """One row per ``road``, with its ``osm_id``, ``country``, ``metres`` and ``label``."""
-        return self.vertices.where(F.col("position") == 0).select("road", "osm_id", "country", "metres", "label")
+        return self.vertices.where(F.col("position") == 0).select(
+            "road", "osm_id", "country", "metres", "label"
+        )
 
     def with_components(self, roads: DataFrame, links: DataFrame) -> DataFrame:
         """Add the ``component`` that these links put each road in; a lone road is its own."""
         labels = connected_components(links, self.blocks, self.block_rows)
-        return roads.join(labels, "road", "left").withColumn("component", F.coalesce("component", "road"))
+        return roads.join(labels, "road", "left").withColumn(
+            "component", F.coalesce("component", "road")
+        )
 
 
 def _is(label: str) -> Column:
@@ -74,16 +83,24 @@ def road_components(network: RoadNetwork) -> DataFrame:
     """Each road with its component's first id, number of roads and kilometres."""
     roads = network.with_components(network.roads, junction_links(network.vertices))
     sizes = roads.groupBy("component").agg(
-        F.min("osm_id").alias("first_id"), F.count("*").alias("component_roads"), km("metres").alias("component_km")
+        F.min("osm_id").alias("first_id"),
+        F.count("*").alias("component_roads"),
+        km("metres").alias("component_km"),
+    )
+    return roads.join(sizes, "component").select(
+        "osm_id", F.col("first_id").alias("component"), "component_roads", "component_km"
     )
-    return roads.join(sizes, "component").select("osm_id", F.col("first_id").alias("component"), "component_roads", "component_km")
 
 
 def paved_connectivity(network: RoadNetwork) -> DataFrame:
     """Per country, the islands that its paved roads fall into, and the share of the largest."""
     kept = _is(PAVED) & F.col("country").isNotNull()
-    roads = network.with_components(network.roads.where(kept), junction_links(network.vertices.where(kept), ["country"]))
-    islands = roads.groupBy("country", "component").agg(F.count("*").alias("roads"), F.sum("metres").alias("metres"))
+    roads = network.with_components(
+        network.roads.where(kept), junction_links(network.vertices.where(kept), ["country"])
+    )
+    islands = roads.groupBy("country", "component").agg(
+        F.count("*").alias("roads"), F.sum("metres").alias("metres")
+    )
     return islands.groupBy("country").agg(
         F.sum("roads").alias("paved_roads"),
         F.count("*").alias("islands"),
@@ -100,9 +117,18 @@ def paving_candidates(network: RoadNetwork) -> DataFrame:
     paved = network.with_components(network.roads.where(_is(PAVED)), junction_links(paved_vertices))
     islands = paved.groupBy("component").agg(F.sum("metres").alias("island_m"))
     # All paved roads at a point are in one island, so any of them stands for it.
-    shores = paved_vertices.groupBy("x", "y").agg(F.min("road").alias("road")).join(paved.select("road", "component"), "road")
+    shores = (
+        paved_vertices.groupBy("x", "y")
+        .agg(F.min("road").alias("road"))
+        .join(paved.select("road", "component"), "road")
+    )
     candidate = ["osm_id", "country", "metres"]
-    touched = network.vertices.where(_is(UNPAVED)).join(shores, ["x", "y"]).select(*candidate, "component").distinct()
+    touched = (
+        network.vertices.where(_is(UNPAVED))
+        .join(shores, ["x", "y"])
+        .select(*candidate, "component")
+        .distinct()
+    )
     gains = touched.join(islands, "component").groupBy(candidate).agg(
         F.count("*").alias("islands"),
         km("island_m").alias("joined_km"),
@@ -116,8 +142,13 @@ def distance_to_paved(network: RoadNetwork) -> DataFrame:
     links = materialize(junction_links(network.vertices))
     starts = links.where(_is(PAVED)).withColumn("search", F.explode(F.lit([0, FEWEST_HOPS])))
     by_hops = F.col("search") == FEWEST_HOPS
-    routes = shortest_routes(links.where(~_is(PAVED)), starts, network.blocks).groupBy("road").agg(
-        F.min(F.when(~by_hops, F.col("distance"))).alias("distance"), F.min(F.when(by_hops, F.col("hops"))).alias("hops")
+    routes = (
+        shortest_routes(links.where(~_is(PAVED)), starts, network.blocks)
+        .groupBy("road")
+        .agg(
+            F.min(F.when(~by_hops, F.col("distance"))).alias("distance"),
+            F.min(F.when(by_hops, F.col("hops"))).alias("hops"),
+        )
     )
     return network.roads.join(routes, "road", "left").select(
         "osm_id",
@@ -127,7 +158,7 @@ def distance_to_paved(network: RoadNetwork) -> DataFrame:
 
 
 def propagate_surface(network: RoadNetwork, busy_degree: int = BUSY_DEGREE) -> DataFrame:
-    """Spread labels outwards in waves: a road takes the majority of its neighbours labelled earlier.
+    """Spread labels in waves: a road takes the majority of its neighbours labelled earlier.
 
     Each neighbour votes once and a tie gives unpaved. A road's wave is its number of hops from a
     labelled road, so all waves are found first and the votes are then counted in one go.
@@ -138,10 +169,18 @@ def propagate_surface(network: RoadNetwork, busy_degree: int = BUSY_DEGREE) -> D
     hops = shortest_routes(links.where(~labelled), starts, network.blocks).select("road", "hops")
     wave = F.when(labelled, 0).otherwise(F.col("hops"))
 
-    reached = links.join(hops, "road", "left").withColumn("wave", wave).where(F.col("wave").isNotNull())
+    reached = (
+        links.join(hops, "road", "left").withColumn("wave", wave).where(F.col("wave").isNotNull())
+    )
     ballots = materialize(_ballots(reached.withColumn("is_busy", F.col("degree") > busy_degree)))
-    verdicts = settle_sums(ballots, network.blocks, network.block_rows, _majority).toDF("road", "vote")
-    label = F.when(labelled, F.col("label")).when(F.col("vote") > 0, PAVED).when(F.col("vote") < 0, UNPAVED)
+    verdicts = settle_sums(
+        ballots, network.blocks, network.block_rows, _majority
+    ).toDF("road", "vote")
+    label = (
+        F.when(labelled, F.col("label"))
+        .when(F.col("vote") > 0, PAVED)
+        .when(F.col("vote") < 0, UNPAVED)
+    )
     roads = network.roads.join(hops, "road", "left").join(verdicts, "road", "left")
     return roads.select("osm_id", label.alias("surface_label"), wave.alias("filled_in_round"))
 
@@ -157,7 +196,11 @@ def _ballots(links: DataFrame) -> DataFrame:
     Roads of one wave with the same busy junctions form a bloc. A road hears every bloc that shares
     a busy junction with it once, and hears the rest of its neighbours one by one.
     """
-    hubs = links.where("is_busy").groupBy("road", "wave").agg(F.sort_array(F.collect_set("junction")).alias("hubs"))
+    hubs = (
+        links.where("is_busy")
+        .groupBy("road", "wave")
+        .agg(F.sort_array(F.collect_set("junction")).alias("hubs"))
+    )
     bloc_ids = hubs.groupBy("wave", "hubs").agg((-1 - F.min("road")).alias("bloc"))
     memberships = hubs.join(bloc_ids, ["wave", "hubs"]).drop("wave")
     vote = {
@@ -167,17 +210,28 @@ def _ballots(links: DataFrame) -> DataFrame:
     seats = materialize(links.join(memberships, "road", "left").withColumns(vote))
     meeting = ["junction", "wave"]
     listeners = seats.where(F.col("wave") > 0).select(
-        "junction", (F.col("wave") - 1).alias("wave"), "block", F.col("road").alias("node"), F.col("hubs").alias("own_hubs")
+        "junction",
+        (F.col("wave") - 1).alias("wave"),
+        "block",
+        F.col("road").alias("node"),
+        F.col("hubs").alias("own_hubs"),
     )
     voters = seats.where(~F.col("is_busy")).select(*meeting, "road", "hubs", *vote)
     heard_in_bloc = F.arrays_overlap("own_hubs", "hubs").eqNullSafe(True)
-    singly = listeners.join(voters, meeting).where(~heard_in_bloc).select("block", "node", "road", *vote)
+    singly = (
+        listeners.join(voters, meeting).where(~heard_in_bloc).select("block", "node", "road", *vote)
+    )
 
     at_hubs = seats.where("is_busy")
     into_blocs = at_hubs.select("block", F.col("bloc").alias("node"), "road", *vote)
     blocs = at_hubs.select(*meeting, F.col("bloc").alias("source")).distinct()
     from_blocs = listeners.join(blocs, meeting).select("block", "node", "source")
-    return singly.union(into_blocs).unionByName(from_blocs, allowMissingColumns=True).distinct().drop("road")
+    return (
+        singly.union(into_blocs)
+        .unionByName(from_blocs, allowMissingColumns=True)
+        .distinct()
+        .drop("road")
+    )
 
 
 def critical_unpaved_links(network: RoadNetwork, samples: int = 16) -> DataFrame:
@@ -188,7 +242,9 @@ def critical_unpaved_links(network: RoadNetwork, samples: int = 16) -> DataFrame
     """
     links = materialize(junction_links(network.vertices))
     labelled = network.with_components(network.roads, links)
-    sizes = labelled.groupBy("component").agg(F.count("*").alias("component_roads"), F.bool_or(_is(UNPAVED)).alias("has_unpaved"))
+    sizes = labelled.groupBy("component").agg(
+        F.count("*").alias("component_roads"), F.bool_or(_is(UNPAVED)).alias("has_unpaved")
+    )
     roads = materialize(labelled.join(sizes, "component"))
     size = F.col("component_roads").cast("double")
     matters = F.col("has_unpaved") & (size > 2)
@@ -208,7 +264,9 @@ def critical_unpaved_links(network: RoadNetwork, samples: int = 16) -> DataFrame
     return number_rows(scored, [], [F.desc("trips"), "osm_id"]).select("place", *scored.columns)
 
 
-def _sampled_passes(network: RoadNetwork, roads: DataFrame, count: int, links: DataFrame, samples: int) -> DataFrame:
+def _sampled_passes(
+    network: RoadNetwork, roads: DataFrame, count: int, links: DataFrame, samples: int
+) -> DataFrame:
     """For each of these ``count`` roads, the weighted number of sampled routes that pass it.
 
     A route counts in proportion to how far along it the road lies. That keeps the estimate unbiased
@@ -218,8 +276,14 @@ def _sampled_passes(network: RoadNetwork, roads: DataFrame, count: int, links: D
     is_small = F.col("component_roads") * samples <= network.block_rows
     own_blocks = count_blocks(count * samples, network.block_rows)
     own_block = network.blocks + F.pmod(F.hash("component"), F.lit(own_blocks))
-    placing = {"block": F.when(is_small, own_block).otherwise(F.col("block")), "on_edge": F.col("on_edge") & ~is_small}
-    links = materialize(links.join(roads.select("road", "component", "component_roads"), "road").withColumns(placing))
+    placing = {
+        "block": F.when(is_small, own_block).otherwise(F.col("block")),
+        "on_edge": F.col("on_edge") & ~is_small,
+    }
+    links = materialize(
+        links.join(roads.select("road", "component", "component_roads"), "road")
+        .withColumns(placing)
+    )
     blocks = network.blocks + own_blocks
 
     sampled = top_per_group(roads, ["component"], [F.xxhash64("osm_id"), "osm_id"], samples)
@@ -229,5 +293,11 @@ def _sampled_passes(network: RoadNetwork, roads: DataFrame, count: int, links: D
     hops = F.col("hops")
     own = tree.select("block", node.alias("node"), (1 / hops).alias("amount"))
     beyond = tree.where(hops > 1).select("block", parent.alias("node"), node.alias("source"))
-    weights = settle_sums(own.unionByName(beyond, allowMissingColumns=True), blocks, network.block_rows * samples)
-    return tree.join(weights, node == F.col("node")).groupBy("road").agg(F.sum(hops * F.col("value") - 1).alias("passes"))
+    weights = settle_sums(
+        own.unionByName(beyond, allowMissingColumns=True), blocks, network.block_rows * samples
+    )
+    return (
+        tree.join(weights, node == F.col("node"))
+        .groupBy("road")
+        .agg(F.sum(hops * F.col("value") - 1).alias("passes"))
+    )

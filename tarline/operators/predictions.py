@@ -48,7 +48,9 @@ def split_off_last_delivery(predictions: DataFrame) -> tuple[DataFrame, DataFram
 
 def serving(predictions: DataFrame, countries: Sequence[str]) -> DataFrame:
     """The rows whose alpha-3 codes include any of these upper-case countries."""
-    return predictions.where(F.arrays_overlap(country_tokens(F.col("country_iso_a3")), F.lit(list(countries))))
+    return predictions.where(
+        F.arrays_overlap(country_tokens(F.col("country_iso_a3")), F.lit(list(countries)))
+    )
 
 
 def latest(predictions: DataFrame, columns: Sequence[str] = tuple(PREDICTIONS.names)) -> DataFrame:
@@ -67,7 +69,9 @@ def fingerprint() -> Column:
     """32 bytes that are equal for rows that are equal in all prediction columns."""
     # Adding zero turns a negative zero into the ordinary one, which it equals.
     values = [
-        (F.col(field.name) + 0.0).alias(field.name) if field.dataType == DoubleType() else field.name
+        (F.col(field.name) + 0.0).alias(field.name)
+        if field.dataType == DoubleType()
+        else field.name
         for field in PREDICTIONS
     ]
     text = F.to_json(F.struct(*values), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})

@@ -38,7 +38,9 @@ def prediction_fault() -> Column:
 def flag_exports(roads: DataFrame) -> DataFrame:
     """The roads with at least one of the ``EXPORT_FLAGS``, whole and with all five flags."""
     numbered = numbered_roads(roads)
-    counts = numbered.where(F.col("osm_number").isNotNull()).groupBy(ROAD_KEY).agg(_rows("_namesakes"))
+    counts = (
+        numbered.where(F.col("osm_number").isNotNull()).groupBy(ROAD_KEY).agg(_rows("_namesakes"))
+    )
     wkt = F.col("geometry")
     readable = geometry.is_readable_line(wkt)
     flags = {
@@ -46,9 +48,15 @@ def flag_exports(roads: DataFrame) -> DataFrame:
         "repeated_id": F.col("_namesakes").isNotNull(),
         "no_highway": F.coalesce("highway", F.lit("")) == "",
         "bad_geometry": ~readable,
-        "off_globe": F.when(readable, ~globe.on_globe(geometry.xs(wkt), geometry.ys(wkt))).otherwise(False),
+        "off_globe": F.when(
+            readable, ~globe.on_globe(geometry.xs(wkt), geometry.ys(wkt))
+        ).otherwise(False),
     }
-    flagged = spread(numbered).join(lookup(counts.where(F.col("_namesakes") > 1)), ROAD_KEY, "left").withColumns(flags)
+    flagged = (
+        spread(numbered)
+        .join(lookup(counts.where(F.col("_namesakes") > 1)), ROAD_KEY, "left")
+        .withColumns(flags)
+    )
     return flagged.where(F.greatest(*EXPORT_FLAGS)).drop("osm_number", "_namesakes")
 
 
@@ -72,7 +80,7 @@ def join_match_report(roads: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def duplicate_predictions(predictions: DataFrame) -> DataFrame:
-    """Road numbers with several predictions in a country, and the kilometres that the repeats add."""
+    """Road numbers with several predictions in a country, and the kilometres that these add."""
     rows = predictions.select(
         F.explode(country_tokens(F.col("country_iso_a3"))).alias("export_country"),
         prediction_number(F.col("osm_id")).alias("osm_number"),
@@ -89,7 +97,10 @@ def duplicate_predictions(predictions: DataFrame) -> DataFrame:
         F.count_distinct("osm_id").alias("id_texts"),
         F.count_distinct("source_file").alias("files"),
         F.count_distinct("pred_class").alias("classes"),
-        (km(length, length < longest) + F.when(further_longest > 0, further_longest * F.max(longest) / 1000).otherwise(0.0)).alias("surplus_km"),
+        (
+            km(length, length < longest)
+            + F.when(further_longest > 0, further_longest * F.max(longest) / 1000).otherwise(0.0)
+        ).alias("surplus_km"),
     )
 
 
@@ -124,12 +135,16 @@ def stored_label_audit(predictions: DataFrame, surface_classes: DataFrame) -> Da
         "dl_priority": ("combined_surface_dl_priority", model_first_label()),
     }
     stored_columns = [stored for stored, _ in checks.values()]
-    combinations = predictions.groupBy("country", "osm_tags_surface", "pred_class", *stored_columns).agg(
-        _rows("rows"), F.sum(nan_to_null("length")).alias("metres")
-    )
+    combinations = predictions.groupBy(
+        "country", "osm_tags_surface", "pred_class", *stored_columns
+    ).agg(_rows("rows"), F.sum(nan_to_null("length")).alias("metres"))
     comparisons = F.array(
         *[
-            F.struct(F.lit(field).alias("field"), F.col(stored).alias("stored"), expected.alias("expected"))
+            F.struct(
+                F.lit(field).alias("field"),
+                F.col(stored).alias("stored"),
+                expected.alias("expected"),
+            )
             for field, (stored, expected) in checks.items()
         ]
     )
@@ -142,7 +157,9 @@ def stored_label_audit(predictions: DataFrame, surface_classes: DataFrame) -> Da
     )
 
 
-def tag_overrides(roads: DataFrame, predictions: DataFrame, surface_classes: DataFrame) -> DataFrame:
+def tag_overrides(
+    roads: DataFrame, predictions: DataFrame, surface_classes: DataFrame
+) -> DataFrame:
     """Which export tag values the predictions replace, and whether that flips the class."""
     compared = F.array(
         *[
@@ -163,9 +180,9 @@ def tag_overrides(roads: DataFrame, predictions: DataFrame, surface_classes: Dat
         .agg(_rows("pairs"), F.count_distinct("export_country").alias("countries"))
     )
     classes = surface_classes.select("surface", "surface_class")
-    classified = overrides.join(classes.toDF("export_value", "before"), "export_value", "left").join(
-        classes.toDF("prediction_value", "after"), "prediction_value", "left"
-    )
+    classified = overrides.join(
+        classes.toDF("export_value", "before"), "export_value", "left"
+    ).join(classes.toDF("prediction_value", "after"), "prediction_value", "left")
     flips = (F.col("tag") == "surface") & (F.col("before") != F.col("after"))
     return classified.select(*overrides.columns, flips.eqNullSafe(True).alias("class_flips"))
 
@@ -175,15 +192,24 @@ def unknown_surface_tags(roads: DataFrame, surface_classes: DataFrame) -> DataFr
 
     Cleaning lower-cases a value and splits it at semicolons; all its items must agree.
     """
-    by_place = roads.where(F.col("surface").isNotNull()).groupBy("surface", "export_country").agg(_rows("rows"))
+    by_place = (
+        roads.where(F.col("surface").isNotNull())
+        .groupBy("surface", "export_country")
+        .agg(_rows("rows"))
+    )
     unknown = by_place.join(surface_classes, "surface", "left_anti").groupBy("surface").agg(
         total("rows").alias("roads"),
         _rows("countries"),
         F.min(F.struct(-F.col("rows"), "export_country"))["export_country"].alias("top_country"),
     )
-    items = F.array_remove(F.transform(F.split(F.lower("surface"), ";"), lambda item: F.trim(item)), "")
+    items = F.array_remove(
+        F.transform(F.split(F.lower("surface"), ";"), lambda item: F.trim(item)), ""
+    )
     classes = surface_classes.select(F.col("surface").alias("item"), "surface_class")
-    unanimous = (F.count("surface_class") == F.count("*")) & (F.min("surface_class") == F.max("surface_class"))
+    unanimous = (
+        (F.count("surface_class") == F.count("*"))
+        & (F.min("surface_class") == F.max("surface_class"))
+    )
     return (
         unknown.withColumn("item", F.explode_outer(items))
         .join(classes, "item", "left")
@@ -205,7 +231,11 @@ def country_code_audit(predictions: DataFrame, country_codes: DataFrame) -> Data
         .otherwise("agrees")
     )
     return pairs.join(country_codes, F.upper("country") == F.col("alpha2"), "left").select(
-        "country", "country_iso_a3", F.col("alpha3").alias("expected_alpha3"), verdict.alias("verdict"), "prediction_rows"
+        "country",
+        "country_iso_a3",
+        F.col("alpha3").alias("expected_alpha3"),
+        verdict.alias("verdict"),
+        "prediction_rows",
     )
 
 
@@ -246,8 +276,10 @@ def tag_completeness(roads: DataFrame, tags: list[str]) -> DataFrame:
 
 
 def attribute_profile(features: DataFrame, file_keys: list[str]) -> DataFrame:
-    """Per format and attribute of loaded exports: files, values, distinct values and longest text."""
-    values = features.select("format", *file_keys, F.explode("attributes").alias("attribute", "value"))
+    """Per export format and attribute: files, values, distinct values and longest text."""
+    values = features.select(
+        "format", *file_keys, F.explode("attributes").alias("attribute", "value")
+    )
     return values.groupBy("format", "attribute").agg(
         F.count_distinct(*file_keys).alias("files"),
         _rows("filled"),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -21,11 +20,13 @@ _HOT_KEY_SIGHTINGS = 20
 
 
 def _reads_little(frame: DataFrame) -> bool:
-    """Whether the frame comes from files so small that probing them would cost more than it saves."""
+    """Whether the frame comes from mounted files too small to be worth probing."""
     files = frame.inputFiles()
     if not 0 < len(files) <= SMALL_INPUT_FILES:
         return False
-    return sum(storage.file_size(unquote(file)) or math.inf for file in files) <= SMALL_INPUT_BYTES
+    paths = [storage.mounted_path(unquote(file)) for file in files]
+    sizes = [path and storage.file_size(path) for path in paths]
+    return None not in sizes and sum(sizes) <= SMALL_INPUT_BYTES
 
 
 def spread(frame: DataFrame) -> DataFrame:
@@ -68,7 +69,11 @@ def narrow_to(frame: DataFrame, keys: DataFrame, max_keys: int = MAX_BROADCAST_K
 
 def semi_join(frame: DataFrame, keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """The rows that have one of the distinct ``keys``, which are broadcast only if they are few."""
-    return frame.join(F.broadcast(keys) if keys.count() <= max_keys else keys.hint("merge"), keys.columns, "left_semi")
+    return frame.join(
+        F.broadcast(keys) if keys.count() <= max_keys else keys.hint("merge"),
+        keys.columns,
+        "left_semi",
+    )
 
 
 def _hot_keys(frame: DataFrame, keys: list[str], hot_rows: int) -> DataFrame | None:
@@ -81,7 +86,12 @@ def _hot_keys(frame: DataFrame, keys: list[str], hot_rows: int) -> DataFrame | N
 
 
 def left_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], *, selective: bool = False, hot_rows: int = HOT_KEY_ROWS
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    *,
+    selective: bool = False,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """A left equi-join in which a key may be hot on either side.
 
@@ -143,11 +153,15 @@ def number_rows(
     arranged = frame.repartitionByRange(*group, *order) if order else frame
     serials = {"_run": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     stored = materialize(arranged.sortWithinPartitions(*group, *order).withColumns(serials))
-    runs = stored.groupBy(*group, "_run").agg(F.count("*").alias("rows"), F.max("_serial").alias("last"))
+    runs = stored.groupBy(*group, "_run").agg(
+        F.count("*").alias("rows"), F.max("_serial").alias("last")
+    )
     rows_so_far = F.sum("rows").over(Window.partitionBy(*group).orderBy("_run"))
     offsets = runs.select(*group, "_run", (rows_so_far - F.col("last")).alias("_offset"))
     numbered = stored.join(lookup(offsets), [*group, "_run"])
-    return numbered.withColumn("place", F.col("_serial") + F.col("_offset")).drop(*serials, "_offset")
+    return numbered.withColumn(
+        "place", F.col("_serial") + F.col("_offset")
+    ).drop(*serials, "_offset")
 
 
 def repeat_rows(frame: DataFrame, times: str, chunk: int = 100_000) -> DataFrame:
@@ -157,4 +171,6 @@ def repeat_rows(frame: DataFrame, times: str, chunk: int = 100_000) -> DataFrame
     chunks = frame.where(count > 0).withColumn("_start", starts)
     shared = chunks.repartition(frame.sparkSession.sparkContext.defaultParallelism)
     size = F.least(count - F.col("_start"), F.lit(chunk)).cast("int")
-    return shared.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), size))).drop(times, "_start", "_copy")
+    return shared.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), size))).drop(
+        times, "_start", "_copy"
+    )

@@ -10,17 +10,24 @@ from tarline.operators.scale import spread
 
 
 def _extent(xs: Column, ys: Column) -> dict[str, Column]:
-    return {"min_x": F.array_min(xs), "min_y": F.array_min(ys), "max_x": F.array_max(xs), "max_y": F.array_max(ys)}
+    return {
+        "min_x": F.array_min(xs),
+        "min_y": F.array_min(ys),
+        "max_x": F.array_max(xs),
+        "max_y": F.array_max(ys),
+    }
 
 
 def with_published_geometry(roads: DataFrame) -> DataFrame:
     """Bring ``geometry`` to the published precision, and say in ``geometry_status`` what it was."""
     wkt = F.col("geometry")
-    return spread(roads).withColumns({"geometry": geometry.normalized(wkt), "geometry_status": geometry.status(wkt)})
+    return spread(roads).withColumns(
+        {"geometry": geometry.normalized(wkt), "geometry_status": geometry.status(wkt)}
+    )
 
 
 def describe_geometry(roads: DataFrame) -> DataFrame:
-    """Add the ``status`` of any text and, for a readable line, its kind, size, extent and GeoJSON."""
+    """Add the ``status`` of any text, and a readable line's kind, size, extent and GeoJSON."""
     wkt, shape, vertices = F.col("geometry"), F.col("_shape"), F.col("_vertices")
     readable = F.col("status") == "ok"
     parsed = (

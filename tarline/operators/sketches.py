@@ -16,12 +16,18 @@ _MERGE_GROUPS = 256
 
 
 def road_sketches(predictions: DataFrame) -> DataFrame:
-    """Per country: its rows, and HyperLogLog sketches of all its roads and of those with a class."""
+    """Per country: its rows, and HyperLogLog sketches of all roads and of those with a class."""
     road = F.xxhash64("osm_id")
-    return predictions.where(F.col("osm_id").isNotNull()).groupBy("country").agg(
-        F.count("*").alias("prediction_rows"),
-        F.hll_sketch_agg(road, HLL_REGISTER_BITS).alias("roads"),
-        F.hll_sketch_agg(F.when(F.col("pred_class").isNotNull(), road), HLL_REGISTER_BITS).alias("seen_roads"),
+    return (
+        predictions.where(F.col("osm_id").isNotNull())
+        .groupBy("country")
+        .agg(
+            F.count("*").alias("prediction_rows"),
+            F.hll_sketch_agg(road, HLL_REGISTER_BITS).alias("roads"),
+            F.hll_sketch_agg(
+                F.when(F.col("pred_class").isNotNull(), road), HLL_REGISTER_BITS
+            ).alias("seen_roads"),
+        )
     )
 
 
@@ -31,8 +37,14 @@ def distinct_roads(sketches: DataFrame) -> DataFrame:
     def estimate(name: str) -> Column:
         return F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}")
 
-    merged = [total("prediction_rows").alias("prediction_rows"), estimate("roads"), estimate("seen_roads")]
-    countries = sketches.groupBy("country").agg(*merged).select(F.lit("country").alias("scope"), "*")
+    merged = [
+        total("prediction_rows").alias("prediction_rows"),
+        estimate("roads"),
+        estimate("seen_roads"),
+    ]
+    countries = (
+        sketches.groupBy("country").agg(*merged).select(F.lit("country").alias("scope"), "*")
+    )
     world = sketches.agg(F.lit("world").alias("scope"), *merged)
     return countries.unionByName(world, allowMissingColumns=True)
 
@@ -63,13 +75,17 @@ def frequent_tags(elements: DataFrame, share: float = 0.001) -> DataFrame:
     )
     tracked, reported = math.ceil(12 / share), math.ceil(2 / share)
     partial = items.groupBy("merge_group").agg(
-        F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"), F.count("*").alias("tags")
+        F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"),
+        F.count("*").alias("tags"),
     )
     # Without any tags a constant group gives no row, where a plain aggregate would fail.
     merged = partial.groupBy(F.lit("all")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("tags").alias("total_tags")
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+        F.sum("tags").alias("total_tags"),
+    )
+    top = merged.select(
+        F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")), "total_tags"
     )
-    top = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")), "total_tags")
     key_length = F.substring_index("item", ":", 1).cast("int")
     text = F.substr("item", F.instr("item", ":") + 1)
     return top.where(F.col("count") >= 0.75 * share * F.col("total_tags")).select(

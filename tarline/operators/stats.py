@@ -54,14 +54,21 @@ def judge_files(measured: DataFrame) -> DataFrame:
     def has(columns: tuple[str, ...]) -> Column:
         return readable & (F.size(F.array_except(F.lit(list(columns)), "columns")) == 0)
 
-    status = F.when(~readable, "unreadable").when(has(MEASURED_COLUMNS), "ok").otherwise("missing_column")
+    status = (
+        F.when(~readable, "unreadable")
+        .when(has(MEASURED_COLUMNS), "ok")
+        .otherwise("missing_column")
+    )
     return measured.select(
         "file_name",
         "country",
         "piece",
         status.alias("status"),
         F.when(readable, F.col("features")).alias("features"),
-        *[F.when(has(needs), F.col(metric)).alias(metric) for metric, needs in METRIC_NEEDS.items()],
+        *[
+            F.when(has(needs), F.col(metric)).alias(metric)
+            for metric, needs in METRIC_NEEDS.items()
+        ],
     )
 
 

@@ -39,7 +39,9 @@ def _km_by_label() -> list[Column]:
 def surface_rollup(predictions: DataFrame) -> DataFrame:
     """Kilometres and paved share at ``depth`` 0 to 3: world, continent, country, urban or rural."""
     roads = latest(predictions, ["continent", "country", "urban", *_CLASSES, "length"])
-    setting = F.when(F.col("urban") == 1, "urban").when(F.col("urban") == 0, "rural").otherwise("unknown")
+    setting = (
+        F.when(F.col("urban") == 1, "urban").when(F.col("urban") == 0, "rural").otherwise("unknown")
+    )
     levels = ["continent", "country", "setting"]
     finest = roads.withColumn("setting", setting).groupBy(levels).agg(*_metres_by_label())
     depth = len(levels) - F.bit_count(F.grouping_id())
@@ -53,7 +55,9 @@ def surface_tiles(predictions: DataFrame, zooms: Sequence[int] = (6, 10, 14)) ->
     wkt, deepest = F.col("geometry"), max(zooms)
 
     def middle(values: Column) -> Column:
-        return F.when(geometry.is_readable_line(wkt), (F.array_min(values) + F.array_max(values)) / 2)
+        return F.when(
+            geometry.is_readable_line(wkt), (F.array_min(values) + F.array_max(values)) / 2
+        )
 
     roads = latest(predictions, [*_CLASSES, "length", "geometry"]).withColumns(
         {"x": middle(geometry.xs(wkt)), "y": middle(geometry.ys(wkt))}
@@ -73,7 +77,11 @@ def surface_tiles(predictions: DataFrame, zooms: Sequence[int] = (6, 10, 14)) ->
         ]
     )
     finest = placed.groupBy("column", "row").agg(*_metres_by_label())
-    return finest.select("*", F.inline(parents)).groupBy("zoom", "tile_x", "tile_y").agg(*_km_by_label())
+    return (
+        finest.select("*", F.inline(parents))
+        .groupBy("zoom", "tile_x", "tile_y")
+        .agg(*_km_by_label())
+    )
 
 
 def surface_by_highway(enriched: DataFrame) -> DataFrame:
@@ -100,10 +108,14 @@ def label_sources(enriched: DataFrame) -> DataFrame:
         .otherwise("neither")
     )
     sums = enriched.groupBy("export_country", source.alias("label_source")).agg(
-        F.count("*").alias("road_rows"), km("osm_length").alias("km"), km("predicted_length").alias("seen_km")
+        F.count("*").alias("road_rows"),
+        km("osm_length").alias("km"),
+        km("predicted_length").alias("seen_km"),
     )
     share = F.col("road_rows") / F.sum("road_rows").over(Window.partitionBy("export_country"))
-    return sums.select("export_country", "label_source", "road_rows", share.alias("row_share"), "km", "seen_km")
+    return sums.select(
+        "export_country", "label_source", "road_rows", share.alias("row_share"), "km", "seen_km"
+    )
 
 
 def town_roads(predictions: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -121,14 +133,18 @@ def urban_area_ranking(predictions: DataFrame, count: int = 10) -> DataFrame:
         total(F.floor(length)).alias("total_m"),
         total(F.floor(length), model_first_label() == UNPAVED).alias("unpaved_m"),
     )
-    ranked = top_per_group(towns.where(F.col("unpaved_m") > 0), ["country"], [F.desc("unpaved_m"), "urban_area"], count)
+    ranked = top_per_group(
+        towns.where(F.col("unpaved_m") > 0), ["country"], [F.desc("unpaved_m"), "urban_area"], count
+    )
     return ranked.select("country", "place", "urban_area", "roads", "total_m", "unpaved_m")
 
 
 def model_map_agreement(predictions: DataFrame) -> DataFrame:
     """Per country, the model scored against the map, with paved as the positive class."""
     mapped, modelled = (F.col(name) for name in _CLASSES)
-    roads = latest(predictions, ["country", *_CLASSES, "length"]).where(is_classified(mapped) & is_classified(modelled))
+    roads = latest(predictions, ["country", *_CLASSES, "length"]).where(
+        is_classified(mapped) & is_classified(modelled)
+    )
     cells = {
         "both_paved": F.count_if((mapped == PAVED) & (modelled == PAVED)),
         "both_unpaved": F.count_if((mapped == UNPAVED) & (modelled == UNPAVED)),
@@ -141,22 +157,34 @@ def model_map_agreement(predictions: DataFrame) -> DataFrame:
         ((tp + tn) / (tp + tn + fp + fn)).alias("accuracy"),
         F.try_divide(tp, tp + fp).alias("paved_precision"),
         F.try_divide(tp, tp + fn).alias("paved_recall"),
-        F.try_divide(2 * (tp * tn - fp * fn), (tp + fp) * (fp + tn) + (tp + fn) * (fn + tn)).alias("kappa"),
+        F.try_divide(
+            2 * (tp * tn - fp * fn), (tp + fp) * (fp + tn) + (tp + fn) * (fn + tn)
+        ).alias("kappa"),
         km("length", mapped != modelled).alias("disputed_km"),
     )
 
 
 def imagery_age(predictions: DataFrame) -> DataFrame:
     """Per country and year of imagery: roads seen, roads edited since, and the median image age."""
-    columns = ["country", "pred_class", "changeset_timestamp", "mean_timestamp", "predicted_length", "delivered_at"]
+    columns = [
+        "country",
+        "pred_class",
+        "changeset_timestamp",
+        "mean_timestamp",
+        "predicted_length",
+        "delivered_at",
+    ]
     seen = latest(predictions, columns).where(F.col("pred_class").isNotNull())
     taken = F.col("mean_timestamp")
     age = F.datediff(F.col("delivered_at").cast("date"), taken.cast("date"))
     # The exact median is taken over a histogram of days, whose size the calendar bounds.
-    histogram = seen.groupBy("country", F.year(taken.cast("date")).alias("image_year"), age.alias("age")).agg(
-        F.count("*").alias("count"),
-        F.count_if(F.col("changeset_timestamp") > taken).alias("edited"),
-        F.sum(nan_to_null("predicted_length")).alias("metres"),
+    histogram = (
+        seen.groupBy("country", F.year(taken.cast("date")).alias("image_year"), age.alias("age"))
+        .agg(
+            F.count("*").alias("count"),
+            F.count_if(F.col("changeset_timestamp") > taken).alias("edited"),
+            F.sum(nan_to_null("predicted_length")).alias("metres"),
+        )
     )
     return histogram.groupBy("country", "image_year").agg(
         total("count").alias("roads"),
@@ -169,12 +197,17 @@ def imagery_age(predictions: DataFrame) -> DataFrame:
 def mapping_candidates(predictions: DataFrame, elements: DataFrame, count: int = 100) -> DataFrame:
     """Each country's roads without a surface tag, then or now, of which the model saw the most."""
     seen = F.col("predicted_length")
-    roads = latest(predictions, ["country", "osm_id", "osm_tags_surface", "pred_class", "predicted_length"]).where(
-        F.col("country").isNotNull()
-        & F.col("osm_tags_surface").isNull()
-        & is_classified(F.col("pred_class"))
-        & is_finite(seen)
-        & (seen > 0)
+    roads = (
+        latest(
+            predictions, ["country", "osm_id", "osm_tags_surface", "pred_class", "predicted_length"]
+        )
+        .where(
+            F.col("country").isNotNull()
+            & F.col("osm_tags_surface").isNull()
+            & is_classified(F.col("pred_class"))
+            & is_finite(seen)
+            & (seen > 0)
+        )
     )
     surface, name = (F.try_element_at("tags", F.lit(tag)) for tag in ("surface", "name"))
     tagged = elements.where(surface.isNotNull() | name.isNotNull()).groupBy("osm_id").agg(
@@ -191,16 +224,22 @@ def border_roads(predictions: DataFrame) -> DataFrame:
     spellings = roads.groupBy("country_iso_a3").agg(*_metres_by_label())
     coded = spellings.withColumn("codes", F.sort_array(country_tokens(F.col("country_iso_a3"))))
     later_codes = F.slice("codes", F.col("index") + 2, F.size("codes"))
-    pairs = coded.select("*", F.posexplode("codes").alias("index", "country_a")).withColumn("country_b", F.explode(later_codes))
+    pairs = coded.select("*", F.posexplode("codes").alias("index", "country_a")).withColumn(
+        "country_b", F.explode(later_codes)
+    )
     return pairs.groupBy("country_a", "country_b").agg(
-        total("roads").alias("roads"), km("total_m").alias("km"), km("unpaved_m").alias("unpaved_km")
+        total("roads").alias("roads"),
+        km("total_m").alias("km"),
+        km("unpaved_m").alias("unpaved_km"),
     )
 
 
 def review_sample(predictions: DataFrame, count: int = 20) -> DataFrame:
-    """A repeatable sample per country and class, with weights that add up to each stratum's size."""
+    """A repeatable sample per country and class, with weights that add up to the stratum."""
     stratum = ["country", "pred_class"]
-    roads = latest(predictions, ["osm_id", *stratum]).where(F.col("country").isNotNull() & is_classified(F.col("pred_class")))
+    roads = latest(predictions, ["osm_id", *stratum]).where(
+        F.col("country").isNotNull() & is_classified(F.col("pred_class"))
+    )
     sizes = roads.groupBy(stratum).agg(F.count("*").alias("stratum_roads"))
     drawn = top_per_group(roads, stratum, [F.sha2("osm_id", 256)], count).join(sizes, stratum)
     weight = F.col("stratum_roads") / F.least("stratum_roads", F.lit(count))

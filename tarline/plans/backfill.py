@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tarline.functions.names import DEFAULT_NAMING, Naming
-from tarline.operators.backfill import BACKFILL_ATTRIBUTES, backfill_roads, in_countries, without_export
+from tarline.operators.backfill import (
+    BACKFILL_ATTRIBUTES,
+    backfill_roads,
+    in_countries,
+    without_export,
+)
 from tarline.operators.exports import chosen_files
 from tarline.operators.predictions import current, from_files
 from tarline.reporting import LOGGER
@@ -16,7 +21,11 @@ from tarline.versions import Table
 
 
 def publish_backfill(
-    predictions: DataFrame, elements: DataFrame, backfill: Backfill, folder: str, layout: FileLayout = FileLayout()
+    predictions: DataFrame,
+    elements: DataFrame,
+    backfill: Backfill,
+    folder: str,
+    layout: FileLayout = FileLayout(),
 ) -> DataFrame:
     """Write the configured countries' files into ``folder`` and return their rows.
 

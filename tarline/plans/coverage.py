@@ -12,6 +12,7 @@ from tarline.operators.coverage import AUDIT_LISTS, MERGE_LISTS, audit_coverage,
 from tarline.operators.scale import pin
 from tarline.operators.stats import METRICS, sum_files
 from tarline.reporting import LOGGER, warn_about
+from tarline.runtime import materialize
 from tarline.sinks.reports import write_csv, write_lists
 from tarline.sources.published import measure_files
 from tarline.sources.reports import read_country_totals
@@ -20,7 +21,9 @@ from tarline.versions import Table
 STATS_FILE = "new_country_stats.csv"
 
 
-def list_files_named(lists: Sequence[str], report_names: Mapping[str, str] | None = None) -> dict[str, str]:
+def list_files_named(
+    lists: Sequence[str], report_names: Mapping[str, str] | None = None
+) -> dict[str, str]:
     """The file name of each list: ``<list>.csv``, unless ``report_names`` gives another."""
     return {name: (report_names or {}).get(name, f"{name}.csv") for name in lists}
 
@@ -37,10 +40,15 @@ def report_merge_coverage(
     return lists
 
 
-def report_country_stats(files: DataFrame, stats_path: str, naming: Naming = DEFAULT_NAMING) -> DataFrame:
+def report_country_stats(
+    files: DataFrame, stats_path: str, naming: Naming = DEFAULT_NAMING
+) -> DataFrame:
     """Write the kilometres per country of published files as CSV; without any, write nothing."""
-    measured = pin(measure_files(files, naming))
-    warn_about(measured.where(F.col("status") == "unreadable").select("file_name"), "Unreadable published files")
+    measured = materialize(measure_files(files, naming))
+    warn_about(
+        measured.where(F.col("status") == "unreadable").select("file_name"),
+        "Unreadable published files",
+    )
     stats = sum_files(measured).select("country", *METRICS)
     if measured.isEmpty():
         LOGGER.warning("No file is named like a published one, so no statistics are written.")

@@ -49,8 +49,12 @@ def publish_enriched(
 
     def publish() -> DataFrame:
         enriched = enrich_roads(exports.join(chosen, "file_name"), predictions, surface_classes)
-        roads = Table(spark, storage.join(folder, "roads")).replace(with_published_geometry(enriched))
-        rejected = roads.where(F.col("geometry_status") == "rejected").groupBy("export_country").count()
+        roads = Table(spark, storage.join(folder, "roads")).replace(
+            with_published_geometry(enriched)
+        )
+        rejected = (
+            roads.where(F.col("geometry_status") == "rejected").groupBy("export_country").count()
+        )
         attributes = [*CORE_COLUMNS, *extra_columns(exports).values()]
         run_together(
             spark,
@@ -59,7 +63,9 @@ def publish_enriched(
         )
         return roads
 
-    roads, _ = run_together(spark, publish, lambda: report_merge_coverage(chosen, predictions, folder, report_names))
+    roads, _ = run_together(
+        spark, publish, lambda: report_merge_coverage(chosen, predictions, folder, report_names)
+    )
     return roads
 
 
@@ -85,18 +91,28 @@ def enrich_export_files(
     exported = as_roads(scan.features(export_country=country)).drop("position")
     files, roads = run_together(
         spark,
-        lambda: pin(flag_predicted(scan.files().withColumn("export_country", country), predictions)),
-        lambda: materialize(with_published_geometry(enrich_roads(exported, predictions, surface_classes))),
+        lambda: pin(
+            flag_predicted(scan.files().withColumn("export_country", country), predictions)
+        ),
+        lambda: materialize(
+            with_published_geometry(enrich_roads(exported, predictions, surface_classes))
+        ),
     )
     readable = files.where(F.col("error").isNull())
-    warn_about(files.where(F.col("error").isNotNull()).select("file_name", "error"), "Unreadable exports")
+    warn_about(
+        files.where(F.col("error").isNotNull()).select("file_name", "error"), "Unreadable exports"
+    )
     with_other = readable.where(F.col("non_line_features") > 0)
     warn_about(with_other.select("file_name", "non_line_features"), "Features that are not lines")
 
-    headers = readable.withColumn("extra_columns", F.array_except("columns", F.lit(list(EXPORT_ATTRIBUTES))))
+    headers = readable.withColumn(
+        "extra_columns", F.array_except("columns", F.lit(list(EXPORT_ATTRIBUTES)))
+    )
     run_together(
         spark,
-        lambda: replace_road_files(roads, storage.join(folder, "files"), CORE_COLUMNS, layout, headers=headers),
+        lambda: replace_road_files(
+            roads, storage.join(folder, "files"), CORE_COLUMNS, layout, headers=headers
+        ),
         lambda: report_merge_coverage(readable, predictions, folder, report_names),
     )
     return _country_statuses(files, roads)
@@ -111,7 +127,11 @@ def _country_statuses(files: DataFrame, roads: DataFrame) -> DataFrame:
         km("osm_length").alias("total_road_length"),
     )
     unreadable = F.col("error").isNotNull()
-    status = F.when(unreadable, "unreadable").when(F.col("has_predictions"), "merged").otherwise("no_predictions")
+    status = (
+        F.when(unreadable, "unreadable")
+        .when(F.col("has_predictions"), "merged")
+        .otherwise("no_predictions")
+    )
     described = files.select(
         "export_country",
         "file_name",

@@ -22,7 +22,9 @@ from tarline.versions import Table
 MANIFEST_FILE = "country_data.json"
 
 
-def screen_catalog(catalog: DataFrame, rejected_table: str, naming: Naming = DEFAULT_NAMING) -> DataFrame:
+def screen_catalog(
+    catalog: DataFrame, rejected_table: str, naming: Naming = DEFAULT_NAMING
+) -> DataFrame:
     """Give every resource a status, and store the unusable ones for the catalog's keepers."""
     screened = resources(catalog, naming)
     Table(catalog.sparkSession, rejected_table).replace(screened.where(F.col("status") != "ok"))
@@ -48,13 +50,19 @@ def ingest_catalog(
     wanted = newest if limit is None else first_countries(newest, limit)
     members, _ = run_together(
         catalog.sparkSession,
-        lambda: unpack_together(archives.join(wanted, "download_url", "left_semi"), download_folder, skipped),
+        lambda: unpack_together(
+            archives.join(wanted, "download_url", "left_semi"), download_folder, skipped
+        ),
         lambda: write_manifest(newest, manifest_path),
     )
     unpacked = members.groupBy("download_url").agg(
-        F.min("status").alias("found"), F.count("member").alias("files"), total("bytes").alias("bytes")
+        F.min("status").alias("found"),
+        F.count("member").alias("files"),
+        total("bytes").alias("bytes"),
+    )
+    status = F.when(F.col("found") == "no_members", "ok").otherwise(
+        F.coalesce("found", F.lit("missing"))
     )
-    status = F.when(F.col("found") == "no_members", "ok").otherwise(F.coalesce("found", F.lit("missing")))
     outcome = pin(
         wanted.join(unpacked, "download_url", "left")
         .fillna(0, ["files", "bytes"])
@@ -70,14 +78,21 @@ def ingest_catalog(
             "bytes",
         )
     )
-    warn_about(outcome.where(F.col("status") != "ok").select("country", "status"), "Countries not unpacked")
+    warn_about(
+        outcome.where(F.col("status") != "ok").select("country", "status"), "Countries not unpacked"
+    )
     return outcome
 
 
-def extract_archives(archives: DataFrame, folder: str, skipped: Sequence[str] = SKIPPED_ENDINGS) -> DataFrame:
+def extract_archives(
+    archives: DataFrame, folder: str, skipped: Sequence[str] = SKIPPED_ENDINGS
+) -> DataFrame:
     """Unpack every archive into a folder of its own, and list the members."""
     members = unpack_apart(archives, folder, skipped).drop("relative_path")
-    warn_about(members.where(F.col("status") != "ok").select("download_url", "status"), "Archives not unpacked")
+    warn_about(
+        members.where(F.col("status") != "ok").select("download_url", "status"),
+        "Archives not unpacked",
+    )
     return members
 
 
@@ -96,11 +111,15 @@ def load_exports(scan: Scan, folder: str, naming: Naming = DEFAULT_NAMING) -> Da
         described = scan.files().withColumns({"format": file_format, "status": status})
         files = Table(spark, storage.join(folder, "files")).replace(described)
         with_other = files.where(F.col("error").isNull() & (F.col("non_line_features") > 0))
-        warn_about(with_other.select(scan.keys[-1], "non_line_features"), "Features that are not lines")
+        warn_about(
+            with_other.select(scan.keys[-1], "non_line_features"), "Features that are not lines"
+        )
 
     roads, *_ = run_together(
         spark,
-        lambda: Table(spark, storage.join(folder, "roads")).replace(scan.features(format=file_format)),
+        lambda: Table(spark, storage.join(folder, "roads")).replace(
+            scan.features(format=file_format)
+        ),
         store_files,
         lambda: warn_about(scan.errors(), "Unreadable exports"),
     )

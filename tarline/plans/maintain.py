@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarline.operators.enrich import ROAD_KEY, enrich_roads, numbered_predictions, numbered_roads, settle_surfaces
+from tarline.operators.enrich import (
+    ROAD_KEY,
+    enrich_roads,
+    numbered_predictions,
+    numbered_roads,
+    settle_surfaces,
+)
 from tarline.operators.predictions import RECENCY, latest, served_countries
 from tarline.operators.scale import left_join, lookup, narrow_to
 from tarline.operators.shapes import with_published_geometry
@@ -37,13 +43,19 @@ def merge_predictions(table: Table, updates: DataFrame) -> DataFrame:
     return table.read()
 
 
-def start_enriched_table(table: Table, roads: DataFrame, predictions: DataFrame, surface_classes: DataFrame) -> DataFrame:
+def start_enriched_table(
+    table: Table, roads: DataFrame, predictions: DataFrame, surface_classes: DataFrame
+) -> DataFrame:
     """Fill a table with the enriched rows of ``roads``, and return them as stored."""
     return table.replace(with_published_geometry(enrich_roads(roads, predictions, surface_classes)))
 
 
 def apply_delivery(
-    table: Table, roads: DataFrame, earlier: DataFrame, delivery: DataFrame, surface_classes: DataFrame
+    table: Table,
+    roads: DataFrame,
+    earlier: DataFrame,
+    delivery: DataFrame,
+    surface_classes: DataFrame,
 ) -> DataFrame:
     """Bring a table enriched with ``earlier`` predictions up to date; return the touched roads.
 
@@ -51,7 +63,12 @@ def apply_delivery(
     those roads are enriched again, from all their predictions, so applying a delivery twice
     changes nothing.
     """
-    keys = numbered_predictions(delivery).select(ROAD_KEY).distinct().withColumn("_predicted", F.lit(True))
+    keys = (
+        numbered_predictions(delivery)
+        .select(ROAD_KEY)
+        .distinct()
+        .withColumn("_predicted", F.lit(True))
+    )
     countries = lookup(served_countries(delivery))
     new_countries = countries.join(served_countries(earlier), "export_country", "left_anti")
     touched = materialize(
@@ -61,7 +78,9 @@ def apply_delivery(
         .where(F.col("_predicted") | F.col("_new"))
         .drop("_predicted", "_new")
     )
-    pairs = left_join(touched, numbered_predictions(earlier.unionByName(delivery)), ROAD_KEY, selective=True)
+    pairs = left_join(
+        touched, numbered_predictions(earlier.unionByName(delivery)), ROAD_KEY, selective=True
+    )
     rows = settle_surfaces(pairs, countries, surface_classes)
     table.upsert(with_published_geometry(rows), ["feature_id"])
     return touched.select("export_country", "feature_id")

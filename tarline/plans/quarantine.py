@@ -22,17 +22,25 @@ def validate_predictions(predictions: DataFrame, folder: str) -> DataFrame:
     spark = predictions.sparkSession
     judged = predictions.withColumn("verdict", prediction_fault())
 
-    sound = judged.where(F.col("verdict").isNull()).groupBy(predictions.columns).agg(F.count("*").alias("copies"))
+    sound = (
+        judged.where(F.col("verdict").isNull())
+        .groupBy(predictions.columns)
+        .agg(F.count("*").alias("copies"))
+    )
     accepted = Table(spark, storage.join(folder, "accepted")).replace(sound)
     surplus = accepted.where(F.col("copies") > 1).withColumn("copies", F.col("copies") - 1)
     repeats = repeat_rows(surplus, "copies").withColumn("verdict", F.lit("repeat"))
     faulty = judged.where(F.col("verdict").isNotNull())
-    quarantine = Table(spark, storage.join(folder, "quarantine")).replace(faulty.unionByName(repeats))
+    quarantine = Table(spark, storage.join(folder, "quarantine")).replace(
+        faulty.unionByName(repeats)
+    )
 
-    verdicts = quarantine.select("source_file", "verdict").union(accepted.select("source_file", F.lit("ok")))
+    verdicts = quarantine.select("source_file", "verdict").union(
+        accepted.select("source_file", F.lit("ok"))
+    )
     return verdicts.groupBy("source_file", "verdict").agg(F.count("*").alias("prediction_rows"))
 
 
 def validate_exports(roads: DataFrame, table_path: str) -> DataFrame:
-    """Store the export roads that cannot be joined, counted or drawn, whole and with their flags."""
+    """Store the export roads that cannot be joined, counted or drawn, whole and with flags."""
     return Table(roads.sparkSession, table_path).replace(flag_exports(roads))

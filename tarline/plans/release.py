@@ -37,18 +37,36 @@ def release_roads(inputs: Inputs, backfills: Sequence[Backfill]) -> DataFrame:
     A country that has backfilled rows keeps only those.
     """
     predictions = inputs.predictions()
-    selections = [in_countries(from_files(predictions, entry.files), entry.countries) for entry in backfills]
+    selections = [
+        in_countries(from_files(predictions, entry.files), entry.countries) for entry in backfills
+    ]
     selected = reduce(DataFrame.union, selections or [in_countries(predictions, {})])
-    marks = {"origin": F.lit("backfill"), "crs": F.lit(geometry.WGS84), "geometry_status": geometry.status(F.col("geometry"))}
+    marks = {
+        "origin": F.lit("backfill"),
+        "crs": F.lit(geometry.WGS84),
+        "geometry_status": geometry.status(F.col("geometry")),
+    }
     renames = {"output_country": "country", "dl_mean_timestamp": "DL_mean_timestamp"}
-    backfilled = backfill_roads(selected, inputs.osm_elements()).withColumns(marks).withColumnsRenamed(renames)
+    backfilled = (
+        backfill_roads(selected, inputs.osm_elements())
+        .withColumns(marks)
+        .withColumnsRenamed(renames)
+    )
 
-    replaced = selected.select("output_country").distinct().select(F.upper("output_country").alias("export_country"))
-    files = chosen_files(inputs.road_exports(), inputs.naming).join(replaced, "export_country", "left_anti")
+    replaced = (
+        selected.select("output_country")
+        .distinct()
+        .select(F.upper("output_country").alias("export_country"))
+    )
+    files = chosen_files(inputs.road_exports(), inputs.naming).join(
+        replaced, "export_country", "left_anti"
+    )
     roads = inputs.road_exports().join(lookup(files), "file_name")
     enriched = enrich_roads(roads, current(predictions, inputs.naming), inputs.surface_classes())
     exported = with_published_geometry(enriched).withColumnRenamed("export_country", "country")
-    everything = exported.withColumn("origin", F.lit("export")).unionByName(backfilled, allowMissingColumns=True)
+    everything = exported.withColumn("origin", F.lit("export")).unionByName(
+        backfilled, allowMissingColumns=True
+    )
     return everything.withColumn("country", F.lower("country"))
 
 
@@ -59,7 +77,14 @@ def run_release(spark: SparkSession, settings: Settings) -> DataFrame:
     written, and the lists in ``coverage`` and ``audit``. The failure of any step is raised.
     """
     inputs, names = settings.open_inputs(spark), settings.report_names
-    inputs.check("road_exports", "predictions", "osm_elements", "surface_classes", "folder_entries", "country_codes")
+    inputs.check(
+        "road_exports",
+        "predictions",
+        "osm_elements",
+        "surface_classes",
+        "folder_entries",
+        "country_codes",
+    )
     entries, country_codes = inputs.folder_entries(), inputs.country_codes()
 
     table = Table(spark, settings.folder("roads"), partition_by=["country"])
@@ -70,10 +95,14 @@ def run_release(spark: SparkSession, settings: Settings) -> DataFrame:
         lambda: table.replace(release_roads(inputs, settings.backfills)),
         lambda: report_merge_coverage(exported, predictions, settings.folder("coverage"), names),
     )
-    stats = pin(roads.groupBy("country", "origin").agg(F.count("*").alias("road_rows"), *length_metrics()))
+    stats = pin(
+        roads.groupBy("country", "origin").agg(F.count("*").alias("road_rows"), *length_metrics())
+    )
     run_together(
         spark,
-        lambda: write_csv(stats.select("country", *METRICS), settings.folder(names.get("stats", STATS_FILE))),
+        lambda: write_csv(
+            stats.select("country", *METRICS), settings.folder(names.get("stats", STATS_FILE))
+        ),
         lambda: report_audit(stats, entries, country_codes, settings.folder("audit"), names),
     )
     return flag_covered(stats, entries, country_codes)
@@ -97,7 +126,9 @@ class ResumablePublication:
     def pending(self, exports: DataFrame) -> DataFrame:
         """The countries still to do, in order, each with its chosen ``file_name``."""
         chosen = chosen_files(exports, self.naming)
-        return chosen.where(~F.col("export_country").isin(list(self.finished()))).orderBy("export_country")
+        return chosen.where(
+            ~F.col("export_country").isin(list(self.finished()))
+        ).orderBy("export_country")
 
     def steps(
         self,
@@ -113,7 +144,9 @@ class ResumablePublication:
             countries = [row.export_country for row in group]
             files = exports.where(F.col("file_name").isin([row.file_name for row in group]))
             roads = files.join(chosen_files(names, self.naming), "file_name")
-            rows = enrich_roads(roads, serving(current(predictions, self.naming), countries), surface_classes)
+            rows = enrich_roads(
+                roads, serving(current(predictions, self.naming), countries), surface_classes
+            )
             record = {**self.finished(), **dict.fromkeys(countries, run)}
             self.table.append(with_published_geometry(rows), {"finished_in_run": record})
             yield countries

@@ -41,14 +41,17 @@ SELECT output_country, continent, country AS country_iso_a2, country_iso_a3, urb
     smoothness, osm_surface_class, pred_class, pred_label, combined_surface_osm_priority,
     combined_surface_dl_priority AS "combined_surface_DL_priority",
     changeset_timestamp AS osm_changeset_timestamp, mean_timestamp AS dl_mean_timestamp,
-    if(isnan(length), NULL, length) AS osm_length, if(isnan(predicted_length), NULL, predicted_length) AS predicted_length,
+    if(isnan(length), NULL, length) AS osm_length,
+    if(isnan(predicted_length), NULL, predicted_length) AS predicted_length,
     n_of_predictions_used, name, width, lanes, oneway, bridge, layer, source, geometry
 FROM p LEFT JOIN e USING (country, osm_id)"""
 
 
 def _publish(spark: SparkSession, data_dir: str, countries: Backfill) -> DataFrame:
     inputs = tables(spark, data_dir)
-    return jobs.publish_backfill(inputs.predictions(), inputs.osm_elements(), countries, new_folder(spark, "backfilled"))
+    return jobs.publish_backfill(
+        inputs.predictions(), inputs.osm_elements(), countries, new_folder(spark, "backfilled")
+    )
 
 
 def backfill_roads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +74,11 @@ def backfill_missing_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill every known country without an export into one table, and sum up each."""
     inputs = tables(spark, data_dir)
     roads = jobs.backfill_missing_countries(
-        inputs.predictions(), inputs.osm_elements(), inputs.road_exports(), inputs.country_codes(), new_folder(spark, "backfilled")
+        inputs.predictions(),
+        inputs.osm_elements(),
+        inputs.road_exports(),
+        inputs.country_codes(),
+        new_folder(spark, "backfilled"),
     )
     return roads.groupBy("output_country").agg(
         F.count("*").alias("road_rows"),
@@ -96,7 +103,9 @@ def backfill_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that backfill would publish for every known country."""
     inputs = tables(spark, data_dir)
     known = inputs.country_codes().toDF("country", "output_country")
-    return backfill.backfill_roads(current_predictions(spark, data_dir).join(known, "country"), inputs.osm_elements())
+    return backfill.backfill_roads(
+        current_predictions(spark, data_dir).join(known, "country"), inputs.osm_elements()
+    )
 
 
 BACKFILL_LAYOUT_SQL = _backfill_sql(CURRENT, "FROM country_codes")
@@ -125,7 +134,9 @@ SCAN_OSM_SOURCE_SQL = f"SELECT * FROM {_ELEMENTS}"
 
 def extract_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published tags of every way that has a current prediction."""
-    return backfill.predicted_ways(scan_osm_source(spark, data_dir), current_predictions(spark, data_dir))
+    return backfill.predicted_ways(
+        scan_osm_source(spark, data_dir), current_predictions(spark, data_dir)
+    )
 
 
 EXTRACT_TAGS_SQL = f"SELECT * FROM {_ELEMENTS} WHERE osm_id IN {_WAY_KEYS}"
@@ -141,7 +152,9 @@ SEMI_JOIN_OSM_SQL = f"SELECT osm_id, osm_type FROM osm_elements WHERE osm_id IN
 
 def join_predictions_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current prediction with the type and tags of its way, if the raw map has it."""
-    tagged = backfill.with_way_tags(current_predictions(spark, data_dir), tables(spark, data_dir).osm_elements())
+    tagged = backfill.with_way_tags(
+        current_predictions(spark, data_dir), tables(spark, data_dir).osm_elements()
+    )
     return tagged.select("osm_id", "source_file", "osm_type", *PUBLISHED_TAGS)
 
 

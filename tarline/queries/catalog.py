@@ -31,7 +31,9 @@ FROM (SELECT dataset_index, unnest(resources) AS r, generate_subscripts(resource
 def parse_catalog_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each resource's creation time as written and as parsed."""
     parsed = parse_catalog_time(F.col("created")).alias("parsed")
-    return catalog_flatten(spark, data_dir).select("dataset_index", "resource_index", "created", parsed)
+    return catalog_flatten(spark, data_dir).select(
+        "dataset_index", "resource_index", "created", parsed
+    )
 
 
 _PARSED = r"""CASE WHEN regexp_full_match(created,
@@ -45,7 +47,9 @@ SELECT dataset_index, resource_index, created, {_PARSED} AS parsed FROM ({CATALO
 
 def catalog_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every resource with its country, time and status; the unusable ones are also stored."""
-    return ingest.screen_catalog(tables(spark, data_dir).dataset_catalog(), new_folder(spark, "rejected-resources"))
+    return ingest.screen_catalog(
+        tables(spark, data_dir).dataset_catalog(), new_folder(spark, "rejected-resources")
+    )
 
 
 CATALOG_RESOURCES_SQL = f"""
@@ -65,7 +69,9 @@ def valid_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.usable_resources(tables(spark, data_dir).dataset_catalog())
 
 
-VALID_RESOURCES_SQL = f"SELECT * EXCLUDE (status) FROM ({CATALOG_RESOURCES_SQL}) WHERE status = 'ok'"
+VALID_RESOURCES_SQL = (
+    f"SELECT * EXCLUDE (status) FROM ({CATALOG_RESOURCES_SQL}) WHERE status = 'ok'"
+)
 
 
 def iso_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +101,9 @@ def first_n_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first countries of the catalog with their newest resource, for a trial download."""
     newest = catalog.newest_resources(tables(spark, data_dir).dataset_catalog())
     text = iso_time(F.col("created")).alias("created_iso")
-    return catalog.first_countries(newest, TRIAL_COUNTRIES).select("place", "country", "download_url", text)
+    return catalog.first_countries(newest, TRIAL_COUNTRIES).select(
+        "place", "country", "download_url", text
+    )
 
 
 FIRST_N_COUNTRIES_SQL = f"""
@@ -121,8 +129,13 @@ FROM ({LATEST_RESOURCE_SQL})"""
 def ingest_into(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """Ingest the catalog, with the manifest in ``folder`` and the exports in its ``downloads``."""
     inputs = tables(spark, data_dir)
-    downloads, manifest = storage.join(folder, "downloads"), storage.join(folder, ingest.MANIFEST_FILE)
-    return ingest.ingest_catalog(inputs.dataset_catalog(), inputs.export_archives(), downloads, manifest)
+    downloads, manifest = (
+        storage.join(folder, "downloads"),
+        storage.join(folder, ingest.MANIFEST_FILE),
+    )
+    return ingest.ingest_catalog(
+        inputs.dataset_catalog(), inputs.export_archives(), downloads, manifest
+    )
 
 
 def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,4 +145,6 @@ def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack every stored archive, and list its members or why it has none."""
-    return ingest.extract_archives(tables(spark, data_dir).export_archives(), new_folder(spark, "archives"))
+    return ingest.extract_archives(
+        tables(spark, data_dir).export_archives(), new_folder(spark, "archives")
+    )

@@ -26,7 +26,9 @@ def export_roads(spark: SparkSession, data_dir: str) -> DataFrame:
 def enriched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched export roads, not written anywhere."""
     classes = tables(spark, data_dir).surface_classes()
-    return enrich_roads(export_roads(spark, data_dir), current_predictions(spark, data_dir), classes)
+    return enrich_roads(
+        export_roads(spark, data_dir), current_predictions(spark, data_dir), classes
+    )
 
 
 def km_sql(metres: str, where: str = "true") -> str:
@@ -49,7 +51,8 @@ def latest_sql(predictions: str) -> str:
     order = ", ".join(f"{name} DESC NULLS LAST" for name in ["delivered_at", *PREDICTIONS.names])
     return f"""(
     SELECT *, coalesce(pred_class, osm_surface_class) AS label FROM {predictions}
-    WHERE osm_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY osm_id ORDER BY {order}) = 1)"""
+    WHERE osm_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY osm_id ORDER BY {order}) = 1)"""
 
 
 CURRENT = "(FROM predictions WHERE source_file GLOB 'predictions_updated_*.parquet')"
@@ -68,7 +71,8 @@ PREDICTION_LAYOUT = f"""
     osm_surface, pred_class, pred_label, combined_surface_osm_priority,
     combined_surface_dl_priority AS "combined_surface_DL_priority",
     changeset_timestamp AS osm_changeset_timestamp, mean_timestamp AS "DL_mean_timestamp",
-    if(isnan(length), NULL, length) AS osm_length, if(isnan(predicted_length), NULL, predicted_length) AS predicted_length,
+    if(isnan(length), NULL, length) AS osm_length,
+    if(isnan(predicted_length), NULL, predicted_length) AS predicted_length,
     n_of_predictions_used"""
 SERVED = f"(SELECT unnest({TOKENS}) AS export_country, {PREDICTION_LAYOUT} FROM {CURRENT})"
 
@@ -130,7 +134,7 @@ LINES = rf"""CASE WHEN {IS_READABLE} THEN list_transform(
 
 
 def shaped_sql(rows: str) -> str:
-    """SQL that adds ``shape``, ``vertices``, ``xs`` and ``ys``, all null unless a line is readable."""
+    """SQL that adds ``shape``, ``vertices``, ``xs`` and ``ys`` for readable lines."""
     return f"""(
     SELECT *, flatten(shape) AS vertices,
         list_transform(flatten(shape), lambda v: v[1]) AS xs,

@@ -21,7 +21,9 @@ def _export_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_has_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each export country has any current prediction."""
-    return coverage.flag_predicted(_export_countries(spark, data_dir), current_predictions(spark, data_dir))
+    return coverage.flag_predicted(
+        _export_countries(spark, data_dir), current_predictions(spark, data_dir)
+    )
 
 
 COUNTRY_HAS_PREDICTIONS_SQL = f"""
@@ -32,7 +34,9 @@ FROM {CHOSEN_FILES}"""
 def merge_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the lists of countries with an export, with predictions, or with both."""
     return jobs.report_merge_coverage(
-        _export_countries(spark, data_dir), current_predictions(spark, data_dir), new_folder(spark, "coverage")
+        _export_countries(spark, data_dir),
+        current_predictions(spark, data_dir),
+        new_folder(spark, "coverage"),
     )
 
 
@@ -49,8 +53,12 @@ SELECT 'prediction_only', * FROM (
 def write_country_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the coverage lists and read their CSV files back; empty and null codes read as null."""
     folder = new_folder(spark, "coverage")
-    jobs.report_merge_coverage(_export_countries(spark, data_dir), current_predictions(spark, data_dir), folder)
-    return read_csv(spark, folder, "country_iso_a3 string").select("_metadata.file_name", "country_iso_a3")
+    jobs.report_merge_coverage(
+        _export_countries(spark, data_dir), current_predictions(spark, data_dir), folder
+    )
+    return read_csv(spark, folder, "country_iso_a3 string").select(
+        "_metadata.file_name", "country_iso_a3"
+    )
 
 
 WRITE_COUNTRY_LISTS_SQL = f"""
@@ -60,7 +68,9 @@ FROM ({MERGE_COVERAGE_SQL})"""
 
 def sorted_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coverage lists in the order of their files."""
-    lists = coverage.merge_coverage(_export_countries(spark, data_dir), current_predictions(spark, data_dir))
+    lists = coverage.merge_coverage(
+        _export_countries(spark, data_dir), current_predictions(spark, data_dir)
+    )
     return lists.orderBy("list_name", "country_iso_a3")
 
 
@@ -102,13 +112,17 @@ COUNTRIES_PREDICTION_ONLY_SQL = _merge_list_sql("prediction_only")
 def partition_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country code with its folders and files in the prediction tree, and its rows."""
     inputs = tables(spark, data_dir)
-    return coverage.reconcile_folders(inputs.folder_entries(), current_predictions(spark, data_dir), inputs.country_codes())
+    return coverage.reconcile_folders(
+        inputs.folder_entries(), current_predictions(spark, data_dir), inputs.country_codes()
+    )
 
 
 COUNTRY_FOLDERS = """(
     SELECT entry_path, upper(regexp_extract(entry_path, '[^/=]*$')) AS code FROM folder_entries
     WHERE is_dir AND len(string_split(entry_path, '/')) = 2)"""
-COVERED_COUNTRIES = f"(SELECT lower(alpha3) FROM {COUNTRY_FOLDERS} JOIN country_codes ON code = alpha2)"
+COVERED_COUNTRIES = (
+    f"(SELECT lower(alpha3) FROM {COUNTRY_FOLDERS} JOIN country_codes ON code = alpha2)"
+)
 PARTITION_COUNTRIES_SQL = f"""
 WITH tree AS (
     SELECT code, count(DISTINCT d.entry_path) AS folders, count(f.entry_path) AS files
@@ -116,7 +130,8 @@ WITH tree AS (
         ON NOT f.is_dir AND regexp_extract(f.entry_path, '(?s)^(.*)/', 1) = d.entry_path
     GROUP BY code),
 delivered AS (
-    SELECT upper(country) AS code, count(*) AS n FROM {CURRENT} WHERE country IS NOT NULL GROUP BY 1)
+    SELECT upper(country) AS code, count(*) AS n FROM {CURRENT}
+    WHERE country IS NOT NULL GROUP BY 1)
 SELECT code, lower(alpha3) AS alpha3, coalesce(folders, 0) AS folders, coalesce(files, 0) AS files,
     coalesce(n, 0) AS prediction_rows
 FROM tree FULL JOIN delivered USING (code) LEFT JOIN country_codes ON code = alpha2"""
@@ -124,7 +139,11 @@ FROM tree FULL JOIN delivered USING (code) LEFT JOIN country_codes ON code = alp
 
 def iso_alpha3_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alpha-3 code of every known country in the prediction tree or rows."""
-    return partition_countries(spark, data_dir).where(F.col("alpha3").isNotNull()).select("code", "alpha3")
+    return (
+        partition_countries(spark, data_dir)
+        .where(F.col("alpha3").isNotNull())
+        .select("code", "alpha3")
+    )
 
 
 ISO_ALPHA3_LOOKUP_SQL = f"""
@@ -149,12 +168,16 @@ def coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = jobs.report_country_stats(inputs.published_files(), stats_path)
     if storage.file_size(stats_path) is None:
         return jobs.report_audit(stats, inputs.folder_entries(), inputs.country_codes(), folder)
-    return jobs.audit_stats_file(stats_path, inputs.folder_entries(), inputs.country_codes(), folder)
+    return jobs.audit_stats_file(
+        stats_path, inputs.folder_entries(), inputs.country_codes(), folder
+    )
 
 
 def _audit_list(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     inputs = tables(spark, data_dir)
-    lists = coverage.audit_coverage(enriched_country_stats(spark, data_dir), inputs.folder_entries(), inputs.country_codes())
+    lists = coverage.audit_coverage(
+        enriched_country_stats(spark, data_dir), inputs.folder_entries(), inputs.country_codes()
+    )
     return lists.where(F.col("list_name") == name).drop("list_name")
 
 

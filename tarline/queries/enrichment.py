@@ -29,7 +29,10 @@ def enrich_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join every country's export to the predictions, publish the files and return their rows."""
     inputs = tables(spark, data_dir)
     roads = enrich.publish_enriched(
-        inputs.road_exports(), inputs.predictions(), inputs.surface_classes(), new_folder(spark, "enriched")
+        inputs.road_exports(),
+        inputs.predictions(),
+        inputs.surface_classes(),
+        new_folder(spark, "enriched"),
     )
     return roads.drop("file_name", "crs", "geometry_status")
 
@@ -43,7 +46,10 @@ def enrich_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, folder = tables(spark, data_dir), new_folder(spark, "enriched-files")
     ingest_into(spark, data_dir, folder)
     return enrich.enrich_export_files(
-        storage.join(folder, "downloads"), inputs.predictions(), inputs.surface_classes(), storage.join(folder, "enriched")
+        storage.join(folder, "downloads"),
+        inputs.predictions(),
+        inputs.surface_classes(),
+        storage.join(folder, "enriched"),
     )
 
 
@@ -59,7 +65,9 @@ SELECT lower(export_country) AS country, {PUBLISHED_METRICS} FROM {ENRICHED} GRO
 def join_roads_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export road with the class and length of each prediction that matches it."""
     pairs = pair_roads(export_roads(spark, data_dir), current_predictions(spark, data_dir))
-    matched = [predicted(name).alias(name) for name in ("country_iso_a3", "pred_class", "osm_length")]
+    matched = [
+        predicted(name).alias(name) for name in ("country_iso_a3", "pred_class", "osm_length")
+    ]
     return pairs.select("export_country", "feature_id", "osm_number", *matched)
 
 

@@ -30,7 +30,9 @@ def approx_frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surface_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each road is paved, learned from the roads whose surface is mapped."""
-    return learning.classify_surfaces(current_predictions(spark, data_dir), tables(spark, data_dir).osm_elements())
+    return learning.classify_surfaces(
+        current_predictions(spark, data_dir), tables(spark, data_dir).osm_elements()
+    )
 
 
 def prediction_reliability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,14 @@ from tarline.operators.quality import attribute_profile
 from tarline.operators.scale import spread
 from tarline.operators.shapes import describe_geometry, with_outline
 from tarline.plans.ingest import load_exports
-from tarline.queries.common import EXPORT_FILES, EXPORT_NUMBER, IS_EMPTY, ROUNDED_GEOMETRY, shaped_sql, tables
+from tarline.queries.common import (
+    EXPORT_FILES,
+    EXPORT_NUMBER,
+    IS_EMPTY,
+    ROUNDED_GEOMETRY,
+    shaped_sql,
+    tables,
+)
 from tarline.runtime import new_folder
 from tarline.sources.exports import scan_export_archives
 from tarline.sources.scan import attribute
@@ -134,12 +141,16 @@ FROM {shaped_sql("road_exports")}"""
 def geometry_to_wkt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The geometry of every archived export feature, as WKT at the published precision."""
     features = scan_export_archives(tables(spark, data_dir).export_archives()).features()
-    return features.select(*_FILE_KEYS, "position", geometry.normalized(F.col("geometry")).alias("geometry"))
+    return features.select(
+        *_FILE_KEYS, "position", geometry.normalized(F.col("geometry")).alias("geometry")
+    )
 
 
 def geometry_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export road's geometry as uniform text at the published precision."""
-    uniform = _geometries(spark, data_dir).withColumn("geometry", geometry.normalized(F.col("geometry")))
+    uniform = _geometries(spark, data_dir).withColumn(
+        "geometry", geometry.normalized(F.col("geometry"))
+    )
     return with_outline(uniform).select("feature_id", "geometry", "points")
 
 

@@ -58,7 +58,9 @@ SELECT export_country, country_iso_a3, count(*) AS prediction_rows FROM {SERVED}
 def filter_country_alpha2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current predictions whose country is exactly a known alpha-2 code."""
     known = tables(spark, data_dir).country_codes()
-    return current_predictions(spark, data_dir).join(known, F.col("country") == F.col("alpha2"), "left_semi")
+    return current_predictions(spark, data_dir).join(
+        known, F.col("country") == F.col("alpha2"), "left_semi"
+    )
 
 
 FILTER_COUNTRY_ALPHA2_SQL = f"""
@@ -84,7 +86,9 @@ NUMERIC_OSM_ID_SQL = f"SELECT osm_id, {PREDICTION_NUMBER} AS osm_number FROM pre
 
 def way_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prediction's id with the way that it is looked up as in the raw map."""
-    return numeric_osm_id(spark, data_dir).select("osm_id", ids.way_key(F.col("osm_number")).alias("way_key"))
+    return numeric_osm_id(spark, data_dir).select(
+        "osm_id", ids.way_key(F.col("osm_number")).alias("way_key")
+    )
 
 
 WAY_KEY_SQL = f"SELECT osm_id, 'way/' || {PREDICTION_NUMBER} AS way_key FROM predictions"
@@ -92,9 +96,13 @@ WAY_KEY_SQL = f"SELECT osm_id, 'way/' || {PREDICTION_NUMBER} AS way_key FROM pre
 
 def write_partition_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store current predictions by continent and country, and count what each folder holds."""
-    tree = write_prediction_tree(current_predictions(spark, data_dir), new_folder(spark, "prediction-tree"))
+    tree = write_prediction_tree(
+        current_predictions(spark, data_dir), new_folder(spark, "prediction-tree")
+    )
     return tree.groupBy("continent", "country").agg(
-        F.count("*").alias("prediction_rows"), F.count_distinct("osm_id").alias("roads"), km("length").alias("km")
+        F.count("*").alias("prediction_rows"),
+        F.count_distinct("osm_id").alias("roads"),
+        km("length").alias("km"),
     )
 
 

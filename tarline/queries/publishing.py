@@ -34,7 +34,9 @@ def published_name(spark: SparkSession, data_dir: str) -> DataFrame:
 PUBLISHED_NAME_SQL = f"SELECT export_country, {_STEM} AS published_name FROM {CHOSEN_FILES}"
 
 
-def _write_and_check(spark: SparkSession, data_dir: str, layout: FileLayout, *figures: Column) -> DataFrame:
+def _write_and_check(
+    spark: SparkSession, data_dir: str, layout: FileLayout, *figures: Column
+) -> DataFrame:
     folder = new_folder(spark, "published")
     replace_road_files(export_roads(spark, data_dir), folder, _ATTRIBUTES, layout)
     scan = scan_files(list_files(spark, folder), columns=["name", "surface"])
@@ -54,7 +56,16 @@ def write_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one FeatureCollection per country and report what the files hold."""
     null_surfaces = (F.count("position") - F.count(attribute("surface"))).alias("null_surfaces")
     files = _write_and_check(spark, data_dir, FileLayout(("geojson",)), null_surfaces)
-    return files.select("file_name", "features", "without_points", "points", "null_surfaces", "name_chars", "min_x", "max_y")
+    return files.select(
+        "file_name",
+        "features",
+        "without_points",
+        "points",
+        "null_surfaces",
+        "name_chars",
+        "min_x",
+        "max_y",
+    )
 
 
 WRITE_GEOJSON_SQL = f"""
@@ -67,8 +78,10 @@ FROM {shaped_sql(ROADS)} GROUP BY export_country"""
 
 
 def write_gpkg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one GeoPackage per country, in its coordinate system, and report what the files hold."""
-    files = _write_and_check(spark, data_dir, FileLayout(("gpkg",)), F.count_if("has_z").alias("z_features"))
+    """Write one GeoPackage per country, in its coordinate system, and report what each holds."""
+    files = _write_and_check(
+        spark, data_dir, FileLayout(("gpkg",)), F.count_if("has_z").alias("z_features")
+    )
     counts = ("features", "without_points", "z_features", "points", "name_chars")
     return files.select("file_name", "crs", *counts, "min_x", "min_y", "max_x", "max_y")
 
@@ -88,12 +101,22 @@ def _write_archives(roads: DataFrame, layout: FileLayout) -> DataFrame:
     spark = roads.sparkSession
     folder = new_folder(spark, "published")
     written = replace_road_files(roads, folder, _ATTRIBUTES, layout, order_by="feature_id")
-    scan = scan_archives(list_files(spark, folder), FORMATS, key="file_name", columns=["feature_id"], geometry=False)
+    scan = scan_archives(
+        list_files(spark, folder), FORMATS, key="file_name", columns=["feature_id"], geometry=False
+    )
     feature_id = attribute("feature_id").cast("long")
-    members = scan.files(F.min(feature_id).alias("first_feature_id"), F.max(feature_id).alias("last_feature_id"))
+    members = scan.files(
+        F.min(feature_id).alias("first_feature_id"), F.max(feature_id).alias("last_feature_id")
+    )
     places = written.select("file_name", F.col("country").alias("export_country"), "piece")
     return members.join(places, "file_name").select(
-        "file_name", "member", "export_country", "piece", "features", "first_feature_id", "last_feature_id"
+        "file_name",
+        "member",
+        "export_country",
+        "piece",
+        "features",
+        "first_feature_id",
+        "last_feature_id",
     )
 
 

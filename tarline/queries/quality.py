@@ -51,7 +51,9 @@ GROUP BY ALL"""
 
 def validate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the export roads that cannot be joined, counted or drawn, and give their flags."""
-    flagged = quarantine.validate_exports(export_roads(spark, data_dir), new_folder(spark, "quarantine"))
+    flagged = quarantine.validate_exports(
+        export_roads(spark, data_dir), new_folder(spark, "quarantine")
+    )
     return flagged.select("feature_id", "export_country", *quality.EXPORT_FLAGS)
 
 
@@ -68,7 +70,9 @@ WHERE bad_id OR repeated_id OR no_highway OR bad_geometry OR off_globe"""
 
 def join_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, how many export roads find no, one or several predictions."""
-    return quality.join_match_report(export_roads(spark, data_dir), current_predictions(spark, data_dir))
+    return quality.join_match_report(
+        export_roads(spark, data_dir), current_predictions(spark, data_dir)
+    )
 
 
 JOIN_MATCH_REPORT_SQL = f"""
@@ -98,7 +102,9 @@ WHERE osm_number IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1"""
 
 def orphan_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions that enrichment uses and drops, by country and cause."""
-    return quality.orphan_predictions(current_predictions(spark, data_dir), export_roads(spark, data_dir))
+    return quality.orphan_predictions(
+        current_predictions(spark, data_dir), export_roads(spark, data_dir)
+    )
 
 
 ORPHAN_PREDICTIONS_SQL = f"""
@@ -115,7 +121,9 @@ GROUP BY 1, 2"""
 
 def stored_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored classes and labels that differ from the rules; backfill publishes them unchecked."""
-    return quality.stored_label_audit(current_predictions(spark, data_dir), tables(spark, data_dir).surface_classes())
+    return quality.stored_label_audit(
+        current_predictions(spark, data_dir), tables(spark, data_dir).surface_classes()
+    )
 
 
 STORED_LABEL_AUDIT_SQL = f"""
@@ -133,7 +141,9 @@ WHERE "stored" IS DISTINCT FROM expected GROUP BY 1, 2, 3, 4"""
 def tag_override_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which export tag values the predictions replace, and whether the class changes."""
     classes = tables(spark, data_dir).surface_classes()
-    return quality.tag_overrides(export_roads(spark, data_dir), current_predictions(spark, data_dir), classes)
+    return quality.tag_overrides(
+        export_roads(spark, data_dir), current_predictions(spark, data_dir), classes
+    )
 
 
 TAG_OVERRIDE_REPORT_SQL = f"""
@@ -153,8 +163,10 @@ GROUP BY 1, 2, 3"""
 
 
 def unknown_surface_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The surface values that the vocabulary misses, and the class that cleaning would give them."""
-    return quality.unknown_surface_tags(export_roads(spark, data_dir), tables(spark, data_dir).surface_classes())
+    """The surface values that the vocabulary misses, and their class after light cleaning."""
+    return quality.unknown_surface_tags(
+        export_roads(spark, data_dir), tables(spark, data_dir).surface_classes()
+    )
 
 
 UNKNOWN_SURFACE_TAGS_SQL = f"""
@@ -175,7 +187,9 @@ FROM missed LEFT JOIN (SELECT surface_class, list(surface) AS words FROM surface
 
 def country_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the predictions' alpha-2 and alpha-3 codes agree."""
-    return quality.country_code_audit(current_predictions(spark, data_dir), tables(spark, data_dir).country_codes())
+    return quality.country_code_audit(
+        current_predictions(spark, data_dir), tables(spark, data_dir).country_codes()
+    )
 
 
 COUNTRY_CODE_AUDIT_SQL = f"""
@@ -229,8 +243,10 @@ FROM counts GROUP BY 1, 2"""
 
 
 def match_by_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions for export roads whose ids changed or are unreadable, found by their end points."""
-    return matching.match_by_endpoints(export_roads(spark, data_dir), current_predictions(spark, data_dir))
+    """Predictions for export roads whose ids changed or are unreadable, found by end points."""
+    return matching.match_by_endpoints(
+        export_roads(spark, data_dir), current_predictions(spark, data_dir)
+    )
 
 
 _ENDS = "list_sort([vertices[1][:2], vertices[-1][:2]]) AS ends"
@@ -248,5 +264,7 @@ FROM lost JOIN offered USING (export_country, ends) GROUP BY 1, 2"""
 
 
 def conflate_by_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions for split, merged or redrawn export roads, by how closely the lines run together."""
-    return matching.conflate_by_shape(export_roads(spark, data_dir), current_predictions(spark, data_dir))
+    """Predictions for split, merged or redrawn export roads, found by the course of the lines."""
+    return matching.conflate_by_shape(
+        export_roads(spark, data_dir), current_predictions(spark, data_dir)
+    )

@@ -64,18 +64,24 @@ def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the older predictions, merge the current ones in, and give each road's surviving row."""
-    predictions, table = tables(spark, data_dir).predictions(), Table(spark, new_folder(spark, "predictions"))
+    """Store the older predictions, merge the current ones in, and give each road's row."""
+    predictions, table = (
+        tables(spark, data_dir).predictions(),
+        Table(spark, new_folder(spark, "predictions")),
+    )
     maintain.start_prediction_table(table, older(predictions))
     lengths = [nan_to_null(name).alias(name) for name in ("length", "predicted_length")]
     merged = maintain.merge_predictions(table, current(predictions))
-    return merged.select("osm_id", "action", "country", "pred_class", *lengths, "mean_timestamp", "source_file")
+    return merged.select(
+        "osm_id", "action", "country", "pred_class", *lengths, "mean_timestamp", "source_file"
+    )
 
 
 UPSERT_PREDICTIONS_SQL = f"""
 WITH stored AS {latest_sql(OLDER)}, incoming AS {LATEST}
 SELECT osm_id, action, country, pred_class, if(isnan(length), NULL, length) AS length,
-    if(isnan(predicted_length), NULL, predicted_length) AS predicted_length, mean_timestamp, source_file
+    if(isnan(predicted_length), NULL, predicted_length) AS predicted_length,
+    mean_timestamp, source_file
 FROM (SELECT *, if(osm_id IN (SELECT osm_id FROM stored), 'updated', 'inserted') AS action
       FROM incoming
       UNION ALL SELECT *, 'kept' FROM stored ANTI JOIN incoming USING (osm_id))"""
@@ -135,7 +141,14 @@ def refresh_enriched_roads(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(figures(table.read(), "after"), "export_country")
         .join(touched.groupBy("export_country").count(), "export_country", "left")
         .withColumn("touched_roads", F.coalesce("count", F.lit(0)))
-        .select("export_country", "touched_roads", "rows_before", "rows_after", "paved_km_before", "paved_km_after")
+        .select(
+            "export_country",
+            "touched_roads",
+            "rows_before",
+            "rows_after",
+            "paved_km_before",
+            "paved_km_after",
+        )
     )
 
 

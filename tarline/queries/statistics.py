@@ -18,7 +18,12 @@ from tarline.sources.reports import read_country_totals, read_csv
 
 def published_identifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country and piece that each file name stands for; both are null for a stray file."""
-    return tables(spark, data_dir).published_files().select("file_name").withColumns(published.identity())
+    return (
+        tables(spark, data_dir)
+        .published_files()
+        .select("file_name")
+        .withColumns(published.identity())
+    )
 
 
 _PATTERN = "'^pub_(.*?)_roadsurface_lines(?:_([0-9]+))?'"
@@ -42,13 +47,21 @@ QUALIFY row_number() OVER (PARTITION BY country, piece ORDER BY file_name) = 1""
 
 def scan_published(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roads of all published files as one table, with format twins counted once."""
-    columns = ["osm_id", "surface", "name", LABEL, "osm_length", "predicted_length", "DL_mean_timestamp"]
+    columns = [
+        "osm_id",
+        "surface",
+        "name",
+        LABEL,
+        "osm_length",
+        "predicted_length",
+        "DL_mean_timestamp",
+    ]
     roads = published.read_published(tables(spark, data_dir).published_files(), columns)
     return roads.withColumnRenamed("DL_mean_timestamp", "mean_timestamp")
 
 
 def file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read status and kilometres of every published file, so that broken or incomplete ones show."""
+    """Read status and kilometres of every published file, to show broken or incomplete ones."""
     return published.measure_files(tables(spark, data_dir).published_files())
 
 

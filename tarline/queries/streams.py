@@ -41,10 +41,19 @@ _ROAD_COLUMNS = (
     "osm_length",
     "predicted_length",
 )
-_RESOURCE_COLUMNS = ("country", "download_url", "created", "dataset_index", "resource_index", "resources_seen")
+_RESOURCE_COLUMNS = (
+    "country",
+    "download_url",
+    "created",
+    "dataset_index",
+    "resource_index",
+    "resources_seen",
+)
 
 
-def _replayed(spark: SparkSession, data_dir: str, table: str, job: Callable[[DataFrame, str], StreamingQuery]) -> DataFrame:
+def _replayed(
+    spark: SparkSession, data_dir: str, table: str, job: Callable[[DataFrame, str], StreamingQuery]
+) -> DataFrame:
     path = new_folder(spark, "stream")
     job(replay(spark, tables(spark, data_dir).paths[table], TABLES[table]), path).awaitTermination()
     return Table(spark, path).read()
@@ -80,7 +89,9 @@ FROM (SELECT *, unnest({TOKENS}) AS code FROM (SELECT DISTINCT * FROM {CURRENT})
 
 def stream_latest_resource(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's newest export, kept current as catalog entries arrive."""
-    return _replayed(spark, data_dir, "dataset_catalog", jobs.track_newest_resources).select(*_RESOURCE_COLUMNS)
+    return _replayed(
+        spark, data_dir, "dataset_catalog", jobs.track_newest_resources
+    ).select(*_RESOURCE_COLUMNS)
 
 
 STREAM_LATEST_RESOURCE_SQL = f"SELECT {', '.join(_RESOURCE_COLUMNS)} FROM ({LATEST_RESOURCE_SQL})"
@@ -88,7 +99,9 @@ STREAM_LATEST_RESOURCE_SQL = f"SELECT {', '.join(_RESOURCE_COLUMNS)} FROM ({LATE
 
 def stream_current_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kilometres per country and class while new predictions replace earlier ones."""
-    return jobs.surface_totals(_replayed(spark, data_dir, "predictions", jobs.track_latest_predictions))
+    return jobs.surface_totals(
+        _replayed(spark, data_dir, "predictions", jobs.track_latest_predictions)
+    )
 
 
 STREAM_CURRENT_SURFACE_SQL = f"""
@@ -111,4 +124,6 @@ FROM {CURRENT} WHERE mean_timestamp IS NOT NULL GROUP BY 1, 2"""
 
 def stream_published_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country statistics kept current as published files land, with format twins counted once."""
-    return jobs.published_totals(_replayed(spark, data_dir, "published_files", jobs.track_published_files))
+    return jobs.published_totals(
+        _replayed(spark, data_dir, "published_files", jobs.track_published_files)
+    )

@@ -127,7 +127,9 @@ FROM {LATEST} WHERE pred_class IS NOT NULL GROUP BY 1, 2"""
 
 def mapping_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's hundred untagged roads of which the model has seen the most."""
-    return summaries.mapping_candidates(current_predictions(spark, data_dir), tables(spark, data_dir).osm_elements())
+    return summaries.mapping_candidates(
+        current_predictions(spark, data_dir), tables(spark, data_dir).osm_elements()
+    )
 
 
 MAPPING_CANDIDATES_SQL = f"""

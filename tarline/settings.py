@@ -49,7 +49,11 @@ class Settings:
         base = posixpath.dirname(storage.mounted_path(path) or path)
 
         def located(entry: str) -> str:
-            return entry if storage.has_scheme(entry) else qualified(spark, posixpath.join(base, entry))
+            return (
+                entry
+                if storage.has_scheme(entry)
+                else qualified(spark, posixpath.join(base, entry))
+            )
 
         values["inputs"] = {name: located(entry) for name, entry in values["inputs"].items()}
         values["output"] = located(values["output"])

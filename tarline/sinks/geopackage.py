@@ -70,7 +70,10 @@ def _geometry_blobs(batch: pa.RecordBatch, srs: int) -> Iterator[bytes | None]:
     """Each row's header and WKB. The coordinates are copied straight out of the Arrow buffer."""
     lines = batch["lines"]
     line_starts = lines.offsets.to_numpy().tolist()
-    point_starts, number_starts = lines.values.offsets.to_numpy(), lines.values.values.offsets.to_numpy()
+    point_starts, number_starts = (
+        lines.values.offsets.to_numpy(),
+        lines.values.values.offsets.to_numpy(),
+    )
     numbers = lines.values.values.values.to_numpy().astype("<f8", copy=False)
     for kind, first, stop in zip(batch["geometry_type"].to_pylist(), line_starts, line_starts[1:]):
         if kind is None:
@@ -85,7 +88,10 @@ def _geometry_blobs(batch: pa.RecordBatch, srs: int) -> Iterator[bytes | None]:
         if kind == "MultiLineString":
             parts.insert(0, struct.pack("<BII", 1, z_code + 5, stop - first))
         flags = 0b00001 if stop > first else 0b10001
-        yield struct.pack("<2sBBi", b"GP", 0, flags, srs) + (b"".join(parts) or struct.pack("<BII", 1, 2, 0))
+        yield (
+            struct.pack("<2sBBi", b"GP", 0, flags, srs)
+            + (b"".join(parts) or struct.pack("<BII", 1, 2, 0))
+        )
 
 
 def _corners(lines: pa.Array) -> list[tuple[float, float]]:
@@ -98,7 +104,11 @@ def _corners(lines: pa.Array) -> list[tuple[float, float]]:
 
 
 def _values(column: pa.Array) -> Sequence:
-    return column.to_numpy(zero_copy_only=False) if pa.types.is_string(column.type) else column.to_pylist()
+    return (
+        column.to_numpy(zero_copy_only=False)
+        if pa.types.is_string(column.type)
+        else column.to_pylist()
+    )
 
 
 def _srs_id(crs: str | None) -> int:
@@ -112,7 +122,9 @@ def pack(roads: pa.RecordBatch, crs: str | None, extra_columns: Sequence[str]) -
     """
     attributes = roads["attributes"]
     types = [*(_sql_type(field.type) for field in attributes.type), *["TEXT"] * len(extra_columns)]
-    *names, row_id, geometry = _distinct_names([*attributes.type.names, *extra_columns, "fid", "geom"])
+    *names, row_id, geometry = _distinct_names(
+        [*attributes.type.names, *extra_columns, "fid", "geom"]
+    )
     declared = [
         f"{sql_name(row_id)} INTEGER PRIMARY KEY NOT NULL",
         f"{sql_name(geometry)} GEOMETRY",
@@ -129,22 +141,34 @@ def pack(roads: pa.RecordBatch, crs: str | None, extra_columns: Sequence[str]) -
         return database.serialize()
 
 
-def _copy_fragments(database: sqlite3.Connection, fragments: Iterable[bytes], name: str) -> tuple[str, list]:
+def _copy_fragments(
+    database: sqlite3.Connection, fragments: Iterable[bytes], name: str
+) -> tuple[str, list]:
     """Fill the feature table inside SQLite; return its geometry column and its extent."""
     database.execute("ATTACH ':memory:' AS fragment")
     table, columns, corners = f"main.{sql_name(name)}", [], []
     for fragment in fragments:
         database.deserialize(fragment, name="fragment")
         if not columns:
-            [(declaration,)] = database.execute("SELECT sql FROM fragment.sqlite_master WHERE name = 'features'")
+            [(declaration,)] = database.execute(
+                "SELECT sql FROM fragment.sqlite_master WHERE name = 'features'"
+            )
             database.execute(declaration.replace("features", table, 1))
-            columns = [row[1] for row in database.execute("PRAGMA fragment.table_info(features)")][1:]
-        database.execute(f"INSERT INTO {table} SELECT NULL, {', '.join(map(sql_name, columns))} FROM fragment.features")
+            columns = [
+                row[1] for row in database.execute("PRAGMA fragment.table_info(features)")
+            ][1:]
+        values = ", ".join(map(sql_name, columns))
+        database.execute(f"INSERT INTO {table} SELECT NULL, {values} FROM fragment.features")
         corners += database.execute("SELECT x, y FROM fragment.corners")
-    return columns[0], [*np.min(corners, axis=0), *np.max(corners, axis=0)] if corners else [None] * 4
+    return (
+        columns[0],
+        [*np.min(corners, axis=0), *np.max(corners, axis=0)] if corners else [None] * 4,
+    )
 
 
-def assemble(fragments: Iterable[bytes], stream: BinaryIO, name: str, crs: str | None, work_file: str | None) -> None:
+def assemble(
+    fragments: Iterable[bytes], stream: BinaryIO, name: str, crs: str | None, work_file: str | None
+) -> None:
     """Write a GeoPackage of one or more fragments.
 
     It is built in ``work_file``, or in memory if the output store cannot be mounted.
@@ -164,7 +188,10 @@ def assemble(fragments: Iterable[bytes], stream: BinaryIO, name: str, crs: str |
             " VALUES (?, 'features', ?, ?, ?, ?, ?, ?)",
             [name, name, *extent, srs],
         )
-        database.execute("INSERT INTO gpkg_geometry_columns VALUES (?, ?, 'GEOMETRY', ?, 2, 0)", [name, geometry, srs])
+        database.execute(
+            "INSERT INTO gpkg_geometry_columns VALUES (?, ?, 'GEOMETRY', ?, 2, 0)",
+            [name, geometry, srs],
+        )
         if work_file is None:
             stream.write(database.serialize())
     if work_file is not None:

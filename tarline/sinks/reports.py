@@ -20,7 +20,7 @@ from tarline.runtime import ship_package
 def _write_text_files(
     lines: DataFrame, paths: Sequence[str], opening: str, separator: str = "", closing: str = ""
 ) -> None:
-    """Write rows of ``path``, ``order`` and ``line``. Each of ``paths`` is written even if empty."""
+    """Write rows of ``path``, ``order`` and ``line``. All ``paths`` are written, even empty."""
 
     def write(path: str, chunks: Iterable[list[str]]) -> None:
         with storage.create_file(path) as stream:
@@ -35,7 +35,9 @@ def _write_text_files(
             yield pa.record_batch({"path": [path]})
 
     ship_package(lines.sparkSession)
-    arranged = lines.repartition("path").sortWithinPartitions("path", "order").select("path", "line")
+    arranged = (
+        lines.repartition("path").sortWithinPartitions("path", "order").select("path", "line")
+    )
     written = {row.path for row in arranged.mapInArrow(write_task, "path string").collect()}
     for path in set(paths) - written:
         write(path, [])
@@ -62,9 +64,11 @@ def write_csv(report: DataFrame, path: str) -> None:
 
 
 def write_lists(lists: DataFrame, column: str, folder: str, file_names: Mapping[str, str]) -> None:
-    """Write ``column`` as one sorted CSV file per ``list_name``; an empty list has just a header."""
+    """Write ``column`` as one sorted CSV file per ``list_name``, even for an empty list."""
     paths = {name: storage.join(folder, file_name) for name, file_name in file_names.items()}
-    path = F.create_map(*[F.lit(text) for pair in paths.items() for text in pair])[F.col("list_name")]
+    path = F.create_map(
+        *[F.lit(text) for pair in paths.items() for text in pair]
+    )[F.col("list_name")]
     lines = lists.select(path.alias("path"), F.col(column).alias("order"), _csv_line([column]))
     _write_text_files(lines, list(paths.values()), column + "\n")
 
@@ -79,5 +83,7 @@ def write_manifest(newest: DataFrame, path: str) -> None:
         "name",
     )
     entry = F.regexp_replace(F.to_json(F.create_map("country", resource)), r"\A\{|\}\z", "")
-    lines = newest.select(F.lit(path).alias("path"), F.col("country").alias("order"), entry.alias("line"))
+    lines = newest.select(
+        F.lit(path).alias("path"), F.col("country").alias("order"), entry.alias("line")
+    )
     _write_text_files(lines, [path], "{\n", ",\n", "\n}\n")

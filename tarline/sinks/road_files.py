@@ -37,7 +37,7 @@ from tarline.sources.folders import list_files
 from tarline.versions import VersionedFolder
 
 FORMATS = ("geojson", "gpkg")
-ROWS_PER_FILE = 4_000_000
+ROWS_PER_FILE = 3_000_000
 ROWS_PER_TASK = 100_000
 
 _FILE = {"file_name": pa.string(), "country": pa.string(), "piece": pa.int32()}
@@ -86,54 +86,51 @@ def write_road_files(
     ``crs`` and ``extra_columns``, whose values come from the roads' ``extra_tags`` map. Every
     country in ``headers`` gets files, even without roads.
     """
-    spark = roads.sparkSession
+    plan = pin(_plan_files(roads, country, headers, layout))
+    _refuse_leftovers(plan, folder, layout.naming)
+    sums = plan.coalesce(1).agg(total("roads"), total("pieces"), F.count("*"))
+    all_roads, all_pieces, countries = sums.first()
+
+    values = [_plain_value(roads.schema[name]).alias(name) for name in attributes]
     rows = roads.select(
         F.col(country).alias("country"),
-        (F.col(order_by) if order_by else F.lit(0)).alias("order"),
-        F.struct(*[_plain_value(roads.schema[name]).alias(name) for name in attributes]).alias("attributes"),
-        (F.col("extra_tags") if headers is not None else F.lit(None).cast("map<string,string>")).alias("extra_tags"),
+        F.struct(*values).alias("attributes"),
         "geometry",
+        *([F.col(order_by).alias("order")] if order_by else []),
+        *([] if headers is None else ["extra_tags"]),
     )
-    plan = pin(_plan_files(roads, country, headers, layout))
-    all_roads, all_pieces, countries = plan.coalesce(1).agg(total("roads"), total("pieces"), F.count("*")).first()
-    _refuse_leftovers(plan, folder, layout.naming)
-
     if all_pieces > countries:
+        piece = F.ceil(F.col("place") / layout.rows_per_file).cast("int")
         rows = number_rows(rows, ["country"], ["order"] if order_by else [])
-        piece = (F.col("place") - 1) / layout.rows_per_file + 1
     else:
-        rows, piece = spread(rows), F.lit(1)
-    rows = rows.withColumn("piece", piece.cast("int")).join(plan, "country")
-    if headers is not None:
-        without_roads = plan.where(F.col("roads") == 0).withColumn("piece", F.lit(1))
-        rows = rows.unionByName(without_roads, allowMissingColumns=True)
-
-    def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, run in runs_by(batches, "stem"):
-            yield from (_pack(batch, layout) for batch in run)
-
-    def assemble_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, run in runs_by(batches, "file_name"):
-            yield _assemble(rows_of(run), folder, layout.zipped)
+        piece, rows = F.lit(1), spread(rows)
+    rows = rows.withColumn("piece", piece).join(plan, "country")
+    rows = (
+        rows.withColumn("extra_values", F.col("extra_columns"))
+        if headers is None
+        else _with_extras(rows, plan)
+    )
 
-    ship_package(spark)
-    storage.make_folder(folder)
-    stem = layout.naming.published_stem(F.col("country"), F.when(F.col("pieces") > 1, F.col("piece")))
-    rendered = _render(rows.sortWithinPartitions("country", "piece").withColumn("stem", stem), layout)
-    fragments = rendered.mapInArrow(pack_task, from_arrow_schema(_FRAGMENTS))
     # Several tasks per piece make it rare that hashing gives one task two large files.
-    wanted_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(all_roads / ROWS_PER_TASK))
-    by_file = fragments.repartition(min(wanted_tasks, 8 * all_pieces + 1), "file_name").sortWithinPartitions("file_name")
-    written = materialize(by_file.mapInArrow(assemble_task, from_arrow_schema(_WRITTEN)))
-    rejected = written.where(F.col("rejected_geometries") > 0).select("file_name", "rejected_geometries")
-    warn_about(rejected, "Malformed or non-line geometries written as null")
+    cores = roads.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(cores, math.ceil(all_roads / ROWS_PER_TASK)), 8 * all_pieces + 1)
+    written = _write(_render(rows, layout), folder, layout, tasks)
+    rejected = written.where(F.col("rejected_geometries") > 0)
+    warn_about(
+        rejected.select("file_name", "rejected_geometries"),
+        "Malformed or non-line geometries written as null",
+    )
     return written
 
 
 def replace_road_files(
-    roads: DataFrame, folder: str, attributes: Sequence[str], layout: FileLayout = FileLayout(), **options
+    roads: DataFrame,
+    folder: str,
+    attributes: Sequence[str],
+    layout: FileLayout = FileLayout(),
+    **options,
 ) -> DataFrame:
-    """Publish all roads as a new version of ``folder``, so that no earlier file or piece remains."""
+    """Publish all roads as a new version of ``folder``, which has no earlier file or piece."""
     release = VersionedFolder(folder)
     version = release.new_version()
     written = write_road_files(roads, release.folder(version), attributes, layout, **options)
@@ -153,10 +150,14 @@ def _plain_value(field: T.StructField) -> Column:
     return value if isinstance(kind, (T.IntegralType, T.BooleanType)) else value.cast("string")
 
 
-def _plan_files(roads: DataFrame, country: str, headers: DataFrame | None, layout: FileLayout) -> DataFrame:
+def _plan_files(
+    roads: DataFrame, country: str, headers: DataFrame | None, layout: FileLayout
+) -> DataFrame:
     """Per ``country``: its ``roads``, ``pieces``, ``crs`` and ``extra_columns``."""
     crs = F.col("crs") if "crs" in roads.columns else F.lit(geometry.WGS84)
-    counts = roads.groupBy(F.col(country).alias("country"), crs.alias("crs")).agg(F.count("*").alias("roads"))
+    counts = roads.groupBy(F.col(country).alias("country"), crs.alias("crs")).agg(
+        F.count("*").alias("roads")
+    )
     parts = counts.withColumn("extra_columns", F.array().cast("array<string>"))
     if headers is not None:
         parts = parts.union(headers.select(country, "crs", F.lit(0), "extra_columns"))
@@ -174,8 +175,12 @@ def _refuse_leftovers(plan: DataFrame, folder: str, naming: Naming) -> None:
         return
     name = F.col("file_name")
     piece = naming.published_piece(name).try_cast("long")
-    replaced = F.when(F.col("pieces") == 1, piece.isNull()).otherwise(piece.between(1, F.col("pieces")))
-    present = list_files(plan.sparkSession, folder).join(plan, naming.published_country(name) == F.lower("country"))
+    replaced = F.when(F.col("pieces") == 1, piece.isNull()).otherwise(
+        piece.between(1, F.col("pieces"))
+    )
+    present = list_files(plan.sparkSession, folder).join(
+        plan, naming.published_country(name) == F.lower("country")
+    )
     if leftover := present.where(~replaced.eqNullSafe(True)).first():
         raise LeftoverPieces(
             f"{leftover.path} is from a run that cut its country into other pieces. "
@@ -183,45 +188,75 @@ def _refuse_leftovers(plan: DataFrame, folder: str, naming: Naming) -> None:
         )
 
 
-def _render(rows: DataFrame, layout: FileLayout) -> DataFrame:
-    """Everything that the formats need of each road."""
-    wkt, state = F.col("geometry"), F.col("geometry_status")
+def _with_extras(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Line up each road's values with its file's extra columns; give empty files a blank row."""
     taken = rows.schema["attributes"].dataType.names
-    shaped = rows.withColumn("geometry_status", geometry.status(wkt)).withColumns(
+
+    def free_name(name: Column) -> Column:
+        # Names that already carry the suffix move along too, so that no two become equal.
+        is_taken = F.regexp_replace(name, r"(_1)+\z", "").isin(taken)
+        return F.when(is_taken, F.concat(name, F.lit("_1"))).otherwise(name)
+
+    without_roads = plan.where(F.col("roads") == 0).withColumn("piece", F.lit(1))
+    return rows.unionByName(without_roads, allowMissingColumns=True).withColumns(
         {
-            "geometry_type": F.when(state.isin("ok", "empty"), geometry.line_type(wkt)),
-            "lines": F.coalesce(geometry.coordinates(wkt), F.array()),
-            "extra_values": F.transform("extra_columns", lambda name: F.try_element_at("extra_tags", name)),
-            "extra_columns": F.transform(
-                "extra_columns", lambda name: F.when(name.isin(taken), F.concat(name, F.lit("_1"))).otherwise(name)
-            ),
-            "is_road": F.col("attributes").isNotNull(),
-            "is_rejected": state == "rejected",
+            "extra_values": F.transform("extra_columns", lambda name: F.col("extra_tags")[name]),
+            "extra_columns": F.transform("extra_columns", free_name),
         }
     )
-    columns = ["stem", "country", "piece", "crs", "is_road", "is_rejected"]
+
+
+def _render(rows: DataFrame, layout: FileLayout) -> DataFrame:
+    """What the formats need of each road, with a partition's roads of one piece side by side."""
+    wkt, piece = F.col("geometry"), F.when(F.col("pieces") > 1, F.col("piece"))
+    status = geometry.status(wkt)
+    columns = [
+        "country",
+        "piece",
+        "crs",
+        layout.naming.published_stem(F.col("country"), piece).alias("stem"),
+        F.col("attributes").isNotNull().alias("is_road"),
+        (status == "rejected").alias("is_rejected"),
+    ]
     if "gpkg" in layout.formats:
-        columns += ["attributes", "extra_columns", "extra_values", "geometry_type", "lines"]
+        kind = F.when(status.isin("ok", "empty"), geometry.line_type(wkt)).alias("geometry_type")
+        lines = F.coalesce(geometry.coordinates(wkt), F.array()).alias("lines")
+        columns += ["attributes", "extra_columns", "extra_values", kind, lines]
     if "geojson" in layout.formats:
         columns.append(_feature_json().alias("feature"))
-    return shaped.select(*columns)
+    return rows.sortWithinPartitions("country", "piece").select(*columns)
 
 
 def _feature_json() -> Column:
-    def members(value: Column) -> Column:
-        text = F.to_json(value, {"ignoreNullFields": "false"})
-        return F.btrim(text, F.lit("{}"))
-
-    extras = F.zip_with("extra_columns", "extra_values", lambda name, value: members(F.create_map(name, value)))
+    with_nulls = {"ignoreNullFields": "false"}
+    own = F.to_json("attributes", with_nulls)
+    extras = F.to_json(F.map_from_arrays("extra_columns", "extra_values"), with_nulls)
+    merged = F.concat(F.left(own, F.length(own) - 1), F.lit(","), F.substr(extras, F.lit(2)))
     return F.concat(
-        F.lit('{"type":"Feature","properties":{'),
-        F.concat_ws(",", members(F.col("attributes")), extras),
-        F.lit('},"geometry":'),
+        F.lit('{"type":"Feature","properties":'),
+        F.when(F.size("extra_columns") > 0, merged).otherwise(own),
+        F.lit(',"geometry":'),
         F.coalesce(geometry.to_geojson(F.col("geometry")), F.lit("null")),
         F.lit("}"),
     )
 
 
+def _write(rendered: DataFrame, folder: str, layout: FileLayout, tasks: int) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, run in runs_by(batches, "stem"):
+            yield from (_pack(batch, layout) for batch in run)
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, run in runs_by(batches, "file_name"):
+            yield _assemble(rows_of(run), folder, layout.zipped)
+
+    ship_package(rendered.sparkSession)
+    storage.make_folder(folder)
+    fragments = rendered.mapInArrow(pack, from_arrow_schema(_FRAGMENTS))
+    by_file = fragments.repartition(tasks, "file_name").sortWithinPartitions("file_name")
+    return materialize(by_file.mapInArrow(assemble, from_arrow_schema(_WRITTEN)))
+
+
 def _pack(batch: pa.RecordBatch, layout: FileLayout) -> pa.RecordBatch:
     """One fragment per format, of roads that all belong to the same piece."""
     (head,) = batch.slice(0, 1).to_pylist()
@@ -229,7 +264,11 @@ def _pack(batch: pa.RecordBatch, layout: FileLayout) -> pa.RecordBatch:
     counts = {"features": roads.num_rows, "rejected_geometries": roads["is_rejected"].true_count}
     fragments = []
     for ending in layout.formats:
-        content = geojson.pack(roads) if ending == "geojson" else geopackage.pack(roads, head["crs"], head["extra_columns"])
+        content = (
+            geojson.pack(roads)
+            if ending == "geojson"
+            else geopackage.pack(roads, head["crs"], head["extra_columns"])
+        )
         name = f"{head['stem']}.{ending}.zip" if layout.zipped else f"{head['stem']}.{ending}"
         fragments.append({**head, **counts, "file_name": name, "content": content})
     return pa.RecordBatch.from_pylist(fragments, _FRAGMENTS)
@@ -264,5 +303,7 @@ def _assemble(fragments: Iterator[dict], folder: str, zipped: bool) -> pa.Record
             geojson.assemble(contents(), stream, stem, first["crs"])
         else:
             with storage.draft_beside(path) as draft:
-                geopackage.assemble(contents(), stream, stem, first["crs"], storage.mounted_path(draft))
+                geopackage.assemble(
+                    contents(), stream, stem, first["crs"], storage.mounted_path(draft)
+                )
     return pa.RecordBatch.from_pylist([written], _WRITTEN)

@@ -30,7 +30,14 @@ SKIPPED_ENDINGS = (".txt", ".zip")
 
 # What zipfile raises on damaged, encrypted or unsupported content. Storage errors are not among
 # them: those fail the task, so that Spark retries it.
-ARCHIVE_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
+ARCHIVE_ERRORS = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    EOFError,
+    RuntimeError,
+    ValueError,
+)
 
 _MEMBERS = pa.schema(
     {
@@ -74,7 +81,13 @@ def _describe(archive: zipfile.ZipFile, member: str) -> dict:
         digest = hashlib.file_digest(stream, "sha256").hexdigest()
         size = stream.tell()
     path = contained_path(member)
-    return {"member": member, "status": "ok", "bytes": size, "sha256": digest, "relative_path": path}
+    return {
+        "member": member,
+        "status": "ok",
+        "bytes": size,
+        "sha256": digest,
+        "relative_path": path,
+    }
 
 
 def _check(row: dict, skipped: tuple[str, ...]) -> list[dict]:
@@ -106,7 +119,9 @@ def _visit(archives: DataFrame, skipped: Sequence[str], target: Column) -> DataF
             yield pa.RecordBatch.from_pylist(rows, _MEMBERS)
 
     ship_package(archives.sparkSession)
-    return spread(archives).withColumn("target", target).mapInArrow(visit, from_arrow_schema(_MEMBERS))
+    return (
+        spread(archives).withColumn("target", target).mapInArrow(visit, from_arrow_schema(_MEMBERS))
+    )
 
 
 def archive_folder_name(download_url: Column) -> Column:
@@ -114,7 +129,9 @@ def archive_folder_name(download_url: Column) -> Column:
     return F.sha2(download_url, 256)
 
 
-def unpack_apart(archives: DataFrame, folder: str, skipped: Sequence[str] = SKIPPED_ENDINGS) -> DataFrame:
+def unpack_apart(
+    archives: DataFrame, folder: str, skipped: Sequence[str] = SKIPPED_ENDINGS
+) -> DataFrame:
     """Unpack each archive into its own subfolder, and list what it held.
 
     The list has one ``ok`` row per kept member, with its size and SHA-256. An archive that yields
@@ -125,7 +142,9 @@ def unpack_apart(archives: DataFrame, folder: str, skipped: Sequence[str] = SKIP
     return materialize(_visit(archives, skipped, target))
 
 
-def unpack_together(archives: DataFrame, folder: str, skipped: Sequence[str] = SKIPPED_ENDINGS) -> DataFrame:
+def unpack_together(
+    archives: DataFrame, folder: str, skipped: Sequence[str] = SKIPPED_ENDINGS
+) -> DataFrame:
     """Unpack all archives into one folder, and list what they held as ``unpack_apart`` does.
 
     Where archives share a member name, that of the first URL is written.
@@ -141,5 +160,7 @@ def unpack_together(archives: DataFrame, folder: str, skipped: Sequence[str] = S
             _extract(row, row["members"], folder)
             yield pa.record_batch({"download_url": [row["download_url"]]})
 
-    spread(archives.join(lookup(wanted), "download_url")).mapInArrow(extract, "download_url string").count()
+    spread(archives.join(lookup(wanted), "download_url")).mapInArrow(
+        extract, "download_url string"
+    ).count()
     return members

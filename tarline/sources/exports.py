@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarline.functions.names import DEFAULT_NAMING, EXPORT_FORMATS, Naming
-from tarline.schemas import EXPORT_ATTRIBUTES
+from tarline.runtime import materialize
+from tarline.schemas import EXPORT_ATTRIBUTES, EXPORT_EXTRAS
 from tarline.sources.folders import list_files
 from tarline.sources.scan import SLICE_BYTES, Scan, attribute, scan_archives, scan_files
 
@@ -32,6 +33,19 @@ def scan_export_archives(
     return scan_archives(archives, formats, prefix=naming.export_prefix)
 
 
+def as_export_table(features: DataFrame) -> DataFrame:
+    """The features of a folder in the fixed columns of ``road_exports``, each with a new id.
+
+    The table is stored at once, because the ids are stable only from then on.
+    """
+    tags = [
+        F.coalesce(attribute(name), attribute(name.replace("_", ":"))).alias(name)
+        for name in EXPORT_ATTRIBUTES + EXPORT_EXTRAS
+    ]
+    feature_id = F.monotonically_increasing_id().alias("feature_id")
+    return materialize(features.select(feature_id, "file_name", "crs", *tags, "geometry"))
+
+
 def as_roads(features: DataFrame) -> DataFrame:
     """Give scanned features the columns that enrichment needs; the rest become ``extra_tags``."""
     extras = F.map_filter("attributes", lambda name, _: ~name.isin(*EXPORT_ATTRIBUTES))

@@ -21,7 +21,11 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``path`` and ``size`` of the files directly in a folder's current version."""
     folder = VersionedFolder(folder).current()
     files = [
-        {"file_name": entry.base_name, "path": storage.join(folder, entry.base_name), "size": entry.size}
+        {
+            "file_name": entry.base_name,
+            "path": storage.join(folder, entry.base_name),
+            "size": entry.size,
+        }
         for entry in storage.list_folder(folder)
         if entry.is_file
     ]

@@ -60,7 +60,9 @@ class _Cursor:
             try:
                 value, end = _DECODER.raw_decode(self.text, self.at)
             except json.JSONDecodeError as error:
-                cut_short = error.pos > len(self.text) - _LONGEST_LITERAL or "Unterminated" in error.msg
+                cut_short = (
+                    error.pos > len(self.text) - _LONGEST_LITERAL or "Unterminated" in error.msg
+                )
                 if not (cut_short and self._read_on()):
                     raise
             else:
@@ -110,7 +112,10 @@ def read(file: RoadFile) -> Iterator[Feature]:
             members[name] = None
             for _ in cursor.items("[", "]"):
                 feature = cursor.value()
-                if not isinstance(feature, dict) or not isinstance(feature.get("properties") or {}, dict):
+                if (
+                    not isinstance(feature, dict)
+                    or not isinstance(feature.get("properties") or {}, dict)
+                ):
                     raise UnreadableFile("an entry of the collection is not a feature")
                 shape = _shape(feature.get("geometry")) if file.with_geometry else NO_SHAPE
                 yield Feature(feature.get("properties") or {}, shape)

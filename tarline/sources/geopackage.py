@@ -10,7 +10,14 @@ from pathlib import Path
 
 import numpy as np
 
-from tarline.sources.road_file import NO_SHAPE, OTHER_SHAPE, Feature, RoadFile, Shape, UnreadableFile
+from tarline.sources.road_file import (
+    NO_SHAPE,
+    OTHER_SHAPE,
+    Feature,
+    RoadFile,
+    Shape,
+    UnreadableFile,
+)
 
 SIGNATURE = b"SQLite format 3\0"
 
@@ -87,8 +94,12 @@ def _features(database: sqlite3.Connection, file: RoadFile) -> Iterator[Feature]
     if registered is None:
         raise UnreadableFile("no feature table is registered")
     table, geometry, file.crs = registered
-    declared = database.execute("SELECT name, pk AND upper(type) = 'INTEGER' FROM pragma_table_info(?)", [table])
-    names = [name for name, is_row_id in declared if not is_row_id and name.lower() != geometry.lower()]
+    declared = database.execute(
+        "SELECT name, pk AND upper(type) = 'INTEGER' FROM pragma_table_info(?)", [table]
+    )
+    names = [
+        name for name, is_row_id in declared if not is_row_id and name.lower() != geometry.lower()
+    ]
     file.columns = dict.fromkeys(names)
 
     source = sql_name(table)

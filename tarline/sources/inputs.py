@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from tarline import schemas, storage
 from tarline.functions.names import DEFAULT_NAMING, Naming
 from tarline.functions.surface import SURFACE_TAGS
 from tarline.runtime import run_together
+from tarline.sources.exports import as_export_table, scan_export_folder
 from tarline.sources.folders import list_files, list_tree
 
 TABLES = {
@@ -29,7 +31,14 @@ TABLES = {
 }
 
 # Inputs that can stand in for a table: the files or folders that the table would be loaded from.
-RAW_INPUTS = ("prediction_files", "catalog_json", "archive_paths", "export_folder", "published_folder", "prediction_tree")
+RAW_INPUTS = (
+    "prediction_files",
+    "catalog_json",
+    "archive_paths",
+    "export_folder",
+    "published_folder",
+    "prediction_tree",
+)
 
 
 def read_prediction_files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
@@ -40,7 +49,10 @@ def read_prediction_files(spark: SparkSession, folder: str, glob: str) -> DataFr
     """
     files = spark.read.option("pathGlobFilter", glob).parquet(folder)
     return files.select(
-        *[F.col(field.name).cast(field.dataType).alias(field.name) for field in schemas.PREDICTION_FILE],
+        *[
+            F.col(field.name).cast(field.dataType).alias(field.name)
+            for field in schemas.PREDICTION_FILE
+        ],
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
     )
@@ -87,12 +99,12 @@ class Inputs:
         Reading with a declared schema would silently fill an absent column with nulls.
         """
 
-        def checker(name: str):
-            return lambda: schemas.require_columns(
-                self.spark.read.parquet(self.paths[name]).schema, TABLES[name], name
-            )
+        def check_table(name: str) -> None:
+            stored = self.spark.read.parquet(self.paths[name]).schema
+            schemas.require_columns(stored, TABLES[name], name)
 
-        run_together(self.spark, *[checker(name) for name in names if name in self.paths])
+        given = [name for name in names if name in self.paths]
+        run_together(self.spark, *[partial(check_table, name) for name in given])
 
     def predictions(self) -> DataFrame:
         """All delivered prediction rows, from the table or the folder ``prediction_files``."""
@@ -101,7 +113,10 @@ class Inputs:
         return self._table("predictions")
 
     def road_exports(self) -> DataFrame:
-        """The decoded features of a download folder."""
+        """The features of all exports, from the table or by decoding ``export_folder``."""
+        if "road_exports" not in self.paths and (folder := self.paths.get("export_folder")):
+            scan = scan_export_folder(self.spark, folder, naming=self.naming)
+            return as_export_table(scan.features())
         return self._table("road_exports")
 
     def osm_elements(self) -> DataFrame:
@@ -115,7 +130,7 @@ class Inputs:
         return self._table("dataset_catalog")
 
     def export_archives(self) -> DataFrame:
-        """Fetched archives by URL, with their ``content``, or their ``path`` in ``archive_paths``."""
+        """Fetched archives by URL, with ``content``, or with ``path`` from ``archive_paths``."""
         if path := self.paths.get("archive_paths"):
             return self.spark.read.schema("download_url string, path string").parquet(path)
         return self._table("export_archives")

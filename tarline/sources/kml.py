@@ -46,6 +46,8 @@ def read(file: RoadFile) -> Iterator[Feature]:
             if element.tag == "SimpleField":
                 file.columns[element.get("name", "")] = None
             elif element.tag == "Placemark":
-                yield Feature(_attributes(element), _shape(element) if file.with_geometry else NO_SHAPE)
+                yield Feature(
+                    _attributes(element), _shape(element) if file.with_geometry else NO_SHAPE
+                )
                 if ancestors:
                     ancestors[-1].remove(element)

@@ -44,13 +44,17 @@ def identity(naming: Naming = DEFAULT_NAMING) -> dict[str, Column]:
 
 def counted_names(files: DataFrame, naming: Naming = DEFAULT_NAMING) -> DataFrame:
     """The first ``file_name`` of each country and piece, so that format twins count once."""
-    named = files.select("file_name").withColumns(identity(naming)).where(F.col("country").isNotNull())
+    named = (
+        files.select("file_name").withColumns(identity(naming)).where(F.col("country").isNotNull())
+    )
     return named.groupBy("country", "piece").agg(F.min("file_name").alias("file_name"))
 
 
 def counted_files(files: DataFrame, naming: Naming = DEFAULT_NAMING) -> DataFrame:
     """The files that count. They are chosen by name, before any content is moved or decoded."""
-    return files.join(lookup(counted_names(files, naming).select("file_name")), "file_name", "left_semi")
+    return files.join(
+        lookup(counted_names(files, naming).select("file_name")), "file_name", "left_semi"
+    )
 
 
 def read_published(

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tarline.functions.names import quoted
 
-_MANIFEST = "map<string, struct<url string, timestamp string, dataset bigint, resources int, name string>>"
+_MANIFEST = (
+    "map<string, struct<url string, timestamp string, dataset bigint, resources int, name string>>"
+)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: str | None = None) -> DataFrame:
@@ -16,11 +18,15 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: str | None = No
 
 
 def read_country_totals(
-    spark: SparkSession, path: str, country_column: str = "country", total_column: str = "total_road_length"
+    spark: SparkSession,
+    path: str,
+    country_column: str = "country",
+    total_column: str = "total_road_length",
 ) -> DataFrame:
     """``country`` and ``total_road_length`` from a statistics file, whatever it calls them."""
     return read_csv(spark, path).select(
-        quoted(country_column).alias("country"), quoted(total_column).cast("double").alias("total_road_length")
+        quoted(country_column).alias("country"),
+        quoted(total_column).cast("double").alias("total_road_length"),
     )
 
 
@@ -28,6 +34,6 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """One row per country of a resource manifest, which has each country on its own line."""
     entry = F.concat(F.lit("{"), F.regexp_replace("value", r",\z", ""), F.lit("}"))
     lines = spark.read.text(path, lineSep="\n").where(F.col("value").startswith('"'))
-    return lines.select(F.explode(F.from_json(entry, _MANIFEST)).alias("country", "resource")).select(
-        "country", "resource.*"
-    )
+    return lines.select(
+        F.explode(F.from_json(entry, _MANIFEST)).alias("country", "resource")
+    ).select("country", "resource.*")

@@ -27,7 +27,7 @@ class Feature(NamedTuple):
 
 @dataclass
 class RoadFile:
-    """Slice ``part`` of ``parts`` of one file. Decoders fill in ``crs`` and declared ``columns``."""
+    """Slice ``part`` of ``parts`` of one file. Decoders set ``crs`` and declared ``columns``."""
 
     name: str
     open: Callable[[], BinaryIO]

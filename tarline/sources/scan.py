@@ -38,12 +38,22 @@ from tarline.sources.text_slices import read_slice
 SLICE_BYTES = 32 * 2**20
 BATCH_ROWS = 4096
 
-_DECODERS = {"geojson": geojson.read, "gpkg": geopackage.read, "shp": shapefile.read, "kml": kml.read}
+_DECODERS = {
+    "geojson": geojson.read,
+    "gpkg": geopackage.read,
+    "shp": shapefile.read,
+    "kml": kml.read,
+}
 _FEATURE_STARTS = {"geojson": geojson.FEATURE_START, "kml": kml.FEATURE_START}
 _CONTENT_ERRORS = (*ARCHIVE_ERRORS, struct.error, ParseError, LookupError)
 
 _SUMMARY = pa.struct(
-    {"records": pa.int64(), "crs": pa.string(), "columns": pa.list_(pa.string()), "error": pa.string()}
+    {
+        "records": pa.int64(),
+        "crs": pa.string(),
+        "columns": pa.list_(pa.string()),
+        "error": pa.string(),
+    }
 )
 _DECODED = {
     "part": pa.int32(),
@@ -84,12 +94,14 @@ class Scan:
         return replace(self, rows=add_columns(self.rows))
 
     def files(self, *aggregates: Column) -> DataFrame:
-        """Per file, in one pass: ``error``, ``crs``, ``columns``, feature counts and ``aggregates``."""
+        """Per file, in one pass: ``error``, ``crs``, ``columns``, counts and ``aggregates``."""
         columns = F.when(F.col("summary").isNotNull(), F.struct("part", "summary.columns"))
         return self.rows.groupBy(*self.keys).agg(
             F.min("summary.error").alias("error"),
             F.min("summary.crs").alias("crs"),
-            F.array_distinct(F.flatten(F.sort_array(F.collect_list(columns))["columns"])).alias("columns"),
+            F.array_distinct(
+                F.flatten(F.sort_array(F.collect_list(columns))["columns"])
+            ).alias("columns"),
             F.count("position").alias("features"),
             F.count_if(~F.col("geometry_type").isin(*LINE_TYPES)).alias("non_line_features"),
             *aggregates,
@@ -106,11 +118,15 @@ class Scan:
             *self.keys,
             "part",
             "summary.crs",
-            (F.sum("summary.records").over(whole_file.orderBy("part")) - F.col("summary.records")).alias("offset"),
+            (
+                F.sum("summary.records").over(whole_file.orderBy("part")) - F.col("summary.records")
+            ).alias("offset"),
             F.count("summary.error").over(whole_file).alias("errors"),
         )
         readable = slices.where(F.col("errors") == 0).withColumns(of_file)
-        features = rows.where(F.col("position").isNotNull()).join(lookup(readable), [*self.keys, "part"])
+        features = rows.where(F.col("position").isNotNull()).join(
+            lookup(readable), [*self.keys, "part"]
+        )
         position = (F.col("offset") + F.col("position")).alias("position")
         return features.select(*self.keys, position, *of_file, "crs", "attributes", "geometry")
 
@@ -135,12 +151,20 @@ def scan_files(
 
     files = files.select("file_name", "path", "size")
     total, largest = files.agg(F.sum("size"), F.max("size")).first()
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, math.ceil((total or 0) / slice_bytes))
+    tasks = max(
+        files.sparkSession.sparkContext.defaultParallelism, math.ceil((total or 0) / slice_bytes)
+    )
     if (largest or 0) <= slice_bytes:
         return Scan(decode(files.repartition(tasks)), keys)
 
-    can_cut = ~F.lower("file_name").endswith(".zip") & (F.col("size") > slice_bytes)
-    cut = files.withColumn("parts", F.when(can_cut, F.ceil(F.col("size") / slice_bytes)).otherwise(1))
+    # A ZIP is inflated from its start, and a GeoPackage that is not mounted is loaded whole.
+    is_mounted = F.col("path").startswith("file:") | ~F.col("path").rlike(r"\A\w+:/")
+    ending = F.lower(F.substring_index("file_name", ".", -1))
+    seekable = ending.isin("geojson", "kml", "shp") | (ending == "gpkg") & is_mounted
+    can_cut = seekable & (F.col("size") > slice_bytes)
+    cut = files.withColumn(
+        "parts", F.when(can_cut, F.ceil(F.col("size") / slice_bytes)).otherwise(1)
+    )
     slices = cut.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     rows = materialize(decode(slices.repartition(tasks)))
     failures = rows.where(F.col("summary.error").isNotNull())
@@ -170,7 +194,9 @@ def scan_archives(
             return
         with ExitStack() as opened:
             try:
-                archive = opened.enter_context(zipfile.ZipFile(opened.enter_context(open_content(row))))
+                archive = opened.enter_context(
+                    zipfile.ZipFile(opened.enter_context(open_content(row)))
+                )
             except ARCHIVE_ERRORS:
                 return
             for name in members_of(archive):
@@ -183,7 +209,11 @@ def scan_archives(
 
 
 def _decode(
-    files: DataFrame, keys: Sequence[str], opener: Opener, columns: Sequence[str] | None, geometry: bool
+    files: DataFrame,
+    keys: Sequence[str],
+    opener: Opener,
+    columns: Sequence[str] | None,
+    geometry: bool,
 ) -> DataFrame:
     schema = pa.schema({**dict.fromkeys(keys, pa.string()), **_DECODED})
 
@@ -199,7 +229,9 @@ def _decode(
 
     ship_package(files.sparkSession)
     decoded = files.mapInArrow(decode, from_arrow_schema(schema))
-    return decoded.withColumn("geometry", to_wkt(F.col("geometry_type"), F.col("lines"))).drop("lines")
+    return decoded.withColumn(
+        "geometry", to_wkt(F.col("geometry_type"), F.col("lines"))
+    ).drop("lines")
 
 
 def _slice_rows(file: RoadFile, wanted: Sequence[str] | None) -> Iterator[tuple]:
@@ -210,7 +242,9 @@ def _slice_rows(file: RoadFile, wanted: Sequence[str] | None) -> Iterator[tuple]
                 continue
             values = feature.attributes
             file.columns.update(values)
-            pairs = values.items() if wanted is None else [(name, values.get(name)) for name in wanted]
+            pairs = (
+                values.items() if wanted is None else [(name, values.get(name)) for name in wanted]
+            )
             texts = [
                 (name, value if type(value) is str else _as_text(value))
                 for name, value in pairs
@@ -241,12 +275,20 @@ def _features(file: RoadFile) -> Iterator[Feature | None]:
             members = members_of(archive)
             if len(members) != 1 or _ending(members[0]) == "zip":
                 raise UnreadableFile("the archive does not hold exactly one road file")
-            file.name, file.open, file.mounted_path = members[0], partial(archive.open, members[0]), None
+            file.name, file.open, file.mounted_path = (
+                members[0],
+                partial(archive.open, members[0]),
+                None,
+            )
             yield from _features(file)
         return
     if ending not in _DECODERS:
         with file.open() as stream:
-            ending = "gpkg" if stream.read(len(geopackage.SIGNATURE)) == geopackage.SIGNATURE else "geojson"
+            ending = (
+                "gpkg"
+                if stream.read(len(geopackage.SIGNATURE)) == geopackage.SIGNATURE
+                else "geojson"
+            )
     if file.parts > 1 and ending in _FEATURE_STARTS:
         yield from read_slice(file, _DECODERS[ending], _FEATURE_STARTS[ending])
     else:
@@ -254,9 +296,17 @@ def _features(file: RoadFile) -> Iterator[Feature | None]:
 
 
 def _plain_file(row: dict) -> Iterator[tuple[tuple, RoadFile]]:
-    file = RoadFile(row["file_name"], partial(open_content, row), part=row.get("part", 0), parts=row.get("parts", 1))
+    file = RoadFile(
+        row["file_name"],
+        partial(open_content, row),
+        part=row.get("part", 0),
+        parts=row.get("parts", 1),
+    )
     if path := row.get("path"):
-        file.open_companion, file.mounted_path = partial(_companion_in_folder, path), storage.mounted_path(path)
+        file.open_companion, file.mounted_path = (
+            partial(_companion_in_folder, path),
+            storage.mounted_path(path),
+        )
     yield (file.name,), file
 
 

@@ -12,12 +12,21 @@ from typing import BinaryIO
 
 import numpy as np
 
-from tarline.sources.road_file import NO_SHAPE, OTHER_SHAPE, Feature, RoadFile, Shape, UnreadableFile
+from tarline.sources.road_file import (
+    NO_SHAPE,
+    OTHER_SHAPE,
+    Feature,
+    RoadFile,
+    Shape,
+    UnreadableFile,
+)
 
 _FILE_CODE = 9994
 _HEADER_BYTES = 100
 _POLYLINE, _POLYLINE_Z, _POLYLINE_M = 3, 13, 23
-_OUTERMOST_AUTHORITY = re.compile(r'(?:AUTHORITY|ID)\[\s*"EPSG"\s*,\s*"?([0-9]+)"?\s*\]\s*\]\s*\Z', re.I)
+_OUTERMOST_AUTHORITY = re.compile(
+    r'(?:AUTHORITY|ID)\[\s*"EPSG"\s*,\s*"?([0-9]+)"?\s*\]\s*\]\s*\Z', re.I
+)
 
 
 def _read_exactly(stream: BinaryIO, size: int) -> bytes:
@@ -49,7 +58,13 @@ def _fields(descriptors: bytes, encoding: str) -> list[tuple[str, slice, bool]]:
         name, kind, width = struct.unpack_from("11sc4xB", descriptors, at)
         if name.startswith(b"\r"):
             break
-        fields.append((name.split(b"\0")[0].decode(encoding, "replace"), slice(start, start + width), kind == b"C"))
+        fields.append(
+            (
+                name.split(b"\0")[0].decode(encoding, "replace"),
+                slice(start, start + width),
+                kind == b"C",
+            )
+        )
         start += width
     return fields
 
@@ -78,8 +93,12 @@ def _shape(record: bytes) -> Shape:
     at = 44 + 4 * line_count
     points = np.frombuffer(record, "<f8", 2 * count, at).reshape(count, 2)
     if kind == _POLYLINE_Z and count:
-        points = np.column_stack([points, np.frombuffer(record, "<f8", count, at + 16 * count + 16)])
-    lines = [points[start:stop].tolist() for start, stop in pairwise([*starts, count]) if stop > start]
+        points = np.column_stack(
+            [points, np.frombuffer(record, "<f8", count, at + 16 * count + 16)]
+        )
+    lines = [
+        points[start:stop].tolist() for start, stop in pairwise([*starts, count]) if stop > start
+    ]
     return ("MultiLineString" if len(lines) > 1 else "LineString"), lines
 
 
@@ -110,7 +129,11 @@ def read(file: RoadFile) -> Iterator[Feature | None]:
                 yield None
                 continue
             values = {
-                name: (row[span].rstrip(b" \0") if is_text else row[span].strip(b" *\0")).decode(encoding, "replace") or None
+                name: (
+                    (row[span].rstrip(b" \0") if is_text else row[span].strip(b" *\0"))
+                    .decode(encoding, "replace")
+                    or None
+                )
                 for name, span, is_text in fields
             }
             yield Feature(values, _shape(record) if file.with_geometry else NO_SHAPE)

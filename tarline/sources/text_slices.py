@@ -45,7 +45,9 @@ def read_slice(file: RoadFile, decode: Decoder, feature_start: re.Pattern) -> It
             raise UnreadableFile("no place to cut the file")
         opening, closing = front[: first.start()], back[starts[-1].start() :]
         share, last = file.share_of(size), size - len(closing)
-        start, stop = (_next_start(stream, feature_start, at, last) for at in (share.start, share.stop))
+        start, stop = (
+            _next_start(stream, feature_start, at, last) for at in (share.start, share.stop)
+        )
         body = _bytes_at(stream, start, stop - start)
 
     frame = replace(file, open=lambda: io.BytesIO(opening + closing))

@@ -13,12 +13,20 @@ from tarline.runtime import new_folder
 FILES_PER_BATCH = 1000
 
 
-def arriving_rows(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def arriving_rows(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The rows of the Parquet files that land in a folder."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(folder)
+    )
 
 
-def arriving_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def arriving_files(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """``file_name``, ``path`` and ``size`` of the non-empty files that land in a folder."""
     files = (
         spark.readStream.format("binaryFile")
@@ -26,7 +34,9 @@ def arriving_files(spark: SparkSession, folder: str, files_per_batch: int = FILE
         .option("maxFilesPerTrigger", files_per_batch)
         .load(folder)
     )
-    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "path", F.col("length").alias("size"))
+    return files.select(
+        F.substring_index("path", "/", -1).alias("file_name"), "path", F.col("length").alias("size")
+    )
 
 
 def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 3) -> DataFrame:
@@ -37,6 +47,9 @@ def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 3)
     table = spark.read.schema(schema).parquet(path)
     files = len(table.inputFiles())
     if files < max(batches, 2):
-        path, files = new_folder(spark, "replay"), max(batches, spark.sparkContext.defaultParallelism)
+        path, files = (
+            new_folder(spark, "replay"),
+            max(batches, spark.sparkContext.defaultParallelism),
+        )
         table.repartition(files).write.parquet(path)
     return arriving_rows(spark, path, schema, math.ceil(files / batches))

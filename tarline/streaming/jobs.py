@@ -46,12 +46,18 @@ def enrich_arrivals(
 
     def enrich(batch: DataFrame) -> DataFrame:
         roads = numbered_roads(batch.join(pin(file_countries(batch, naming)), "file_name"))
-        return settle_surfaces(left_join(roads, numbered, ROAD_KEY, selective=True), countries, surface_classes)
+        return settle_surfaces(
+            left_join(roads, numbered, ROAD_KEY, selective=True), countries, surface_classes
+        )
 
-    return keep_appended(exports, Table(exports.sparkSession, path, ["export_country"]), enrich, interval)
+    return keep_appended(
+        exports, Table(exports.sparkSession, path, ["export_country"]), enrich, interval
+    )
 
 
-def track_country_totals(predictions: DataFrame, path: str, naming: Naming = DEFAULT_NAMING, interval: str | None = None) -> StreamingQuery:
+def track_country_totals(
+    predictions: DataFrame, path: str, naming: Naming = DEFAULT_NAMING, interval: str | None = None
+) -> StreamingQuery:
     """Keep each country's kilometres by stored label, counting a resent row once.
 
     The state holds a fingerprint of each row, not the row.
@@ -64,18 +70,26 @@ def track_country_totals(predictions: DataFrame, path: str, naming: Naming = DEF
         F.col("length").alias("osm_length"),
         "predicted_length",
     )
-    served = rows.dropDuplicates(["fingerprint"]).withColumn("code", F.explode(country_tokens(F.col("country_iso_a3"))))
-    totals = served.groupBy(F.lower("code").alias("country")).agg(F.count("*").alias("prediction_rows"), *length_metrics())
+    served = rows.dropDuplicates(["fingerprint"]).withColumn(
+        "code", F.explode(country_tokens(F.col("country_iso_a3")))
+    )
+    totals = served.groupBy(F.lower("code").alias("country")).agg(
+        F.count("*").alias("prediction_rows"), *length_metrics()
+    )
     return keep_replaced(totals, Table(predictions.sparkSession, path), interval)
 
 
-def track_newest_resources(catalog: DataFrame, path: str, naming: Naming = DEFAULT_NAMING, interval: str | None = None) -> StreamingQuery:
+def track_newest_resources(
+    catalog: DataFrame, path: str, naming: Naming = DEFAULT_NAMING, interval: str | None = None
+) -> StreamingQuery:
     """Keep each country's newest export as catalog entries arrive."""
     newest = newest_resources(catalog, naming).drop("first_seen")
     return keep_replaced(newest, Table(catalog.sparkSession, path), interval)
 
 
-def track_latest_predictions(predictions: DataFrame, path: str, naming: Naming = DEFAULT_NAMING, interval: str | None = None) -> StreamingQuery:
+def track_latest_predictions(
+    predictions: DataFrame, path: str, naming: Naming = DEFAULT_NAMING, interval: str | None = None
+) -> StreamingQuery:
     """Keep the latest row of every road. An earlier row that arrives late changes nothing."""
     identified = delivered(predictions, naming).where(F.col("osm_id").isNotNull())
     newest = identified.groupBy("osm_id").agg(F.max(F.struct(*RECENCY)).alias("newest"))
@@ -84,11 +98,15 @@ def track_latest_predictions(predictions: DataFrame, path: str, naming: Naming =
 
 
 def surface_totals(latest_predictions: DataFrame) -> DataFrame:
-    """Roads and kilometres per country and class, from the table of ``track_latest_predictions``."""
-    return latest_predictions.groupBy("country", "pred_class").agg(F.count("*").alias("roads"), km("length").alias("km"))
+    """Roads and kilometres per country and class in the table of latest predictions."""
+    return latest_predictions.groupBy("country", "pred_class").agg(
+        F.count("*").alias("roads"), km("length").alias("km")
+    )
 
 
-def track_imagery_months(predictions: DataFrame, path: str, naming: Naming = DEFAULT_NAMING, interval: str | None = None) -> StreamingQuery:
+def track_imagery_months(
+    predictions: DataFrame, path: str, naming: Naming = DEFAULT_NAMING, interval: str | None = None
+) -> StreamingQuery:
     """Keep counts per country and month of imagery; a late row corrects its month."""
     taken = F.col("mean_timestamp")
     is_late = F.col("delivered_at") > taken + F.make_dt_interval(F.lit(LATE_AFTER_DAYS))
@@ -102,9 +120,13 @@ def track_imagery_months(predictions: DataFrame, path: str, naming: Naming = DEF
     return keep_replaced(months, Table(predictions.sparkSession, path), interval)
 
 
-def track_published_files(files: DataFrame, path: str, naming: Naming = DEFAULT_NAMING, interval: str | None = None) -> StreamingQuery:
+def track_published_files(
+    files: DataFrame, path: str, naming: Naming = DEFAULT_NAMING, interval: str | None = None
+) -> StreamingQuery:
     """Keep the figures of each published file as it lands, so that no file is read twice."""
-    return keep_appended(files, Table(files.sparkSession, path), lambda batch: measure_files(batch, naming), interval)
+    return keep_appended(
+        files, Table(files.sparkSession, path), lambda batch: measure_files(batch, naming), interval
+    )
 
 
 def published_totals(file_figures: DataFrame) -> DataFrame:

@@ -15,7 +15,13 @@ from tarline import storage
 from tarline.versions import Table
 
 
-def _start(stream: DataFrame, table: Table, mode: str, write: Callable[[DataFrame, int], object], interval: str | None) -> StreamingQuery:
+def _start(
+    stream: DataFrame,
+    table: Table,
+    mode: str,
+    write: Callable[[DataFrame, int], object],
+    interval: str | None,
+) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(mode)
@@ -28,15 +34,24 @@ def _start(stream: DataFrame, table: Table, mode: str, write: Callable[[DataFram
 
 def keep_replaced(totals: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:
     """Store the whole of a small streaming aggregate after every batch."""
-    return _start(totals, table, "complete", lambda rows, _: table.replace(rows.hint("rebalance")), interval)
+    return _start(
+        totals, table, "complete", lambda rows, _: table.replace(rows.hint("rebalance")), interval
+    )
 
 
-def keep_upserted(aggregate: DataFrame, table: Table, key: Sequence[str], interval: str | None = None) -> StreamingQuery:
+def keep_upserted(
+    aggregate: DataFrame, table: Table, key: Sequence[str], interval: str | None = None
+) -> StreamingQuery:
     """Store only those rows of a large streaming aggregate that each batch has touched."""
     return _start(aggregate, table, "update", lambda rows, _: table.upsert(rows, key), interval)
 
 
-def keep_appended(stream: DataFrame, table: Table, transform: Callable[[DataFrame], DataFrame], interval: str | None = None) -> StreamingQuery:
+def keep_appended(
+    stream: DataFrame,
+    table: Table,
+    transform: Callable[[DataFrame], DataFrame],
+    interval: str | None = None,
+) -> StreamingQuery:
     """Append each transformed batch. Its number is committed with it, so a replay is skipped."""
 
     def append(batch: DataFrame, number: int) -> None:

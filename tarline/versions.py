@@ -9,20 +9,20 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tarline import storage
 from tarline.functions.names import quoted
 
 POINTER = "_current.json"
 MAX_UPSERTS = 16
-_VERSION_PREFIX = "version-"
+
+# Subfolders are named like partitions, so that one scan reads them all and tells them apart.
+_EDITION = "edition"
 
 
 class VersionedFolder:
@@ -34,15 +34,17 @@ class VersionedFolder:
     def state(self) -> dict[str, Any]:
         """The content of the pointer file; without one there are no versions."""
         pointer = storage.join(self.path, POINTER)
-        return {"versions": []} if storage.file_size(pointer) is None else storage.read_json(pointer)
+        if storage.file_size(pointer) is None:
+            return {"commits": 0, "versions": []}
+        return storage.read_json(pointer)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
         return bool(self.state()["versions"])
 
     def new_version(self) -> str:
-        """The name of a subfolder that nothing has used."""
-        return f"{_VERSION_PREFIX}{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        """The name of an unused subfolder, numbered after all committed versions."""
+        return f"{_EDITION}={self.state()['commits'] + 1:09d}-{uuid.uuid4().hex[:12]}"
 
     def folder(self, version: str) -> str:
         """The path of a version."""
@@ -50,7 +52,8 @@ class VersionedFolder:
 
     def commit(self, versions: Sequence[str], **details: Any) -> None:
         """Make these versions the folder's content."""
-        storage.write_json(storage.join(self.path, POINTER), {**details, "versions": list(versions)})
+        state = {**details, "commits": self.state()["commits"] + 1, "versions": list(versions)}
+        storage.write_json(storage.join(self.path, POINTER), state)
 
     def current(self) -> str:
         """The path of the newest version, or the folder itself if it is a plain one."""
@@ -61,7 +64,7 @@ class VersionedFolder:
         """Paths of replaced and unfinished versions, for a retention policy to expire."""
         names = {entry.base_name for entry in storage.list_folder(self.path, missing_ok=True)}
         unused = names - set(self.state()["versions"])
-        return sorted(self.folder(name) for name in unused if name.startswith(_VERSION_PREFIX))
+        return sorted(self.folder(name) for name in unused if name.startswith(f"{_EDITION}="))
 
 
 class Table(VersionedFolder):
@@ -98,7 +101,9 @@ class Table(VersionedFolder):
         """Add rows to the table."""
         self._add(self.stage(rows), rows, notes)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], notes: Mapping[str, Any] | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], notes: Mapping[str, Any] | None = None
+    ) -> None:
         """Let ``rows`` replace all stored rows with the same non-null key, and keep the others.
 
         Only the new rows are written. After ``MAX_UPSERTS`` of these the table is rewritten once,
@@ -110,7 +115,9 @@ class Table(VersionedFolder):
         if len(upserts) > MAX_UPSERTS:
             self.replace(self.read(), notes)
 
-    def _add(self, version: str, rows: DataFrame, notes: Mapping[str, Any] | None, **details: Any) -> None:
+    def _add(
+        self, version: str, rows: DataFrame, notes: Mapping[str, Any] | None, **details: Any
+    ) -> None:
         state = {"schema": rows.schema.jsonValue(), **self.state(), **details, "notes": notes or {}}
         self.commit([*state.pop("versions"), version], **state)
 
@@ -121,16 +128,16 @@ class Table(VersionedFolder):
         if not versions:
             raise FileNotFoundError(f"No table has been written to {self.path}.")
         schema = StructType.fromJson(state["schema"])
+        stored = StructType([*schema, StructField(_EDITION, StringType())])
 
-        def scan(index: int) -> DataFrame:
-            rows = self.spark.read.schema(schema).parquet(self.folder(versions[index]))
-            return rows.withColumn("_version", F.lit(index))
+        def scan(names: Sequence[str]) -> DataFrame:
+            reader = self.spark.read.schema(stored).option("basePath", self.path)
+            return reader.parquet(*map(self.folder, names))
 
-        scans = [scan(index) for index in range(len(versions))]
-        rows = reduce(DataFrame.union, scans)
-        upserts = [scans[versions.index(name)] for name in state.get("upserts", []) if name != versions[0]]
-        if upserts:
-            newest = reduce(DataFrame.union, upserts).groupBy(state["key"]).agg(F.max("_version").alias("_newest"))
-            counts = F.col("_newest").isNull() | (F.col("_version") >= F.col("_newest"))
+        rows = scan(versions)
+        if upserts := [name for name in state.get("upserts", []) if name != versions[0]]:
+            number = F.substring_index(_EDITION, "-", 1).cast("int")
+            newest = scan(upserts).groupBy(state["key"]).agg(F.max(number).alias("_newest"))
+            counts = F.col("_newest").isNull() | (number >= F.col("_newest"))
             rows = rows.join(newest, state["key"], "left").where(counts)
         return rows.select(*map(quoted, schema.names))

@@ -49,15 +49,39 @@ GEOMETRIES = [
 
 def _geometry(pick: random.Random) -> str | None:
     x, y = pick.randrange(9), pick.randrange(9)
-    return pick.choice(GEOMETRIES) if pick.random() < 0.4 else line((x, y), (x + pick.randrange(2), y + 1))
+    return (
+        pick.choice(GEOMETRIES)
+        if pick.random() < 0.4
+        else line((x, y), (x + pick.randrange(2), y + 1))
+    )
 
 
 def _predictions(pick: random.Random) -> list[dict]:
-    id_forms = ["way/{}"] * 8 + ["relation/{}", "way/0{}", "{}", "way/{}\n", "way/", "way/-{}", "way/99999999999999999999{}"]
+    id_forms = ["way/{}"] * 8 + [
+        "relation/{}",
+        "way/0{}",
+        "{}",
+        "way/{}\n",
+        "way/",
+        "way/-{}",
+        "way/99999999999999999999{}",
+    ]
     choices = {
         "continent": ["Africa", "North America", "", None, "a=b/c"],
         "country": ["KE", "KE", "TZ", "NA", "ke", "US", "TJ", "XK", "", None, "007"],
-        "country_iso_a3": ["KEN", "KEN", "ken", "KEN,TZA", "[TZA, KEN, NAM]", "KEN1KEN", "TJK", "-99", "", None, ' "x" '],
+        "country_iso_a3": [
+            "KEN",
+            "KEN",
+            "ken",
+            "KEN,TZA",
+            "[TZA, KEN, NAM]",
+            "KEN1KEN",
+            "TJK",
+            "-99",
+            "",
+            None,
+            ' "x" ',
+        ],
         "urban": [1, 1, 0, None, 2],
         "urban_area": ["A", "a", "B", "", None],
         "osm_tags_highway": HIGHWAYS,
@@ -74,27 +98,58 @@ def _predictions(pick: random.Random) -> list[dict]:
         "n_of_predictions_used": [None, 0, 3, -1],
         "source_file": [
             *["predictions_updated_1.parquet", "predictions_updated_.parquet"] * 3,
-            *["predictions_1.parquet", "predictions_updated.parquet", "predictionsXupdatedX1.parquet", "predictions_updated_1.parquet.tmp"],
+            *[
+                "predictions_1.parquet",
+                "predictions_updated.parquet",
+                "predictionsXupdatedX1.parquet",
+                "predictions_updated_1.parquet.tmp",
+            ],
         ],
         "delivered_at": TIMES[2:],
     }
     rows = [
         {
             **{name: pick.choice(values) for name, values in choices.items()},
-            "osm_id": pick.choice(id_forms).format(pick.randrange(150)) if pick.random() < 0.95 else None,
+            "osm_id": (
+                pick.choice(id_forms).format(pick.randrange(150)) if pick.random() < 0.95 else None
+            ),
             "geometry": _geometry(pick),
         }
         for _ in range(500)
     ]
-    near_copies = [{**row, name: pick.choice(choices[name])} for row in rows[:60] for name in pick.sample(sorted(choices), 1)]
-    late_country = {**rows[0], "country_iso_a3": "HTI", "source_file": "predictions_updated_9.parquet", "delivered_at": TIMES[-1]}
+    near_copies = [
+        {**row, name: pick.choice(choices[name])}
+        for row in rows[:60]
+        for name in pick.sample(sorted(choices), 1)
+    ]
+    late_country = {
+        **rows[0],
+        "country_iso_a3": "HTI",
+        "source_file": "predictions_updated_9.parquet",
+        "delivered_at": TIMES[-1],
+    }
     return [*rows, *near_copies, *rows[40:80], *[rows[41]] * 5, late_country]
 
 
 def _exports(pick: random.Random) -> list[dict]:
-    id_forms = ["{}"] * 6 + ["{}.0", "{}.5", " {} ", "00{}", "-{}.5", "+{}", "w{}", "", "\t{}", "99999999999999999999{}"]
+    id_forms = ["{}"] * 6 + [
+        "{}.0",
+        "{}.5",
+        " {} ",
+        "00{}",
+        "-{}.5",
+        "+{}",
+        "w{}",
+        "",
+        "\t{}",
+        "99999999999999999999{}",
+    ]
     countries = ["ken", "ken", "ken", "KEN", "tza", "tza", "hti", "tjk", "usa_west", "nam", ""]
-    name_forms = ["export_{}_roads_lines_a.GPKG"] * 6 + ["export_{}_roads_lines_b.shp", "export_{}_roads_lines.shp", "export_{}_roads_lines_0.csv"]
+    name_forms = ["export_{}_roads_lines_a.GPKG"] * 6 + [
+        "export_{}_roads_lines_b.shp",
+        "export_{}_roads_lines.shp",
+        "export_{}_roads_lines_0.csv",
+    ]
     return [
         {
             "feature_id": (number - 100) * 10**15,
@@ -113,22 +168,44 @@ def _exports(pick: random.Random) -> list[dict]:
 
 def _elements(pick: random.Random) -> list[dict]:
     def tags() -> list[tuple] | None:
-        values = {"highway": HIGHWAYS, "surface": SURFACES, "name": NAMES, "Name": NAMES, "1:x": ["2", None]}
-        return [(key, pick.choice(values[key])) for key in pick.sample(sorted(values), pick.randrange(5))]
+        values = {
+            "highway": HIGHWAYS,
+            "surface": SURFACES,
+            "name": NAMES,
+            "Name": NAMES,
+            "1:x": ["2", None],
+        }
+        return [
+            (key, pick.choice(values[key]))
+            for key in pick.sample(sorted(values), pick.randrange(5))
+        ]
 
     id_forms = ["way/{}"] * 5 + ["relation/{}", "WAY/{}", "way/0{}"]
     rows = [
-        {"osm_id": pick.choice(id_forms).format(pick.randrange(170)), "osm_type": pick.choice(["way", "way", "node", None]), "tags": tags()}
+        {
+            "osm_id": pick.choice(id_forms).format(pick.randrange(170)),
+            "osm_type": pick.choice(["way", "way", "node", None]),
+            "tags": tags(),
+        }
         for _ in range(250)
     ]
     return [*rows, *rows[:20], {"osm_id": "way/1"}, {}]
 
 
 def _features(pick: random.Random, count: int, **columns: list) -> list[tuple]:
-    shapes = [None, [], sample_files.POINT, [[[1.5, 2, 3], [4, 5, 6]]], [[[0, 0], [1e-07, 1]], [[2, 2], [3, 3], [4, 4]]]]
+    shapes = [
+        None,
+        [],
+        sample_files.POINT,
+        [[[1.5, 2, 3], [4, 5, 6]]],
+        [[[0, 0], [1e-07, 1]], [[2, 2], [3, 3], [4, 4]]],
+    ]
     return [
         (
-            {"osm_id": pick.randrange(170), **{name: pick.choice(values) for name, values in columns.items()}},
+            {
+                "osm_id": pick.randrange(170),
+                **{name: pick.choice(values) for name, values in columns.items()},
+            },
             pick.choice([*shapes, *[[[[pick.random(), 1], [2, 3]]]] * 5]),
         )
         for _ in range(count)
@@ -138,17 +215,28 @@ def _features(pick: random.Random, count: int, **columns: list) -> list[tuple]:
 def _archives(pick: random.Random) -> dict[str, bytes | None]:
     def files(country: str, file_format: str) -> dict[str, bytes]:
         extras = {"name": NAMES, "name:en": NAMES, "source:max_speed": ["sign", None]}
-        return sample_files.export_files(country, file_format, _features(pick, 25, surface=SURFACES, **extras))
+        return sample_files.export_files(
+            country, file_format, _features(pick, 25, surface=SURFACES, **extras)
+        )
 
     formats = {"ken": "geojson", "tza": "gpkg", "nam": "shp", "bol": "kml"}
-    archives = {country: sample_files.zipped({**files(country, kind), "README.txt": b"x", "NOTES.TXT": b"y"}) for country, kind in formats.items()}
+    archives = {
+        country: sample_files.zipped(
+            {**files(country, kind), "README.txt": b"x", "NOTES.TXT": b"y"}
+        )
+        for country, kind in formats.items()
+    }
     for kind in formats.values():
-        halves = {name: data[: len(data) // 2 + 1] for name, data in files(f"cut{kind}", kind).items()}
+        halves = {
+            name: data[: len(data) // 2 + 1] for name, data in files(f"cut{kind}", kind).items()
+        }
         archives[f"cut{kind}"] = sample_files.zipped(halves)
     return {
         **archives,
         "KEN": sample_files.zipped(files("ken", "geojson")),
-        "deep": sample_files.zipped({"d/": b"", **{f"d/{name}": data for name, data in files("deep", "kml").items()}}),
+        "deep": sample_files.zipped(
+            {"d/": b"", **{f"d/{name}": data for name, data in files("deep", "kml").items()}}
+        ),
         "none": sample_files.zipped({"export_tjk_roads_lines_x.geojson": sample_files.geojson([])}),
         "notes": sample_files.zipped({"README.txt": b""}),
         "null": None,
@@ -158,16 +246,35 @@ def _archives(pick: random.Random) -> dict[str, bytes | None]:
 
 
 def _catalog(pick: random.Random, countries: list[str]) -> list[dict]:
-    good = ["2024-01-02T03:04:05", "2024-1-2T3:4:5", "2024-03-10T02:30:00.5", "0999-01-02T03:04:05.000001"]
-    bad = [None, "", "2024-02-30T00:00:00", "2024-01-02T03:04:05Z", "2024-01-02 03:04:05", "2025-01-02T03:04:05\n"]
+    good = [
+        "2024-01-02T03:04:05",
+        "2024-1-2T3:4:5",
+        "2024-03-10T02:30:00.5",
+        "0999-01-02T03:04:05.000001",
+    ]
+    bad = [
+        None,
+        "",
+        "2024-02-30T00:00:00",
+        "2024-01-02T03:04:05Z",
+        "2024-01-02 03:04:05",
+        "2025-01-02T03:04:05\n",
+    ]
 
     def resource() -> dict | None:
         country = pick.choice([*countries, "lost", ""])
         name = pick.choice([f"export_{country}_roads_lines_x.zip"] * 8 + ["other", "", None])
         url = pick.choice([f"https://files.invalid/{country}"] * 8 + ["", None])
-        return {"name": name, "created": pick.choice(good * 3 + bad), "download_url": url} if pick.random() < 0.95 else None
+        return (
+            {"name": name, "created": pick.choice(good * 3 + bad), "download_url": url}
+            if pick.random() < 0.95
+            else None
+        )
 
-    rows = [{"dataset_index": 40 - index, "resources": [resource() for _ in range(pick.randrange(9))]} for index in range(60)]
+    rows = [
+        {"dataset_index": 40 - index, "resources": [resource() for _ in range(pick.randrange(9))]}
+        for index in range(60)
+    ]
     return [*rows, {"dataset_index": 99}]
 
 
@@ -183,16 +290,24 @@ def _published(pick: random.Random) -> dict[str, bytes | None]:
 
     def features(*absent: str, time: str = "DL_mean_timestamp") -> list[tuple]:
         kept = {name: values for name, values in columns.items() if name not in absent}
-        return _features(pick, 20, **kept, **{time: [None, "2024-03-10T02:30:00", "2024-01-01T00:00:00.5Z"]})
+        return _features(
+            pick, 20, **kept, **{time: [None, "2024-03-10T02:30:00", "2024-01-01T00:00:00.5Z"]}
+        )
 
     return {
-        "pub_ken_roadsurface_lines.geojson.zip": sample_files.zipped({"a.geojson": sample_files.geojson(features())}),
+        "pub_ken_roadsurface_lines.geojson.zip": sample_files.zipped(
+            {"a.geojson": sample_files.geojson(features())}
+        ),
         "pub_ken_roadsurface_lines.gpkg": sample_files.geopackage(features()),
-        "pub_KEN_roadsurface_lines_02.gpkg.zip": sample_files.zipped({"a.gpkg": sample_files.geopackage(features(time="dl_mean_timestamp"))}),
+        "pub_KEN_roadsurface_lines_02.gpkg.zip": sample_files.zipped(
+            {"a.gpkg": sample_files.geopackage(features(time="dl_mean_timestamp"))}
+        ),
         "pub_ken_roadsurface_lines_2.geojson": sample_files.geojson(features("surface")),
         "pub_tza_roadsurface_lines.geojson": sample_files.geojson(features())[:-9],
         "pub_tza_roadsurface_lines.gpkg": sample_files.geopackage(features()),
-        "pub_tjk_roadsurface_lines.gpkg": sample_files.geopackage(features("combined_surface_DL_priority")),
+        "pub_tjk_roadsurface_lines.gpkg": sample_files.geopackage(
+            features("combined_surface_DL_priority")
+        ),
         "pub_nam_roadsurface_lines.gpkg": sample_files.geopackage([], list(columns)),
         "pub_hti_roadsurface_lines.geojson": sample_files.geojson([]),
         "pub_usa_roadsurface_lines_1.gpkg": None,
@@ -207,8 +322,24 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     """Write all input tables into a folder and return its path."""
     pick = random.Random(seed)
     archives = _archives(pick)
-    folders = ["a", "a/country=KE", "a/country=na", "a/x=y=TJ", "a/XK", "b/country=XK", "b/country=KE", "a/country=KE/d", "b/country="]
-    files = ["a/country=US", "a/country=KE/1", "b/country=KE/1", "a/country=KE/d/1", "c/country=KE/1"]
+    folders = [
+        "a",
+        "a/country=KE",
+        "a/country=na",
+        "a/x=y=TJ",
+        "a/XK",
+        "b/country=XK",
+        "b/country=KE",
+        "a/country=KE/d",
+        "b/country=",
+    ]
+    files = [
+        "a/country=US",
+        "a/country=KE/1",
+        "b/country=KE/1",
+        "a/country=KE/d/1",
+        "c/country=KE/1",
+    ]
     codes = {"KE": "KEN", "TZ": "TZA", "NA": "NAM", "US": "USA", "TJ": "TJK", "HT": "HTI"}
     return write_tables(
         folder,
@@ -216,9 +347,20 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         road_exports=_exports(pick),
         osm_elements=_elements(pick),
         dataset_catalog=_catalog(pick, list(archives)),
-        export_archives=[{"download_url": f"https://files.invalid/{name}", "content": data} for name, data in archives.items()],
-        published_files=[{"file_name": name, "content": data} for name, data in _published(pick).items()],
-        folder_entries=[{"entry_path": path, "is_dir": path in folders} for path in folders + files],
+        export_archives=[
+            {"download_url": f"https://files.invalid/{name}", "content": data}
+            for name, data in archives.items()
+        ],
+        published_files=[
+            {"file_name": name, "content": data} for name, data in _published(pick).items()
+        ],
+        folder_entries=[
+            {"entry_path": path, "is_dir": path in folders} for path in folders + files
+        ],
         country_codes=[{"alpha2": alpha2, "alpha3": alpha3} for alpha2, alpha3 in codes.items()],
-        surface_classes=[{"surface": tag, "surface_class": label} for label, tags in SURFACE_TAGS.items() for tag in tags],
+        surface_classes=[
+            {"surface": tag, "surface_class": label}
+            for label, tags in SURFACE_TAGS.items()
+            for tag in tags
+        ],
     )

@@ -27,7 +27,12 @@ def frame(spark: SparkSession, schema: StructType, rows: list[dict]) -> DataFram
 
 
 def prediction(osm_id: str | None, **values) -> dict:
-    usual = {"country": "KE", "country_iso_a3": "KEN", "source_file": CURRENT_FILE, "delivered_at": datetime(2024, 1, 1)}
+    usual = {
+        "country": "KE",
+        "country_iso_a3": "KEN",
+        "source_file": CURRENT_FILE,
+        "delivered_at": datetime(2024, 1, 1),
+    }
     return {**usual, "osm_id": osm_id, **values}
 
 

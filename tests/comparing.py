@@ -25,7 +25,10 @@ def rows_of(result: DataFrame | pa.Table | Iterable) -> list[tuple]:
 def _sort_key(row: tuple) -> tuple:
     exact = ["real" if isinstance(value, float) else repr(value) for value in row]
     reals = [value for value in row if isinstance(value, float)]
-    return exact, [(math.isnan(value), 0.0 if math.isnan(value) else round(value, 7)) for value in reals]
+    return (
+        exact,
+        [(math.isnan(value), 0.0 if math.isnan(value) else round(value, 7)) for value in reals],
+    )
 
 
 def _same(one: object, other: object) -> bool:
@@ -35,7 +38,9 @@ def _same(one: object, other: object) -> bool:
     return one == other
 
 
-def assert_rows(actual: DataFrame | pa.Table | Iterable, expected: DataFrame | pa.Table | Iterable) -> None:
+def assert_rows(
+    actual: DataFrame | pa.Table | Iterable, expected: DataFrame | pa.Table | Iterable
+) -> None:
     """The same rows in any order. Reals may differ by what the order of summing explains."""
     found, wanted = sorted(rows_of(actual), key=_sort_key), sorted(rows_of(expected), key=_sort_key)
     for one, other in zip(found, wanted):
@@ -48,7 +53,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            database.read_parquet(
+                str(path / "*.parquet" if path.is_dir() else path)
+            ).create_view(name)
         return database.sql(sql).to_arrow_table()
 
 
@@ -56,6 +63,10 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) ->
     """The same columns, types and rows as the SQL gives."""
     actual = result.toArrow() if isinstance(result, DataFrame) else result
     expected = run_sql(sql, data_dir)
-    assert actual.schema.names == expected.schema.names, (actual.schema.names, expected.schema.names)
-    assert actual.schema.types == expected.schema.types, (actual.schema.types, expected.schema.types)
+    assert actual.schema.names == expected.schema.names, (
+        (actual.schema.names, expected.schema.names)
+    )
+    assert actual.schema.types == expected.schema.types, (
+        (actual.schema.types, expected.schema.types)
+    )
     assert_rows(actual, expected)

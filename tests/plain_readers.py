@@ -16,13 +16,26 @@ from contextlib import closing
 from itertools import batched
 from xml.etree import ElementTree
 
-BROKEN = (ValueError, KeyError, TypeError, AssertionError, struct.error, sqlite3.Error, ElementTree.ParseError, zipfile.BadZipFile)
+BROKEN = (
+    ValueError,
+    KeyError,
+    TypeError,
+    AssertionError,
+    struct.error,
+    sqlite3.Error,
+    ElementTree.ParseError,
+    zipfile.BadZipFile,
+)
 
 
 def unzip(content: bytes | None) -> dict[str, bytes] | None:
     try:
         with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
-            return {entry.filename: archive.read(entry) for entry in archive.infolist() if not entry.is_dir()}
+            return {
+                entry.filename: archive.read(entry)
+                for entry in archive.infolist()
+                if not entry.is_dir()
+            }
     except zipfile.BadZipFile:
         return None
 
@@ -32,10 +45,17 @@ def _geojson(content: bytes) -> tuple:
     features = []
     for position, feature in enumerate(collection["features"]):
         shape = feature["geometry"] or {}
-        lines = {"LineString": [shape.get("coordinates")], "MultiLineString": shape.get("coordinates")}
+        lines = {
+            "LineString": [shape.get("coordinates")],
+            "MultiLineString": shape.get("coordinates"),
+        }
         features.append((position, feature["properties"] or {}, lines.get(shape.get("type"), [])))
     system = collection.get("crs", {}).get("properties", {}).get("name", "CRS84").split(":")[-1]
-    return "EPSG:" + system.replace("CRS84", "4326"), {name for _, values, _ in features for name in values}, features
+    return (
+        "EPSG:" + system.replace("CRS84", "4326"),
+        {name for _, values, _ in features for name in values},
+        features,
+    )
 
 
 def _wkb_lines(stream: io.BytesIO) -> list:
@@ -44,7 +64,11 @@ def _wkb_lines(stream: io.BytesIO) -> list:
     if kind % 1000 == 5:
         return [points for _ in range(count) for points in _wkb_lines(stream)]
     size = 3 if kind > 1000 else 2
-    return [[struct.unpack(f"{order}{size}d", stream.read(8 * size)) for _ in range(count)]] if kind % 1000 == 2 else []
+    return (
+        [[struct.unpack(f"{order}{size}d", stream.read(8 * size)) for _ in range(count)]]
+        if kind % 1000 == 2
+        else []
+    )
 
 
 def _geopackage(content: bytes) -> tuple:
@@ -62,17 +86,27 @@ def _geopackage(content: bytes) -> tuple:
             values = dict(zip(names, row[1:]))
             blob = values.pop(column)
             start = blob and {0: 8, 1: 40, 2: 56}[blob[3] // 2 % 8]
-            features.append((position, values, _wkb_lines(io.BytesIO(blob[start:])) if blob else []))
-    return f"EPSG:{code}" if organization.upper() == "EPSG" else None, [name for name in names if name != column], features
+            features.append(
+                (position, values, _wkb_lines(io.BytesIO(blob[start:])) if blob else [])
+            )
+    return (
+        f"EPSG:{code}" if organization.upper() == "EPSG" else None,
+        [name for name in names if name != column],
+        features,
+    )
 
 
 def _kml(content: bytes) -> tuple:
     features = []
     for position, mark in enumerate(ElementTree.fromstring(content).findall(".//{*}Placemark")):
         values = {"name": name.text or "" for name in mark.findall("{*}name")}
-        values |= {data.attrib["name"]: data.text or "" for data in mark.findall(".//{*}SimpleData")}
+        values |= {
+            data.attrib["name"]: data.text or "" for data in mark.findall(".//{*}SimpleData")
+        }
         texts = [entry.text or "" for entry in mark.findall(".//{*}LineString/{*}coordinates")]
-        features.append((position, values, [[point.split(",") for point in text.split()] for text in texts]))
+        features.append(
+            (position, values, [[point.split(",") for point in text.split()] for text in texts])
+        )
     return "EPSG:4326", [], features
 
 
@@ -80,10 +114,16 @@ def _shapefile(parts: dict[str, bytes]) -> tuple:
     shapes, table = parts["shp"], parts["dbf"]
     count, start, width = struct.unpack("<IHH", table[4:12])
     assert len(shapes) == 2 * int.from_bytes(shapes[24:28]) and len(table) >= start + count * width
-    fields = [(table[at : at + 11].rstrip(b"\0").decode(), table[at + 11], table[at + 16]) for at in range(32, start - 1, 32)]
+    fields = [
+        (table[at : at + 11].rstrip(b"\0").decode(), table[at + 11], table[at + 16])
+        for at in range(32, start - 1, 32)
+    ]
     records, features = io.BytesIO(shapes[100:]), []
     for position in range(count):
-        record, row = records.read(2 * int.from_bytes(records.read(8)[4:])), io.BytesIO(table[start + position * width :][:width])
+        record, row = (
+            records.read(2 * int.from_bytes(records.read(8)[4:])),
+            io.BytesIO(table[start + position * width :][:width]),
+        )
         if row.read(1) == b"*":
             continue
         values, lines = {}, []
@@ -93,7 +133,9 @@ def _shapefile(parts: dict[str, bytes]) -> tuple:
         if record[0] in (3, 13):
             line_count, points = struct.unpack("<2i", record[36:44])
             bounds = [*struct.unpack_from(f"<{line_count}i", record, 44), points]
-            numbers = [value for (value,) in struct.iter_unpack("<d", record[44 + 4 * line_count :])]
+            numbers = [
+                value for (value,) in struct.iter_unpack("<d", record[44 + 4 * line_count :])
+            ]
             vertices = list(batched(numbers[: 2 * points], 2))
             if record[0] == 13:
                 vertices = [(*xy, z) for xy, z in zip(vertices, numbers[2 * points + 2 :])]
@@ -111,17 +153,34 @@ def read(name: str, files: dict[str, bytes]) -> tuple | None:
             (member,) = members = unzip(files[name])
             return read(member, members)
         if ending.lower() == "shp":
-            crs, columns, features = _shapefile({other[-3:].lower(): data for other, data in files.items() if other[:-4] == stem})
+            crs, columns, features = _shapefile(
+                {other[-3:].lower(): data for other, data in files.items() if other[:-4] == stem}
+            )
         else:
-            crs, columns, features = {"geojson": _geojson, "gpkg": _geopackage, "kml": _kml}[ending.lower()](files[name])
+            crs, columns, features = {
+                "geojson": _geojson,
+                "gpkg": _geopackage,
+                "kml": _kml,
+            }[ending.lower()](files[name])
     except BROKEN:
         return None
-    return crs, columns, [
-        (position, values, [[tuple(map(float, point)) for point in points] for points in lines if points])
-        for position, values, lines in features
-    ]
+    return (
+        crs,
+        columns,
+        [
+            (
+                position,
+                values,
+                [[tuple(map(float, point)) for point in points] for points in lines if points],
+            )
+            for position, values, lines in features
+        ],
+    )
 
 
 def wkt_lines(text: str | None) -> list:
     """The lines of well-formed WKT."""
-    return [[tuple(map(float, point.split())) for point in part.split(",")] for part in re.findall(r"\(([^()]+)\)", text or "")]
+    return [
+        [tuple(map(float, point.split())) for point in part.split(",")]
+        for part in re.findall(r"\(([^()]+)\)", text or "")
+    ]

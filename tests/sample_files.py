@@ -38,7 +38,10 @@ def geojson(features: list[tuple], indent: int | None = None, **members) -> byte
             return {"type": "MultiLineString", "coordinates": lines}
         return {"type": "LineString", "coordinates": lines[0] if lines else []}
 
-    entries = [{"type": "Feature", "properties": values, "geometry": shape(lines)} for values, lines in features]
+    entries = [
+        {"type": "Feature", "properties": values, "geometry": shape(lines)}
+        for values, lines in features
+    ]
     collection = {"type": "FeatureCollection", "features": entries, **members}
     return json.dumps(collection, indent=indent, ensure_ascii=False).encode()
 
@@ -50,15 +53,27 @@ def placemark(values: dict, lines) -> str:
     if lines == POINT:
         shape = "<Point><coordinates>1,2</coordinates></Point>"
     else:
-        tuples = [" ".join(",".join(map(str, point)) for point in points) for points in ([[]] if lines == [] else lines or [])]
-        shape = "".join(f"<LineString><coordinates>{text}</coordinates></LineString>" for text in tuples)
+        tuples = [
+            " ".join(",".join(map(str, point)) for point in points)
+            for points in ([[]] if lines == [] else lines or [])
+        ]
+        shape = "".join(
+            f"<LineString><coordinates>{text}</coordinates></LineString>" for text in tuples
+        )
         shape = f"<MultiGeometry>{shape}</MultiGeometry>" if len(tuples) > 1 else shape
-    return f"<Placemark>{name}<ExtendedData><SchemaData>{data}</SchemaData></ExtendedData>" + shape + "</Placemark>\n"
+    return (
+        f"<Placemark>{name}<ExtendedData><SchemaData>{data}</SchemaData></ExtendedData>"
+        + shape
+        + "</Placemark>\n"
+    )
 
 
 def kml(features: list[tuple]) -> bytes:
     body = "".join(placemark(*feature) for feature in features)
-    return f'<kml xmlns="urn:example:kml"><Document><Folder><name>all</name>{body}'.encode() + b"</Folder></Document></kml>"
+    return (
+        f'<kml xmlns="urn:example:kml"><Document><Folder><name>all</name>{body}'.encode()
+        + b"</Folder></Document></kml>"
+    )
 
 
 def _geopackage_blob(lines, order: str) -> bytes | None:
@@ -78,14 +93,20 @@ def _geopackage_blob(lines, order: str) -> bytes | None:
     return header + multi + b"".join(parts)
 
 
-def geopackage(features: list[tuple], columns: list[str] | None = None, order: str = "<", epsg: int | None = 4326) -> bytes:
+def geopackage(
+    features: list[tuple],
+    columns: list[str] | None = None,
+    order: str = "<",
+    epsg: int | None = 4326,
+) -> bytes:
     columns = columns or list(features[0][0])
     with closing(sqlite3.connect(":memory:")) as database:
         database.executescript(f"""
             CREATE TABLE gpkg_spatial_ref_sys (srs_id, organization, organization_coordsys_id);
             CREATE TABLE gpkg_contents (table_name, data_type);
             CREATE TABLE gpkg_geometry_columns (table_name, column_name, srs_id);
-            INSERT INTO gpkg_spatial_ref_sys VALUES (7, '{"epsg" if epsg else "NONE"}', {epsg or 0});
+            INSERT INTO gpkg_spatial_ref_sys VALUES
+                (7, '{"epsg" if epsg else "NONE"}', {epsg or 0});
             INSERT INTO gpkg_contents VALUES
                 ('zebra', 'features'), ('a', 'tiles'), ('my roads', 'features');
             INSERT INTO gpkg_geometry_columns VALUES ('zebra', 'g', 7), ('my roads', 'shape', 7);
@@ -108,12 +129,19 @@ def _shape_record(lines) -> bytes:
     points = [point for part in lines for point in part]
     starts = list(accumulate(map(len, lines), initial=0))[:-1]
     has_z = bool(points) and len(points[0]) == 3
-    record = struct.pack(f"<i32x{2 + len(lines)}i", 13 if has_z else 3, len(lines), len(points), *starts)
+    record = struct.pack(
+        f"<i32x{2 + len(lines)}i", 13 if has_z else 3, len(lines), len(points), *starts
+    )
     record += b"".join(struct.pack("<2d", *point[:2]) for point in points)
-    return record + (bytes(16) + b"".join(struct.pack("<d", point[2]) for point in points) if has_z else b"")
+    return (
+        record
+        + (bytes(16) + b"".join(struct.pack("<d", point[2]) for point in points) if has_z else b"")
+    )
 
 
-def shapefile(stem: str, features: list[tuple], deleted: Iterable[int] = (), encoding: str = "UTF-8") -> dict[str, bytes]:
+def shapefile(
+    stem: str, features: list[tuple], deleted: Iterable[int] = (), encoding: str = "UTF-8"
+) -> dict[str, bytes]:
     shapes, index = b"", b""
     for number, (_, lines) in enumerate(features, 1):
         record = _shape_record(lines)
@@ -121,7 +149,9 @@ def shapefile(stem: str, features: list[tuple], deleted: Iterable[int] = (), enc
         shapes += struct.pack(">2i", number, len(record) // 2) + record
 
     width, numeric = 40, {name: isinstance(value, int) for name, value in features[0][0].items()}
-    table = struct.pack("<B3xIHH20x", 3, len(features), 33 + 32 * len(numeric), 1 + width * len(numeric))
+    table = struct.pack(
+        "<B3xIHH20x", 3, len(features), 33 + 32 * len(numeric), 1 + width * len(numeric)
+    )
     for name, is_number in numeric.items():
         table += struct.pack("<10sxc4xB15x", name.encode(), b"N" if is_number else b"C", width)
     table += b"\r"
@@ -132,9 +162,17 @@ def shapefile(stem: str, features: list[tuple], deleted: Iterable[int] = (), enc
             table += text.rjust(width) if is_number else text.ljust(width)
 
     def with_header(body: bytes) -> bytes:
-        return struct.pack(">i20xi", 9994, 50 + len(body) // 2) + struct.pack("<2i64x", 1000, 3) + body
-
-    parts = {"shp": with_header(shapes), "shx": with_header(index), "dbf": table + b"\x1a", "prj": WGS84_PRJ, "cpg": encoding.encode()}
+        return (
+            struct.pack(">i20xi", 9994, 50 + len(body) // 2) + struct.pack("<2i64x", 1000, 3) + body
+        )
+
+    parts = {
+        "shp": with_header(shapes),
+        "shx": with_header(index),
+        "dbf": table + b"\x1a",
+        "prj": WGS84_PRJ,
+        "cpg": encoding.encode(),
+    }
     return {f"{stem}.{ending}": data for ending, data in parts.items()}
 
 
@@ -143,4 +181,10 @@ def export_files(country: str, file_format: str, features: list[tuple]) -> dict[
     stem = f"export_{country}_roads_lines_{file_format}"
     if file_format == "shp":
         return shapefile(stem, features)
-    return {f"{stem}.{file_format}": {"geojson": geojson, "gpkg": geopackage, "kml": kml}[file_format](features)}
+    return {
+        f"{stem}.{file_format}": {
+            "geojson": geojson,
+            "gpkg": geopackage,
+            "kml": kml,
+        }[file_format](features)
+    }

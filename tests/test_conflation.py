@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from tarline.functions.globe import METRES_PER_DEGREE
 from tarline.operators.exports import chosen_roads
 from tarline.operators.matching import conflate_by_shape
-from tarline.queries.common import CURRENT, PREDICTION_NUMBER, ROADS, TOKENS, current_predictions, export_roads, shaped_sql
+from tarline.queries.common import (
+    CURRENT,
+    PREDICTION_NUMBER,
+    ROADS,
+    TOKENS,
+    current_predictions,
+    export_roads,
+    shaped_sql,
+)
 from tests.building import exports, line, prediction, predictions, road
 from tests.comparing import assert_rows, rows_of, run_sql
 
@@ -42,8 +50,17 @@ def test_split_merged_and_redrawn_roads(spark, longitude, latitude):
         road(10, None, geometry=line((179.9, 95), (-179.9, 0))),
     )
     found = conflate_by_shape(chosen_roads(roads), predicted).toArrow().sort_by("feature_id")
-    links = found.select(["feature_id", "matched_osm_id", "predictions", "pred_class", "covered_share"])
-    assert_rows(links, [(1, "way/1", 1, "paved", 1.0), (2, "way/1", 2, "paved", 1.0), (3, "way/3", 1, "unpaved", 1.0)])
+    links = found.select(
+        ["feature_id", "matched_osm_id", "predictions", "pred_class", "covered_share"]
+    )
+    assert_rows(
+        links,
+        [
+            (1, "way/1", 1, "paved", 1.0),
+            (2, "way/1", 2, "paved", 1.0),
+            (3, "way/3", 1, "unpaved", 1.0),
+        ],
+    )
     assert found["road_m"].to_pylist() == pytest.approx([150, 900, 300], rel=0.01)
     assert found["mean_offset_m"].to_pylist() == pytest.approx([0, 0, 3], abs=0.1)
 
@@ -55,5 +72,12 @@ def test_hidden_ids_are_recovered(spark, sample_tables):
         USING (export_country, osm_number) WHERE shape IS NOT NULL GROUP BY 1"""
     truth = dict(rows_of(run_sql(sql, sample_tables)))
     nameless = export_roads(spark, sample_tables).withColumn("osm_id", F.lit(None).cast("string"))
-    found = dict(rows_of(conflate_by_shape(nameless, current_predictions(spark, sample_tables)).select("feature_id", "matched_osm_id")))
-    assert sum(found.get(feature_id) in ids for feature_id, ids in truth.items()) > 0.98 * len(truth)
+    found = dict(
+        rows_of(
+            conflate_by_shape(nameless, current_predictions(spark, sample_tables))
+            .select("feature_id", "matched_osm_id")
+        )
+    )
+    assert (
+        sum(found.get(feature_id) in ids for feature_id, ids in truth.items()) > 0.98 * len(truth)
+    )

@@ -15,7 +15,12 @@ from tarline.sources.inputs import Inputs, iso_country_codes, standard_surface_c
 from tests.building import exports, frame, prediction, predictions, road
 from tests.comparing import assert_rows, rows_of
 
-LABELS = ["surface", "osm_surface_class", "combined_surface_osm_priority", "combined_surface_DL_priority"]
+LABELS = [
+    "surface",
+    "osm_surface_class",
+    "combined_surface_osm_priority",
+    "combined_surface_DL_priority",
+]
 
 # The export's surface, the prediction (if any), and the expected values of LABELS.
 SURFACE_CASES = {
@@ -23,84 +28,167 @@ SURFACE_CASES = {
     "conflict": ("gravel", {"pred_class": "paved"}, ("gravel", "unpaved", "unpaved", "paved")),
     "model only": (None, {"pred_class": "unpaved"}, (None, None, "unpaved", "unpaved")),
     "nothing": (None, {}, (None, None, None, None)),
-    "override": ("dirt", {"osm_tags_surface": "asphalt", "osm_surface_class": "paved"}, ("asphalt", "paved", "paved", "paved")),
-    "class from the export's tag": ("dirt", {"osm_tags_surface": "asphalt"}, ("asphalt", "unpaved", "unpaved", "unpaved")),
+    "override": (
+        "dirt",
+        {"osm_tags_surface": "asphalt", "osm_surface_class": "paved"},
+        ("asphalt", "paved", "paved", "paved"),
+    ),
+    "class from the export's tag": (
+        "dirt",
+        {"osm_tags_surface": "asphalt"},
+        ("asphalt", "unpaved", "unpaved", "unpaved"),
+    ),
     "only the map-first label is trusted": (
         "asphalt",
         {"combined_surface_osm_priority": "unpaved", "combined_surface_dl_priority": "unpaved"},
         ("asphalt", "paved", "unpaved", "paved"),
     ),
     "case matters": ("Asphalt", None, ("Asphalt", None, None, None)),
-    "compound": ("asphalt;gravel", {"pred_class": "paved"}, ("asphalt;gravel", None, "paved", "paved")),
+    "compound": (
+        "asphalt;gravel",
+        {"pred_class": "paved"},
+        ("asphalt;gravel", None, "paved", "paved"),
+    ),
     "not metal": ("metal_grid", None, ("metal_grid", "unpaved", "unpaved", "unpaved")),
-    "empty is not null": ("sett", {"osm_tags_surface": "", "pred_class": ""}, ("", "paved", "paved", "")),
+    "empty is not null": (
+        "sett",
+        {"osm_tags_surface": "", "pred_class": ""},
+        ("", "paved", "paved", ""),
+    ),
 }
 
 
 def enrich(spark, roads, *rows, **options):
-    return enrich_roads(chosen_roads(roads), predictions(spark, *rows), standard_surface_classes(spark), **options)
+    return enrich_roads(
+        chosen_roads(roads), predictions(spark, *rows), standard_surface_classes(spark), **options
+    )
 
 
 def test_surface_rules(spark):
     cases = list(enumerate(SURFACE_CASES.items()))
-    roads = exports(spark, *[road(number, str(number), name=name, surface=case[0]) for number, (name, case) in cases])
-    rows = [prediction(f"way/{number}", **case[1]) for number, (_, case) in cases if case[1] is not None]
+    roads = exports(
+        spark,
+        *[road(number, str(number), name=name, surface=case[0]) for number, (name, case) in cases],
+    )
+    rows = [
+        prediction(f"way/{number}", **case[1]) for number, (_, case) in cases if case[1] is not None
+    ]
     expected = [(name, *labels) for name, (_, _, labels) in SURFACE_CASES.items()]
     assert_rows(enrich(spark, roads, *rows).select("name", *LABELS), expected)
 
 
 def test_repeats_multiply_and_nulls_never_match(spark):
-    roads = exports(spark, road(1, "5"), road(2, "5.0"), road(3, None), road(4, "6"), road(5, "5", "tza"))
-    rows = [prediction("way/5"), prediction("relation/5", country_iso_a3="ken,TZA"), prediction("way/")]
+    roads = exports(
+        spark, road(1, "5"), road(2, "5.0"), road(3, None), road(4, "6"), road(5, "5", "tza")
+    )
+    rows = [
+        prediction("way/5"),
+        prediction("relation/5", country_iso_a3="ken,TZA"),
+        prediction("way/"),
+    ]
     expected = [(1, 5), (1, 5), (2, 5), (2, 5), (3, None), (5, 5)]
     assert_rows(enrich(spark, roads, *rows).select("feature_id", "osm_id"), [*expected, (4, None)])
-    assert_rows(enrich(spark, roads, *rows, keep_source_id=True).select("feature_id", "osm_id"), [*expected, (4, 6)])
+    assert_rows(
+        enrich(spark, roads, *rows, keep_source_id=True).select("feature_id", "osm_id"),
+        [*expected, (4, 6)],
+    )
 
 
 def test_a_country_without_predictions_keeps_ids_and_is_not_classified(spark):
     roads = exports(spark, road(1, "5", "usa_west", surface="asphalt", geometry="LINESTRING EMPTY"))
     enriched = enrich(spark, roads, prediction("way/5", country_iso_a3="USA"))
-    assert_rows(enriched.select("osm_id", *LABELS, "geometry"), [(5, "asphalt", None, None, None, "LINESTRING EMPTY")])
+    assert_rows(
+        enriched.select("osm_id", *LABELS, "geometry"),
+        [(5, "asphalt", None, None, None, "LINESTRING EMPTY")],
+    )
 
 
-@pytest.mark.parametrize("extras", [{}, {"source:max_speed": "source:max_speed", "a.b": "a.b", "urban": "urban_1"}])
+@pytest.mark.parametrize(
+    "extras", [{}, {"source:max_speed": "source:max_speed", "a.b": "a.b", "urban": "urban_1"}]
+)
 def test_extra_columns_pass_through_under_their_own_names(spark, extras):
-    needed = ["file_name", F.lit(7e9).alias("osm_id"), "osm_type", "highway", "surface", "smoothness", "geometry"]
-    roads = exports(spark, road(1, None)).select(*needed, *[F.lit("x").alias(name) for name in extras])
+    needed = [
+        "file_name",
+        F.lit(7e9).alias("osm_id"),
+        "osm_type",
+        "highway",
+        "surface",
+        "smoothness",
+        "geometry",
+    ]
+    roads = exports(spark, road(1, None)).select(
+        *needed, *[F.lit("x").alias(name) for name in extras]
+    )
     enriched = enrich(spark, roads, prediction("way/7000000000"))
-    assert enriched.columns == ["export_country", "file_name", *CORE_COLUMNS, *extras.values(), "geometry"]
+    assert enriched.columns == [
+        "export_country",
+        "file_name",
+        *CORE_COLUMNS,
+        *extras.values(),
+        "geometry",
+    ]
     assert enriched.first().osm_id == 7_000_000_000
 
 
 def test_backfill_finds_tags_only_for_plainly_named_ways(spark):
     names = ["way/5", "relation/6", "way/007"]
-    elements = spark.createDataFrame([(name, "way", {"name": name}) for name in names], "osm_id string, osm_type string, tags map<string,string>")
-    rows = predictions(spark, *[prediction(name, country="TJ") for name in [*names, "way/8"]], prediction("way/5", country="tj"))
+    elements = spark.createDataFrame(
+        [(name, "way", {"name": name}) for name in names],
+        "osm_id string, osm_type string, tags map<string,string>",
+    )
+    rows = predictions(
+        spark,
+        *[prediction(name, country="TJ") for name in [*names, "way/8"]],
+        prediction("way/5", country="tj"),
+    )
     roads = backfill_roads(in_countries(rows, {"TJ": "TJK"}), elements)
     assert len(roads.columns) == 29
     assert_rows(roads.select("osm_id", "name"), [(5, "way/5"), (6, None), (7, None), (8, None)])
 
 
 def test_latest_breaks_ties_from_left_to_right_with_nan_highest(spark):
-    rows = [prediction("way/1", length=length, geometry=text) for length, text in [(None, "d"), (9.0, "c"), (float("nan"), "a"), (float("nan"), "b")]]
+    rows = [
+        prediction("way/1", length=length, geometry=text)
+        for length, text in [(None, "d"), (9.0, "c"), (float("nan"), "a"), (float("nan"), "b")]
+    ]
     assert_rows(latest(predictions(spark, *rows, prediction(None)), ["geometry"]), [("b",)])
 
 
 def test_prediction_only_list_can_compare_single_codes(spark):
-    rows = predictions(spark, *[prediction("way/1", country_iso_a3=code) for code in ["KEN", "ken", "KEN,TZA", None]])
+    rows = predictions(
+        spark,
+        *[prediction("way/1", country_iso_a3=code) for code in ["KEN", "ken", "KEN,TZA", None]],
+    )
     countries = spark.createDataFrame([("KEN",), ("HTI",)], "export_country string")
     exported = [("in_both", "KEN"), ("export_only", "HTI")]
     raw = [("prediction_only", code) for code in ["ken", "KEN,TZA", None]]
     assert_rows(coverage.merge_coverage(countries, rows), exported + raw)
-    assert_rows(coverage.merge_coverage(countries, rows, normalize=True), [*exported, ("prediction_only", "TZA")])
+    assert_rows(
+        coverage.merge_coverage(countries, rows, normalize=True),
+        [*exported, ("prediction_only", "TZA")],
+    )
 
 
 def test_audit_lists(spark):
     totals = [("ken", 3.5), ("NAM", 0.0), ("hti", 0.0), ("npl", None), ("xkk", 2.0)]
     stats = spark.createDataFrame(totals, "country string, total_road_length double")
-    folders = ["Africa/country=KE", "Africa/NA", "Asia/country=np", "Asia/country=TJ", "Europe/country=XK", "Asia/country=XK"]
-    entries = frame(spark, FOLDER_ENTRIES, [{"entry_path": path, "is_dir": True} for path in folders])
-    lists = {"without_predictions": ["hti", "xkk"], "with_predictions_wo_info": ["NAM"], "wo_info": ["hti", "NAM"], "without_alpha3": ["xk", "xk"]}
+    folders = [
+        "Africa/country=KE",
+        "Africa/NA",
+        "Asia/country=np",
+        "Asia/country=TJ",
+        "Europe/country=XK",
+        "Asia/country=XK",
+    ]
+    entries = frame(
+        spark, FOLDER_ENTRIES, [{"entry_path": path, "is_dir": True} for path in folders]
+    )
+    lists = {
+        "without_predictions": ["hti", "xkk"],
+        "with_predictions_wo_info": ["NAM"],
+        "wo_info": ["hti", "NAM"],
+        "without_alpha3": ["xk", "xk"],
+    }
     expected = [(name, country) for name, countries in lists.items() for country in countries]
     assert_rows(coverage.audit_coverage(stats, entries, iso_country_codes(spark)), expected)
 

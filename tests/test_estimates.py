@@ -40,7 +40,10 @@ def test_distinct_roads(spark, data_dir):
 
 def test_sketches_of_separate_deliveries_merge(spark, sample_tables):
     rows = delivered(Inputs.in_folder(spark, sample_tables).predictions())
-    early, late = (sketches.road_sketches(rows.where(f"year(delivered_at) {test}")) for test in ("< 2024", ">= 2024"))
+    early, late = (
+        sketches.road_sketches(rows.where(f"year(delivered_at) {test}"))
+        for test in ("< 2024", ">= 2024")
+    )
     assert_close_to_distinct_counts(sketches.distinct_roads(early.union(late)), sample_tables)
 
 
@@ -48,7 +51,9 @@ def test_length_quantiles(spark, data_dir):
     sql = f"""SELECT country, pred_class, list(length ORDER BY length) FROM {CURRENT}
         WHERE isfinite(length) AND length > 0 GROUP BY 1, 2"""
     exact = {row[:2]: row[2] for row in rows_of(run_sql(sql, data_dir))}
-    for country, label, count, least, *quantiles, most in rows_of(estimates.approx_length_quantiles(spark, data_dir)):
+    for country, label, count, least, *quantiles, most in rows_of(
+        estimates.approx_length_quantiles(spark, data_dir)
+    ):
         lengths = exact.pop((country, label))
         assert (count, least, most) == (len(lengths), lengths[0], lengths[-1])
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
@@ -63,16 +68,23 @@ def test_frequent_tags(spark, data_dir):
         WHERE tag.value IS NOT NULL GROUP BY 1, 2"""
     exact = {row[:2]: row[2] for row in rows_of(run_sql(sql, data_dir))}
     total, found = sum(exact.values()), rows_of(estimates.approx_frequent_tags(spark, data_dir))
-    assert {tag for tag, count in exact.items() if count >= 0.001 * total} <= {row[:2] for row in found}
+    assert {tag for tag, count in exact.items() if count >= 0.001 * total} <= {
+        row[:2] for row in found
+    }
     for key, value, count, all_tags in found:
         assert all_tags == total
         assert exact[key, value] >= 0.0005 * total >= abs(count - exact[key, value])
 
 
 def test_frequent_tags_among_far_more_rare_ones_than_the_sketch_holds(spark):
-    value = F.when(F.col("id") % 500 == 0, "common").when(F.col("id") % 1100 == 1, "scarce").otherwise(F.col("id").cast("string"))
+    value = (
+        F.when(F.col("id") % 500 == 0, "common")
+        .when(F.col("id") % 1100 == 1, "scarce")
+        .otherwise(F.col("id").cast("string"))
+    )
     elements = spark.range(0, 400_000, numPartitions=40).select(
-        F.lit("way").alias("osm_type"), F.create_map(F.lit("highway"), F.lit("path"), F.lit("name"), value).alias("tags")
+        F.lit("way").alias("osm_type"),
+        F.create_map(F.lit("highway"), F.lit("path"), F.lit("name"), value).alias("tags"),
     )
     found = dict(rows_of(sketches.frequent_tags(elements).select("tag_value", "approx_count")))
     assert found == pytest.approx({"path": 400_000, "common": 800}, abs=400)
@@ -89,7 +101,9 @@ def error_against_the_mean(scored, sql: str, data_dir: str) -> float:
 
 def test_surface_classifier_beats_the_mean(spark, large_tables):
     scored = estimates.surface_classifier(spark, large_tables).withColumnRenamed("p_paved", "p")
-    sql = f"SELECT osm_id, {ROLE} AS role, (osm_surface_class = 'paved')::INT AS target FROM {LATEST}"
+    sql = (
+        f"SELECT osm_id, {ROLE} AS role, (osm_surface_class = 'paved')::INT AS target FROM {LATEST}"
+    )
     assert error_against_the_mean(scored, sql, large_tables) < 0.8
     assert scored.where((F.col("p") >= 0.5) != (F.col("guess") == "paved")).isEmpty()
 
@@ -102,14 +116,20 @@ def test_prediction_reliability_beats_the_mean(spark, large_tables):
 
 
 def test_models_cope_with_missing_and_absurd_inputs(spark, awkward_tables):
-    for query, column in [(estimates.surface_classifier, "p_paved"), (estimates.prediction_reliability, "p_agree")]:
+    for query, column in [
+        (estimates.surface_classifier, "p_paved"),
+        (estimates.prediction_reliability, "p_agree"),
+    ]:
         assert all(0 <= p <= 1 for (p,) in rows_of(query(spark, awkward_tables).select(column)))
 
 
 def test_test_roads_are_never_learned_from(spark):
     held_out = [prediction(f"way/{number}", osm_surface_class="paved") for number in (10, 15)]
     elements = frame(spark, OSM_ELEMENTS, [])
-    assert_rows(learning.classify_surfaces(predictions(spark, *held_out), elements).select("p_paved"), [(0.5,)] * 2)
+    assert_rows(
+        learning.classify_surfaces(predictions(spark, *held_out), elements).select("p_paved"),
+        [(0.5,)] * 2,
+    )
     rows = predictions(spark, *held_out, prediction("way/1", osm_surface_class="unpaved"))
     assert_rows(learning.classify_surfaces(rows, elements).select("p_paved"), [(0.0,)] * 3)
 
@@ -128,5 +148,9 @@ def test_town_clusters(spark, data_dir):
 
 
 def test_fewer_towns_than_clusters(spark):
-    rows = predictions(spark, prediction("way/1", urban=1, urban_area="A"), prediction("way/2", urban=1, urban_area="B"))
+    rows = predictions(
+        spark,
+        prediction("way/1", urban=1, urban_area="A"),
+        prediction("way/2", urban=1, urban_area="B"),
+    )
     assert_rows(learning.cluster_towns(rows).select("cluster"), [(0,), (0,)])

@@ -18,7 +18,12 @@ from tests.building import read_rows, write_tables
 from tests.comparing import assert_rows, rows_of, run_sql
 
 LABEL = "combined_surface_DL_priority"
-READERS = {"geojson": exports.read_geojson, "gpkg": exports.read_gpkg, "shp": exports.read_shapefile, "kml": exports.read_kml}
+READERS = {
+    "geojson": exports.read_geojson,
+    "gpkg": exports.read_gpkg,
+    "shp": exports.read_shapefile,
+    "kml": exports.read_kml,
+}
 
 
 @pytest.fixture(params=["awkward_tables", "large_tables"])
@@ -33,7 +38,9 @@ def kept_members(data_dir: str) -> dict[str, dict | str]:
         if members is None:
             archives[row["download_url"]] = "missing" if row["content"] is None else "bad_archive"
         else:
-            archives[row["download_url"]] = {name: data for name, data in members.items() if not name.endswith((".txt", ".zip"))}
+            archives[row["download_url"]] = {
+                name: data for name, data in members.items() if not name.endswith((".txt", ".zip"))
+            }
     return archives
 
 
@@ -48,7 +55,10 @@ def archived_features(data_dir: str, file_format: str):
 
 
 def counted_files(data_dir: str) -> list[tuple]:
-    files, first = {row["file_name"]: row["content"] for row in read_rows(data_dir, "published_files")}, {}
+    files, first = (
+        {row["file_name"]: row["content"] for row in read_rows(data_dir, "published_files")},
+        {},
+    )
     for name in sorted(files):
         if found := re.match(r"pub_(.*?)_roadsurface_lines(?:_([0-9]+))?", name):
             first.setdefault((found[1].lower(), found[2]), name)
@@ -69,9 +79,24 @@ def file_figures(data_dir: str) -> list[tuple]:
         ]:
             if not {summed, tested or summed} <= set(columns):
                 break
-            metrics.append(sum(row.get(summed) or 0 for _, row, _ in features if row.get(tested) == wanted) / 1000)
-        status = "unreadable" if content is None else "ok" if len(metrics) == 5 else "missing_column"
-        figures.append((name, country, piece, status, content and len(features), *metrics, *[None] * (5 - len(metrics))))
+            metrics.append(
+                sum(row.get(summed) or 0 for _, row, _ in features if row.get(tested) == wanted)
+                / 1000
+            )
+        status = (
+            "unreadable" if content is None else "ok" if len(metrics) == 5 else "missing_column"
+        )
+        figures.append(
+            (
+                name,
+                country,
+                piece,
+                status,
+                content and len(features),
+                *metrics,
+                *[None] * (5 - len(metrics)),
+            )
+        )
     return figures
 
 
@@ -84,7 +109,10 @@ def country_figures(data_dir: str) -> list[tuple]:
             country,
             len(rows),
             sum(row[3] == "unreadable" for row in rows),
-            *[sum(known) if (known := [row[at] for row in rows if row[at] is not None]) else None for at in range(5, 10)],
+            *[
+                sum(known) if (known := [row[at] for row in rows if row[at] is not None]) else None
+                for at in range(5, 10)
+            ],
         )
         for country, rows in by_country.items()
     ]
@@ -96,7 +124,10 @@ def test_archive_extract(spark, data_dir):
         if isinstance(members, str) or not members:
             expected.append((url, None, members or "no_members", None, None))
         else:
-            expected += [(url, name, "ok", len(data), hashlib.sha256(data).hexdigest()) for name, data in members.items()]
+            expected += [
+                (url, name, "ok", len(data), hashlib.sha256(data).hexdigest())
+                for name, data in members.items()
+            ]
     assert_rows(catalog.archive_extract(spark, data_dir), expected)
 
 
@@ -104,7 +135,11 @@ def test_ingest_catalog(spark, data_dir):
     archives, expected = kept_members(data_dir), []
     for *resource, _ in rows_of(run_sql(catalog.LATEST_RESOURCE_SQL, data_dir)):
         members = archives.get(resource[4], "missing")
-        outcome = (members, 0, 0) if isinstance(members, str) else ("ok", len(members), sum(map(len, members.values())))
+        outcome = (
+            (members, 0, 0)
+            if isinstance(members, str)
+            else ("ok", len(members), sum(map(len, members.values())))
+        )
         expected.append((*resource, *outcome))
     assert_rows(catalog.ingest_catalog(spark, data_dir), expected)
 
@@ -115,7 +150,20 @@ def test_reading_one_format(spark, data_dir, file_format):
     for url, name, position, texts, crs, lines in archived_features(data_dir, file_format):
         shown = map(texts.get, ["osm_id", "highway", "surface", "name", "name:en"])
         ends = (*lines[0][0][:2], *lines[-1][-1][:2]) if lines else [None] * 4
-        expected.append((url, name, position, *shown, len(texts), crs, len(lines), sum(map(len, lines)), *ends, lines or None))
+        expected.append(
+            (
+                url,
+                name,
+                position,
+                *shown,
+                len(texts),
+                crs,
+                len(lines),
+                sum(map(len, lines)),
+                *ends,
+                lines or None,
+            )
+        )
     found = rows_of(READERS[file_format](spark, data_dir))
     assert expected
     assert_rows([(*row, wkt and plain_readers.wkt_lines(wkt)) for *row, wkt in found], expected)
@@ -136,7 +184,12 @@ def test_union_exports(spark, data_dir):
 
 def test_geometry_to_wkt(spark, awkward_tables):
     expected = [
-        (url, name, position, [[tuple(round(number, 6) for number in point) for point in points] for points in lines])
+        (
+            url,
+            name,
+            position,
+            [[tuple(round(number, 6) for number in point) for point in points] for points in lines],
+        )
         for file_format in READERS
         for url, name, position, _, _, lines in archived_features(awkward_tables, file_format)
     ]
@@ -149,34 +202,66 @@ def test_geometry_to_geojson(spark, data_dir):
     for row in exports.geometry_to_geojson(spark, data_dir).toArrow().to_pylist():
         assert (row["geojson"] is not None) == (row["status"] == "ok")
         if row["geojson"]:
-            lines = [list(map(list, points)) for points in plain_readers.wkt_lines(texts[row["feature_id"]])]
+            lines = [
+                list(map(list, points))
+                for points in plain_readers.wkt_lines(texts[row["feature_id"]])
+            ]
             coordinates = lines if row["geometry_type"] == "MultiLineString" else lines[0]
-            assert json.loads(row["geojson"]) == {"type": row["geometry_type"], "coordinates": coordinates}
+            assert json.loads(row["geojson"]) == {
+                "type": row["geometry_type"],
+                "coordinates": coordinates,
+            }
 
 
 def test_enrich_export_files(spark, data_dir, tmp_path: Path):
     archives, folder = kept_members(data_dir), {}
-    for url in sorted(run_sql(catalog.LATEST_RESOURCE_SQL, data_dir)["download_url"].to_pylist(), reverse=True):
+    for url in sorted(
+        run_sql(catalog.LATEST_RESOURCE_SQL, data_dir)["download_url"].to_pylist(), reverse=True
+    ):
         folder |= archives[url] if isinstance(archives.get(url), dict) else {}
     chosen = {}
     for name in sorted(folder):
-        if found := re.fullmatch(r"export_([^/]+?)_roads_lines_[^/]*\.(?i:geojson|gpkg|shp|kml)", name):
+        if found := re.fullmatch(
+            r"export_([^/]+?)_roads_lines_[^/]*\.(?i:geojson|gpkg|shp|kml)", name
+        ):
             chosen.setdefault(found[1].upper(), (name, plain_readers.read(name, folder)))
     roads = [
-        {"file_name": name, **{key: str(values[key]) for key in ("osm_id", "surface") if values.get(key) is not None}}
+        {
+            "file_name": name,
+            **{
+                key: str(values[key])
+                for key in ("osm_id", "surface")
+                if values.get(key) is not None
+            },
+        }
         for name, content in chosen.values()
         for _, values, _ in (content[2] if content else [])
     ]
     unchanged = {name: read_rows(data_dir, name) for name in ("predictions", "surface_classes")}
     decoded = write_tables(tmp_path, road_exports=roads, **unchanged)
-    sums = f"""SELECT export_country, count(*), count(country_iso_a3), count(*) FILTER ({LABEL} = 'paved'),
+    sums = f"""SELECT export_country, count(*), count(country_iso_a3),
+        count(*) FILTER ({LABEL} = 'paved'),
         coalesce(sum(osm_length), 0) / 1000 FROM {ENRICHED} GROUP BY 1"""
     written = {country: figures for country, *figures in rows_of(run_sql(sums, decoded))}
     predicted = set(run_sql(f"SELECT export_country FROM {SERVED}", decoded)[0].to_pylist())
     expected = []
     for country, (name, content) in chosen.items():
-        status = "unreadable" if content is None else "merged" if country in predicted else "no_predictions"
-        expected.append((country, name, status, len(content[2]) if content else 0, *written.get(country, (0, 0, 0, 0.0))))
+        status = (
+            "unreadable"
+            if content is None
+            else "merged"
+            if country in predicted
+            else "no_predictions"
+        )
+        expected.append(
+            (
+                country,
+                name,
+                status,
+                len(content[2]) if content else 0,
+                *written.get(country, (0, 0, 0, 0.0)),
+            )
+        )
     assert_rows(enrichment.enrich_export_files(spark, data_dir), expected)
 
 
@@ -184,10 +269,23 @@ def test_scan_published(spark, data_dir):
     expected = []
     for name, country, piece, content in counted_files(data_dir):
         for position, row, _ in content[2] if content else []:
-            lengths = [None if row.get(key) is None else float(row[key]) for key in ("osm_length", "predicted_length")]
+            lengths = [
+                None if row.get(key) is None else float(row[key])
+                for key in ("osm_length", "predicted_length")
+            ]
             time = row.get("DL_mean_timestamp") or row.get("dl_mean_timestamp")
             values = map(row.get, ["osm_id", "surface", "name", LABEL])
-            expected.append((name, position, country, piece, *values, *lengths, time and datetime.fromisoformat(time).replace(tzinfo=None)))
+            expected.append(
+                (
+                    name,
+                    position,
+                    country,
+                    piece,
+                    *values,
+                    *lengths,
+                    time and datetime.fromisoformat(time).replace(tzinfo=None),
+                )
+            )
     assert_rows(statistics.scan_published(spark, data_dir), expected)
 
 
@@ -197,14 +295,24 @@ def test_file_stats(spark, data_dir):
 
 @pytest.mark.parametrize(
     ("query", "metrics"),
-    [(statistics.total_length, slice(5, 6)), (statistics.length_by_class, slice(6, 9)), (statistics.provided_length, slice(9, 10))],
+    [
+        (statistics.total_length, slice(5, 6)),
+        (statistics.length_by_class, slice(6, 9)),
+        (statistics.provided_length, slice(9, 10)),
+    ],
 )
 def test_single_metrics(spark, awkward_tables, query, metrics):
-    assert_rows(query(spark, awkward_tables), [row[1:3] + row[metrics] for row in file_figures(awkward_tables)])
+    assert_rows(
+        query(spark, awkward_tables),
+        [row[1:3] + row[metrics] for row in file_figures(awkward_tables)],
+    )
 
 
 def test_country_stats(spark, data_dir):
-    assert_rows(statistics.country_stats(spark, data_dir), [row[:1] + row[3:] for row in country_figures(data_dir)])
+    assert_rows(
+        statistics.country_stats(spark, data_dir),
+        [row[:1] + row[3:] for row in country_figures(data_dir)],
+    )
 
 
 @pytest.mark.parametrize("query", [statistics.country_rollup, streams.stream_published_stats])
@@ -219,7 +327,11 @@ def test_coverage_audit(spark, data_dir):
     covered = set(map(known.get, codes))
     expected = [("without_alpha3", code.lower()) for code in codes if code not in known]
     for country, _, _, total, *_ in country_figures(data_dir):
-        tests = {"without_predictions": country not in covered, "wo_info": total == 0, "with_predictions_wo_info": total == 0 and country in covered}
+        tests = {
+            "without_predictions": country not in covered,
+            "wo_info": total == 0,
+            "with_predictions_wo_info": total == 0 and country in covered,
+        }
         expected += [(name, country) for name, applies in tests.items() if applies]
     assert_rows(coverage.coverage_audit(spark, data_dir), expected)
 
@@ -229,12 +341,22 @@ def test_release_diff(spark, data_dir):
     for _, country, _, content in counted_files(data_dir):
         for _, row, _ in content[2] if content else []:
             labels[country, row.get("osm_id")][0].add(row.get(LABEL))
-    for country, osm_id, label in rows_of(run_sql(f"SELECT country, osm_id, {LABEL} FROM {releases.RELEASE_ROADS}", data_dir)):
+    for country, osm_id, label in rows_of(
+        run_sql(f"SELECT country, osm_id, {LABEL} FROM {releases.RELEASE_ROADS}", data_dir)
+    ):
         labels[country, osm_id][1].add(label)
 
     def verdict(seen: set) -> str:
         classes = seen & {"paved", "unpaved"}
-        return "conflict" if len(classes) == 2 else min(classes, default="none" if seen else "absent")
+        return (
+            "conflict" if len(classes) == 2 else min(classes, default="none" if seen else "absent")
+        )
 
-    counts = Counter((country, *map(verdict, sides)) for (country, osm_id), sides in labels.items() if osm_id is not None)
-    assert_rows(releases.release_diff(spark, data_dir), [(*key, count) for key, count in counts.items()])
+    counts = Counter(
+        (country, *map(verdict, sides))
+        for (country, osm_id), sides in labels.items()
+        if osm_id is not None
+    )
+    assert_rows(
+        releases.release_diff(spark, data_dir), [(*key, count) for key, count in counts.items()]
+    )

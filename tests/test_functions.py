@@ -27,25 +27,56 @@ def assert_cases(spark, function, cases: dict) -> None:
 
 
 def test_prediction_number(spark):
-    numbers = {"way/12": 12, "relation/12": 12, "way/007": 7, "a/b/9": 9, f"way/{2**63 - 1}": 2**63 - 1}
+    numbers = {
+        "way/12": 12,
+        "relation/12": 12,
+        "way/007": 7,
+        "a/b/9": 9,
+        f"way/{2**63 - 1}": 2**63 - 1,
+    }
     none = ["12", "way/", "way/-3", "way/1.5", "way/12\n", "way/١٢", f"way/{2**63}", "", None]
     assert_cases(spark, ids.prediction_number, numbers | dict.fromkeys(none))
 
 
 def test_export_number(spark):
-    numbers = {"12": 12, "12.0": 12, "12.5": 13, "-12.5": -13, "12.49999999999999999999": 12, " 012 ": 12, "+.5": 1, "0" * 50 + "7": 7}
+    numbers = {
+        "12": 12,
+        "12.0": 12,
+        "12.5": 13,
+        "-12.5": -13,
+        "12.49999999999999999999": 12,
+        " 012 ": 12,
+        "+.5": 1,
+        "0" * 50 + "7": 7,
+    }
     none = ["w12", "way/12", "1 2", "\t12", "NaN", ".", "", f"{2**63}", "9" * 50, None]
     assert_cases(spark, ids.export_number, numbers | dict.fromkeys(none))
 
 
 def test_country_tokens(spark):
-    cases = {"ken": ["KEN"], "KEN1": ["KEN"], "KEN,KEN": ["KEN"], "[TZA, KEN]": ["TZA", "KEN"], "KENYA": ["KENYA"], "-99": [], None: None}
+    cases = {
+        "ken": ["KEN"],
+        "KEN1": ["KEN"],
+        "KEN,KEN": ["KEN"],
+        "[TZA, KEN]": ["TZA", "KEN"],
+        "KENYA": ["KENYA"],
+        "-99": [],
+        None: None,
+    }
     assert_cases(spark, ids.country_tokens, cases)
 
 
 def test_export_country(spark):
-    countries = {"export_ken_roads_lines_shp.SHP": "KEN", "export_usa_west_roads_lines_x.kml": "USA_WEST"}
-    none = ["export_ken_roads_lines.shp", "export__roads_lines_x.shp", "Export_ken_roads_lines_x.shp", "export_ken_roads_lines_x.csv"]
+    countries = {
+        "export_ken_roads_lines_shp.SHP": "KEN",
+        "export_usa_west_roads_lines_x.kml": "USA_WEST",
+    }
+    none = [
+        "export_ken_roads_lines.shp",
+        "export__roads_lines_x.shp",
+        "Export_ken_roads_lines_x.shp",
+        "export_ken_roads_lines_x.csv",
+    ]
     assert_cases(spark, DEFAULT_NAMING.export_country, countries | dict.fromkeys(none))
 
 
@@ -57,7 +88,11 @@ def test_published_names(spark):
 
 def test_naming_can_be_changed(spark):
     naming = Naming(export_prefix="in-", export_pattern=r"^in-(\w+)-", published_template="out-%s")
-    assert_cases(spark, lambda name: naming.published_stem(naming.export_country(name)), {"in-Ken-1.shp": "out-ken"})
+    assert_cases(
+        spark,
+        lambda name: naming.published_stem(naming.export_country(name)),
+        {"in-Ken-1.shp": "out-ken"},
+    )
 
 
 @pytest.mark.parametrize(
@@ -79,39 +114,96 @@ def test_catalog_times(spark):
         "2024-01-02T03:04:05.000": "2024-01-02T03:04:05",
         "2024-03-10T02:30:00.5": "2024-03-10T02:30:00.500000",
     }
-    refused = ["2024-01-02T03:04:05Z", "2024-01-02 03:04:05", "2024-01-02", "2024-01-02T03:04:05.1234567", "2024-02-30T00:00:00", "2024-01-02T24:00:00", "2024-01-02T23:59:60", "0000-01-01T00:00:00"]
-    assert_cases(spark, lambda text: times.iso_time(times.parse_catalog_time(text)), accepted | dict.fromkeys(refused))
-    assert_cases(spark, lambda text: times.month_start(times.parse_catalog_time(text)), {"2024-03-31T23:59:59": datetime(2024, 3, 1)})
+    refused = [
+        "2024-01-02T03:04:05Z",
+        "2024-01-02 03:04:05",
+        "2024-01-02",
+        "2024-01-02T03:04:05.1234567",
+        "2024-02-30T00:00:00",
+        "2024-01-02T24:00:00",
+        "2024-01-02T23:59:60",
+        "0000-01-01T00:00:00",
+    ]
+    assert_cases(
+        spark,
+        lambda text: times.iso_time(times.parse_catalog_time(text)),
+        accepted | dict.fromkeys(refused),
+    )
+    assert_cases(
+        spark,
+        lambda text: times.month_start(times.parse_catalog_time(text)),
+        {"2024-03-31T23:59:59": datetime(2024, 3, 1)},
+    )
 
 
 def test_geometry_status(spark):
-    readable = ["linestring(1 2,3 4)", " LINESTRING\tZ ( 1 2 3 ,\n4 5 6 ) ", "MULTILINESTRING ((1e2 .5, +3. -4))"]
-    rejected = ["", "POINT (1 2)", "POINT EMPTY", "LINESTRING (1 2)", "LINESTRING (1 2, 3 4", "LINESTRING (1 2, 3 4) x", "LINESTRING (1 2, 3 4 5)", "LINESTRING M (1 2 3, 4 5 6)", "LINESTRING (1e999 2, 3 4)", "LINESTRING (nan 2, 3 4)", "MULTILINESTRING (1 2, 3 4)"]
+    readable = [
+        "linestring(1 2,3 4)",
+        " LINESTRING\tZ ( 1 2 3 ,\n4 5 6 ) ",
+        "MULTILINESTRING ((1e2 .5, +3. -4))",
+    ]
+    rejected = [
+        "",
+        "POINT (1 2)",
+        "POINT EMPTY",
+        "LINESTRING (1 2)",
+        "LINESTRING (1 2, 3 4",
+        "LINESTRING (1 2, 3 4) x",
+        "LINESTRING (1 2, 3 4 5)",
+        "LINESTRING M (1 2 3, 4 5 6)",
+        "LINESTRING (1e999 2, 3 4)",
+        "LINESTRING (nan 2, 3 4)",
+        "MULTILINESTRING (1 2, 3 4)",
+    ]
     cases = {None: "missing", "LINESTRING EMPTY": "empty", "multilinestring z empty": "empty"}
-    assert_cases(spark, geometry.status, cases | dict.fromkeys(readable, "ok") | dict.fromkeys(rejected, "rejected"))
+    assert_cases(
+        spark,
+        geometry.status,
+        cases | dict.fromkeys(readable, "ok") | dict.fromkeys(rejected, "rejected"),
+    )
 
 
 def test_normalized_geometry(spark):
-    cases = {
-        "linestring(+1.50 .25,-0.0000004 100)": "LINESTRING (1.5 0.25, 0 100)",
-        "LINESTRING (0.0000005 0.0000015, -2.5e-6 1E3)": "LINESTRING (0 0.000002, -0.000002 1000)",
-        "LINESTRING (9.9999995 1e12, 1e30 0.00000050000000000000001)": f"LINESTRING (10 {10**12}, {10**30} 0.000001)",
-        "LINESTRING (9.9999995 -0.00000250, 0.0000005001 123456789012345.5)": "LINESTRING (10 -0.000002, 0.000001 123456789012345.5)",
-        "LINESTRING (1 2 3.0, 4 5 6)": "LINESTRING Z (1 2 3, 4 5 6)",
-        "MULTILINESTRING((1 2,3 4) , (5 6,7 8))": "MULTILINESTRING ((1 2, 3 4), (5 6, 7 8))",
-        "multilinestring z empty": "MULTILINESTRING EMPTY",
-        "POINT (1 2)": None,
-    }
+    cases = (
+        {
+            "linestring(+1.50 .25,-0.0000004 100)": "LINESTRING (1.5 0.25, 0 100)",
+            "LINESTRING (0.0000005 0.0000015, -2.5e-6 1E3)": (
+                "LINESTRING (0 0.000002, -0.000002 1000)"
+            ),
+            "LINESTRING (9.9999995 1e12, 1e30 0.00000050000000000000001)": (
+                f"LINESTRING (10 {10**12}, {10**30} 0.000001)"
+            ),
+            "LINESTRING (9.9999995 -0.00000250, 0.0000005001 123456789012345.5)": (
+                "LINESTRING (10 -0.000002, 0.000001 123456789012345.5)"
+            ),
+            "LINESTRING (1 2 3.0, 4 5 6)": "LINESTRING Z (1 2 3, 4 5 6)",
+            "MULTILINESTRING((1 2,3 4) , (5 6,7 8))": "MULTILINESTRING ((1 2, 3 4), (5 6, 7 8))",
+            "multilinestring z empty": "MULTILINESTRING EMPTY",
+            "POINT (1 2)": None,
+        }
+    )
     assert_cases(spark, geometry.normalized, cases)
     assert_cases(spark, geometry.normalized, {text: text for text in cases.values()})
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.one_of(*[st.decimals(-200, 200, places=places) for places in (0, 7, 8, 17)]), min_size=40, max_size=80))
+@given(
+    st.lists(
+        st.one_of(*[st.decimals(-200, 200, places=places) for places in (0, 7, 8, 17)]),
+        min_size=40,
+        max_size=80,
+    )
+)
 def test_rounding_is_that_of_decimal_arithmetic(spark, numbers):
-    rounded = [f"{(number.quantize(Decimal('1e-6'), ROUND_HALF_EVEN) + 0).normalize():f}" for number in numbers]
+    rounded = [
+        f"{(number.quantize(Decimal('1e-6'), ROUND_HALF_EVEN) + 0).normalize():f}"
+        for number in numbers
+    ]
     for spelling in ("f", "e"):
-        cases = {line((format(number, spelling), 1), (2, 3)): line((text, 1), (2, 3)) for number, text in zip(numbers, rounded)}
+        cases = {
+            line((format(number, spelling), 1), (2, 3)): line((text, 1), (2, 3))
+            for number, text in zip(numbers, rounded)
+        }
         assert_cases(spark, geometry.normalized, cases)
 
 
@@ -122,12 +214,24 @@ def test_very_long_lines_are_handled_whole(spark):
 
 
 def test_length_skips_gaps_and_refuses_impossible_places(spark):
-    texts = ["MULTILINESTRING Z ((0 0 9, 1 0 0), (50 10 0, 50 12 0))", "LINESTRING (179.5 0, -179.5 0)", "LINESTRING (0 0, 181 0)"]
+    texts = [
+        "MULTILINESTRING Z ((0 0 9, 1 0 0), (50 10 0, 50 12 0))",
+        "LINESTRING (179.5 0, -179.5 0)",
+        "LINESTRING (0 0, 181 0)",
+    ]
     lengths = evaluate(spark, lambda wkt: globe.length_m(geometry.coordinates(wkt)), texts)
     degree = 6_371_008.8 * math.pi / 180
     assert lengths == [pytest.approx(3 * degree), pytest.approx(degree), None]
 
 
 def test_a_tile_edge_belongs_to_the_higher_tile(spark):
-    assert_cases(spark, lambda x: globe.tile_x(x.cast("double"), 6), {"-180": 0, "0": 32, "179.99999999999997": 63})
-    assert_cases(spark, lambda y: globe.tile_y(y.cast("double"), 6), {"85": 0, "0": 32, "0.001": 31, "-85": 63})
+    assert_cases(
+        spark,
+        lambda x: globe.tile_x(x.cast("double"), 6),
+        {"-180": 0, "0": 32, "179.99999999999997": 63},
+    )
+    assert_cases(
+        spark,
+        lambda y: globe.tile_y(y.cast("double"), 6),
+        {"85": 0, "0": 32, "0.001": 31, "-85": 63},
+    )

@@ -22,19 +22,29 @@ class Roads:
 
     def __init__(self, rows: list[tuple]) -> None:
         self.rows = rows
-        self.country, self.metres, self.label = ({row[0]: row[at] for row in rows} for at in (1, 2, 3))
+        self.country, self.metres, self.label = (
+            {row[0]: row[at] for row in rows} for at in (1, 2, 3)
+        )
         at_vertex = defaultdict(set)
         for name, *_, vertices in rows:
             for vertex in vertices:
                 at_vertex[tuple(vertex[:2])].add(name)
-        self.touching = {name: set().union(*(at_vertex[tuple(vertex[:2])] for vertex in vertices)) - {name} for name, *_, vertices in rows}
+        self.touching = {
+            name: set().union(*(at_vertex[tuple(vertex[:2])] for vertex in vertices)) - {name}
+            for name, *_, vertices in rows
+        }
 
     def on_spark(self, spark, block_rows: int) -> network.RoadNetwork:
         rows = [
-            prediction(name, country=country, length=metres, pred_class=label, geometry=line(*vertices))
+            prediction(
+                name, country=country, length=metres, pred_class=label, geometry=line(*vertices)
+            )
             for name, country, metres, label, vertices in self.rows
         ]
-        ignored = [prediction("way/point", geometry="POINT (0 0)"), prediction(None, geometry=line((0, 0), (1, 1)))]
+        ignored = [
+            prediction("way/point", geometry="POINT (0 0)"),
+            prediction(None, geometry=line((0, 0), (1, 1))),
+        ]
         return network.RoadNetwork.from_predictions(predictions(spark, *rows, *ignored), block_rows)
 
     def routes(self, starts, cost, allowed=None) -> dict[str, tuple]:
@@ -44,7 +54,11 @@ class Roads:
             if name not in found:
                 found[name] = (distance, previous)
                 for other in self.touching[name]:
-                    if other not in found and other not in starts and (allowed is None or other in allowed):
+                    if (
+                        other not in found
+                        and other not in starts
+                        and (allowed is None or other in allowed)
+                    ):
                         heappush(queue, (distance + cost(other), other, name))
         return found
 
@@ -62,15 +76,27 @@ class Roads:
         return sum(self.metres[name] for name in names) / 1000
 
     def distances_to_paved(self) -> list[tuple]:
-        metres, hops = (self.routes(self.labelled("paved"), cost) for cost in (self.metres.get, lambda _: 1))
-        return [(name, float(metres[name][0]), hops[name][0]) if name in hops else (name, None, None) for name in self.label]
+        metres, hops = (
+            self.routes(self.labelled("paved"), cost) for cost in (self.metres.get, lambda _: 1)
+        )
+        return [
+            (name, float(metres[name][0]), hops[name][0]) if name in hops else (name, None, None)
+            for name in self.label
+        ]
 
     def propagated(self) -> list[tuple]:
         known, wave = {name: (self.label[name], 0) for name in self.labelled("paved", "unpaved")}, 0
         while True:
             wave += 1
-            votes = {name: Counter(known[other][0] for other in self.touching[name] if other in known) for name in self.label.keys() - known.keys()}
-            added = {name: ("paved" if tally["paved"] > tally["unpaved"] else "unpaved", wave) for name, tally in votes.items() if tally}
+            votes = {
+                name: Counter(known[other][0] for other in self.touching[name] if other in known)
+                for name in self.label.keys() - known.keys()
+            }
+            added = {
+                name: ("paved" if tally["paved"] > tally["unpaved"] else "unpaved", wave)
+                for name, tally in votes.items()
+                if tally
+            }
             if not added:
                 return [(name, *known.get(name, (None, None))) for name in self.label]
             known |= added
@@ -86,9 +112,17 @@ class Roads:
         return trips
 
 
-def town(pick: random.Random, side: int, labels: list, x0: int = 0, keep: float = 0.7) -> list[tuple]:
+def town(
+    pick: random.Random, side: int, labels: list, x0: int = 0, keep: float = 0.7
+) -> list[tuple]:
     return [
-        (f"way/{pick.random()}", pick.choice(["KE"] * 6 + ["TZ", None]), pick.uniform(1, 99), pick.choice(labels), [(x, y), (x + dx, y + dy)])
+        (
+            f"way/{pick.random()}",
+            pick.choice(["KE"] * 6 + ["TZ", None]),
+            pick.uniform(1, 99),
+            pick.choice(labels),
+            [(x, y), (x + dx, y + dy)],
+        )
         for x in range(x0, x0 + side)
         for y in range(side)
         for dx, dy in [(1, 0), (0, 1)]
@@ -100,14 +134,34 @@ def town(pick: random.Random, side: int, labels: list, x0: int = 0, keep: float
 def tangle() -> Roads:
     """Two towns, a long unlabelled chain, crowded hubs, copies, loops and roads of no length."""
     pick = random.Random(3)
-    rows = town(pick, 7, ["paved", "unpaved", "unpaved", None]) + town(pick, 6, ["paved", "unpaved", "Paved", *[None] * 14], x0=20)
-    rows += [(f"way/c{pick.random()}", "KE", float(step % 3), None, [(40 + step / 2, 5), (40.5 + step / 2, 5)]) for step in range(120)]
+    rows = (
+        town(pick, 7, ["paved", "unpaved", "unpaved", None])
+        + town(pick, 6, ["paved", "unpaved", "Paved", *[None] * 14], x0=20)
+    )
+    rows += [
+        (
+            f"way/c{pick.random()}",
+            "KE",
+            float(step % 3),
+            None,
+            [(40 + step / 2, 5), (40.5 + step / 2, 5)],
+        )
+        for step in range(120)
+    ]
     rows.append(("way/start", "KE", 5.0, "paved", [(-0.0, 0), (39, 9), (40, 5), (39, 9)]))
     hubs = [(-50, -5), (-51, -5), (-52, -5), (100, 5)]
     for number in range(90):
         own = [(-60 - pick.randrange(25), -9) for _ in range(2)]
         label = pick.choice(["paved", "unpaved", None]) if number < 30 else None
-        rows.append((f"way/h{number}", "KE", 7.0, label, pick.sample(hubs[:2] if number < 30 else hubs, pick.randrange(3)) + own))
+        rows.append(
+            (
+                f"way/h{number}",
+                "KE",
+                7.0,
+                label,
+                pick.sample(hubs[:2] if number < 30 else hubs, pick.randrange(3)) + own,
+            )
+        )
     return Roads(rows)
 
 
@@ -118,7 +172,9 @@ def blocked(request, spark, tangle) -> network.RoadNetwork:
 
 def test_components(tangle, blocked):
     islands = tangle.islands(set(tangle.label))
-    expected = [(name, min(island), len(island), tangle.km(island)) for island in islands for name in island]
+    expected = [
+        (name, min(island), len(island), tangle.km(island)) for island in islands for name in island
+    ]
     assert_rows(network.road_components(blocked), expected)
 
 
@@ -128,7 +184,17 @@ def test_paved_connectivity(tangle, blocked):
         paved = {name for name in tangle.labelled("paved") if tangle.country[name] == country}
         islands = tangle.islands(paved)
         largest, lone = max(map(tangle.km, islands)), sum(len(island) == 1 for island in islands)
-        expected.append((country, len(paved), len(islands), lone, tangle.km(paved), largest, largest / tangle.km(paved)))
+        expected.append(
+            (
+                country,
+                len(paved),
+                len(islands),
+                lone,
+                tangle.km(paved),
+                largest,
+                largest / tangle.km(paved),
+            )
+        )
     assert_rows(network.paved_connectivity(blocked), expected)
 
 
@@ -137,7 +203,16 @@ def test_paving_candidates(tangle, blocked):
     for name in tangle.labelled("unpaved"):
         joined = sorted(tangle.km(island) for island in islands if island & tangle.touching[name])
         if len(joined) > 1:
-            expected.append((name, tangle.country[name], tangle.metres[name], len(joined), sum(joined), sum(joined[:-1])))
+            expected.append(
+                (
+                    name,
+                    tangle.country[name],
+                    tangle.metres[name],
+                    len(joined),
+                    sum(joined),
+                    sum(joined[:-1]),
+                )
+            )
     assert expected
     assert_rows(network.paving_candidates(blocked), expected)
 
@@ -156,8 +231,8 @@ def test_propagation_counts_each_neighbour_once(tangle, blocked, busy_degree):
 @pytest.mark.parametrize("tables", ["awkward_tables", "sample_tables"])
 def test_route_queries_on_whole_tables(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    sql = f"""SELECT osm_id, country, if(isfinite(length) AND length > 0, length, 0), label, vertices
-        FROM {shaped_sql(LATEST)} WHERE shape IS NOT NULL"""
+    sql = f"""SELECT osm_id, country, if(isfinite(length) AND length > 0, length, 0),
+        label, vertices FROM {shaped_sql(LATEST)} WHERE shape IS NOT NULL"""
     roads = Roads(rows_of(run_sql(sql, data_dir)))
     assert_rows(queries.distance_to_paved(spark, data_dir), roads.distances_to_paved())
     assert_rows(queries.propagate_surface(spark, data_dir), roads.propagated())
@@ -166,26 +241,41 @@ def test_route_queries_on_whole_tables(spark, request, tables):
 @pytest.mark.parametrize("block_rows", [10_000, 15])
 def test_critical_links_are_exact_when_every_road_is_sampled(spark, block_rows):
     pick = random.Random(5)
-    roads = Roads(town(pick, 4, ["paved", "unpaved", "unpaved"]) + town(pick, 3, ["unpaved"], x0=30, keep=0.4))
+    roads = Roads(
+        town(pick, 4, ["paved", "unpaved", "unpaved"]) + town(pick, 3, ["unpaved"], x0=30, keep=0.4)
+    )
     trips = roads.trips_through()
-    all_trips = sum(len(island) * (len(island) - 1) / 2 for island in roads.islands(set(roads.label)))
+    all_trips = sum(
+        len(island) * (len(island) - 1) / 2 for island in roads.islands(set(roads.label))
+    )
     order = sorted(roads.labelled("unpaved"), key=lambda name: (-trips[name], name))
     ranked = network.critical_unpaved_links(roads.on_spark(spark, block_rows), samples=40)
-    expected = [(place, name, float(trips[name]), trips[name] / all_trips) for place, name in enumerate(order, 1)]
+    expected = [
+        (place, name, float(trips[name]), trips[name] / all_trips)
+        for place, name in enumerate(order, 1)
+    ]
     assert_rows(ranked.select("place", "osm_id", "trips", "trip_share"), expected)
 
 
 def test_sampled_critical_links_follow_the_exact_counts(spark):
     pick = random.Random(7)
     bridge = ("way/bridge", "KE", 50.0, "unpaved", [(8, 3), (20, 3)])
-    roads = Roads([*town(pick, 8, ["unpaved"], keep=1), *town(pick, 8, ["unpaved"], x0=20, keep=1), bridge])
+    roads = Roads(
+        [*town(pick, 8, ["unpaved"], keep=1), *town(pick, 8, ["unpaved"], x0=20, keep=1), bridge]
+    )
     exact = roads.trips_through()
-    estimated = dict(rows_of(network.critical_unpaved_links(roads.on_spark(spark, 10_000)).select("osm_id", "trips")))
+    estimated = dict(
+        rows_of(
+            network.critical_unpaved_links(roads.on_spark(spark, 10_000)).select("osm_id", "trips")
+        )
+    )
     assert estimated["way/bridge"] == pytest.approx(exact["way/bridge"], rel=0.25)
     assert np.corrcoef(list(estimated.values()), [exact[name] for name in estimated])[0, 1] > 0.95
 
 
 def test_cyclic_sums_are_refused(spark):
-    terms = spark.createDataFrame([(0, 1, 2, None), (0, 2, 1, None)], "block int, node long, source long, amount double")
+    terms = spark.createDataFrame(
+        [(0, 1, 2, None), (0, 2, 1, None)], "block int, node long, source long, amount double"
+    )
     with pytest.raises(ValueError, match="cycle"):
         settle_sums(terms, blocks=1, block_rows=10)

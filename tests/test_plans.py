@@ -39,11 +39,15 @@ def inputs(spark, awkward_tables) -> Inputs:
 
 def all_enriched(inputs: Inputs):
     roads = chosen_roads(inputs.road_exports())
-    return with_published_geometry(enrich_roads(roads, current(inputs.predictions()), inputs.surface_classes()))
+    return with_published_geometry(
+        enrich_roads(roads, current(inputs.predictions()), inputs.surface_classes())
+    )
 
 
 def published(folder: Path, name: str) -> tuple:
-    return plain_readers.read(name, {name: Path(VersionedFolder(folder).current(), name).read_bytes()})
+    return plain_readers.read(
+        name, {name: Path(VersionedFolder(folder).current(), name).read_bytes()}
+    )
 
 
 def snapshot(folder: Path) -> dict:
@@ -54,25 +58,47 @@ def write_site(folder: Path) -> None:
     """Raw inputs of a site with its own file prefixes: a JSON catalog and delivered files."""
     shape = [[[1.23456789, 2], [3, 4]]]
     members = {
-        "ken": {"in_ken_roads_lines_a.gpkg": sample_files.geopackage([({"osm_id": 1, "source:max_speed": "sign", "urban": "x", "unused": None}, shape)], epsg=4258)},
-        "hti": {"in_hti_roads_lines_a.geojson": sample_files.geojson([({"osm_id": "2", "name:en": "é"}, shape)])},
+        "ken": {
+            "in_ken_roads_lines_a.gpkg": sample_files.geopackage(
+                [({"osm_id": 1, "source:max_speed": "sign", "urban": "x", "unused": None}, shape)],
+                epsg=4258,
+            )
+        },
+        "hti": {
+            "in_hti_roads_lines_a.geojson": sample_files.geojson(
+                [({"osm_id": "2", "name:en": "é"}, shape)]
+            )
+        },
         "nam": {"in_nam_roads_lines_a.geojson": sample_files.geojson([])},
         "npl": {"in_npl_roads_lines_a.kml": b"<kml>"},
     }
     write_tables(
         folder,
-        export_archives=[{"download_url": code, "content": sample_files.zipped(files)} for code, files in members.items()],
+        export_archives=[
+            {"download_url": code, "content": sample_files.zipped(files)}
+            for code, files in members.items()
+        ],
         osm_elements=[{"osm_id": "way/3", "osm_type": "way", "tags": [("name", "High Street")]}],
     )
-    resources = [{"name": f"in_{code}_roads_lines_a.zip", "created": "2024-1-2T3:4:5", "download_url": code} for code in members]
+    resources = [
+        {"name": f"in_{code}_roads_lines_a.zip", "created": "2024-1-2T3:4:5", "download_url": code}
+        for code in members
+    ]
     (folder / "catalog.json").write_text(json.dumps({"dataset_index": 0, "resources": resources}))
     rows = [
-        prediction("way/1", continent="Africa", pred_class="paved", length=2000.0, predicted_length=500.0),
-        prediction("way/3", continent="Asia", country="TJ", length=750.0, geometry=line((1, 2), (3, 4))),
+        prediction(
+            "way/1", continent="Africa", pred_class="paved", length=2000.0, predicted_length=500.0
+        ),
+        prediction(
+            "way/3", continent="Asia", country="TJ", length=750.0, geometry=line((1, 2), (3, 4))
+        ),
     ]
     delivery = arrow_table(rows, schemas.PREDICTIONS).drop_columns(["source_file", "delivered_at"])
     (folder / "model").mkdir()
-    pq.write_table(delivery.set_column(2, "country_iso_a3", pa.array([["KEN", "TZA"], ["TJK"]])), folder / "model" / "predictions_updated_1.parquet")
+    pq.write_table(
+        delivery.set_column(2, "country_iso_a3", pa.array([["KEN", "TZA"], ["TJK"]])),
+        folder / "model" / "predictions_updated_1.parquet",
+    )
     (folder / "model" / "predictions_updated_2.parquet.tmp").write_text("unfinished")
 
 
@@ -88,7 +114,12 @@ def test_the_command_line_chains_from_catalog_to_audit(spark, tmp_path, monkeypa
             "prediction_tree": "out/prediction_tree",
         },
         "output": "out",
-        "naming": {"export_prefix": "in_", "export_pattern": "^in_(.*?)_roads_lines_", "published_template": "%s_roads", "published_pattern": r"^(\w+?)_roads(?:_(\d+))?"},
+        "naming": {
+            "export_prefix": "in_",
+            "export_pattern": "^in_(.*?)_roads_lines_",
+            "published_template": "%s_roads",
+            "published_pattern": r"^(\w+?)_roads(?:_(\d+))?",
+        },
         "backfills": [{"countries": {"TJ": "TJK"}}],
         "report_names": {"wo_info": "empty.csv"},
     }
@@ -98,26 +129,43 @@ def test_the_command_line_chains_from_catalog_to_audit(spark, tmp_path, monkeypa
         cli.main([job, "--config", str(tmp_path / "settings.json")])
 
     out = tmp_path / "out"
-    chosen = {"url": "hti", "timestamp": "2024-01-02T03:04:05", "dataset": 0, "resources": 1, "name": "in_hti_roads_lines_a.zip"}
+    chosen = {
+        "url": "hti",
+        "timestamp": "2024-01-02T03:04:05",
+        "dataset": 0,
+        "resources": 1,
+        "name": "in_hti_roads_lines_a.zip",
+    }
     assert json.loads((out / "country_data.json").read_text())["hti"] == chosen
     for ending in ("geojson.zip", "gpkg.zip"):
         crs, _, [(_, values, lines)] = published(out / "enriched" / "files", f"ken_roads.{ending}")
         assert (crs, lines) == ("EPSG:4258", [[(1.234568, 2), (3, 4)]])
         assert list(values) == [*schemas.CORE_COLUMNS, "source:max_speed", "urban_1", "unused"]
-        assert (values["osm_id"], values["osm_length"], values["source:max_speed"]) == (1, 2000.0, "sign")
+        assert (
+            (values["osm_id"], values["osm_length"], values["source:max_speed"])
+            == (1, 2000.0, "sign")
+        )
         _, _, [(_, values, _)] = published(out / "enriched" / "files", f"hti_roads.{ending}")
         assert list(values.items())[20:] == [("name:en", "é")]
         assert published(out / "enriched" / "files", f"nam_roads.{ending}")[2] == []
     assert published(out / "backfilled", "tjk_roads.gpkg")[2][0][1]["name"] == "High Street"
     assert (out / "enriched" / "export_only.csv").read_text() == "country_iso_a3\nHTI\nNAM\n"
     stats = list(csv.reader((out / "new_country_stats.csv").read_text().splitlines()))
-    assert stats[1:] == [["hti", *["0.0"] * 5], ["ken", "2.0", "0.0", "2.0", "0.0", "0.5"], ["nam", *[""] * 5]]
+    assert stats[1:] == [
+        ["hti", *["0.0"] * 5],
+        ["ken", "2.0", "0.0", "2.0", "0.0", "0.5"],
+        ["nam", *[""] * 5],
+    ]
     assert (out / "audit" / "empty.csv").read_text() == "country\nhti\n"
     assert (out / "audit" / "without_predictions.csv").read_text() == "country\nhti\nnam\n"
 
 
 def test_a_trial_ingest_unpacks_less_but_records_everything(inputs, tmp_path):
-    arguments = (inputs.export_archives(), str(tmp_path / "downloads"), str(tmp_path / "manifest.json"))
+    arguments = (
+        inputs.export_archives(),
+        str(tmp_path / "downloads"),
+        str(tmp_path / "manifest.json"),
+    )
     assert ingest_catalog(inputs.dataset_catalog(), *arguments, limit=2).count() == 2
     assert len(json.loads((tmp_path / "manifest.json").read_text())) > 10
     assert ingest_catalog(inputs.dataset_catalog().limit(0), *arguments).count() == 0
@@ -125,10 +173,18 @@ def test_a_trial_ingest_unpacks_less_but_records_everything(inputs, tmp_path):
 
 
 def test_enriched_files_hold_exactly_the_returned_rows(inputs, tmp_path, caplog):
-    roads = publish_enriched(inputs.road_exports(), inputs.predictions(), inputs.surface_classes(), str(tmp_path))
+    roads = publish_enriched(
+        inputs.road_exports(), inputs.predictions(), inputs.surface_classes(), str(tmp_path)
+    )
     columns = [*schemas.CORE_COLUMNS, *schemas.EXPORT_EXTRAS]
     expected = [
-        (*[row[name].isoformat() if isinstance(row[name], datetime) else row[name] for name in columns], plain_readers.wkt_lines(row["geometry"]))
+        (
+            *[
+                row[name].isoformat() if isinstance(row[name], datetime) else row[name]
+                for name in columns
+            ],
+            plain_readers.wkt_lines(row["geometry"]),
+        )
         for row in roads.where("export_country = 'TZA'").toArrow().to_pylist()
     ]
     for ending in ("geojson.zip", "gpkg.zip"):
@@ -138,9 +194,19 @@ def test_enriched_files_hold_exactly_the_returned_rows(inputs, tmp_path, caplog)
     assert "malformed or non-line geometry" in caplog.text.lower()
 
 
-def test_a_backfill_country_without_predictions_gets_a_warning_and_no_file(inputs, tmp_path, caplog):
-    publish_backfill(inputs.predictions(), inputs.osm_elements(), Backfill({"TJ": "TJK", "FR": "FRA"}), str(tmp_path))
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["pub_tjk_roadsurface_lines.geojson", "pub_tjk_roadsurface_lines.gpkg"]
+def test_a_backfill_country_without_predictions_gets_a_warning_and_no_file(
+    inputs, tmp_path, caplog
+):
+    publish_backfill(
+        inputs.predictions(),
+        inputs.osm_elements(),
+        Backfill({"TJ": "TJK", "FR": "FRA"}),
+        str(tmp_path),
+    )
+    assert sorted(path.name for path in tmp_path.iterdir()) == [
+        "pub_tjk_roadsurface_lines.geojson",
+        "pub_tjk_roadsurface_lines.gpkg",
+    ]
     assert "FRA has no predictions" in caplog.text
 
 
@@ -152,8 +218,18 @@ def test_no_statistics_are_written_without_published_files(inputs, tmp_path):
 
 def test_the_audit_takes_other_column_names(inputs, tmp_path):
     (tmp_path / "s.csv").write_text("km.total,iso\n0.0,NAM\n,ken\n")
-    lists = audit_stats_file(str(tmp_path / "s.csv"), inputs.folder_entries(), inputs.country_codes(), str(tmp_path), country_column="iso", total_column="km.total")
-    assert_rows(lists.where("list_name != 'without_alpha3'"), [("wo_info", "NAM"), ("with_predictions_wo_info", "NAM")])
+    lists = audit_stats_file(
+        str(tmp_path / "s.csv"),
+        inputs.folder_entries(),
+        inputs.country_codes(),
+        str(tmp_path),
+        country_column="iso",
+        total_column="km.total",
+    )
+    assert_rows(
+        lists.where("list_name != 'without_alpha3'"),
+        [("wo_info", "NAM"), ("with_predictions_wo_info", "NAM")],
+    )
 
 
 def test_a_second_release_gives_the_same(spark, inputs, tmp_path):
@@ -163,10 +239,16 @@ def test_a_second_release_gives_the_same(spark, inputs, tmp_path):
 
 
 def test_a_release_checks_its_inputs_before_writing(spark, inputs, tmp_path):
-    changed = inputs.predictions().drop("pred_class").withColumn("length", F.col("length").cast("string"))
+    changed = (
+        inputs.predictions().drop("pred_class").withColumn("length", F.col("length").cast("string"))
+    )
     changed.write.parquet(str(tmp_path / "changed"))
-    settings = Settings({**inputs.paths, "predictions": str(tmp_path / "changed")}, str(tmp_path / "out"))
-    with pytest.raises(schemas.SchemaError, match="pred_class is absent; length is string, not double"):
+    settings = Settings(
+        {**inputs.paths, "predictions": str(tmp_path / "changed")}, str(tmp_path / "out")
+    )
+    with pytest.raises(
+        schemas.SchemaError, match="pred_class is absent; length is string, not double"
+    ):
         run_release(spark, settings)
     assert not (tmp_path / "out").exists()
     with pytest.raises(ValueError, match="Unknown inputs: prediction"):
@@ -191,7 +273,9 @@ def test_a_restarted_publication_equals_an_unbroken_one(spark, inputs, tmp_path)
 
 def test_merging_again_or_in_another_order_gives_the_same_table(spark, inputs, tmp_path):
     updates = current(inputs.predictions())
-    first, second = (updates.where(F.col("source_file").contains("1") == flag) for flag in (True, False))
+    first, second = (
+        updates.where(F.col("source_file").contains("1") == flag) for flag in (True, False)
+    )
     results = []
     for number, deliveries in enumerate([[updates], [first, second, first], [second, first]]):
         table = Table(spark, tmp_path / str(number))
@@ -216,7 +300,10 @@ def test_validation_keeps_every_row_whole(spark, tmp_path):
     rows = predictions(spark, sound, sound, sound, short, short)
     counts = validate_predictions(rows, str(tmp_path))
     assert_rows(counts.drop("source_file"), [("ok", 1), ("repeat", 2), ("bad_length", 2)])
-    accepted, quarantine = (Table(spark, tmp_path / name).read().select(rows.columns) for name in ("accepted", "quarantine"))
+    accepted, quarantine = (
+        Table(spark, tmp_path / name).read().select(rows.columns)
+        for name in ("accepted", "quarantine")
+    )
     assert_rows(accepted.union(quarantine), rows)
     with pytest.raises(schemas.SchemaError, match="osm_id is absent"):
         validate_predictions(rows.drop("osm_id"), str(tmp_path))

@@ -45,7 +45,9 @@ def test_rows_are_numbered_across_partitions(spark):
         numbered = scale.number_rows(rows, ["key"], [F.desc("value")])
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    expected = rows.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("value"))))
+    expected = rows.withColumn(
+        "place", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("value")))
+    )
     assert_rows(numbered, expected)
     assert_rows(scale.number_rows(rows, ["key"]).drop("value"), expected.drop("value"))
 
@@ -65,11 +67,18 @@ def test_too_many_keys_are_not_broadcast(spark):
 
 
 def test_rows_are_repeated_in_chunks(spark):
-    counts = spark.createDataFrame([("a", 0), ("b", 1), ("c", 10), ("d", 25)], "name string, times long")
-    assert_rows(scale.repeat_rows(counts, "times", chunk=10).groupBy("name").count(), counts.where("times > 0"))
-
-
-def test_enrichment_takes_the_large_input_route_to_the_same_result(spark, sample_tables, monkeypatch):
+    counts = spark.createDataFrame(
+        [("a", 0), ("b", 1), ("c", 10), ("d", 25)], "name string, times long"
+    )
+    assert_rows(
+        scale.repeat_rows(counts, "times", chunk=10).groupBy("name").count(),
+        counts.where("times > 0"),
+    )
+
+
+def test_enrichment_takes_the_large_input_route_to_the_same_result(
+    spark, sample_tables, monkeypatch
+):
     monkeypatch.setattr(scale, "SMALL_INPUT_BYTES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 2000)
     try:
@@ -78,14 +87,21 @@ def test_enrichment_takes_the_large_input_route_to_the_same_result(spark, sample
         assert_matches_sql(stats, enrichment.ENRICHED_COUNTRY_STATS_SQL, sample_tables)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    shuffles = [re.sub(r"#\w+", "", keys) for keys in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)]
+    shuffles = [
+        re.sub(r"#\w+", "", keys) for keys in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+    ]
     assert len(shuffles) == 3 and shuffles.count("export_country, osm_number") == 2
     assert not re.search("Python|Arrow|NestedLoop|Cartesian|geometry", plan)
 
 
 def test_country_and_file_filters_reach_the_scan(spark, sample_tables):
-    plan = plan_of(in_countries(current_predictions(spark, sample_tables), {"TJ": "TJK", "XK": "XKK"}))
-    assert "In(country, [TJ,XK])" in plan and "StringStartsWith(source_file,predictions_updated_)" in plan
+    plan = plan_of(
+        in_countries(current_predictions(spark, sample_tables), {"TJ": "TJK", "XK": "XKK"})
+    )
+    assert (
+        "In(country, [TJ,XK])" in plan
+        and "StringStartsWith(source_file,predictions_updated_)" in plan
+    )
 
 
 def test_latest_rows_and_rankings_are_cut_before_the_shuffle(spark, sample_tables):

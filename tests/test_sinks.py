@@ -17,14 +17,28 @@ from tarline import storage
 from tarline.operators.exports import chosen_roads
 from tarline.sinks import geopackage
 from tarline.sinks.reports import write_csv, write_lists
-from tarline.sinks.road_files import FileLayout, LeftoverPieces, replace_road_files, write_road_files
+from tarline.sinks.road_files import (
+    FileLayout,
+    LeftoverPieces,
+    replace_road_files,
+    write_road_files,
+)
 from tarline.versions import VersionedFolder
 from tests import plain_readers
 from tests.awkward import NAMES
 from tests.building import exports, line, road
 from tests.comparing import assert_rows
 
-GEOMETRIES = [line((1.23456789, 2), (3, 4)), "MULTILINESTRING Z ((0 0 1, 1 1 2), (-5 9 3, 6 6 4))", "LINESTRING EMPTY", "MULTILINESTRING EMPTY", "POINT (99 99)", None, line((1, 1, 1), (2, 2, 2)), "LINESTRING (1"]
+GEOMETRIES = [
+    line((1.23456789, 2), (3, 4)),
+    "MULTILINESTRING Z ((0 0 1, 1 1 2), (-5 9 3, 6 6 4))",
+    "LINESTRING EMPTY",
+    "MULTILINESTRING EMPTY",
+    "POINT (99 99)",
+    None,
+    line((1, 1, 1), (2, 2, 2)),
+    "LINESTRING (1",
+]
 
 
 def contents(folder) -> dict[str, bytes]:
@@ -33,7 +47,9 @@ def contents(folder) -> dict[str, bytes]:
 
 def numbered_roads(spark, **counts: int):
     countries = [country for country, count in counts.items() for _ in range(count)]
-    return chosen_roads(exports(spark, *[road(-number, None, country) for number, country in enumerate(countries)]))
+    return chosen_roads(
+        exports(spark, *[road(-number, None, country) for number, country in enumerate(countries)])
+    )
 
 
 @pytest.fixture
@@ -50,14 +66,24 @@ def test_both_formats_hold_the_roads_exactly(spark, tmp_path, tiny_batches, zipp
         for country in "abcdefghijkl"
         for number, (name, wkt) in enumerate(zip(NAMES, GEOMETRIES))
     ]
-    roads = chosen_roads(exports(spark, *rows)).withColumn("when", F.lit("2024-03-10 02:30:00").cast("timestamp_ntz"))
-    written = write_road_files(roads, str(tmp_path), ["feature_id", "name", "when"], FileLayout(zipped=zipped))
+    roads = chosen_roads(exports(spark, *rows)).withColumn(
+        "when", F.lit("2024-03-10 02:30:00").cast("timestamp_ntz")
+    )
+    written = write_road_files(
+        roads, str(tmp_path), ["feature_id", "name", "when"], FileLayout(zipped=zipped)
+    )
 
     files = contents(tmp_path)
-    assert_rows(written.select("file_name", "features", "rejected_geometries"), [(name, 8, 2) for name in files])
+    assert_rows(
+        written.select("file_name", "features", "rejected_geometries"),
+        [(name, 8, 2) for name in files],
+    )
     assert len(files) == 24
     expected = [
-        ({"feature_id": number, "name": name, "when": "2024-03-10T02:30:00"}, plain_readers.wkt_lines(wkt) if number in (0, 1, 6) else [])
+        (
+            {"feature_id": number, "name": name, "when": "2024-03-10T02:30:00"},
+            plain_readers.wkt_lines(wkt) if number in (0, 1, 6) else [],
+        )
         for number, (name, wkt) in enumerate(zip(NAMES, GEOMETRIES))
     ]
     for name, data in files.items():
@@ -68,20 +94,33 @@ def test_both_formats_hold_the_roads_exactly(spark, tmp_path, tiny_batches, zipp
 
 
 def test_files_follow_their_standards(spark, tmp_path):
-    roads = chosen_roads(exports(spark, *[road(number, None, geometry=wkt) for number, wkt in enumerate(GEOMETRIES)]))
+    roads = chosen_roads(
+        exports(spark, *[road(number, None, geometry=wkt) for number, wkt in enumerate(GEOMETRIES)])
+    )
     write_road_files(roads, str(tmp_path), ["feature_id"])
 
     collection = json.loads((tmp_path / "pub_ken_roadsurface_lines.geojson").read_bytes())
     assert "crs" not in collection
-    features = sorted(collection["features"], key=lambda feature: feature["properties"]["feature_id"])
+    features = sorted(
+        collection["features"], key=lambda feature: feature["properties"]["feature_id"]
+    )
     shapes = [feature["geometry"] for feature in features[2:6]]
-    assert shapes == [{"type": "LineString", "coordinates": []}, {"type": "MultiLineString", "coordinates": []}, None, None]
+    assert shapes == [
+        {"type": "LineString", "coordinates": []},
+        {"type": "MultiLineString", "coordinates": []},
+        None,
+        None,
+    ]
     answers = {
         "PRAGMA application_id": [(int.from_bytes(b"GPKG"),)],
         "PRAGMA foreign_key_check": [],
         "SELECT srs_id FROM gpkg_spatial_ref_sys": [(-1,), (0,), (4326,)],
-        "SELECT data_type, srs_id, min_x, min_y, max_x, max_y FROM gpkg_contents": [("features", 4326, -5, 0, 6, 9)],
-        "SELECT hex(geom) FROM pub_ken_roadsurface_lines WHERE fid = 3": [("47500011E6100000010200000000000000",)],
+        "SELECT data_type, srs_id, min_x, min_y, max_x, max_y FROM gpkg_contents": [
+            ("features", 4326, -5, 0, 6, 9)
+        ],
+        "SELECT hex(geom) FROM pub_ken_roadsurface_lines WHERE fid = 3": [
+            ("47500011E6100000010200000000000000",)
+        ],
     }
     with closing(sqlite3.connect(tmp_path / "pub_ken_roadsurface_lines.gpkg")) as database:
         assert {query: database.execute(query).fetchall() for query in answers} == answers
@@ -90,19 +129,31 @@ def test_files_follow_their_standards(spark, tmp_path):
 def test_geopackage_in_memory_with_clashing_column_names():
     attributes = pa.StructArray.from_arrays([["a"], [7]], ["name", "fid"])
     batch = pa.record_batch(
-        {"attributes": attributes, "extra_values": [["b"]], "geometry_type": ["LineString"], "lines": [[[[1.0, 2.0], [3.0, 4.0]]]]}
+        {
+            "attributes": attributes,
+            "extra_values": [["b"]],
+            "geometry_type": ["LineString"],
+            "lines": [[[[1.0, 2.0], [3.0, 4.0]]]],
+        }
     )
     stream = io.BytesIO()
-    geopackage.assemble([geopackage.pack(batch, None, ["Name"])], stream, "roads", None, work_file=None)
+    geopackage.assemble(
+        [geopackage.pack(batch, None, ["Name"])], stream, "roads", None, work_file=None
+    )
     feature = (0, {"name": "a", "fid": 7, "Name_1": "b"}, [[(1, 2), (3, 4)]])
-    assert plain_readers.read("a.gpkg", {"a.gpkg": stream.getvalue()}) == (None, list(feature[1]), [feature])
+    assert (
+        plain_readers.read("a.gpkg", {"a.gpkg": stream.getvalue()})
+        == (None, list(feature[1]), [feature])
+    )
 
 
 def test_a_rerun_replaces_its_countries_and_leaves_the_others(spark, tmp_path):
     layout = FileLayout(("geojson",))
     write_road_files(numbered_roads(spark, ken=3, tza=2), str(tmp_path), ["feature_id"], layout)
     write_road_files(numbered_roads(spark, ken=1), str(tmp_path), ["feature_id"], layout)
-    sizes = {name[4:7]: len(json.loads(data)["features"]) for name, data in contents(tmp_path).items()}
+    sizes = {
+        name[4:7]: len(json.loads(data)["features"]) for name, data in contents(tmp_path).items()
+    }
     assert sizes == {"ken": 1, "tza": 2}
 
 
@@ -110,10 +161,24 @@ def test_large_countries_are_cut_and_old_pieces_never_mix_with_new(spark, tmp_pa
     layout = FileLayout(("geojson",), rows_per_file=4)
     write_road_files(numbered_roads(spark, ken=10, tza=4), str(tmp_path), ["feature_id"], layout)
     before = contents(tmp_path)
-    pieces = {name.removesuffix(".geojson"): json.loads(data)["features"] for name, data in before.items()}
-    sizes = {"pub_ken_roadsurface_lines_1": 4, "pub_ken_roadsurface_lines_2": 4, "pub_ken_roadsurface_lines_3": 2, "pub_tza_roadsurface_lines": 4}
+    pieces = {
+        name.removesuffix(".geojson"): json.loads(data)["features"] for name, data in before.items()
+    }
+    sizes = {
+        "pub_ken_roadsurface_lines_1": 4,
+        "pub_ken_roadsurface_lines_2": 4,
+        "pub_ken_roadsurface_lines_3": 2,
+        "pub_tza_roadsurface_lines": 4,
+    }
     assert {name: len(features) for name, features in pieces.items()} == sizes
-    assert sorted(feature["properties"]["feature_id"] for features in pieces.values() for feature in features) == list(range(-13, 1))
+    assert (
+        sorted(
+            feature["properties"]["feature_id"]
+            for features in pieces.values()
+            for feature in features
+        )
+        == list(range(-13, 1))
+    )
 
     with pytest.raises(LeftoverPieces, match="lines_3"):
         write_road_files(numbered_roads(spark, ken=5), str(tmp_path), ["feature_id"], layout)
@@ -124,13 +189,17 @@ def test_a_new_version_shows_no_piece_of_an_earlier_run(spark, tmp_path):
     layout = FileLayout(("gpkg",), zipped=True, rows_per_file=4)
     replace_road_files(numbered_roads(spark, ken=10, tza=1), str(tmp_path), ["feature_id"], layout)
     replace_road_files(numbered_roads(spark, ken=2), str(tmp_path), ["feature_id"], layout)
-    assert list(contents(VersionedFolder(tmp_path).current())) == ["pub_ken_roadsurface_lines.gpkg.zip"]
+    assert list(contents(VersionedFolder(tmp_path).current())) == [
+        "pub_ken_roadsurface_lines.gpkg.zip"
+    ]
 
 
 def test_a_failed_write_fails_the_job_and_leaves_no_draft(spark, tmp_path):
     (tmp_path / "pub_ken_roadsurface_lines.gpkg" / "in the way").mkdir(parents=True)
     with pytest.raises(Exception, match="pub_ken_roadsurface_lines.gpkg"):
-        write_road_files(numbered_roads(spark, ken=1), str(tmp_path), ["feature_id"], FileLayout(("gpkg",)))
+        write_road_files(
+            numbered_roads(spark, ken=1), str(tmp_path), ["feature_id"], FileLayout(("gpkg",))
+        )
     assert [path.name for path in tmp_path.iterdir()] == ["pub_ken_roadsurface_lines.gpkg"]
 
 
@@ -144,11 +213,23 @@ def test_an_unfinished_file_never_takes_the_final_name(tmp_path):
 
 def test_lists_are_sorted_and_an_empty_one_has_its_header(spark, tmp_path, tiny_batches):
     codes = ["b", 'a,"x"', None, "NA", " c "]
-    lists = spark.createDataFrame([("full", code) for code in codes], "list_name string, code string")
+    lists = spark.createDataFrame(
+        [("full", code) for code in codes], "list_name string, code string"
+    )
     write_lists(lists, "code", str(tmp_path), {"full": "full.csv", "none": "none.csv"})
-    assert contents(tmp_path) == {"full.csv": b'code\n""\n c \nNA\n"a,""x"""\nb\n', "none.csv": b"code\n"}
+    assert contents(tmp_path) == {
+        "full.csv": b'code\n""\n c \nNA\n"a,""x"""\nb\n',
+        "none.csv": b"code\n",
+    }
 
 
 def test_csv_keeps_null_apart_from_zero(spark, tmp_path):
-    write_csv(spark.createDataFrame([("npl", None), ("hti", 0.0)], "country string, km double"), str(tmp_path / "s.csv"))
-    assert list(csv.reader((tmp_path / "s.csv").read_text().splitlines())) == [["country", "km"], ["hti", "0.0"], ["npl", ""]]
+    write_csv(
+        spark.createDataFrame([("npl", None), ("hti", 0.0)], "country string, km double"),
+        str(tmp_path / "s.csv"),
+    )
+    assert list(csv.reader((tmp_path / "s.csv").read_text().splitlines())) == [
+        ["country", "km"],
+        ["hti", "0.0"],
+        ["npl", ""],
+    ]

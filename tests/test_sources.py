@@ -23,8 +23,20 @@ from tests.plain_readers import wkt_lines
 from tests.sample_files import POINT, export_files, zipped
 
 FORMATS = ("geojson", "gpkg", "shp", "kml")
-SHAPES = [[[(1.5, -2.0), (1e-07, 4.0)]], [[(0.0, 0.0, 5.0), (1.0, 1.0, 6.0)], [(2.0, 2.0, 7.0), (3.0, 3.0, 8.0)]], [], None, POINT]
-FEATURES = [({"osm_id": number, "name:en": f'{{"type": "Feature"é{number}', "surface": None}, SHAPES[number % 5]) for number in range(150)]
+SHAPES = [
+    [[(1.5, -2.0), (1e-07, 4.0)]],
+    [[(0.0, 0.0, 5.0), (1.0, 1.0, 6.0)], [(2.0, 2.0, 7.0), (3.0, 3.0, 8.0)]],
+    [],
+    None,
+    POINT,
+]
+FEATURES = [
+    (
+        {"osm_id": number, "name:en": f'{{"type": "Feature"é{number}', "surface": None},
+        SHAPES[number % 5],
+    )
+    for number in range(150)
+]
 
 
 def fill(folder: Path, files: dict[str, bytes]) -> str:
@@ -36,13 +48,19 @@ def fill(folder: Path, files: dict[str, bytes]) -> str:
 def features_by_file(scan) -> dict[str, list]:
     found = {}
     for row in scan.features().orderBy("position").collect():
-        found.setdefault(row.file_name, []).append((row.position, row.attributes, wkt_lines(row.geometry)))
+        found.setdefault(row.file_name, []).append(
+            (row.position, row.attributes, wkt_lines(row.geometry))
+        )
     return found
 
 
 def expected_features(deleted=()) -> list[tuple]:
     return [
-        (position, {"osm_id": str(position), "name:en": values["name:en"]}, lines if isinstance(lines, list) else [])
+        (
+            position,
+            {"osm_id": str(position), "name:en": values["name:en"]},
+            lines if isinstance(lines, list) else [],
+        )
         for position, (values, lines) in enumerate(FEATURES)
         if position not in deleted
     ]
@@ -50,14 +68,19 @@ def expected_features(deleted=()) -> list[tuple]:
 
 @pytest.mark.parametrize("slice_bytes", [10**9, 1500], ids=["whole", "sliced"])
 def test_all_formats_give_the_same_features(spark, tmp_path, slice_bytes):
-    files = {name: data for kind in FORMATS for name, data in export_files("ken", kind, FEATURES).items()}
+    files = {
+        name: data for kind in FORMATS for name, data in export_files("ken", kind, FEATURES).items()
+    }
     files["export_big endian #1.GPKG"] = sample_files.geopackage(FEATURES, order=">")
     files["export_indented.geojson"] = b"\xef\xbb\xbf" + sample_files.geojson(FEATURES, indent=2)
     files["other.geojson"] = sample_files.geojson(FEATURES)
     scan = scan_export_folder(spark, fill(tmp_path, files), slice_bytes=slice_bytes).stored()
 
     assert list(features_by_file(scan).values()) == [expected_features()] * 6
-    assert_rows(scan.files().select("error", "crs", "features", "non_line_features"), [(None, "EPSG:4326", 150, 30)] * 6)
+    assert_rows(
+        scan.files().select("error", "crs", "features", "non_line_features"),
+        [(None, "EPSG:4326", 150, 30)] * 6,
+    )
     slices = scan.rows.groupBy("file_name").max("part").collect()
     assert all((last > 2) == (slice_bytes == 1500) for _, last in slices)
 
@@ -69,9 +92,15 @@ def test_files_that_cannot_be_cut_are_read_whole(spark, tmp_path):
         feature["parts"] = [{"type": "Feature", "properties": {}}] * 3
     files = {
         "export_nested.geojson": json.dumps(nested).encode(),
-        "export_sorted.geojson": json.dumps(json.loads(sample_files.geojson(FEATURES)), sort_keys=True).encode(),
-        "export_folders.kml": "".join(["<kml>", *marks[:50], "<Folder>", *marks[50:99], "</Folder>", *marks[99:], "</kml>"]).encode(),
-        "export_comment.kml": "".join(["<kml>", *marks[:50], "<!--", *marks, "-->", *marks[50:], "</kml>"]).encode(),
+        "export_sorted.geojson": json.dumps(
+            json.loads(sample_files.geojson(FEATURES)), sort_keys=True
+        ).encode(),
+        "export_folders.kml": "".join(
+            ["<kml>", *marks[:50], "<Folder>", *marks[50:99], "</Folder>", *marks[99:], "</kml>"]
+        ).encode(),
+        "export_comment.kml": "".join(
+            ["<kml>", *marks[:50], "<!--", *marks, "-->", *marks[50:], "</kml>"]
+        ).encode(),
     }
     scan = scan_export_folder(spark, fill(tmp_path, files), slice_bytes=1500)
     assert features_by_file(scan) == dict.fromkeys(files, expected_features())
@@ -79,10 +108,20 @@ def test_files_that_cannot_be_cut_are_read_whole(spark, tmp_path):
 
 @pytest.mark.parametrize("slice_bytes", [10**9, 1500], ids=["whole", "sliced"])
 def test_a_broken_file_gives_no_rows(spark, tmp_path, slice_bytes):
-    files = {"export_zero.gpkg": b"", "export_feature.geojson": b'{"type": "Feature", "features": []}'}
+    files = {
+        "export_zero.gpkg": b"",
+        "export_feature.geojson": b'{"type": "Feature", "features": []}',
+    }
     for kind in FORMATS:
-        files |= {name: data[:-7] if name.endswith(kind) else data for name, data in export_files("cut", kind, FEATURES).items()}
-    files |= {name: data for name, data in export_files("bare", "shp", FEATURES).items() if not name.endswith("dbf")}
+        files |= {
+            name: data[:-7] if name.endswith(kind) else data
+            for name, data in export_files("cut", kind, FEATURES).items()
+        }
+    files |= {
+        name: data
+        for name, data in export_files("bare", "shp", FEATURES).items()
+        if not name.endswith("dbf")
+    }
     files["export_twice.geojson"] = sample_files.geojson(FEATURES) * 2
     scan = scan_export_folder(spark, fill(tmp_path, files), slice_bytes=slice_bytes).stored()
     assert scan.features().count() == 0
@@ -90,13 +129,17 @@ def test_a_broken_file_gives_no_rows(spark, tmp_path, slice_bytes):
 
 
 def test_a_storage_failure_is_not_mistaken_for_a_broken_file(spark, tmp_path):
-    listing = spark.createDataFrame([("a.geojson", str(tmp_path / "gone"), 9)], "file_name string, path string, size long")
+    listing = spark.createDataFrame(
+        [("a.geojson", str(tmp_path / "gone"), 9)], "file_name string, path string, size long"
+    )
     with pytest.raises(PythonException, match="FileNotFoundError"):
         scan_files(listing).files().collect()
 
 
 def test_shapefile_companions(spark, tmp_path):
-    files = sample_files.shapefile("export_a", FEATURES, deleted={0, 77, 149}, encoding="ISO-8859-1")
+    files = sample_files.shapefile(
+        "export_a", FEATURES, deleted={0, 77, 149}, encoding="ISO-8859-1"
+    )
     files["export_a.DBF"] = files.pop("export_a.dbf")
     del files["export_a.shx"], files["export_a.prj"]
     scan = scan_export_folder(spark, fill(tmp_path, files), slice_bytes=1500)
@@ -105,15 +148,38 @@ def test_shapefile_companions(spark, tmp_path):
 
 
 def test_values_become_text_and_systems_are_kept(spark, tmp_path):
-    values = {"whole": 12.0, "real": 0.1, "flag": True, "list": [1, "é"], "empty": "", "nan": float("nan")}
+    values = {
+        "whole": 12.0,
+        "real": 0.1,
+        "flag": True,
+        "list": [1, "é"],
+        "empty": "",
+        "nan": float("nan"),
+    }
     named = {"type": "name", "properties": {"name": "urn:ogc:def:crs:EPSG::4258"}}
     files = {
-        "export_a.geojson": sample_files.geojson([(values, [[[1, 2], ["x"]]]), (None, [[[1, 2], [3, 4, 5]]])], crs=named),
+        "export_a.geojson": sample_files.geojson(
+            [(values, [[[1, 2], ["x"]]]), (None, [[[1, 2], [3, 4, 5]]])], crs=named
+        ),
         "export_b.gpkg": sample_files.geopackage([({"a": 2**62}, None)], epsg=None),
     }
-    features = scan_export_folder(spark, fill(tmp_path, files)).features().select("crs", "attributes", "geometry")
-    texts = [("whole", "12"), ("real", "0.1"), ("flag", "true"), ("list", '[1, "é"]'), ("empty", "")]
-    expected = [("EPSG:4258", texts, None), ("EPSG:4258", [], "LINESTRING Z (1.0 2.0 0.0, 3.0 4.0 5.0)"), (None, [("a", str(2**62))], None)]
+    features = (
+        scan_export_folder(spark, fill(tmp_path, files))
+        .features()
+        .select("crs", "attributes", "geometry")
+    )
+    texts = [
+        ("whole", "12"),
+        ("real", "0.1"),
+        ("flag", "true"),
+        ("list", '[1, "é"]'),
+        ("empty", ""),
+    ]
+    expected = [
+        ("EPSG:4258", texts, None),
+        ("EPSG:4258", [], "LINESTRING Z (1.0 2.0 0.0, 3.0 4.0 5.0)"),
+        (None, [("a", str(2**62))], None),
+    ]
     assert_rows(features, expected)
 
 
@@ -126,18 +192,40 @@ def test_geojson_reads_the_same_through_any_buffer(monkeypatch, chunk):
 
 
 def archives(spark, contents: dict):
-    return frame(spark, EXPORT_ARCHIVES, [{"download_url": url, "content": data} for url, data in contents.items()])
+    return frame(
+        spark,
+        EXPORT_ARCHIVES,
+        [{"download_url": url, "content": data} for url, data in contents.items()],
+    )
 
 
 def files_below(folder: Path) -> dict[str, bytes]:
-    return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+    return {
+        str(path.relative_to(folder)): path.read_bytes()
+        for path in folder.rglob("*")
+        if path.is_file()
+    }
 
 
 def test_members_stay_inside_their_archives_folder(spark, tmp_path):
-    members = [("../../up.shp", b"1"), ("/root.shp", b"2"), ("d/a", b"old"), ("d/a", b"new"), ("n.txt", b""), ("i.zip", b"")]
+    members = [
+        ("../../up.shp", b"1"),
+        ("/root.shp", b"2"),
+        ("d/a", b"old"),
+        ("d/a", b"new"),
+        ("n.txt", b""),
+        ("i.zip", b""),
+    ]
     damaged = zipped({"good": b"fine", "bad": b"payload"}).replace(b"payload", b"PAYLOAD")
-    listed = unpack_apart(archives(spark, {"../one": zipped(members), "two": damaged}), str(tmp_path / "out"))
-    expected = [("../one", "../../up.shp", "ok", 1), ("../one", "/root.shp", "ok", 1), ("../one", "d/a", "ok", 3), ("two", None, "bad_archive", None)]
+    listed = unpack_apart(
+        archives(spark, {"../one": zipped(members), "two": damaged}), str(tmp_path / "out")
+    )
+    expected = [
+        ("../one", "../../up.shp", "ok", 1),
+        ("../one", "/root.shp", "ok", 1),
+        ("../one", "d/a", "ok", 3),
+        ("two", None, "bad_archive", None),
+    ]
     assert_rows(listed.select("download_url", "member", "status", "bytes"), expected)
     (folder,) = (tmp_path / "out").iterdir()
     assert files_below(folder) == {"up.shp": b"1", "root.shp": b"2", "d/a": b"new"}
@@ -146,7 +234,9 @@ def test_members_stay_inside_their_archives_folder(spark, tmp_path):
 
 def test_the_first_url_wins_a_shared_member_name(spark, tmp_path):
     fill(tmp_path, {"b": zipped({"x": b"b", "y": b"b"}), "a": zipped({"x": b"a"})})
-    stored = spark.createDataFrame([(name, str(tmp_path / name)) for name in "abc"], "download_url string, path string")
+    stored = spark.createDataFrame(
+        [(name, str(tmp_path / name)) for name in "abc"], "download_url string, path string"
+    )
     listed = unpack_together(stored, str(tmp_path / "out"))
     assert files_below(tmp_path / "out") == {"x": b"a", "y": b"b"}
     assert ("c", "missing") in rows_of(listed.select("download_url", "status"))
@@ -155,5 +245,9 @@ def test_the_first_url_wins_a_shared_member_name(spark, tmp_path):
 def test_tree_listing_shows_empty_folders(spark, tmp_path):
     (tmp_path / "continent=Africa" / "country=NA").mkdir(parents=True)
     (tmp_path / "_SUCCESS").touch()
-    expected = [("_SUCCESS", False), ("continent=Africa", True), ("continent=Africa/country=NA", True)]
+    expected = [
+        ("_SUCCESS", False),
+        ("continent=Africa", True),
+        ("continent=Africa/country=NA", True),
+    ]
     assert_rows(list_tree(spark, tmp_path.as_uri()), expected)

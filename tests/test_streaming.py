@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -26,7 +25,9 @@ CASES = {
 
 
 @pytest.mark.parametrize("job", CASES)
-def test_a_stop_between_table_and_checkpoint_doubles_nothing(spark, awkward_tables, tmp_path, monkeypatch, job):
+def test_a_stop_between_table_and_checkpoint_doubles_nothing(
+    spark, awkward_tables, tmp_path, monkeypatch, job
+):
     name, sql = CASES[job]
     inputs, landing = Inputs.in_folder(spark, awkward_tables), tmp_path / "landing"
     landing.mkdir()
@@ -59,20 +60,34 @@ def test_a_stop_between_table_and_checkpoint_doubles_nothing(spark, awkward_tabl
 def test_a_twin_that_lands_later_but_sorts_first_replaces_the_figures(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
-    values = {"osm_length": 2000, "combined_surface_DL_priority": "paved", "surface": None, "predicted_length": 1}
+    values = {
+        "osm_length": 2000,
+        "combined_surface_DL_priority": "paved",
+        "surface": None,
+        "predicted_length": 1,
+    }
 
     def land(name: str, content: bytes):
         (landing / name).write_bytes(content)
-        jobs.track_published_files(arriving_files(spark, str(landing)), str(tmp_path / "table")).awaitTermination()
-        return jobs.published_totals(Table(spark, tmp_path / "table").read()).select("files", "unreadable_files", "total_paved_length")
-
-    assert_rows(land("pub_ken_roadsurface_lines.gpkg", sample_files.geopackage([(values, None)])), [(1, 0, 2.0)])
+        jobs.track_published_files(
+            arriving_files(spark, str(landing)), str(tmp_path / "table")
+        ).awaitTermination()
+        return jobs.published_totals(Table(spark, tmp_path / "table").read()).select(
+            "files", "unreadable_files", "total_paved_length"
+        )
+
+    assert_rows(
+        land("pub_ken_roadsurface_lines.gpkg", sample_files.geopackage([(values, None)])),
+        [(1, 0, 2.0)],
+    )
     assert_rows(land("pub_ken_roadsurface_lines.geojson", b"{"), [(1, 1, None)])
     assert Table(spark, tmp_path / "table").read().count() == 2
 
 
 def test_a_replay_comes_in_several_batches(spark, awkward_tables, tmp_path):
-    stream = replay(spark, os.path.join(awkward_tables, "predictions.parquet"), TABLES["predictions"])
+    stream = replay(
+        spark, os.path.join(awkward_tables, "predictions.parquet"), TABLES["predictions"]
+    )
     query = jobs.track_imagery_months(stream, str(tmp_path))
     query.awaitTermination()
     assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 3

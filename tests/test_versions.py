@@ -16,7 +16,10 @@ def pairs(spark, *rows):
 
 def test_split_columns_keep_their_place_and_their_text(spark, tmp_path):
     table = Table(spark, tmp_path, partition_by=["key"])
-    assert_rows(table.replace(pairs(spark, ("007", 1), ("NA", 2), (None, 3))), [("007", 1), ("NA", 2), (None, 3)])
+    assert_rows(
+        table.replace(pairs(spark, ("007", 1), ("NA", 2), (None, 3))),
+        [("007", 1), ("NA", 2), (None, 3)],
+    )
     assert table.replace(pairs(spark)).collect() == []
     assert len(table.unused_versions()) == 1
 
@@ -27,7 +30,10 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
         table.read()
     table.replace(pairs(spark, ("a", 1)))
     with pytest.raises(Exception, match="stopped"):
-        table.upsert(pairs(spark, ("a", 2)).withColumn("value", F.raise_error("stopped").cast("int")), ["key"])
+        table.upsert(
+            pairs(spark, ("a", 2)).withColumn("value", F.raise_error("stopped").cast("int")),
+            ["key"],
+        )
     assert_rows(table.read(), [("a", 1)])
 
 
