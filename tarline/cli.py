@@ -10,14 +10,9 @@ from pyspark.sql import SparkSession
 
 from tarline.operators.predictions import current
 from tarline.plans.backfill import publish_backfill
-from tarline.plans.coverage import (
-    STATS_FILE,
-    audit_stats_file,
-    report_country_stats,
-    write_prediction_tree,
-)
+from tarline.plans.coverage import audit_stats_file, report_country_stats, write_prediction_tree
 from tarline.plans.enrich import enrich_export_files, publish_enriched
-from tarline.plans.ingest import MANIFEST_FILE, ingest_catalog
+from tarline.plans.ingest import ingest_catalog
 from tarline.plans.quarantine import validate_predictions
 from tarline.plans.release import run_release
 from tarline.runtime import session_builder
@@ -25,20 +20,17 @@ from tarline.settings import Settings
 from tarline.sinks.road_files import FileLayout
 
 
-def _stats_path(settings: Settings) -> str:
-    return settings.folder(settings.report_names.get("stats", STATS_FILE))
-
-
 def ingest(spark: SparkSession, settings: Settings) -> None:
     """Unpack each country's newest export into downloads/."""
     inputs = settings.open_inputs(spark)
-    manifest = settings.folder(settings.report_names.get("manifest", MANIFEST_FILE))
     ingest_catalog(
         inputs.dataset_catalog(),
         inputs.export_archives(),
         settings.folder("downloads"),
-        manifest,
+        settings.manifest_path,
         naming=settings.naming,
+        limit=settings.trial_countries,
+        skipped=settings.skipped_endings,
     )
 
 
@@ -91,7 +83,7 @@ def backfill(spark: SparkSession, settings: Settings) -> None:
 def stats(spark: SparkSession, settings: Settings) -> None:
     """Write the kilometres per country of the published files."""
     report_country_stats(
-        settings.open_inputs(spark).published_files(), _stats_path(settings), settings.naming
+        settings.open_inputs(spark).published_files(), settings.stats_path, settings.naming
     )
 
 
@@ -99,10 +91,12 @@ def audit(spark: SparkSession, settings: Settings) -> None:
     """Compare the statistics with the prediction folders, into audit/."""
     inputs = settings.open_inputs(spark)
     audit_stats_file(
-        _stats_path(settings),
+        settings.stats_path,
         inputs.folder_entries(),
         inputs.country_codes(),
         settings.folder("audit"),
+        country_column=settings.stats_columns[0],
+        total_column=settings.stats_columns[1],
         report_names=settings.report_names,
     )
 

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tarline.operators.scale import splittable
 from tarline.runtime import ship_package
 
 BLOCK_ROWS = 100_000
@@ -52,7 +53,7 @@ def junction_links(vertices: DataFrame, within: Sequence[str] = ()) -> DataFrame
         ("road", "block", "metres", "label"),
         ("junction", "first_road", "degree", "on_edge"),
     )
-    return vertices.join(shared, place).select(*of_road, *of_junction)
+    return vertices.join(splittable(shared), place).select(*of_road, *of_junction)
 
 
 class RowIndex:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarline.graph.blocks import RowIndex, by_block, count_blocks, in_blocks
+from tarline.operators.scale import splittable
 from tarline.runtime import materialize
 
 # Gives the values of some nodes from their ids and the sums of their terms.
@@ -50,7 +51,8 @@ def settle_sums(
     """
     settled = []
     while True:
-        counted = terms.join(terms.groupBy("node").agg(F.count("*").alias("terms")), "node")
+        counts = terms.groupBy("node").agg(F.count("*").alias("terms"))
+        counted = terms.join(splittable(counts), "node")
         values = materialize(
             by_block(counted, blocks)
             .applyInArrow(lambda block: _settle_block(block, settle), "node long, value double")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tarline.functions.ids import prediction_number, way_key
 from tarline.operators.predictions import published_columns
-from tarline.operators.scale import left_join, lookup
+from tarline.operators.scale import left_join, lookup, splittable
 from tarline.schemas import CORE_COLUMNS
 
 # The map tags that backfilled files publish.
@@ -34,13 +34,14 @@ def element_tags(elements: DataFrame) -> DataFrame:
 def predicted_ways(elements: DataFrame, predictions: DataFrame) -> DataFrame:
     """The elements that are the way with some prediction's number."""
     keys = predictions.select(way_key(prediction_number(F.col("osm_id"))).alias("osm_id"))
-    return elements.join(keys.distinct(), "osm_id", "left_semi")
+    return elements.join(splittable(keys.distinct()), "osm_id", "left_semi")
 
 
 def _as_map(codes: Mapping[str, str]) -> Column:
-    return F.create_map(
-        *[F.lit(code) for pair in codes.items() for code in pair]
-    ).cast("map<string,string>")
+    return (
+        F.create_map(*[F.lit(code) for pair in codes.items() for code in pair])
+        .cast("map<string,string>")
+    )
 
 
 def in_countries(predictions: DataFrame, countries: Mapping[str, str]) -> DataFrame:
@@ -70,9 +71,10 @@ def with_way_tags(predictions: DataFrame, elements: DataFrame) -> DataFrame:
     keyed = predictions.withColumn(
         "way_id", F.when(osm_id == way_key(prediction_number(osm_id)), osm_id)
     )
-    ways = element_tags(
-        elements.where(osm_id.startswith("way/"))
-    ).withColumnRenamed("osm_id", "way_id")
+    ways = (
+        element_tags(elements.where(osm_id.startswith("way/")))
+        .withColumnRenamed("osm_id", "way_id")
+    )
     return left_join(keyed, ways, ["way_id"], selective=True).drop("way_id")
 
 

@@ -110,11 +110,9 @@ def prediction_reliability(predictions: DataFrame) -> DataFrame:
 
     It rests on how much imagery the model had, and on how usual its answer is for such a road.
     """
-    columns = [
-        "osm_id", "country", "urban", "osm_tags_highway", "osm_surface_class", "pred_class",
-        "length", "predicted_length", "n_of_predictions_used",
-    ]
-    roads = latest(predictions, columns).where(is_classified(F.col("pred_class")))
+    of_road = ["osm_id", "country", "urban", "osm_tags_highway", "osm_surface_class", "length"]
+    of_model = ["pred_class", "predicted_length", "n_of_predictions_used"]
+    roads = latest(predictions, of_road + of_model).where(is_classified(F.col("pred_class")))
     seen_share = F.try_divide("predicted_length", "length")
     features = {
         "answer_in_setting": _category("pred_class", "urban"),
@@ -124,9 +122,10 @@ def prediction_reliability(predictions: DataFrame) -> DataFrame:
         "seen_share": F.when(seen_share.between(0, 1), seen_share - 0.5).otherwise(0.0),
     }
     agrees = F.col("pred_class") == F.col("osm_surface_class")
-    return _with_probability(
-        roads, ["osm_id", "pred_class"], agrees, features
-    ).withColumnRenamed("p", "p_agree")
+    return (
+        _with_probability(roads, ["osm_id", "pred_class"], agrees, features)
+        .withColumnRenamed("p", "p_agree")
+    )
 
 
 def cluster_towns(predictions: DataFrame, clusters: int = 5) -> DataFrame:

@@ -7,24 +7,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarline.functions import geometry, globe
 from tarline.functions.measures import is_finite, km
-from tarline.functions.surface import PAVED, UNPAVED, is_classified, model_first_label
+from tarline.functions.surface import PAVED, UNPAVED, model_first_label
 from tarline.graph.blocks import BLOCK_ROWS, count_blocks, in_blocks, junction_links
 from tarline.graph.components import connected_components
 from tarline.graph.paths import FEWEST_HOPS, shortest_routes
-from tarline.graph.sums import settle_sums
 from tarline.operators.predictions import latest
-from tarline.operators.scale import number_rows, top_per_group
+from tarline.operators.scale import splittable
 from tarline.runtime import materialize
 
-# At a junction with more links than this, neighbours vote in blocs and not road by road.
-BUSY_DEGREE = 16
-
 
 @dataclass(frozen=True)
 class RoadNetwork:
@@ -75,7 +70,8 @@ class RoadNetwork:
         )
 
 
-def _is(label: str) -> Column:
+def has_label(label: str) -> Column:
+    """Whether a road of the network has exactly this label; never null."""
     return F.col("label").eqNullSafe(label)
 
 
@@ -87,14 +83,14 @@ def road_components(network: RoadNetwork) -> DataFrame:
         F.count("*").alias("component_roads"),
         km("metres").alias("component_km"),
     )
-    return roads.join(sizes, "component").select(
+    return roads.join(splittable(sizes), "component").select(
         "osm_id", F.col("first_id").alias("component"), "component_roads", "component_km"
     )
 
 
 def paved_connectivity(network: RoadNetwork) -> DataFrame:
     """Per country, the islands that its paved roads fall into, and the share of the largest."""
-    kept = _is(PAVED) & F.col("country").isNotNull()
+    kept = has_label(PAVED) & F.col("country").isNotNull()
     roads = network.with_components(
         network.roads.where(kept), junction_links(network.vertices.where(kept), ["country"])
     )
@@ -113,8 +109,10 @@ def paved_connectivity(network: RoadNetwork) -> DataFrame:
 
 def paving_candidates(network: RoadNetwork) -> DataFrame:
     """Unpaved roads that touch several paved islands, and the kilometres that paving would join."""
-    paved_vertices = network.vertices.where(_is(PAVED))
-    paved = network.with_components(network.roads.where(_is(PAVED)), junction_links(paved_vertices))
+    paved_vertices = network.vertices.where(has_label(PAVED))
+    paved = network.with_components(
+        network.roads.where(has_label(PAVED)), junction_links(paved_vertices)
+    )
     islands = paved.groupBy("component").agg(F.sum("metres").alias("island_m"))
     # All paved roads at a point are in one island, so any of them stands for it.
     shores = (
@@ -124,12 +122,12 @@ def paving_candidates(network: RoadNetwork) -> DataFrame:
     )
     candidate = ["osm_id", "country", "metres"]
     touched = (
-        network.vertices.where(_is(UNPAVED))
+        network.vertices.where(has_label(UNPAVED))
         .join(shores, ["x", "y"])
         .select(*candidate, "component")
         .distinct()
     )
-    gains = touched.join(islands, "component").groupBy(candidate).agg(
+    gains = touched.join(splittable(islands), "component").groupBy(candidate).agg(
         F.count("*").alias("islands"),
         km("island_m").alias("joined_km"),
         ((F.sum("island_m") - F.max("island_m")) / 1000).alias("gained_km"),
@@ -140,10 +138,10 @@ def paving_candidates(network: RoadNetwork) -> DataFrame:
 def distance_to_paved(network: RoadNetwork) -> DataFrame:
     """Each road's least ``distance_m`` and, separately, fewest ``hops`` to a paved road."""
     links = materialize(junction_links(network.vertices))
-    starts = links.where(_is(PAVED)).withColumn("search", F.explode(F.lit([0, FEWEST_HOPS])))
+    starts = links.where(has_label(PAVED)).withColumn("search", F.explode(F.lit([0, FEWEST_HOPS])))
     by_hops = F.col("search") == FEWEST_HOPS
     routes = (
-        shortest_routes(links.where(~_is(PAVED)), starts, network.blocks)
+        shortest_routes(links.where(~has_label(PAVED)), starts, network.blocks)
         .groupBy("road")
         .agg(
             F.min(F.when(~by_hops, F.col("distance"))).alias("distance"),
@@ -152,152 +150,6 @@ def distance_to_paved(network: RoadNetwork) -> DataFrame:
     )
     return network.roads.join(routes, "road", "left").select(
         "osm_id",
-        F.when(_is(PAVED), 0.0).otherwise(F.col("distance")).alias("distance_m"),
-        F.when(_is(PAVED), 0).otherwise(F.col("hops")).alias("hops"),
-    )
-
-
-def propagate_surface(network: RoadNetwork, busy_degree: int = BUSY_DEGREE) -> DataFrame:
-    """Spread labels in waves: a road takes the majority of its neighbours labelled earlier.
-
-    Each neighbour votes once and a tie gives unpaved. A road's wave is its number of hops from a
-    labelled road, so all waves are found first and the votes are then counted in one go.
-    """
-    labelled = is_classified(F.col("label"))
-    links = materialize(junction_links(network.vertices))
-    starts = links.where(labelled).withColumn("search", F.lit(FEWEST_HOPS))
-    hops = shortest_routes(links.where(~labelled), starts, network.blocks).select("road", "hops")
-    wave = F.when(labelled, 0).otherwise(F.col("hops"))
-
-    reached = (
-        links.join(hops, "road", "left").withColumn("wave", wave).where(F.col("wave").isNotNull())
-    )
-    ballots = materialize(_ballots(reached.withColumn("is_busy", F.col("degree") > busy_degree)))
-    verdicts = settle_sums(
-        ballots, network.blocks, network.block_rows, _majority
-    ).toDF("road", "vote")
-    label = (
-        F.when(labelled, F.col("label"))
-        .when(F.col("vote") > 0, PAVED)
-        .when(F.col("vote") < 0, UNPAVED)
-    )
-    roads = network.roads.join(hops, "road", "left").join(verdicts, "road", "left")
-    return roads.select("osm_id", label.alias("surface_label"), wave.alias("filled_in_round"))
-
-
-def _majority(nodes: np.ndarray, votes: np.ndarray) -> np.ndarray:
-    """A road casts one vote, +1 for paved or -1. A bloc, with a negative id, passes on its sum."""
-    return np.where(nodes < 0, votes, np.where(votes > 0, 1.0, -1.0))
-
-
-def _ballots(links: DataFrame) -> DataFrame:
-    """Terms that give each road the votes of its neighbours in the wave before.
-
-    Roads of one wave with the same busy junctions form a bloc. A road hears every bloc that shares
-    a busy junction with it once, and hears the rest of its neighbours one by one.
-    """
-    hubs = (
-        links.where("is_busy")
-        .groupBy("road", "wave")
-        .agg(F.sort_array(F.collect_set("junction")).alias("hubs"))
-    )
-    bloc_ids = hubs.groupBy("wave", "hubs").agg((-1 - F.min("road")).alias("bloc"))
-    memberships = hubs.join(bloc_ids, ["wave", "hubs"]).drop("wave")
-    vote = {
-        "source": F.when(F.col("wave") > 0, F.col("road")),
-        "amount": F.when(_is(PAVED), 1.0).when(_is(UNPAVED), -1.0),
-    }
-    seats = materialize(links.join(memberships, "road", "left").withColumns(vote))
-    meeting = ["junction", "wave"]
-    listeners = seats.where(F.col("wave") > 0).select(
-        "junction",
-        (F.col("wave") - 1).alias("wave"),
-        "block",
-        F.col("road").alias("node"),
-        F.col("hubs").alias("own_hubs"),
-    )
-    voters = seats.where(~F.col("is_busy")).select(*meeting, "road", "hubs", *vote)
-    heard_in_bloc = F.arrays_overlap("own_hubs", "hubs").eqNullSafe(True)
-    singly = (
-        listeners.join(voters, meeting).where(~heard_in_bloc).select("block", "node", "road", *vote)
-    )
-
-    at_hubs = seats.where("is_busy")
-    into_blocs = at_hubs.select("block", F.col("bloc").alias("node"), "road", *vote)
-    blocs = at_hubs.select(*meeting, F.col("bloc").alias("source")).distinct()
-    from_blocs = listeners.join(blocs, meeting).select("block", "node", "source")
-    return (
-        singly.union(into_blocs)
-        .unionByName(from_blocs, allowMissingColumns=True)
-        .distinct()
-        .drop("road")
-    )
-
-
-def critical_unpaved_links(network: RoadNetwork, samples: int = 16) -> DataFrame:
-    """Rank unpaved roads by the estimated share of all shortest trips that pass through them.
-
-    A trip joins two roads of one component. Routes are found from ``samples`` roads of every
-    component to all its others, so a component of that size or less is counted exactly.
-    """
-    links = materialize(junction_links(network.vertices))
-    labelled = network.with_components(network.roads, links)
-    sizes = labelled.groupBy("component").agg(
-        F.count("*").alias("component_roads"), F.bool_or(_is(UNPAVED)).alias("has_unpaved")
-    )
-    roads = materialize(labelled.join(sizes, "component"))
-    size = F.col("component_roads").cast("double")
-    matters = F.col("has_unpaved") & (size > 2)
-    all_trips, searched = roads.agg(F.sum((size - 1) / 2), F.count_if(matters)).first()
-
-    passing = _sampled_passes(network, roads.where(matters), searched, links, samples)
-    estimate = F.coalesce("passes", F.lit(0.0)) * size / F.least(size, F.lit(samples))
-    trips = F.round(F.least(F.greatest(estimate, F.lit(0.0)), (size - 1) * (size - 2) / 2), 3)
-    scored = roads.where(_is(UNPAVED)).join(passing, "road", "left").select(
-        "osm_id",
-        "country",
-        F.col("metres").alias("road_m"),
-        "component_roads",
-        trips.alias("trips"),
-        F.coalesce(F.try_divide(trips, F.lit(all_trips)), F.lit(0.0)).alias("trip_share"),
-    )
-    return number_rows(scored, [], [F.desc("trips"), "osm_id"]).select("place", *scored.columns)
-
-
-def _sampled_passes(
-    network: RoadNetwork, roads: DataFrame, count: int, links: DataFrame, samples: int
-) -> DataFrame:
-    """For each of these ``count`` roads, the weighted number of sampled routes that pass it.
-
-    A route counts in proportion to how far along it the road lies. That keeps the estimate unbiased
-    without favouring the roads next to a sample (Geisberger, Sanders and Schultes, 2008).
-    """
-    # Small components are dealt whole into blocks of their own, where they need no exchange.
-    is_small = F.col("component_roads") * samples <= network.block_rows
-    own_blocks = count_blocks(count * samples, network.block_rows)
-    own_block = network.blocks + F.pmod(F.hash("component"), F.lit(own_blocks))
-    placing = {
-        "block": F.when(is_small, own_block).otherwise(F.col("block")),
-        "on_edge": F.col("on_edge") & ~is_small,
-    }
-    links = materialize(
-        links.join(roads.select("road", "component", "component_roads"), "road")
-        .withColumns(placing)
-    )
-    blocks = network.blocks + own_blocks
-
-    sampled = top_per_group(roads, ["component"], [F.xxhash64("osm_id"), "osm_id"], samples)
-    starts = links.join(sampled.select("road", (F.col("place") - 1).alias("search")), "road")
-    tree = shortest_routes(links, starts, blocks).where(F.col("road") != F.col("previous"))
-    node, parent = (F.col(name) * samples + F.col("search") for name in ("road", "previous"))
-    hops = F.col("hops")
-    own = tree.select("block", node.alias("node"), (1 / hops).alias("amount"))
-    beyond = tree.where(hops > 1).select("block", parent.alias("node"), node.alias("source"))
-    weights = settle_sums(
-        own.unionByName(beyond, allowMissingColumns=True), blocks, network.block_rows * samples
-    )
-    return (
-        tree.join(weights, node == F.col("node"))
-        .groupBy("road")
-        .agg(F.sum(hops * F.col("value") - 1).alias("passes"))
+        F.when(has_label(PAVED), 0.0).otherwise(F.col("distance")).alias("distance_m"),
+        F.when(has_label(PAVED), 0).otherwise(F.col("hops")).alias("hops"),
     )

@@ -11,7 +11,7 @@ from tarline.functions.measures import is_finite, km, nan_to_null, total
 from tarline.functions.surface import PAVED, UNPAVED, map_first_label, model_first_label
 from tarline.operators.enrich import ROAD_KEY, numbered_predictions, numbered_roads, predicted
 from tarline.operators.predictions import by_country
-from tarline.operators.scale import lookup, spread
+from tarline.operators.scale import lookup, splittable, spread
 
 EXPORT_FLAGS = ("bad_id", "repeated_id", "no_highway", "bad_geometry", "off_globe")
 LENGTH_TOLERANCE = 0.05
@@ -90,7 +90,7 @@ def duplicate_predictions(predictions: DataFrame) -> DataFrame:
         nan_to_null("length").alias("length"),
     )
     counts = rows.groupBy(ROAD_KEY).agg(_rows("prediction_rows"), F.max("length").alias("longest"))
-    repeated = rows.join(counts.where(F.col("prediction_rows") > 1), ROAD_KEY)
+    repeated = rows.join(splittable(counts.where(F.col("prediction_rows") > 1)), ROAD_KEY)
     length, longest = F.col("length"), F.col("longest")
     further_longest = F.count_if(length == longest) - 1
     return repeated.groupBy(*ROAD_KEY, "prediction_rows").agg(
@@ -110,9 +110,11 @@ def orphan_predictions(predictions: DataFrame, roads: DataFrame) -> DataFrame:
     counts = served.groupBy(ROAD_KEY).agg(_rows("rows"), F.sum("osm_length").alias("metres"))
     numbers = numbered_roads(roads).select(ROAD_KEY).distinct().withColumn("has_road", F.lit(True))
     countries = roads.select("export_country").distinct().withColumn("has_export", F.lit(True))
-    fates = counts.join(numbers, ROAD_KEY, "left").groupBy(
-        "export_country", "has_road", F.col("osm_number").isNull().alias("bad_id")
-    ).agg(F.sum("rows").alias("rows"), F.sum("metres").alias("metres"))
+    fates = (
+        counts.join(numbers, ROAD_KEY, "left")
+        .groupBy("export_country", "has_road", F.col("osm_number").isNull().alias("bad_id"))
+        .agg(F.sum("rows").alias("rows"), F.sum("metres").alias("metres"))
+    )
     outcome = (
         F.when(F.col("export_country").isNull(), "no_country")
         .when(F.col("has_export").isNull(), "no_export")
@@ -135,9 +137,10 @@ def stored_label_audit(predictions: DataFrame, surface_classes: DataFrame) -> Da
         "dl_priority": ("combined_surface_dl_priority", model_first_label()),
     }
     stored_columns = [stored for stored, _ in checks.values()]
-    combinations = predictions.groupBy(
-        "country", "osm_tags_surface", "pred_class", *stored_columns
-    ).agg(_rows("rows"), F.sum(nan_to_null("length")).alias("metres"))
+    combinations = (
+        predictions.groupBy("country", "osm_tags_surface", "pred_class", *stored_columns)
+        .agg(_rows("rows"), F.sum(nan_to_null("length")).alias("metres"))
+    )
     comparisons = F.array(
         *[
             F.struct(
@@ -180,9 +183,10 @@ def tag_overrides(
         .agg(_rows("pairs"), F.count_distinct("export_country").alias("countries"))
     )
     classes = surface_classes.select("surface", "surface_class")
-    classified = overrides.join(
-        classes.toDF("export_value", "before"), "export_value", "left"
-    ).join(classes.toDF("prediction_value", "after"), "prediction_value", "left")
+    classified = (
+        overrides.join(classes.toDF("export_value", "before"), "export_value", "left")
+        .join(classes.toDF("prediction_value", "after"), "prediction_value", "left")
+    )
     flips = (F.col("tag") == "surface") & (F.col("before") != F.col("after"))
     return classified.select(*overrides.columns, flips.eqNullSafe(True).alias("class_flips"))
 

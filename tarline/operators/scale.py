@@ -53,8 +53,14 @@ def lookup(summary: DataFrame) -> DataFrame:
     return summary if _reads_little(summary) else pin(summary)
 
 
-def _are_few(keys: DataFrame, max_keys: int) -> bool:
-    return _reads_little(keys) or keys.count() <= max_keys
+def splittable(per_key: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own keys, with rows among which a key may be hot.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, and an
+    aggregate would be joined where it lies. Coalescing to more partitions than there are changes
+    nothing, except that Spark forgets the partitioning and shuffles this small side once more.
+    """
+    return per_key.coalesce(2**30)
 
 
 def narrow_to(frame: DataFrame, keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
@@ -62,18 +68,15 @@ def narrow_to(frame: DataFrame, keys: DataFrame, max_keys: int = MAX_BROADCAST_K
 
     With more than ``max_keys`` keys the frame is returned whole and the join does the work.
     """
-    if not _are_few(keys, max_keys):
+    if _reads_little(frame) or keys.count() > max_keys:
         return frame
     return frame.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
 
 
 def semi_join(frame: DataFrame, keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """The rows that have one of the distinct ``keys``, which are broadcast only if they are few."""
-    return frame.join(
-        F.broadcast(keys) if keys.count() <= max_keys else keys.hint("merge"),
-        keys.columns,
-        "left_semi",
-    )
+    hinted = F.broadcast(keys) if keys.count() <= max_keys else keys.hint("merge")
+    return frame.join(hinted, keys.columns, "left_semi")
 
 
 def _hot_keys(frame: DataFrame, keys: list[str], hot_rows: int) -> DataFrame | None:
@@ -159,9 +162,8 @@ def number_rows(
     rows_so_far = F.sum("rows").over(Window.partitionBy(*group).orderBy("_run"))
     offsets = runs.select(*group, "_run", (rows_so_far - F.col("last")).alias("_offset"))
     numbered = stored.join(lookup(offsets), [*group, "_run"])
-    return numbered.withColumn(
-        "place", F.col("_serial") + F.col("_offset")
-    ).drop(*serials, "_offset")
+    place = F.col("_serial") + F.col("_offset")
+    return numbered.withColumn("place", place).drop(*serials, "_offset")
 
 
 def repeat_rows(frame: DataFrame, times: str, chunk: int = 100_000) -> DataFrame:
@@ -171,6 +173,5 @@ def repeat_rows(frame: DataFrame, times: str, chunk: int = 100_000) -> DataFrame
     chunks = frame.where(count > 0).withColumn("_start", starts)
     shared = chunks.repartition(frame.sparkSession.sparkContext.defaultParallelism)
     size = F.least(count - F.col("_start"), F.lit(chunk)).cast("int")
-    return shared.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), size))).drop(
-        times, "_start", "_copy"
-    )
+    copies = shared.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), size)))
+    return copies.drop(times, "_start", "_copy")

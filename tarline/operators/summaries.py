@@ -197,17 +197,13 @@ def imagery_age(predictions: DataFrame) -> DataFrame:
 def mapping_candidates(predictions: DataFrame, elements: DataFrame, count: int = 100) -> DataFrame:
     """Each country's roads without a surface tag, then or now, of which the model saw the most."""
     seen = F.col("predicted_length")
-    roads = (
-        latest(
-            predictions, ["country", "osm_id", "osm_tags_surface", "pred_class", "predicted_length"]
-        )
-        .where(
-            F.col("country").isNotNull()
-            & F.col("osm_tags_surface").isNull()
-            & is_classified(F.col("pred_class"))
-            & is_finite(seen)
-            & (seen > 0)
-        )
+    columns = ["country", "osm_id", "osm_tags_surface", "pred_class", "predicted_length"]
+    roads = latest(predictions, columns).where(
+        F.col("country").isNotNull()
+        & F.col("osm_tags_surface").isNull()
+        & is_classified(F.col("pred_class"))
+        & is_finite(seen)
+        & (seen > 0)
     )
     surface, name = (F.try_element_at("tags", F.lit(tag)) for tag in ("surface", "name"))
     tagged = elements.where(surface.isNotNull() | name.isNotNull()).groupBy("osm_id").agg(

@@ -18,8 +18,6 @@ from tarline.sources.published import measure_files
 from tarline.sources.reports import read_country_totals
 from tarline.versions import Table
 
-STATS_FILE = "new_country_stats.csv"
-
 
 def list_files_named(
     lists: Sequence[str], report_names: Mapping[str, str] | None = None

@@ -19,8 +19,6 @@ from tarline.sources.archives import SKIPPED_ENDINGS, unpack_apart, unpack_toget
 from tarline.sources.scan import Scan
 from tarline.versions import Table
 
-MANIFEST_FILE = "country_data.json"
-
 
 def screen_catalog(
     catalog: DataFrame, rejected_table: str, naming: Naming = DEFAULT_NAMING

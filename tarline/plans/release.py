@@ -1,72 +1,74 @@
-"""A whole release in one run, and a publication that can be stopped and restarted."""
+"""A whole release in one run."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarline.functions import geometry
-from tarline.functions.measures import km
 from tarline.functions.names import DEFAULT_NAMING, Naming
-from tarline.functions.surface import PAVED
 from tarline.operators.backfill import backfill_roads, in_countries
 from tarline.operators.coverage import flag_covered
 from tarline.operators.enrich import enrich_roads
 from tarline.operators.exports import chosen_files
-from tarline.operators.predictions import current, from_files, serving
+from tarline.operators.predictions import current, from_files
 from tarline.operators.scale import lookup, pin
 from tarline.operators.shapes import with_published_geometry
-from tarline.operators.stats import LABEL, METRICS, length_metrics
-from tarline.plans.coverage import STATS_FILE, report_audit, report_merge_coverage
+from tarline.operators.stats import METRICS, length_metrics
+from tarline.plans.coverage import report_audit, report_merge_coverage
 from tarline.runtime import run_together
-from tarline.settings import Backfill, Settings
+from tarline.settings import DEFAULT_BACKFILLS, Backfill, Settings
 from tarline.sinks.reports import write_csv
-from tarline.sources.inputs import Inputs
 from tarline.versions import Table
 
-COUNTRIES_PER_COMMIT = 64
-
-
-def release_roads(inputs: Inputs, backfills: Sequence[Backfill]) -> DataFrame:
+_CHECKED_TABLES = (
+    "road_exports",
+    "predictions",
+    "osm_elements",
+    "surface_classes",
+    "folder_entries",
+    "country_codes",
+)
+
+
+def release_roads(
+    exports: DataFrame,
+    predictions: DataFrame,
+    elements: DataFrame,
+    surface_classes: DataFrame,
+    backfills: Sequence[Backfill] = DEFAULT_BACKFILLS,
+    naming: Naming = DEFAULT_NAMING,
+) -> DataFrame:
     """All enriched and backfilled rows, with their lower-case ``country`` and their ``origin``.
 
-    A country that has backfilled rows keeps only those.
+    A country that has backfilled rows keeps only those. All backfills share one join.
     """
-    predictions = inputs.predictions()
-    selections = [
-        in_countries(from_files(predictions, entry.files), entry.countries) for entry in backfills
-    ]
-    selected = reduce(DataFrame.union, selections or [in_countries(predictions, {})])
+    selected = in_countries(predictions, {})
+    for entry in backfills:
+        selected = selected.union(
+            in_countries(from_files(predictions, entry.files), entry.countries)
+        )
     marks = {
         "origin": F.lit("backfill"),
         "crs": F.lit(geometry.WGS84),
         "geometry_status": geometry.status(F.col("geometry")),
     }
     renames = {"output_country": "country", "dl_mean_timestamp": "DL_mean_timestamp"}
-    backfilled = (
-        backfill_roads(selected, inputs.osm_elements())
-        .withColumns(marks)
-        .withColumnsRenamed(renames)
-    )
-
-    replaced = (
-        selected.select("output_country")
-        .distinct()
-        .select(F.upper("output_country").alias("export_country"))
-    )
-    files = chosen_files(inputs.road_exports(), inputs.naming).join(
-        replaced, "export_country", "left_anti"
-    )
-    roads = inputs.road_exports().join(lookup(files), "file_name")
-    enriched = enrich_roads(roads, current(predictions, inputs.naming), inputs.surface_classes())
-    exported = with_published_geometry(enriched).withColumnRenamed("export_country", "country")
-    everything = exported.withColumn("origin", F.lit("export")).unionByName(
-        backfilled, allowMissingColumns=True
+    backfilled = backfill_roads(selected, elements).withColumns(marks).withColumnsRenamed(renames)
+
+    replaced = selected.select("output_country").distinct()
+    is_replaced = F.col("export_country") == F.upper("output_country")
+    files = lookup(chosen_files(exports, naming).join(replaced, is_replaced, "left_anti"))
+    roads = exports.join(files, "file_name")
+    enriched = enrich_roads(roads, current(predictions, naming), surface_classes)
+    exported = (
+        with_published_geometry(enriched)
+        .withColumnRenamed("export_country", "country")
+        .withColumn("origin", F.lit("export"))
     )
+    everything = exported.unionByName(backfilled, allowMissingColumns=True)
     return everything.withColumn("country", F.lower("country"))
 
 
@@ -76,99 +78,26 @@ def run_release(spark: SparkSession, settings: Settings) -> DataFrame:
     The output folder gets the table ``roads`` split by country, the statistics of what was
     written, and the lists in ``coverage`` and ``audit``. The failure of any step is raised.
     """
-    inputs, names = settings.open_inputs(spark), settings.report_names
-    inputs.check(
-        "road_exports",
-        "predictions",
-        "osm_elements",
-        "surface_classes",
-        "folder_entries",
-        "country_codes",
-    )
+    inputs, naming, names = settings.open_inputs(spark), settings.naming, settings.report_names
+    inputs.check(*_CHECKED_TABLES)
+    exports, predictions = inputs.road_exports(), inputs.predictions()
     entries, country_codes = inputs.folder_entries(), inputs.country_codes()
 
-    table = Table(spark, settings.folder("roads"), partition_by=["country"])
-    exported = chosen_files(inputs.road_exports(), settings.naming)
-    predictions = current(inputs.predictions(), settings.naming)
-    roads, _ = run_together(
-        spark,
-        lambda: table.replace(release_roads(inputs, settings.backfills)),
-        lambda: report_merge_coverage(exported, predictions, settings.folder("coverage"), names),
-    )
-    stats = pin(
-        roads.groupBy("country", "origin").agg(F.count("*").alias("road_rows"), *length_metrics())
-    )
+    def write_roads() -> DataFrame:
+        sources = (exports, predictions, inputs.osm_elements(), inputs.surface_classes())
+        table = Table(spark, settings.folder("roads"), partition_by=["country"])
+        return table.replace(release_roads(*sources, settings.backfills, naming))
+
+    def write_coverage() -> None:
+        exported, folder = chosen_files(exports, naming), settings.folder("coverage")
+        report_merge_coverage(exported, current(predictions, naming), folder, names)
+
+    roads, _ = run_together(spark, write_roads, write_coverage)
+    figures = [F.count("*").alias("road_rows"), *length_metrics()]
+    stats = pin(roads.groupBy("country", "origin").agg(*figures))
     run_together(
         spark,
-        lambda: write_csv(
-            stats.select("country", *METRICS), settings.folder(names.get("stats", STATS_FILE))
-        ),
+        lambda: write_csv(stats.select("country", *METRICS), settings.stats_path),
         lambda: report_audit(stats, entries, country_codes, settings.folder("audit"), names),
     )
     return flag_covered(stats, entries, country_codes)
-
-
-class ResumablePublication:
-    """A table of enriched roads that is filled a few countries at a time.
-
-    The record of finished countries is committed together with their rows. After a stop, rows that
-    were written but not committed never count, and their countries are simply done again.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, naming: Naming = DEFAULT_NAMING) -> None:
-        self.table = Table(spark, path, partition_by=["export_country"])
-        self.naming = naming
-
-    def finished(self) -> dict[str, int]:
-        """Each finished country with the number of the run that finished it."""
-        return self.table.notes().get("finished_in_run", {})
-
-    def pending(self, exports: DataFrame) -> DataFrame:
-        """The countries still to do, in order, each with its chosen ``file_name``."""
-        chosen = chosen_files(exports, self.naming)
-        return chosen.where(
-            ~F.col("export_country").isin(list(self.finished()))
-        ).orderBy("export_country")
-
-    def steps(
-        self,
-        exports: DataFrame,
-        predictions: DataFrame,
-        surface_classes: DataFrame,
-        countries_per_commit: int = COUNTRIES_PER_COMMIT,
-    ) -> Iterator[list[str]]:
-        """Publish the pending countries, yielding those of each commit."""
-        run = max(self.finished().values(), default=0) + 1
-        names = pin(exports.select("file_name").distinct())
-        while (group := self.pending(names).take(countries_per_commit)) or not self.table.exists():
-            countries = [row.export_country for row in group]
-            files = exports.where(F.col("file_name").isin([row.file_name for row in group]))
-            roads = files.join(chosen_files(names, self.naming), "file_name")
-            rows = enrich_roads(
-                roads, serving(current(predictions, self.naming), countries), surface_classes
-            )
-            record = {**self.finished(), **dict.fromkeys(countries, run)}
-            self.table.append(with_published_geometry(rows), {"finished_in_run": record})
-            yield countries
-
-    def run(
-        self,
-        exports: DataFrame,
-        predictions: DataFrame,
-        surface_classes: DataFrame,
-        countries_per_commit: int = COUNTRIES_PER_COMMIT,
-    ) -> list[str]:
-        """Publish all pending countries and return them. With none pending, nothing is written."""
-        commits = self.steps(exports, predictions, surface_classes, countries_per_commit)
-        return [country for countries in commits for country in countries]
-
-    def summary(self) -> DataFrame:
-        """What the table holds of each country, and which run finished it."""
-        runs = F.from_json(F.lit(json.dumps(self.finished())), "map<string,int>")
-        return self.table.read().groupBy("export_country").agg(
-            runs[F.col("export_country")].alias("finished_in_run"),
-            F.count("*").alias("road_rows"),
-            F.count_distinct("feature_id").alias("roads"),
-            F.count_if(F.col(LABEL) == PAVED).alias("paved_rows"),
-            km("osm_length").alias("total_road_length"),
-        )

@@ -11,6 +11,7 @@ from tarline.operators import catalog
 from tarline.plans import ingest
 from tarline.queries.common import tables
 from tarline.runtime import new_folder
+from tarline.settings import MANIFEST_FILE
 from tarline.sinks.reports import write_manifest
 from tarline.sources.reports import read_manifest
 
@@ -115,7 +116,7 @@ JOIN ({LATEST_RESOURCE_SQL}) USING (country) WHERE place <= {TRIAL_COUNTRIES}"""
 
 def write_manifest_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the manifest of newest resources and read it back."""
-    path = storage.join(new_folder(spark, "manifest"), ingest.MANIFEST_FILE)
+    path = storage.join(new_folder(spark, "manifest"), MANIFEST_FILE)
     write_manifest(latest_resource(spark, data_dir), path)
     return read_manifest(spark, path)
 
@@ -131,7 +132,7 @@ def ingest_into(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     inputs = tables(spark, data_dir)
     downloads, manifest = (
         storage.join(folder, "downloads"),
-        storage.join(folder, ingest.MANIFEST_FILE),
+        storage.join(folder, MANIFEST_FILE),
     )
     return ingest.ingest_catalog(
         inputs.dataset_catalog(), inputs.export_archives(), downloads, manifest

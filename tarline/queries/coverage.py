@@ -12,6 +12,7 @@ from tarline.plans import coverage as jobs
 from tarline.queries.common import CHOSEN_FILES, CURRENT, SERVED, current_predictions, tables
 from tarline.queries.enrichment import ENRICHED_COUNTRY_STATS_SQL, enriched_country_stats
 from tarline.runtime import new_folder
+from tarline.settings import STATS_FILE
 from tarline.sources.reports import read_csv
 
 
@@ -164,7 +165,7 @@ FROM ({PARTITION_COUNTRIES_SQL}) WHERE alpha3 IS NULL"""
 def coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the published files, then list countries that are uncovered, empty or unknown."""
     inputs, folder = tables(spark, data_dir), new_folder(spark, "audit")
-    stats_path = storage.join(folder, jobs.STATS_FILE)
+    stats_path = storage.join(folder, STATS_FILE)
     stats = jobs.report_country_stats(inputs.published_files(), stats_path)
     if storage.file_size(stats_path) is None:
         return jobs.report_audit(stats, inputs.folder_entries(), inputs.country_codes(), folder)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarline.operators import network
+from tarline.operators import criticality, network, propagation
 from tarline.queries.common import LATEST, current_predictions, shaped_sql
 
 
@@ -80,9 +80,9 @@ def distance_to_paved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def propagate_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested surface for unlabelled roads, from the roads they touch."""
-    return network.propagate_surface(_network(spark, data_dir))
+    return propagation.propagate_surface(_network(spark, data_dir))
 
 
 def critical_unpaved_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpaved roads ranked by the estimated share of shortest trips that depend on them."""
-    return network.critical_unpaved_links(_network(spark, data_dir))
+    return criticality.critical_unpaved_links(_network(spark, data_dir))

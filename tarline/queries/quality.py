@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarline.operators import matching, quality
+from tarline.operators import conflation, matching, quality
 from tarline.plans import quarantine
 from tarline.queries.common import (
     CHOSEN_FILES,
@@ -265,6 +265,6 @@ FROM lost JOIN offered USING (export_country, ends) GROUP BY 1, 2"""
 
 def conflate_by_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for split, merged or redrawn export roads, found by the course of the lines."""
-    return matching.conflate_by_shape(
+    return conflation.conflate_by_shape(
         export_roads(spark, data_dir), current_predictions(spark, data_dir)
     )

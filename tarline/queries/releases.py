@@ -32,7 +32,7 @@ from tarline.queries.common import (
 )
 from tarline.queries.coverage import COVERED_COUNTRIES
 from tarline.runtime import new_folder
-from tarline.settings import SMALL_COUNTRIES, UNITED_STATES, Settings
+from tarline.settings import Settings
 from tarline.sources.published import read_published
 from tarline.versions import Table
 
@@ -60,7 +60,10 @@ def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each country's labels would move from the published release to the next one."""
     inputs = tables(spark, data_dir)
     published = read_published(inputs.published_files(), ["osm_id", LABEL])
-    return changes.release_diff(published, release_roads(inputs, [SMALL_COUNTRIES, UNITED_STATES]))
+    coming = release_roads(
+        inputs.road_exports(), inputs.predictions(), inputs.osm_elements(), inputs.surface_classes()
+    )
+    return changes.release_diff(published, coming)
 
 
 def upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

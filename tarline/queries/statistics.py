@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tarline import storage
 from tarline.operators.stats import LABEL, METRICS, sum_files
-from tarline.plans.coverage import STATS_FILE, report_country_stats
+from tarline.plans.coverage import report_country_stats
 from tarline.queries.common import tables
 from tarline.queries.enrichment import ENRICHED_COUNTRY_STATS_SQL, enriched_country_stats
 from tarline.runtime import new_folder
+from tarline.settings import STATS_FILE
 from tarline.sinks.reports import write_csv
 from tarline.sources import published
 from tarline.sources.reports import read_country_totals, read_csv

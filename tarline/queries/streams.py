@@ -89,9 +89,10 @@ FROM (SELECT *, unnest({TOKENS}) AS code FROM (SELECT DISTINCT * FROM {CURRENT})
 
 def stream_latest_resource(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's newest export, kept current as catalog entries arrive."""
-    return _replayed(
-        spark, data_dir, "dataset_catalog", jobs.track_newest_resources
-    ).select(*_RESOURCE_COLUMNS)
+    return (
+        _replayed(spark, data_dir, "dataset_catalog", jobs.track_newest_resources)
+        .select(*_RESOURCE_COLUMNS)
+    )
 
 
 STREAM_LATEST_RESOURCE_SQL = f"SELECT {', '.join(_RESOURCE_COLUMNS)} FROM ({LATEST_RESOURCE_SQL})"

@@ -82,6 +82,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return storage.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def intermediate_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder, for data that is needed until the program ends."""
+    return storage.join(_intermediate_folder(shared_folder(spark)), uuid.uuid4().hex)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, as a table in the shared folder that lasts until the program ends.
 
@@ -89,7 +94,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     also gives the planner its true size and lets later steps read only the columns they need.
     """
     spark = frame.sparkSession
-    path = storage.join(_intermediate_folder(shared_folder(spark)), uuid.uuid4().hex)
+    path = intermediate_path(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

@@ -67,6 +67,7 @@ DATASET_CATALOG = _schema(
     resources=ArrayType(_schema(name=_TEXT, created=_TEXT, download_url=_TEXT)),
 )
 EXPORT_ARCHIVES = _schema(download_url=_TEXT, content=BinaryType())
+ARCHIVE_PATHS = _schema(download_url=_TEXT, path=_TEXT, size=_LONG)
 PUBLISHED_FILES = _schema(file_name=_TEXT, content=BinaryType())
 FOLDER_ENTRIES = _schema(entry_path=_TEXT, is_dir=BooleanType())
 COUNTRY_CODES = _schema(alpha2=_TEXT, alpha3=_TEXT)

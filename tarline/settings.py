@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
@@ -12,8 +12,12 @@ from tarline import storage
 from tarline.functions.names import DEFAULT_NAMING, Naming
 from tarline.runtime import qualified
 from tarline.sinks.road_files import ROWS_PER_FILE
+from tarline.sources.archives import SKIPPED_ENDINGS
 from tarline.sources.inputs import RAW_INPUTS, TABLES, Inputs
 
+STATS_FILE = "new_country_stats.csv"
+MANIFEST_FILE = "country_data.json"
+
 
 @dataclass(frozen=True)
 class Backfill:
@@ -25,18 +29,27 @@ class Backfill:
 
 SMALL_COUNTRIES = Backfill({"TJ": "TJK", "XK": "XKK"})
 UNITED_STATES = Backfill({"US": "USA"}, files=DEFAULT_NAMING.all_predictions)
+DEFAULT_BACKFILLS = (SMALL_COUNTRIES, UNITED_STATES)
 
 
 @dataclass(frozen=True)
 class Settings:
-    """What a release needs to know. ``report_names`` renames single report files."""
+    """What the jobs need to know.
+
+    ``report_names`` gives other file names to single lists, to ``stats`` or to ``manifest``.
+    ``stats_columns`` names the country and the total in a statistics file from elsewhere.
+    ``trial_countries`` limits ingestion to the catalog's first countries.
+    """
 
     inputs: Mapping[str, str]
     output: str
     naming: Naming = DEFAULT_NAMING
-    backfills: tuple[Backfill, ...] = (SMALL_COUNTRIES, UNITED_STATES)
+    backfills: tuple[Backfill, ...] = DEFAULT_BACKFILLS
     rows_per_file: int = ROWS_PER_FILE
     report_names: Mapping[str, str] = field(default_factory=dict)
+    stats_columns: Sequence[str] = ("country", "total_road_length")
+    skipped_endings: Sequence[str] = SKIPPED_ENDINGS
+    trial_countries: int | None = None
 
     def __post_init__(self) -> None:
         if unknown := sorted(set(self.inputs) - {*TABLES, *RAW_INPUTS}):
@@ -69,3 +82,13 @@ class Settings:
     def folder(self, name: str) -> str:
         """A path below the output folder."""
         return storage.join(self.output, name)
+
+    @property
+    def stats_path(self) -> str:
+        """Where the country statistics are written, and where the audit reads them."""
+        return self.folder(self.report_names.get("stats", STATS_FILE))
+
+    @property
+    def manifest_path(self) -> str:
+        """Where the choice of each country's export is recorded."""
+        return self.folder(self.report_names.get("manifest", MANIFEST_FILE))

@@ -132,7 +132,7 @@ class Inputs:
     def export_archives(self) -> DataFrame:
         """Fetched archives by URL, with ``content``, or with ``path`` from ``archive_paths``."""
         if path := self.paths.get("archive_paths"):
-            return self.spark.read.schema("download_url string, path string").parquet(path)
+            return self.spark.read.schema(schemas.ARCHIVE_PATHS).parquet(path)
         return self._table("export_archives")
 
     def published_files(self) -> DataFrame:

@@ -34,6 +34,7 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """One row per country of a resource manifest, which has each country on its own line."""
     entry = F.concat(F.lit("{"), F.regexp_replace("value", r",\z", ""), F.lit("}"))
     lines = spark.read.text(path, lineSep="\n").where(F.col("value").startswith('"'))
-    return lines.select(
-        F.explode(F.from_json(entry, _MANIFEST)).alias("country", "resource")
-    ).select("country", "resource.*")
+    return (
+        lines.select(F.explode(F.from_json(entry, _MANIFEST)).alias("country", "resource"))
+        .select("country", "resource.*")
+    )

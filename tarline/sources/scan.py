@@ -8,17 +8,11 @@ of a file that turned out to be broken.
 
 from __future__ import annotations
 
-import json
 import math
-import struct
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched
-from typing import Any, BinaryIO
-from xml.etree.ElementTree import ParseError
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -29,43 +23,21 @@ from tarline import storage
 from tarline.batches import rows_of
 from tarline.functions.geometry import LINE_TYPES, to_wkt
 from tarline.operators.scale import lookup, spread
-from tarline.runtime import materialize, ship_package
-from tarline.sources import geojson, geopackage, kml, shapefile
-from tarline.sources.archives import ARCHIVE_ERRORS, has_content, members_of, open_content
-from tarline.sources.road_file import Feature, RoadFile, UnreadableFile
-from tarline.sources.text_slices import read_slice
+from tarline.runtime import intermediate_path, materialize, ship_package
+from tarline.sources.decoding import (
+    SLICE_COLUMNS,
+    archived_files,
+    copy_out,
+    single_file,
+    slice_rows,
+)
+from tarline.sources.road_file import RoadFile
 
 SLICE_BYTES = 32 * 2**20
 BATCH_ROWS = 4096
 
-_DECODERS = {
-    "geojson": geojson.read,
-    "gpkg": geopackage.read,
-    "shp": shapefile.read,
-    "kml": kml.read,
-}
-_FEATURE_STARTS = {"geojson": geojson.FEATURE_START, "kml": kml.FEATURE_START}
-_CONTENT_ERRORS = (*ARCHIVE_ERRORS, struct.error, ParseError, LookupError)
-
-_SUMMARY = pa.struct(
-    {
-        "records": pa.int64(),
-        "crs": pa.string(),
-        "columns": pa.list_(pa.string()),
-        "error": pa.string(),
-    }
-)
-_DECODED = {
-    "part": pa.int32(),
-    "position": pa.int64(),
-    "attributes": pa.map_(pa.string(), pa.string()),
-    "geometry_type": pa.string(),
-    "lines": pa.list_(pa.list_(pa.list_(pa.float64()))),
-    "summary": _SUMMARY,
-}
-
-# Turns an input row into the road files it holds, each with its values for the key columns.
-Opener = Callable[[dict], Iterator[tuple[tuple, RoadFile]]]
+# About how many times its own size a ZIP of road data unpacks to.
+_ZIP_RATIO = 8
 
 
 def attribute(name: str) -> Column:
@@ -95,13 +67,12 @@ class Scan:
 
     def files(self, *aggregates: Column) -> DataFrame:
         """Per file, in one pass: ``error``, ``crs``, ``columns``, counts and ``aggregates``."""
-        columns = F.when(F.col("summary").isNotNull(), F.struct("part", "summary.columns"))
+        of_slice = F.when(F.col("summary").isNotNull(), F.struct("part", "summary.columns"))
+        columns = F.flatten(F.sort_array(F.collect_list(of_slice))["columns"])
         return self.rows.groupBy(*self.keys).agg(
             F.min("summary.error").alias("error"),
             F.min("summary.crs").alias("crs"),
-            F.array_distinct(
-                F.flatten(F.sort_array(F.collect_list(columns))["columns"])
-            ).alias("columns"),
+            F.array_distinct(columns).alias("columns"),
             F.count("position").alias("features"),
             F.count_if(~F.col("geometry_type").isin(*LINE_TYPES)).alias("non_line_features"),
             *aggregates,
@@ -112,21 +83,17 @@ class Scan:
 
         ``of_file`` names further columns that are computed from the keys, once per file.
         """
-        rows = self.stored().rows
+        rows, records = self.stored().rows, F.col("summary.records")
         whole_file = Window.partitionBy(*self.keys)
         slices = rows.where(F.col("summary").isNotNull()).select(
             *self.keys,
             "part",
             "summary.crs",
-            (
-                F.sum("summary.records").over(whole_file.orderBy("part")) - F.col("summary.records")
-            ).alias("offset"),
+            (F.sum(records).over(whole_file.orderBy("part")) - records).alias("offset"),
             F.count("summary.error").over(whole_file).alias("errors"),
         )
-        readable = slices.where(F.col("errors") == 0).withColumns(of_file)
-        features = rows.where(F.col("position").isNotNull()).join(
-            lookup(readable), [*self.keys, "part"]
-        )
+        readable = lookup(slices.where(F.col("errors") == 0).withColumns(of_file))
+        features = rows.where(F.col("position").isNotNull()).join(readable, [*self.keys, "part"])
         position = (F.col("offset") + F.col("position")).alias("position")
         return features.select(*self.keys, position, *of_file, "crs", "attributes", "geometry")
 
@@ -141,38 +108,9 @@ def scan_files(
     """Scan files given by ``file_name`` and either ``content``, or ``path`` and ``size``.
 
     A file may be the one member of a ZIP. ``columns`` and ``geometry`` limit what is decoded.
-    Plain files larger than ``slice_bytes`` are shared among tasks; where that fails, as in a file
-    of unusual layout, the file is read again from start to end.
     """
-    keys = ("file_name",)
-    decode = partial(_decode, keys=keys, opener=_plain_file, columns=columns, geometry=geometry)
-    if "path" not in files.columns:
-        return Scan(decode(spread(files.select("file_name", "content"))), keys)
-
-    files = files.select("file_name", "path", "size")
-    total, largest = files.agg(F.sum("size"), F.max("size")).first()
-    tasks = max(
-        files.sparkSession.sparkContext.defaultParallelism, math.ceil((total or 0) / slice_bytes)
-    )
-    if (largest or 0) <= slice_bytes:
-        return Scan(decode(files.repartition(tasks)), keys)
-
-    # A ZIP is inflated from its start, and a GeoPackage that is not mounted is loaded whole.
-    is_mounted = F.col("path").startswith("file:") | ~F.col("path").rlike(r"\A\w+:/")
-    ending = F.lower(F.substring_index("file_name", ".", -1))
-    seekable = ending.isin("geojson", "kml", "shp") | (ending == "gpkg") & is_mounted
-    can_cut = seekable & (F.col("size") > slice_bytes)
-    cut = files.withColumn(
-        "parts", F.when(can_cut, F.ceil(F.col("size") / slice_bytes)).otherwise(1)
-    )
-    slices = cut.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    rows = materialize(decode(slices.repartition(tasks)))
-    failures = rows.where(F.col("summary.error").isNotNull())
-    again = materialize(files.where(can_cut).join(failures, "file_name", "left_semi"))
-    if not again.isEmpty():
-        whole = materialize(decode(again.repartition(tasks)))
-        rows = rows.join(again, "file_name", "left_anti").unionByName(whole)
-    return Scan(rows, keys, is_stored=True)
+    scanner = _Scanner(("file_name",), single_file, columns, geometry, slice_bytes)
+    return scanner.scan(files, is_zip=F.lower("file_name").endswith(".zip"))
 
 
 def scan_archives(
@@ -183,140 +121,96 @@ def scan_archives(
     key: str = "download_url",
     columns: Sequence[str] | None = None,
     geometry: bool = True,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Scan:
-    """Scan, without unpacking, the top-level members with these formats and this name prefix.
+    """Scan the top-level members of ZIPs that have one of these formats and this name prefix.
 
-    Files are identified by the archive's ``key`` column and by ``member``.
+    Archives are given like the files of ``scan_files``. Their files are identified by the archive's
+    ``key`` column and by ``member``.
     """
+    opener = partial(archived_files, prefix=prefix, formats=formats)
+    scanner = _Scanner((key, "member"), opener, columns, geometry, slice_bytes)
+    return scanner.scan(archives, is_zip=F.lit(True))
 
-    def members(row: dict) -> Iterator[tuple[tuple, RoadFile]]:
-        if not has_content(row):
-            return
-        with ExitStack() as opened:
-            try:
-                archive = opened.enter_context(
-                    zipfile.ZipFile(opened.enter_context(open_content(row)))
-                )
-            except ARCHIVE_ERRORS:
-                return
-            for name in members_of(archive):
-                if name.startswith(prefix) and "/" not in name and _ending(name) in formats:
-                    companion = partial(_companion_in_archive, archive, name)
-                    yield (row[key], name), RoadFile(name, partial(archive.open, name), companion)
-
-    keys = (key, "member")
-    return Scan(_decode(spread(archives), keys, members, columns, geometry), keys)
-
-
-def _decode(
-    files: DataFrame,
-    keys: Sequence[str],
-    opener: Opener,
-    columns: Sequence[str] | None,
-    geometry: bool,
-) -> DataFrame:
-    schema = pa.schema({**dict.fromkeys(keys, pa.string()), **_DECODED})
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            key + decoded
-            for row in rows_of(batches)
-            for key, file in opener(row)
-            for decoded in _slice_rows(replace(file, with_geometry=geometry), columns)
-        )
-        for batch in batched(rows, BATCH_ROWS):
-            yield pa.record_batch([list(values) for values in zip(*batch)], schema=schema)
-
-    ship_package(files.sparkSession)
-    decoded = files.mapInArrow(decode, from_arrow_schema(schema))
-    return decoded.withColumn(
-        "geometry", to_wkt(F.col("geometry_type"), F.col("lines"))
-    ).drop("lines")
-
-
-def _slice_rows(file: RoadFile, wanted: Sequence[str] | None) -> Iterator[tuple]:
-    records, problem = 0, None
-    try:
-        for records, feature in enumerate(_features(file), 1):
-            if feature is None:
-                continue
-            values = feature.attributes
-            file.columns.update(values)
-            pairs = (
-                values.items() if wanted is None else [(name, values.get(name)) for name in wanted]
-            )
-            texts = [
-                (name, value if type(value) is str else _as_text(value))
-                for name, value in pairs
-                if value is not None and value == value
-            ]
-            yield file.part, records - 1, texts, *feature.shape, None
-    except _CONTENT_ERRORS as error:
-        problem = str(error) or type(error).__name__
-    yield file.part, None, None, None, None, (records, file.crs, list(file.columns), problem)
-
-
-def _as_text(value: Any) -> str:
-    if isinstance(value, float):
-        return str(int(value)) if value.is_integer() else repr(value)
-    if type(value) is int:
-        return str(value)
-    return value.hex() if isinstance(value, bytes) else json.dumps(value, ensure_ascii=False)
-
-
-def _ending(name: str) -> str:
-    return name.rpartition(".")[2].lower()
-
-
-def _features(file: RoadFile) -> Iterator[Feature | None]:
-    ending = _ending(file.name)
-    if ending == "zip":
-        with file.open() as stream, zipfile.ZipFile(stream) as archive:
-            members = members_of(archive)
-            if len(members) != 1 or _ending(members[0]) == "zip":
-                raise UnreadableFile("the archive does not hold exactly one road file")
-            file.name, file.open, file.mounted_path = (
-                members[0],
-                partial(archive.open, members[0]),
-                None,
-            )
-            yield from _features(file)
-        return
-    if ending not in _DECODERS:
-        with file.open() as stream:
-            ending = (
-                "gpkg"
-                if stream.read(len(geopackage.SIGNATURE)) == geopackage.SIGNATURE
-                else "geojson"
-            )
-    if file.parts > 1 and ending in _FEATURE_STARTS:
-        yield from read_slice(file, _DECODERS[ending], _FEATURE_STARTS[ending])
-    else:
-        yield from _DECODERS[ending](file)
-
-
-def _plain_file(row: dict) -> Iterator[tuple[tuple, RoadFile]]:
-    file = RoadFile(
-        row["file_name"],
-        partial(open_content, row),
-        part=row.get("part", 0),
-        parts=row.get("parts", 1),
-    )
-    if path := row.get("path"):
-        file.open_companion, file.mounted_path = (
-            partial(_companion_in_folder, path),
-            storage.mounted_path(path),
+
+@dataclass(frozen=True)
+class _Scanner:
+    keys: tuple[str, ...]
+    opener: Callable[[dict], Iterator[tuple[dict, RoadFile]]]
+    columns: Sequence[str] | None
+    geometry: bool
+    slice_bytes: int
+
+    def scan(self, files: DataFrame, is_zip: Column) -> Scan:
+        """Decode small files where they are, and share large ones among tasks."""
+        ship_package(files.sparkSession)
+        by_path = "path" in files.columns
+        source = ["path", "size"] if by_path else ["content", F.length("content").alias("size")]
+        files = files.select(self.keys[0], *source)
+        unpacked_size = F.col("size").cast("long") * F.when(is_zip, _ZIP_RATIO).otherwise(1)
+        is_large = (unpacked_size > self.slice_bytes).eqNullSafe(True)
+        all_bytes, large_files = files.agg(F.sum(unpacked_size), F.count_if(is_large)).first()
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil((all_bytes or 0) / self.slice_bytes))
+
+        small = files.where(~is_large)
+        rows = self._decode(small.repartition(tasks) if by_path else spread(small))
+        if not large_files:
+            return Scan(rows, self.keys)
+        # Neither a ZIP nor a table cell can be read in slices, so these are copied out first.
+        if by_path:
+            plain = self._copy_out(files.where(is_large & is_zip).repartition(large_files))
+            plain = plain.unionByName(files.where(is_large & ~is_zip), allowMissingColumns=True)
+        else:
+            plain = self._copy_out(files.where(is_large))
+        sliced = replace(self, opener=single_file)._decode_in_slices(plain, tasks)
+        return Scan(materialize(rows).unionByName(sliced), self.keys, is_stored=True)
+
+    def _decode_in_slices(self, files: DataFrame, tasks: int) -> DataFrame:
+        """A file with a failed slice is read again whole: it may only have been cut badly."""
+        # SQLite can read a part of a GeoPackage only if the file is mounted.
+        is_mounted = F.col("path").startswith("file:") | ~F.col("path").rlike(r"\A\w+:/")
+        can_cut = is_mounted | ~F.lower("path").endswith(".gpkg")
+        count = F.greatest(F.when(can_cut, F.ceil(F.col("size") / self.slice_bytes)), F.lit(1))
+        slices = files.withColumns(
+            {"parts": count, "part": F.explode(F.sequence(F.lit(0), count - 1))}
         )
-    yield (file.name,), file
+        rows = materialize(self._decode(slices.repartition(tasks)))
+
+        keys, failures = list(self.keys), rows.where(F.col("summary.error").isNotNull())
+        again = materialize(files.where(count > 1).join(failures, keys, "left_semi"))
+        if again.isEmpty():
+            return rows
+        whole = materialize(self._decode(again.repartition(tasks)))
+        return rows.join(again, keys, "left_anti").unionByName(whole)
+
+    def _open_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, RoadFile]]:
+        for row in rows_of(batches):
+            for described, file in self.opener(row):
+                file.with_geometry = self.geometry
+                yield tuple(described[key] for key in self.keys), file
+
+    def _map(self, files: DataFrame, rows: Callable, columns: dict) -> DataFrame:
+        """The keys of every file, followed by each tuple of ``columns`` that ``rows`` gives."""
+        schema = pa.schema(dict.fromkeys(self.keys, pa.string()) | columns)
+
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            keyed = (key + row for key, file in self._open_all(batches) for row in rows(file))
+            for batch in batched(keyed, BATCH_ROWS):
+                yield pa.record_batch([list(values) for values in zip(*batch)], schema=schema)
+
+        return files.mapInArrow(task, from_arrow_schema(schema))
 
+    def _decode(self, files: DataFrame) -> DataFrame:
+        rows = self._map(files, partial(slice_rows, wanted=self.columns), SLICE_COLUMNS)
+        wkt = to_wkt(F.col("geometry_type"), F.col("lines"))
+        return rows.withColumn("geometry", wkt).drop("lines")
 
-def _companion_in_folder(path: str, ending: str) -> BinaryIO | None:
-    stem = path.rpartition(".")[0]
-    paths = (f"{stem}.{spelling}" for spelling in (ending, ending.upper(), ending.title()))
-    return next((storage.open_file(p) for p in paths if storage.file_size(p) is not None), None)
+    def _copy_out(self, files: DataFrame) -> DataFrame:
+        folder = intermediate_path(files.sparkSession)
 
+        def copy(file: RoadFile) -> list[tuple]:
+            path = copy_out(file, folder)
+            return [(path, path and storage.file_size(path))]
 
-def _companion_in_archive(archive: zipfile.ZipFile, member: str, ending: str) -> BinaryIO | None:
-    stem = member.rpartition(".")[0]
-    names = (n for n in archive.namelist() if n.rpartition(".")[0] == stem and _ending(n) == ending)
-    return next(map(archive.open, names), None)
+        return materialize(self._map(files, copy, {"path": pa.string(), "size": pa.int64()}))

@@ -21,6 +21,8 @@ from tarline.sources.road_file import (
     UnreadableFile,
 )
 
+COMPANIONS = ("shx", "dbf", "prj", "cpg")
+
 _FILE_CODE = 9994
 _HEADER_BYTES = 100
 _POLYLINE, _POLYLINE_Z, _POLYLINE_M = 3, 13, 23
@@ -58,17 +60,20 @@ def _fields(descriptors: bytes, encoding: str) -> list[tuple[str, slice, bool]]:
         name, kind, width = struct.unpack_from("11sc4xB", descriptors, at)
         if name.startswith(b"\r"):
             break
-        fields.append(
-            (
-                name.split(b"\0")[0].decode(encoding, "replace"),
-                slice(start, start + width),
-                kind == b"C",
-            )
-        )
+        label = name.split(b"\0")[0].decode(encoding, "replace")
+        fields.append((label, slice(start, start + width), kind == b"C"))
         start += width
     return fields
 
 
+def _value(cell: bytes, is_text: bool, encoding: str) -> str | None:
+    """Text is padded on the right and numbers on the left; a missing number may be all stars."""
+    return (
+        (cell.rstrip(b" \0") if is_text else cell.strip(b" *\0")).decode(encoding, "replace")
+        or None
+    )
+
+
 def _next_record(shapes: BinaryIO) -> bytes:
     (words,) = struct.unpack(">4xi", _read_exactly(shapes, 8))
     return _read_exactly(shapes, 2 * words)
@@ -128,14 +133,7 @@ def read(file: RoadFile) -> Iterator[Feature | None]:
             if row.startswith(b"*"):
                 yield None
                 continue
-            values = {
-                name: (
-                    (row[span].rstrip(b" \0") if is_text else row[span].strip(b" *\0"))
-                    .decode(encoding, "replace")
-                    or None
-                )
-                for name, span, is_text in fields
-            }
+            values = {name: _value(row[span], is_text, encoding) for name, span, is_text in fields}
             yield Feature(values, _shape(record) if file.with_geometry else NO_SHAPE)
         if share.stop == count and shapes.tell() != 2 * words:
             raise UnreadableFile("shapes and attribute rows differ in number")

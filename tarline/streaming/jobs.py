@@ -6,6 +6,10 @@ must count.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +25,7 @@ from tarline.operators.exports import file_countries
 from tarline.operators.predictions import RECENCY, current, delivered, fingerprint, served_countries
 from tarline.operators.scale import first_per_group, left_join, pin
 from tarline.operators.stats import length_metrics, sum_files
+from tarline.runtime import ship_package
 from tarline.schemas import PREDICTIONS
 from tarline.sources.published import measure_files
 from tarline.streaming.tables import keep_appended, keep_replaced, keep_upserted
@@ -55,6 +60,13 @@ def enrich_arrivals(
     )
 
 
+def _drop_near_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream has no partial de-duplication, so a much-resent row would flood one state task."""
+    for batch in batches:
+        fingerprints = batch["fingerprint"]
+        yield batch.take(pc.index_in(fingerprints.unique(), fingerprints))
+
+
 def track_country_totals(
     predictions: DataFrame, path: str, naming: Naming = DEFAULT_NAMING, interval: str | None = None
 ) -> StreamingQuery:
@@ -70,9 +82,9 @@ def track_country_totals(
         F.col("length").alias("osm_length"),
         "predicted_length",
     )
-    served = rows.dropDuplicates(["fingerprint"]).withColumn(
-        "code", F.explode(country_tokens(F.col("country_iso_a3")))
-    )
+    ship_package(predictions.sparkSession)
+    distinct = rows.mapInArrow(_drop_near_repeats, rows.schema).dropDuplicates(["fingerprint"])
+    served = distinct.withColumn("code", F.explode(country_tokens(F.col("country_iso_a3"))))
     totals = served.groupBy(F.lower("code").alias("country")).agg(
         F.count("*").alias("prediction_rows"), *length_metrics()
     )

@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tarline import storage
 from tarline.functions.names import quoted
+from tarline.operators.scale import splittable
 
 POINTER = "_current.json"
 MAX_UPSERTS = 16
@@ -139,5 +140,5 @@ class Table(VersionedFolder):
             number = F.substring_index(_EDITION, "-", 1).cast("int")
             newest = scan(upserts).groupBy(state["key"]).agg(F.max(number).alias("_newest"))
             counts = F.col("_newest").isNull() | (number >= F.col("_newest"))
-            rows = rows.join(newest, state["key"], "left").where(counts)
+            rows = rows.join(splittable(newest), state["key"], "left").where(counts)
         return rows.select(*map(quoted, schema.names))

@@ -76,10 +76,9 @@ def _geopackage(content: bytes) -> tuple:
     with closing(sqlite3.connect(":memory:")) as database:
         database.deserialize(content)
         assert database.execute("PRAGMA integrity_check").fetchone() == ("ok",)
-        table, column, organization, code = database.execute(
-            "SELECT min(table_name), column_name, organization, organization_coordsys_id"
-            " FROM gpkg_geometry_columns JOIN gpkg_spatial_ref_sys USING (srs_id)"
-        ).fetchone()
+        first_table = """SELECT min(table_name), column_name, organization, organization_coordsys_id
+            FROM gpkg_geometry_columns JOIN gpkg_spatial_ref_sys USING (srs_id)"""
+        table, column, organization, code = database.execute(first_table).fetchone()
         rows = database.execute(f'SELECT * FROM "{table}" ORDER BY 1')
         names, features = [entry[0] for entry in rows.description][1:], []
         for position, row in enumerate(rows):

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarline.functions.globe import METRES_PER_DEGREE
+from tarline.operators.conflation import conflate_by_shape
 from tarline.operators.exports import chosen_roads
-from tarline.operators.matching import conflate_by_shape
 from tarline.queries.common import (
     CURRENT,
     PREDICTION_NUMBER,

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from tarline.graph.sums import settle_sums
-from tarline.operators import network
+from tarline.operators import criticality, network, propagation
 from tarline.queries import network as queries
 from tarline.queries.common import LATEST, shaped_sql
 from tests.building import line, prediction, predictions
@@ -221,11 +221,11 @@ def test_distance_to_paved(tangle, blocked):
     assert_rows(network.distance_to_paved(blocked), tangle.distances_to_paved())
 
 
-@pytest.mark.parametrize("busy_degree", [3, network.BUSY_DEGREE])
+@pytest.mark.parametrize("busy_degree", [3, propagation.BUSY_DEGREE])
 def test_propagation_counts_each_neighbour_once(tangle, blocked, busy_degree):
     expected = tangle.propagated()
     assert max(wave or 0 for *_, wave in expected) > 50
-    assert_rows(network.propagate_surface(blocked, busy_degree), expected)
+    assert_rows(propagation.propagate_surface(blocked, busy_degree), expected)
 
 
 @pytest.mark.parametrize("tables", ["awkward_tables", "sample_tables"])
@@ -249,7 +249,7 @@ def test_critical_links_are_exact_when_every_road_is_sampled(spark, block_rows):
         len(island) * (len(island) - 1) / 2 for island in roads.islands(set(roads.label))
     )
     order = sorted(roads.labelled("unpaved"), key=lambda name: (-trips[name], name))
-    ranked = network.critical_unpaved_links(roads.on_spark(spark, block_rows), samples=40)
+    ranked = criticality.critical_unpaved_links(roads.on_spark(spark, block_rows), samples=40)
     expected = [
         (place, name, float(trips[name]), trips[name] / all_trips)
         for place, name in enumerate(order, 1)
@@ -266,7 +266,8 @@ def test_sampled_critical_links_follow_the_exact_counts(spark):
     exact = roads.trips_through()
     estimated = dict(
         rows_of(
-            network.critical_unpaved_links(roads.on_spark(spark, 10_000)).select("osm_id", "trips")
+            criticality.critical_unpaved_links(roads.on_spark(spark, 10_000))
+            .select("osm_id", "trips")
         )
     )
     assert estimated["way/bridge"] == pytest.approx(exact["way/bridge"], rel=0.25)

@@ -23,7 +23,8 @@ from tarline.plans.coverage import audit_stats_file, report_country_stats
 from tarline.plans.enrich import publish_enriched
 from tarline.plans.ingest import ingest_catalog
 from tarline.plans.quarantine import validate_predictions
-from tarline.plans.release import ResumablePublication, run_release
+from tarline.plans.release import run_release
+from tarline.plans.resume import ResumablePublication
 from tarline.settings import Backfill, Settings
 from tarline.sources.inputs import Inputs
 from tarline.versions import Table, VersionedFolder

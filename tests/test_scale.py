@@ -38,6 +38,38 @@ def test_left_join_sends_hot_keys_through_an_inner_join(spark):
     assert "Union" not in plan_of(scale.left_join(left, right, ["key"]))
 
 
+@pytest.fixture
+def cluster_like(spark):
+    """No broadcasts, and partitions that count as large from a few kilobytes on."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def largest_task_share(frame) -> float:
+    sizes = frame.select(F.spark_partition_id(), "*").toArrow()[0].value_counts().field("counts")
+    return max(sizes.to_pylist()) / sum(sizes.to_pylist())
+
+
+def test_a_hot_key_is_split_on_either_side_of_a_join(spark, cluster_like):
+    rows = skewed(spark, 90_000, "value").dropna()
+    keys = spark.range(90_000).toDF("key")
+    assert largest_task_share(keys.join(rows, "key", "left")) > 0.25
+    assert largest_task_share(scale.left_join(keys, rows, ["key"], hot_rows=5000)) < 0.2
+    counts = rows.groupBy("key").count()
+    assert largest_task_share(rows.join(counts, "key")) > 0.3
+    assert largest_task_share(rows.join(scale.splittable(counts), "key")) < 0.2
+
+
 def test_rows_are_numbered_across_partitions(spark):
     rows = skewed(spark, 3000, "value").fillna(-1)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)

@@ -9,13 +9,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
-from tarline.schemas import EXPORT_ARCHIVES
+from tarline.schemas import EXPORT_ARCHIVES, PUBLISHED_FILES
 from tarline.sources import geojson
 from tarline.sources.archives import unpack_apart, unpack_together
 from tarline.sources.exports import scan_export_folder
-from tarline.sources.folders import list_tree
+from tarline.sources.folders import list_files, list_tree
 from tarline.sources.road_file import RoadFile
-from tarline.sources.scan import scan_files
+from tarline.sources.scan import scan_archives, scan_files
 from tests import sample_files
 from tests.building import frame
 from tests.comparing import assert_rows, rows_of
@@ -45,9 +45,9 @@ def fill(folder: Path, files: dict[str, bytes]) -> str:
     return str(folder)
 
 
-def features_by_file(scan) -> dict[str, list]:
+def by_file(features) -> dict[str, list]:
     found = {}
-    for row in scan.features().orderBy("position").collect():
+    for row in features.orderBy("position").collect():
         found.setdefault(row.file_name, []).append(
             (row.position, row.attributes, wkt_lines(row.geometry))
         )
@@ -76,7 +76,7 @@ def test_all_formats_give_the_same_features(spark, tmp_path, slice_bytes):
     files["other.geojson"] = sample_files.geojson(FEATURES)
     scan = scan_export_folder(spark, fill(tmp_path, files), slice_bytes=slice_bytes).stored()
 
-    assert list(features_by_file(scan).values()) == [expected_features()] * 6
+    assert list(by_file(scan.features()).values()) == [expected_features()] * 6
     assert_rows(
         scan.files().select("error", "crs", "features", "non_line_features"),
         [(None, "EPSG:4326", 150, 30)] * 6,
@@ -85,6 +85,36 @@ def test_all_formats_give_the_same_features(spark, tmp_path, slice_bytes):
     assert all((last > 2) == (slice_bytes == 1500) for _, last in slices)
 
 
+def test_large_archives_and_table_cells_are_copied_out_and_sliced(spark, tmp_path):
+    contents = {kind: zipped(export_files("ken", kind, FEATURES)) for kind in FORMATS}
+    contents["small"] = zipped(export_files("ken", "kml", FEATURES[:1]))
+    scan = scan_archives(archives(spark, contents), FORMATS, slice_bytes=5000)
+    features = scan.features().withColumnRenamed("download_url", "file_name")
+    assert by_file(features) == {
+        **dict.fromkeys(FORMATS, expected_features()),
+        "small": expected_features()[:1],
+    }
+    assert scan.rows.where("part = 1 AND summary IS NOT NULL").count() == 4
+
+    files = {
+        "a.gpkg.zip": contents["gpkg"],
+        "b.geojson": sample_files.geojson(FEATURES),
+        "c.geojson.zip": contents["geojson"].replace(b"osm_id", b"OSM_ID"),
+    }
+    cells = frame(
+        spark,
+        PUBLISHED_FILES,
+        [{"file_name": name, "content": data} for name, data in files.items()],
+    )
+    for source in (cells, list_files(spark, fill(tmp_path, files))):
+        scan = scan_files(source, slice_bytes=5000)
+        assert (
+            by_file(scan.features())
+            == dict.fromkeys(["a.gpkg.zip", "b.geojson"], expected_features())
+        )
+        assert_rows(scan.errors().select("file_name"), [("c.geojson.zip",)])
+
+
 def test_files_that_cannot_be_cut_are_read_whole(spark, tmp_path):
     marks = [sample_files.placemark(*feature) for feature in FEATURES]
     nested = json.loads(sample_files.geojson(FEATURES))
@@ -103,7 +133,7 @@ def test_files_that_cannot_be_cut_are_read_whole(spark, tmp_path):
         ).encode(),
     }
     scan = scan_export_folder(spark, fill(tmp_path, files), slice_bytes=1500)
-    assert features_by_file(scan) == dict.fromkeys(files, expected_features())
+    assert by_file(scan.features()) == dict.fromkeys(files, expected_features())
 
 
 @pytest.mark.parametrize("slice_bytes", [10**9, 1500], ids=["whole", "sliced"])
@@ -143,7 +173,7 @@ def test_shapefile_companions(spark, tmp_path):
     files["export_a.DBF"] = files.pop("export_a.dbf")
     del files["export_a.shx"], files["export_a.prj"]
     scan = scan_export_folder(spark, fill(tmp_path, files), slice_bytes=1500)
-    assert features_by_file(scan) == {"export_a.shp": expected_features(deleted={0, 77, 149})}
+    assert by_file(scan.features()) == {"export_a.shp": expected_features(deleted={0, 77, 149})}
     assert_rows(scan.files().select("crs", "columns"), [(None, ["osm_id", "name:en", "surface"])])
 
 
