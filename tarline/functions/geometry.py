@@ -126,23 +126,19 @@ def _plain_points(line: Column) -> Column:
 
 def coordinates(wkt: Column) -> Column:
     """Nested arrays of lines, their points and each point's doubles; null unless readable."""
-    texts = F.when(wkt.rlike(_PLAIN), F.array(_plain_points(wkt))).when(
-        wkt.rlike(_READABLE), _number_texts(wkt)
-    )
+    plain = F.array(_plain_points(wkt))
+    texts = F.when(wkt.rlike(_PLAIN), plain).when(wkt.rlike(_READABLE), _number_texts(wkt))
     return texts.cast("array<array<array<double>>>")
 
 
 def _spell(geometry_type: Column, z: Column, lines: Column, point: Callable) -> Column:
-    body = F.array_join(
-        F.transform(lines, lambda ps: F.array_join(F.transform(ps, point), ", ")), "), ("
-    )
-    tag = F.when(z, " Z (").otherwise(" (")
+    texts = F.transform(lines, lambda points: F.array_join(F.transform(points, point), ", "))
     multi = geometry_type == "MultiLineString"
     return F.concat(
         F.when(multi, "MULTILINESTRING").otherwise("LINESTRING"),
-        tag,
-        F.when(multi, "(").otherwise(""),
-        body,
+        F.when(z, " Z ").otherwise(" "),
+        F.when(multi, "((").otherwise("("),
+        F.array_join(texts, "), ("),
         F.when(multi, "))").otherwise(")"),
     )
 
@@ -161,18 +157,14 @@ def to_wkt(geometry_type: Column, lines: Column) -> Column:
 
 def to_geojson(wkt: Column) -> Column:
     """The GeoJSON geometry object, as text, of a readable or empty line; null for anything else."""
-    pairs = F.replace(
-        F.replace(_plain_body(wkt), F.lit(", "), F.lit("],[")), F.lit(" "), F.lit(",")
-    )
-    lines = _number_texts(wkt).cast("array<array<array<double>>>")
-    kind = line_type(wkt)
+    bracketed = F.replace(_plain_body(wkt), F.lit(", "), F.lit("],["))
+    plain = F.concat(F.lit("[["), F.replace(bracketed, F.lit(" "), F.lit(",")), F.lit("]]"))
+    kind, lines = line_type(wkt), _number_texts(wkt).cast("array<array<array<double>>>")
+    general = F.when(kind == "LineString", F.to_json(lines[0])).otherwise(F.to_json(lines))
     body = (
-        F.when(wkt.rlike(_PLAIN), F.concat(F.lit("[["), pairs, F.lit("]]")))
+        F.when(wkt.rlike(_PLAIN), plain)
+        .when(wkt.rlike(_READABLE), general)
         .when(wkt.rlike(_EMPTY), "[]")
-        .when(
-            wkt.rlike(_READABLE),
-            F.when(kind == "LineString", F.to_json(lines[0])).otherwise(F.to_json(lines)),
-        )
     )
     return F.concat(F.lit('{"type":"'), kind, F.lit('","coordinates":'), body, F.lit("}"))
 

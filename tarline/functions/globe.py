@@ -13,8 +13,7 @@ METRES_PER_DEGREE = EARTH_RADIUS_M * math.pi / 180
 
 def on_globe(xs: Column, ys: Column) -> Column:
     """Whether all of these longitudes and latitudes exist."""
-    x_fits = (F.array_min(xs) >= -180) & (F.array_max(xs) <= 180)
-    return x_fits & (F.array_min(ys) >= -90) & (F.array_max(ys) <= 90)
+    return F.forall(xs, lambda x: F.abs(x) <= 180) & F.forall(ys, lambda y: F.abs(y) <= 90)
 
 
 def distance_m(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:

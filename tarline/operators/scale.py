@@ -75,7 +75,7 @@ def narrow_to(frame: DataFrame, keys: DataFrame, max_keys: int = MAX_BROADCAST_K
 
 def semi_join(frame: DataFrame, keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """The rows that have one of the distinct ``keys``, which are broadcast only if they are few."""
-    hinted = F.broadcast(keys) if keys.count() <= max_keys else keys.hint("merge")
+    hinted = F.broadcast(keys) if keys.count() <= max_keys else keys
     return frame.join(hinted, keys.columns, "left_semi")
 
 

@@ -18,6 +18,7 @@ from tarline.operators.scale import pin
 from tarline.operators.shapes import with_published_geometry
 from tarline.operators.stats import LABEL
 from tarline.plans.coverage import report_merge_coverage
+from tarline.plans.ingest import warn_about_exports
 from tarline.reporting import warn_about
 from tarline.runtime import materialize, run_together
 from tarline.schemas import CORE_COLUMNS, EXPORT_ATTRIBUTES
@@ -89,31 +90,21 @@ def enrich_export_files(
 
     country = naming.export_country(F.col("file_name"))
     exported = as_roads(scan.features(export_country=country)).drop("position")
-    files, roads = run_together(
-        spark,
-        lambda: pin(
-            flag_predicted(scan.files().withColumn("export_country", country), predictions)
-        ),
-        lambda: materialize(
-            with_published_geometry(enrich_roads(exported, predictions, surface_classes))
-        ),
-    )
-    readable = files.where(F.col("error").isNull())
-    warn_about(
-        files.where(F.col("error").isNotNull()).select("file_name", "error"), "Unreadable exports"
-    )
-    with_other = readable.where(F.col("non_line_features") > 0)
-    warn_about(with_other.select("file_name", "non_line_features"), "Features that are not lines")
+    enriched = with_published_geometry(enrich_roads(exported, predictions, surface_classes))
+    statuses = flag_predicted(scan.files().withColumn("export_country", country), predictions)
+    files, roads = run_together(spark, lambda: pin(statuses), lambda: materialize(enriched))
 
-    headers = readable.withColumn(
-        "extra_columns", F.array_except("columns", F.lit(list(EXPORT_ATTRIBUTES)))
+    readable = files.where(F.col("error").isNull())
+    own_columns = F.array_except("columns", F.lit(list(EXPORT_ATTRIBUTES)))
+    headers, target = (
+        readable.withColumn("extra_columns", own_columns),
+        storage.join(folder, "files"),
     )
     run_together(
         spark,
-        lambda: replace_road_files(
-            roads, storage.join(folder, "files"), CORE_COLUMNS, layout, headers=headers
-        ),
+        lambda: replace_road_files(roads, target, CORE_COLUMNS, layout, headers=headers),
         lambda: report_merge_coverage(readable, predictions, folder, report_names),
+        lambda: warn_about_exports(files, "file_name"),
     )
     return _country_statuses(files, roads)
 

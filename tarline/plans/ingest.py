@@ -108,17 +108,19 @@ def load_exports(scan: Scan, folder: str, naming: Naming = DEFAULT_NAMING) -> Da
         status = F.when(F.col("error").isNull(), "ok").otherwise("unreadable")
         described = scan.files().withColumns({"format": file_format, "status": status})
         files = Table(spark, storage.join(folder, "files")).replace(described)
-        with_other = files.where(F.col("error").isNull() & (F.col("non_line_features") > 0))
-        warn_about(
-            with_other.select(scan.keys[-1], "non_line_features"), "Features that are not lines"
-        )
+        warn_about_exports(files, scan.keys[-1])
 
-    roads, *_ = run_together(
-        spark,
-        lambda: Table(spark, storage.join(folder, "roads")).replace(
-            scan.features(format=file_format)
-        ),
-        store_files,
-        lambda: warn_about(scan.errors(), "Unreadable exports"),
-    )
+    def store_roads() -> DataFrame:
+        features = scan.features(format=file_format)
+        return Table(spark, storage.join(folder, "roads")).replace(features)
+
+    roads, _ = run_together(spark, store_roads, store_files)
     return roads
+
+
+def warn_about_exports(files: DataFrame, name_column: str) -> None:
+    """Log the scanned files that are unreadable or hold features that are not lines."""
+    others = F.col("non_line_features")
+    not_lines = F.when(others > 0, F.format_string("has %d features that are not lines", others))
+    problem = F.coalesce(F.concat(F.lit("is unreadable: "), "error"), not_lines).alias("problem")
+    warn_about(files.select(name_column, problem).dropna(), "Faulty exports")

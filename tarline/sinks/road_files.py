@@ -88,7 +88,7 @@ def write_road_files(
     """
     plan = pin(_plan_files(roads, country, headers, layout))
     _refuse_leftovers(plan, folder, layout.naming)
-    sums = plan.coalesce(1).agg(total("roads"), total("pieces"), F.count("*"))
+    sums = plan.agg(total("roads"), total("pieces"), F.count("*"))
     all_roads, all_pieces, countries = sums.first()
 
     values = [_plain_value(roads.schema[name]).alias(name) for name in attributes]
@@ -105,11 +105,10 @@ def write_road_files(
     else:
         piece, rows = F.lit(1), spread(rows)
     rows = rows.withColumn("piece", piece).join(plan, "country")
-    rows = (
-        rows.withColumn("extra_values", F.col("extra_columns"))
-        if headers is None
-        else _with_extras(rows, plan)
-    )
+    if headers is None:
+        rows = rows.withColumn("extra_values", F.array().cast("array<string>"))
+    else:
+        rows = _with_extras(rows, plan)
 
     # Several tasks per piece make it rare that hashing gives one task two large files.
     cores = roads.sparkSession.sparkContext.defaultParallelism

@@ -109,6 +109,13 @@ def _extract(row: dict, members: Sequence[str], folder: str) -> None:
                 shutil.copyfileobj(source, target, storage.READ_BUFFER_BYTES)
 
 
+def _shared_out(archives: DataFrame) -> DataFrame:
+    """Rows that only point at their archives are tiny, and would all fall to one task."""
+    if "path" in archives.columns:
+        return archives.repartition(archives.sparkSession.sparkContext.defaultParallelism)
+    return spread(archives)
+
+
 def _visit(archives: DataFrame, skipped: Sequence[str], target: Column) -> DataFrame:
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
@@ -119,9 +126,8 @@ def _visit(archives: DataFrame, skipped: Sequence[str], target: Column) -> DataF
             yield pa.RecordBatch.from_pylist(rows, _MEMBERS)
 
     ship_package(archives.sparkSession)
-    return (
-        spread(archives).withColumn("target", target).mapInArrow(visit, from_arrow_schema(_MEMBERS))
-    )
+    targeted = _shared_out(archives).withColumn("target", target)
+    return targeted.mapInArrow(visit, from_arrow_schema(_MEMBERS))
 
 
 def archive_folder_name(download_url: Column) -> Column:
@@ -160,7 +166,6 @@ def unpack_together(
             _extract(row, row["members"], folder)
             yield pa.record_batch({"download_url": [row["download_url"]]})
 
-    spread(archives.join(lookup(wanted), "download_url")).mapInArrow(
-        extract, "download_url string"
-    ).count()
+    chosen = _shared_out(archives.join(lookup(wanted), "download_url"))
+    chosen.mapInArrow(extract, "download_url string").count()
     return members

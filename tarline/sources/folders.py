@@ -18,7 +18,10 @@ _ENTRIES = pa.schema({"entry_path": pa.string(), "is_dir": pa.bool_()})
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``path`` and ``size`` of the files directly in a folder's current version."""
+    """``file_name``, ``path`` and ``size`` of the files directly in a folder's current version.
+
+    Hidden files, such as the draft of a task whose executor was lost, are left out.
+    """
     folder = VersionedFolder(folder).current()
     files = [
         {
@@ -27,7 +30,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
             "size": entry.size,
         }
         for entry in storage.list_folder(folder)
-        if entry.is_file
+        if entry.is_file and not entry.base_name.startswith(".")
     ]
     return spark.createDataFrame(pa.Table.from_pylist(files, _FILES))
 

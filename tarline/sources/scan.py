@@ -163,26 +163,24 @@ class _Scanner:
             plain = plain.unionByName(files.where(is_large & ~is_zip), allowMissingColumns=True)
         else:
             plain = self._copy_out(files.where(is_large))
-        sliced = replace(self, opener=single_file)._decode_in_slices(plain, tasks)
-        return Scan(materialize(rows).unionByName(sliced), self.keys, is_stored=True)
+        return replace(self, opener=single_file)._add_in_slices(rows, plain, tasks)
 
-    def _decode_in_slices(self, files: DataFrame, tasks: int) -> DataFrame:
+    def _add_in_slices(self, rows: DataFrame, files: DataFrame, tasks: int) -> Scan:
         """A file with a failed slice is read again whole: it may only have been cut badly."""
         # SQLite can read a part of a GeoPackage only if the file is mounted.
         is_mounted = F.col("path").startswith("file:") | ~F.col("path").rlike(r"\A\w+:/")
         can_cut = is_mounted | ~F.lower("path").endswith(".gpkg")
         count = F.greatest(F.when(can_cut, F.ceil(F.col("size") / self.slice_bytes)), F.lit(1))
-        slices = files.withColumns(
-            {"parts": count, "part": F.explode(F.sequence(F.lit(0), count - 1))}
-        )
-        rows = materialize(self._decode(slices.repartition(tasks)))
+        part = F.explode(F.sequence(F.lit(0), count - 1))
+        slices = files.withColumns({"parts": count, "part": part}).repartition(tasks)
+        rows = materialize(self._decode(slices).unionByName(rows))
 
         keys, failures = list(self.keys), rows.where(F.col("summary.error").isNotNull())
         again = materialize(files.where(count > 1).join(failures, keys, "left_semi"))
-        if again.isEmpty():
-            return rows
-        whole = materialize(self._decode(again.repartition(tasks)))
-        return rows.join(again, keys, "left_anti").unionByName(whole)
+        if not again.isEmpty():
+            whole = materialize(self._decode(again.repartition(tasks)))
+            rows = rows.join(again, keys, "left_anti").unionByName(whole)
+        return Scan(rows, self.keys, is_stored=True)
 
     def _open_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, RoadFile]]:
         for row in rows_of(batches):

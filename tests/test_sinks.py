@@ -23,6 +23,7 @@ from tarline.sinks.road_files import (
     replace_road_files,
     write_road_files,
 )
+from tarline.sources.folders import list_files
 from tarline.versions import VersionedFolder
 from tests import plain_readers
 from tests.awkward import NAMES
@@ -211,6 +212,12 @@ def test_an_unfinished_file_never_takes_the_final_name(tmp_path):
     assert contents(tmp_path) == {"a": b"old"}
 
 
+def test_an_abandoned_draft_is_not_part_of_the_release(spark, tmp_path):
+    with storage.create_file(str(tmp_path / "a")):
+        assert len(contents(tmp_path)) == 1
+        assert list_files(spark, str(tmp_path)).count() == 0
+
+
 def test_lists_are_sorted_and_an_empty_one_has_its_header(spark, tmp_path, tiny_batches):
     codes = ["b", 'a,"x"', None, "NA", " c "]
     lists = spark.createDataFrame(
