@@ -49,21 +49,13 @@ def enrich(spark: SparkSession, settings: Settings) -> None:
     """Publish the table road_exports, or else export_folder or downloads/, into enriched/."""
     inputs = settings.open_inputs(spark)
     layout = FileLayout(zipped=True, rows_per_file=settings.rows_per_file, naming=settings.naming)
+    sources = (inputs.predictions(), inputs.surface_classes())
+    outputs = (settings.folder("enriched"), layout, settings.report_names)
     if "road_exports" in settings.inputs:
-        job, exports = publish_enriched, inputs.road_exports()
+        publish_enriched(inputs.road_exports(), *sources, *outputs)
     else:
-        job, exports = (
-            enrich_export_files,
-            settings.inputs.get("export_folder", settings.folder("downloads")),
-        )
-    job(
-        exports,
-        inputs.predictions(),
-        inputs.surface_classes(),
-        settings.folder("enriched"),
-        layout,
-        settings.report_names,
-    )
+        folder = settings.inputs.get("export_folder", settings.folder("downloads"))
+        enrich_export_files(folder, *sources, *outputs)
 
 
 def backfill(spark: SparkSession, settings: Settings) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -75,3 +76,9 @@ def matches_glob(name: Column, glob: str) -> Column:
 def quoted(column_name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
     return F.col("`" + column_name.replace("`", "``") + "`")
+
+
+def mapped(name: Column, mapping: Mapping[str, str]) -> Column:
+    """What a short, configured mapping gives for a name; null if it has no such entry."""
+    entries = F.create_map(*[F.lit(text) for pair in mapping.items() for text in pair])
+    return F.try_element_at(entries.cast("map<string,string>"), name)

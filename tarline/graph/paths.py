@@ -50,12 +50,10 @@ class _Routes:
         better = np.flatnonzero((distance < known) | (distance == known) & (hops < self.hops[at]))
         better = better[np.lexsort((previous[better], hops[better], distance[better]))]
         improved, first = np.unique(at[better], return_index=True)
-        for stored, offered in (
-            (self.distance, distance),
-            (self.hops, hops),
-            (self.previous, previous),
-        ):
-            stored[improved] = offered[better[first]]
+        best = better[first]
+        self.distance[improved] = distance[best]
+        self.hops[improved] = hops[best]
+        self.previous[improved] = previous[best]
         return improved
 
     def rows(self, constants: tuple, among: np.ndarray | bool = True) -> pa.RecordBatch:
@@ -70,7 +68,9 @@ class _Routes:
 def _search_block(key: tuple, links: pa.Table, offers: pa.Table) -> pa.Table:
     """Follow the offered routes to every road and edge junction of the block that they reach."""
     road_ids, road = np.unique(links["road"].to_numpy(), return_inverse=True)
-    junction_ids, first_link, junction = np.unique(links["junction"].to_numpy(), True, True)
+    junction_ids, first_link, junction = np.unique(
+        links["junction"].to_numpy(), return_index=True, return_inverse=True
+    )
     of_road, at_junction = RowIndex(road, len(road_ids)), RowIndex(junction, len(junction_ids))
     lengths, on_edge = links["metres"].to_numpy(), links["on_edge"].to_numpy()[first_link]
     searches = offers["search"].to_numpy()

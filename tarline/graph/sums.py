@@ -21,7 +21,9 @@ Settle = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 def _settle_block(terms: pa.Table, settle: Settle) -> pa.Table:
     """The value of every node whose terms all lie, and can all be worked out, in this block."""
-    ids, first_term, node = np.unique(terms["node"].to_numpy(), True, True)
+    ids, first_term, node = np.unique(
+        terms["node"].to_numpy(), return_index=True, return_inverse=True
+    )
     source = pc.index_in(terms["source"], pa.array(ids)).fill_null(len(ids)).to_numpy()
     by_source = RowIndex(source, len(ids))
     is_fixed = terms["source"].is_null().to_numpy()

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarline.functions.ids import prediction_number, way_key
+from tarline.functions.names import mapped
 from tarline.operators.predictions import published_columns
 from tarline.operators.scale import left_join, lookup, splittable
-from tarline.schemas import CORE_COLUMNS
+from tarline.runtime import local_table
+from tarline.schemas import CORE_COLUMNS, COUNTRY_CODES
 
 # The map tags that backfilled files publish.
 PUBLISHED_TAGS = ("name", "smoothness", "width", "lanes", "oneway", "bridge", "layer", "source")
@@ -37,26 +39,17 @@ def predicted_ways(elements: DataFrame, predictions: DataFrame) -> DataFrame:
     return elements.join(splittable(keys.distinct()), "osm_id", "left_semi")
 
 
-def _as_map(codes: Mapping[str, str]) -> Column:
-    return (
-        F.create_map(*[F.lit(code) for pair in codes.items() for code in pair])
-        .cast("map<string,string>")
-    )
-
-
 def in_countries(predictions: DataFrame, countries: Mapping[str, str]) -> DataFrame:
     """The predictions of the given alpha-2 codes, each with the ``output_country`` it maps to."""
     wanted = predictions.where(F.col("country").isin(list(countries)))
-    return wanted.withColumn(
-        "output_country", F.try_element_at(_as_map(countries), F.col("country"))
-    )
+    return wanted.withColumn("output_country", mapped(F.col("country"), countries))
 
 
 def without_export(
     predictions: DataFrame, country_codes: DataFrame, export_countries: DataFrame
 ) -> DataFrame:
     """The predictions of every known country that has no export, with their ``output_country``."""
-    unofficial = predictions.sparkSession.range(1).select(F.explode(_as_map(UNOFFICIAL_CODES)))
+    unofficial = local_table(predictions.sparkSession, UNOFFICIAL_CODES.items(), COUNTRY_CODES)
     known = country_codes.select("alpha2", "alpha3").union(unofficial).distinct()
     missing = known.join(export_countries, F.col("alpha3") == F.col("export_country"), "left_anti")
     return predictions.join(lookup(missing.toDF("country", "output_country")), "country")

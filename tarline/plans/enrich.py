@@ -50,17 +50,13 @@ def publish_enriched(
 
     def publish() -> DataFrame:
         enriched = enrich_roads(exports.join(chosen, "file_name"), predictions, surface_classes)
-        roads = Table(spark, storage.join(folder, "roads")).replace(
-            with_published_geometry(enriched)
-        )
-        rejected = (
-            roads.where(F.col("geometry_status") == "rejected").groupBy("export_country").count()
-        )
+        table = Table(spark, storage.join(folder, "roads"))
+        roads = table.replace(with_published_geometry(enriched))
         attributes = [*CORE_COLUMNS, *extra_columns(exports).values()]
         run_together(
             spark,
             lambda: replace_road_files(roads, storage.join(folder, "files"), attributes, layout),
-            lambda: warn_about(rejected, "Roads with malformed or non-line geometry"),
+            lambda: _warn_about_geometry(roads),
         )
         return roads
 
@@ -105,10 +101,16 @@ def enrich_export_files(
         lambda: replace_road_files(roads, target, CORE_COLUMNS, layout, headers=headers),
         lambda: report_merge_coverage(readable, predictions, folder, report_names),
         lambda: warn_about_exports(files, "file_name"),
+        lambda: _warn_about_geometry(roads),
     )
     return _country_statuses(files, roads)
 
 
+def _warn_about_geometry(roads: DataFrame) -> None:
+    rejected = roads.where(F.col("geometry_status") == "rejected").groupBy("export_country").count()
+    warn_about(rejected, "Roads with malformed or non-line geometry")
+
+
 def _country_statuses(files: DataFrame, roads: DataFrame) -> DataFrame:
     written = roads.groupBy("export_country").agg(
         F.count("*").alias("rows_written"),

@@ -7,7 +7,7 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from functools import cache
@@ -15,8 +15,10 @@ from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tarline import storage
 
@@ -99,6 +101,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def local_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
+    """A few fixed rows as a frame whose size the planner knows."""
+    columns = [list(values) for values in zip(*rows)]
+    return spark.createDataFrame(pa.table(columns, names=schema.names), schema)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time; a failure of any of them is raised."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -150,20 +150,15 @@ def _copy_fragments(
     for fragment in fragments:
         database.deserialize(fragment, name="fragment")
         if not columns:
-            [(declaration,)] = database.execute(
-                "SELECT sql FROM fragment.sqlite_master WHERE name = 'features'"
-            )
-            database.execute(declaration.replace("features", table, 1))
-            columns = [
-                row[1] for row in database.execute("PRAGMA fragment.table_info(features)")
-            ][1:]
+            schema = dict(database.execute("SELECT name, sql FROM fragment.sqlite_master"))
+            database.execute(schema["features"].replace("features", table, 1))
+            described = database.execute("PRAGMA fragment.table_info(features)")
+            columns = [column for _, column, *_, is_row_id in described if not is_row_id]
         values = ", ".join(map(sql_name, columns))
         database.execute(f"INSERT INTO {table} SELECT NULL, {values} FROM fragment.features")
         corners += database.execute("SELECT x, y FROM fragment.corners")
-    return (
-        columns[0],
-        [*np.min(corners, axis=0), *np.max(corners, axis=0)] if corners else [None] * 4,
-    )
+    extent = [*np.min(corners, axis=0), *np.max(corners, axis=0)] if corners else [None] * 4
+    return columns[0], extent
 
 
 def assemble(

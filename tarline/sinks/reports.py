@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tarline import storage
 from tarline.batches import runs_by
+from tarline.functions.names import mapped
 from tarline.functions.times import iso_time
 from tarline.runtime import ship_package
 
@@ -66,9 +67,7 @@ def write_csv(report: DataFrame, path: str) -> None:
 def write_lists(lists: DataFrame, column: str, folder: str, file_names: Mapping[str, str]) -> None:
     """Write ``column`` as one sorted CSV file per ``list_name``, even for an empty list."""
     paths = {name: storage.join(folder, file_name) for name, file_name in file_names.items()}
-    path = F.create_map(
-        *[F.lit(text) for pair in paths.items() for text in pair]
-    )[F.col("list_name")]
+    path = mapped(F.col("list_name"), paths)
     lines = lists.select(path.alias("path"), F.col(column).alias("order"), _csv_line([column]))
     _write_text_files(lines, list(paths.values()), column + "\n")
 

@@ -6,15 +6,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tarline import schemas, storage
 from tarline.functions.names import DEFAULT_NAMING, Naming
 from tarline.functions.surface import SURFACE_TAGS
-from tarline.runtime import run_together
+from tarline.runtime import local_table, run_together
 from tarline.sources.exports import as_export_table, scan_export_folder
 from tarline.sources.folders import list_files, list_tree
 
@@ -58,21 +56,17 @@ def read_prediction_files(spark: SparkSession, folder: str, glob: str) -> DataFr
     )
 
 
-def _local_table(spark: SparkSession, rows: list[tuple], schema: StructType) -> DataFrame:
-    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=schema.names), schema)
-
-
 def standard_surface_classes(spark: SparkSession) -> DataFrame:
     """The built-in surface vocabulary."""
     rows = [(tag, label) for label, tags in SURFACE_TAGS.items() for tag in tags]
-    return _local_table(spark, rows, schemas.SURFACE_CLASSES)
+    return local_table(spark, rows, schemas.SURFACE_CLASSES)
 
 
 def iso_country_codes(spark: SparkSession) -> DataFrame:
     """ISO 3166-1 alpha-2 and alpha-3 codes, as the Java runtime knows them."""
     locale = spark.sparkContext._jvm.java.util.Locale
     rows = [(code, locale("", code).getISO3Country()) for code in locale.getISOCountries()]
-    return _local_table(spark, rows, schemas.COUNTRY_CODES)
+    return local_table(spark, rows, schemas.COUNTRY_CODES)
 
 
 @dataclass(frozen=True)
