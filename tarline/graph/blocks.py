@@ -63,8 +63,9 @@ class RowIndex:
         self.order = np.argsort(numbers, kind="stable")
         self.starts = np.searchsorted(numbers[self.order], np.arange(size + 1))
 
-    def rows(self, wanted: np.ndarray) -> np.ndarray:
-        """The positions of all rows that have one of the wanted numbers."""
+    def rows(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For all rows that have a wanted number: its position in ``wanted``, and the row's."""
         ends = self.starts[wanted + 1]
         counts = ends - self.starts[wanted]
-        return self.order[np.repeat(ends - counts.cumsum(), counts) + np.arange(counts.sum())]
+        origins = np.repeat(np.arange(len(wanted)), counts)
+        return origins, self.order[(ends - counts.cumsum())[origins] + np.arange(len(origins))]

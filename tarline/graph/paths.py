@@ -2,107 +2,138 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tarline.graph.blocks import RowIndex, by_block
-from tarline.operators.scale import first_per_group, lookup
+from tarline.operators.scale import first_per_group, pin
 from tarline.runtime import materialize
 
 # The search with this number ignores lengths, and so finds the routes of fewest roads.
 FEWEST_HOPS = -1
 
-_ROUTE = ["distance", "hops", "previous"]
-_OFFER = ["block", "search", "junction", *_ROUTE]
-_REACHED = pa.schema(
-    {
-        "block": pa.int32(),
-        "search": pa.int32(),
-        "is_road": pa.bool_(),
-        "node": pa.int64(),
-        "distance": pa.float64(),
-        "hops": pa.int32(),
-        "previous": pa.int64(),
-    }
+_ROUTE = {"node": pa.int64(), "distance": pa.float64(), "hops": pa.int32(), "previous": pa.int64()}
+# Routes travel in bundles: one search's routes to some roads, or some junctions, of one block.
+_BUNDLES = pa.schema(
+    {"block": pa.int32(), "search": pa.int32(), "to_roads": pa.bool_()}
+    | {name: pa.list_(kind) for name, kind in _ROUTE.items()}
 )
 
 
 class _Routes:
-    """The best route found so far to each of a block's roads, or to each of its junctions."""
-
-    def __init__(self, nodes: np.ndarray) -> None:
-        self.nodes = nodes
-        self.distance = np.full(len(nodes), np.inf)
-        self.hops = np.full(len(nodes), np.iinfo(np.int32).max, np.int32)
-        self.previous = np.full(len(nodes), -1)
+    """The best routes so far to a block's roads, or its junctions: a slot per search and node."""
+
+    def __init__(self, searches: np.ndarray, node_of_link: np.ndarray) -> None:
+        self.searches = searches
+        self.nodes, self.of_link = np.unique(node_of_link, return_inverse=True)
+        self.links = RowIndex(self.of_link, len(self.nodes))
+        slots = len(searches) * len(self.nodes)
+        self.distance = np.full(slots, np.inf)
+        self.hops = np.full(slots, np.iinfo(np.int32).max, np.int32)
+        self.previous = np.full(slots, -1)
+
+    def slot(self, search: np.ndarray, link: np.ndarray) -> np.ndarray:
+        """The slots at this end of some links."""
+        return search * len(self.nodes) + self.of_link[link]
+
+    def leave(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Slot, search and link of every way out of these slots."""
+        search, node = np.divmod(slots, len(self.nodes))
+        origin, link = self.links.rows(node)
+        return slots[origin], search[origin], link
 
     def improve(
-        self, at: np.ndarray, distance: np.ndarray, hops: np.ndarray, previous: np.ndarray
+        self, slots: np.ndarray, distance: np.ndarray, hops: np.ndarray, previous: np.ndarray
     ) -> np.ndarray:
-        """Keep those of the given routes that are better, and return where they lead."""
-        known = self.distance[at]
-        better = np.flatnonzero((distance < known) | (distance == known) & (hops < self.hops[at]))
-        better = better[np.lexsort((previous[better], hops[better], distance[better]))]
-        improved, first = np.unique(at[better], return_index=True)
-        best = better[first]
-        self.distance[improved] = distance[best]
-        self.hops[improved] = hops[best]
-        self.previous[improved] = previous[best]
-        return improved
-
-    def rows(self, constants: tuple, among: np.ndarray | bool = True) -> pa.RecordBatch:
-        """The routes that exist, each led by the same block, search and kind of node."""
-        kept = (self.previous >= 0) & among
-        routes = [column[kept] for column in (self.nodes, self.distance, self.hops, self.previous)]
-        return pa.record_batch(
-            [*(np.full(kept.sum(), value) for value in constants), *routes], schema=_REACHED
+        """Keep those of the given routes that are better, and return their slots."""
+        known = self.distance[slots]
+        better = np.flatnonzero(
+            (distance < known) | (distance == known) & (hops < self.hops[slots])
+        )
+        np.minimum.at(self.distance, slots[better], distance[better])
+        better = better[distance[better] == self.distance[slots[better]]]
+        better = better[np.lexsort((previous[better], hops[better], slots[better]))]
+        best = better[np.diff(slots[better], prepend=-1) != 0]
+        self.hops[slots[best]] = hops[best]
+        self.previous[slots[best]] = previous[best]
+        return slots[best]
+
+    def load(self, bundles: pa.Table) -> np.ndarray:
+        """Take in bundled routes, and return the slots that they improve."""
+        node, *route = (pc.list_flatten(bundles[name]).to_numpy() for name in _ROUTE)
+        sizes = pc.list_value_length(bundles["node"]).to_numpy()
+        search = np.repeat(np.searchsorted(self.searches, bundles["search"].to_numpy()), sizes)
+        return self.improve(search * len(self.nodes) + np.searchsorted(self.nodes, node), *route)
+
+    def bundles(self, wanted_links: np.ndarray | slice) -> Iterator[dict]:
+        """Per search, the routes that reach one of the wanted links."""
+        nodes = np.unique(self.of_link[wanted_links])
+        for index, search in enumerate(self.searches):
+            slots = index * len(self.nodes) + nodes
+            route = (
+                self.nodes[nodes],
+                self.distance[slots],
+                self.hops[slots],
+                self.previous[slots],
+            )
+            if (reached := self.previous[slots] >= 0).any():
+                yield {"search": search} | {
+                    name: values[reached] for name, values in zip(_ROUTE, route)
+                }
+
+
+def _search_block(key: tuple, links: pa.Table, bundles: pa.Table) -> pa.Table:
+    """Follow the routes offered at junctions as far as they beat the block's earlier ones."""
+    searches = np.unique(bundles["search"].to_numpy())
+    roads, junctions = (_Routes(searches, links[end].to_numpy()) for end in ("road", "junction"))
+    metres, counts_metres = links["metres"].to_numpy(), searches != FEWEST_HOPS
+    road_of_link = links["road"].to_numpy()
+
+    roads.load(bundles.filter(pc.field("to_roads")))
+    frontier = junctions.load(bundles.filter(~pc.field("to_roads")))
+    while len(frontier):
+        at, search, link = junctions.leave(frontier)
+        distance = junctions.distance[at] + metres[link] * counts_metres[search]
+        entered = roads.improve(
+            roads.slot(search, link), distance, junctions.hops[at] + 1, junctions.previous[at]
+        )
+        via, search, link = roads.leave(entered)
+        frontier = junctions.improve(
+            junctions.slot(search, link), roads.distance[via], roads.hops[via], road_of_link[link]
         )
 
-
-def _search_block(key: tuple, links: pa.Table, offers: pa.Table) -> pa.Table:
-    """Follow the offered routes to every road and edge junction of the block that they reach."""
-    road_ids, road = np.unique(links["road"].to_numpy(), return_inverse=True)
-    junction_ids, first_link, junction = np.unique(
-        links["junction"].to_numpy(), return_index=True, return_inverse=True
-    )
-    of_road, at_junction = RowIndex(road, len(road_ids)), RowIndex(junction, len(junction_ids))
-    lengths, on_edge = links["metres"].to_numpy(), links["on_edge"].to_numpy()[first_link]
-    searches = offers["search"].to_numpy()
-    offered = [
-        np.searchsorted(junction_ids, offers["junction"].to_numpy()),
-        *(offers[name].to_numpy() for name in _ROUTE),
+    found = {
+        True: roads.bundles(slice(None)),
+        False: junctions.bundles(links["on_edge"].to_numpy()),
+    }
+    rows = [
+        {"block": key[0].as_py(), "to_roads": kind, **bundle}
+        for kind in found
+        for bundle in found[kind]
     ]
+    return pa.Table.from_pylist(rows, _BUNDLES)
 
-    block, batches = key[0].as_py(), []
-    for search in np.unique(searches):
-        roads, junctions = _Routes(road_ids), _Routes(junction_ids)
-        metres = lengths * (search != FEWEST_HOPS)
-        frontier = junctions.improve(*(column[searches == search] for column in offered))
-        while len(frontier):
-            link = at_junction.rows(frontier)
-            at = junction[link]
-            entered = roads.improve(
-                road[link],
-                junctions.distance[at] + metres[link],
-                junctions.hops[at] + 1,
-                junctions.previous[at],
-            )
-            link = of_road.rows(entered)
-            via = road[link]
-            frontier = junctions.improve(
-                junction[link], roads.distance[via], roads.hops[via], road_ids[via]
-            )
-        batches += [
-            roads.rows((block, search, True)),
-            junctions.rows((block, search, False), on_edge),
-        ]
-    return pa.Table.from_batches(batches, _REACHED)
+
+def _bundled(offers: DataFrame) -> DataFrame:
+    routes = [F.array(name).alias(name) for name in _ROUTE]
+    return offers.select("block", "search", F.lit(False).alias("to_roads"), *routes)
+
+
+def _unbundled(bundles: DataFrame) -> DataFrame:
+    return bundles.select("block", "search", F.inline(F.arrays_zip(*_ROUTE)))
+
+
+def _search(links: DataFrame, bundles: DataFrame, blocks: int) -> DataFrame:
+    # Both sides stem from the links; renaming gives the bundles columns of their own.
+    paired = by_block(links, blocks).cogroup(by_block(bundles.toDF(*bundles.columns), blocks))
+    return paired.applyInArrow(_search_block, from_arrow_schema(_BUNDLES))
 
 
 def shortest_routes(links: DataFrame, starts: DataFrame, blocks: int) -> DataFrame:
@@ -113,37 +144,31 @@ def shortest_routes(links: DataFrame, starts: DataFrame, blocks: int) -> DataFra
     road started from; of two equally long routes, that of fewer hops wins.
 
     A block that finds a better route to a junction on its edge offers it to the other blocks at
-    that junction. Only those search again, until no route improves.
+    that junction. Only those search on, until no route improves.
     """
     links = links.select("block", "road", "metres", "junction", "on_edge")
-    gates = links.where("on_edge").select("junction", "block").distinct()
-    origins = starts.groupBy("search", "junction").agg(F.min("road").alias("previous"))
-    offers = origins.join(links.select("junction", "block").distinct(), "junction").withColumns(
-        {"distance": F.lit(0.0), "hops": F.lit(0)}
+    junction = F.col("junction").alias("node")
+    gates = links.where("on_edge").select(junction, "block").distinct()
+    origins = starts.groupBy("search", junction).agg(
+        F.lit(0.0).alias("distance"), F.lit(0).alias("hops"), F.min("road").alias("previous")
     )
-    searching, best, found = links, None, []
-    for step in count():
-        # Both sides stem from the links; renaming gives this side columns of its own.
-        paired = by_block(searching, blocks).cogroup(
-            by_block(offers.select(_OFFER).toDF(*_OFFER), blocks)
-        )
-        reached = materialize(paired.applyInArrow(_search_block, from_arrow_schema(_REACHED)))
-        found.append(
-            reached.where("is_road").select("search", F.col("node").alias("road"), "block", *_ROUTE)
-        )
-        arrivals = reached.where(~F.col("is_road")).withColumn("step", F.lit(step))
-        if step == 0 and (blocks == 1 or arrivals.isEmpty()):
-            return found[0]
+    offers = origins.join(links.select(junction, "block").distinct(), "node")
+    found, best = materialize(_search(links, _bundled(offers), blocks)), None
+
+    for step in count() if blocks > 1 else ():
+        arrivals = _unbundled(found.where(~F.col("to_roads"))).withColumn("step", F.lit(step))
         known = arrivals if best is None else arrivals.unionByName(best)
-        best = materialize(
-            first_per_group(
-                known, ["search", "node"], ["distance", "hops", "step", "previous", "block"]
-            )
+        preference = ["distance", "hops", "step", "previous", "block"]
+        best = materialize(first_per_group(known, ["search", "node"], preference))
+        news = best.where((F.col("step") == step) & (F.col("hops") > 0))
+        offers = (
+            news.withColumnRenamed("block", "finder").join(gates, "node").where("block != finder")
         )
-        improved = best.where((F.col("step") == step) & (F.col("hops") > 0))
-        if improved.isEmpty():
+        active = pin(offers.select("block").distinct())
+        if active.isEmpty():
             break
-        news = improved.withColumnsRenamed({"block": "finder", "node": "junction"})
-        offers = news.join(gates, "junction").where(F.col("block") != F.col("finder"))
-        searching = links.join(lookup(offers.select("block").distinct()), "block", "left_semi")
-    return materialize(first_per_group(reduce(DataFrame.union, found), ["search", "road"], _ROUTE))
+        routes = found.where("to_roads")
+        bundles = routes.join(active, "block", "left_semi").unionByName(_bundled(offers))
+        searched = _search(links.join(active, "block", "left_semi"), bundles, blocks)
+        found = materialize(searched.unionByName(routes.join(active, "block", "left_anti")))
+    return _unbundled(found.where("to_roads")).withColumnRenamed("node", "road")

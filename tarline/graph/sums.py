@@ -35,7 +35,7 @@ def _settle_block(terms: pa.Table, settle: Settle) -> pa.Table:
     ready = np.flatnonzero(waiting == 0)
     while len(ready):
         values[ready] = settle(ids[ready], values[ready])
-        used = by_source.rows(ready)
+        _, used = by_source.rows(ready)
         np.add.at(values, node[used], values[source[used]])
         np.subtract.at(waiting, node[used], 1)
         ready = np.unique(node[used][waiting[node[used]] == 0])

@@ -28,9 +28,9 @@ def critical_unpaved_links(network: RoadNetwork, samples: int = 16) -> DataFrame
     roads = materialize(labelled.join(splittable(sizes), "component"))
     size = F.col("component_roads").cast("double")
     matters = F.col("has_unpaved") & (size > 2)
-    all_trips, searched = roads.agg(F.sum((size - 1) / 2), F.count_if(matters)).first()
+    (all_trips,) = roads.agg(F.sum((size - 1) / 2)).first()
 
-    passing = _sampled_passes(network, roads.where(matters), searched, links, samples)
+    passing = _sampled_passes(network, roads.where(matters), links, samples)
     estimate = F.coalesce("passes", F.lit(0.0)) * size / F.least(size, F.lit(samples))
     trips = F.round(F.least(F.greatest(estimate, F.lit(0.0)), (size - 1) * (size - 2) / 2), 3)
     scored = roads.where(has_label(UNPAVED)).join(passing, "road", "left").select(
@@ -45,16 +45,16 @@ def critical_unpaved_links(network: RoadNetwork, samples: int = 16) -> DataFrame
 
 
 def _sampled_passes(
-    network: RoadNetwork, roads: DataFrame, count: int, links: DataFrame, samples: int
+    network: RoadNetwork, roads: DataFrame, links: DataFrame, samples: int
 ) -> DataFrame:
-    """For each of these ``count`` roads, the weighted number of sampled routes that pass it.
+    """For each of these roads, the weighted number of sampled routes that pass it.
 
     A route counts in proportion to how far along it the road lies. That keeps the estimate unbiased
     without favouring the roads next to a sample (Geisberger, Sanders and Schultes, 2008).
     """
     # Small components are dealt whole into blocks of their own, where they need no exchange.
     is_small = F.col("component_roads") * samples <= network.block_rows
-    own_blocks = count_blocks(count * samples, network.block_rows)
+    own_blocks = count_blocks(roads.where(is_small).count() * samples, network.block_rows)
     own_block = network.blocks + F.pmod(F.hash("component"), F.lit(own_blocks))
     placing = {
         "block": F.when(is_small, own_block).otherwise(F.col("block")),
