@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -18,6 +19,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving shows any result that wrongly depends on the session's zone.
@@ -47,3 +49,11 @@ def large_tables(data_root: Path) -> str:
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="module")
+def start_query(spark: SparkSession) -> Iterator[Callable[[Callable, str], Future]]:
+    """Start a query in the background. One alone leaves most cores idle on tables this small."""
+    pool = ThreadPoolExecutor(4)
+    yield lambda query, data_dir: pool.submit(lambda: query(spark, data_dir).toArrow())
+    pool.shutdown(cancel_futures=True)

@@ -22,6 +22,13 @@ def queries_with_sql() -> list:
     return cases
 
 
+@pytest.fixture(scope="module")
+def results(request, start_query, awkward_tables) -> dict:
+    selected = [item for item in request.session.items if item.module is request.module]
+    queries = [item.callspec.params["query"] for item in selected]
+    return {query: start_query(query, awkward_tables) for query in queries}
+
+
 @pytest.mark.parametrize(("query", "sql"), queries_with_sql())
-def test_on_awkward_tables(spark, awkward_tables, query, sql):
-    assert_matches_sql(query(spark, awkward_tables), sql, awkward_tables)
+def test_on_awkward_tables(results, awkward_tables, query, sql):
+    assert_matches_sql(results[query].result(), sql, awkward_tables)

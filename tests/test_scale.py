@@ -48,11 +48,12 @@ def cluster_like(spark):
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
     }
+    earlier = {name: spark.conf.get(name) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
-        spark.conf.unset(name)
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
 
 
 def largest_task_share(frame) -> float:
