@@ -11,55 +11,58 @@ from tarline.graph.blocks import by_block, count_blocks, in_blocks
 from tarline.runtime import materialize
 
 
-def _contract(edges: pa.Table) -> pa.Table:
-    """Each road of one block with the least road that it reaches inside the block."""
-    roads, ends = np.unique(
-        [edges["road"].to_numpy(), edges["other"].to_numpy()], return_inverse=True
-    )
-    a, b = ends.reshape(2, -1)
-    root = np.arange(len(roads))
+def least_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``size`` nodes, the least node that the edges from ``a`` to ``b`` connect it to."""
+    root = np.arange(size)
     while len(a):
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(above := root[root], root):
             root = above
         apart = root[a] != root[b]
         a, b = root[a[apart]], root[b[apart]]
+    return root
+
+
+def _contract(edges: pa.Table) -> pa.Table:
+    """Each node of one block with the least node that it reaches inside the block."""
+    nodes, ends = np.unique(
+        [edges["node"].to_numpy(), edges["other"].to_numpy()], return_inverse=True
+    )
+    root = least_reachable(len(nodes), *ends.reshape(2, -1))
     return pa.table(
-        {"road": roads, "root": roads[root], "block": pa.repeat(edges["block"][0], len(roads))}
+        {"node": nodes, "root": nodes[root], "block": pa.repeat(edges["block"][0], len(nodes))}
     )
 
 
-def connected_components(links: DataFrame, blocks: int, block_rows: int) -> DataFrame:
-    """Each linked ``road`` with its ``component``: the least road that it is connected to.
+def connected_components(edges: DataFrame, blocks: int, block_rows: int) -> DataFrame:
+    """Each ``node`` of edges (node, other, block) with its ``component``: the least it reaches.
 
-    Every block is contracted to its local roots. A road that has different roots in two blocks
+    Every block is contracted to its local roots. A node that has different roots in two blocks
     connects those roots, and these few connections are the next, much smaller graph.
     """
-    edges = links.select("road", F.col("first_road").alias("other"), "block").where(
-        F.col("road") != F.col("other")
-    )
+    edges = edges.select("node", "other", "block").where(F.col("node") != F.col("other"))
     levels = []
     while True:
         roots = materialize(
-            by_block(edges, blocks).applyInArrow(_contract, "road long, root long, block int")
+            by_block(edges, blocks).applyInArrow(_contract, "node long, root long, block int")
         )
         if blocks == 1:
             break
-        least = roots.groupBy("road").agg(
+        least = roots.groupBy("node").agg(
             F.min("root").alias("component"), F.max("root").alias("last")
         )
         levels.append(least.drop("last"))
-        torn = roots.join(least.where(F.col("component") < F.col("last")), "road").where(
+        torn = roots.join(least.where(F.col("component") < F.col("last")), "node").where(
             F.col("root") > F.col("component")
         )
         edges = materialize(
             torn.select("root", "component", "block").toDF(*edges.columns).distinct()
         )
         blocks = count_blocks(edges.count(), block_rows)
-        edges = in_blocks(edges, ["block", "road", "other"], blocks)
+        edges = in_blocks(edges, ["block", "node", "other"], blocks)
 
-    labels = roots.select("road", F.col("root").alias("component"))
+    labels = roots.select("node", F.col("root").alias("component"))
     for level in reversed(levels):
         joined = level.join(labels.toDF("component", "merged"), "component", "left")
-        labels = joined.select("road", F.coalesce("merged", "component").alias("component"))
+        labels = joined.select("node", F.coalesce("merged", "component").alias("component"))
     return labels

@@ -64,7 +64,8 @@ class RoadNetwork:
 
     def with_components(self, roads: DataFrame, links: DataFrame) -> DataFrame:
         """Add the ``component`` that these links put each road in; a lone road is its own."""
-        labels = connected_components(links, self.blocks, self.block_rows)
+        edges = links.select("road", "first_road", "block").toDF("node", "other", "block")
+        labels = connected_components(edges, self.blocks, self.block_rows).toDF("road", "component")
         return roads.join(labels, "road", "left").withColumn(
             "component", F.coalesce("component", "road")
         )

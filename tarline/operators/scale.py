@@ -15,6 +15,7 @@ SMALL_INPUT_BYTES = 32 * 2**20
 SMALL_INPUT_FILES = 64
 MAX_LOOKUP_ROWS = 100_000
 MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 HOT_KEY_ROWS = 200_000
 _HOT_KEY_SIGHTINGS = 20
 
@@ -36,12 +37,17 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame
 
 
+def fits_broadcast(frame: DataFrame, max_rows: int) -> bool:
+    """Whether a frame has at most ``max_rows`` and ``MAX_BROADCAST_BYTES``."""
+    row_bytes = F.octet_length(F.struct("*").cast("string"))
+    rows, size = frame.agg(F.count("*"), F.sum(row_bytes)).first()
+    return rows <= max_rows and (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def pin(frame: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
-    """Compute a frame now, for repeated use: as a broadcast up to ``max_rows``, else as a table."""
-    head = frame.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > SMALL_INPUT_BYTES:
-        return materialize(frame)
-    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+    """Store a frame now, for repeated use, and have it broadcast if it measures small enough."""
+    stored = materialize(frame)
+    return F.broadcast(stored) if fits_broadcast(stored, max_rows) else stored
 
 
 def lookup(summary: DataFrame) -> DataFrame:
@@ -66,16 +72,16 @@ def splittable(per_key: DataFrame) -> DataFrame:
 def narrow_to(frame: DataFrame, keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Drop rows that a coming join with ``keys`` cannot use, if that is possible without a shuffle.
 
-    With more than ``max_keys`` keys the frame is returned whole and the join does the work.
+    With too many keys to broadcast, the frame is returned whole and the join does the work.
     """
-    if _reads_little(frame) or keys.count() > max_keys:
+    if _reads_little(frame) or not fits_broadcast(keys, max_keys):
         return frame
     return frame.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
 
 
 def semi_join(frame: DataFrame, keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """The rows that have one of the distinct ``keys``, which are broadcast only if they are few."""
-    hinted = F.broadcast(keys) if keys.count() <= max_keys else keys
+    hinted = F.broadcast(keys) if fits_broadcast(keys, max_keys) else keys
     return frame.join(hinted, keys.columns, "left_semi")
 
 

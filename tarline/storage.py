@@ -31,9 +31,9 @@ def _remote_root(scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
 
 
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
+    if mounted := mounted_path(path):
+        return fs.LocalFileSystem(), mounted
     uri = _URI.fullmatch(path)
-    if uri is None or uri[1] == "file":
-        return fs.LocalFileSystem(), os.path.abspath(uri[3] if uri else path)
     filesystem, root = _remote_root(uri[1], uri[2] or "")
     return filesystem, root.rstrip("/") + (uri[3] or "")
 
@@ -50,8 +50,10 @@ def join(folder: str, *names: str) -> str:
 
 def mounted_path(path: str) -> str | None:
     """The operating system's name for the path, or None if it lies in a remote store."""
-    filesystem, resolved = _resolve(path)
-    return resolved if isinstance(filesystem, fs.LocalFileSystem) else None
+    uri = _URI.fullmatch(path)
+    if uri is None or uri[1] == "file":
+        return os.path.abspath(uri[3] if uri else path)
+    return None
 
 
 def file_size(path: str) -> int | None:
