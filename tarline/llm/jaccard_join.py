@@ -15,6 +15,7 @@ component are then compared with all blocks, so no connection is missed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -23,12 +24,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarline.batches import runs_by
 from tarline.graph.components import least_reachable
-from tarline.llm.arrays import as_binary, as_lists, sum_runs
+from tarline.llm.arrays import as_binary, as_lists, lengths_of, slices, sum_runs
 from tarline.llm.columns import unused_name, with_computed
 from tarline.llm.linking import with_component
 from tarline.llm.prefix_filter import PrefixFilter, fingerprints, grouped_join
 from tarline.llm.shingles import HASH_BITS, ShingleOrder, shingle_order
+from tarline.llm.words import Bags
 from tarline.operators.scale import MAX_BROADCAST_KEYS, narrow_to, pin, splittable
 from tarline.runtime import materialize
 
@@ -86,22 +89,33 @@ def _canopies(signatures: DataFrame) -> DataFrame:
     return weighed.where("total >= need AND 2 * so_far >= need").select("group", "canopy")
 
 
-def _join_tile(order: ShingleOrder, rule: PrefixFilter, tile: pa.Table) -> pa.Table:
-    tile = tile.sort_by("id")
-    ids = tile["id"].to_numpy()
-    pairs = grouped_join(order.sets(tile["text"].combine_chunks()), rule)
-    roots = ids[least_reachable(len(ids), *pairs)]
-    return pa.table({"id": ids[ids != roots], "other": roots[ids != roots]})
+def _join_tiles(
+    order: ShingleOrder, rule: PrefixFilter, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each member's root within its tile, for rows that arrive tile after tile and by id."""
+
+    def with_sets() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in slices(batch["text"]):
+                sets = order.sets(batch["text"][run])
+                yield batch[run].append_column("set", as_lists(sets.items, sets.lengths))
+
+    for _, parts in runs_by(with_sets(), "tile"):
+        tile = pa.concat_batches(list(parts))
+        ids, sets = tile["id"].to_numpy(), tile["set"]
+        pairs = grouped_join(Bags(sets.flatten().to_numpy(), lengths_of(sets)), rule)
+        roots = ids[least_reachable(len(ids), *pairs)]
+        if (moved := ids != roots).any():
+            yield pa.record_batch({"id": ids[moved], "other": roots[moved]})
 
 
 def _links(tiles: DataFrame, texts: DataFrame, order: ShingleOrder, rule: PrefixFilter) -> DataFrame:
     """Fetch the texts of every ``tile`` of a canopy, and join each tile with itself."""
     wanted = narrow_to(texts, tiles.select("id")).dropDuplicates(["id", "version"])
-    filled = tiles.join(wanted, ["id", "version"]).select("canopy", "tile", "id", "text")
-    joined = filled.groupBy("canopy", "tile").applyInArrow(
-        lambda tile: _join_tile(order, rule, tile), "id long, other long"
-    )
-    return materialize(joined)
+    filled = tiles.join(wanted, ["id", "version"])
+    keyed = filled.select(F.xxhash64("canopy", "tile").alias("tile"), "id", "text")
+    arranged = keyed.repartition("tile").sortWithinPartitions("tile", "id")
+    return materialize(arranged.mapInArrow(partial(_join_tiles, order, rule), "id long, other long"))
 
 
 def _blocks(counted: Column, block_rows: int) -> Column:
