@@ -34,7 +34,7 @@ def boilerplate_lines(
     max_ratio: float = MAX_RATIO,
     min_pages: int = MIN_PAGES,
 ) -> DataFrame:
-    """Each ``site`` and hashed ``line`` that is boilerplate, with its ``pages`` and their ``ratio``."""
+    """Each ``site`` and hashed ``line`` that is boilerplate, with ``pages`` and their ``ratio``."""
     keys = F.array_remove(F.transform(_lines(text), _line_key), _line_key(F.lit("")))
     # Every page also gives one null line, whose count is the site's number of pages.
     marks = F.array_union(F.nvl(keys, F.array()), F.array(F.lit(None)))

@@ -65,10 +65,10 @@ def prefix_examples(
     """One example for every assistant turn of ``turns`` (conv_id, turn, role, text).
 
     An example has its ``conv_id`` and the formatted ``text`` of the first ``n_turns`` turns. Only
-    the text of the final reply is trainable: the code points from ``loss_start`` up to ``loss_end``,
-    counted from 0. ``is_whole`` marks an example that holds its whole conversation. With
-    ``keep_unanswered``, a conversation that ends with another role gets such an example too, with
-    nothing trainable, so that no turn is lost.
+    the text of the final reply is trainable: the code points from ``loss_start`` up to
+    ``loss_end``, counted from 0. ``is_whole`` marks an example that holds its whole conversation.
+    With ``keep_unanswered``, a conversation that ends with another role gets such an example too,
+    with nothing trainable, so that no turn is lost.
 
     Turns are ordered by number, null last, and ties by role and text. Repeated rows all count, a
     null role or text is empty, and rows without a ``conv_id`` are one conversation. Nothing is cut,
@@ -94,9 +94,9 @@ def prefix_examples(
         return F.when(is_reply | (is_whole & F.lit(keep_unanswered)), fields)
 
     targets = F.transform(running_totals(F.transform("turns", lambda one: F.length(one))), target)
-    examples = rendered.withColumn("transcript", F.array_join("turns", "")).select(
-        "conv_id", "transcript", F.inline(F.array_compact(F.slice(targets, "first", turns_per_task)))
-    )
+    own_targets = F.array_compact(F.slice(targets, "first", turns_per_task))
+    joined = rendered.withColumn("transcript", F.array_join("turns", ""))
+    examples = joined.select("conv_id", "transcript", F.inline(own_targets))
     text = F.left("transcript", (F.col("loss_end") + len(TURN_END)).cast("int")).alias("text")
     return examples.select("conv_id", "n_turns", text, "loss_start", "loss_end", "is_whole")
 

@@ -41,7 +41,11 @@ BLOCK_ROWS = 512
 # In a block, a long document takes up one row for so many shingles.
 SHINGLES_PER_ROW = 1000
 
-_SIGNATURE = "size long, content binary, group binary, prefix array<long>, need long, typical double"
+# A set's size and fingerprint, its group's fingerprint, its prefix, how many shingles of that a
+# partner needs to share, and how common those shingles are.
+_SIGNATURE = (
+    "size long, content binary, group binary, prefix array<long>, need long, typical double"
+)
 
 
 def _signatures(order: ShingleOrder, rule: PrefixFilter, texts: pa.Array) -> pa.StructArray:
@@ -109,13 +113,16 @@ def _join_tiles(
             yield pa.record_batch({"id": ids[moved], "other": roots[moved]})
 
 
-def _links(tiles: DataFrame, texts: DataFrame, order: ShingleOrder, rule: PrefixFilter) -> DataFrame:
+def _links(
+    tiles: DataFrame, texts: DataFrame, order: ShingleOrder, rule: PrefixFilter
+) -> DataFrame:
     """Fetch the texts of every ``tile`` of a canopy, and join each tile with itself."""
     wanted = narrow_to(texts, tiles.select("id")).dropDuplicates(["id", "version"])
     filled = tiles.join(wanted, ["id", "version"])
     keyed = filled.select(F.xxhash64("canopy", "tile").alias("tile"), "id", "text")
     arranged = keyed.repartition("tile").sortWithinPartitions("tile", "id")
-    return materialize(arranged.mapInArrow(partial(_join_tiles, order, rule), "id long, other long"))
+    links = arranged.mapInArrow(partial(_join_tiles, order, rule), "id long, other long")
+    return materialize(links)
 
 
 def _blocks(counted: Column, block_rows: int) -> Column:
@@ -145,7 +152,7 @@ def _anchored_tiles(members: DataFrame, block_rows: int) -> DataFrame:
 
 
 def _remaining_tiles(cut: DataFrame, links: DataFrame, block_rows: int) -> DataFrame:
-    """Pair blocks of the members not yet connected to their anchor with all blocks of the canopy."""
+    """Pair blocks of the members not yet connected to the anchor with all blocks of a canopy."""
     labelled = materialize(with_component(cut.drop("tile").distinct(), links))
     is_anchor = F.struct("id", "version") == F.col("anchor")
     crowds = labelled.where(is_anchor).select("canopy", F.col("component_id").alias("crowd"))

@@ -43,7 +43,7 @@ def nearest_subset(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.nda
 
 
 def _in_proportion(sizes: np.ndarray, counts: np.ndarray, amount: int) -> np.ndarray:
-    """The same share of every length, at most ``amount`` in all; what rounding leaves is passed on."""
+    """The same share of every length, at most ``amount`` in all; remainders are passed on."""
     picks, total, passed, spent = [], int(sizes @ counts), 0, 0
     for size, count in zip(sizes.tolist(), counts.tolist()):
         passed += size * count

@@ -109,8 +109,8 @@ class LanguageModel:
         sizes = np.diff(np.flatnonzero(opens), append=len(labels))
         runs = pa.StructArray.from_arrays([names.take(labels[opens]), sizes], ["lang", "words"])
         segments = as_lists(runs, sum_runs(opens.astype(np.int64), words.lengths))
-        score = np.minimum(shares.max(axis=1), 1.0)
-        return pa.StructArray.from_arrays([main, score, segments], ["lang_pred", "score", "segments"])
+        fields = [main, np.minimum(shares.max(axis=1), 1.0), segments]
+        return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "segments"])
 
 
 def _lexicon(words: Words, in_language: np.ndarray) -> pa.Array:
@@ -166,7 +166,8 @@ def fit(
         per_word = occurrences.credit(errors, len(spliced.vocabulary))
         # Adding the weights themselves is the gradient of a standard normal prior.
         gradients = [
-            bags.credit(per_word, len(table)) + table for bags, table in zip(features, model.weights)
+            bags.credit(per_word, len(table)) + table
+            for bags, table in zip(features, model.weights)
         ]
         optimizer.step([*gradients, moves - true_moves])
     return model

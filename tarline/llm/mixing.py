@@ -28,9 +28,9 @@ BUCKETS = 1024
 def cyclic_weights(
     documents: DataFrame, pattern: Sequence[float], source: str = "source"
 ) -> DataFrame:
-    """Each ``source`` with a ``weight``: the pattern, repeated over the sorted sources, null last."""
+    """Each ``source`` with a ``weight``: the pattern, repeated in sorted order, null last."""
     sources = documents.select(F.col(source).alias("source")).distinct()
-    numbered = number_rows(sources.withColumn("all", F.lit(0)), ["all"], [F.asc_nulls_last("source")])
+    numbered = number_rows(sources, [], [F.asc_nulls_last("source")])
     turn = ((F.col("place") - 1) % len(pattern)).cast("int")
     return numbered.select("source", F.lit([float(one) for one in pattern])[turn].alias("weight"))
 
@@ -67,7 +67,8 @@ def _quotas(buckets: DataFrame, weights: DataFrame, share: float, max_passes: in
     """For each bucket, its source's figures and the ``quota`` of its documents taken once more."""
     usable = (F.col("weight") > 0) & (F.col("weight") < float("inf"))
     weighted = weights.where(usable).groupBy(F.struct("source").alias("source"))
-    sizes = buckets.groupBy("source").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
+    tokens = F.sum(F.col("size") * F.col("count"))
+    sizes = buckets.groupBy("source").agg(tokens.alias("source_size"))
     given = weighted.agg(F.max("weight").cast("double").alias("weight"))
     sources = materialize(sizes.join(given, "source", "left").fillna({"weight": 0.0}))
     targets = sources.withColumn("target", _targets(sources, share, max_passes)).drop("weight")
@@ -94,7 +95,7 @@ def mix_sources(
     max_passes: int = MAX_PASSES,
     seed: int = 0,
 ) -> DataFrame:
-    """Add each row's ``source_size``, its source's ``target``, and the ``copies`` that the mix takes.
+    """Add each row's ``source_size``, its source's ``target``, and the ``copies`` to take.
 
     The sources divide ``share`` of all sizes by their ``weights`` (source, weight). No target
     exceeds ``max_passes`` times its source's size; the excess goes to the others by weight. Each
@@ -102,8 +103,8 @@ def mix_sources(
 
     Null is a source like any other. A source without a positive weight gets nothing, and one with
     several gets the largest. A null or negative size counts as 0, and such rows are never taken.
-    Among rows of one source and size, a hash of ``seed`` and ``key`` decides. Repeated rows and rows
-    with a null key each count and are interchangeable: only the number of their copies is fixed.
+    Among rows of one source and size, a hash of ``seed`` and ``key`` decides. Repeated rows and
+    rows with a null key each count and are interchangeable: only their total of copies is fixed.
     """
     ship_package(documents.sparkSession)
     cell, plan = unused_name(documents, "cell"), unused_name(documents, "plan")

@@ -36,7 +36,7 @@ def host_of(url: Column | str) -> Column:
 
 
 def visible_text(html: Column | str) -> Column:
-    """A page's text with a line for each block element, and without scripts, styles and comments."""
+    """A page's text with a line per block element, and without scripts, styles and comments."""
     blocks = F.regexp_replace(html, rf"<(?is:{_HIDDEN}|/?+(?!{_LINE_TAG})[a-z!?][^<>]*+>)", "")
     text = F.btrim(F.regexp_replace(blocks, r"(?:</?[A-Za-z][^<>]*+>\s*+)++", "\n"), F.lit(" \n"))
     for reference, character in _REFERENCES.items():

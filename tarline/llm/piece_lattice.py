@@ -42,8 +42,10 @@ class Vocabulary:
     def _trie(self) -> pd.Index:
         return pd.Index(self.branches)
 
-    def matches(self, data: np.ndarray, room: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray]]:
-        """For each width, widest first: where a piece starts that fits the ``room`` there, and which.
+    def matches(
+        self, data: np.ndarray, room: np.ndarray
+    ) -> list[tuple[int, np.ndarray, np.ndarray]]:
+        """Each width, widest first, with the starts and ids of the pieces that fit the ``room``.
 
         The bytes of a character that is not a piece of its own match the byte pieces.
         """
@@ -109,7 +111,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
         byte_ids=np.array(byte_ids, np.int32),
         unknown_id=model.unk_id(),
         branches=np.array(list(nodes)),
-        piece_at_node=np.array([piece_at.get(node, -1) for node in range(len(nodes) + 1)], np.int32),
+        piece_at_node=np.int32([piece_at.get(node, -1) for node in range(len(nodes) + 1)]),
         joinable=joinable,
     )
 

@@ -42,7 +42,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five highest inner products of every fiftieth vector with all others, in steps of 1/256."""
+    """The five highest inner products of every fiftieth vector, quantized in steps of 1/256."""
     embeddings = read_table(spark, data_dir, "embeddings")
     vectors = embeddings.withColumn("embedding", quantized("embedding", 256))
     return top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, 5)
@@ -69,8 +69,8 @@ QUALIFY rank <= 5
 def cleaned_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every page without the boilerplate lines of its host."""
     pages = spread(read_table(spark, data_dir, "pages"))
-    texts = pages.select("page_id", host_of("url").alias("host"), visible_text("html").alias("text"))
-    return drop_boilerplate(materialize(texts))
+    host, text = host_of("url").alias("host"), visible_text("html").alias("text")
+    return drop_boilerplate(materialize(pages.select("page_id", host, text)))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's language and runs of words by language; a quarter is held out of training."""
+    """Every document's language and runs of words by language; a quarter is held out."""
     documents = read_table(spark, data_dir, "documents")
     model = train_languages(documents.where(~_held_out(2, 4)))
     labelled = identify_languages(spread(documents), model)
@@ -119,7 +119,7 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix as large as the corpus takes of each document, sources weighing 1, 2, 3."""
+    """The words taken of each document if sources weigh 1, 2, 3 and the corpus keeps its size."""
     documents = spread(read_table(spark, data_dir, "documents"))
     sized = materialize(documents.select("doc_id", "source", word_count("text").alias("size")))
     mixed = mix_sources(sized, cyclic_weights(sized, SOURCE_WEIGHTS))

@@ -22,7 +22,7 @@ from tarline.operators.scale import MAX_BROADCAST_KEYS, pin
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: a ``group`` of a pattern's match that has ``min_length`` characters or more.
+    """A kind of secret: a ``group`` of a pattern's match, of ``min_length`` characters or more.
 
     The group must end where the match ends, and the pattern must not match an empty text.
     """
@@ -48,9 +48,9 @@ BASE_RULES = (
 # The published shapes of PEM private keys, bearer credentials, JSON web tokens and GitHub tokens.
 FORMAT_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
-    Rule("bearer", r"\bBearer ([A-Za-z0-9._~+/-]{20,}=*)", group=1),
+    Rule("bearer", r"(?<!\w)Bearer ([A-Za-z0-9._~+/-]{20,}=*)", group=1),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]*"),
-    Rule("github_token", r"\bgh[opsu]_[A-Za-z0-9]{36,}"),
+    Rule("github_token", r"(?<!\w)gh[opsu]_[A-Za-z0-9]{36,}"),
 )
 
 RULES = BASE_RULES + FORMAT_RULES
@@ -103,8 +103,8 @@ def _verified(text: Column, rule: Rule, number: int) -> Column:
     pattern = F.lit(rule.pattern)
 
     def span(secret: Column, end: Column) -> Column:
-        start = (end - F.length(secret)).alias("start")
-        fields = start, F.lit(number).alias("rule"), end.alias("end"), F.lit(rule.kind).alias("kind")
+        start, rank = (end - F.length(secret)).alias("start"), F.lit(number).alias("rule")
+        fields = start, rank, end.alias("end"), F.lit(rule.kind).alias("kind")
         return F.when(F.length(secret) >= rule.min_length, F.struct(*fields))
 
     def located(matches: Column) -> Column:

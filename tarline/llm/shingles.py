@@ -58,7 +58,7 @@ def _slots(hashes: np.ndarray, counters: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ShingleOrder:
-    """How far each shingle counter stands out, and how common the words of each word counter are."""
+    """How far each shingle counter stands out, and how common each word counter's words are."""
 
     width: int
     levels: np.ndarray

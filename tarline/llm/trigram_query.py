@@ -96,7 +96,7 @@ def _element(kind: object, value: object) -> Spellings | Query:
 
 
 def _sequence(elements: Iterable[tuple]) -> Spellings | Query:
-    """Spell out stretches of elements while their spellings stay few; a match needs each stretch."""
+    """Spell out stretches of elements while their spellings stay few; a match needs each."""
     finished, stretch = [], _NOTHING
     for element in elements:
         known = _element(*element)

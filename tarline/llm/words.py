@@ -92,7 +92,8 @@ def subword_bags(vocabulary: pa.Array, orders: Sequence[int], bits: int) -> Bags
     present = np.zeros(hashes.shape, bool)
     rolling = np.zeros(len(characters), np.uint32)
     for order in range(1, max(orders) + 1):
-        rolling = (rolling ^ (rolling >> 15) ^ np.roll(characters, 1 - order)) * np.uint32(0x9E3779B1)
+        rolling ^= (rolling >> 15) ^ np.roll(characters, 1 - order)
+        rolling *= np.uint32(0x9E3779B1)
         if order in orders:
             hashes[:, orders.index(order)] = rolling
             present[:, orders.index(order)] = room >= order
