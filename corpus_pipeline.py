@@ -49,7 +49,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row up to three times or not at all, so that the sources weigh 1, 2, 3, 1, … in words.
+    """Take each row from 0 to 3 times, so that the sources weigh 1, 2, 3, 1, … in words.
 
     The corpus keeps its size. Null is the last source, and rows without words go.
     """
