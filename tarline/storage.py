@@ -6,6 +6,7 @@ Paths are written as Spark takes them: ``s3a://bucket/x``, ``hdfs://host/x``, ``
 
 from __future__ import annotations
 
+import errno
 import io
 import json
 import os
@@ -23,6 +24,7 @@ READ_BUFFER_BYTES = 2**20
 
 _URI = re.compile(r"([a-z][a-z0-9]*):(?://([^/]*))?(/.*)?", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_NO_LINKS = (errno.EPERM, errno.ENOSYS, errno.EOPNOTSUPP)
 
 
 @cache
@@ -80,6 +82,19 @@ def open_file(path: str) -> BinaryIO:
     return io.BufferedReader(filesystem.open_input_file(resolved), READ_BUFFER_BYTES)
 
 
+def open_output(path: str) -> BinaryIO:
+    """Open a new file for writing; see ``create_file`` for one that others may read."""
+    filesystem, resolved = _resolve(path)
+    return filesystem.open_output_stream(resolved, compression=None)
+
+
+def move(draft: str, path: str) -> None:
+    """Give a finished file its final path in the same store."""
+    make_folder(posixpath.dirname(path) or ".")
+    filesystem, final = _resolve(path)
+    filesystem.move(_resolve(draft)[1], final)
+
+
 @contextmanager
 def draft_beside(path: str) -> Iterator[str]:
     """A new hidden file name in the folder of ``path``; a draft still there on exit is removed."""
@@ -101,12 +116,24 @@ def create_file(path: str) -> Iterator[BinaryIO]:
     Every attempt writes its own draft, so a lost, retried or speculative task can neither leave
     half a file under the final name nor disturb another attempt.
     """
-    filesystem, final = _resolve(path)
     with draft_beside(path) as draft:
-        _, unfinished = _resolve(draft)
-        with filesystem.open_output_stream(unfinished, compression=None) as stream:
+        with open_output(draft) as stream:
             yield stream
-        filesystem.move(unfinished, final)
+        move(draft, path)
+
+
+def link(path: str, target: str) -> None:
+    """Point a symbolic link at a relative ``target``, in one step, if the store has links."""
+    if not mounted_path(path):
+        return
+    with draft_beside(path) as draft:
+        try:
+            os.symlink(target, mounted_path(draft))
+        except OSError as error:
+            if error.errno not in _NO_LINKS:
+                raise
+        else:
+            os.replace(mounted_path(draft), mounted_path(path))
 
 
 @contextmanager

@@ -1,14 +1,18 @@
 """Outputs that are replaced in one step, without deleting anything.
 
-Each write goes into a new subfolder, and a small pointer file then names the subfolders that
-count. A job that stops halfway leaves the earlier output readable, and a rerun shows nothing of
-the run before it. An output takes one writer at a time.
+Each write goes into a new subfolder of ``_editions``, and a small pointer file then names the
+subfolders that count. A job that stops halfway leaves the earlier output readable, and a rerun
+shows nothing of the run before it. An output takes one writer at a time.
+
+Readers that know nothing of the pointer pass over ``_editions``, so they never mix two runs. Where
+the store has links, they find an output that was written in one piece under ``current``.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +24,8 @@ from tarline.functions.names import quoted
 from tarline.operators.scale import splittable
 
 POINTER = "_current.json"
+EDITIONS = "_editions"
+LINK = "current"
 MAX_UPSERTS = 16
 
 # Subfolders are named like partitions, so that one scan reads them all and tells them apart.
@@ -49,12 +55,15 @@ class VersionedFolder:
 
     def folder(self, version: str) -> str:
         """The path of a version."""
-        return storage.join(self.path, version)
+        return storage.join(self.path, EDITIONS, version)
 
     def commit(self, versions: Sequence[str], **details: Any) -> None:
         """Make these versions the folder's content."""
         state = {**details, "commits": self.state()["commits"] + 1, "versions": list(versions)}
         storage.write_json(storage.join(self.path, POINTER), state)
+        # No one of several versions is the content, so the link then leads to the pointer.
+        whole = f"{EDITIONS}/{versions[0]}" if len(versions) == 1 else POINTER
+        storage.link(storage.join(self.path, LINK), whole)
 
     def current(self) -> str:
         """The path of the newest version, or the folder itself if it is a plain one."""
@@ -63,10 +72,18 @@ class VersionedFolder:
 
     def unused_versions(self) -> list[str]:
         """Paths of replaced and unfinished versions, for a retention policy to expire."""
-        names = {entry.base_name for entry in storage.list_folder(self.path, missing_ok=True)}
-        unused = names - set(self.state()["versions"])
+        entries = storage.list_folder(storage.join(self.path, EDITIONS), missing_ok=True)
+        unused = {entry.base_name for entry in entries} - set(self.state()["versions"])
         return sorted(self.folder(name) for name in unused if name.startswith(f"{_EDITION}="))
 
+    @contextmanager
+    def replacing(self) -> Iterator[str]:
+        """The path of a new version, which becomes the whole content unless the block fails."""
+        version = self.new_version()
+        storage.make_folder(self.folder(version))
+        yield self.folder(version)
+        self.commit([version])
+
 
 class Table(VersionedFolder):
     """A Parquet table in a versioned folder, optionally split by some columns.
@@ -132,7 +149,8 @@ class Table(VersionedFolder):
         stored = StructType([*schema, StructField(_EDITION, StringType())])
 
         def scan(names: Sequence[str]) -> DataFrame:
-            reader = self.spark.read.schema(stored).option("basePath", self.path)
+            base = storage.join(self.path, EDITIONS)
+            reader = self.spark.read.schema(stored).option("basePath", base)
             return reader.parquet(*map(self.folder, names))
 
         rows = scan(versions)

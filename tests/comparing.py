@@ -10,8 +10,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tarline.sources.inputs import TABLES
-
 
 def rows_of(result: DataFrame | pa.Table | Iterable) -> list[tuple]:
     """A result as a list of plain tuples."""
@@ -51,11 +49,9 @@ def assert_rows(
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL, with each table of the folder as a view."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            database.read_parquet(
-                str(path / "*.parquet" if path.is_dir() else path)
-            ).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 

@@ -48,3 +48,12 @@ def test_upserts_replace_all_rows_of_a_key_and_are_folded_in(spark, tmp_path, mo
     table.upsert(pairs(spark, ("c", 4)), ["key"], {"batch": 3})
     assert_rows(table.read(), [*merged, ("c", 4)])
     assert (len(table.state()["versions"]), table.notes(), first.count()) == (1, {"batch": 3}, 4)
+
+
+def test_a_plain_reader_sees_only_the_last_run(spark, tmp_path):
+    table = Table(spark, tmp_path, partition_by=["key"])
+    table.replace(pairs(spark, ("a", 1), ("b", 2)))
+    table.replace(pairs(spark, ("a", 3)))
+    table.stage(pairs(spark, ("unfinished", 4)))
+    for path in (tmp_path, tmp_path / "current"):
+        assert_rows(spark.read.parquet(str(path)), [(3, "a")])
