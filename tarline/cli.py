@@ -61,7 +61,7 @@ def enrich(spark: SparkSession, settings: Settings) -> None:
 def backfill(spark: SparkSession, settings: Settings) -> None:
     """Publish the configured countries without an export into backfilled/."""
     inputs = settings.open_inputs(spark)
-    layout = FileLayout(rows_per_file=settings.rows_per_file, naming=settings.naming)
+    layout = FileLayout(naming=settings.naming)
     for entry in settings.backfills:
         publish_backfill(
             inputs.predictions(),

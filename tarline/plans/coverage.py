@@ -11,8 +11,8 @@ from tarline.functions.names import DEFAULT_NAMING, Naming
 from tarline.operators.coverage import AUDIT_LISTS, MERGE_LISTS, audit_coverage, merge_coverage
 from tarline.operators.scale import pin
 from tarline.operators.stats import METRICS, sum_files
-from tarline.reporting import LOGGER, warn_about
-from tarline.runtime import materialize
+from tarline.reporting import LOGGER
+from tarline.runtime import run_together
 from tarline.sinks.reports import write_csv, write_lists
 from tarline.sources.published import measure_files
 from tarline.sources.reports import read_country_totals
@@ -41,17 +41,25 @@ def report_merge_coverage(
 def report_country_stats(
     files: DataFrame, stats_path: str, naming: Naming = DEFAULT_NAMING
 ) -> DataFrame:
-    """Write the kilometres per country of published files as CSV; without any, write nothing."""
-    measured = materialize(measure_files(files, naming))
-    warn_about(
-        measured.where(F.col("status") == "unreadable").select("file_name"),
-        "Unreadable published files",
-    )
+    """Write the kilometres per country of published files as CSV; without any, write nothing.
+
+    The status and figures of every single file go to the table ``<stats_path>.files``.
+    """
+    spark, measured = files.sparkSession, pin(measure_files(files, naming))
     stats = sum_files(measured).select("country", *METRICS)
     if measured.isEmpty():
         LOGGER.warning("No file is named like a published one, so no statistics are written.")
-    else:
-        write_csv(stats, stats_path)
+        return stats
+    unreadable = measured.where(F.col("status") == "unreadable")
+    table = Table(spark, f"{stats_path}.files")
+    count, *_ = run_together(
+        spark,
+        unreadable.count,
+        lambda: write_csv(stats, stats_path),
+        lambda: table.replace(measured),
+    )
+    if count:
+        LOGGER.warning("%d published files are unreadable; %s lists them.", count, table.path)
     return stats
 
 

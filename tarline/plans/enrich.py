@@ -87,7 +87,7 @@ def enrich_export_files(
     country = naming.export_country(F.col("file_name"))
     exported = as_roads(scan.features(export_country=country)).drop("position")
     enriched = with_published_geometry(enrich_roads(exported, predictions, surface_classes))
-    statuses = flag_predicted(scan.files().withColumn("export_country", country), predictions)
+    statuses = flag_predicted(scan.headers().withColumn("export_country", country), predictions)
     files, roads = run_together(spark, lambda: pin(statuses), lambda: materialize(enriched))
 
     readable = files.where(F.col("error").isNull())

@@ -17,7 +17,7 @@ from tarline.runtime import run_together
 from tarline.sinks.reports import write_manifest
 from tarline.sources.archives import SKIPPED_ENDINGS, unpack_apart, unpack_together
 from tarline.sources.scan import Scan
-from tarline.versions import Table
+from tarline.versions import Table, VersionedFolder
 
 
 def screen_catalog(
@@ -41,18 +41,19 @@ def ingest_catalog(
 ) -> DataFrame:
     """Record each country's newest export in the manifest and unpack it into the download folder.
 
+    Each run fills a new version of that folder, so no export of an earlier run stays in charge.
     ``limit`` unpacks only the first countries of the catalog, for a trial. Returns each unpacked
     country's resource with its ``status`` (ok, missing or bad_archive), ``files`` and ``bytes``.
     """
     newest = pin(newest_resources(catalog, naming))
     wanted = newest if limit is None else first_countries(newest, limit)
-    members, _ = run_together(
-        catalog.sparkSession,
-        lambda: unpack_together(
-            archives.join(wanted, "download_url", "left_semi"), download_folder, skipped
-        ),
-        lambda: write_manifest(newest, manifest_path),
-    )
+    fetched = archives.join(wanted, "download_url", "left_semi")
+    with VersionedFolder(download_folder).replacing() as version:
+        members, _ = run_together(
+            catalog.sparkSession,
+            lambda: unpack_together(fetched, version, skipped),
+            lambda: write_manifest(newest, manifest_path),
+        )
     unpacked = members.groupBy("download_url").agg(
         F.min("status").alias("found"),
         F.count("member").alias("files"),

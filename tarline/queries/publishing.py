@@ -141,7 +141,7 @@ def write_zipped(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_archives(export_roads(spark, data_dir), FileLayout(zipped=True))
 
 
-WRITE_ZIPPED_SQL = _archives_sql(str(FileLayout().rows_per_file))
+WRITE_ZIPPED_SQL = _archives_sql("count(*) OVER ()")
 
 
 def write_split_zipped(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Warnings about inputs that a job skipped."""
+"""Reports on inputs that a job skipped."""
 
 from __future__ import annotations
 
@@ -6,13 +6,19 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from tarline.runtime import new_folder
+
 LOGGER = logging.getLogger("tarline")
 SHOWN_ROWS = 5
 
 
 def warn_about(rows: DataFrame, subject: str) -> None:
-    """Log a few of these rows, if there are any. The job's status output lists all of them."""
+    """Log these rows. If they are many, store them all and log their count and path."""
     shown = [" ".join(map(str, row)) for row in rows.orderBy(rows.columns).take(SHOWN_ROWS + 1)]
+    if len(shown) > SHOWN_ROWS:
+        spark = rows.sparkSession
+        rows.hint("rebalance").write.parquet(path := new_folder(spark, "report"))
+        count = spark.read.schema(rows.schema).parquet(path).count()
+        shown[-1] = f"all {count} are listed in {path}"
     if shown:
-        more = "; and more" if len(shown) > SHOWN_ROWS else ""
-        LOGGER.warning("%s: %s%s", subject, "; ".join(shown[:SHOWN_ROWS]), more)
+        LOGGER.warning("%s: %s", subject, "; ".join(shown))

@@ -11,7 +11,6 @@ from pyspark.sql import SparkSession
 from tarline import storage
 from tarline.functions.names import DEFAULT_NAMING, Naming
 from tarline.runtime import qualified
-from tarline.sinks.road_files import ROWS_PER_FILE
 from tarline.sources.archives import SKIPPED_ENDINGS
 from tarline.sources.inputs import RAW_INPUTS, TABLES, Inputs
 
@@ -36,6 +35,7 @@ DEFAULT_BACKFILLS = (SMALL_COUNTRIES, UNITED_STATES)
 class Settings:
     """What the jobs need to know.
 
+    ``rows_per_file``, if given, publishes larger enriched countries in numbered pieces.
     ``report_names`` gives other file names to single lists, to ``stats`` or to ``manifest``.
     ``stats_columns`` names the country and the total in a statistics file from elsewhere.
     ``trial_countries`` limits ingestion to the catalog's first countries.
@@ -45,7 +45,7 @@ class Settings:
     output: str
     naming: Naming = DEFAULT_NAMING
     backfills: tuple[Backfill, ...] = DEFAULT_BACKFILLS
-    rows_per_file: int = ROWS_PER_FILE
+    rows_per_file: int | None = None
     report_names: Mapping[str, str] = field(default_factory=dict)
     stats_columns: Sequence[str] = ("country", "total_road_length")
     skipped_endings: Sequence[str] = SKIPPED_ENDINGS

@@ -2,19 +2,36 @@
 
 from __future__ import annotations
 
-import shutil
 import sqlite3
 import struct
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
-from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tarline.sources.geopackage import sql_name
+from tarline.functions.geometry import WGS84
+from tarline.sources.geopackage import IMPLIED, sql_name
+from tarline.sources.road_file import BOOLEAN, INTEGER, REAL, TEXT
 
 UNDEFINED_SRS = -1
+CUSTOM_SRS = 100_000
+
+_ARROW_TYPES = {INTEGER: pa.int64(), REAL: pa.float64(), BOOLEAN: pa.bool_(), TEXT: pa.string()}
+
+# Definitions of WGS 84 and ETRS89, for sources that give only the EPSG code.
+_DEFINITIONS = {
+    4326: (
+        'GEOGCS["WGS 84",DATUM["WGS_1984",SPHEROID["WGS 84",6378137,298.257223563]],'
+        'PRIMEM["Greenwich",0],UNIT["degree",0.0174532925199433],AUTHORITY["EPSG","4326"]]'
+    ),
+    4258: (
+        'GEOGCS["ETRS89",DATUM["European_Terrestrial_Reference_System_1989",'
+        'SPHEROID["GRS 1980",6378137,298.257222101]],'
+        'PRIMEM["Greenwich",0],UNIT["degree",0.0174532925199433],AUTHORITY["EPSG","4258"]]'
+    ),
+}
 
 # The tables, coordinate systems and file marks that the standard requires of every GeoPackage.
 _REQUIRED_TABLES = """
@@ -39,21 +56,18 @@ _REQUIRED_TABLES = """
         z TINYINT NOT NULL, m TINYINT NOT NULL, PRIMARY KEY (table_name, column_name));
     INSERT INTO gpkg_spatial_ref_sys VALUES
         ('Undefined Cartesian SRS', -1, 'NONE', -1, 'undefined', NULL),
-        ('Undefined geographic SRS', 0, 'NONE', 0, 'undefined', NULL),
-        ('WGS 84', 4326, 'EPSG', 4326,
-         'GEOGCS["WGS 84",DATUM["WGS_1984",SPHEROID["WGS 84",6378137,298.257223563]],'
-         || 'PRIMEM["Greenwich",0],UNIT["degree",0.0174532925199433],AUTHORITY["EPSG","4326"]]',
-         NULL);
+        ('Undefined geographic SRS', 0, 'NONE', 0, 'undefined', NULL);
     COMMIT;
 """
 
 
 def _distinct_names(names: Sequence[str]) -> list[str]:
     """SQLite ignores case in column names, so ``Name`` beside ``name`` needs a suffix."""
-    taken: dict[str, str] = {}
+    given, taken = {name.lower() for name in names}, {}
     for name in names:
-        while name.lower() in taken:
-            name += "_1"
+        if name.lower() in taken:
+            while name.lower() in given or name.lower() in taken:
+                name += "_1"
         taken[name.lower()] = name
     return list(taken.values())
 
@@ -111,27 +125,43 @@ def _values(column: pa.Array) -> Sequence:
     )
 
 
-def _srs_id(crs: str | None) -> int:
-    return int(crs.partition(":")[2]) if crs else UNDEFINED_SRS
+def srs_id(crs: str | None, is_defined: bool) -> int:
+    """The number of a coordinate system within its file: the EPSG code, if it has one."""
+    return int(crs.partition(":")[2]) if crs else CUSTOM_SRS if is_defined else UNDEFINED_SRS
 
 
-def pack(roads: pa.RecordBatch, crs: str | None, extra_columns: Sequence[str]) -> bytes:
+def _add_system(database: sqlite3.Connection, crs: str | None, definition: str | None) -> int:
+    number = srs_id(crs, definition is not None)
+    if crs or definition:
+        text = definition or _DEFINITIONS.get(number, "undefined")
+        named = (crs, number, "EPSG") if crs else ("Custom SRS", number, "NONE")
+        database.execute(
+            "INSERT OR REPLACE INTO gpkg_spatial_ref_sys VALUES (?, ?, ?, ?, ?, ?)",
+            [*named, number, text, None if definition else IMPLIED],
+        )
+    return number
+
+
+def pack(roads: pa.RecordBatch, srs: int, extra_columns: Mapping[str, str]) -> bytes:
     """A small database that holds these roads as finished rows, and their extent.
 
-    ``roads`` has ``attributes``, ``extra_values``, ``geometry_type`` and ``lines``.
+    ``roads`` has ``geometry_type``, ``lines``, any fixed ``attributes``, and ``extra_values``: the
+    texts of the ``extra_columns``, which are given with their types.
     """
-    attributes = roads["attributes"]
-    types = [*(_sql_type(field.type) for field in attributes.type), *["TEXT"] * len(extra_columns)]
-    *names, row_id, geometry = _distinct_names(
-        [*attributes.type.names, *extra_columns, "fid", "geom"]
-    )
+    fields, columns = [], []
+    if "attributes" in roads.schema.names:
+        fields, columns = roads["attributes"].type.names, roads["attributes"].flatten()
+    columns += [
+        pc.list_element(roads["extra_values"], place).cast(_ARROW_TYPES[kind])
+        for place, kind in enumerate(extra_columns.values())
+    ]
+    *names, row_id, geometry = _distinct_names([*fields, *extra_columns, "fid", "geom"])
     declared = [
         f"{sql_name(row_id)} INTEGER PRIMARY KEY NOT NULL",
         f"{sql_name(geometry)} GEOMETRY",
-        *(f"{sql_name(column)} {kind}" for column, kind in zip(names, types)),
+        *(f"{sql_name(name)} {_sql_type(values.type)}" for name, values in zip(names, columns)),
     ]
-    extras = _values(roads["extra_values"].flatten()).reshape(roads.num_rows, len(extra_columns))
-    rows = zip(_geometry_blobs(roads, _srs_id(crs)), *map(_values, attributes.flatten()), *extras.T)
+    rows = zip(_geometry_blobs(roads, srs), *map(_values, columns))
     with closing(sqlite3.connect(":memory:")) as database:
         database.execute(f"CREATE TABLE features ({', '.join(declared)})")
         database.execute("CREATE TABLE corners (x, y)")
@@ -162,21 +192,14 @@ def _copy_fragments(
 
 
 def assemble(
-    fragments: Iterable[bytes], stream: BinaryIO, name: str, crs: str | None, work_file: str | None
+    fragments: Iterable[bytes], path: str, name: str, crs: str | None, crs_definition: str | None
 ) -> None:
-    """Write a GeoPackage of one or more fragments.
-
-    It is built in ``work_file``, or in memory if the output store cannot be mounted.
-    """
-    srs = _srs_id(crs)
-    with closing(sqlite3.connect(work_file or ":memory:", autocommit=True)) as database:
+    """Build a GeoPackage of one or more fragments in a new file, whose ``path`` must be mounted."""
+    with closing(sqlite3.connect(path, autocommit=True)) as database:
         database.executescript(_REQUIRED_TABLES)
+        _add_system(database, WGS84, None)
+        srs = _add_system(database, crs, crs_definition)
         geometry, extent = _copy_fragments(database, fragments, name)
-        database.execute(
-            "INSERT OR IGNORE INTO gpkg_spatial_ref_sys"
-            " VALUES (?, ?, 'EPSG', ?, 'undefined', NULL)",
-            [crs, srs, srs],
-        )
         database.execute(
             "INSERT INTO gpkg_contents"
             " (table_name, data_type, identifier, min_x, min_y, max_x, max_y, srs_id)"
@@ -187,8 +210,3 @@ def assemble(
             "INSERT INTO gpkg_geometry_columns VALUES (?, ?, 'GEOMETRY', ?, 2, 0)",
             [name, geometry, srs],
         )
-        if work_file is None:
-            stream.write(database.serialize())
-    if work_file is not None:
-        with open(work_file, "rb") as finished:
-            shutil.copyfileobj(finished, stream)

@@ -1,14 +1,14 @@
 """Publishing roads as GeoJSON and GeoPackage files per country.
 
 Roads are encoded where they lie, by all tasks at once, into fragments of a few thousand features.
-Only the fragments are shuffled, and the task that owns a file merely strings them together. A
-country with more than ``rows_per_file`` roads is published in numbered pieces, which bounds that
-last step too. Spark renders the JSON and parses the geometry; Python only frames the files.
+Only the fragments are shuffled, and the task that owns a file merely strings them together, holding
+one at a time. Spark renders the JSON and parses the geometry; Python only frames the files.
 """
 
 from __future__ import annotations
 
 import math
+import shutil
 import time
 import zipfile
 from collections.abc import Iterator, Sequence
@@ -18,7 +18,7 @@ from itertools import chain
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -31,15 +31,15 @@ from tarline.functions.names import DEFAULT_NAMING, Naming, quoted
 from tarline.functions.times import iso_time
 from tarline.operators.scale import number_rows, pin, spread
 from tarline.reporting import warn_about
-from tarline.runtime import materialize, ship_package
+from tarline.runtime import intermediate_path, materialize, ship_package
 from tarline.sinks import geojson, geopackage
-from tarline.sources.folders import list_files
+from tarline.sources.road_file import BOOLEAN, INTEGER, REAL, TEXT
 from tarline.versions import VersionedFolder
 
 FORMATS = ("geojson", "gpkg")
-ROWS_PER_FILE = 3_000_000
 ROWS_PER_TASK = 100_000
 
+_SPARK_TYPES = {INTEGER: "long", REAL: "double", BOOLEAN: "boolean", TEXT: "string"}
 _FILE = {"file_name": pa.string(), "country": pa.string(), "piece": pa.int32()}
 _COUNTS = {"features": pa.int64(), "rejected_geometries": pa.int64()}
 _WRITTEN = pa.schema(_FILE | _COUNTS)
@@ -48,24 +48,20 @@ _FRAGMENTS = pa.schema(_FILE | _COUNTS | {"crs": pa.string(), "content": pa.bina
 
 @dataclass(frozen=True)
 class FileLayout:
-    """Which files a country gets."""
+    """Which files a country gets: one per format, unless ``rows_per_file`` asks for pieces."""
 
     formats: tuple[str, ...] = FORMATS
     zipped: bool = False
-    rows_per_file: int = ROWS_PER_FILE
+    rows_per_file: int | None = None
     naming: Naming = DEFAULT_NAMING
 
     def __post_init__(self) -> None:
         if not self.formats or not set(self.formats) <= set(FORMATS):
             raise ValueError(f"formats must be among {FORMATS}")
-        if self.rows_per_file < 1:
+        if self.rows_per_file is not None and self.rows_per_file < 1:
             raise ValueError("rows_per_file must be at least 1")
 
 
-class LeftoverPieces(RuntimeError):
-    """A folder holds pieces of a country that the new files would not replace."""
-
-
 def write_road_files(
     roads: DataFrame,
     folder: str,
@@ -81,13 +77,16 @@ def write_road_files(
     ``roads`` has the ``country`` column, the ``attributes``, WKT ``geometry`` and, unless it is in
     EPSG:4326, a ``crs``. Geometry that is no line is written as null and counted in the list.
     Pieces are filled in the order of ``order_by``; within a file, roads have no defined order.
+    They need an empty folder, such as ``replace_road_files`` provides, lest old pieces stay.
 
     Exports read from files differ in their columns. For these, ``headers`` gives each country's
-    ``crs`` and ``extra_columns``, whose values come from the roads' ``extra_tags`` map. Every
-    country in ``headers`` gets files, even without roads.
+    ``crs``, ``crs_definition``, ``column_types`` and ``extra_columns``, whose values come from the
+    roads' ``extra_tags`` map. Every country in ``headers`` gets files, even without roads.
     """
+    if layout.rows_per_file and storage.list_folder(folder, missing_ok=True):
+        raise ValueError(f"Numbered pieces need an empty folder, which {folder} is not.")
+    work_folder = _work_folder(roads.sparkSession, folder) if "gpkg" in layout.formats else folder
     plan = pin(_plan_files(roads, country, headers, layout))
-    _refuse_leftovers(plan, folder, layout.naming)
     sums = plan.agg(total("roads"), total("pieces"), F.count("*"))
     all_roads, all_pieces, countries = sums.first()
 
@@ -113,7 +112,9 @@ def write_road_files(
     # Several tasks per piece make it rare that hashing gives one task two large files.
     cores = roads.sparkSession.sparkContext.defaultParallelism
     tasks = min(max(cores, math.ceil(all_roads / ROWS_PER_TASK)), 8 * all_pieces + 1)
-    written = _write(_render(rows, layout), folder, layout, tasks)
+    fragments = _pack_all(_render(rows, layout), layout)
+    defined = fragments.join(plan.select("country", "crs_definition"), "country")
+    written = _write(defined.repartition(tasks, "file_name"), folder, work_folder, layout.zipped)
     rejected = written.where(F.col("rejected_geometries") > 0)
     warn_about(
         rejected.select("file_name", "rejected_geometries"),
@@ -130,11 +131,18 @@ def replace_road_files(
     **options,
 ) -> DataFrame:
     """Publish all roads as a new version of ``folder``, which has no earlier file or piece."""
-    release = VersionedFolder(folder)
-    version = release.new_version()
-    written = write_road_files(roads, release.folder(version), attributes, layout, **options)
-    release.commit([version])
-    return written
+    with VersionedFolder(folder).replacing() as version:
+        return write_road_files(roads, version, attributes, layout, **options)
+
+
+def _work_folder(spark: SparkSession, folder: str) -> str:
+    """Where GeoPackages are built. SQLite needs a mounted file; the output may be anywhere."""
+    if mounted := storage.mounted_path(folder) or storage.mounted_path(intermediate_path(spark)):
+        return mounted
+    raise ValueError(
+        "GeoPackages are built in a folder that all executors have mounted."
+        " Make the output folder or spark.checkpoint.dir such a folder, or write only GeoJSON."
+    )
 
 
 def _plain_value(field: T.StructField) -> Column:
@@ -152,39 +160,28 @@ def _plain_value(field: T.StructField) -> Column:
 def _plan_files(
     roads: DataFrame, country: str, headers: DataFrame | None, layout: FileLayout
 ) -> DataFrame:
-    """Per ``country``: its ``roads``, ``pieces``, ``crs`` and ``extra_columns``."""
+    """Per ``country``: its ``roads``, ``pieces``, coordinate system and extra columns."""
     crs = F.col("crs") if "crs" in roads.columns else F.lit(geometry.WGS84)
     counts = roads.groupBy(F.col(country).alias("country"), crs.alias("crs")).agg(
         F.count("*").alias("roads")
     )
-    parts = counts.withColumn("extra_columns", F.array().cast("array<string>"))
+    no_names = F.array().cast("array<string>")
+    parts = counts.withColumns(
+        {"extra_columns": no_names, "extra_types": no_names, "crs_definition": F.get(no_names, 0)}
+    )
     if headers is not None:
-        parts = parts.union(headers.select(country, "crs", F.lit(0), "extra_columns"))
+        given = F.col("column_types")
+        types = F.transform("extra_columns", lambda name: F.coalesce(given[name], F.lit(TEXT)))
+        parts = parts.union(
+            headers.select(country, "crs", F.lit(0), "extra_columns", types, "crs_definition")
+        )
+    pieces = F.ceil(F.sum("roads") / F.lit(layout.rows_per_file))
     return parts.groupBy("country").agg(
         F.sum("roads").alias("roads"),
-        F.greatest(F.ceil(F.sum("roads") / layout.rows_per_file), F.lit(1)).alias("pieces"),
+        F.greatest(pieces, F.lit(1)).alias("pieces"),
         F.min(F.when(F.col("crs").rlike(r"\AEPSG:[0-9]{1,9}\z"), F.col("crs"))).alias("crs"),
-        F.max("extra_columns").alias("extra_columns"),
-    )
-
-
-def _refuse_leftovers(plan: DataFrame, folder: str, naming: Naming) -> None:
-    """Stop before writing if old pieces would stay and be counted together with the new ones."""
-    if not any(entry.is_file for entry in storage.list_folder(folder, missing_ok=True)):
-        return
-    name = F.col("file_name")
-    piece = naming.published_piece(name).try_cast("long")
-    replaced = F.when(F.col("pieces") == 1, piece.isNull()).otherwise(
-        piece.between(1, F.col("pieces"))
-    )
-    present = list_files(plan.sparkSession, folder).join(
-        plan, naming.published_country(name) == F.lower("country")
+        *[F.max(name).alias(name) for name in ("extra_columns", "extra_types", "crs_definition")],
     )
-    if leftover := present.where(~replaced.eqNullSafe(True)).first():
-        raise LeftoverPieces(
-            f"{leftover.path} is from a run that cut its country into other pieces. "
-            "Publish to a new folder, or take that country's old files away first."
-        )
 
 
 def _with_extras(rows: DataFrame, plan: DataFrame) -> DataFrame:
@@ -192,9 +189,10 @@ def _with_extras(rows: DataFrame, plan: DataFrame) -> DataFrame:
     taken = rows.schema["attributes"].dataType.names
 
     def free_name(name: Column) -> Column:
-        # Names that already carry the suffix move along too, so that no two become equal.
-        is_taken = F.regexp_replace(name, r"(_1)+\z", "").isin(taken)
-        return F.when(is_taken, F.concat(name, F.lit("_1"))).otherwise(name)
+        lengths = F.sequence(F.lit(1), F.size("extra_columns"))
+        suffixed = F.transform(lengths, lambda times: F.concat(name, F.repeat(F.lit("_1"), times)))
+        unused = F.array_except(suffixed, "extra_columns")[0]
+        return F.when(name.isin(taken), unused).otherwise(name)
 
     without_roads = plan.where(F.col("roads") == 0).withColumn("piece", F.lit(1))
     return rows.unionByName(without_roads, allowMissingColumns=True).withColumns(
@@ -205,10 +203,20 @@ def _with_extras(rows: DataFrame, plan: DataFrame) -> DataFrame:
     )
 
 
+def _typed_extras(as_type: str) -> Column:
+    """The extra values, read as their columns' types and cast to one that holds them all."""
+
+    def typed(value: Column, kind: Column) -> Column:
+        casts = [F.when(kind == name, value.cast(own)) for name, own in _SPARK_TYPES.items()]
+        return F.coalesce(*[cast.cast(as_type) for cast in casts])
+
+    return F.zip_with("extra_values", "extra_types", typed)
+
+
 def _render(rows: DataFrame, layout: FileLayout) -> DataFrame:
     """What the formats need of each road, with a partition's roads of one piece side by side."""
     wkt, piece = F.col("geometry"), F.when(F.col("pieces") > 1, F.col("piece"))
-    status = geometry.status(wkt)
+    status, has_attributes = geometry.status(wkt), bool(rows.schema["attributes"].dataType.names)
     columns = [
         "country",
         "piece",
@@ -220,39 +228,44 @@ def _render(rows: DataFrame, layout: FileLayout) -> DataFrame:
     if "gpkg" in layout.formats:
         kind = F.when(status.isin("ok", "empty"), geometry.line_type(wkt)).alias("geometry_type")
         lines = F.coalesce(geometry.coordinates(wkt), F.array()).alias("lines")
-        columns += ["attributes", "extra_columns", "extra_values", kind, lines]
+        extras = ["extra_columns", "extra_types", _typed_extras("string").alias("extra_values")]
+        columns += [*extras, kind, lines, F.col("crs_definition").isNotNull().alias("is_defined")]
+        columns += ["attributes"] if has_attributes else []
     if "geojson" in layout.formats:
-        columns.append(_feature_json().alias("feature"))
+        columns.append(_feature_json(has_attributes).alias("feature"))
     return rows.sortWithinPartitions("country", "piece").select(*columns)
 
 
-def _feature_json() -> Column:
+def _feature_json(has_attributes: bool) -> Column:
     with_nulls = {"ignoreNullFields": "false"}
     own = F.to_json("attributes", with_nulls)
-    extras = F.to_json(F.map_from_arrays("extra_columns", "extra_values"), with_nulls)
+    extras = F.to_json(F.map_from_arrays("extra_columns", _typed_extras("variant")), with_nulls)
     merged = F.concat(F.left(own, F.length(own) - 1), F.lit(","), F.substr(extras, F.lit(2)))
     return F.concat(
         F.lit('{"type":"Feature","properties":'),
-        F.when(F.size("extra_columns") > 0, merged).otherwise(own),
+        F.when(F.size("extra_columns") > 0, merged).otherwise(own) if has_attributes else extras,
         F.lit(',"geometry":'),
         F.coalesce(geometry.to_geojson(F.col("geometry")), F.lit("null")),
         F.lit("}"),
     )
 
 
-def _write(rendered: DataFrame, folder: str, layout: FileLayout, tasks: int) -> DataFrame:
+def _pack_all(rendered: DataFrame, layout: FileLayout) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, run in runs_by(batches, "stem"):
             yield from (_pack(batch, layout) for batch in run)
 
+    ship_package(rendered.sparkSession)
+    return rendered.mapInArrow(pack, from_arrow_schema(_FRAGMENTS))
+
+
+def _write(fragments: DataFrame, folder: str, work_folder: str, zipped: bool) -> DataFrame:
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, run in runs_by(batches, "file_name"):
-            yield _assemble(rows_of(run), folder, layout.zipped)
+            yield _assemble(rows_of(run), folder, work_folder, zipped)
 
-    ship_package(rendered.sparkSession)
     storage.make_folder(folder)
-    fragments = rendered.mapInArrow(pack, from_arrow_schema(_FRAGMENTS))
-    by_file = fragments.repartition(tasks, "file_name").sortWithinPartitions("file_name")
+    by_file = fragments.sortWithinPartitions("file_name")
     return materialize(by_file.mapInArrow(assemble, from_arrow_schema(_WRITTEN)))
 
 
@@ -263,11 +276,12 @@ def _pack(batch: pa.RecordBatch, layout: FileLayout) -> pa.RecordBatch:
     counts = {"features": roads.num_rows, "rejected_geometries": roads["is_rejected"].true_count}
     fragments = []
     for ending in layout.formats:
-        content = (
-            geojson.pack(roads)
-            if ending == "geojson"
-            else geopackage.pack(roads, head["crs"], head["extra_columns"])
-        )
+        if ending == "geojson":
+            content = geojson.pack(roads)
+        else:
+            srs = geopackage.srs_id(head["crs"], head["is_defined"])
+            extras = dict(zip(head["extra_columns"], head["extra_types"]))
+            content = geopackage.pack(roads, srs, extras)
         name = f"{head['stem']}.{ending}.zip" if layout.zipped else f"{head['stem']}.{ending}"
         fragments.append({**head, **counts, "file_name": name, "content": content})
     return pa.RecordBatch.from_pylist(fragments, _FRAGMENTS)
@@ -283,7 +297,9 @@ def _create_zipped(path: str, member_name: str) -> Iterator[BinaryIO]:
             yield content
 
 
-def _assemble(fragments: Iterator[dict], folder: str, zipped: bool) -> pa.RecordBatch:
+def _assemble(
+    fragments: Iterator[dict], folder: str, work_folder: str, zipped: bool
+) -> pa.RecordBatch:
     """Stream the fragments of one file into it, and say what it holds."""
     first = next(fragments)
     written = {**first, **dict.fromkeys(_COUNTS, 0)}
@@ -301,8 +317,8 @@ def _assemble(fragments: Iterator[dict], folder: str, zipped: bool) -> pa.Record
         if ending == "geojson":
             geojson.assemble(contents(), stream, stem, first["crs"])
         else:
-            with storage.draft_beside(path) as draft:
-                geopackage.assemble(
-                    contents(), stream, stem, first["crs"], storage.mounted_path(draft)
-                )
+            with storage.draft_beside(storage.join(work_folder, member)) as draft:
+                geopackage.assemble(contents(), draft, stem, first["crs"], first["crs_definition"])
+                with storage.open_file(draft) as finished:
+                    shutil.copyfileobj(finished, stream)
     return pa.RecordBatch.from_pylist([written], _WRITTEN)

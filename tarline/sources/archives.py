@@ -9,10 +9,11 @@ from __future__ import annotations
 import hashlib
 import io
 import lzma
-import shutil
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -22,19 +23,21 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tarline import storage
 from tarline.batches import rows_of
-from tarline.operators.scale import first_per_group, lookup, spread
+from tarline.operators.scale import first_per_group, spread
 from tarline.runtime import materialize, ship_package
+from tarline.sources.member_paths import target_paths
 
 # Notes and inner archives, which are not road data.
 SKIPPED_ENDINGS = (".txt", ".zip")
 
-# What zipfile raises on damaged, encrypted or unsupported content. Storage errors are not among
-# them: those fail the task, so that Spark retries it.
-ARCHIVE_ERRORS = (
+# What zipfile raises on damaged, encrypted or unsupported content.
+_ARCHIVE_ERRORS = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
+    struct.error,
     EOFError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )
@@ -51,6 +54,12 @@ _MEMBERS = pa.schema(
 )
 
 
+def is_damage(error: Exception) -> bool:
+    """Whether a file's bytes caused an error. Storage errors must fail the task, to be retried."""
+    from_bzip2 = type(error) is OSError and error.args == ("Invalid data stream",)
+    return from_bzip2 or isinstance(error, _ARCHIVE_ERRORS)
+
+
 def has_content(row: dict) -> bool:
     """Whether a row holds a file or points at one."""
     if row.get("path") is not None:
@@ -70,43 +79,36 @@ def members_of(archive: zipfile.ZipFile) -> list[str]:
     return [name for name in dict.fromkeys(archive.namelist()) if not name.endswith("/")]
 
 
-def contained_path(member: str) -> str:
-    """A member's path without the parts that could lead out of the target folder."""
-    parts = member.replace("\\", "_").split("/")
-    return "/".join(part for part in parts if part not in ("", ".", "..")) or "_"
-
-
-def _describe(archive: zipfile.ZipFile, member: str) -> dict:
-    with archive.open(member) as stream:
-        digest = hashlib.file_digest(stream, "sha256").hexdigest()
-        size = stream.tell()
-    path = contained_path(member)
-    return {
-        "member": member,
-        "status": "ok",
-        "bytes": size,
-        "sha256": digest,
-        "relative_path": path,
-    }
+def _inflate(archive: zipfile.ZipFile, member: str, draft: str, with_digest: bool) -> dict:
+    digest = hashlib.sha256()
+    with archive.open(member) as source, storage.open_output(draft) as target:
+        while chunk := source.read(storage.READ_BUFFER_BYTES):
+            target.write(chunk)
+            if with_digest:
+                digest.update(chunk)
+        return {"bytes": source.tell(), "sha256": digest.hexdigest() if with_digest else None}
 
 
-def _check(row: dict, skipped: tuple[str, ...]) -> list[dict]:
+def _unpack(row: dict, skipped: tuple[str, ...], with_digest: bool) -> list[dict]:
+    """Inflate the kept members once, into drafts, and put these in place if all are intact."""
     if not has_content(row):
         return [{"status": "missing"}]
-    try:
-        with open_content(row) as stream, zipfile.ZipFile(stream) as archive:
+    with ExitStack() as stack:
+        drafts = {}
+        try:
+            archive = zipfile.ZipFile(stack.enter_context(open_content(row)))
             kept = [name for name in members_of(archive) if not name.endswith(skipped)]
-            return [_describe(archive, name) for name in kept] or [{"status": "no_members"}]
-    except ARCHIVE_ERRORS:
-        return [{"status": "bad_archive"}]
-
-
-def _extract(row: dict, members: Sequence[str], folder: str) -> None:
-    with open_content(row) as stream, zipfile.ZipFile(stream) as archive:
-        for member in members:
-            path = storage.join(folder, contained_path(member))
-            with archive.open(member) as source, storage.create_file(path) as target:
-                shutil.copyfileobj(source, target, storage.READ_BUFFER_BYTES)
+            for member, path in target_paths(kept).items():
+                draft = stack.enter_context(storage.draft_beside(row["target"]))
+                found = _inflate(archive, member, draft, with_digest)
+                drafts[draft] = {"member": member, "status": "ok", "relative_path": path, **found}
+        except Exception as error:
+            if not is_damage(error):
+                raise
+            return [{"status": "bad_archive"}]
+        for draft, entry in drafts.items():
+            storage.move(draft, storage.join(row["target"], entry["relative_path"]))
+    return list(drafts.values()) or [{"status": "no_members"}]
 
 
 def _shared_out(archives: DataFrame) -> DataFrame:
@@ -116,36 +118,50 @@ def _shared_out(archives: DataFrame) -> DataFrame:
     return spread(archives)
 
 
-def _visit(archives: DataFrame, skipped: Sequence[str], target: Column) -> DataFrame:
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _own_folder(folder: str) -> Column:
+    """A safe subfolder that is different for every URL."""
+    return F.concat(F.lit(storage.join(folder, "")), F.sha2("download_url", 256))
+
+
+def unpack_apart(
+    archives: DataFrame,
+    folder: str,
+    skipped: Sequence[str] = SKIPPED_ENDINGS,
+    *,
+    with_digests: bool = True,
+) -> DataFrame:
+    """Unpack each archive into its own subfolder, and list what it held.
+
+    The list has one ``ok`` row per kept member, with its size, its SHA-256 and the
+    ``relative_path`` that it was written to. An archive that yields nothing has one row with the
+    status ``missing``, ``bad_archive`` or ``no_members``. Nothing of an archive is written unless
+    all its kept members are intact.
+    """
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
-            found = _check(row, tuple(skipped))
-            if row["target"] is not None and found[0]["status"] == "ok":
-                _extract(row, [entry["member"] for entry in found], row["target"])
+            found = _unpack(row, tuple(skipped), with_digests)
             rows = [{"download_url": row["download_url"], **entry} for entry in found]
             yield pa.RecordBatch.from_pylist(rows, _MEMBERS)
 
     ship_package(archives.sparkSession)
-    targeted = _shared_out(archives).withColumn("target", target)
-    return targeted.mapInArrow(visit, from_arrow_schema(_MEMBERS))
+    targeted = _shared_out(archives).withColumn("target", _own_folder(folder))
+    return materialize(targeted.mapInArrow(unpack, from_arrow_schema(_MEMBERS)))
 
 
-def archive_folder_name(download_url: Column) -> Column:
-    """A safe folder name that is different for every URL."""
-    return F.sha2(download_url, 256)
+def _merged_paths(members: DataFrame) -> DataFrame:
+    """The members that get a ``path`` in a common folder, where a file gives way to a folder."""
+    own = F.col("relative_path")
+    winners = first_per_group(members.where(own.isNotNull()), ["relative_path"], ["download_url"])
+    above = F.transform(F.split(own, "/"), lambda _, depth: F.array_join(_parts(own, depth), "/"))
+    folders = members.where(own.contains("/")).select(F.explode(above).alias("folder")).distinct()
+    aside = F.concat(own, F.lit("~"), F.left(F.sha2("download_url", 256), F.lit(8)))
+    path = F.when(F.col("folder").isNull(), own).otherwise(aside)
+    return winners.join(folders, own == F.col("folder"), "left").withColumn("path", path)
 
 
-def unpack_apart(
-    archives: DataFrame, folder: str, skipped: Sequence[str] = SKIPPED_ENDINGS
-) -> DataFrame:
-    """Unpack each archive into its own subfolder, and list what it held.
-
-    The list has one ``ok`` row per kept member, with its size and SHA-256. An archive that yields
-    nothing has one row with the status ``missing``, ``bad_archive`` or ``no_members``. Nothing of
-    an archive is written unless all its kept members are intact.
-    """
-    target = F.concat(F.lit(storage.join(folder, "")), archive_folder_name(F.col("download_url")))
-    return materialize(_visit(archives, skipped, target))
+def _parts(path: Column, count: Column) -> Column:
+    return F.slice(F.split(path, "/"), 1, count)
 
 
 def unpack_together(
@@ -155,17 +171,20 @@ def unpack_together(
 
     Where archives share a member name, that of the first URL is written.
     """
-    storage.make_folder(folder)
-    members = materialize(_visit(archives, skipped, F.lit(None).cast("string")))
-    intact = members.where(F.col("status") == "ok")
-    winners = first_per_group(intact, ["relative_path"], ["download_url", "member"])
-    wanted = winners.groupBy("download_url").agg(F.collect_list("member").alias("members"))
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in rows_of(batches):
-            _extract(row, row["members"], folder)
-            yield pa.record_batch({"download_url": [row["download_url"]]})
 
-    chosen = _shared_out(archives.join(lookup(wanted), "download_url"))
-    chosen.mapInArrow(extract, "download_url string").count()
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                target = storage.join(folder, row["path"])
+                is_placed = storage.file_size(row["staged"]) is None
+                # An earlier attempt of this task may have got this far.
+                if not is_placed or storage.file_size(target) is None:
+                    storage.move(row["staged"], target)
+            yield batch
+
+    with storage.temporary_folder(folder) as staging:
+        members = unpack_apart(archives, staging, skipped, with_digests=False)
+        staged = F.concat_ws("/", _own_folder(staging), "relative_path").alias("staged")
+        moves = _merged_paths(members).select(staged, "path")
+        moves.mapInArrow(place, moves.schema).count()
     return members

@@ -2,30 +2,30 @@
 
 from __future__ import annotations
 
-import json
-import math
 import shutil
-import struct
 import uuid
 import zipfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
-from typing import Any, BinaryIO
+from typing import BinaryIO
 from xml.etree.ElementTree import ParseError
 
 import pyarrow as pa
 
 from tarline import storage
 from tarline.sources import geojson, geopackage, kml, shapefile
-from tarline.sources.archives import ARCHIVE_ERRORS, has_content, members_of, open_content
+from tarline.sources.archives import has_content, is_damage, members_of, open_content
+from tarline.sources.attributes import well_formed
 from tarline.sources.road_file import Feature, RoadFile, UnreadableFile
 from tarline.sources.text_slices import read_slice
 
 _SUMMARY = {
     "records": pa.int64(),
     "crs": pa.string(),
+    "crs_definition": pa.string(),
     "columns": pa.list_(pa.string()),
+    "types": pa.map_(pa.string(), pa.string()),
     "error": pa.string(),
 }
 # A row is either a feature, with a position, or the summary of its slice.
@@ -39,7 +39,10 @@ SLICE_COLUMNS = {
 }
 
 _FORMATS = {"geojson": geojson, "gpkg": geopackage, "shp": shapefile, "kml": kml}
-_CONTENT_ERRORS = (*ARCHIVE_ERRORS, struct.error, ParseError, LookupError)
+
+
+def _is_bad_content(error: Exception) -> bool:
+    return is_damage(error) or isinstance(error, (ParseError, LookupError))
 
 
 def _ending(name: str) -> str:
@@ -76,7 +79,9 @@ def archived_files(
     with open_content(row) as stream:
         try:
             archive = zipfile.ZipFile(stream)
-        except ARCHIVE_ERRORS:
+        except Exception as error:
+            if not is_damage(error):
+                raise
             return
         names = {(_stem(name), _ending(name)): name for name in members_of(archive)}
 
@@ -121,40 +126,22 @@ def _features(file: RoadFile) -> Iterator[Feature | None]:
             yield from decoder.read(file)
 
 
-def _as_text(value: Any) -> str | None:
-    match value:
-        case str():
-            # JSON can spell half of a surrogate pair, which is not text that Spark can hold.
-            return value if value.isascii() else value.encode(errors="replace").decode()
-        case float() if math.isnan(value):
-            return None
-        case float():
-            return str(int(value)) if value.is_integer() else repr(value)
-        case bytes():
-            return value.hex()
-        case bool() | list() | dict():
-            return json.dumps(value, ensure_ascii=False)
-    return str(value)
-
-
-def slice_rows(file: RoadFile, wanted: Sequence[str] | None) -> Iterator[tuple]:
-    """Values of the ``SLICE_COLUMNS``: each feature with its wanted attributes, then a summary."""
+def slice_rows(file: RoadFile) -> Iterator[tuple]:
+    """Values of the ``SLICE_COLUMNS``: each feature, its attributes as decoded, then a summary."""
     records, problem = 0, None
     try:
         for records, feature in enumerate(_features(file), 1):
-            if feature is None:
-                continue
-            values = feature.attributes
-            file.columns.update(values)
-            texts = [
-                (name, text)
-                for name in (values if wanted is None else wanted)
-                if (value := values.get(name)) is not None and (text := _as_text(value)) is not None
-            ]
-            yield file.part, records - 1, texts, *feature.shape, None
-    except _CONTENT_ERRORS as error:
+            if feature is not None:
+                file.columns.update(feature.attributes)
+                yield file.part, records - 1, feature.attributes, *feature.shape, None
+    except Exception as error:
+        if not _is_bad_content(error):
+            raise
         problem = str(error) or type(error).__name__
-    yield file.part, None, None, None, None, (records, file.crs, list(file.columns), problem)
+    columns = list(map(well_formed, file.columns))
+    types = {well_formed(name): kind for name, kind in file.types.items()}
+    summary = records, file.crs, file.crs_definition, columns, list(types.items()), problem
+    yield file.part, None, {}, None, None, summary
 
 
 def copy_out(file: RoadFile, folder: str) -> str | None:
@@ -167,6 +154,8 @@ def copy_out(file: RoadFile, folder: str) -> str | None:
                 if source := file.open() if ending == own else file.open_companion(ending):
                     with source, storage.create_file(f"{stem}.{ending}") as target:
                         shutil.copyfileobj(source, target, storage.READ_BUFFER_BYTES)
-    except _CONTENT_ERRORS:
+    except Exception as error:
+        if not _is_bad_content(error):
+            raise
         return None
     return f"{stem}.{own}"

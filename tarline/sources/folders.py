@@ -6,11 +6,14 @@ Spark's own file sources pass over empty files and empty folders, and the jobs m
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tarline import storage
+from tarline.batches import rows_of
+from tarline.runtime import ship_package
 from tarline.versions import VersionedFolder
 
 _FILES = pa.schema({"file_name": pa.string(), "path": pa.string(), "size": pa.int64()})
@@ -35,15 +38,25 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(files, _FILES))
 
 
+def _walk(root: str, prefix: str, levels: int) -> Iterator[dict]:
+    for entry in storage.list_folder(storage.join(root, prefix)) if levels > 0 else ():
+        yield {"entry_path": prefix + entry.base_name, "is_dir": not entry.is_file}
+        if not entry.is_file:
+            yield from _walk(root, f"{prefix}{entry.base_name}/", levels - 1)
+
+
 def list_tree(spark: SparkSession, root: str, depth: int = 3) -> DataFrame:
-    """Relative ``entry_path`` and ``is_dir`` of the first ``depth`` levels below a folder."""
+    """Relative ``entry_path`` and ``is_dir`` of the first ``depth`` levels below a folder.
+
+    Tasks list what lies below the top level.
+    """
+    root = VersionedFolder(root).current()
 
-    def walk(folder: str, prefix: str, levels: int) -> Iterator[dict]:
-        for entry in storage.list_folder(folder):
-            yield {"entry_path": prefix + entry.base_name, "is_dir": not entry.is_file}
-            if levels > 1 and not entry.is_file:
-                below = storage.join(folder, entry.base_name)
-                yield from walk(below, f"{prefix}{entry.base_name}/", levels - 1)
+    def below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in rows_of(batches):
+            for entries in batched(_walk(root, folder["entry_path"] + "/", depth - 1), 4096):
+                yield pa.RecordBatch.from_pylist(list(entries), _ENTRIES)
 
-    entries = list(walk(VersionedFolder(root).current(), "", depth))
-    return spark.createDataFrame(pa.Table.from_pylist(entries, _ENTRIES))
+    ship_package(spark)
+    top = spark.createDataFrame(pa.Table.from_pylist(list(_walk(root, "", 1)), _ENTRIES))
+    return top.union(top.where("is_dir").mapInArrow(below, top.schema))

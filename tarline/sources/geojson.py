@@ -8,12 +8,18 @@ from __future__ import annotations
 import io
 import json
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from types import NoneType
 from typing import Any, TextIO
 
 from tarline.sources.road_file import (
+    BOOLEAN,
+    INTEGER,
     NO_SHAPE,
     OTHER_SHAPE,
+    REAL,
+    TEXT,
     Feature,
     RoadFile,
     Shape,
@@ -21,7 +27,8 @@ from tarline.sources.road_file import (
     line_shape,
 )
 
-FEATURE_START = re.compile(rb'\{\s*"type"\s*:\s*"Feature"')
+# An object that is an item of an array, whichever member it starts with.
+FEATURE_START = re.compile(rb'[\[,]\s*(\{)\s*"')
 
 _CHUNK_CHARS = 2**20
 _LONGEST_LITERAL = 16
@@ -98,9 +105,22 @@ def _crs(member: Any) -> str | None:
     return "EPSG:4326"
 
 
+def _types(seen: set[tuple[str, type]]) -> dict[str, str]:
+    """GeoJSON declares nothing, so a property has the type that all its values have."""
+    kinds = defaultdict(set)
+    for name, kind in seen:
+        if kind is not NoneType:
+            kinds[name].add(kind)
+    choices = ((INTEGER, {int}), (REAL, {int, float}), (BOOLEAN, {bool}))
+    return {
+        name: next((choice for choice, allowed in choices if found <= allowed), TEXT)
+        for name, found in kinds.items()
+    }
+
+
 def read(file: RoadFile) -> Iterator[Feature]:
     """The collection's features in file order."""
-    members = {}
+    members, seen = {}, set()
     with io.TextIOWrapper(file.open(), "utf-8-sig", newline="") as stream:
         cursor = _Cursor(stream)
         for _ in cursor.items("{", "}"):
@@ -118,7 +138,10 @@ def read(file: RoadFile) -> Iterator[Feature]:
                 ):
                     raise UnreadableFile("an entry of the collection is not a feature")
                 shape = _shape(feature.get("geometry")) if file.with_geometry else NO_SHAPE
-                yield Feature(feature.get("properties") or {}, shape)
+                values = feature.get("properties") or {}
+                seen.update(zip(values, map(type, values.values())))
+                yield Feature(values, shape)
         if cursor.peek() or members.get("type") != "FeatureCollection" or "features" not in members:
             raise UnreadableFile("not one FeatureCollection")
     file.crs = _crs(members.get("crs"))
+    file.types.update(_types(seen))

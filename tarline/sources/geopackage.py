@@ -11,8 +11,12 @@ from pathlib import Path
 import numpy as np
 
 from tarline.sources.road_file import (
+    BOOLEAN,
+    INTEGER,
     NO_SHAPE,
     OTHER_SHAPE,
+    REAL,
+    TEXT,
     Feature,
     RoadFile,
     Shape,
@@ -20,11 +24,20 @@ from tarline.sources.road_file import (
 )
 
 SIGNATURE = b"SQLite format 3\0"
+MAX_UNMOUNTED_BYTES = 128 * 2**20
+# The description of a coordinate system whose definition was filled in from its code alone.
+IMPLIED = "Standard definition of the code"
 
 _ENVELOPE_BYTES = (0, 32, 48, 48, 64)
 _WKB_TYPES = {2: "LineString", 5: "MultiLineString"}
+# The column types of a GeoPackage that are not text, times or bytes.
+_COLUMN_TYPES = {
+    **dict.fromkeys(["TINYINT", "SMALLINT", "MEDIUMINT", "INT", "INTEGER", "BIGINT"], INTEGER),
+    **dict.fromkeys(["FLOAT", "DOUBLE", "REAL"], REAL),
+    "BOOLEAN": BOOLEAN,
+}
 _FEATURE_TABLE = """
-    SELECT c.table_name, g.column_name,
+    SELECT c.table_name, g.column_name, g.srs_id,
            CASE WHEN upper(s.organization) = 'EPSG' THEN 'EPSG:' || s.organization_coordsys_id END
     FROM gpkg_contents c
     JOIN gpkg_geometry_columns g ON g.table_name = c.table_name
@@ -40,15 +53,21 @@ def sql_name(name: str) -> str:
 
 
 def _connect(file: RoadFile) -> sqlite3.Connection:
-    """SQLite reads a mounted file in place; any other is loaded into memory, up to 2 GiB."""
+    """SQLite reads a mounted file in place; only a small one may be loaded into memory instead."""
     if file.mounted_path:
         path = Path(file.mounted_path)
         size = path.stat().st_size
         database = sqlite3.connect(f"{path.as_uri()}?mode=ro&immutable=1", uri=True)
     else:
         with file.open() as stream:
-            image = bytearray(stream.read())
-        size = len(image)
+            image = bytearray()
+            while len(image) <= MAX_UNMOUNTED_BYTES and (chunk := stream.read(2**20)):
+                image += chunk
+        if (size := len(image)) > MAX_UNMOUNTED_BYTES:
+            raise OSError(
+                f"{file.name} is too large to read from memory. Put it, or spark.checkpoint.dir,"
+                " in a folder that all executors have mounted."
+            )
         # A database in memory cannot be in write-ahead-log mode, which these header bytes select.
         image[18:20] = b"\1\1"
         database = sqlite3.connect(":memory:")
@@ -89,18 +108,26 @@ def _shape(blob: bytes | None) -> Shape:
         return OTHER_SHAPE
 
 
+def _definition(database: sqlite3.Connection, srs_id: int) -> str | None:
+    found = database.execute("SELECT * FROM gpkg_spatial_ref_sys WHERE srs_id = ?", [srs_id])
+    system = dict(zip((name for name, *_ in found.description), found.fetchone() or ()))
+    text = str(system.get("definition") or "").strip()
+    return None if text in ("", "undefined") or system.get("description") == IMPLIED else text
+
+
 def _features(database: sqlite3.Connection, file: RoadFile) -> Iterator[Feature]:
     registered = database.execute(_FEATURE_TABLE).fetchone()
     if registered is None:
         raise UnreadableFile("no feature table is registered")
-    table, geometry, file.crs = registered
-    declared = database.execute(
-        "SELECT name, pk AND upper(type) = 'INTEGER' FROM pragma_table_info(?)", [table]
-    )
-    names = [
-        name for name, is_row_id in declared if not is_row_id and name.lower() != geometry.lower()
-    ]
-    file.columns = dict.fromkeys(names)
+    table, geometry, srs_id, file.crs = registered
+    file.crs_definition = _definition(database, srs_id)
+    declared = database.execute("SELECT name, upper(type), pk FROM pragma_table_info(?)", [table])
+    file.types = {
+        name: _COLUMN_TYPES.get(kind, TEXT)
+        for name, kind, is_key in declared
+        if not (is_key and kind == "INTEGER") and name.lower() != geometry.lower()
+    }
+    names, file.columns = list(file.types), dict.fromkeys(file.types)
 
     source = sql_name(table)
     bounds = f"SELECT (SELECT min(rowid) FROM {source}), (SELECT max(rowid) FROM {source})"

@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarline import schemas, storage
 from tarline.functions.names import DEFAULT_NAMING, Naming
 from tarline.functions.surface import SURFACE_TAGS
 from tarline.runtime import local_table, run_together
+from tarline.sources.deliveries import read_prediction_files
 from tarline.sources.exports import as_export_table, scan_export_folder
 from tarline.sources.folders import list_files, list_tree
 
@@ -39,23 +39,6 @@ RAW_INPUTS = (
 )
 
 
-def read_prediction_files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
-    """Delivered Parquet files as one table, with each file's name and modification time.
-
-    Suppliers differ in the width of numbers and in storing ``country_iso_a3`` as text or as a list,
-    so the columns are cast to the declared types.
-    """
-    files = spark.read.option("pathGlobFilter", glob).parquet(folder)
-    return files.select(
-        *[
-            F.col(field.name).cast(field.dataType).alias(field.name)
-            for field in schemas.PREDICTION_FILE
-        ],
-        F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
-    )
-
-
 def standard_surface_classes(spark: SparkSession) -> DataFrame:
     """The built-in surface vocabulary."""
     rows = [(tag, label) for label, tags in SURFACE_TAGS.items() for tag in tags]

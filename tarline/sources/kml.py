@@ -9,11 +9,28 @@ import re
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
-from tarline.sources.road_file import NO_SHAPE, OTHER_SHAPE, Feature, RoadFile, Shape, line_shape
+from tarline.sources.road_file import (
+    BOOLEAN,
+    INTEGER,
+    NO_SHAPE,
+    OTHER_SHAPE,
+    REAL,
+    TEXT,
+    Feature,
+    RoadFile,
+    Shape,
+    line_shape,
+)
 
-FEATURE_START = re.compile(rb"<(?:[\w.-]+:)?Placemark[\s>]")
+FEATURE_START = re.compile(rb"(<)(?:[\w.-]+:)?Placemark[\s>]")
 
 _OTHER_GEOMETRIES = {"Point", "Polygon", "LinearRing", "Model", "Track"}
+# The field types of KML that are not text.
+_FIELD_TYPES = {
+    **dict.fromkeys(["int", "uint", "short", "ushort"], INTEGER),
+    **dict.fromkeys(["float", "double"], REAL),
+    "bool": BOOLEAN,
+}
 _SPACED_COMMA = re.compile(r"\s+,\s*|,\s+")
 
 
@@ -45,6 +62,7 @@ def read(file: RoadFile) -> Iterator[Feature]:
             element.tag = element.tag.rpartition("}")[2]
             if element.tag == "SimpleField":
                 file.columns[element.get("name", "")] = None
+                file.types[element.get("name", "")] = _FIELD_TYPES.get(element.get("type"), TEXT)
             elif element.tag == "Placemark":
                 yield Feature(
                     _attributes(element), _shape(element) if file.with_geometry else NO_SHAPE

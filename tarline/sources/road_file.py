@@ -13,6 +13,8 @@ Shape = tuple[str | None, Lines | None]
 NO_SHAPE: Shape = (None, None)
 OTHER_SHAPE: Shape = ("Other", None)
 
+INTEGER, REAL, BOOLEAN, TEXT = "integer", "real", "boolean", "text"
+
 
 class UnreadableFile(ValueError):
     """A file's content does not follow its format."""
@@ -27,7 +29,11 @@ class Feature(NamedTuple):
 
 @dataclass
 class RoadFile:
-    """Slice ``part`` of ``parts`` of one file. Decoders set ``crs`` and declared ``columns``."""
+    """Slice ``part`` of ``parts`` of one file.
+
+    Decoders set the ``crs`` code, its ``crs_definition`` if the file spells it out, the declared
+    ``columns``, and the ``types`` that the file gives them: integer, real, boolean or text.
+    """
 
     name: str
     open: Callable[[], BinaryIO]
@@ -37,7 +43,9 @@ class RoadFile:
     parts: int = 1
     with_geometry: bool = True
     crs: str | None = None
+    crs_definition: str | None = None
     columns: dict[str, Any] = field(default_factory=dict)
+    types: dict[str, str] = field(default_factory=dict)
 
     def share_of(self, count: int) -> range:
         """This slice's share of ``count`` records or bytes."""

@@ -9,10 +9,10 @@ of a file that turned out to be broken.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import batched
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -22,8 +22,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tarline import storage
 from tarline.batches import rows_of
 from tarline.functions.geometry import LINE_TYPES, to_wkt
+from tarline.functions.measures import is_finite
 from tarline.operators.scale import lookup, spread
 from tarline.runtime import intermediate_path, materialize, ship_package
+from tarline.sources.attributes import attribute_maps
 from tarline.sources.decoding import (
     SLICE_COLUMNS,
     archived_files,
@@ -31,13 +33,15 @@ from tarline.sources.decoding import (
     single_file,
     slice_rows,
 )
-from tarline.sources.road_file import RoadFile
+from tarline.sources.road_file import BOOLEAN, INTEGER, REAL, TEXT, RoadFile
 
 SLICE_BYTES = 32 * 2**20
 BATCH_ROWS = 4096
 
 # About how many times its own size a ZIP of road data unpacks to.
 _ZIP_RATIO = 8
+_COPY_COLUMNS = {"path": pa.string(), "size": pa.int64()}
+_REAL = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
 def attribute(name: str) -> Column:
@@ -72,12 +76,46 @@ class Scan:
         return self.rows.groupBy(*self.keys).agg(
             F.min("summary.error").alias("error"),
             F.min("summary.crs").alias("crs"),
+            F.min("summary.crs_definition").alias("crs_definition"),
             F.array_distinct(columns).alias("columns"),
             F.count("position").alias("features"),
             F.count_if(~F.col("geometry_type").isin(*LINE_TYPES)).alias("non_line_features"),
             *aggregates,
         )
 
+    def column_profile(self) -> DataFrame:
+        """Per file and ``attribute``: its ``value_type``, ``filled`` values and their ``total``.
+
+        An attribute is integer, real or boolean if its file says so and all its values fit, and
+        otherwise text. Only numbers have a total.
+        """
+        entries = F.explode(F.coalesce("summary.types", "attributes")).alias("attribute", "entry")
+        is_feature = F.col("position").isNotNull()
+        value, said = F.when(is_feature, F.col("entry")), F.when(~is_feature, F.col("entry"))
+        number = F.when(value.rlike(_REAL), value.cast("double"))
+
+        def holds(kinds: list[str], fits: Column) -> Column:
+            return F.bool_and(said.isin(kinds)) & F.bool_and(~is_feature | fits.eqNullSafe(True))
+
+        value_type = (
+            F.when(holds([INTEGER], value.try_cast("long").isNotNull()), INTEGER)
+            .when(holds([INTEGER, REAL], is_finite(number)) & F.bool_or(said == REAL), REAL)
+            .when(holds([BOOLEAN], value.try_cast("boolean").isNotNull()), BOOLEAN)
+            .otherwise(TEXT)
+        )
+        values = self.rows.select(*self.keys, "position", entries)
+        return values.groupBy(*self.keys, "attribute").agg(
+            value_type.alias("value_type"),
+            F.count(value).alias("filled"),
+            F.when(value_type.isin(INTEGER, REAL), F.sum(number)).alias("total"),
+        )
+
+    def headers(self) -> DataFrame:
+        """``files`` with ``column_types``: a map of the columns that are not text, or null."""
+        typed = self.column_profile().where(F.col("value_type") != TEXT).groupBy(*self.keys)
+        types = F.map_from_entries(F.collect_list(F.struct("attribute", "value_type")))
+        return self.files().join(typed.agg(types.alias("column_types")), list(self.keys), "left")
+
     def features(self, **of_file: Column) -> DataFrame:
         """The features of the readable files: ``position``, ``crs``, ``attributes``, ``geometry``.
 
@@ -142,38 +180,62 @@ class _Scanner:
     slice_bytes: int
 
     def scan(self, files: DataFrame, is_zip: Column) -> Scan:
-        """Decode small files where they are, and share large ones among tasks."""
+        """Decode small files where they are, and share large ones among tasks.
+
+        A ZIP, a table cell and a GeoPackage in a remote store cannot be read in slices, so large
+        ones are first copied out to plain files in the shared folder.
+        """
         ship_package(files.sparkSession)
-        by_path = "path" in files.columns
-        source = ["path", "size"] if by_path else ["content", F.length("content").alias("size")]
-        files = files.select(self.keys[0], *source)
-        unpacked_size = F.col("size").cast("long") * F.when(is_zip, _ZIP_RATIO).otherwise(1)
+        growth = F.when(is_zip, _ZIP_RATIO).otherwise(1).cast("long")
+        if "path" not in files.columns:
+            is_large = (F.length("content") * growth > self.slice_bytes).alias("is_large")
+            return self._scan_cells(files.select(self.keys[0], "content", is_large))
+
+        files, unpacked_size = files.select(self.keys[0], "path", "size"), F.col("size") * growth
         is_large = (unpacked_size > self.slice_bytes).eqNullSafe(True)
         all_bytes, large_files = files.agg(F.sum(unpacked_size), F.count_if(is_large)).first()
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        tasks = max(cores, math.ceil((all_bytes or 0) / self.slice_bytes))
-
-        small = files.where(~is_large)
-        rows = self._decode(small.repartition(tasks) if by_path else spread(small))
+        tasks = self._tasks(files, all_bytes)
+        rows = self._decode(files.where(~is_large).repartition(tasks))
         if not large_files:
             return Scan(rows, self.keys)
-        # Neither a ZIP nor a table cell can be read in slices, so these are copied out first.
-        if by_path:
-            plain = self._copy_out(files.where(is_large & is_zip).repartition(large_files))
-            plain = plain.unionByName(files.where(is_large & ~is_zip), allowMissingColumns=True)
-        else:
-            plain = self._copy_out(files.where(is_large))
-        return replace(self, opener=single_file)._add_in_slices(rows, plain, tasks)
+        is_packed = is_zip | ~_can_cut()
+        packed = files.where(is_large & is_packed).repartition(large_files)
+        folder = intermediate_path(files.sparkSession)
+        copies = self._map(packed, lambda _, file: [_copy(file, folder)], _COPY_COLUMNS)
+        in_place = files.where(is_large & ~is_packed)
+        plain = materialize(copies).unionByName(in_place, allowMissingColumns=True)
+        return replace(self, opener=single_file)._add_in_slices(materialize(rows), plain, tasks)
+
+    def _scan_cells(self, files: DataFrame) -> Scan:
+        """Read each cell once: the task that holds it either decodes it or copies it out."""
+        folder = intermediate_path(files.sparkSession)
+        nothing = tuple({} if name == "attributes" else None for name in SLICE_COLUMNS)
+
+        def decode_or_copy(row: dict, file: RoadFile) -> Iterable[tuple]:
+            if row["is_large"]:
+                return [nothing + _copy(file, folder)]
+            return (values + (None, None) for values in slice_rows(file))
+
+        found = self._map(spread(files), decode_or_copy, SLICE_COLUMNS | _COPY_COLUMNS)
+        stored, is_copy = materialize(_with_wkt(found)), F.col("part").isNull()
+        rows = stored.where(~is_copy).drop(*_COPY_COLUMNS)
+        copies = stored.where(is_copy).select(*self.keys, *_COPY_COLUMNS)
+        count, all_bytes = copies.agg(F.count("*"), F.sum("size")).first()
+        if not count:
+            return Scan(rows, self.keys, is_stored=True)
+        tasks = self._tasks(files, all_bytes)
+        return replace(self, opener=single_file)._add_in_slices(rows, copies, tasks)
+
+    def _tasks(self, files: DataFrame, all_bytes: int | None) -> int:
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        return max(cores, math.ceil((all_bytes or 0) / self.slice_bytes))
 
     def _add_in_slices(self, rows: DataFrame, files: DataFrame, tasks: int) -> Scan:
         """A file with a failed slice is read again whole: it may only have been cut badly."""
-        # SQLite can read a part of a GeoPackage only if the file is mounted.
-        is_mounted = F.col("path").startswith("file:") | ~F.col("path").rlike(r"\A\w+:/")
-        can_cut = is_mounted | ~F.lower("path").endswith(".gpkg")
-        count = F.greatest(F.when(can_cut, F.ceil(F.col("size") / self.slice_bytes)), F.lit(1))
+        count = F.greatest(F.when(_can_cut(), F.ceil(F.col("size") / self.slice_bytes)), F.lit(1))
         part = F.explode(F.sequence(F.lit(0), count - 1))
         slices = files.withColumns({"parts": count, "part": part}).repartition(tasks)
-        rows = materialize(self._decode(slices).unionByName(rows))
+        rows = materialize(self._decode(slices)).unionByName(rows)
 
         keys, failures = list(self.keys), rows.where(F.col("summary.error").isNotNull())
         again = materialize(files.where(count > 1).join(failures, keys, "left_semi"))
@@ -182,33 +244,38 @@ class _Scanner:
             rows = rows.join(again, keys, "left_anti").unionByName(whole)
         return Scan(rows, self.keys, is_stored=True)
 
-    def _open_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, RoadFile]]:
-        for row in rows_of(batches):
-            for described, file in self.opener(row):
-                file.with_geometry = self.geometry
-                yield tuple(described[key] for key in self.keys), file
-
     def _map(self, files: DataFrame, rows: Callable, columns: dict) -> DataFrame:
         """The keys of every file, followed by each tuple of ``columns`` that ``rows`` gives."""
         schema = pa.schema(dict.fromkeys(self.keys, pa.string()) | columns)
 
+        def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            for row, file in chain.from_iterable(map(self.opener, rows_of(batches))):
+                file.with_geometry, key = self.geometry, tuple(row[name] for name in self.keys)
+                yield from (key + values for values in rows(row, file))
+
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            keyed = (key + row for key, file in self._open_all(batches) for row in rows(file))
-            for batch in batched(keyed, BATCH_ROWS):
-                yield pa.record_batch([list(values) for values in zip(*batch)], schema=schema)
+            for batch in batched(keyed(batches), BATCH_ROWS):
+                values = dict(zip(schema.names, map(list, zip(*batch))))
+                if "attributes" in values:
+                    values["attributes"] = attribute_maps(values["attributes"], self.columns)
+                yield pa.record_batch(values, schema=schema)
 
         return files.mapInArrow(task, from_arrow_schema(schema))
 
     def _decode(self, files: DataFrame) -> DataFrame:
-        rows = self._map(files, partial(slice_rows, wanted=self.columns), SLICE_COLUMNS)
-        wkt = to_wkt(F.col("geometry_type"), F.col("lines"))
-        return rows.withColumn("geometry", wkt).drop("lines")
+        return _with_wkt(self._map(files, lambda _, file: slice_rows(file), SLICE_COLUMNS))
 
-    def _copy_out(self, files: DataFrame) -> DataFrame:
-        folder = intermediate_path(files.sparkSession)
 
-        def copy(file: RoadFile) -> list[tuple]:
-            path = copy_out(file, folder)
-            return [(path, path and storage.file_size(path))]
+def _can_cut() -> Column:
+    """SQLite can read a part of a GeoPackage only if the file is mounted."""
+    is_mounted = F.col("path").startswith("file:") | ~F.col("path").rlike(r"\A\w+:/")
+    return is_mounted | ~F.lower("path").endswith(".gpkg")
+
+
+def _copy(file: RoadFile, folder: str) -> tuple:
+    path = copy_out(file, folder)
+    return path, path and storage.file_size(path)
+
 
-        return materialize(self._map(files, copy, {"path": pa.string(), "size": pa.int64()}))
+def _with_wkt(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("geometry", to_wkt(F.col("geometry_type"), F.col("lines"))).drop("lines")

@@ -8,13 +8,18 @@ import re
 import struct
 from collections.abc import Iterator
 from itertools import pairwise
-from typing import BinaryIO
+from operator import methodcaller
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 
 from tarline.sources.road_file import (
+    BOOLEAN,
+    INTEGER,
     NO_SHAPE,
     OTHER_SHAPE,
+    REAL,
+    TEXT,
     Feature,
     RoadFile,
     Shape,
@@ -25,6 +30,7 @@ COMPANIONS = ("shx", "dbf", "prj", "cpg")
 
 _FILE_CODE = 9994
 _HEADER_BYTES = 100
+_BLOCK_BYTES = 2**20
 _POLYLINE, _POLYLINE_Z, _POLYLINE_M = 3, 13, 23
 _OUTERMOST_AUTHORITY = re.compile(
     r'(?:AUTHORITY|ID)\[\s*"EPSG"\s*,\s*"?([0-9]+)"?\s*\]\s*\]\s*\Z', re.I
@@ -53,25 +59,49 @@ def _encoding(code_page: str) -> str:
         return "utf-8"
 
 
-def _fields(descriptors: bytes, encoding: str) -> list[tuple[str, slice, bool]]:
-    """Each field's name, its bytes within a record, and whether it is text."""
+class _Field(NamedTuple):
+    name: str
+    span: slice
+    is_text: bool
+    value_type: str
+
+
+def _fields(descriptors: bytes, encoding: str) -> list[_Field]:
     fields, start = [], 1
     for at in range(0, len(descriptors) - 31, 32):
-        name, kind, width = struct.unpack_from("11sc4xB", descriptors, at)
+        name, kind, width, decimals = struct.unpack_from("11sc4xBB", descriptors, at)
         if name.startswith(b"\r"):
             break
         label = name.split(b"\0")[0].decode(encoding, "replace")
-        fields.append((label, slice(start, start + width), kind == b"C"))
+        types = {b"N": REAL if decimals else INTEGER, b"F": REAL, b"L": BOOLEAN}
+        span = slice(start, start + width)
+        fields.append(_Field(label, span, kind == b"C", types.get(kind, TEXT)))
         start += width
     return fields
 
 
-def _value(cell: bytes, is_text: bool, encoding: str) -> str | None:
+def _column(rows: np.ndarray, field: _Field, encoding: str) -> np.ndarray:
     """Text is padded on the right and numbers on the left; a missing number may be all stars."""
-    return (
-        (cell.rstrip(b" \0") if is_text else cell.strip(b" *\0")).decode(encoding, "replace")
-        or None
-    )
+    block = np.ascontiguousarray(rows[:, field.span])
+    if not block.size:
+        return np.full(len(rows), None)
+    cells = block.view(f"S{block.shape[1]}").ravel()
+    bare = np.strings.rstrip(cells, b"\0 ") if field.is_text else np.strings.strip(cells, b"\0 *")
+    texts = np.fromiter(map(methodcaller("decode", encoding, "replace"), bare.tolist()), object)
+    return np.where(bare == b"", None, texts)
+
+
+def _records(
+    table: BinaryIO, count: int, row_size: int, fields: list[_Field], encoding: str
+) -> Iterator[dict | None]:
+    """The next rows of the table, decoded column by column; None for a deleted one."""
+    names, step = [field.name for field in fields], _BLOCK_BYTES // max(row_size, 1)
+    for done in range(0, count, step):
+        size = min(step, count - done)
+        rows = np.frombuffer(_read_exactly(table, size * row_size), np.uint8).reshape(size, -1)
+        columns = [_column(rows, field, encoding) for field in fields]
+        for is_deleted, *values in zip(rows[:, 0] == ord("*"), *columns):
+            yield None if is_deleted else dict(zip(names, values))
 
 
 def _next_record(shapes: BinaryIO) -> bytes:
@@ -114,7 +144,9 @@ def read(file: RoadFile) -> Iterator[Feature | None]:
         raise UnreadableFile("the .dbf file is missing")
     with table, file.open() as shapes:
         encoding = _encoding(_companion_text(file, "cpg"))
-        authority = _OUTERMOST_AUTHORITY.search(_companion_text(file, "prj"))
+        definition = _companion_text(file, "prj")
+        file.crs_definition = None if definition in ("", "undefined") else definition
+        authority = _OUTERMOST_AUTHORITY.search(definition)
         file.crs = authority and f"EPSG:{authority[1]}"
 
         code, words = struct.unpack(">i20xI72x", _read_exactly(shapes, _HEADER_BYTES))
@@ -122,18 +154,18 @@ def read(file: RoadFile) -> Iterator[Feature | None]:
             raise UnreadableFile("not a Shapefile")
         count, header_size, row_size = struct.unpack("<4xIHH20x", _read_exactly(table, 32))
         fields = _fields(_read_exactly(table, header_size - 32), encoding)
-        file.columns = {name: None for name, _, _ in fields}
+        file.types = {field.name: field.value_type for field in fields}
+        file.columns = dict.fromkeys(file.types)
 
         share = file.share_of(count)
         if share.start:
             table.seek(header_size + share.start * row_size)
             _skip_to(file, shapes, share.start)
-        for _ in share:
-            row, record = _read_exactly(table, row_size), _next_record(shapes)
-            if row.startswith(b"*"):
+        for values in _records(table, len(share), row_size, fields, encoding):
+            record = _next_record(shapes)
+            if values is None:
                 yield None
-                continue
-            values = {name: _value(row[span], is_text, encoding) for name, span, is_text in fields}
-            yield Feature(values, _shape(record) if file.with_geometry else NO_SHAPE)
+            else:
+                yield Feature(values, _shape(record) if file.with_geometry else NO_SHAPE)
         if share.stop == count and shapes.tell() != 2 * words:
             raise UnreadableFile("shapes and attribute rows differ in number")

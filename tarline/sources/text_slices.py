@@ -30,7 +30,7 @@ def _bytes_at(stream: BinaryIO, start: int, size: int) -> bytes:
 def _next_start(stream: BinaryIO, feature_start: re.Pattern, at: int, limit: int) -> int:
     for window in range(at, limit, _WINDOW_BYTES):
         if found := feature_start.search(_bytes_at(stream, window, _WINDOW_BYTES + _OVERLAP_BYTES)):
-            return min(window + found.start(), limit)
+            return min(window + found.start(1), limit)
     return limit
 
 
@@ -43,7 +43,7 @@ def read_slice(file: RoadFile, decode: Decoder, feature_start: re.Pattern) -> It
         first, starts = feature_start.search(front), list(feature_start.finditer(back))
         if first is None or not starts:
             raise UnreadableFile("no place to cut the file")
-        opening, closing = front[: first.start()], back[starts[-1].start() :]
+        opening, closing = front[: first.start(1)], back[starts[-1].start(1) :]
         share, last = file.share_of(size), size - len(closing)
         start, stop = (
             _next_start(stream, feature_start, at, last) for at in (share.start, share.stop)

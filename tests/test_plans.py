@@ -20,16 +20,18 @@ from tarline.operators.shapes import with_published_geometry
 from tarline.plans import maintain
 from tarline.plans.backfill import publish_backfill
 from tarline.plans.coverage import audit_stats_file, report_country_stats
-from tarline.plans.enrich import publish_enriched
+from tarline.plans.enrich import enrich_export_files, publish_enriched
 from tarline.plans.ingest import ingest_catalog
 from tarline.plans.quarantine import validate_predictions
 from tarline.plans.release import run_release
 from tarline.plans.resume import ResumablePublication
 from tarline.settings import Backfill, Settings
+from tarline.sources.deliveries import read_prediction_files
 from tarline.sources.inputs import Inputs
+from tarline.sources.published import read_published
 from tarline.versions import Table, VersionedFolder
 from tests import plain_readers, sample_files
-from tests.building import arrow_table, line, prediction, predictions, write_tables
+from tests.building import arrow_table, frame, line, prediction, predictions, write_tables
 from tests.comparing import assert_rows
 
 
@@ -308,3 +310,48 @@ def test_validation_keeps_every_row_whole(spark, tmp_path):
     assert_rows(accepted.union(quarantine), rows)
     with pytest.raises(schemas.SchemaError, match="osm_id is absent"):
         validate_predictions(rows.drop("osm_id"), str(tmp_path))
+
+
+def test_a_second_ingest_puts_the_newer_export_in_charge(spark, inputs, tmp_path):
+    downloads = str(tmp_path / "downloads")
+    for kind in ("geojson", "kml"):
+        name = f"export_ken_roads_lines_{kind}.zip"
+        resource = {"name": name, "created": "2024-1-2T3:4:5", "download_url": name}
+        content = sample_files.zipped(sample_files.export_files("ken", kind, [({"a": 1}, None)]))
+        ingest_catalog(
+            frame(spark, schemas.DATASET_CATALOG, [{"dataset_index": 0, "resources": [resource]}]),
+            frame(spark, schemas.EXPORT_ARCHIVES, [{"download_url": name, "content": content}]),
+            downloads,
+            str(tmp_path / "manifest.json"),
+        )
+    statuses = enrich_export_files(
+        downloads, inputs.predictions(), inputs.surface_classes(), str(tmp_path / "out")
+    )
+    assert_rows(statuses.select("file_name"), [("export_ken_roads_lines_kml.kml",)])
+
+
+def test_every_unreadable_file_is_in_a_stored_report(spark, tmp_path, caplog):
+    names = [(f"pub_c{number}_roadsurface_lines.geojson",) for number in range(20)]
+    rows = [{"file_name": name, "content": b"{"} for (name,) in names]
+    files = frame(spark, schemas.PUBLISHED_FILES, rows)
+    report_country_stats(files, str(tmp_path / "stats.csv"))
+    statuses = Table(spark, tmp_path / "stats.csv.files").read()
+    assert_rows(statuses.where("status = 'unreadable'").select("file_name"), names)
+
+    read_published(files)
+    _, _, path = caplog.messages[-1].partition("all 20 are listed in ")
+    assert_rows(spark.read.parquet(path).select("file_name"), names)
+
+
+def test_deliveries_of_different_layouts_load_as_one_table(spark, tmp_path):
+    rows = arrow_table([prediction("way/1", urban=1)], schemas.PREDICTIONS)
+    plain = rows.drop_columns(["source_file", "delivered_at"])
+    other = plain.set_column(2, "country_iso_a3", pa.array([["KEN", "TZA"]]))
+    other = other.set_column(3, "urban", pa.array([0], pa.int64()))
+    pq.write_table(plain, tmp_path / "predictions_1.parquet")
+    pq.write_table(other, tmp_path / "predictions_2.parquet")
+    loaded = read_prediction_files(spark, str(tmp_path), "predictions_*")
+    assert_rows(loaded.select("country_iso_a3", "urban"), [("KEN", 1), ("[KEN, TZA]", 0)])
+    pq.write_table(plain.drop_columns("length"), tmp_path / "predictions_3.parquet")
+    with pytest.raises(schemas.SchemaError, match="predictions_3.parquet lacks the columns length"):
+        read_prediction_files(spark, str(tmp_path), "predictions_*")

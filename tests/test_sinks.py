@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import csv
-import io
 import json
 import sqlite3
 from contextlib import closing
@@ -11,18 +10,14 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from tarline import storage
 from tarline.operators.exports import chosen_roads
-from tarline.sinks import geopackage
+from tarline.sinks import geopackage, road_files
 from tarline.sinks.reports import write_csv, write_lists
-from tarline.sinks.road_files import (
-    FileLayout,
-    LeftoverPieces,
-    replace_road_files,
-    write_road_files,
-)
+from tarline.sinks.road_files import FileLayout, replace_road_files, write_road_files
 from tarline.sources.folders import list_files
 from tarline.versions import VersionedFolder
 from tests import plain_readers
@@ -119,7 +114,7 @@ def test_files_follow_their_standards(spark, tmp_path):
         "SELECT data_type, srs_id, min_x, min_y, max_x, max_y FROM gpkg_contents": [
             ("features", 4326, -5, 0, 6, 9)
         ],
-        "SELECT hex(geom) FROM pub_ken_roadsurface_lines WHERE fid = 3": [
+        "SELECT hex(geom) FROM pub_ken_roadsurface_lines WHERE feature_id = 2": [
             ("47500011E6100000010200000000000000",)
         ],
     }
@@ -127,25 +122,37 @@ def test_files_follow_their_standards(spark, tmp_path):
         assert {query: database.execute(query).fetchall() for query in answers} == answers
 
 
-def test_geopackage_in_memory_with_clashing_column_names():
+def test_geopackage_renames_only_the_columns_that_clash(tmp_path):
     attributes = pa.StructArray.from_arrays([["a"], [7]], ["name", "fid"])
     batch = pa.record_batch(
         {
             "attributes": attributes,
-            "extra_values": [["b"]],
+            "extra_values": [["b", "2"]],
             "geometry_type": ["LineString"],
             "lines": [[[[1.0, 2.0], [3.0, 4.0]]]],
         }
     )
-    stream = io.BytesIO()
-    geopackage.assemble(
-        [geopackage.pack(batch, None, ["Name"])], stream, "roads", None, work_file=None
-    )
-    feature = (0, {"name": "a", "fid": 7, "Name_1": "b"}, [[(1, 2), (3, 4)]])
-    assert (
-        plain_readers.read("a.gpkg", {"a.gpkg": stream.getvalue()})
-        == (None, list(feature[1]), [feature])
-    )
+    fragment = geopackage.pack(batch, -1, {"Name": "text", "name_1": "integer"})
+    geopackage.assemble([fragment], str(tmp_path / "a.gpkg"), "roads", None, None)
+    feature = (0, {"name": "a", "fid": 7, "Name_1_1": "b", "name_1": 2}, [[(1, 2), (3, 4)]])
+    assert plain_readers.read("a.gpkg", contents(tmp_path)) == (None, list(feature[1]), [feature])
+
+
+def test_a_geopackage_for_a_remote_store_needs_a_mounted_folder(spark, tmp_path, monkeypatch):
+    store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    monkeypatch.setattr(storage, "_remote_root", lambda scheme, authority: (store, authority))
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert road_files._work_folder(spark, "s3a://bucket/out").startswith(shared)
+    monkeypatch.setattr(road_files, "intermediate_path", lambda _: "s3a://bucket/work")
+    with pytest.raises(ValueError, match="mounted"):
+        write_road_files(numbered_roads(spark, ken=1), "s3a://bucket/out", ["feature_id"])
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_country_of_any_size_is_planned_as_one_file(spark):
+    roads = spark.range(20_000_000).withColumn("export_country", F.lit("USA"))
+    plan = road_files._plan_files(roads, "export_country", None, FileLayout())
+    assert_rows(plan.select("roads", "pieces"), [(20_000_000, 1)])
 
 
 def test_a_rerun_replaces_its_countries_and_leaves_the_others(spark, tmp_path):
@@ -158,7 +165,7 @@ def test_a_rerun_replaces_its_countries_and_leaves_the_others(spark, tmp_path):
     assert sizes == {"ken": 1, "tza": 2}
 
 
-def test_large_countries_are_cut_and_old_pieces_never_mix_with_new(spark, tmp_path):
+def test_countries_are_cut_into_pieces_on_request(spark, tmp_path):
     layout = FileLayout(("geojson",), rows_per_file=4)
     write_road_files(numbered_roads(spark, ken=10, tza=4), str(tmp_path), ["feature_id"], layout)
     before = contents(tmp_path)
@@ -181,18 +188,13 @@ def test_large_countries_are_cut_and_old_pieces_never_mix_with_new(spark, tmp_pa
         == list(range(-13, 1))
     )
 
-    with pytest.raises(LeftoverPieces, match="lines_3"):
-        write_road_files(numbered_roads(spark, ken=5), str(tmp_path), ["feature_id"], layout)
-    assert contents(tmp_path) == before
-
 
 def test_a_new_version_shows_no_piece_of_an_earlier_run(spark, tmp_path):
     layout = FileLayout(("gpkg",), zipped=True, rows_per_file=4)
     replace_road_files(numbered_roads(spark, ken=10, tza=1), str(tmp_path), ["feature_id"], layout)
     replace_road_files(numbered_roads(spark, ken=2), str(tmp_path), ["feature_id"], layout)
-    assert list(contents(VersionedFolder(tmp_path).current())) == [
-        "pub_ken_roadsurface_lines.gpkg.zip"
-    ]
+    for release in (VersionedFolder(tmp_path).current(), tmp_path / "current"):
+        assert list(contents(release)) == ["pub_ken_roadsurface_lines.gpkg.zip"]
 
 
 def test_a_failed_write_fails_the_job_and_leaves_no_draft(spark, tmp_path):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import json
+import zipfile
 from pathlib import Path
 
 import pytest
@@ -73,13 +74,15 @@ def test_all_formats_give_the_same_features(spark, tmp_path, slice_bytes):
     }
     files["export_big endian #1.GPKG"] = sample_files.geopackage(FEATURES, order=">")
     files["export_indented.geojson"] = b"\xef\xbb\xbf" + sample_files.geojson(FEATURES, indent=2)
+    collection = json.loads(sample_files.geojson(FEATURES))
+    files["export_sorted.geojson"] = json.dumps(collection, sort_keys=True).encode()
     files["other.geojson"] = sample_files.geojson(FEATURES)
     scan = scan_export_folder(spark, fill(tmp_path, files), slice_bytes=slice_bytes).stored()
 
-    assert list(by_file(scan.features()).values()) == [expected_features()] * 6
+    assert list(by_file(scan.features()).values()) == [expected_features()] * 7
     assert_rows(
         scan.files().select("error", "crs", "features", "non_line_features"),
-        [(None, "EPSG:4326", 150, 30)] * 6,
+        [(None, "EPSG:4326", 150, 30)] * 7,
     )
     slices = scan.rows.groupBy("file_name").max("part").collect()
     assert all((last > 2) == (slice_bytes == 1500) for _, last in slices)
@@ -122,9 +125,6 @@ def test_files_that_cannot_be_cut_are_read_whole(spark, tmp_path):
         feature["parts"] = [{"type": "Feature", "properties": {}}] * 3
     files = {
         "export_nested.geojson": json.dumps(nested).encode(),
-        "export_sorted.geojson": json.dumps(
-            json.loads(sample_files.geojson(FEATURES)), sort_keys=True
-        ).encode(),
         "export_folders.kml": "".join(
             ["<kml>", *marks[:50], "<Folder>", *marks[50:99], "</Folder>", *marks[99:], "</kml>"]
         ).encode(),
@@ -281,3 +281,41 @@ def test_tree_listing_shows_empty_folders(spark, tmp_path):
         ("continent=Africa/country=NA", True),
     ]
     assert_rows(list_tree(spark, tmp_path.as_uri()), expected)
+
+
+def damaged_bzip2(name: str) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_BZIP2) as archive:
+        archive.writestr(name, sample_files.geojson(FEATURES))
+    return content.getvalue().replace(b"1AY&SY", b"broken")
+
+
+@pytest.mark.parametrize("slice_bytes", [10**9, 1500], ids=["whole", "sliced"])
+def test_a_damaged_bzip2_member_spoils_only_its_own_file(spark, slice_bytes):
+    contents = {"bad": damaged_bzip2("a.geojson"), "good": zipped({"a.kml": sample_files.kml([])})}
+    scan = scan_archives(archives(spark, contents), FORMATS, slice_bytes=slice_bytes)
+    assert_rows(scan.errors().select("download_url"), [("bad",)])
+    assert scan.files().count() == 2
+
+
+@pytest.mark.parametrize("unpack", [unpack_apart, unpack_together])
+def test_every_member_is_written_whatever_its_name(spark, tmp_path, unpack):
+    names = ["a", "a/b", "../c.kml", "c.kml", "c~1.kml", "é" * 300 + ".kml", "d/" * 3000 + "e"]
+    contents = {
+        "odd": zipped({name: name.encode() for name in names}),
+        "bad": damaged_bzip2("a.geojson"),
+        "other": zipped({"a/b/c": b"a/b/c"}),
+    }
+    listed = unpack(archives(spark, contents), str(tmp_path))
+    expected = [("odd", name, "ok") for name in names]
+    expected += [("bad", None, "bad_archive"), ("other", "a/b/c", "ok")]
+    assert_rows(listed.select("download_url", "member", "status"), expected)
+    written = {data.decode(): path for path, data in files_below(tmp_path).items()}
+    assert sorted(written) == sorted([*names, "a/b/c"])
+    assert written["c.kml"].endswith("c.kml") and written["../c.kml"].endswith("c~2.kml")
+
+
+def test_a_storage_failure_is_not_mistaken_for_a_bad_archive(spark, tmp_path):
+    (tmp_path / "out").touch()
+    with pytest.raises(PythonException, match="Error"):
+        unpack_apart(archives(spark, {"a": zipped({"a": b""})}), str(tmp_path / "out" / "below"))
