@@ -43,7 +43,12 @@ SELECT * EXCLUDE (file_name, geometry), {ROUNDED_GEOMETRY} AS geometry FROM {ENR
 
 def enrich_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the newest exports, enrich them from files to files and give each country's status."""
-    inputs, folder = tables(spark, data_dir), new_folder(spark, "enriched-files")
+    return ingest_and_enrich(spark, data_dir, new_folder(spark, "enriched-files"))
+
+
+def ingest_and_enrich(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """``enrich_export_files`` with its ``downloads`` and its ``enriched`` output in ``folder``."""
+    inputs = tables(spark, data_dir)
     ingest_into(spark, data_dir, folder)
     return enrich.enrich_export_files(
         storage.join(folder, "downloads"),

@@ -98,8 +98,10 @@ def geopackage(
     columns: list[str] | None = None,
     order: str = "<",
     epsg: int | None = 4326,
+    types: dict[str, str] | None = None,
 ) -> bytes:
     columns = columns or list(features[0][0])
+    declared = ", ".join(f'"{name}" {(types or {}).get(name, "")}' for name in columns)
     with closing(sqlite3.connect(":memory:")) as database:
         database.executescript(f"""
             CREATE TABLE gpkg_spatial_ref_sys (srs_id, organization, organization_coordsys_id);
@@ -111,8 +113,7 @@ def geopackage(
                 ('zebra', 'features'), ('a', 'tiles'), ('my roads', 'features');
             INSERT INTO gpkg_geometry_columns VALUES ('zebra', 'g', 7), ('my roads', 'shape', 7);
             CREATE TABLE zebra (id INTEGER PRIMARY KEY, g);
-            CREATE TABLE "my roads" (
-                id INTEGER PRIMARY KEY, shape, {", ".join(f'"{name}"' for name in columns)});
+            CREATE TABLE "my roads" (id INTEGER PRIMARY KEY, shape, {declared});
         """)
         for index, (values, lines) in reversed(list(enumerate(features))):
             row = [5 + 3 * index, _geopackage_blob(lines, order), *map(values.get, columns)]
