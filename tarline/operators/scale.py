@@ -45,7 +45,14 @@ def fits_broadcast(frame: DataFrame, max_rows: int) -> bool:
 
 
 def pin(frame: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
-    """Store a frame now, for repeated use, and have it broadcast if it measures small enough."""
+    """Compute a frame now, for repeated use, and have it broadcast if it measures small enough.
+
+    What comes from a large input is stored first, and so computed once whatever its size.
+    """
+    if _reads_little(frame):
+        head = frame.limit(max_rows + 1).toArrow()
+        if head.num_rows <= max_rows and head.nbytes <= MAX_BROADCAST_BYTES:
+            return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
     stored = materialize(frame)
     return F.broadcast(stored) if fits_broadcast(stored, max_rows) else stored
 
@@ -85,7 +92,8 @@ def semi_join(frame: DataFrame, keys: DataFrame, max_keys: int = MAX_BROADCAST_K
     return frame.join(hinted, keys.columns, "left_semi")
 
 
-def _hot_keys(frame: DataFrame, keys: list[str], hot_rows: int) -> DataFrame | None:
+def hot_keys(frame: DataFrame, keys: list[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame | None:
+    """The keys that a sample shows to have about ``hot_rows`` rows or more, if there are any."""
     if _reads_little(frame):
         return None
     share = min(1.0, _HOT_KEY_SIGHTINGS / hot_rows)
@@ -113,9 +121,16 @@ def left_join(
     ``narrow_to``.
     """
     keys = list(keys)
-    hot = _hot_keys(right, keys, hot_rows)
+    hot = hot_keys(right, keys, hot_rows)
     if selective:
         right = narrow_to(right, left.select(keys))
+    return left_join_around(left, right, keys, hot)
+
+
+def left_join_around(
+    left: DataFrame, right: DataFrame, keys: list[str], hot: DataFrame | None
+) -> DataFrame:
+    """``left_join`` for a right side whose ``hot_keys`` are already known."""
     if hot is None:
         return left.join(right, keys, "left")
     usual = left.join(hot, keys, "left_anti").join(right.join(hot, keys, "left_anti"), keys, "left")

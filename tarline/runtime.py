@@ -7,7 +7,7 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from functools import cache
@@ -89,7 +89,7 @@ def intermediate_path(spark: SparkSession) -> str:
     return storage.join(_intermediate_folder(shared_folder(spark)), uuid.uuid4().hex)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame once, as a table in the shared folder that lasts until the program ends.
 
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the table
@@ -97,7 +97,9 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = intermediate_path(spark)
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    gathered = frame.hint("rebalance", *partition_by) if partition_by else frame
+    writer = gathered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(frame.schema).parquet(path)
 
 

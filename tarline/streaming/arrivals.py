@@ -27,7 +27,10 @@ def arriving_rows(
 def arriving_files(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """``file_name``, ``path`` and ``size`` of the non-empty files that land in a folder."""
+    """``file_name``, ``path`` and ``size`` of the non-empty files that land in a folder.
+
+    An empty file starts a batch but gives no row; see ``jobs.track_published_folder``.
+    """
     files = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,13 +22,14 @@ from tarline.functions.times import month_start
 from tarline.operators.catalog import newest_resources
 from tarline.operators.enrich import ROAD_KEY, numbered_predictions, numbered_roads, settle_surfaces
 from tarline.operators.exports import file_countries
-from tarline.operators.predictions import RECENCY, current, delivered, fingerprint, served_countries
-from tarline.operators.scale import first_per_group, left_join, pin
+from tarline.operators.predictions import current, delivered, fingerprint, latest
+from tarline.operators.scale import first_per_group, hot_keys, left_join_around, narrow_to, pin
 from tarline.operators.stats import length_metrics, sum_files
-from tarline.runtime import ship_package
-from tarline.schemas import PREDICTIONS
+from tarline.runtime import materialize, ship_package
+from tarline.sources.folders import list_files
 from tarline.sources.published import measure_files
-from tarline.streaming.tables import keep_appended, keep_replaced, keep_upserted
+from tarline.streaming.arrivals import arriving_files
+from tarline.streaming.tables import keep_appended, keep_merged, keep_replaced, state_on_disk
 from tarline.versions import Table
 
 LATE_AFTER_DAYS = 90
@@ -45,15 +46,19 @@ def enrich_arrivals(
     """Enrich a stream of export roads into a table split by ``export_country``.
 
     Every file with a country counts, since a stream cannot know which will be a country's first.
+    The predictions are keyed and stored by country once, so a batch reads only its own countries.
     """
-    predictions = current(predictions, naming)
-    countries, numbered = pin(served_countries(predictions)), numbered_predictions(predictions)
+    keyed = numbered_predictions(current(predictions, naming))
+    numbered = materialize(keyed, partition_by=["export_country"])
+    countries, hot = pin(numbered.select("export_country").distinct()), hot_keys(numbered, ROAD_KEY)
 
     def enrich(batch: DataFrame) -> DataFrame:
-        roads = numbered_roads(batch.join(pin(file_countries(batch, naming)), "file_name"))
-        return settle_surfaces(
-            left_join(roads, numbered, ROAD_KEY, selective=True), countries, surface_classes
-        )
+        files = pin(file_countries(batch, naming))
+        roads = numbered_roads(batch.join(files, "file_name"))
+        present = [country for (country,) in files.select("export_country").distinct().collect()]
+        nearby = numbered.where(F.col("export_country").isin(present))
+        pairs = left_join_around(roads, narrow_to(nearby, roads.select(ROAD_KEY)), ROAD_KEY, hot)
+        return settle_surfaces(pairs, countries, surface_classes)
 
     return keep_appended(
         exports, Table(exports.sparkSession, path, ["export_country"]), enrich, interval
@@ -72,7 +77,7 @@ def track_country_totals(
 ) -> StreamingQuery:
     """Keep each country's kilometres by stored label, counting a resent row once.
 
-    The state holds a fingerprint of each row, not the row.
+    The state holds a fingerprint of each row, not the row, and lies on disk.
     """
     rows = current(predictions, naming).select(
         fingerprint().alias("fingerprint"),
@@ -88,7 +93,8 @@ def track_country_totals(
     totals = served.groupBy(F.lower("code").alias("country")).agg(
         F.count("*").alias("prediction_rows"), *length_metrics()
     )
-    return keep_replaced(totals, Table(predictions.sparkSession, path), interval)
+    with state_on_disk(predictions.sparkSession):
+        return keep_replaced(totals, Table(predictions.sparkSession, path), interval)
 
 
 def track_newest_resources(
@@ -103,10 +109,8 @@ def track_latest_predictions(
     predictions: DataFrame, path: str, naming: Naming = DEFAULT_NAMING, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the latest row of every road. An earlier row that arrives late changes nothing."""
-    identified = delivered(predictions, naming).where(F.col("osm_id").isNotNull())
-    newest = identified.groupBy("osm_id").agg(F.max(F.struct(*RECENCY)).alias("newest"))
-    rows = newest.select(*[f"newest.{name}" for name in PREDICTIONS.names])
-    return keep_upserted(rows, Table(predictions.sparkSession, path), ["osm_id"], interval)
+    table = Table(predictions.sparkSession, path)
+    return keep_merged(delivered(predictions, naming), table, "osm_id", latest, interval)
 
 
 def surface_totals(latest_predictions: DataFrame) -> DataFrame:
@@ -141,6 +145,25 @@ def track_published_files(
     )
 
 
+def track_published_folder(
+    spark: SparkSession,
+    folder: str,
+    path: str,
+    naming: Naming = DEFAULT_NAMING,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """``track_published_files`` for a folder, whose listing adds the empty files."""
+    table = Table(spark, path)
+
+    def measure(batch: DataFrame) -> DataFrame:
+        empty = list_files(spark, folder).where(F.col("size") == 0)
+        if table.exists():
+            empty = empty.join(table.read(), "file_name", "left_anti")
+        return measure_files(batch.unionByName(empty), naming)
+
+    return keep_appended(arriving_files(spark, folder), table, measure, interval)
+
+
 def published_totals(file_figures: DataFrame) -> DataFrame:
     """Country statistics from the table of ``track_published_files``; format twins count once."""
     return sum_files(first_per_group(file_figures, ["country", "piece"], ["file_name"]))

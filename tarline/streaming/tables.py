@@ -6,14 +6,36 @@ A stream's checkpoint lives in its table's folder, so the two cannot drift apart
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tarline import storage
+from tarline.operators.scale import semi_join
 from tarline.versions import Table
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_choosing_store = threading.Lock()
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have streams started in this block keep their state in RocksDB, unless a store is set."""
+    with _choosing_store:
+        is_open = spark.conf.get(STATE_STORE, None) is None
+        if is_open:
+            spark.conf.set(STATE_STORE, ROCKSDB)
+        try:
+            yield
+        finally:
+            if is_open:
+                spark.conf.unset(STATE_STORE)
+
 
 def _start(
     stream: DataFrame,
@@ -39,11 +61,26 @@ def keep_replaced(totals: DataFrame, table: Table, interval: str | None = None)
     )
 
 
-def keep_upserted(
-    aggregate: DataFrame, table: Table, key: Sequence[str], interval: str | None = None
+def keep_merged(
+    stream: DataFrame,
+    table: Table,
+    key: str,
+    winners: Callable[[DataFrame], DataFrame],
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Store only those rows of a large streaming aggregate that each batch has touched."""
-    return _start(aggregate, table, "update", lambda rows, _: table.upsert(rows, key), interval)
+    """Keep one row per ``key``: the one that ``winners`` picks from the stored and the new ones.
+
+    The table is the only state, and only the keys of a batch are written. A replayed batch picks
+    the same rows again.
+    """
+
+    def merge(batch: DataFrame, _: int) -> None:
+        if table.exists():
+            keys = batch.select(key).distinct()
+            batch = batch.unionByName(semi_join(table.read(), keys))
+        table.upsert(winners(batch), [key])
+
+    return _start(stream, table, "append", merge, interval)
 
 
 def keep_appended(

@@ -10,7 +10,7 @@ import pytest
 from tarline.queries import streams
 from tarline.sources.inputs import TABLES, Inputs
 from tarline.streaming import jobs
-from tarline.streaming.arrivals import arriving_files, arriving_rows, replay
+from tarline.streaming.arrivals import arriving_rows, replay
 from tarline.versions import Table, VersionedFolder
 from tests import sample_files
 from tests.comparing import assert_rows, run_sql
@@ -57,7 +57,8 @@ def test_a_stop_between_table_and_checkpoint_doubles_nothing(
     assert_rows(result.select(expected.column_names), expected)
 
 
-def test_a_twin_that_lands_later_but_sorts_first_replaces_the_figures(spark, tmp_path):
+@pytest.mark.parametrize("broken", [b"{", b""], ids=["cut off", "empty"])
+def test_a_twin_that_lands_later_but_sorts_first_replaces_the_figures(spark, tmp_path, broken):
     landing = tmp_path / "landing"
     landing.mkdir()
     values = {
@@ -69,9 +70,7 @@ def test_a_twin_that_lands_later_but_sorts_first_replaces_the_figures(spark, tmp
 
     def land(name: str, content: bytes):
         (landing / name).write_bytes(content)
-        jobs.track_published_files(
-            arriving_files(spark, str(landing)), str(tmp_path / "table")
-        ).awaitTermination()
+        jobs.track_published_folder(spark, str(landing), str(tmp_path / "table")).awaitTermination()
         return jobs.published_totals(Table(spark, tmp_path / "table").read()).select(
             "files", "unreadable_files", "total_paved_length"
         )
@@ -80,7 +79,7 @@ def test_a_twin_that_lands_later_but_sorts_first_replaces_the_figures(spark, tmp
         land("pub_ken_roadsurface_lines.gpkg", sample_files.geopackage([(values, None)])),
         [(1, 0, 2.0)],
     )
-    assert_rows(land("pub_ken_roadsurface_lines.geojson", b"{"), [(1, 1, None)])
+    assert_rows(land("pub_ken_roadsurface_lines.geojson", broken), [(1, 1, None)])
     assert Table(spark, tmp_path / "table").read().count() == 2
 
 
@@ -91,3 +90,15 @@ def test_a_replay_comes_in_several_batches(spark, awkward_tables, tmp_path):
     query = jobs.track_imagery_months(stream, str(tmp_path))
     query.awaitTermination()
     assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 3
+
+
+def test_state_that_grows_with_the_rows_stays_off_the_heap(spark, awkward_tables, tmp_path):
+    def state_of(job) -> list:
+        table = os.path.join(awkward_tables, "predictions.parquet")
+        query = job(replay(spark, table, TABLES["predictions"], 1), str(tmp_path / job.__name__))
+        query.awaitTermination()
+        return query.lastProgress.stateOperators
+
+    fingerprints = state_of(jobs.track_country_totals)[-1]
+    assert any(name.startswith("rocksdb") for name in fingerprints.customMetrics)
+    assert state_of(jobs.track_latest_predictions) == []
