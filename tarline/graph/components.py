@@ -12,7 +12,7 @@ from tarline.runtime import materialize
 
 
 def least_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``size`` nodes, the least node that the edges from ``a`` to ``b`` connect it to."""
+    """For each of ``size`` nodes, the least that it reaches over the edges from ``a`` to ``b``."""
     root = np.arange(size)
     while len(a):
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))

@@ -3,41 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from tarline.graph.blocks import RowIndex, by_block
-from tarline.operators.scale import first_per_group, pin
-from tarline.runtime import materialize
+from tarline.graph.blocks import RowIndex
+from tarline.graph.exchange import Kind, exchange, mail, unbundled
 
 # The search with this number ignores lengths, and so finds the routes of fewest roads.
 FEWEST_HOPS = -1
+LINK_COLUMNS = ("block", "road", "metres", "junction", "on_edge")
 
-_ROUTE = {"node": pa.int64(), "distance": pa.float64(), "hops": pa.int32(), "previous": pa.int64()}
-# Routes travel in bundles: one search's routes to some roads, or some junctions, of one block.
-_BUNDLES = pa.schema(
-    {"block": pa.int32(), "search": pa.int32(), "to_roads": pa.bool_()}
-    | {name: pa.list_(kind) for name, kind in _ROUTE.items()}
-)
+_NO_HOPS = np.iinfo(np.int32).max - 1
 
 
-class _Routes:
+class Routes:
     """The best routes so far to a block's roads, or its junctions: a slot per search and node."""
 
     def __init__(self, searches: np.ndarray, node_of_link: np.ndarray) -> None:
         self.searches = searches
         self.nodes, self.of_link = np.unique(node_of_link, return_inverse=True)
         self.links = RowIndex(self.of_link, len(self.nodes))
-        slots = len(searches) * len(self.nodes)
-        self.distance = np.full(slots, np.inf)
-        self.hops = np.full(slots, np.iinfo(np.int32).max, np.int32)
-        self.previous = np.full(slots, -1)
+        self.size = len(searches) * len(self.nodes)
+        self.distance = np.full(self.size, np.inf)
+        self.hops = np.full(self.size, _NO_HOPS, np.int32)
+        self.changed = np.zeros(self.size, bool)
 
     def slot(self, search: np.ndarray, link: np.ndarray) -> np.ndarray:
         """The slots at this end of some links."""
@@ -49,95 +42,128 @@ class _Routes:
         origin, link = self.links.rows(node)
         return slots[origin], search[origin], link
 
-    def improve(
-        self, slots: np.ndarray, distance: np.ndarray, hops: np.ndarray, previous: np.ndarray
-    ) -> np.ndarray:
+    def partners(self) -> np.ndarray:
+        """For each link of a node that has exactly two, the other one; else -1."""
+        firsts = self.links.starts[:-1][np.diff(self.links.starts) == 2]
+        one, other = self.links.order[firsts], self.links.order[firsts + 1]
+        partners = np.full(len(self.of_link), -1)
+        partners[one], partners[other] = other, one
+        return partners
+
+    def improve(self, slots: np.ndarray, distance: np.ndarray, hops: np.ndarray) -> np.ndarray:
         """Keep those of the given routes that are better, and return their slots."""
         known = self.distance[slots]
-        better = np.flatnonzero(
-            (distance < known) | (distance == known) & (hops < self.hops[slots])
+        better = (distance < known) | (distance == known) & (hops < self.hops[slots])
+        slots, distance, hops = slots[better], distance[better], hops[better].astype(np.int32)
+        np.minimum.at(self.distance, slots, distance)
+        shortest = distance == self.distance[slots]
+        self.hops[slots], self.changed[slots] = _NO_HOPS, True
+        np.minimum.at(self.hops, slots[shortest], hops[shortest])
+        slots.sort()
+        return np.concatenate([slots[:1], slots[1:][slots[1:] != slots[:-1]]])
+
+    def unpack(self, bundles: pa.Table, kind: Kind) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The slots, values and hops in the bundles of one kind."""
+        bundles = bundles.filter(pc.equal(bundles["kind"], int(kind)))
+        node, value, hops = (
+            pc.list_flatten(bundles[name]).to_numpy() for name in ("node", "value", "hops")
         )
-        np.minimum.at(self.distance, slots[better], distance[better])
-        better = better[distance[better] == self.distance[slots[better]]]
-        better = better[np.lexsort((previous[better], hops[better], slots[better]))]
-        best = better[np.diff(slots[better], prepend=-1) != 0]
-        self.hops[slots[best]] = hops[best]
-        self.previous[slots[best]] = previous[best]
-        return slots[best]
-
-    def load(self, bundles: pa.Table) -> np.ndarray:
-        """Take in bundled routes, and return the slots that they improve."""
-        node, *route = (pc.list_flatten(bundles[name]).to_numpy() for name in _ROUTE)
         sizes = pc.list_value_length(bundles["node"]).to_numpy()
         search = np.repeat(np.searchsorted(self.searches, bundles["search"].to_numpy()), sizes)
-        return self.improve(search * len(self.nodes) + np.searchsorted(self.nodes, node), *route)
+        return search * len(self.nodes) + np.searchsorted(self.nodes, node), value, hops
 
-    def bundles(self, wanted_links: np.ndarray | slice) -> Iterator[dict]:
-        """Per search, the routes that reach one of the wanted links."""
-        nodes = np.unique(self.of_link[wanted_links])
+    def pack(self, kind: Kind, values: np.ndarray, wanted: np.ndarray) -> Iterator[dict]:
+        """The values of the wanted slots, as one bundle per search."""
         for index, search in enumerate(self.searches):
-            slots = index * len(self.nodes) + nodes
-            route = (
-                self.nodes[nodes],
-                self.distance[slots],
-                self.hops[slots],
-                self.previous[slots],
-            )
-            if (reached := self.previous[slots] >= 0).any():
-                yield {"search": search} | {
-                    name: values[reached] for name, values in zip(_ROUTE, route)
-                }
-
-
-def _search_block(key: tuple, links: pa.Table, bundles: pa.Table) -> pa.Table:
-    """Follow the routes offered at junctions as far as they beat the block's earlier ones."""
-    searches = np.unique(bundles["search"].to_numpy())
-    roads, junctions = (_Routes(searches, links[end].to_numpy()) for end in ("road", "junction"))
-    metres, counts_metres = links["metres"].to_numpy(), searches != FEWEST_HOPS
-    road_of_link = links["road"].to_numpy()
+            first = index * len(self.nodes)
+            if len(nodes := np.flatnonzero(wanted[first : first + len(self.nodes)])):
+                found = {"value": values[first + nodes], "hops": self.hops[first + nodes]}
+                yield {"search": search, "kind": kind, "node": self.nodes[nodes], **found}
 
-    roads.load(bundles.filter(pc.field("to_roads")))
-    frontier = junctions.load(bundles.filter(~pc.field("to_roads")))
-    while len(frontier):
-        at, search, link = junctions.leave(frontier)
-        distance = junctions.distance[at] + metres[link] * counts_metres[search]
-        entered = roads.improve(
-            roads.slot(search, link), distance, junctions.hops[at] + 1, junctions.previous[at]
-        )
-        via, search, link = roads.leave(entered)
-        frontier = junctions.improve(
-            junctions.slot(search, link), roads.distance[via], roads.hops[via], road_of_link[link]
-        )
 
-    found = {
-        True: roads.bundles(slice(None)),
-        False: junctions.bundles(links["on_edge"].to_numpy()),
-    }
-    rows = [
-        {"block": key[0].as_py(), "to_roads": kind, **bundle}
-        for kind in found
-        for bundle in found[kind]
-    ]
-    return pa.Table.from_pylist(rows, _BUNDLES)
+class Block:
+    """A block's links, with the routes that its bundles record."""
+
+    def __init__(self, links: pa.Table, bundles: pa.Table) -> None:
+        self.searches, self.metres = np.unique(bundles["search"]), links["metres"].to_numpy()
+        self.roads = Routes(self.searches, links["road"].to_numpy())
+        self.junctions = Routes(self.searches, links["junction"].to_numpy())
+        on_edge = np.zeros(len(self.junctions.nodes), bool)
+        on_edge[self.junctions.of_link] = links["on_edge"].to_numpy()
+        self.on_edge = np.tile(on_edge, len(self.searches))
+
+        self.junctions.improve(*self.junctions.unpack(bundles, Kind.JUNCTION_ROUTES))
+        self.arrive(self.roads.improve(*self.roads.unpack(bundles, Kind.ROAD_ROUTES)))
+
+    def arrive(self, road_slots: np.ndarray) -> np.ndarray:
+        """Pass these roads' routes on to their junctions, and return the slots that improve."""
+        via, search, link = self.roads.leave(road_slots)
+        slots = self.junctions.slot(search, link)
+        return self.junctions.improve(slots, self.roads.distance[via], self.roads.hops[via])
+
 
+class _Chains:
+    """Runs of roads that meet end to end without a branch, which a search crosses in one step.
 
-def _bundled(offers: DataFrame) -> DataFrame:
-    routes = [F.array(name).alias(name) for name in _ROUTE]
-    return offers.select("block", "search", F.lit(False).alias("to_roads"), *routes)
+    A link stands for entering its road at its junction. Each knows the link at the head of its
+    chain, and the ``metres`` and ``hops`` from there to the end of its own road.
+    """
+
+    def __init__(self, block: Block, stops: np.ndarray) -> None:
+        junction = block.junctions.of_link
+        far_end, across = block.roads.partners(), block.junctions.partners()
+        is_stop = np.zeros(len(block.junctions.nodes), bool)
+        is_stop[stops] = is_stop[junction[(across < 0) | (far_end < 0)]] = True
+        follows = ~is_stop[junction]
+
+        head = np.where(follows, far_end[across], np.arange(len(junction)))
+        metres, hops = block.metres * follows, follows.astype(np.int64)
+        for _ in range(len(junction).bit_length()):
+            if not follows[head].any():
+                break
+            metres, hops, head = metres + metres[head], hops + hops[head], head[head]
+        self.metres, self.hops = metres + block.metres[head], hops + 1
+        self.from_head = RowIndex(head, len(head))
 
 
-def _unbundled(bundles: DataFrame) -> DataFrame:
-    return bundles.select("block", "search", F.inline(F.arrays_zip(*_ROUTE)))
+def _search_block(links: pa.Table, bundles: pa.Table) -> Iterator[dict]:
+    """Follow the routes offered at junctions as far as they beat the block's earlier ones."""
+    block = Block(links, bundles)
+    roads, junctions, counts_metres = block.roads, block.junctions, block.searches != FEWEST_HOPS
+    roads.changed[:] = junctions.changed[:] = False
+    frontier = junctions.improve(*junctions.unpack(bundles, Kind.MAIL))
+    yield from junctions.pack(Kind.JUNCTION_ROUTES, junctions.distance, junctions.changed)
+
+    junctions.changed[:] = False
+    chains = _Chains(block, frontier % len(junctions.nodes))
+    while len(frontier):
+        at, search, heads = junctions.leave(frontier)
+        origin, link = chains.from_head.rows(heads)
+        at, search = at[origin], search[origin]
+        distance = junctions.distance[at] + np.where(counts_metres[search], chains.metres[link], 0)
+        hops = junctions.hops[at] + chains.hops[link]
+        frontier = block.arrive(roads.improve(roads.slot(search, link), distance, hops))
 
+    yield from roads.pack(Kind.ROAD_ROUTES, roads.distance, roads.changed)
+    yield from junctions.pack(Kind.NEWS, junctions.distance, junctions.changed & block.on_edge)
 
-def _search(links: DataFrame, bundles: DataFrame, blocks: int) -> DataFrame:
-    # Both sides stem from the links; renaming gives the bundles columns of their own.
-    paired = by_block(links, blocks).cogroup(by_block(bundles.toDF(*bundles.columns), blocks))
-    return paired.applyInArrow(_search_block, from_arrow_schema(_BUNDLES))
+
+def starting_mail(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """The value 0 for every junction that a ``search`` starts from, in all blocks there."""
+    origins = starts.select("search", "junction").distinct()
+    offers = origins.join(links.select("junction", "block").distinct(), "junction")
+    values = {"node": F.col("junction"), "value": F.lit(0.0), "hops": F.lit(0)}
+    return mail(offers.withColumns(values))
+
+
+def search_routes(links: DataFrame, starts: DataFrame, blocks: int) -> DataFrame:
+    """The log of ``shortest_routes``, from which a ``Block`` can be restored."""
+    links = links.select(*LINK_COLUMNS)
+    return exchange(links, starting_mail(links, starts), blocks, _search_block)
 
 
 def shortest_routes(links: DataFrame, starts: DataFrame, blocks: int) -> DataFrame:
-    """For each ``search`` and every ``road`` it reaches: ``distance``, ``hops`` and ``previous``.
+    """For each ``search`` and every ``road`` that it reaches: ``distance`` and ``hops``.
 
     ``links`` are the junction links of the roads that may be used. ``starts`` are those of the
     roads to start from, with a ``search`` number. A distance includes the road reached but not the
@@ -146,29 +172,7 @@ def shortest_routes(links: DataFrame, starts: DataFrame, blocks: int) -> DataFra
     A block that finds a better route to a junction on its edge offers it to the other blocks at
     that junction. Only those search on, until no route improves.
     """
-    links = links.select("block", "road", "metres", "junction", "on_edge")
-    junction = F.col("junction").alias("node")
-    gates = links.where("on_edge").select(junction, "block").distinct()
-    origins = starts.groupBy("search", junction).agg(
-        F.lit(0.0).alias("distance"), F.lit(0).alias("hops"), F.min("road").alias("previous")
-    )
-    offers = origins.join(links.select(junction, "block").distinct(), "node")
-    found, best = materialize(_search(links, _bundled(offers), blocks)), None
-
-    for step in count() if blocks > 1 else ():
-        arrivals = _unbundled(found.where(~F.col("to_roads"))).withColumn("step", F.lit(step))
-        known = arrivals if best is None else arrivals.unionByName(best)
-        preference = ["distance", "hops", "step", "previous", "block"]
-        best = materialize(first_per_group(known, ["search", "node"], preference))
-        news = best.where((F.col("step") == step) & (F.col("hops") > 0))
-        offers = (
-            news.withColumnRenamed("block", "finder").join(gates, "node").where("block != finder")
-        )
-        active = pin(offers.select("block").distinct())
-        if active.isEmpty():
-            break
-        routes = found.where("to_roads")
-        bundles = routes.join(active, "block", "left_semi").unionByName(_bundled(offers))
-        searched = _search(links.join(active, "block", "left_semi"), bundles, blocks)
-        found = materialize(searched.unionByName(routes.join(active, "block", "left_anti")))
-    return _unbundled(found.where("to_roads")).withColumnRenamed("node", "road")
+    found = unbundled(search_routes(links, starts, blocks), Kind.ROAD_ROUTES)
+    best = F.min(F.struct(F.col("value").alias("distance"), "hops")).alias("best")
+    routes = found.groupBy("search", F.col("node").alias("road")).agg(best)
+    return routes.select("search", "road", "best.*")

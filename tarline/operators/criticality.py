@@ -2,24 +2,36 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarline.functions.surface import UNPAVED
 from tarline.graph.blocks import count_blocks, junction_links
-from tarline.graph.paths import shortest_routes
-from tarline.graph.sums import settle_sums
+from tarline.graph.traffic import trips_through
 from tarline.operators.network import RoadNetwork, has_label
 from tarline.operators.scale import number_rows, splittable, top_per_group
 from tarline.runtime import materialize
 
+TOLERANCE = 0.05
+SEARCHES_PER_TASK = 16
+# Longer roads are errors of the data. They all count as this long, so that sums stay exact.
+LONGEST_ROAD_M = 1e9
+
 
-def critical_unpaved_links(network: RoadNetwork, samples: int = 16) -> DataFrame:
+def critical_unpaved_links(network: RoadNetwork, tolerance: float = TOLERANCE) -> DataFrame:
     """Rank unpaved roads by the estimated share of all shortest trips that pass through them.
 
-    A trip joins two roads of one component. Routes are found from ``samples`` roads of every
-    component to all its others, so a component of that size or less is counted exactly.
+    A trip joins two roads of one component by the route of fewest millimetres, and then of fewest
+    roads. Routes that tie in both share the trip equally.
+
+    Routes are found from a sample of each component's roads to all its others. A road's share of
+    the trips from one start lies between 0 and 1, so 1 / (2 * tolerance)² starts keep the standard
+    error of its share of the component's trips within ``tolerance``, whatever the component's size.
+    Smaller components are counted exactly. ``trip_share_error`` is the standard error as measured.
     """
+    samples = max(math.ceil(round((2 * tolerance) ** -2, 6)), 2)
     links = materialize(junction_links(network.vertices))
     labelled = network.with_components(network.roads, links)
     sizes = labelled.groupBy("component").agg(
@@ -31,15 +43,20 @@ def critical_unpaved_links(network: RoadNetwork, samples: int = 16) -> DataFrame
     (all_trips,) = roads.agg(F.sum((size - 1) / 2)).first()
 
     passing = _sampled_passes(network, roads.where(matters), links, samples)
-    estimate = F.coalesce("passes", F.lit(0.0)) * size / F.least(size, F.lit(samples))
-    trips = F.round(F.least(F.greatest(estimate, F.lit(0.0)), (size - 1) * (size - 2) / 2), 3)
+    starts = F.least(size, F.lit(samples))
+    mean, mean_square = (F.coalesce(name, F.lit(0.0)) / starts for name in ("passes", "squares"))
+    variance = F.try_divide((mean_square - mean**2) * (1 - starts / size), starts - 1)
+    # Every trip is found from both of its ends.
+    trips = F.round(F.least(mean * size, (size - 1) * (size - 2)) / 2, 3)
+    error = F.sqrt(F.greatest(variance, F.lit(0.0))) * size / 2
     scored = roads.where(has_label(UNPAVED)).join(passing, "road", "left").select(
         "osm_id",
         "country",
         F.col("metres").alias("road_m"),
         "component_roads",
         trips.alias("trips"),
-        F.coalesce(F.try_divide(trips, F.lit(all_trips)), F.lit(0.0)).alias("trip_share"),
+        (trips / (all_trips or 1)).alias("trip_share"),
+        (F.round(error, 3) / (all_trips or 1)).alias("trip_share_error"),
     )
     return number_rows(scored, [], [F.desc("trips"), "osm_id"]).select("place", *scored.columns)
 
@@ -47,37 +64,32 @@ def critical_unpaved_links(network: RoadNetwork, samples: int = 16) -> DataFrame
 def _sampled_passes(
     network: RoadNetwork, roads: DataFrame, links: DataFrame, samples: int
 ) -> DataFrame:
-    """For each of these roads, the weighted number of sampled routes that pass it.
+    """``trips_through`` these roads from ``samples`` roads of each component.
 
-    A route counts in proportion to how far along it the road lies. That keeps the estimate unbiased
-    without favouring the roads next to a sample (Geisberger, Sanders and Schultes, 2008).
+    Searches run in lanes of ``SEARCHES_PER_TASK``, each on its own copy of the blocks.
     """
     # Small components are dealt whole into blocks of their own, where they need no exchange.
-    is_small = F.col("component_roads") * samples <= network.block_rows
-    own_blocks = count_blocks(roads.where(is_small).count() * samples, network.block_rows)
+    is_small = F.col("component_roads") * SEARCHES_PER_TASK <= network.block_rows
+    own_blocks = count_blocks(roads.where(is_small).count(), network.block_rows)
     own_block = network.blocks + F.pmod(F.hash("component"), F.lit(own_blocks))
-    placing = {
-        "block": F.when(is_small, own_block).otherwise(F.col("block")),
-        "on_edge": F.col("on_edge") & ~is_small,
-    }
-    links = materialize(
-        links.join(roads.select("road", "component", "component_roads"), "road")
-        .withColumns(placing)
+    block = F.when(is_small, own_block).otherwise(F.col("block"))
+    blocks, lanes = network.blocks + own_blocks, math.ceil(samples / SEARCHES_PER_TASK)
+
+    last_lane = (F.least("component_roads", F.lit(samples)) - 1) / SEARCHES_PER_TASK
+    lane = F.explode(F.sequence(F.lit(0), last_lane.cast("int")))
+    members = links.join(roads.select("road", "component", "component_roads"), "road")
+    copies = members.dropDuplicates(["road", "junction"]).withColumn("lane", lane).select(
+        (F.col("lane") * blocks + block).alias("block"),
+        "lane",
+        "road",
+        F.rint(F.least("metres", F.lit(LONGEST_ROAD_M)) * 1000).alias("metres"),
+        (F.col("junction") * lanes + F.col("lane")).alias("junction"),
+        (F.col("on_edge") & ~is_small).alias("on_edge"),
     )
-    blocks = network.blocks + own_blocks
+    copies = materialize(copies)
 
     sampled = top_per_group(roads, ["component"], [F.xxhash64("osm_id"), "osm_id"], samples)
-    starts = links.join(sampled.select("road", (F.col("place") - 1).alias("search")), "road")
-    tree = shortest_routes(links, starts, blocks).where(F.col("road") != F.col("previous"))
-    node, parent = (F.col(name) * samples + F.col("search") for name in ("road", "previous"))
-    hops = F.col("hops")
-    own = tree.select("block", node.alias("node"), (1 / hops).alias("amount"))
-    beyond = tree.where(hops > 1).select("block", parent.alias("node"), node.alias("source"))
-    weights = settle_sums(
-        own.unionByName(beyond, allowMissingColumns=True), blocks, network.block_rows * samples
-    )
-    return (
-        tree.join(weights, node == F.col("node"))
-        .groupBy("road")
-        .agg(F.sum(hops * F.col("value") - 1).alias("passes"))
-    )
+    search = F.col("place") - 1
+    searches = sampled.select("road", (search / SEARCHES_PER_TASK).cast("int"), search)
+    starts = materialize(copies.join(searches.toDF("road", "lane", "search"), ["road", "lane"]))
+    return materialize(trips_through(copies, starts, blocks * lanes))

@@ -11,7 +11,6 @@ from tarline.graph.blocks import junction_links
 from tarline.graph.paths import FEWEST_HOPS, shortest_routes
 from tarline.graph.sums import settle_sums
 from tarline.operators.network import RoadNetwork, has_label
-from tarline.operators.scale import splittable
 from tarline.runtime import materialize
 
 # At a junction with more links than this, neighbours vote in blocs and not road by road.
@@ -47,23 +46,48 @@ def propagate_surface(network: RoadNetwork, busy_degree: int = BUSY_DEGREE) -> D
 
 
 def _majority(nodes: np.ndarray, votes: np.ndarray) -> np.ndarray:
-    """A road casts one vote, +1 for paved or -1. A bloc, with a negative id, passes on its sum."""
+    """A road casts one vote, +1 for paved or -1. A group, with a negative id, passes on its sum."""
     return np.where(nodes < 0, votes, np.where(votes > 0, 1.0, -1.0))
 
 
+def _audiences(blocs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Terms that sum the blocs of each audience, and which audiences each ``bloc`` hears.
+
+    An audience is the blocs of one wave at one hub, less those at the listener's busier hubs. All
+    listeners with the same busier hubs share it, so the busiest junction is summed only once.
+    """
+    seats = blocs.select("*", F.posexplode("hubs").alias("rank", "junction"))
+    place = ["wave", "junction", "busier"]
+    listening = seats.withColumns(
+        {"wave": F.col("wave") - 1, "busier": F.slice("hubs", 1, "rank")}
+    ).select(*place, "bloc")
+    # Blocs have the odd negative ids.
+    even_id = -2 - 2 * F.monotonically_increasing_id()
+    numbered = materialize(listening.select(place).distinct().withColumn("node", even_id))
+    members = numbered.join(seats, ["wave", "junction"]).where(~F.arrays_overlap("busier", "hubs"))
+    terms = materialize(members.select("block", "node", F.col("bloc").alias("source")))
+    heard = listening.join(numbered.join(terms, "node", "left_semi"), place)
+    return terms, heard.select("bloc", F.col("node").alias("source"))
+
+
 def _ballots(links: DataFrame) -> DataFrame:
     """Terms that give each road the votes of its neighbours in the wave before.
 
-    Roads of one wave with the same busy junctions form a bloc. A road hears every bloc that shares
-    a busy junction with it once, and hears the rest of its neighbours one by one.
+    A road's busy junctions are its hubs, and roads of one wave with the same hubs form a bloc. A
+    road hears an audience at each of its hubs, and the rest of its neighbours one by one.
     """
+    busiest_first = F.sort_array(F.collect_set(F.struct("degree", "junction")), asc=False)
     hubs = (
         links.where("is_busy")
-        .groupBy("road", "wave")
-        .agg(F.sort_array(F.collect_set("junction")).alias("hubs"))
+        .groupBy("road", "block", "wave")
+        .agg(busiest_first["junction"].alias("hubs"))
+    )
+    blocs = materialize(
+        hubs.groupBy("wave", "hubs").agg(
+            (-1 - 2 * F.min("road")).alias("bloc"), F.min("block").alias("block")
+        )
     )
-    bloc_ids = hubs.groupBy("wave", "hubs").agg((-1 - F.min("road")).alias("bloc"))
-    memberships = hubs.join(splittable(bloc_ids), ["wave", "hubs"]).drop("wave")
+    memberships = hubs.join(blocs, ["wave", "hubs"]).select("road", "hubs", "bloc")
     vote = {
         "source": F.when(F.col("wave") > 0, F.col("road")),
         "amount": F.when(has_label(PAVED), 1.0).when(has_label(UNPAVED), -1.0),
@@ -85,11 +109,12 @@ def _ballots(links: DataFrame) -> DataFrame:
 
     at_hubs = seats.where("is_busy")
     into_blocs = at_hubs.select("block", F.col("bloc").alias("node"), "road", *vote)
-    blocs = at_hubs.select(*meeting, F.col("bloc").alias("source")).distinct()
-    from_blocs = listeners.join(blocs, meeting).select("block", "node", "source")
+    into_audiences, heard = _audiences(blocs)
+    hearers = at_hubs.select("bloc", "block", F.col("road").alias("node")).distinct()
     return (
         singly.union(into_blocs)
-        .unionByName(from_blocs, allowMissingColumns=True)
         .distinct()
         .drop("road")
+        .unionByName(into_audiences, allowMissingColumns=True)
+        .unionByName(hearers.join(heard, "bloc").drop("bloc"), allowMissingColumns=True)
     )

@@ -8,7 +8,11 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tarline.graph.blocks import junction_links
+from tarline.graph.exchange import Kind, unbundled
+from tarline.graph.paths import search_routes
 from tarline.graph.sums import settle_sums
 from tarline.operators import criticality, network, propagation
 from tarline.queries import network as queries
@@ -105,10 +109,10 @@ class Roads:
         trips = Counter()
         for start in self.label:
             tree = self.routes({start}, self.metres.get)
-            for _, step in tree.values():
-                while step not in (None, start):
-                    trips[step] += 0.5
-                    step = tree[step][1]
+            beyond = Counter()
+            for name, (_, previous) in reversed(tree.items()):
+                beyond[previous] += 1 + beyond[name]
+                trips[name] += beyond[name] / 2 * (name != start)
         return trips
 
 
@@ -249,7 +253,7 @@ def test_critical_links_are_exact_when_every_road_is_sampled(spark, block_rows):
         len(island) * (len(island) - 1) / 2 for island in roads.islands(set(roads.label))
     )
     order = sorted(roads.labelled("unpaved"), key=lambda name: (-trips[name], name))
-    ranked = criticality.critical_unpaved_links(roads.on_spark(spark, block_rows), samples=40)
+    ranked = criticality.critical_unpaved_links(roads.on_spark(spark, block_rows), tolerance=0.07)
     expected = [
         (place, name, float(trips[name]), trips[name] / all_trips)
         for place, name in enumerate(order, 1)
@@ -257,21 +261,54 @@ def test_critical_links_are_exact_when_every_road_is_sampled(spark, block_rows):
     assert_rows(ranked.select("place", "osm_id", "trips", "trip_share"), expected)
 
 
-def test_sampled_critical_links_follow_the_exact_counts(spark):
+def test_sampled_critical_links_meet_their_tolerance(spark):
     pick = random.Random(7)
-    bridge = ("way/bridge", "KE", 50.0, "unpaved", [(8, 3), (20, 3)])
+    bridge = ("way/bridge", "KE", 50.0, "unpaved", [(16, 3), (20, 3)])
     roads = Roads(
-        [*town(pick, 8, ["unpaved"], keep=1), *town(pick, 8, ["unpaved"], x0=20, keep=1), bridge]
+        [*town(pick, 16, ["unpaved"], keep=1), *town(pick, 16, ["unpaved"], x0=20, keep=1), bridge]
     )
-    exact = roads.trips_through()
-    estimated = dict(
-        rows_of(
-            criticality.critical_unpaved_links(roads.on_spark(spark, 10_000))
-            .select("osm_id", "trips")
-        )
+    exact, all_trips = roads.trips_through(), len(roads.rows) * (len(roads.rows) - 1) / 2
+    ranked = criticality.critical_unpaved_links(roads.on_spark(spark, 100_000))
+    names, shares, errors = zip(*rows_of(ranked.select("osm_id", "trip_share", "trip_share_error")))
+    truth = np.array([exact[name] / all_trips for name in names])
+    misses = np.abs(shares - truth)
+    assert misses[names.index("way/bridge")] < 0.25 * exact["way/bridge"] / all_trips
+    assert np.corrcoef(shares, truth)[0, 1] > 0.95
+    assert max(errors) <= criticality.TOLERANCE and misses.max() <= 2 * criticality.TOLERANCE
+    busy = truth > 0.05
+    assert np.mean(misses[busy] <= 3 * np.array(errors)[busy]) > 0.9
+
+
+@pytest.mark.parametrize("block_rows", [10_000, 5])
+def test_tied_routes_share_their_trip(spark, block_rows):
+    spans = {"west": 0, "one": 1, "other": 1, "a": 2, "b": 2, "c": 2, "east": 3}
+    rows = [(name, "KE", 0.1, "unpaved", [(x, 0), (x + 1, 0)]) for name, x in spans.items()]
+    ranked = criticality.critical_unpaved_links(Roads(rows).on_spark(spark, block_rows), 0.125)
+    trips = {"west": 0.0, "one": 2.0, "other": 2.0, "a": 1.0, "b": 1.0, "c": 1.0, "east": 0.0}
+    assert_rows(ranked.select("osm_id", "trips"), trips.items())
+
+
+def test_a_route_through_many_blocks_is_written_once(spark):
+    rows = [(f"way/{x:03}", "KE", 1.0, None, [(x / 10, 0), ((x + 1) / 10, 0)]) for x in range(200)]
+    chain = Roads(rows).on_spark(spark, 60)
+    links = junction_links(chain.vertices)
+    first = links.join(chain.roads.where("osm_id = 'way/000'"), "road", "left_semi")
+    log = search_routes(links, first.withColumn("search", F.lit(0)), chain.blocks)
+    assert (chain.blocks, unbundled(log, Kind.ROAD_ROUTES).count()) == (4, 200)
+
+
+def test_ballots_grow_linearly_at_hot_junctions(spark):
+    roads, local_hub = 3400, (F.col("id") / 17).cast("long")
+    links = spark.range(roads).select(
+        F.col("id").alias("road"),
+        F.lit(0).alias("block"),
+        (F.col("id") % 2).alias("wave"),
+        F.when(F.col("id") % 2 == 0, "paved").alias("label"),
+        F.lit(True).alias("is_busy"),
+        F.explode(F.array(F.lit(-1), F.lit(-2), local_hub)).alias("junction"),
     )
-    assert estimated["way/bridge"] == pytest.approx(exact["way/bridge"], rel=0.25)
-    assert np.corrcoef(list(estimated.values()), [exact[name] for name in estimated])[0, 1] > 0.95
+    links = links.withColumn("degree", F.when(F.col("junction") < 0, roads).otherwise(17))
+    assert propagation._ballots(links).count() < 4 * roads
 
 
 def test_cyclic_sums_are_refused(spark):
