@@ -8,18 +8,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarline.functions import geometry, globe
 from tarline.functions.surface import PAVED, UNPAVED
+from tarline.operators.arcs import AXES, COURSE, CUBE, arcs_of, cut, in_cubes
 from tarline.operators.matching import candidate_lines, unmatched_roads
-from tarline.operators.scale import first_per_group, semi_join, spread
+from tarline.operators.scale import first_per_group, number_rows, semi_join, splittable, spread
+from tarline.reporting import warn_about
 from tarline.runtime import materialize
 
-# Shapes are compared on the Mercator plane, which keeps angles. Its unit is a metre at the equator.
-_CELL = 80.0
-_PIXEL = 4.0
-_PIXEL_DIRECTIONS = 12
-_MAX_LATITUDE = 89.0
-_CELL_KEY = ["export_country", "cell_x", "cell_y"]
+# Lines are first cut into legs and met in coarse tiles; only legs that meet are cut any finer.
+_LEG_M = 500.0
+_TILE_M = 4000.0
+_CELL_M = 100.0
+_CUBE_KEY = ["export_country", *CUBE]
+# A crowded cell is compared in shards of so many predicted stretches.
+SHARD_ROWS = 1000
+_PLACES = 2**42
 
 
 @dataclass(frozen=True)
@@ -32,105 +35,54 @@ class ShapeTolerance:
     covered_share: float = 0.5
 
 
-def _stretches(lines: DataFrame, stretch_m: float) -> DataFrame:
-    """Cut lines into straight stretches: midpoint, unit direction, ``metres`` and ``scale``."""
-    wkt = F.col("geometry")
-    cut = globe.segments(geometry.coordinates(wkt))
-    kept = [name for name in lines.columns if name != "geometry"]
-    x1, y1, x2, y2 = (F.col(f"ends.{name}") for name in ("x1", "y1", "x2", "y2"))
-    drawable = (
-        (F.greatest(F.abs(x1), F.abs(x2), F.abs(x2 - x1)) <= 180)
-        & (F.greatest(F.abs(y1), F.abs(y2)) <= _MAX_LATITUDE)
-    )
-
-    def northing(y: Column) -> Column:
-        return globe.EARTH_RADIUS_M * F.asinh(F.tan(F.radians(y)))
-
-    segments = (
-        lines.select(*kept, F.posexplode(cut).alias("segment", "ends"))
-        .where(drawable)
-        .select(
-            *kept,
-            "segment",
-            (x1 * globe.METRES_PER_DEGREE).alias("x"),
-            northing(y1).alias("y"),
-            ((x2 - x1) * globe.METRES_PER_DEGREE).alias("dx"),
-            (northing(y2) - northing(y1)).alias("dy"),
-            F.cos(F.radians((y1 + y2) / 2)).alias("scale"),
-        )
-    )
-    span = F.sqrt(F.col("dx") ** 2 + F.col("dy") ** 2)
-    count = F.ceil(span * F.col("scale") / stretch_m).cast("int")
-    along = (F.col("step") - 0.5) / count
-    return (
-        segments.where(span > 0)
-        .withColumn("step", F.explode(F.sequence(F.lit(1), count)))
-        .select(
-            *kept,
-            "segment",
-            "step",
-            "scale",
-            (F.col("x") + along * F.col("dx")).alias("x"),
-            (F.col("y") + along * F.col("dy")).alias("y"),
-            (F.col("dx") / span).alias("ux"),
-            (F.col("dy") / span).alias("uy"),
-            (span * F.col("scale") / count).alias("metres"),
-        )
-    )
+def _near(legs: DataFrame, others: DataFrame, offset_m: float) -> DataFrame:
+    """The legs in tiles that one of the others comes close to."""
+    tiles = in_cubes(others, _TILE_M, _LEG_M + offset_m).select(_CUBE_KEY).distinct()
+    return semi_join(in_cubes(legs, _TILE_M), materialize(tiles)).drop(*CUBE)
 
 
-def _in_cells_around(stretches: DataFrame, reach_m: float) -> DataFrame:
-    reach = reach_m / F.col("scale")
-    for axis in "xy":
-        cells = F.sequence(
-            F.floor((F.col(axis) - reach) / _CELL), F.floor((F.col(axis) + reach) / _CELL)
-        )
-        stretches = stretches.withColumn(f"cell_{axis}", F.explode(cells))
-    return stretches
+def _predicted_stretches(legs: DataFrame, cells: DataFrame, stretch_m: float) -> DataFrame:
+    """The stretches in these cells, with their ``place`` from the latest delivery on.
 
-
-def _prediction_raster(predictions: DataFrame, cells: DataFrame, stretch_m: float) -> DataFrame:
-    """The latest predicted stretch of every pixel and direction in the given cells."""
-    stretches = _stretches(candidate_lines(predictions), stretch_m).withColumns(
-        {f"cell_{axis}": F.floor(F.col(axis) / _CELL) for axis in "xy"}
-    )
-    pixel = {
-        "pixel_x": F.floor(F.col("x") / _PIXEL),
-        "pixel_y": F.floor(F.col("y") / _PIXEL),
-        "direction": F.pmod(
-            F.floor(F.atan2("uy", "ux") / math.pi * _PIXEL_DIRECTIONS), F.lit(_PIXEL_DIRECTIONS)
-        ),
-    }
-    nearby = semi_join(stretches, cells).withColumns(pixel)
-    course = ["x", "y", "ux", "uy", "metres"]
-    latest_first = [F.desc("delivered_at"), "osm_id", F.desc("pred_class"), *course]
-    drawn = first_per_group(nearby, [*_CELL_KEY, *pixel], latest_first)
-    return drawn.select(*_CELL_KEY, F.struct("osm_id", "pred_class", *course).alias("other"))
+    Of identical stretches only the first is kept, since the others could never win.
+    """
+    nearby = semi_join(in_cubes(cut(legs, stretch_m), _CELL_M), cells)
+    latest_first = [F.desc("delivered_at"), "osm_id", F.desc("pred_class")]
+    distinct = first_per_group(nearby, ["export_country", *COURSE], latest_first)
+    return materialize(number_rows(distinct, [], [*latest_first, *COURSE]))
 
 
 def conflate_by_shape(
-    roads: DataFrame, predictions: DataFrame, tolerance: ShapeTolerance = ShapeTolerance()
+    roads: DataFrame,
+    predictions: DataFrame,
+    tolerance: ShapeTolerance = ShapeTolerance(),
+    shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """Carry predictions over to unmatched roads that run along predicted lines.
 
-    Roads are cut into short stretches, and each stretch takes the nearest predicted stretch that
-    runs the same way. So it does not matter where either side begins, ends or has its vertices.
-    Predictions are first drawn on a raster of a few metres, where a later delivery covers an
-    earlier one. A cell thus holds a bounded number of them, however many roads crowd into it.
+    Roads are cut into short stretches, and each takes the nearest of all predicted stretches that
+    run the same way, the latest delivered on a tie to the millimetre. So it does not matter where
+    either side begins, ends or has its vertices. Roads without a line to compare are reported.
 
     One row per road that is covered enough: ``matched_osm_id`` covers the most of it,
     ``predictions`` counts all that take part, and ``pred_class`` is the class that covers more.
     """
-    unmatched = unmatched_roads(roads, predictions).select(
-        "export_country", "feature_id", "geometry"
-    )
-    stretches = materialize(_stretches(spread(unmatched), tolerance.stretch_m))
-    probes = _in_cells_around(stretches, tolerance.offset_m + tolerance.stretch_m / 2)
-    cells = materialize(probes.select(_CELL_KEY).distinct())
-    raster = _prediction_raster(predictions, cells, tolerance.stretch_m)
-    cover = _tally_cover(_nearest_parallel(probes, raster, tolerance))
-
-    lengths = stretches.groupBy("feature_id", "export_country").agg(F.sum("metres").alias("road_m"))
+    unmatched = unmatched_roads(roads, predictions)
+    unmatched = materialize(unmatched.select("export_country", "feature_id", "geometry"))
+    legs = materialize(cut(arcs_of(spread(unmatched)), _LEG_M))
+    lineless = unmatched.drop("geometry").join(legs, "feature_id", "left_anti")
+    warn_about(lineless, "Roads without a line to compare")
+
+    predicted = cut(arcs_of(candidate_lines(predictions)), _LEG_M)
+    predicted = materialize(_near(predicted, legs, tolerance.offset_m))
+    stretches = cut(_near(legs, predicted, tolerance.offset_m), tolerance.stretch_m)
+    stretches = materialize(stretches.withColumn("stretch", F.monotonically_increasing_id()))
+    probes = in_cubes(stretches, _CELL_M, tolerance.offset_m + tolerance.stretch_m / 2)
+    cells = materialize(probes.select(_CUBE_KEY).distinct())
+    others = _predicted_stretches(predicted, cells, tolerance.stretch_m)
+    cover = _tally_cover(_nearest_parallel(probes, others, tolerance, shard_rows))
+
+    lengths = legs.groupBy("feature_id", "export_country").agg(F.sum("metres").alias("road_m"))
     share = F.least(F.round(F.col("covered_m") / F.col("road_m"), 6), F.lit(1.0))
     return lengths.join(cover, "feature_id").where(share >= tolerance.covered_share).select(
         "feature_id",
@@ -144,23 +96,42 @@ def conflate_by_shape(
     )
 
 
-def _nearest_parallel(probes: DataFrame, raster: DataFrame, tolerance: ShapeTolerance) -> DataFrame:
+def _in_shards(probes: DataFrame, others: DataFrame, shard_rows: int) -> DataFrame:
+    """Each probe with every ``other`` stretch of its cell, crowded cells spread over tasks."""
+    sizes = others.groupBy(_CUBE_KEY).agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    asking = probes.join(splittable(sizes), _CUBE_KEY).withColumn("shard", every_shard)
+    dealt = others.join(splittable(sizes), _CUBE_KEY).select(
+        *_CUBE_KEY,
+        F.pmod("place", "shards").alias("shard"),
+        F.struct("place", *COURSE).alias("other"),
+    )
+    return asking.join(dealt.hint("shuffle_hash"), [*_CUBE_KEY, "shard"])
+
+
+def _dot(one: list[Column], other: list[Column]) -> Column:
+    return sum(a * b for a, b in zip(one, other))
+
+
+def _nearest_parallel(
+    probes: DataFrame, others: DataFrame, tolerance: ShapeTolerance, shard_rows: int
+) -> DataFrame:
     """For each stretch of a road, the nearest predicted stretch within the tolerance."""
     other = F.col("other")
-    east, north = ((F.col(axis) - other[axis]) * F.col("scale") for axis in "xy")
-    along, across = east * other.ux + north * other.uy, east * other.uy - north * other.ux
-    beyond_end = F.greatest(F.abs(along) - other.metres / 2, F.lit(0.0))
-    cosine = F.abs(F.col("ux") * other.ux + F.col("uy") * other.uy)
-    # The planner cannot see how much cutting lines has multiplied the rows, and might broadcast.
-    close = (
-        probes.join(raster.hint("merge"), _CELL_KEY)
-        .where(cosine >= math.cos(math.radians(tolerance.angle_degrees)))
-        .withColumn("offset", F.sqrt(across**2 + beyond_end**2))
-        .where(F.col("offset") <= tolerance.offset_m)
+    apart, heading = [F.col(axis) - other[axis] for axis in AXES], [other[f"u{a}"] for a in AXES]
+    along = F.abs(_dot(apart, heading))
+    within = F.least(along, other.metres / 2)
+    offset = F.sqrt(F.greatest(_dot(apart, apart) - within * (2 * along - within), F.lit(0.0)))
+    cosine = F.abs(_dot([F.col(f"u{axis}") for axis in AXES], heading))
+    close = _in_shards(probes, others, shard_rows).where(
+        (cosine >= math.cos(math.radians(tolerance.angle_degrees))) & (offset <= tolerance.offset_m)
     )
-    stretch = ["feature_id", "segment", "step"]
-    pairs = close.select(*stretch, "metres", "offset", "other.osm_id", "other.pred_class")
-    return first_per_group(pairs, stretch, ["offset", "osm_id", "pred_class"])
+
+    # One number for offset and place lets each task reduce its pairs as it makes them.
+    rank = F.rint(offset * 1000).cast("long") * _PLACES + other["place"]
+    best = close.groupBy("feature_id", "stretch", "metres").agg(F.min(rank).alias("rank"))
+    unpacked = {"place": F.col("rank") % _PLACES, "offset": F.floor(F.col("rank") / _PLACES) / 1000}
+    return best.withColumns(unpacked).join(others.select("place", "osm_id", "pred_class"), "place")
 
 
 def _tally_cover(nearest: DataFrame) -> DataFrame:

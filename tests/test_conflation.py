@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,11 +24,12 @@ from tests.building import exports, line, prediction, predictions, road
 from tests.comparing import assert_rows, rows_of, run_sql
 
 
-@pytest.mark.parametrize(("longitude", "latitude"), [(0, 0), (-170, 70)])
+@pytest.mark.parametrize(("longitude", "latitude"), [(0, 0), (179.999, 70)])
 def test_split_merged_and_redrawn_roads(spark, longitude, latitude):
     def drawn(*points: tuple) -> str:
         east = METRES_PER_DEGREE * math.cos(math.radians(latitude))
-        return line(*[(longitude + x / east, latitude + y / METRES_PER_DEGREE) for x, y in points])
+        degrees = [(longitude + x / east, latitude + y / METRES_PER_DEGREE) for x, y in points]
+        return line(*[((x + 180) % 360 - 180, y) for x, y in degrees])
 
     predicted = predictions(
         spark,
@@ -65,6 +67,30 @@ def test_split_merged_and_redrawn_roads(spark, longitude, latitude):
     assert found["mean_offset_m"].to_pylist() == pytest.approx([0, 0, 3], abs=0.1)
 
 
+def test_the_identical_line_wins_in_a_crowd_and_at_the_pole(spark, caplog):
+    def street(north_m: float) -> str:
+        return line((10, north_m / METRES_PER_DEGREE), (10.002, north_m / METRES_PER_DEGREE))
+
+    later, polar = datetime(2024, 6, 1), line((0, 89.999), (180, 89.999))
+    stray = line((20, 0), (20.001, 0), (-120, 40))
+    predicted = predictions(
+        spark,
+        prediction("way/1", geometry=street(0.5)),
+        *[prediction(f"w/{n}", delivered_at=later, geometry=street(n / 10)) for n in range(6, 40)],
+        prediction("way/old", geometry=polar),
+        prediction("way/resent", delivered_at=later, geometry=polar),
+        prediction("way/stray", geometry=stray),
+    )
+    shapes = [street(0.5), polar, line((20, 0), (20.0005, 0)), "POINT (0 0)", line((1, 1), (1, 1))]
+    roads = exports(spark, *[road(n, None, geometry=shape) for n, shape in enumerate(shapes)])
+    found = conflate_by_shape(chosen_roads(roads), predicted, shard_rows=5)
+    assert_rows(
+        found.select("feature_id", "matched_osm_id", "predictions"),
+        [(0, "way/1", 1), (1, "way/resent", 1), (2, "way/stray", 1)],
+    )
+    assert "Roads without a line to compare: 3 KEN; 4 KEN" in caplog.text
+
+
 def test_hidden_ids_are_recovered(spark, sample_tables):
     sql = f"""SELECT feature_id, list(p.osm_id) FROM {shaped_sql(ROADS)} r
         JOIN (SELECT osm_id, {PREDICTION_NUMBER} AS osm_number, unnest({TOKENS}) AS export_country
