@@ -163,24 +163,28 @@ def stored_label_audit(predictions: DataFrame, surface_classes: DataFrame) -> Da
 def tag_overrides(
     roads: DataFrame, predictions: DataFrame, surface_classes: DataFrame
 ) -> DataFrame:
-    """Which export tag values the predictions replace, and whether that flips the class."""
-    compared = F.array(
-        *[
-            F.struct(
-                F.lit(tag).alias("tag"),
-                F.col(tag).alias("export_value"),
-                predicted(f"osm_tags_{tag}").alias("prediction_value"),
-            )
-            for tag in ("highway", "surface")
-        ]
-    )
-    pairs = numbered_roads(roads).join(numbered_predictions(predictions), ROAD_KEY)
+    """Which export tag values the predictions replace, and whether that flips the class.
+
+    Each side is counted by value first, so a much-repeated id multiplies numbers and not rows.
+    """
+
+    def counted(rows: DataFrame, highway: Column, surface: Column, side: str) -> DataFrame:
+        tags = F.explode(F.create_map(F.lit("highway"), highway, F.lit("surface"), surface))
+        values = rows.select(*ROAD_KEY, tags.alias("tag", f"{side}_value"))
+        return values.groupBy(values.columns).agg(_rows(f"{side}_rows"))
+
+    mapped = counted(numbered_roads(roads), F.col("highway"), F.col("surface"), "export")
+    tags = predicted("osm_tags_highway"), predicted("osm_tags_surface")
+    modelled = counted(numbered_predictions(predictions), *tags, "prediction")
     replacement = F.col("prediction_value")
     overrides = (
-        pairs.select("export_country", F.inline(compared))
+        mapped.join(modelled, [*ROAD_KEY, "tag"])
         .where(replacement.isNotNull() & ~replacement.eqNullSafe(F.col("export_value")))
         .groupBy("tag", "export_value", "prediction_value")
-        .agg(_rows("pairs"), F.count_distinct("export_country").alias("countries"))
+        .agg(
+            F.sum(F.col("export_rows") * F.col("prediction_rows")).alias("pairs"),
+            F.count_distinct("export_country").alias("countries"),
+        )
     )
     classes = surface_classes.select("surface", "surface_class")
     classified = (
