@@ -26,6 +26,8 @@ HASH_BITS = 22
 THRESHOLD = 0.5
 # Every average takes in so many zero vectors, lest one chance n-gram decide a text of two words.
 PADDING = 64
+# A subword marks a text in full if it occurs a little more often than in this share of its words.
+MARKING_RATE = 0.01
 
 
 @dataclass(frozen=True)
@@ -51,13 +53,16 @@ class _Texts:
         return self.subwords.credit(per_word, size)
 
     def text_counts(self, labels: np.ndarray) -> np.ndarray:
-        """For each label and subword, the number of texts that hold it."""
-        counts = np.zeros((2, 2**HASH_BITS), np.int32)
-        starts = offsets_of(self.subwords.lengths)
+        """For each label and subword, the number of texts that it marks.
+
+        An average feels only what is frequent, so a text that holds a subword rarely counts little.
+        """
+        counts, starts = np.zeros((2, 2**HASH_BITS), np.float32), offsets_of(self.subwords.lengths)
         for label, ids in zip(labels, np.split(self.words.items, self.words.lengths.cumsum())):
             lengths = self.subwords.lengths[ids]
-            held = self.subwords.items[np.repeat(starts[ids], lengths) + places_in_runs(lengths)]
-            counts[label, held] += 1
+            places = np.repeat(starts[ids], lengths) + places_in_runs(lengths)
+            held, times = np.unique(self.subwords.items[places], return_counts=True)
+            counts[label, held] += np.minimum(times / (1.5 + MARKING_RATE * len(ids)), 1)
         return counts
 
 
@@ -93,12 +98,16 @@ class ToxicityModel:
 
 
 def _evidence(holding: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """The G statistic of each subword against the label, from the texts per label that hold it."""
+    """The G statistic of each subword against the label, from the texts per label that it marks.
+
+    Subwords of harmless texts count less, as no amount of them makes an insult harmless.
+    """
     share = holding.sum(axis=0) / totals.sum()
     observed = np.concatenate([holding, totals[:, None] - holding])
     expected = np.concatenate([np.outer(totals, share), np.outer(totals, 1 - share)])
     ratios = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
-    return np.maximum(2 * (observed * np.log(ratios)).sum(axis=0), 0)
+    statistic = np.maximum(2 * (observed * np.log(ratios)).sum(axis=0), 0)
+    return np.where(observed[1] > expected[1], statistic, statistic / 5)
 
 
 def fit(
@@ -125,7 +134,7 @@ def fit(
     bags = _Texts.of(texts)
     holding = bags.text_counts(labels)
     seen = np.flatnonzero(holding.any(axis=0))
-    evidence = _evidence(holding[:, seen], totals)
+    evidence = _evidence(holding[:, seen].astype(np.float64), totals)
     best = np.argsort(-evidence, kind="stable")[:max_subwords]
     pace = (evidence[best, None] / evidence.max(initial=1e-9)) ** 1.5
     bags = replace(bags, subwords=bags.subwords.renumbered(_numbers_of(seen[best])))
