@@ -8,6 +8,7 @@ mostly between words. Each distinct part is filtered once, and each occurrence i
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -23,6 +24,7 @@ from tarline.llm.arrays import (
     lengths_of,
     offsets_of,
     scramble,
+    slices,
 )
 from tarline.llm.columns import with_computed
 from tarline.llm.piece_lattice import Lattice, Vocabulary
@@ -31,6 +33,19 @@ SMOOTHING = 0.5
 SLICE_BYTES = 2 * 2**20
 
 
+def _sample_backward(
+    lattice: Lattice, nodes: np.ndarray, places: np.ndarray, salts: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Walk back from the last bytes of some parts, giving where pieces end, and which."""
+    while len(nodes):
+        edges = lattice.choose(nodes, (scramble(salts + places) >> np.uint64(32)).view(np.int64))
+        yield places, lattice.pieces[edges]
+        nodes = lattice.previous[edges]
+        going = np.flatnonzero(nodes >= 0)
+        nodes, salts = nodes[going], salts[going]
+        places = places[going] - lattice.widths[edges[going]]
+
+
 def _sample(
     vocabulary: Vocabulary, smoothing: float, texts: pa.Array, seeds: pa.Array
 ) -> pa.StructArray:
@@ -42,20 +57,17 @@ def _sample(
     cuts[1:-1] = ~vocabulary.joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
     cuts[offsets] = True
     bounds = np.flatnonzero(cuts)
-    parts = as_binary(data, bounds).dictionary_encode()
-    lattice = Lattice(parts.dictionary, vocabulary, smoothing)
+    parts, last_bytes = as_binary(data, bounds), bounds[1:] - 1
 
     # A draw depends only on the row's seed and on the place in its text.
     salts = np.repeat(seeds.to_numpy() - offsets[:-1], np.diff(np.searchsorted(bounds, offsets)))
-    nodes, places = lattice.last_node[parts.indices.to_numpy()], bounds[1:] - 1
     ending_at = np.full(len(data), -1, np.int32)
-    while len(nodes):
-        edges = lattice.choose(nodes, (scramble(salts + places) >> np.uint64(32)).view(np.int64))
-        ending_at[places] = lattice.pieces[edges]
-        nodes = lattice.previous[edges]
-        going = np.flatnonzero(nodes >= 0)
-        nodes, salts = nodes[going], salts[going]
-        places = places[going] - lattice.widths[edges[going]]
+    for run in slices(parts, SLICE_BYTES):
+        distinct = parts[run].dictionary_encode()
+        lattice = Lattice(distinct.dictionary, vocabulary, smoothing)
+        nodes = lattice.last_node[distinct.indices.to_numpy()]
+        for places, pieces in _sample_backward(lattice, nodes, last_bytes[run], salts[run]):
+            ending_at[places] = pieces
 
     ends = np.flatnonzero(ending_at >= 0)
     ids = as_lists(ending_at[ends], np.diff(np.searchsorted(ends, offsets)), texts.is_null())

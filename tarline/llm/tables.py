@@ -8,8 +8,8 @@ from tarline import storage
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "embeddings": "vec_id long, embedding array<double>, label int",
+    "labels": "doc_id long, quality long, toxic long",
+    "embeddings": "vec_id long, embedding array<double>, label long",
     "pages": "page_id long, url string, html string",
     "conversations": "conv_id long, turn long, role string, text string",
 }
