@@ -150,7 +150,7 @@ class Lattice:
             free[nodes] = edges + 1
 
         weights = smoothing * vocabulary.log_probabilities[self.pieces]
-        self.limits = self._filter_forward(weights, offsets_of(np.bincount(compact)))
+        self.limits = self._filter_forward(weights, np.unique(offsets_of(np.bincount(compact))))
 
     def _filter_forward(self, paths: np.ndarray, depth_starts: np.ndarray) -> np.ndarray:
         """Each edge's cumulative share, out of ``CERTAIN``, of all paths that reach its node.

@@ -7,11 +7,14 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 
+import pyarrow as pa
 import pytest
 import sentencepiece
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 
 from tarline.llm.piece_lattice import DEFAULT_MODEL, load_vocabulary
-from tarline.llm.pieces import decode_pieces, sample_pieces
+from tarline.llm.pieces import _sample, _spell, decode_pieces, sample_pieces
 from tarline.llm.queries import sampled_pieces
 from tests.llm.corpus import ODD_TEXTS, frame, prose, records
 
@@ -38,6 +41,15 @@ def test_odd_texts_decode_to_themselves_here_and_in_sentencepiece(spark, vocabul
     assert [processor.decode(row["piece_ids"]) for row in found[2:]] == texts[2:]
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.none() | st.text() | st.text("aé漢 ▁\n"), max_size=4))
+@example(["éléments"])
+def test_any_batch_decodes_to_itself(vocabulary, texts):
+    seeds = pa.array(range(len(texts)), pa.int64())
+    pieces = _sample(vocabulary, 0.1, pa.array(texts, pa.string()), seeds).field(0)
+    assert _spell(vocabulary, pieces).field(0).cast(pa.string()).to_pylist() == texts
+
+
 def test_samples_follow_the_exact_distribution(spark, vocabulary, processor):
     def segmentations(rest: str) -> Iterator[tuple[int, ...]]:
         if not rest:
