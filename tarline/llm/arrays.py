@@ -39,6 +39,11 @@ def sum_runs(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return sums
 
 
+def count_in_runs(places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """How many of some ascending row numbers fall into each run."""
+    return np.diff(np.searchsorted(places, offsets_of(lengths)))
+
+
 def lengths_of(values: pa.Array) -> np.ndarray:
     """The items of each list or the bytes of each string; zero for null."""
     is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)

@@ -134,7 +134,8 @@ def fit(
     bags = _Texts.of(texts)
     holding = bags.text_counts(labels)
     seen = np.flatnonzero(holding.any(axis=0))
-    evidence = _evidence(holding[:, seen].astype(np.float64), totals)
+    parts = (holding[:, part].astype(np.float64) for part in np.array_split(seen, 32))
+    evidence = np.concatenate([_evidence(part, totals) for part in parts])
     best = np.argsort(-evidence, kind="stable")[:max_subwords]
     pace = (evidence[best, None] / evidence.max(initial=1e-9)) ** 1.5
     bags = replace(bags, subwords=bags.subwords.renumbered(_numbers_of(seen[best])))

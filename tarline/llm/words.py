@@ -9,7 +9,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tarline.llm.arrays import bytes_of, lengths_of, places_in_runs, scramble, sum_runs
+from tarline.llm.arrays import (
+    bytes_of,
+    count_in_runs,
+    lengths_of,
+    places_in_runs,
+    scramble,
+    slices,
+    sum_runs,
+)
+
+# Hashing takes about a hundred bytes per character, so words are hashed a few at a time.
+HASHED_BYTES = 2**17
 
 
 @dataclass(frozen=True)
@@ -74,7 +85,8 @@ class Bags:
     def renumbered(self, numbers: np.ndarray) -> Bags:
         """The bags with a new number for each item; items numbered -1 are left out."""
         items = numbers[self.items]
-        return Bags(items[items >= 0], sum_runs((items >= 0).astype(np.int64), self.lengths))
+        kept = np.flatnonzero(items >= 0)
+        return Bags(items[kept], count_in_runs(kept, self.lengths))
 
 
 def subword_bags(vocabulary: pa.Array, orders: Sequence[int], bits: int) -> Bags:
@@ -82,6 +94,14 @@ def subword_bags(vocabulary: pa.Array, orders: Sequence[int], bits: int) -> Bags
 
     Words are padded with a space on both sides, so prefixes and suffixes are features of their own.
     """
+    runs = list(slices(vocabulary, HASHED_BYTES)) or [slice(0, 0)]
+    parts = [_subwords(vocabulary[run], orders, bits) for run in runs]
+    return Bags(*map(np.concatenate, zip(*parts)))
+
+
+def _subwords(
+    vocabulary: pa.Array, orders: Sequence[int], bits: int
+) -> tuple[np.ndarray, np.ndarray]:
     data, _ = bytes_of(pc.binary_join_element_wise(" ", vocabulary.cast(pa.string()), " ", ""))
     characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
     lengths = pc.utf8_length(vocabulary).to_numpy().astype(np.int64) + 2
@@ -100,4 +120,4 @@ def subword_bags(vocabulary: pa.Array, orders: Sequence[int], bits: int) -> Bags
     present[:, -1] = places == 0
     hashes[places == 0, -1] = hash_words(vocabulary).astype(np.uint32)
     counts = 1 + sum(np.maximum(lengths - order + 1, 0) for order in orders)
-    return Bags((hashes[present] >> (32 - bits)).astype(np.int32), counts)
+    return (hashes[present] >> (32 - bits)).view(np.int32), counts
