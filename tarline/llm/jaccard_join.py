@@ -10,12 +10,13 @@ The method is that of Bouros, Ge and Mamoulis (2012), arranged so that no pair i
 
 A canopy too large for one task is cut into blocks that each get a copy of its most typical member.
 That connects a crowd of near copies in linear work. Members that remain outside the crowd's
-component are then compared with all blocks, so no connection is missed.
+component are then compared with all blocks, so no connection is missed. Only if the links are to be
+counted is every block compared with every other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -29,7 +30,7 @@ from tarline.graph.components import least_reachable
 from tarline.llm.arrays import as_binary, as_lists, lengths_of, slices, sum_runs
 from tarline.llm.columns import unused_name, with_computed
 from tarline.llm.linking import with_component
-from tarline.llm.prefix_filter import PrefixFilter, fingerprints, grouped_join
+from tarline.llm.prefix_filter import PrefixFilter, fingerprints, grouped_join, intersection_sizes
 from tarline.llm.shingles import HASH_BITS, ShingleOrder, shingle_order
 from tarline.llm.words import Bags
 from tarline.operators.scale import MAX_BROADCAST_KEYS, narrow_to, pin, splittable
@@ -93,10 +94,24 @@ def _canopies(signatures: DataFrame) -> DataFrame:
     return weighed.where("total >= need AND 2 * so_far >= need").select("group", "canopy")
 
 
+def _bags(lists: pa.Array) -> Bags:
+    return Bags(lists.flatten().to_numpy(), lengths_of(lists))
+
+
+def _link_counts(tile: pa.RecordBatch, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Each member's linked rows, without the pairs whose marks say that they count elsewhere."""
+    counts = np.zeros(len(tile), np.int64)
+    if "elsewhere" in tile.schema.names:
+        here = intersection_sizes(_bags(tile["elsewhere"]))[first, second] == 0
+        for one, other in ((first[here], second[here]), (second[here], first[here])):
+            np.add.at(counts, one, tile["rows"].to_numpy()[other])
+    return counts
+
+
 def _join_tiles(
     order: ShingleOrder, rule: PrefixFilter, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each member's root within its tile, for rows that arrive tile after tile and by id."""
+    """Each member's root and links in its tile, for rows that arrive tile after tile and by id."""
 
     def with_sets() -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,11 +121,11 @@ def _join_tiles(
 
     for _, parts in runs_by(with_sets(), "tile"):
         tile = pa.concat_batches(list(parts))
-        ids, sets = tile["id"].to_numpy(), tile["set"]
-        pairs = grouped_join(Bags(sets.flatten().to_numpy(), lengths_of(sets)), rule)
-        roots = ids[least_reachable(len(ids), *pairs)]
-        if (moved := ids != roots).any():
-            yield pa.record_batch({"id": ids[moved], "other": roots[moved]})
+        ids, pairs = tile["id"].to_numpy(), grouped_join(_bags(tile["set"]), rule)
+        roots, links = ids[least_reachable(len(ids), *pairs)], _link_counts(tile, *pairs)
+        if (linked := (ids != roots) | (links > 0)).any():
+            found = {"id": ids, "version": tile["version"], "other": roots, "links": links}
+            yield pa.record_batch(found).filter(linked)
 
 
 def _links(
@@ -119,10 +134,10 @@ def _links(
     """Fetch the texts of every ``tile`` of a canopy, and join each tile with itself."""
     wanted = narrow_to(texts, tiles.select("id")).dropDuplicates(["id", "version"])
     filled = tiles.join(wanted, ["id", "version"])
-    keyed = filled.select(F.xxhash64("canopy", "tile").alias("tile"), "id", "text")
+    keyed = filled.withColumn("tile", F.xxhash64("canopy", "tile")).drop("canopy")
     arranged = keyed.repartition("tile").sortWithinPartitions("tile", "id")
-    links = arranged.mapInArrow(partial(_join_tiles, order, rule), "id long, other long")
-    return materialize(links)
+    schema = "id long, version long, other long, links long"
+    return materialize(arranged.mapInArrow(partial(_join_tiles, order, rule), schema))
 
 
 def _blocks(counted: Column, block_rows: int) -> Column:
@@ -173,6 +188,35 @@ def _remaining_tiles(cut: DataFrame, links: DataFrame, block_rows: int) -> DataF
     return paired.select("canopy", "id", "version", F.explode(pairs).alias("tile"))
 
 
+def _counting_tiles(members: DataFrame, block_rows: int) -> DataFrame:
+    """All pairs of a canopy's blocks, marked so that each pair of members counts in just one.
+
+    Two members share a mark if they share an earlier canopy, or a block that has a tile of its own.
+    """
+    own = F.collect_list("canopy").over(Window.partitionBy("id", "version"))
+    sizes = members.groupBy("canopy").agg(_blocks(F.lit(True), block_rows).alias("blocks"))
+    paired = members.withColumn("canopies", own).join(splittable(sizes), "canopy")
+    paired = paired.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+
+    block, partner = _own_block("blocks"), F.col("partner")
+    earlier = F.filter("canopies", lambda one: one < F.col("canopy"))
+    marks = F.when(block == partner, earlier).otherwise(F.array_append(earlier, -1 - block))
+    tile = (F.greatest(block, partner) * F.col("blocks") + F.least(block, partner)).alias("tile")
+    return paired.select("canopy", "id", "version", "rows", tile, marks.alias("elsewhere"))
+
+
+def _spanning_links(
+    members: DataFrame, join: Callable[[DataFrame], DataFrame], block_rows: int
+) -> DataFrame:
+    """Enough of the links between members to connect all that the others would."""
+    tiles = materialize(_anchored_tiles(members, block_rows))
+    links = join(tiles.select("canopy", "id", "version", "tile"))
+    if (cut := tiles.where("blocks > 1")).isEmpty():
+        return links
+    remaining = materialize(_remaining_tiles(cut, links, block_rows))
+    return links if remaining.isEmpty() else links.unionByName(join(remaining))
+
+
 def similar_groups(
     documents: DataFrame,
     *,
@@ -180,6 +224,7 @@ def similar_groups(
     text: str = "text",
     width: int = WIDTH,
     threshold: float = THRESHOLD,
+    count_links: bool = False,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """For every row: its ``key``, ``n_shingles`` and ``component_id``, the least id linked to it.
@@ -187,7 +232,8 @@ def similar_groups(
     Words are separated by ASCII white space, and A-Z is read as a-z. A document is the set of runs
     of ``width`` words in its whole text, or all its words as one shingle if it has fewer. Two link
     if their Jaccard similarity is at least the ``threshold``, and links chain. Shingles are told
-    apart by 54 bits of hash; nothing else is approximate.
+    apart by 54 bits of hash; nothing else is approximate. ``count_links`` adds ``n_links``, the
+    number of other rows that a row links with, at a cost quadratic in a crowd of near copies.
 
     A text that is null or has no words links with nothing. Neither does a row with a null id, whose
     component is null. Rows that share an id are versions of one document: each has its own
@@ -205,19 +251,27 @@ def similar_groups(
     usable = signatures.where("size > 0 AND id IS NOT NULL")
 
     first_copy = F.min(F.struct("id", "version", "size", "typical", "group")).alias("first")
-    sets = materialize(usable.groupBy("content").agg(first_copy).select("content", "first.*"))
+    distinct = usable.groupBy("content").agg(first_copy, F.count("*").alias("rows"))
+    sets = materialize(distinct.select("content", "rows", "first.*"))
     members = materialize(sets.drop("content").join(_canopies(usable), "group").drop("group"))
-    tiles = materialize(_anchored_tiles(members, block_rows))
-    links = _links(tiles, texts, order, rule)
-    if not (cut := tiles.where("blocks > 1")).isEmpty():
-        remaining = materialize(_remaining_tiles(cut, links, block_rows))
-        if not remaining.isEmpty():
-            links = links.unionByName(_links(remaining, texts, order, rule))
+    join = partial(_links, texts=texts, order=order, rule=rule)
+    if count_links:
+        links = join(materialize(_counting_tiles(members, block_rows)))
+    else:
+        links = _spanning_links(members, join, block_rows)
 
     originals = sets.select("content", F.col("id").alias("other"))
     copies = usable.select("content", "id").join(originals, "content").drop("content")
-    grouped = with_component(signatures.select("id", "size"), links.unionByName(copies))
-    return grouped.select("id", "size", "component_id").toDF(key, "n_shingles", "component_id")
+    all_links = links.select("id", "other").unionByName(copies)
+    grouped = with_component(signatures.select("id", "size", "content"), all_links)
+    result = [F.col("id").alias(key), F.col("size").alias("n_shingles"), "component_id"]
+    if not count_links:
+        return grouped.select(result)
+
+    counted = sets.join(links, ["id", "version"], "left").groupBy("content", "rows")
+    totals = counted.agg((F.col("rows") - 1 + F.nvl(F.sum("links"), F.lit(0))).alias("links"))
+    n_links = F.nvl(F.when(F.isnotnull("id"), F.col("links")), F.lit(0)).alias("n_links")
+    return grouped.join(totals, "content", "left").select(*result, n_links)
 
 
 def drop_near_duplicates(

@@ -61,12 +61,13 @@ def fingerprints(sets: Bags, sizes: np.ndarray) -> np.ndarray:
     return np.stack([plain + sizes.astype(np.uint64), mixed], axis=1).view("V16").ravel()
 
 
-def _overlaps(sets: Bags) -> np.ndarray:
+def intersection_sizes(sets: Bags) -> np.ndarray:
     """The intersection size of every two sets, as products of slices of their incidence matrix."""
     count = len(sets.lengths)
     order = np.argsort(sets.items)
     tokens, owners = sets.items[order], np.repeat(np.arange(count), sets.lengths)[order]
-    changes = np.concatenate([[True], tokens[1:] != tokens[:-1], [True]])
+    changes = np.ones(len(tokens) + 1, bool)
+    changes[1:-1] = tokens[1:] != tokens[:-1]
     shared = ~(changes[:-1] & changes[1:])
     owners, columns = owners[shared], changes[:-1][shared].cumsum() - 1
 
@@ -92,7 +93,8 @@ def grouped_join(sets: Bags, rule: PrefixFilter) -> tuple[np.ndarray, np.ndarray
     )
     sizes, lengths = sets.lengths[leaders], prefixes.lengths[leaders]
     wanted, rest = rule.pair_overlap(sizes), sizes - lengths
-    reachable = _overlaps(_runs(prefixes, leaders, lengths)) + np.maximum.outer(rest, rest)
+    shared = intersection_sizes(_runs(prefixes, leaders, lengths))
+    reachable = shared + np.maximum.outer(rest, rest)
     passing = np.minimum(reachable, np.minimum.outer(sizes, sizes)) >= wanted
 
     expanded = np.triu(passing[groups][:, groups], 1)
@@ -100,6 +102,6 @@ def grouped_join(sets: Bags, rule: PrefixFilter) -> tuple[np.ndarray, np.ndarray
     if not len(members):
         return members, members
     sizes = sets.lengths[members]
-    verified = _overlaps(_runs(sets, members, sizes)) >= rule.pair_overlap(sizes)
+    verified = intersection_sizes(_runs(sets, members, sizes)) >= rule.pair_overlap(sizes)
     first, second = (expanded[members][:, members] & verified).nonzero()
     return members[first], members[second]

@@ -28,7 +28,8 @@ def shingles(text: str | None, width: int) -> set[tuple]:
 
 
 def is_similar(one: set, other: set, threshold: Fraction) -> bool:
-    return bool(one) and len(one & other) >= threshold * len(one | other)
+    shared = len(one & other)
+    return bool(shared) and shared >= threshold * (len(one) + len(other) - shared)
 
 
 def brute_force(rows: list[tuple], width: int, threshold: Fraction) -> list[tuple]:
@@ -37,7 +38,12 @@ def brute_force(rows: list[tuple], width: int, threshold: Fraction) -> list[tupl
     pairs = combinations(named, 2)
     links = [(a, b) for (a, one), (b, other) in pairs if is_similar(one, other, threshold)]
     least = least_linked((doc_id for doc_id, _ in named), links)
-    return [(doc_id, len(own), least.get(doc_id)) for doc_id, own in sets]
+
+    def n_links(doc_id: int | None, own: set) -> int:
+        similar = sum(is_similar(own, other, threshold) for _, other in named)
+        return similar - 1 if own and doc_id is not None else 0
+
+    return [(doc_id, len(own), least.get(doc_id), n_links(doc_id, own)) for doc_id, own in sets]
 
 
 @settings(max_examples=150, deadline=None)
@@ -59,8 +65,10 @@ def test_filters_lose_no_pair(seed, size, tenths):
     assert all(len(heads[a] & heads[b]) >= max(need[a], need[b]) for a, b in expected)
 
 
-@pytest.mark.parametrize(("width", "threshold"), [(3, "0.9"), (5, "0.8")])
-def test_crowds_chains_and_odd_rows_in_small_blocks(spark, width, threshold):
+@pytest.mark.parametrize(
+    ("width", "threshold", "count_links"), [(3, "0.9", False), (5, "0.8", False), (2, "0.9", True)]
+)
+def test_crowds_chains_and_odd_rows_in_small_blocks(spark, width, threshold, count_links):
     pick, long = random.Random(width), prose(20_000, 1)
     texts = [edited(prose(150, 0), pick.randint(0, 5), seed) for seed in range(90)]
     texts += [edited(prose(150, 2), pick.randint(1, 3), seed) for seed in range(40)]
@@ -72,10 +80,10 @@ def test_crowds_chains_and_odd_rows_in_small_blocks(spark, width, threshold):
         texts.append(edited(texts[-1], 1, seed))
     pick.shuffle(texts)
     rows = [*enumerate(texts, -5), (0, texts[5]), (1, prose(100, 6)), (None, prose(150, 0))]
-    found = similar_groups(
-        frame(spark, rows, DOCUMENTS), width=width, threshold=float(threshold), block_rows=8
-    )
-    assert_rows(found, brute_force(rows, width, Fraction(threshold)))
+    options = {"width": width, "threshold": float(threshold), "count_links": count_links}
+    found = similar_groups(frame(spark, rows, DOCUMENTS), block_rows=8, **options)
+    expected = brute_force(rows, width, Fraction(threshold))
+    assert_rows(found, expected if count_links else [row[:3] for row in expected])
 
 
 def test_empty_table(spark):
