@@ -2,7 +2,8 @@
 
 Lines are counted as 64-bit hashes, and each task adds up its own pages before the shuffle, so
 neither a large site nor a common line lands on one task. The texts themselves are not shuffled
-unless the boilerplate of all sites is too large to broadcast.
+unless the boilerplate of all sites is too large to broadcast; adaptive execution then splits the
+pages of a large site.
 """
 
 from __future__ import annotations

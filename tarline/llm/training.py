@@ -29,9 +29,11 @@ def labelled_sample(
     """
     usable = F.col("label").isNotNull() & F.col("bytes").between(1, max_bytes)
     keys = materialize(labelled_keys.where(usable).select("draw", "bytes", "label").distinct())
+    # About a text's rank within its label, so that only a few rows need sorting.
     priority = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
     ranked = keys.join(lookup(keys.groupBy("label").count()), "label")
-    first = ranked.orderBy(priority, "draw", "label").limit(max_texts).toArrow()
+    leading = ranked.where(priority <= 2 * max_texts)
+    first = leading.orderBy(priority, "draw", "label").limit(max_texts).toArrow()
     chosen = first.filter(first["bytes"].to_numpy().cumsum() <= max_bytes)
 
     draws = texts.sparkSession.createDataFrame(chosen.select(["draw"]), "draw long")
