@@ -17,8 +17,13 @@ from tarline import storage
 from tarline.operators.scale import semi_join
 from tarline.versions import Table
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = {
+    f"{_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _choosing_store = threading.Lock()
 
@@ -27,14 +32,14 @@ _choosing_store = threading.Lock()
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Have streams started in this block keep their state in RocksDB, unless a store is set."""
     with _choosing_store:
-        is_open = spark.conf.get(STATE_STORE, None) is None
-        if is_open:
-            spark.conf.set(STATE_STORE, ROCKSDB)
+        unset = [name for name in _ROCKSDB if spark.conf.get(name, None) is None]
         try:
+            for name in unset:
+                spark.conf.set(name, _ROCKSDB[name])
             yield
         finally:
-            if is_open:
-                spark.conf.unset(STATE_STORE)
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def _start(
