@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tarline.llm.arrays import as_lists, offsets_of, places_in_runs, scramble, slices, sum_runs
+from tarline.llm.columns import prepare_workers
 from tarline.llm.words import Bags, hash_words, plain_words
-from tarline.runtime import ship_package
 
 SHINGLE_COUNTERS = 2**20
 WORD_COUNTERS = 2**18
@@ -115,7 +115,7 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def shingle_order(texts: DataFrame, width: int) -> ShingleOrder:
     """Count the words and shingles of every ``text``. The tables are of a fixed size."""
     spark, schema = texts.sparkSession, "row int, counts array<long>"
-    ship_package(spark)
+    prepare_workers(spark)
     cores = spark.sparkContext.defaultParallelism
     # Every task sends whole tables, so tasks are kept few.
     tables = texts.select("text").coalesce(2 * cores).mapInArrow(lambda b: _count(b, width), schema)
