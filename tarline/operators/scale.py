@@ -45,16 +45,24 @@ def fits_broadcast(frame: DataFrame, max_rows: int) -> bool:
 
 
 def pin(frame: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
-    """Compute a frame now, for repeated use, and have it broadcast if it measures small enough.
+    """Compute a frame now, for repeated use: as a broadcast up to ``max_rows``, else as a table.
 
-    What comes from a large input is stored first, and so computed once whatever its size.
+    What comes from a large input is stored and measured first, so it is computed only once.
     """
-    if _reads_little(frame):
-        head = frame.limit(max_rows + 1).toArrow()
-        if head.num_rows <= max_rows and head.nbytes <= MAX_BROADCAST_BYTES:
-            return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+    if not _reads_little(frame):
+        frame = materialize(frame)
+        if not fits_broadcast(frame, max_rows):
+            return frame
+    head = frame.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
+        return materialize(frame)
+    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+
+
+def side_table(frame: DataFrame) -> DataFrame:
+    """Store the narrow side of a join with bulky rows; it is broadcast if it measures small."""
     stored = materialize(frame)
-    return F.broadcast(stored) if fits_broadcast(stored, max_rows) else stored
+    return F.broadcast(stored) if fits_broadcast(stored, MAX_BROADCAST_KEYS) else stored
 
 
 def lookup(summary: DataFrame) -> DataFrame:

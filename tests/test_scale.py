@@ -152,3 +152,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_side_table_is_broadcast_only_within_the_byte_bound(spark, monkeypatch):
+    rows = spark.range(10).withColumn("text", F.repeat(F.lit("x"), 100))
+    assert scale.fits_broadcast(rows, 10) and not scale.fits_broadcast(rows, 9)
+    monkeypatch.setattr(scale, "MAX_BROADCAST_BYTES", 999)
+    assert not scale.fits_broadcast(rows, 10)
+    assert_rows(scale.side_table(rows), rows)
