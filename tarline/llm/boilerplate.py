@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarline.llm.columns import let, unused_name
-from tarline.operators.scale import MAX_BROADCAST_KEYS, pin
+from tarline.operators.scale import side_table
 from tarline.runtime import materialize
 
 MAX_RATIO = 0.05
@@ -95,7 +95,7 @@ def drop_boilerplate(
     per_site = found.groupBy(F.struct("site").alias(key)).agg(F.collect_list("line").alias(work))
 
     keyed = pages.withColumn(key, F.struct(F.col(site).alias("site")))
-    joined = keyed.join(pin(per_site, MAX_BROADCAST_KEYS), key, "left")
+    joined = keyed.join(side_table(per_site), key, "left")
     unwanted = F.nvl(F.col(work), F.array())
     cleaned = joined.withColumn(work, let(_lines(text), lambda lines: _without(lines, unwanted)))
     counts = {

@@ -33,7 +33,7 @@ from tarline.llm.linking import with_component
 from tarline.llm.prefix_filter import PrefixFilter, fingerprints, grouped_join, intersection_sizes
 from tarline.llm.shingles import HASH_BITS, ShingleOrder, shingle_order
 from tarline.llm.words import Bags
-from tarline.operators.scale import MAX_BROADCAST_KEYS, narrow_to, pin, splittable
+from tarline.operators.scale import narrow_to, side_table, splittable
 from tarline.runtime import materialize
 
 WIDTH = 5
@@ -289,8 +289,7 @@ def drop_near_duplicates(
     groups = similar_groups(documents, key=key, text=text, width=width, threshold=threshold)
     stays = unused_name(documents, "stays")
     counted = groups.groupBy(key, (F.col(key) == F.col("component_id")).alias(stays)).count()
-    exceptions = counted.where(~F.col(stays) | (F.col("count") > 1)).select(key, stays)
-    exceptions = pin(exceptions, MAX_BROADCAST_KEYS)
+    exceptions = side_table(counted.where(~F.col(stays) | (F.col("count") > 1)).select(key, stays))
 
     repeated = documents.join(exceptions.where(F.col(stays)), key, "left_semi")
     same_row = Window.partitionBy(key, text).orderBy(F.struct("*").cast("string"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tarline.llm.columns import let, running_totals, unused_name
 from tarline.llm.trigram_query import ANY_TEXT, AllOf, Query, trigram_query, trigrams_in
-from tarline.operators.scale import MAX_BROADCAST_KEYS, pin
+from tarline.operators.scale import side_table
 
 
 @dataclass(frozen=True)
@@ -142,7 +142,7 @@ def find_secrets(
         postings = trigram_postings(documents, named, key=key, text=text)
 
     owner, to_verify = unused_name(documents, "document"), unused_name(documents, "rules")
-    shortlist = pin(candidates(postings, indexed).toDF(owner, to_verify), MAX_BROADCAST_KEYS)
+    shortlist = side_table(candidates(postings, indexed).toDF(owner, to_verify))
     joined = documents.join(shortlist, F.col(key).eqNullSafe(F.col(owner)), "left")
 
     def spans(number: int, rule: Rule) -> Column:
