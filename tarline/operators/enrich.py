@@ -109,11 +109,12 @@ def enrich_roads(
     surface_classes: DataFrame,
     *,
     keep_source_id: bool = False,
+    codes: DataFrame | None = None,
 ) -> DataFrame:
     """Give export roads the core columns, followed by their own extra columns and geometry.
 
     ``roads`` carries ``export_country``. No road is lost, and a road with several predictions
-    gives several rows.
+    gives several rows. ``codes`` are the predictions' ``raw_codes``, if they are known already.
 
     - The prediction's highway and surface tags replace the export's.
     - The map's class is the one stored with the prediction, else that of the export's own tag.
@@ -123,6 +124,6 @@ def enrich_roads(
       unless ``keep_source_id`` asks for its id.
     - In a country without any predictions, roads keep their ids and are not classified.
     """
-    countries = lookup(served_countries(predictions))
+    countries = lookup(served_countries(predictions if codes is None else codes))
     pairs = pair_roads(roads, predictions)
     return settle_surfaces(pairs, countries, surface_classes, keep_source_id=keep_source_id)

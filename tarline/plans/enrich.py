@@ -13,8 +13,8 @@ from tarline.functions.surface import PAVED
 from tarline.operators.coverage import flag_predicted
 from tarline.operators.enrich import enrich_roads, extra_columns
 from tarline.operators.exports import chosen_files
-from tarline.operators.predictions import current
-from tarline.operators.scale import pin
+from tarline.operators.predictions import current, raw_codes
+from tarline.operators.scale import lookup, pin
 from tarline.operators.shapes import with_published_geometry
 from tarline.operators.stats import LABEL
 from tarline.plans.coverage import report_merge_coverage
@@ -46,10 +46,11 @@ def publish_enriched(
     """
     spark = exports.sparkSession
     predictions = current(predictions, layout.naming)
-    chosen = pin(chosen_files(exports, layout.naming))
+    chosen, codes = pin(chosen_files(exports, layout.naming)), lookup(raw_codes(predictions))
 
     def publish() -> DataFrame:
-        enriched = enrich_roads(exports.join(chosen, "file_name"), predictions, surface_classes)
+        exported = exports.join(chosen, "file_name")
+        enriched = enrich_roads(exported, predictions, surface_classes, codes=codes)
         table = Table(spark, storage.join(folder, "roads"))
         roads = table.replace(with_published_geometry(enriched))
         attributes = [*CORE_COLUMNS, *extra_columns(exports).values()]
@@ -61,7 +62,7 @@ def publish_enriched(
         return roads
 
     roads, _ = run_together(
-        spark, publish, lambda: report_merge_coverage(chosen, predictions, folder, report_names)
+        spark, publish, lambda: report_merge_coverage(chosen, codes, folder, report_names)
     )
     return roads
 
@@ -81,13 +82,14 @@ def enrich_export_files(
     """
     spark, naming = predictions.sparkSession, layout.naming
     predictions = current(predictions, naming)
-    listing = list_files(spark, download_folder)
+    codes, listing = lookup(raw_codes(predictions)), list_files(spark, download_folder)
     scan = scan_files(pin(listing.join(chosen_files(listing, naming), "file_name"))).stored()
 
     country = naming.export_country(F.col("file_name"))
     exported = as_roads(scan.features(export_country=country)).drop("position")
-    enriched = with_published_geometry(enrich_roads(exported, predictions, surface_classes))
-    statuses = flag_predicted(scan.headers().withColumn("export_country", country), predictions)
+    joined = enrich_roads(exported, predictions, surface_classes, codes=codes)
+    enriched = with_published_geometry(joined)
+    statuses = flag_predicted(scan.headers().withColumn("export_country", country), codes)
     files, roads = run_together(spark, lambda: pin(statuses), lambda: materialize(enriched))
 
     readable = files.where(F.col("error").isNull())
@@ -99,7 +101,7 @@ def enrich_export_files(
     run_together(
         spark,
         lambda: replace_road_files(roads, target, CORE_COLUMNS, layout, headers=headers),
-        lambda: report_merge_coverage(readable, predictions, folder, report_names),
+        lambda: report_merge_coverage(readable, codes, folder, report_names),
         lambda: warn_about_exports(files, "file_name"),
         lambda: _warn_about_geometry(roads),
     )

@@ -13,7 +13,7 @@ from tarline.operators.backfill import backfill_roads, in_countries
 from tarline.operators.coverage import flag_covered
 from tarline.operators.enrich import enrich_roads
 from tarline.operators.exports import chosen_files
-from tarline.operators.predictions import current, from_files
+from tarline.operators.predictions import current, from_files, raw_codes
 from tarline.operators.scale import lookup, pin
 from tarline.operators.shapes import with_published_geometry
 from tarline.operators.stats import METRICS, length_metrics
@@ -40,10 +40,12 @@ def release_roads(
     surface_classes: DataFrame,
     backfills: Sequence[Backfill] = DEFAULT_BACKFILLS,
     naming: Naming = DEFAULT_NAMING,
+    codes: DataFrame | None = None,
 ) -> DataFrame:
     """All enriched and backfilled rows, with their lower-case ``country`` and their ``origin``.
 
     A country that has backfilled rows keeps only those. All backfills share one join.
+    ``codes`` is passed on to ``enrich_roads``.
     """
     selected = in_countries(predictions, {})
     for entry in backfills:
@@ -62,7 +64,7 @@ def release_roads(
     is_replaced = F.col("export_country") == F.upper("output_country")
     files = lookup(chosen_files(exports, naming).join(replaced, is_replaced, "left_anti"))
     roads = exports.join(files, "file_name")
-    enriched = enrich_roads(roads, current(predictions, naming), surface_classes)
+    enriched = enrich_roads(roads, current(predictions, naming), surface_classes, codes=codes)
     exported = (
         with_published_geometry(enriched)
         .withColumnRenamed("export_country", "country")
@@ -82,15 +84,16 @@ def run_release(spark: SparkSession, settings: Settings) -> DataFrame:
     inputs.check(*_CHECKED_TABLES)
     exports, predictions = inputs.road_exports(), inputs.predictions()
     entries, country_codes = inputs.folder_entries(), inputs.country_codes()
+    codes = lookup(raw_codes(current(predictions, naming)))
 
     def write_roads() -> DataFrame:
         sources = (exports, predictions, inputs.osm_elements(), inputs.surface_classes())
         table = Table(spark, settings.folder("roads"), partition_by=["country"])
-        return table.replace(release_roads(*sources, settings.backfills, naming))
+        return table.replace(release_roads(*sources, settings.backfills, naming, codes))
 
     def write_coverage() -> None:
         exported, folder = chosen_files(exports, naming), settings.folder("coverage")
-        report_merge_coverage(exported, current(predictions, naming), folder, names)
+        report_merge_coverage(exported, codes, folder, names)
 
     roads, _ = run_together(spark, write_roads, write_coverage)
     figures = [F.count("*").alias("road_rows"), *length_metrics()]

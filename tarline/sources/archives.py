@@ -153,17 +153,14 @@ def _merged_paths(members: DataFrame) -> DataFrame:
     """The members that get a ``path`` in a common folder, where a file gives way to a folder."""
     own = F.col("relative_path")
     winners = first_per_group(members.where(own.isNotNull()), ["relative_path"], ["download_url"])
-    above = F.transform(F.split(own, "/"), lambda _, depth: F.array_join(_parts(own, depth), "/"))
+    parts = F.split(own, "/")
+    above = F.transform(parts, lambda _, depth: F.array_join(F.slice(parts, 1, depth), "/"))
     folders = members.where(own.contains("/")).select(F.explode(above).alias("folder")).distinct()
     aside = F.concat(own, F.lit("~"), F.left(F.sha2("download_url", 256), F.lit(8)))
     path = F.when(F.col("folder").isNull(), own).otherwise(aside)
     return winners.join(folders, own == F.col("folder"), "left").withColumn("path", path)
 
 
-def _parts(path: Column, count: Column) -> Column:
-    return F.slice(F.split(path, "/"), 1, count)
-
-
 def unpack_together(
     archives: DataFrame, folder: str, skipped: Sequence[str] = SKIPPED_ENDINGS
 ) -> DataFrame:
