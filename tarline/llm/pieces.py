@@ -30,7 +30,8 @@ from tarline.llm.columns import with_computed
 from tarline.llm.piece_lattice import Lattice, Vocabulary
 
 SMOOTHING = 0.5
-SLICE_BYTES = 2 * 2**20
+# A lattice and its sampling take about a hundred bytes per byte of text.
+SLICE_BYTES = 2**19
 
 
 def _sample_backward(
