@@ -49,36 +49,24 @@ def read_turns(formatted: Column) -> Column:
     return F.transform(F.array_remove(F.split(formatted, re.escape(TURN_END)), ""), parsed)
 
 
-def _shared_out(conversations: DataFrame, turns_per_task: int) -> DataFrame:
-    """A row for each run of a conversation's turns from ``first`` on; only long ones are moved."""
-    is_long = F.size("turns") > turns_per_task
-    firsts = F.explode(F.sequence(F.lit(1), F.size("turns"), F.lit(turns_per_task)))
-    tasks = conversations.sparkSession.sparkContext.defaultParallelism
-    runs = conversations.where(is_long).withColumn("first", firsts)
-    whole = conversations.where(~is_long).withColumn("first", F.lit(1))
-    return whole.unionByName(runs.repartition(tasks, "conv_id", "first"))
-
+def _runs_of_turns(turns: DataFrame, turns_per_task: int) -> tuple[DataFrame, DataFrame]:
+    """A row for each run of a conversation's turns from ``first`` on, in two frames.
 
-def prefix_examples(
-    turns: DataFrame, *, keep_unanswered: bool = False, turns_per_task: int = TURNS_PER_TASK
-) -> DataFrame:
-    """One example for every assistant turn of ``turns`` (conv_id, turn, role, text).
-
-    An example has its ``conv_id`` and the formatted ``text`` of the first ``n_turns`` turns. Only
-    the text of the final reply is trainable: the code points from ``loss_start`` up to
-    ``loss_end``, counted from 0. ``is_whole`` marks an example that holds its whole conversation.
-    With ``keep_unanswered``, a conversation that ends with another role gets such an example too,
-    with nothing trainable, so that no turn is lost.
-
-    Turns are ordered by number, null last, and ties by role and text. Repeated rows all count, a
-    null role or text is empty, and rows without a ``conv_id`` are one conversation. Nothing is cut,
-    so a conversation must fit into one row, as its last example does. The examples of a long one
-    are shared among tasks. No other input column is returned.
+    Short conversations are one run and stay where they were gathered. Long ones are shared out.
     """
     filled = [F.nvl(F.col(name), F.lit("")).alias(name) for name in ("role", "text")]
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", *filled)))
     conversations = turns.groupBy("conv_id").agg(in_order.alias("turns"))
-    runs = _shared_out(conversations, turns_per_task)
+
+    is_long = F.size("turns") > turns_per_task
+    firsts = F.explode(F.sequence(F.lit(1), F.size("turns"), F.lit(turns_per_task)))
+    tasks = conversations.sparkSession.sparkContext.defaultParallelism
+    short = conversations.where(~is_long).withColumn("first", F.lit(1))
+    long = conversations.where(is_long).withColumn("first", firsts)
+    return short, long.repartition(tasks, "conv_id", "first")
+
+
+def _examples_of(runs: DataFrame, keep_unanswered: bool, turns_per_task: int) -> DataFrame:
     rendered = runs.withColumn("turns", F.transform("turns", _rendered))
 
     def target(end: Column, at: Column) -> Column:
@@ -101,6 +89,29 @@ def prefix_examples(
     return examples.select("conv_id", "n_turns", text, "loss_start", "loss_end", "is_whole")
 
 
+def prefix_examples(
+    turns: DataFrame, *, keep_unanswered: bool = False, turns_per_task: int = TURNS_PER_TASK
+) -> DataFrame:
+    """One example for every assistant turn of ``turns`` (conv_id, turn, role, text).
+
+    An example has its ``conv_id`` and the formatted ``text`` of the first ``n_turns`` turns. Only
+    the text of the final reply is trainable: the code points from ``loss_start`` up to
+    ``loss_end``, counted from 0. ``is_whole`` marks an example that holds its whole conversation.
+    With ``keep_unanswered``, a conversation that ends with another role gets such an example too,
+    with nothing trainable, so that no turn is lost.
+
+    Turns are ordered by number, null last, and ties by role and text. Repeated rows all count, a
+    null role or text is empty, and rows without a ``conv_id`` are one conversation. Nothing is cut,
+    so a conversation must fit into one row, as its last example does. The examples of a long one
+    are shared among tasks. No other input column is returned.
+    """
+    short, long = (
+        _examples_of(runs, keep_unanswered, turns_per_task)
+        for runs in _runs_of_turns(turns, turns_per_task)
+    )
+    return short.unionByName(long)
+
+
 def conversation_digests(examples: DataFrame) -> DataFrame:
     """Read examples back, to audit them against their source; they must keep unanswered turns.
 
@@ -131,3 +142,16 @@ def conversation_digests(examples: DataFrame) -> DataFrame:
         F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def audit_formatting(turns: DataFrame, *, turns_per_task: int = TURNS_PER_TASK) -> DataFrame:
+    """The ``conversation_digests`` of all ``prefix_examples``, unanswered turns included.
+
+    A short conversation's examples are read back in the task that makes them, so its text is
+    shuffled only once.
+    """
+    short, long = (
+        conversation_digests(_examples_of(runs, True, turns_per_task))
+        for runs in _runs_of_turns(turns, turns_per_task)
+    )
+    return short.unionByName(long)

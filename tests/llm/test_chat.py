@@ -8,7 +8,13 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from tarline.llm.chat import conversation_digests, escape, prefix_examples, unescape
+from tarline.llm.chat import (
+    audit_formatting,
+    conversation_digests,
+    escape,
+    prefix_examples,
+    unescape,
+)
 from tarline.llm.tables import SCHEMAS, read_table
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, frame, prose
@@ -61,12 +67,22 @@ def test_odd_conversations_are_read_back_whole(spark):
         for n, text in enumerate(texts)
     ]
     rows += [*rows[:20], (-5, 0, "assistant", prose(50_000, 0)), (-6, None, None, None)]
-    examples = prefix_examples(frame(spark, rows, TURNS), keep_unanswered=True, turns_per_task=16)
-    assert_rows(conversation_digests(examples).drop("formatted_chars"), digests(rows))
+    turns = frame(spark, rows, TURNS)
+    found = conversation_digests(prefix_examples(turns, keep_unanswered=True, turns_per_task=16))
+    assert_rows(found.drop("formatted_chars"), digests(rows))
+    assert_rows(audit_formatting(turns, turns_per_task=16), rows_of(found))
+
+
+def test_extra_columns_with_working_names_are_ignored(spark):
+    rows = [(1, 0, "user", "hi"), (1, 1, "assistant", "hello")]
+    extras = dict.fromkeys(["turns", "first", "transcript", "n_turns", "loss_end"], F.lit("x"))
+    found = audit_formatting(frame(spark, rows, TURNS).withColumns(extras))
+    assert_rows(found.drop("formatted_chars"), digests(rows))
 
 
 def test_empty_table(spark):
     assert_rows(conversation_digests(prefix_examples(frame(spark, [], TURNS))), [])
+    assert_rows(audit_formatting(frame(spark, [], TURNS)), [])
 
 
 def test_sample_conversations_are_read_back_whole(spark, sample_tables):
