@@ -11,8 +11,9 @@ import pytest
 from pyspark.errors import PythonException
 
 from tarline.schemas import EXPORT_ARCHIVES, PUBLISHED_FILES
-from tarline.sources import geojson
+from tarline.sources import geojson, geopackage
 from tarline.sources.archives import unpack_apart, unpack_together
+from tarline.sources.decoding import slice_rows
 from tarline.sources.exports import scan_export_folder
 from tarline.sources.folders import list_files, list_tree
 from tarline.sources.road_file import RoadFile
@@ -319,3 +320,15 @@ def test_a_storage_failure_is_not_mistaken_for_a_bad_archive(spark, tmp_path):
     (tmp_path / "out").touch()
     with pytest.raises(PythonException, match="Error"):
         unpack_apart(archives(spark, {"a": zipped({"a": b""})}), str(tmp_path / "out" / "below"))
+
+
+def test_a_large_geopackage_is_refused_unless_it_is_mounted(monkeypatch, tmp_path):
+    path = tmp_path / "roads.gpkg"
+    size = path.write_bytes(sample_files.geopackage(FEATURES))
+    monkeypatch.setattr(geopackage, "MAX_UNMOUNTED_BYTES", size - 1)
+    file = RoadFile(path.name, lambda: path.open("rb"))
+    with pytest.raises(OSError, match="roads.gpkg is too large"):
+        list(slice_rows(file))
+
+    file.mounted_path = str(path)
+    assert len(list(geopackage.read(file))) == len(FEATURES)
