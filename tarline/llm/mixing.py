@@ -3,7 +3,10 @@
 Every document of a source is taken once for each full pass that the source's target allows. What
 remains of the target is a subset-sum problem over the source's counts of documents by length, which
 ``knapsack`` solves. Those counts are all that one task ever holds of a source: n tokens make fewer
-than √(2n) different lengths. A seeded order then says which documents of each length are taken.
+than √(2n) different lengths. A seeded draw then says which documents of each length are taken.
+
+Only the last draw taken of each length is joined back, and every row compares its own draw with it.
+So the documents stay where they are, unless those cuts measure too large to broadcast.
 """
 
 from __future__ import annotations
@@ -17,12 +20,14 @@ from pyspark.sql import functions as F
 
 from tarline.llm.columns import unused_name
 from tarline.llm.knapsack import fit_budget
-from tarline.operators.scale import number_rows
+from tarline.operators.scale import number_rows, side_table
 from tarline.runtime import materialize, ship_package
 
 MAX_PASSES = 3
-# Documents of one source and length are ranked in so many buckets, which spread over tasks.
-BUCKETS = 1024
+# Draws are counted by so many leading bits, so that only one bucket of each length needs sorting.
+BUCKET_BITS = 10
+
+_LENGTH = ["source", "size"]
 
 
 def cyclic_weights(
@@ -51,37 +56,62 @@ def _targets(sources: DataFrame, share: float, max_passes: int) -> Column:
         target, capped = budget * weight / open_weight, full
 
 
-def _fit_source(lengths: pa.Table) -> pa.Table:
-    lengths = lengths.sort_by([("size", "descending")])
-    sizes, counts = lengths["size"].to_numpy(), lengths["documents"].to_numpy()
-    source_size, target = lengths["source_size"][0].as_py(), lengths["target"][0].as_py()
-    passes, picks = 0, np.zeros_like(counts)
-    if source_size:
-        passes, rest = divmod(round(target), source_size)
-        picks[sizes > 0] = fit_budget(sizes[sizes > 0], counts[sizes > 0], rest)
-    fitted = lengths.append_column("passes", pa.array(np.where(sizes > 0, passes, 0)))
-    return fitted.append_column("picks", pa.array(picks))
-
-
-def _quotas(buckets: DataFrame, weights: DataFrame, share: float, max_passes: int) -> DataFrame:
-    """For each bucket, its source's figures and the ``quota`` of its documents taken once more."""
+def _sources(lengths: DataFrame, weights: DataFrame, share: float, max_passes: int) -> DataFrame:
+    """Each ``source`` with its ``source_size``, ``target``, full ``passes`` and the ``rest``."""
     usable = (F.col("weight") > 0) & (F.col("weight") < float("inf"))
     weighted = weights.where(usable).groupBy(F.struct("source").alias("source"))
     tokens = F.sum(F.col("size") * F.col("count"))
-    sizes = buckets.groupBy("source").agg(tokens.alias("source_size"))
+    sizes = lengths.groupBy("source").agg(tokens.alias("source_size"))
     given = weighted.agg(F.max("weight").cast("double").alias("weight"))
     sources = materialize(sizes.join(given, "source", "left").fillna({"weight": 0.0}))
     targets = sources.withColumn("target", _targets(sources, share, max_passes)).drop("weight")
+    budget, size = F.bround("target").cast("long"), F.greatest("source_size", F.lit(1))
+    passes = F.call_function("div", budget, size)
+    return targets.withColumns({"passes": passes, "rest": budget % size})
+
+
+def _fit_source(lengths: pa.Table) -> pa.Table:
+    lengths = lengths.sort_by([("size", "descending")])
+    sizes, counts = lengths["size"].to_numpy(), lengths["count"].to_numpy()
+    picks = fit_budget(sizes, counts, lengths["rest"][0].as_py())
+    return lengths.select(_LENGTH).append_column("picks", pa.array(picks, pa.int64()))
 
-    counted = buckets.groupBy("source", "size").agg(F.sum("count").alias("documents"))
-    lengths = counted.join(targets, "source")
-    blank = F.lit(None).cast("long")
-    schema = lengths.withColumns({"passes": blank, "picks": blank}).schema
-    fitted = lengths.groupBy("source").applyInArrow(_fit_source, schema)
 
-    so_far = F.sum("count").over(Window.partitionBy("source", "size").orderBy("bucket"))
-    quota = F.col("picks") - (so_far - F.col("count"))
-    return buckets.join(fitted, ["source", "size"]).withColumn("quota", quota)
+def _picks(lengths: DataFrame, sources: DataFrame) -> DataFrame:
+    """The ``picks`` of each source and size: how many of its documents are taken once more."""
+    unfilled = lengths.where("size > 0").join(sources.where("rest > 0"), "source")
+    schema = lengths.select(*_LENGTH, F.lit(None).cast("long").alias("picks")).schema
+    return unfilled.groupBy("source").applyInArrow(_fit_source, schema).where("picks > 0")
+
+
+def _where_picks_end(runs: DataFrame, order: str) -> DataFrame:
+    """Of each length's runs of ``count`` rows, the last one picked from, with its own ``picks``."""
+    so_far = F.sum("count").over(Window.partitionBy(_LENGTH).orderBy(order))
+    left = runs.withColumn("picks", F.col("picks") - so_far + F.col("count"))
+    return left.where(F.col("picks").between(1, F.col("count")))
+
+
+def _cuts(draws: DataFrame, picks: DataFrame) -> DataFrame:
+    """Each length's last ``draw`` taken, the ``count`` of rows that have it and their ``picks``."""
+    bucketed = draws.withColumn("bucket", F.shiftright("draw", 64 - BUCKET_BITS))
+    buckets = bucketed.groupBy(*_LENGTH, "bucket").count().join(picks, _LENGTH)
+    last = _where_picks_end(buckets, "bucket").drop("count")
+    contested = bucketed.join(last, [*_LENGTH, "bucket"]).groupBy(*_LENGTH, "picks", "draw")
+    return _where_picks_end(contested.count(), "draw")
+
+
+def _with_picked(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Add whether each row is ``picked``. Only rows that a cut falls between need numbering."""
+    quota = F.nullif(F.col("picks"), F.col("count")).alias("quota")
+    limits = side_table(cuts.select(*_LENGTH, F.col("draw").alias("last"), quota))
+    picked = (F.col("draw") <= F.col("last")).eqNullSafe(True)
+    decided = rows.join(limits, _LENGTH, "left").withColumn("picked", picked)
+    if limits.where(F.isnotnull("quota")).isEmpty():
+        return decided
+    is_tied = F.isnotnull("quota") & F.col("draw").eqNullSafe(F.col("last"))
+    tied = number_rows(decided.where(is_tied), _LENGTH)
+    settled = tied.withColumn("picked", F.col("place") <= F.col("quota")).drop("place")
+    return decided.where(~is_tied).unionByName(settled)
 
 
 def mix_sources(
@@ -107,28 +137,24 @@ def mix_sources(
     rows with a null key each count and are interchangeable: only their total of copies is fixed.
     """
     ship_package(documents.sparkSession)
-    cell, plan = unused_name(documents, "cell"), unused_name(documents, "plan")
-    draw = F.xxhash64(F.lit(seed), key)
-    parts = F.struct(
+    rows = documents.select(
+        F.struct("*").alias("row"),
         F.struct(F.col(source).alias("source")).alias("source"),
         F.greatest(F.col(size).cast("long"), F.lit(0)).alias("size"),
-        F.pmod(draw, F.lit(BUCKETS)).alias("bucket"),
+        F.xxhash64(F.lit(seed), key).alias("draw"),
     )
-    placed = documents.withColumn(cell, parts)
-    buckets = materialize(placed.select(f"{cell}.*").groupBy("source", "size", "bucket").count())
-    quotas = _quotas(buckets, weights, share, max_passes).select(
-        F.struct("source", "size", "bucket").alias(cell),
-        F.struct("source_size", "target", "passes", "quota").alias(plan),
-    )
-
-    place = F.row_number().over(Window.partitionBy(cell).orderBy(draw, key))
-    figures = F.col(plan)
-    added = {
-        "source_size": figures["source_size"],
-        "target": figures["target"],
-        "copies": figures["passes"] + (place <= figures["quota"]).cast("long"),
-    }
-    return placed.join(quotas, cell).withColumns(added).drop(cell, plan)
+    draws = materialize(rows.drop("row"))
+    lengths = materialize(draws.groupBy(_LENGTH).count())
+    sources = side_table(_sources(lengths, weights, share, max_passes))
+    cuts = _cuts(draws, _picks(lengths, sources))
+    decided = _with_picked(rows, cuts).join(sources, "source")
+
+    copies = F.when(F.col("size") > 0, F.col("passes") + F.col("picked").cast("long")).otherwise(0)
+    figures = F.struct("source_size", "target", copies.alias("copies"))
+    plan = unused_name(documents, "plan")
+    planned = decided.select("row.*", figures.alias(plan))
+    added = {name: F.col(plan)[name] for name in ("source_size", "target", "copies")}
+    return planned.withColumns(added).drop(plan)
 
 
 def take_copies(mixed: DataFrame) -> DataFrame:

@@ -68,6 +68,22 @@ def test_odd_rows(spark):
     assert_rows(taken, [("a", 5, "extra", "extra")] * 11)
 
 
+def test_a_cut_among_thousands_of_repeated_rows_is_exact(spark):
+    rows = [(7, None, 2)] * 3000 + [(n, None, 2) for n in range(10, 40)]
+    rows += [(n, "b", 1) for n in range(100, 6160)]
+    weights = frame(spark, [(None, 1.0), ("b", 3.0)], WEIGHTS)
+    mixed = records(mix_sources(frame(spark, rows, SIZED).repartition(5), weights))
+    assert len(mixed) == len(rows)
+    assert taken_by_source(mixed) == {None: 3030, "b": 9090}
+
+
+def test_documents_are_not_shuffled(spark, capsys):
+    documents = frame(spark, [(n, "ab"[n % 2], 1 + n % 7) for n in range(200)], SIZED)
+    take_copies(mix_sources(documents, cyclic_weights(documents, (1, 2)))).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_the_seed_decides_and_the_partitioning_does_not(spark):
     pick = random.Random(0)
     rows = [(n, pick.choice(["b", "B", "é", None]), pick.randint(1, 9)) for n in range(600)]
