@@ -4,6 +4,9 @@ Exact copies are folded into one weighted vector first. Each vector then joins i
 cells, so that a pair on the border between two cells still meets. A cell is cut into blocks, and
 each pair of blocks is one matrix product in a task of its own. A task returns a link count and a
 local root for each vector, never the pairs, so its output is no larger than its input.
+
+Copies are found among fingerprints, not vectors. Vectors travel in single precision if that changes
+none of them; cosines are always taken in double precision.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from tarline.graph.components import least_reachable
 from tarline.llm.cells import fit_centroids, with_cells
 from tarline.llm.linking import with_component
-from tarline.llm.vectors import as_matrix, unit_rows, vectors_by_id
+from tarline.llm.vectors import as_matrix, is_finite, unit_rows
 from tarline.runtime import materialize
 
 THRESHOLD = 0.95
@@ -70,6 +73,22 @@ def _compare_within_cells(placed: DataFrame, threshold: float, block_rows: int)
     )
 
 
+def _comparable(embeddings: DataFrame, key: str, vector: str) -> DataFrame:
+    """The ``id``, ``vector`` and ``content`` fingerprint of the rows that can link."""
+    rows = embeddings.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
+    usable = F.isnotnull("id") & is_finite("vector") & F.exists("vector", lambda value: value != 0)
+    fingerprint = F.struct(F.xxhash64("vector"), F.xxhash64(F.reverse("vector")))
+    return rows.where(usable).withColumn("content", fingerprint)
+
+
+def _contents(rows: DataFrame) -> DataFrame:
+    """One ``content`` per ``id``, its ``width``, and whether single precision holds it exactly."""
+    is_single = F.col("vector").cast("array<float>") == F.col("vector").cast("array<double>")
+    facts = F.struct("content", F.size("vector").alias("width"), is_single.alias("is_single"))
+    by_id = rows.select("id", facts.alias("facts")).groupBy("id")
+    return by_id.agg(F.min("facts").alias("facts")).select("id", "facts.*")
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame,
     *,
@@ -90,26 +109,29 @@ def near_duplicate_vectors(
 
     Vectors that are null, empty or zero, or hold null or non-finite components, link with nothing.
     Components that a shorter vector lacks count as zero. Rows that share an id are one vector, the
-    least of theirs, and all get its result. A row without an id links with nothing, has a null
-    component and is kept. No other input column is returned.
+    one with the least hash, and all get its result. A row without an id links with nothing, has a
+    null component and is kept. No other input column is returned.
     """
-    nonzero = F.exists(vector, lambda value: value != 0)
-    fingerprint = F.struct(F.xxhash64("vector"), F.xxhash64(F.reverse("vector")))
-    usable = materialize(
-        vectors_by_id(embeddings, key, vector, nonzero).withColumn("content", fingerprint)
-    )
-    distinct = materialize(
-        usable.groupBy("content").agg(
-            F.min("id").alias("id"), F.count("*").alias("weight"), F.min("vector").alias("vector")
+    comparable = _comparable(embeddings, key, vector)
+    usable = materialize(_contents(comparable))
+    folded = materialize(
+        usable.groupBy("content", "width", "is_single").agg(
+            F.min("id").alias("id"), F.count("*").alias("weight")
         )
     )
-    rows, width = distinct.agg(F.count("*"), F.nvl(F.max(F.size("vector")), F.lit(1))).first()
+    widest = F.nvl(F.max("width"), F.lit(1))
+    rows, width, is_single = folded.agg(F.count("*"), widest, F.bool_and("is_single")).first()
+    if is_single:
+        comparable = comparable.withColumn("vector", F.col("vector").cast("array<float>"))
+    same = ["id", "content"]
+    distinct = comparable.dropDuplicates(same).join(folded, same).select("id", "weight", "vector")
+
     cells = max(min(math.isqrt(rows), max_cells, MAX_CELLS, MAX_CENTROID_BYTES // (8 * width)), 1)
     centroids = fit_centroids(distinct, rows, width, cells, threshold**2, seed)
-    placed = materialize(with_cells(distinct.drop("content"), centroids, probes))
+    placed = materialize(with_cells(distinct, centroids, probes))
     found = materialize(_compare_within_cells(placed, threshold, block_rows))
 
-    originals = distinct.select("content", F.col("id").alias("other"), "weight")
+    originals = folded.select("content", F.col("id").alias("other"), "weight")
     totals = found.groupBy(F.col("id").alias("other")).agg(F.sum("links").alias("links"))
     n_links = (F.col("weight") - 1 + F.nvl("links", F.lit(0))).alias("n_links")
     linked = originals.join(totals, "other", "left").select("content", "other", n_links)

@@ -59,6 +59,21 @@ def test_odd_rows(spark):
     assert_rows(near_duplicate_vectors(rows), alone + linked)
 
 
+def test_differences_finer_than_single_precision_decide(spark):
+    above, below = 0.95 + 1e-12, 0.95 - 1e-12
+    vectors = [[1.0, 0.0], [above, (1 - above**2) ** 0.5], [below, -((1 - below**2) ** 0.5)]]
+    found = near_duplicate_vectors(frame(spark, enumerate(vectors), VECTORS))
+    assert_rows(found, [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)])
+
+
+def test_an_id_with_two_vectors_links_by_one_of_them(spark):
+    rows = [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [2.0, 0.0]), (3, [0.0, 2.0])]
+    found = records(near_duplicate_vectors(frame(spark, rows, VECTORS)))
+    one, other = (row for row in found if row["vec_id"] == 3)
+    assert one == other and one["n_links"] == 1
+    assert {row["vec_id"] for row in found if row["n_links"]} == {3, one["component_id"]}
+
+
 def test_empty_table(spark):
     assert_rows(near_duplicate_vectors(frame(spark, [], VECTORS)), [])
 
