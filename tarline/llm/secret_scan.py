@@ -24,13 +24,15 @@ from tarline.operators.scale import side_table
 class Rule:
     """A kind of secret: a ``group`` of a pattern's match, of ``min_length`` characters or more.
 
-    The group must end where the match ends, and the pattern must not match an empty text.
+    Its span is that of the group, or with ``whole_match`` that of the match. A span must end where
+    the match ends, and the pattern must not match an empty text.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -40,6 +42,7 @@ BASE_RULES = (
         r"([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_length=6,
+        whole_match=True,
     ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
@@ -102,16 +105,21 @@ def _verified(text: Column, rule: Rule, number: int) -> Column:
     """One rule's spans. A match ends after all matches and gaps up to it."""
     pattern = F.lit(rule.pattern)
 
-    def span(secret: Column, end: Column) -> Column:
-        start, rank = (end - F.length(secret)).alias("start"), F.lit(number).alias("rule")
+    def span(size: Column, end: Column) -> Column:
+        start, rank = (end - size).alias("start"), F.lit(number).alias("rule")
         fields = start, rank, end.alias("end"), F.lit(rule.kind).alias("kind")
-        return F.when(F.length(secret) >= rule.min_length, F.struct(*fields))
+        return F.when(size.isNotNull(), F.struct(*fields))
+
+    def span_size(match: Column, secret: Column) -> Column:
+        spanned = match if rule.whole_match else secret
+        return F.when(F.length(secret) >= rule.min_length, F.length(spanned))
 
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         secrets = F.regexp_extract_all(text, pattern, rule.group) if rule.group else matches
-        spans = F.array_compact(F.zip_with(secrets, running_totals(strides), span))
+        sizes = F.zip_with(matches, secrets, span_size)
+        spans = F.array_compact(F.zip_with(sizes, running_totals(strides), span))
         return F.when(F.array_size(matches) > 0, spans)
 
     return let(F.regexp_extract_all(text, pattern, 0), located)

@@ -19,7 +19,7 @@ from tests.llm.corpus import ODD_TEXTS, frame, prose, records
 DOCUMENTS = "doc_id long, text string"
 
 PLAIN_RULES = [
-    Rule("assign", RULES[0].pattern, 2, 6),
+    Rule("assign", RULES[0].pattern, 2, 6, whole_match=True),
     Rule("access", "AKIA[A-Z0-9]+", min_length=20),
     Rule("hex", "[0-9a-f]+", min_length=24),
 ]
@@ -32,8 +32,9 @@ FRAGMENTS = [
 
 def brute_force(text: str | None, rules: list[Rule]) -> list[dict]:
     spans = [
-        (match.start(rule.group), number, match.end(rule.group), rule.kind)
+        (match.start(spanned), number, match.end(spanned), rule.kind)
         for number, rule in enumerate(rules)
+        for spanned in [0 if rule.whole_match else rule.group]
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
     ]
@@ -92,6 +93,16 @@ def test_spans_match_brute_force(spark):
     assert not re.search("Python|Arrow", scanned._jdf.queryExecution().executedPlan().toString())
 
 
+def test_an_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    rows = [(1, "🙂 Token = 'abcdef' secret=short"), (2, "api_key:" + "0" * 24)]
+    frame(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(1, 1, 0, 0, "assign:2:17"), (2, 1, 0, 1, "assign:0:32,hex:8:32")]
+    assert_rows(
+        secret_spans(spark, str(tmp_path)),
+        [(*row, hashlib.sha256(spans.encode()).hexdigest(), spans) for *row, spans in expected],
+    )
+
+
 def test_the_full_index_narrows_candidates_and_serves_a_scan(spark):
     rows = [(1, "token=abcdefg"), (2, "tok oke ken"), (3, "toke"), (4, None)]
     documents = frame(spark, rows, DOCUMENTS)
