@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarline.functions.surface import UNPAVED
 from tarline.graph.blocks import count_blocks, junction_links
+from tarline.graph.local_traffic import fits_one_block, trips_within
 from tarline.graph.traffic import trips_through
 from tarline.operators.network import RoadNetwork, has_label
 from tarline.operators.scale import number_rows, splittable, top_per_group
@@ -35,14 +36,21 @@ def critical_unpaved_links(network: RoadNetwork, tolerance: float = TOLERANCE) -
     links = materialize(junction_links(network.vertices))
     labelled = network.with_components(network.roads, links)
     sizes = labelled.groupBy("component").agg(
-        F.count("*").alias("component_roads"), F.bool_or(has_label(UNPAVED)).alias("has_unpaved")
+        F.count("*").alias("component_roads"),
+        F.bool_or(has_label(UNPAVED)).alias("has_unpaved"),
+        fits_one_block(F.count("*"), F.sum(_millimetres()), network.block_rows).alias("is_small"),
     )
     roads = materialize(labelled.join(splittable(sizes), "component"))
     size = F.col("component_roads").cast("double")
     matters = F.col("has_unpaved") & (size > 2)
-    (all_trips,) = roads.agg(F.sum((size - 1) / 2)).first()
+    small, large = matters & F.col("is_small"), matters & ~F.col("is_small")
+    totals = roads.agg(F.sum((size - 1) / 2), F.count_if(small), F.count_if(large))
+    all_trips, in_small, in_large = totals.first()
 
-    passing = _sampled_passes(network, roads.where(matters), links, samples)
+    blocks = count_blocks(in_small, network.block_rows)
+    passing = _passes_in_small(roads.where(small), links, samples, blocks)
+    if in_large:
+        passing = passing.union(_passes_in_large(network, roads.where(large), links, samples))
     starts = F.least(size, F.lit(samples))
     mean, mean_square = (F.coalesce(name, F.lit(0.0)) / starts for name in ("passes", "squares"))
     variance = F.try_divide((mean_square - mean**2) * (1 - starts / size), starts - 1)
@@ -61,34 +69,48 @@ def critical_unpaved_links(network: RoadNetwork, tolerance: float = TOLERANCE) -
     return number_rows(scored, [], [F.desc("trips"), "osm_id"]).select("place", *scored.columns)
 
 
-def _sampled_passes(
+def _millimetres() -> Column:
+    return F.rint(F.least("metres", F.lit(LONGEST_ROAD_M)) * 1000)
+
+
+def _sample_order() -> list[Column]:
+    return [F.xxhash64("osm_id"), F.col("osm_id")]
+
+
+def _passes_in_small(roads: DataFrame, links: DataFrame, samples: int, blocks: int) -> DataFrame:
+    """``trips_within`` components that are dealt whole into blocks, from ``samples`` roads each."""
+    blocks = max(blocks, roads.sparkSession.sparkContext.defaultParallelism)
+    block = F.pmod(F.hash("component"), F.lit(blocks))
+    search = F.row_number().over(Window.partitionBy("component").orderBy(*_sample_order())) - 1
+    numbered = roads.withColumns(
+        {"block": block, "metres": _millimetres(), "search": F.when(search < samples, search)}
+    )
+    junctions = links.select("road", "junction").repartition("road").distinct()
+    return materialize(trips_within(numbered.join(junctions, "road"), blocks))
+
+
+def _passes_in_large(
     network: RoadNetwork, roads: DataFrame, links: DataFrame, samples: int
 ) -> DataFrame:
     """``trips_through`` these roads from ``samples`` roads of each component.
 
     Searches run in lanes of ``SEARCHES_PER_TASK``, each on its own copy of the blocks.
     """
-    # Small components are dealt whole into blocks of their own, where they need no exchange.
-    is_small = F.col("component_roads") * SEARCHES_PER_TASK <= network.block_rows
-    own_blocks = count_blocks(roads.where(is_small).count(), network.block_rows)
-    own_block = network.blocks + F.pmod(F.hash("component"), F.lit(own_blocks))
-    block = F.when(is_small, own_block).otherwise(F.col("block"))
-    blocks, lanes = network.blocks + own_blocks, math.ceil(samples / SEARCHES_PER_TASK)
-
+    blocks, lanes = network.blocks, math.ceil(samples / SEARCHES_PER_TASK)
     last_lane = (F.least("component_roads", F.lit(samples)) - 1) / SEARCHES_PER_TASK
     lane = F.explode(F.sequence(F.lit(0), last_lane.cast("int")))
-    members = links.join(roads.select("road", "component", "component_roads"), "road")
+    members = links.join(roads.select("road", "component_roads"), "road")
     copies = members.dropDuplicates(["road", "junction"]).withColumn("lane", lane).select(
-        (F.col("lane") * blocks + block).alias("block"),
+        (F.col("lane") * blocks + F.col("block")).alias("block"),
         "lane",
         "road",
-        F.rint(F.least("metres", F.lit(LONGEST_ROAD_M)) * 1000).alias("metres"),
+        _millimetres().alias("metres"),
         (F.col("junction") * lanes + F.col("lane")).alias("junction"),
-        (F.col("on_edge") & ~is_small).alias("on_edge"),
+        "on_edge",
     )
     copies = materialize(copies)
 
-    sampled = top_per_group(roads, ["component"], [F.xxhash64("osm_id"), "osm_id"], samples)
+    sampled = top_per_group(roads, ["component"], _sample_order(), samples)
     search = F.col("place") - 1
     searches = sampled.select("road", (search / SEARCHES_PER_TASK).cast("int"), search)
     starts = materialize(copies.join(searches.toDF("road", "lane", "search"), ["road", "lane"]))

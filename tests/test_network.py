@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tarline.graph import exchange
 from tarline.graph.blocks import junction_links
 from tarline.graph.exchange import Kind, unbundled
 from tarline.graph.paths import search_routes
@@ -288,6 +289,30 @@ def test_tied_routes_share_their_trip(spark, block_rows):
     assert_rows(ranked.select("osm_id", "trips"), trips.items())
 
 
+def test_components_within_a_block_write_no_routes(spark, monkeypatch):
+    pick = random.Random(3)
+    roads = Roads(town(pick, 5, ["unpaved"], keep=1) + town(pick, 4, ["unpaved"], x0=30))
+
+    def ranked(block_rows: int) -> np.ndarray:
+        found = criticality.critical_unpaved_links(roads.on_spark(spark, block_rows), 0.125)
+        return np.array(found.orderBy("osm_id").select("trips", "trip_share_error").collect())
+
+    across_blocks = ranked(30)
+    monkeypatch.setattr(exchange, "intermediate_path", lambda _: pytest.fail("Routes are written."))
+    within_block = ranked(10_000)
+    assert within_block[:, 0] == pytest.approx(across_blocks[:, 0], abs=0.0011)
+    assert within_block[:, 1] == pytest.approx(across_blocks[:, 1], abs=1e-5)
+    assert within_block.max(axis=0).all()
+
+
+def test_more_tied_routes_than_a_double_can_count(spark):
+    spans = [(side, x) for side in "ab" for x in range(1100)]
+    rows = [(f"{s}{x}", "KE", 1.0, "unpaved", [(x / 10, 0), ((x + 1) / 10, 0)]) for s, x in spans]
+    ranked = criticality.critical_unpaved_links(Roads(rows).on_spark(spark, 10_000), 0.01)
+    trips = [(f"{side}{x}", 2.0 * x * (1099 - x)) for side, x in spans]
+    assert_rows(ranked.select("osm_id", "trips"), trips)
+
+
 def test_a_route_through_many_blocks_is_written_once(spark):
     rows = [(f"way/{x:03}", "KE", 1.0, None, [(x / 10, 0), ((x + 1) / 10, 0)]) for x in range(200)]
     chain = Roads(rows).on_spark(spark, 60)
