@@ -30,10 +30,13 @@ def _reads_little(frame: DataFrame) -> bool:
     return None not in sizes and sum(sizes) <= SMALL_INPUT_BYTES
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Use all cores for costly per-row work on a small input. Large inputs are not shuffled."""
+def spread(frame: DataFrame, *together: str) -> DataFrame:
+    """Use all cores for costly per-row work on a small input. Large inputs are not shuffled.
+
+    Rows that are equal in the ``together`` columns are not parted by this.
+    """
     if _reads_little(frame):
-        return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
+        return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *together)
     return frame
 
 

@@ -12,7 +12,7 @@ from tarline.queries.common import tables
 from tarline.queries.enrichment import ingest_and_enrich
 from tarline.runtime import new_folder
 from tarline.sources.exports import scan_export_archives
-from tarline.sources.folders import list_files
+from tarline.sources.folders import list_files, locate_files
 from tarline.sources.published import counted_files
 from tarline.sources.scan import scan_files
 
@@ -22,7 +22,8 @@ def convert_road_files(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, folder = tables(spark, data_dir), new_folder(spark, "converted")
     exports = scan_export_archives(inputs.export_archives())
     sources = convert_files([exports, scan_files(counted_files(inputs.published_files()))], folder)
-    profile = scan_files(list_files(spark, folder), geometry=False).column_profile()
+    written = locate_files(sources.select(F.col("converted").alias("file_name")), folder)
+    profile = scan_files(written, geometry=False).column_profile()
     filled = profile.where("filled > 0").withColumnRenamed("file_name", "converted")
     return filled.join(sources, "converted").select(
         "download_url",

@@ -6,10 +6,10 @@ import sqlite3
 import struct
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from tarline.functions.geometry import WGS84
 from tarline.sources.geopackage import IMPLIED, sql_name
@@ -19,6 +19,7 @@ UNDEFINED_SRS = -1
 CUSTOM_SRS = 100_000
 
 _ARROW_TYPES = {INTEGER: pa.int64(), REAL: pa.float64(), BOOLEAN: pa.bool_(), TEXT: pa.string()}
+_FROM_TEXT = {INTEGER: int, REAL: float, BOOLEAN: ("false", "true").index}
 
 # Definitions of WGS 84 and ETRS89, for sources that give only the EPSG code.
 _DEFINITIONS = {
@@ -35,8 +36,6 @@ _DEFINITIONS = {
 
 # The tables, coordinate systems and file marks that the standard requires of every GeoPackage.
 _REQUIRED_TABLES = """
-    PRAGMA journal_mode = OFF;
-    PRAGMA synchronous = OFF;
     BEGIN;
     PRAGMA application_id = 0x47504B47;
     PRAGMA user_version = 10200;
@@ -125,6 +124,14 @@ def _values(column: pa.Array) -> Sequence:
     )
 
 
+def _extra_values(texts: pa.Array, kinds: Sequence[str]) -> Iterator[Sequence]:
+    """The typed values of each extra column, from a list of texts per road."""
+    table = texts.flatten().to_numpy(zero_copy_only=False).reshape(len(texts), len(kinds))
+    for column, kind in zip(table.T.tolist(), kinds):
+        parse = _FROM_TEXT.get(kind)
+        yield [None if text is None else parse(text) for text in column] if parse else column
+
+
 def srs_id(crs: str | None, is_defined: bool) -> int:
     """The number of a coordinate system within its file: the EPSG code, if it has one."""
     return int(crs.partition(":")[2]) if crs else CUSTOM_SRS if is_defined else UNDEFINED_SRS
@@ -151,17 +158,16 @@ def pack(roads: pa.RecordBatch, srs: int, extra_columns: Mapping[str, str]) -> b
     fields, columns = [], []
     if "attributes" in roads.schema.names:
         fields, columns = roads["attributes"].type.names, roads["attributes"].flatten()
-    columns += [
-        pc.list_element(roads["extra_values"], place).cast(_ARROW_TYPES[kind])
-        for place, kind in enumerate(extra_columns.values())
-    ]
+    kinds = list(extra_columns.values())
+    types = [column.type for column in columns] + [_ARROW_TYPES[kind] for kind in kinds]
+    extras = _extra_values(roads["extra_values"], kinds) if kinds else ()
     *names, row_id, geometry = _distinct_names([*fields, *extra_columns, "fid", "geom"])
     declared = [
         f"{sql_name(row_id)} INTEGER PRIMARY KEY NOT NULL",
         f"{sql_name(geometry)} GEOMETRY",
-        *(f"{sql_name(name)} {_sql_type(values.type)}" for name, values in zip(names, columns)),
+        *(f"{sql_name(name)} {_sql_type(kind)}" for name, kind in zip(names, types)),
     ]
-    rows = zip(_geometry_blobs(roads, srs), *map(_values, columns))
+    rows = zip(_geometry_blobs(roads, srs), *map(_values, columns), *extras)
     with closing(sqlite3.connect(":memory:")) as database:
         database.execute(f"CREATE TABLE features ({', '.join(declared)})")
         database.execute("CREATE TABLE corners (x, y)")
@@ -191,22 +197,50 @@ def _copy_fragments(
     return columns[0], extent
 
 
+@cache
+def _blank() -> bytes:
+    """What every GeoPackage starts from."""
+    with closing(sqlite3.connect(":memory:", autocommit=True)) as database:
+        database.executescript(_REQUIRED_TABLES)
+        _add_system(database, WGS84, None)
+        return database.serialize()
+
+
+def _fill(
+    database: sqlite3.Connection,
+    fragments: Iterable[bytes],
+    name: str,
+    crs: str | None,
+    crs_definition: str | None,
+) -> None:
+    database.executescript("PRAGMA journal_mode = OFF; PRAGMA synchronous = OFF")
+    srs = _add_system(database, crs, crs_definition)
+    geometry, extent = _copy_fragments(database, fragments, name)
+    database.execute(
+        "INSERT INTO gpkg_contents"
+        " (table_name, data_type, identifier, min_x, min_y, max_x, max_y, srs_id)"
+        " VALUES (?, 'features', ?, ?, ?, ?, ?, ?)",
+        [name, name, *extent, srs],
+    )
+    database.execute(
+        "INSERT INTO gpkg_geometry_columns VALUES (?, ?, 'GEOMETRY', ?, 2, 0)",
+        [name, geometry, srs],
+    )
+
+
 def assemble(
     fragments: Iterable[bytes], path: str, name: str, crs: str | None, crs_definition: str | None
 ) -> None:
     """Build a GeoPackage of one or more fragments in a new file, whose ``path`` must be mounted."""
+    with open(path, "xb") as stream:
+        stream.write(_blank())
     with closing(sqlite3.connect(path, autocommit=True)) as database:
-        database.executescript(_REQUIRED_TABLES)
-        _add_system(database, WGS84, None)
-        srs = _add_system(database, crs, crs_definition)
-        geometry, extent = _copy_fragments(database, fragments, name)
-        database.execute(
-            "INSERT INTO gpkg_contents"
-            " (table_name, data_type, identifier, min_x, min_y, max_x, max_y, srs_id)"
-            " VALUES (?, 'features', ?, ?, ?, ?, ?, ?)",
-            [name, name, *extent, srs],
-        )
-        database.execute(
-            "INSERT INTO gpkg_geometry_columns VALUES (?, ?, 'GEOMETRY', ?, 2, 0)",
-            [name, geometry, srs],
-        )
+        _fill(database, fragments, name, crs, crs_definition)
+
+
+def in_memory(fragment: bytes, name: str, crs: str | None, crs_definition: str | None) -> bytes:
+    """The GeoPackage of a single fragment, which needs no working file."""
+    with closing(sqlite3.connect(":memory:", autocommit=True)) as database:
+        database.deserialize(_blank())
+        _fill(database, [fragment], name, crs, crs_definition)
+        return database.serialize()

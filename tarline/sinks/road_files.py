@@ -14,7 +14,7 @@ import zipfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, islice
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -38,10 +38,13 @@ from tarline.versions import VersionedFolder
 
 FORMATS = ("geojson", "gpkg")
 ROWS_PER_TASK = 100_000
+# Sharing so few roads among tasks would only multiply their file's fragments.
+SMALL_FILE_ROWS = 10_000
 
 _SPARK_TYPES = {INTEGER: "long", REAL: "double", BOOLEAN: "boolean", TEXT: "string"}
 _FILE = {"file_name": pa.string(), "country": pa.string(), "piece": pa.int32()}
 _COUNTS = {"features": pa.int64(), "rejected_geometries": pa.int64()}
+_OF_PIECE = {"country", "piece", "crs", "stem", "is_road", "is_defined"}
 _WRITTEN = pa.schema(_FILE | _COUNTS)
 _FRAGMENTS = pa.schema(_FILE | _COUNTS | {"crs": pa.string(), "content": pa.binary()})
 
@@ -87,8 +90,8 @@ def write_road_files(
         raise ValueError(f"Numbered pieces need an empty folder, which {folder} is not.")
     work_folder = _work_folder(roads.sparkSession, folder) if "gpkg" in layout.formats else folder
     plan = pin(_plan_files(roads, country, headers, layout))
-    sums = plan.agg(total("roads"), total("pieces"), F.count("*"))
-    all_roads, all_pieces, countries = sums.first()
+    sums = plan.agg(total("roads"), total("pieces"), F.count("*"), F.max("roads"))
+    all_roads, all_pieces, countries, most_roads = sums.first()
 
     values = [_plain_value(roads.schema[name]).alias(name) for name in attributes]
     rows = roads.select(
@@ -102,7 +105,8 @@ def write_road_files(
         piece = F.ceil(F.col("place") / layout.rows_per_file).cast("int")
         rows = number_rows(rows, ["country"], ["order"] if order_by else [])
     else:
-        piece, rows = F.lit(1), spread(rows)
+        together = ["country"] if (most_roads or 0) <= SMALL_FILE_ROWS else []
+        piece, rows = F.lit(1), spread(rows, *together)
     rows = rows.withColumn("piece", piece).join(plan, "country")
     if headers is None:
         rows = rows.withColumn("extra_values", F.array().cast("array<string>"))
@@ -271,7 +275,7 @@ def _write(fragments: DataFrame, folder: str, work_folder: str, zipped: bool) ->
 
 def _pack(batch: pa.RecordBatch, layout: FileLayout) -> pa.RecordBatch:
     """One fragment per format, of roads that all belong to the same piece."""
-    (head,) = batch.slice(0, 1).to_pylist()
+    head = {name: batch[name][0].as_py() for name in _OF_PIECE & set(batch.schema.names)}
     roads = batch if head["is_road"] else batch.slice(0, 0)
     counts = {"features": roads.num_rows, "rejected_geometries": roads["is_rejected"].true_count}
     fragments = []
@@ -280,7 +284,8 @@ def _pack(batch: pa.RecordBatch, layout: FileLayout) -> pa.RecordBatch:
             content = geojson.pack(roads)
         else:
             srs = geopackage.srs_id(head["crs"], head["is_defined"])
-            extras = dict(zip(head["extra_columns"], head["extra_types"]))
+            described = (batch[name][0].values for name in ("extra_columns", "extra_types"))
+            extras = dict(zip(*(texts.to_numpy(zero_copy_only=False) for texts in described)))
             content = geopackage.pack(roads, srs, extras)
         name = f"{head['stem']}.{ending}.zip" if layout.zipped else f"{head['stem']}.{ending}"
         fragments.append({**head, **counts, "file_name": name, "content": content})
@@ -297,6 +302,20 @@ def _create_zipped(path: str, member_name: str) -> Iterator[BinaryIO]:
             yield content
 
 
+def _put_geopackage(
+    fragments: Iterator[bytes], stream: BinaryIO, beside: str, *header: str | None
+) -> None:
+    """Write a GeoPackage; one of several fragments is built in a draft ``beside`` a path."""
+    leading = list(islice(fragments, 2))
+    if len(leading) == 1:
+        stream.write(geopackage.in_memory(*leading, *header))
+        return
+    with storage.draft_beside(beside) as draft:
+        geopackage.assemble(chain(leading, fragments), draft, *header)
+        with storage.open_file(draft) as finished:
+            shutil.copyfileobj(finished, stream)
+
+
 def _assemble(
     fragments: Iterator[dict], folder: str, work_folder: str, zipped: bool
 ) -> pa.RecordBatch:
@@ -317,8 +336,6 @@ def _assemble(
         if ending == "geojson":
             geojson.assemble(contents(), stream, stem, first["crs"])
         else:
-            with storage.draft_beside(storage.join(work_folder, member)) as draft:
-                geopackage.assemble(contents(), draft, stem, first["crs"], first["crs_definition"])
-                with storage.open_file(draft) as finished:
-                    shutil.copyfileobj(finished, stream)
+            beside = storage.join(work_folder, member)
+            _put_geopackage(contents(), stream, beside, stem, first["crs"], first["crs_definition"])
     return pa.RecordBatch.from_pylist([written], _WRITTEN)

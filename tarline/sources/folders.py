@@ -10,10 +10,11 @@ from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tarline import storage
 from tarline.batches import rows_of
-from tarline.runtime import ship_package
+from tarline.runtime import materialize, ship_package
 from tarline.versions import VersionedFolder
 
 _FILES = pa.schema({"file_name": pa.string(), "path": pa.string(), "size": pa.int64()})
@@ -38,6 +39,20 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(files, _FILES))
 
 
+def locate_files(names: DataFrame, folder: str) -> DataFrame:
+    """``list_files`` for each known ``file_name``. Tasks look them up, so there may be millions."""
+    folder = VersionedFolder(folder).current()
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            paths = [storage.join(folder, name) for name in batch["file_name"].to_pylist()]
+            sizes = list(map(storage.file_size, paths))
+            yield pa.record_batch([batch["file_name"], paths, sizes], schema=_FILES)
+
+    ship_package(names.sparkSession)
+    return materialize(names.select("file_name").mapInArrow(locate, from_arrow_schema(_FILES)))
+
+
 def _walk(root: str, prefix: str, levels: int) -> Iterator[dict]:
     for entry in storage.list_folder(storage.join(root, prefix)) if levels > 0 else ():
         yield {"entry_path": prefix + entry.base_name, "is_dir": not entry.is_file}

@@ -42,6 +42,11 @@ BATCH_ROWS = 4096
 _ZIP_RATIO = 8
 _COPY_COLUMNS = {"path": pa.string(), "size": pa.int64()}
 _REAL = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+# A failed cast costs an exception, so it is tried only on text that these patterns let through.
+_MAYBE = {
+    "long": r"\A\P{Alnum}*+\d++\P{Alnum}*+\z",
+    "boolean": r"(?i)\A\P{Alnum}*+(?:true|false|yes|no|[tfyn01])\P{Alnum}*+\z",
+}
 
 
 def attribute(name: str) -> Column:
@@ -97,10 +102,13 @@ class Scan:
         def holds(kinds: list[str], fits: Column) -> Column:
             return F.bool_and(said.isin(kinds)) & F.bool_and(~is_feature | fits.eqNullSafe(True))
 
+        def casts_to(kind: str) -> Column:
+            return F.when(value.rlike(_MAYBE[kind]), value).try_cast(kind).isNotNull()
+
         value_type = (
-            F.when(holds([INTEGER], value.try_cast("long").isNotNull()), INTEGER)
+            F.when(holds([INTEGER], casts_to("long")), INTEGER)
             .when(holds([INTEGER, REAL], is_finite(number)) & F.bool_or(said == REAL), REAL)
-            .when(holds([BOOLEAN], value.try_cast("boolean").isNotNull()), BOOLEAN)
+            .when(holds([BOOLEAN], casts_to("boolean")), BOOLEAN)
             .otherwise(TEXT)
         )
         values = self.rows.select(*self.keys, "position", entries)

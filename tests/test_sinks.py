@@ -18,12 +18,12 @@ from tarline.operators.exports import chosen_roads
 from tarline.sinks import geopackage, road_files
 from tarline.sinks.reports import write_csv, write_lists
 from tarline.sinks.road_files import FileLayout, replace_road_files, write_road_files
-from tarline.sources.folders import list_files
+from tarline.sources.folders import list_files, locate_files
 from tarline.versions import VersionedFolder
 from tests import plain_readers
 from tests.awkward import NAMES
 from tests.building import exports, line, road
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 
 GEOMETRIES = [
     line((1.23456789, 2), (3, 4)),
@@ -149,6 +149,22 @@ def test_a_geopackage_for_a_remote_store_needs_a_mounted_folder(spark, tmp_path,
     assert not list(tmp_path.iterdir())
 
 
+def test_a_small_geopackage_needs_no_working_file(tmp_path):
+    texts = [["-7", "1.0E-5", "true", ""], [None] * 4]
+    lines = [[[[1.0, 2.0], [3.0, 4.0]]]] * 2
+    batch = pa.record_batch(
+        {"extra_values": texts, "geometry_type": ["LineString"] * 2, "lines": lines}
+    )
+    content = geopackage.pack(batch, -1, {"i": "integer", "r": "real", "b": "boolean", "t": "text"})
+    fragment = {"file_name": "a.gpkg", "crs": None, "crs_definition": None, "content": content}
+    counts = {"features": 2, "rejected_geometries": 0}
+    road_files._assemble(iter([fragment | counts]), str(tmp_path), str(tmp_path / "work"), False)
+    assert [path.name for path in tmp_path.iterdir()] == ["a.gpkg"]
+    with closing(sqlite3.connect(tmp_path / "a.gpkg")) as database:
+        rows = database.execute("SELECT i, r, b, t FROM a").fetchall()
+    assert rows == [(-7, 1e-5, 1, ""), (None,) * 4]
+
+
 def test_a_country_of_any_size_is_planned_as_one_file(spark):
     roads = spark.range(20_000_000).withColumn("export_country", F.lit("USA"))
     plan = road_files._plan_files(roads, "export_country", None, FileLayout())
@@ -220,6 +236,11 @@ def test_an_abandoned_draft_is_not_part_of_the_release(spark, tmp_path):
         assert list_files(spark, str(tmp_path)).count() == 0
 
 
+def test_written_files_are_located_without_a_listing(spark, tmp_path):
+    written = replace_road_files(numbered_roads(spark, ken=2, tza=1), str(tmp_path), ["feature_id"])
+    assert_rows(locate_files(written, str(tmp_path)), rows_of(list_files(spark, str(tmp_path))))
+
+
 def test_lists_are_sorted_and_an_empty_one_has_its_header(spark, tmp_path, tiny_batches):
     codes = ["b", 'a,"x"', None, "NA", " c "]
     lists = spark.createDataFrame(
