@@ -49,8 +49,8 @@ def arcs_of(lines: DataFrame) -> DataFrame:
     )
 
 
-def cut(arcs: DataFrame, longest_m: float) -> DataFrame:
-    """Each arc as equal parts of at most ``longest_m``."""
+def cut(arcs: DataFrame, longest_m: float, *, numbered: bool = False) -> DataFrame:
+    """Each arc as equal parts of at most ``longest_m``; if ``numbered``, with their ``part``."""
     count = F.ceil(F.col("metres") / longest_m)
     angle = ((F.col("part") - 0.5) / count - 0.5) * F.col("metres") / EARTH_RADIUS_M
     parts = arcs.withColumn("part", F.explode(F.sequence(F.lit(1), count)))
@@ -60,12 +60,17 @@ def cut(arcs: DataFrame, longest_m: float) -> DataFrame:
         moved[axis] = place * cos + direction * sin * EARTH_RADIUS_M
         moved[f"u{axis}"] = direction * cos - place * sin / EARTH_RADIUS_M
     turned = parts.withColumns({"cos": F.cos(angle), "sin": F.sin(angle)})
-    return turned.withColumns(moved).select(arcs.columns)
+    kept = [name for name in arcs.columns if name not in COURSE] + (["part"] if numbered else [])
+    # A later filter stops at this generator, instead of repeating the sines for each of its terms.
+    return turned.withColumns(moved).select(*kept, F.inline(F.array(F.struct(*COURSE))))
 
 
-def in_cubes(arcs: DataFrame, side_m: float, reach_m: float = 0.0) -> DataFrame:
-    """Each arc once for every cube of a grid that comes within ``reach_m`` of its midpoint."""
+def in_cubes(arcs: DataFrame, side_m: float, reach_m: Column | float | None = None) -> DataFrame:
+    """Each arc in the cube of a grid that holds its midpoint, or in all within ``reach_m``."""
     for axis, name in zip(AXES, CUBE):
-        low, high = (F.floor((F.col(axis) + shift) / side_m) for shift in (-reach_m, reach_m))
-        arcs = arcs.withColumn(name, F.explode(F.sequence(low, high)) if reach_m else low)
+        cube = F.floor(F.col(axis) / side_m)
+        if reach_m is not None:
+            low, high = (F.floor((F.col(axis) + shift) / side_m) for shift in (-reach_m, reach_m))
+            cube = F.explode(F.sequence(low, high))
+        arcs = arcs.withColumn(name, cube)
     return arcs

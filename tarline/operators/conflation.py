@@ -11,17 +11,20 @@ from pyspark.sql import functions as F
 from tarline.functions.surface import PAVED, UNPAVED
 from tarline.operators.arcs import AXES, COURSE, CUBE, arcs_of, cut, in_cubes
 from tarline.operators.matching import candidate_lines, unmatched_roads
-from tarline.operators.scale import first_per_group, number_rows, semi_join, splittable, spread
+from tarline.operators.scale import narrow_to, number_rows, side_table, spread
 from tarline.reporting import warn_about
 from tarline.runtime import materialize
 
-# Lines are first cut into legs and met in coarse tiles; only legs that meet are cut any finer.
+# Lines are stored, shuffled and paired as legs. Only pairs that run together are cut any finer.
 _LEG_M = 500.0
 _TILE_M = 4000.0
-_CELL_M = 100.0
+_CELL_M = 1000.0
 _CUBE_KEY = ["export_country", *CUBE]
-# A crowded cell is compared in shards of so many predicted stretches.
+# A leg bends with the globe, so its stretches stray from its course, by far less than this.
+_BEND_M, _BEND_COSINE = 0.5, 0.001
+# A crowded cell is compared in shards of so many predicted legs.
 SHARD_ROWS = 1000
+_LEGS_PER_TASK = 250_000
 _PLACES = 2**42
 
 
@@ -36,20 +39,9 @@ class ShapeTolerance:
 
 
 def _near(legs: DataFrame, others: DataFrame, offset_m: float) -> DataFrame:
-    """The legs in tiles that one of the others comes close to."""
+    """Drop the legs in tiles that none of the others comes close to, if that takes no shuffle."""
     tiles = in_cubes(others, _TILE_M, _LEG_M + offset_m).select(_CUBE_KEY).distinct()
-    return semi_join(in_cubes(legs, _TILE_M), materialize(tiles)).drop(*CUBE)
-
-
-def _predicted_stretches(legs: DataFrame, cells: DataFrame, stretch_m: float) -> DataFrame:
-    """The stretches in these cells, with their ``place`` from the latest delivery on.
-
-    Of identical stretches only the first is kept, since the others could never win.
-    """
-    nearby = semi_join(in_cubes(cut(legs, stretch_m), _CELL_M), cells)
-    latest_first = [F.desc("delivered_at"), "osm_id", F.desc("pred_class")]
-    distinct = first_per_group(nearby, ["export_country", *COURSE], latest_first)
-    return materialize(number_rows(distinct, [], [*latest_first, *COURSE]))
+    return narrow_to(in_cubes(legs, _TILE_M), materialize(tiles)).drop(*CUBE)
 
 
 def conflate_by_shape(
@@ -69,18 +61,17 @@ def conflate_by_shape(
     """
     unmatched = unmatched_roads(roads, predictions)
     unmatched = materialize(unmatched.select("export_country", "feature_id", "geometry"))
-    legs = materialize(cut(arcs_of(spread(unmatched)), _LEG_M))
+    legs = cut(arcs_of(spread(unmatched)), _LEG_M)
+    legs = materialize(legs.withColumn("leg", F.monotonically_increasing_id()))
     lineless = unmatched.drop("geometry").join(legs, "feature_id", "left_anti")
     warn_about(lineless, "Roads without a line to compare")
 
-    predicted = cut(arcs_of(candidate_lines(predictions)), _LEG_M)
+    latest_first = [F.desc("delivered_at"), "osm_id", F.desc("pred_class")]
+    lines = number_rows(candidate_lines(predictions), [], latest_first)
+    predicted = cut(arcs_of(spread(lines.select("export_country", "place", "geometry"))), _LEG_M)
     predicted = materialize(_near(predicted, legs, tolerance.offset_m))
-    stretches = cut(_near(legs, predicted, tolerance.offset_m), tolerance.stretch_m)
-    stretches = materialize(stretches.withColumn("stretch", F.monotonically_increasing_id()))
-    probes = in_cubes(stretches, _CELL_M, tolerance.offset_m + tolerance.stretch_m / 2)
-    cells = materialize(probes.select(_CUBE_KEY).distinct())
-    others = _predicted_stretches(predicted, cells, tolerance.stretch_m)
-    cover = _tally_cover(_nearest_parallel(probes, others, tolerance, shard_rows))
+    nearest = _nearest_parallel(_in_shards(legs, predicted, tolerance, shard_rows), tolerance)
+    cover = _tally_cover(nearest, lines.select("place", "osm_id", "pred_class"))
 
     lengths = legs.groupBy("feature_id", "export_country").agg(F.sum("metres").alias("road_m"))
     share = F.least(F.round(F.col("covered_m") / F.col("road_m"), 6), F.lit(1.0))
@@ -96,48 +87,85 @@ def conflate_by_shape(
     )
 
 
-def _in_shards(probes: DataFrame, others: DataFrame, shard_rows: int) -> DataFrame:
-    """Each probe with every ``other`` stretch of its cell, crowded cells spread over tasks."""
-    sizes = others.groupBy(_CUBE_KEY).agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    asking = probes.join(splittable(sizes), _CUBE_KEY).withColumn("shard", every_shard)
-    dealt = others.join(splittable(sizes), _CUBE_KEY).select(
-        *_CUBE_KEY,
-        F.pmod("place", "shards").alias("shard"),
-        F.struct("place", *COURSE).alias("other"),
+def _crowded_cells(predicted: DataFrame, shard_rows: int) -> DataFrame:
+    """The cells of more than ``shard_rows`` legs, and the ``shards`` that their courses fill."""
+    sizes = predicted.groupBy(_CUBE_KEY).count()
+    full = side_table(sizes.where(F.col("count") > shard_rows).select(_CUBE_KEY))
+    shards = F.ceil(F.count_distinct(F.xxhash64(*COURSE)) / shard_rows).alias("shards")
+    return side_table(predicted.join(full, _CUBE_KEY).groupBy(_CUBE_KEY).agg(shards))
+
+
+def _in_shards(
+    legs: DataFrame, predicted: DataFrame, tolerance: ShapeTolerance, shard_rows: int
+) -> DataFrame:
+    """Each leg with every ``other`` predicted one around it, crowded cells spread over tasks.
+
+    Of identical predicted legs only the first ``place`` is kept, since the others could never win.
+    """
+    cores = legs.sparkSession.sparkContext.defaultParallelism
+    tasks, key = max(cores, math.ceil(predicted.count() / _LEGS_PER_TASK)), [*_CUBE_KEY, "shard"]
+    predicted = in_cubes(predicted, _CELL_M)
+    crowded, shards = _crowded_cells(predicted, shard_rows), F.coalesce("shards", F.lit(1))
+
+    def dealt(rows: DataFrame, shard: Column) -> DataFrame:
+        sharded = rows.join(crowded, _CUBE_KEY, "left").withColumn("shard", shard)
+        return sharded.drop("shards").repartition(tasks, *key)
+
+    reach = (F.col("metres") + _LEG_M) / 2 + tolerance.offset_m + _BEND_M
+    asking = dealt(in_cubes(legs, _CELL_M, reach), F.explode(F.sequence(F.lit(0), shards - 1)))
+    others = (
+        dealt(predicted, F.pmod(F.xxhash64(*COURSE), shards))
+        .groupBy(*key, *COURSE)
+        .agg(F.min("place").alias("place"))
+        .select(*key, "place", *[F.col(name).alias(f"other_{name}") for name in COURSE])
     )
-    return asking.join(dealt.hint("shuffle_hash"), [*_CUBE_KEY, "shard"])
+    return asking.join(others.hint("shuffle_hash"), key).drop(*key)
 
 
 def _dot(one: list[Column], other: list[Column]) -> Column:
     return sum(a * b for a, b in zip(one, other))
 
 
-def _nearest_parallel(
-    probes: DataFrame, others: DataFrame, tolerance: ShapeTolerance, shard_rows: int
-) -> DataFrame:
-    """For each stretch of a road, the nearest predicted stretch within the tolerance."""
-    other = F.col("other")
-    apart, heading = [F.col(axis) - other[axis] for axis in AXES], [other[f"u{a}"] for a in AXES]
+def _swapped(pairs: DataFrame) -> DataFrame:
+    """The pairs with their own and their other course exchanged."""
+    return pairs.withColumns(
+        {name: F.col(f"other_{name}") for name in COURSE}
+        | {f"other_{name}": F.col(name) for name in COURSE}
+    )
+
+
+def _nearest_parallel(pairs: DataFrame, tolerance: ShapeTolerance) -> DataFrame:
+    """For each stretch of a road, the nearest predicted stretch within the tolerance.
+
+    Stretches are cut from the pairs of legs in the task that compares them.
+    """
+    apart = [F.col(axis) - F.col(f"other_{axis}") for axis in AXES]
+    heading = [F.col(f"other_u{axis}") for axis in AXES]
     along = F.abs(_dot(apart, heading))
-    within = F.least(along, other.metres / 2)
+    within = F.least(along, F.col("other_metres") / 2)
     offset = F.sqrt(F.greatest(_dot(apart, apart) - within * (2 * along - within), F.lit(0.0)))
     cosine = F.abs(_dot([F.col(f"u{axis}") for axis in AXES], heading))
-    close = _in_shards(probes, others, shard_rows).where(
-        (cosine >= math.cos(math.radians(tolerance.angle_degrees))) & (offset <= tolerance.offset_m)
+    least_cosine = math.cos(math.radians(tolerance.angle_degrees))
+
+    reach = tolerance.offset_m + _BEND_M
+    alongside = pairs.where(
+        (cosine >= least_cosine - _BEND_COSINE) & (offset <= F.col("metres") / 2 + reach)
     )
+    stretches = cut(alongside, tolerance.stretch_m, numbered=True).where(offset <= reach)
+    both = cut(_swapped(stretches.withColumnRenamed("part", "stretch")), tolerance.stretch_m)
+    close = _swapped(both).where((cosine >= least_cosine) & (offset <= tolerance.offset_m))
 
     # One number for offset and place lets each task reduce its pairs as it makes them.
-    rank = F.rint(offset * 1000).cast("long") * _PLACES + other["place"]
-    best = close.groupBy("feature_id", "stretch", "metres").agg(F.min(rank).alias("rank"))
+    rank = F.rint(offset * 1000).cast("long") * _PLACES + F.col("place")
+    best = close.groupBy("feature_id", "leg", "stretch", "metres").agg(F.min(rank).alias("rank"))
     unpacked = {"place": F.col("rank") % _PLACES, "offset": F.floor(F.col("rank") / _PLACES) / 1000}
-    return best.withColumns(unpacked).join(others.select("place", "osm_id", "pred_class"), "place")
+    return best.withColumns(unpacked)
 
 
-def _tally_cover(nearest: DataFrame) -> DataFrame:
+def _tally_cover(nearest: DataFrame, lines: DataFrame) -> DataFrame:
     # Whole millimetres add up to the same in any order, which keeps ties repeatable.
     millimetres = F.ceil(F.col("metres") * 1000)
-    per_prediction = nearest.groupBy("feature_id", "osm_id").agg(
+    per_prediction = nearest.join(lines, "place").groupBy("feature_id", "osm_id").agg(
         F.sum("metres").alias("metres"),
         F.sum(millimetres).alias("millimetres"),
         F.sum(

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from tarline.queries.common import (
     export_roads,
     shaped_sql,
 )
+from tarline.runtime import shared_folder
 from tests.building import exports, line, prediction, predictions, road
 from tests.comparing import assert_rows, rows_of, run_sql
 
@@ -91,6 +94,22 @@ def test_the_identical_line_wins_in_a_crowd_and_at_the_pole(spark, caplog):
     assert "Roads without a line to compare: 3 KEN; 4 KEN" in caplog.text
 
 
+def test_stretches_are_never_stored(spark):
+    def stored() -> set[Path]:
+        return set(Path(shared_folder(spark)).rglob("*.parquet"))
+
+    def highway(north_m: float) -> str:
+        return line(*[(x / METRES_PER_DEGREE, north_m / METRES_PER_DEGREE) for x in (0, 29_900)])
+
+    earlier, legs = stored(), 60
+    found = conflate_by_shape(
+        chosen_roads(exports(spark, road(1, None, geometry=highway(14.9)))),
+        predictions(spark, prediction("way/1", geometry=highway(0))),
+    )
+    assert_rows(found.select("matched_osm_id", "covered_share"), [("way/1", 1.0)])
+    assert max(pq.read_metadata(path).num_rows for path in stored() - earlier) == legs
+
+
 def test_hidden_ids_are_recovered(spark, sample_tables):
     sql = f"""SELECT feature_id, list(p.osm_id) FROM {shaped_sql(ROADS)} r
         JOIN (SELECT osm_id, {PREDICTION_NUMBER} AS osm_number, unnest({TOKENS}) AS export_country
