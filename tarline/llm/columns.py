@@ -5,15 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarline.llm.arrays import SLICE_ITEMS, in_slices
-from tarline.runtime import ship_package
+from tarline.runtime import prepare_workers
 
 WORD = r"[^\x20\x09-\x0D]+"
-BATCH_BYTES = 6_000_000
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def unused_name(frame: DataFrame, stem: str) -> str:
@@ -54,16 +52,6 @@ def running_totals(numbers: Column) -> Column:
     return let(numbers.cast("array<long>"), all_passes)
 
 
-def prepare_workers(spark: SparkSession) -> None:
-    """Ship the code, and send Python ``BATCH_BYTES`` at a time unless the session says otherwise.
-
-    A batch exists in several copies on its way, and Spark's default suits short rows.
-    """
-    ship_package(spark)
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
-
-
 def with_computed(
     frame: DataFrame,
     function: Callable[..., pa.StructArray],

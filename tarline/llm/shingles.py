@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tarline.llm.arrays import as_lists, offsets_of, places_in_runs, scramble, slices, sum_runs
-from tarline.llm.columns import prepare_workers
 from tarline.llm.words import Bags, hash_words, plain_words
+from tarline.runtime import prepare_workers
 
 SHINGLE_COUNTERS = 2**20
 WORD_COUNTERS = 2**18

@@ -2,7 +2,8 @@
 
 Roads are encoded where they lie, by all tasks at once, into fragments of a few thousand features.
 Only the fragments are shuffled, and the task that owns a file merely strings them together, holding
-one at a time. Spark renders the JSON and parses the geometry; Python only frames the files.
+a few megabytes at a time. Spark renders the JSON and parses the geometry; Python only frames the
+files.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from tarline.functions.names import DEFAULT_NAMING, Naming, quoted
 from tarline.functions.times import iso_time
 from tarline.operators.scale import number_rows, pin, spread
 from tarline.reporting import warn_about
-from tarline.runtime import intermediate_path, materialize, ship_package
+from tarline.runtime import intermediate_path, materialize, prepare_workers
 from tarline.sinks import geojson, geopackage
 from tarline.sources.road_file import BOOLEAN, INTEGER, REAL, TEXT
 from tarline.versions import VersionedFolder
@@ -259,7 +260,7 @@ def _pack_all(rendered: DataFrame, layout: FileLayout) -> DataFrame:
         for _, run in runs_by(batches, "stem"):
             yield from (_pack(batch, layout) for batch in run)
 
-    ship_package(rendered.sparkSession)
+    prepare_workers(rendered.sparkSession)
     return rendered.mapInArrow(pack, from_arrow_schema(_FRAGMENTS))
 
 

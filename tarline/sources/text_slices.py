@@ -22,6 +22,22 @@ _WINDOW_BYTES = 2**20
 _OVERLAP_BYTES = 2**10
 
 
+class _Joined(io.RawIOBase):
+    """Chunks of bytes as one stream, which holds only the chunk at hand."""
+
+    def __init__(self, chunks: Iterator[bytes]) -> None:
+        self.chunks, self.rest = filter(None, chunks), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        chunk = self.rest or memoryview(next(self.chunks, b""))
+        size = min(len(buffer), len(chunk))
+        buffer[:size], self.rest = chunk[:size], chunk[size:]
+        return size
+
+
 def _bytes_at(stream: BinaryIO, start: int, size: int) -> bytes:
     stream.seek(start)
     return stream.read(size)
@@ -48,12 +64,18 @@ def read_slice(file: RoadFile, decode: Decoder, feature_start: re.Pattern) -> It
         start, stop = (
             _next_start(stream, feature_start, at, last) for at in (share.start, share.stop)
         )
-        body = _bytes_at(stream, start, stop - start)
+
+    def document() -> Iterator[bytes]:
+        yield opening
+        with file.open() as body:
+            for at in range(start, stop, _WINDOW_BYTES):
+                yield _bytes_at(body, at, min(_WINDOW_BYTES, stop - at))
+        yield closing
 
     frame = replace(file, open=lambda: io.BytesIO(opening + closing))
     if len(list(decode(frame))) != 1:
         raise UnreadableFile("no place to cut the file")
     file.crs = frame.crs
-    features = decode(replace(file, open=lambda: io.BytesIO(opening + body + closing)))
+    features = decode(replace(file, open=lambda: io.BufferedReader(_Joined(document()))))
     is_final = file.part == file.parts - 1
     yield from features if is_final else (feature for feature, _ in pairwise(features))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tarline import storage
 from tarline.operators.exports import chosen_roads
+from tarline.runtime import BATCH_BYTES
 from tarline.sinks import geopackage, road_files
 from tarline.sinks.reports import write_csv, write_lists
 from tarline.sinks.road_files import FileLayout, replace_road_files, write_road_files
@@ -263,3 +264,22 @@ def test_csv_keeps_null_apart_from_zero(spark, tmp_path):
         ["hti", "0.0"],
         ["npl", ""],
     ]
+
+
+def test_a_large_file_reaches_its_task_in_small_batches(spark, tmp_path, monkeypatch):
+    write, sizes = road_files._write, []
+
+    def measure(batches):
+        yield from (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def measured_write(fragments, *arguments):
+        sizes.extend(size for (size,) in fragments.mapInArrow(measure, "size long").collect())
+        return write(fragments, *arguments)
+
+    monkeypatch.setattr(road_files, "_write", measured_write)
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    values = {"export_country": "KEN", "name": "x" * 4000, "geometry": line((0, 0), (1, 1))}
+    roads = spark.range(10_000).withColumns({name: F.lit(text) for name, text in values.items()})
+    written = write_road_files(roads, str(tmp_path), ["name"], FileLayout(zipped=True))
+    assert_rows(written.select("features"), [(10_000,)] * 2)
+    assert max(sizes) < 2 * BATCH_BYTES < sum(sizes) / 4

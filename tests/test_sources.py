@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import json
+import tracemalloc
 import zipfile
 from pathlib import Path
 
@@ -332,3 +333,18 @@ def test_a_large_geopackage_is_refused_unless_it_is_mounted(monkeypatch, tmp_pat
 
     file.mounted_path = str(path)
     assert len(list(geopackage.read(file))) == len(FEATURES)
+
+
+def test_a_slice_of_text_is_never_held_whole(tmp_path):
+    feature = {"type": "Feature", "properties": {"name": "x" * 4000}, "geometry": None}
+    path = tmp_path / "a.geojson"
+    path.write_text(json.dumps({"type": "FeatureCollection", "features": [feature] * 12_000}))
+    slices = [RoadFile(path.name, lambda: path.open("rb"), part=part, parts=2) for part in (0, 1)]
+    tracemalloc.start()
+    try:
+        features = sum(row[1] is not None for file in slices for row in slice_rows(file))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert features == 12_000
+    assert peak < path.stat().st_size / 3
